@@ -1,0 +1,40 @@
+"""Fitting MLlib trees on any number of cases, with the same outcome every time."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wakeline.session import materialize
+
+UNKNOWN = -100
+_PARTITIONS = 4
+
+
+def binned(value: Column, step: float, low: float, high: float) -> Column:
+    """A value as a whole number of steps within bounds, or :data:`UNKNOWN` for null.
+
+    With binned features, all cases fall into a bounded number of cells. A tree learns the same from one weighted
+    row per cell as from the cases themselves, and no longer has to sample them.
+    """
+    clipped = F.least(F.greatest(value, F.lit(low)), F.lit(high))
+    return F.when(value.isNull(), UNKNOWN).otherwise(F.floor(clipped / step + 0.5)).cast("int")
+
+
+def fit(estimator: Estimator, cells: DataFrame, features: Sequence[str]) -> Model:
+    """Fit on rows of features, ``label`` and ``weight``. Whole-numbered labels and weights add up exactly."""
+    in_order = materialize(cells.repartition(_PARTITIONS, *features).sortWithinPartitions(*features, "label"))
+    return estimator.fit(_vectors(in_order, features), {estimator.weightCol: "weight", estimator.seed: 0})
+
+
+def predict(model: Model, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the column ``prediction``."""
+    return model.transform(_vectors(rows, features)).select(*rows.columns, "prediction")
+
+
+def _vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
