@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import non_empty
 from wakeline.functions.geo import KMH_PER_KNOT, great_circle_km, has_position, plausible_speed
 from wakeline.functions.instants import hours_between, instant
 from wakeline.functions.status import is_port_stay, is_under_way
-from wakeline.models import trees
 from wakeline.operators.calls import port_calls
 from wakeline.operators.lookup import Lookup
 from wakeline.operators.timeline import Timeline, greatest_per
-from wakeline.session import materialize
 
 HORIZON_HOURS = 72
 
-_FEATURES = ["by_eta", "by_distance", "by_habit", "since_port", "knots"]
-_MIN_CASES_PER_LEAF = 0.002
+# A first estimate outside these hours is stale or absurd, and is passed over.
+_EARLIEST_HOURS, _LATEST_HOURS = -3, 96
+# First estimates are compared in steps of this fraction of the root of their hours: fine near the end of a passage.
+_STEPS_PER_ROOT_HOUR = 4
 # A ship this close to its arrival shows where its declared destination is.
 _NEARLY_THERE_HOURS = 2
 _USUAL_KNOTS = 12
@@ -49,76 +47,80 @@ def cases(timeline: Timeline) -> DataFrame:
 
 @dataclass(frozen=True)
 class ArrivalModel:
-    """A regression tree that weighs three estimates against each other.
+    """A first estimate, corrected by what followed on such estimates in the past.
 
-    They are the declared ETA, the distance to the declared destination at the present speed, and how long this
-    ship's passages from its last port usually take. Each is often missing or wrong, but seldom all three.
+    The first estimate is the declared ETA; failing that, what is left of the time this ship usually takes from its
+    last port; failing that, the distance to its destination at its present speed. The prediction is the median of
+    the hours that really remained in cases with a similar estimate of the same kind. That takes out the optimism
+    of crews and the detours of routes, and a median is what keeps the absolute error least.
     """
 
+    # The passages of each ship from each port.
+    habits: DataFrame
     # Where the ships that declared a destination ended up.
     places: DataFrame
-    # The mean passage of each ship from each port.
-    habits: DataFrame
-    tree: DecisionTreeRegressionModel
+    # The median hours per kind and step of first estimate, and over all cases.
+    medians: DataFrame
 
     @classmethod
     def fit(cls, known: DataFrame) -> ArrivalModel:
-        spot = [F.round(name, 1).alias(f"to_{name}") for name in ("latitude", "longitude")]
-        near = known.where((F.col("actual_hours") <= _NEARLY_THERE_HOURS) & has_position() & (F.col("destination") != ""))
-        places = materialize(
-            greatest_per(near.groupBy("destination", *spot).count(), ["destination"], ["count", "to_latitude", "to_longitude"])
-        )
-        passage_minutes = F.round(60 * hours_between("last_stay.event_time", "arrived_at")).cast("long")
-        habits = materialize(
-            known.select("imo", F.col("last_stay.port").alias("last_port"), "arrived_at", passage_minutes.alias("minutes"))
-            .dropna()
+        minutes = F.round(60 * hours_between("last_stay.event_time", "arrived_at")).cast("long")
+        passages = known.select("imo", F.col("last_stay.port").alias("last_port"), "arrived_at", minutes.alias("minutes"))
+        habits = (
+            passages.dropna()
             .distinct()
             .groupBy("imo", "last_port")
             .agg(F.sum("minutes").alias("sum_minutes"), F.count("*").alias("n_passages"))
         )
-        cells = (
-            _with_features(known, places, habits, own_minutes=passage_minutes)
-            .groupBy(*_FEATURES)
-            .agg(F.round(F.avg(F.round(60 * F.col("actual_hours")))).alias("label"), F.count("*").alias("weight"))
-        )
-        # A case in the middle of the horizon, so that there is something to fit even without any history.
-        blank = known.sparkSession.range(1).select(
-            *(F.lit(trees.UNKNOWN).alias(name) for name in _FEATURES), F.lit(30.0 * HORIZON_HOURS).alias("label"), F.lit(1).alias("weight")
-        )
-        learner = DecisionTreeRegressor(maxDepth=9, maxBins=48, minWeightFractionPerNode=_MIN_CASES_PER_LEAF)
-        return cls(places, habits, trees.fit(learner, cells.unionByName(blank), _FEATURES))
+        spot = [F.round(name, 1).alias(f"to_{name}") for name in ("latitude", "longitude")]
+        near = known.where((F.col("actual_hours") <= _NEARLY_THERE_HOURS) & has_position() & (F.col("destination") != ""))
+        visits = near.groupBy("destination", *spot).count()
+        places = greatest_per(visits, ["destination"], ["count", "to_latitude", "to_longitude"]).drop("count")
+
+        # A case's own passage is taken out of its ship's habit, or habits would look better than they are.
+        estimated = _with_first_estimate(known, habits, places, leave_out=minutes)
+        # Rounded to a tenth of an hour, all cases make a histogram of bounded size.
+        histogram = estimated.groupBy("kind", "step", F.round("actual_hours", 1).alias("hours")).count()
+        median = F.percentile("hours", 0.5, F.col("count")).alias("predicted_hours")
+        nearby_steps = F.explode(F.sequence(F.col("step") - 1, F.col("step") + 1))
+        per_step = histogram.withColumn("step", nearby_steps).groupBy("kind", "step").agg(median)
+        return cls(habits, places, per_step.unionByName(histogram.agg(median), allowMissingColumns=True))
 
     def save(self, path: str) -> None:
-        self.places.write.parquet(f"{path}/places")
-        self.habits.write.parquet(f"{path}/habits")
-        self.tree.save(f"{path}/tree")
+        for table in fields(self):
+            getattr(self, table.name).write.parquet(f"{path}/{table.name}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ArrivalModel:
-        places, habits = (spark.read.parquet(f"{path}/{name}") for name in ("places", "habits"))
-        return cls(places, habits, DecisionTreeRegressionModel.load(f"{path}/tree"))
+        return cls(*(spark.read.parquet(f"{path}/{table.name}") for table in fields(cls)))
 
     def predict(self, seen: DataFrame) -> DataFrame:
         """Add ``predicted_hours`` to sightings."""
-        scored = trees.predict(self.tree, _with_features(seen, self.places, self.habits), _FEATURES)
-        return scored.select(*seen.columns, (F.col("prediction") / 60).alias("predicted_hours"))
+        corrected = Lookup(self.medians, ["kind", "step"]).join(_with_first_estimate(seen, self.habits, self.places))
+        overall = self.medians.where(F.col("kind").isNull()).select("predicted_hours").scalar()
+        predicted = F.coalesce("predicted_hours", overall, F.lit(HORIZON_HOURS / 2))
+        return corrected.select(*seen.columns, predicted.alias("predicted_hours"))
 
 
-def _with_features(seen: DataFrame, places: DataFrame, habits: DataFrame, own_minutes=None) -> DataFrame:
-    """In training, a case's own passage is taken out of the habit, or the tree would trust habits too much."""
-    rows = seen.withColumns({"last_port": F.col("last_stay.port"), "destination": non_empty("destination")})
-    rows = Lookup(habits, ["imo", "last_port"]).join(Lookup(places, ["destination"]).join(rows))
+def _with_first_estimate(seen: DataFrame, habits: DataFrame, places: DataFrame, leave_out: Column | None = None) -> DataFrame:
+    """Add the ``kind`` of the first estimate that is at hand and the ``step`` that it falls in."""
+    rows = Lookup(places, ["destination"]).join(seen.withColumn("last_port", F.col("last_stay.port")))
+    rows = Lookup(habits, ["imo", "last_port"]).join(rows)
     minutes, n_passages = F.col("sum_minutes"), F.col("n_passages")
-    if own_minutes is not None:
-        minutes, n_passages = minutes - own_minutes, n_passages - 1
-    since_port = hours_between("last_stay.event_time", "event_time")
+    if leave_out is not None:
+        minutes, n_passages = minutes - leave_out, n_passages - 1
+    usually_left = F.try_divide(minutes, 60 * n_passages) - hours_between("last_stay.event_time", "event_time")
     km = F.when(has_position(), great_circle_km("latitude", "longitude", "to_latitude", "to_longitude"))
-    kmh = KMH_PER_KNOT * F.coalesce(plausible_speed(at_least=3), F.lit(_USUAL_KNOTS))
-    values = (
-        trees.binned(hours_between("event_time", instant("eta")), 2, -12, HORIZON_HOURS + 4),
-        trees.binned(km / kmh, 2, 0, HORIZON_HOURS + 4),
-        trees.binned(F.try_divide(minutes, 60 * n_passages) - since_port, 4, -12, HORIZON_HOURS + 4),
-        trees.binned(since_port, 4, 0, HORIZON_HOURS),
-        trees.binned(plausible_speed(), 4, 0, 28),
+    estimates = {
+        "by_eta": hours_between("event_time", instant("eta")),
+        "by_habit": F.when(usually_left < 0, 0.0).otherwise(usually_left),
+        "by_distance": km / (KMH_PER_KNOT * F.coalesce(plausible_speed(at_least=3), F.lit(_USUAL_KNOTS))),
+        "no_clue": F.lit(0.0),
+    }
+    usable = (
+        F.when(F.col(kind).between(_EARLIEST_HOURS, _LATEST_HOURS), F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("hours")))
+        for kind in estimates
     )
-    return rows.withColumns(dict(zip(_FEATURES, values)))
+    first = rows.withColumns(estimates).withColumn("first", F.coalesce(*usable))
+    step = F.floor(_STEPS_PER_ROOT_HOUR * F.sqrt(F.col("first.hours") - _EARLIEST_HOURS))
+    return first.select(*seen.columns, "first.kind", step.alias("step"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.columns import non_empty
 from wakeline.functions.geo import has_position
 from wakeline.functions.instants import HOUR, MICROS
 from wakeline.operators.lookup import Lookup
@@ -15,24 +18,27 @@ from wakeline.operators.thinning import km_apart, per_slice, reach_km, track_arr
 from wakeline.operators.timeline import POINT, Timeline
 from wakeline.session import materialize
 
-# A strand is left open for this long. After a longer silence nearly any place is in reach, so being in reach says little.
-_MAX_SILENCE_HOURS = 24
+# A strand is left open for this long. After a longer silence nearly any place is in reach, which says little.
+_MAX_SILENCE_MICROS = 24 * HOUR * MICROS
 # A strand is noise unless it has this many points, and this share of all that its number sent meanwhile.
-_MIN_POINTS = 3
+_MIN_POINTS = 6
 _MIN_SHARE = 0.05
-# Where two strands are in reach, one with another name counts as this much farther away.
-_OTHER_NAME_KM = 500
+# Where several strands are in reach, one that is still too short, or has another name, counts as this much farther.
+_DOUBT_KM = 500
+
+# The columns of the arrays that the threading works on. A name is a number, and -1 if it is unknown.
+_TIME, _LATITUDE, _LONGITUDE, _NAME = range(4)
 
 
 def split_hulls(timeline: Timeline) -> DataFrame:
     """Every distinct position with its ``hull_no``, from 1 in order of appearance, and its number's ``n_hulls``.
 
-    Each hull's points make a track that a ship can sail. Strays that fit no hull, such as wild jumps and 0/0, get
-    a null ``hull_no``. Within each slice of a ship's timeline, points are threaded onto strands; the strands, a few
-    per slice, are then threaded onto hulls in the same way.
+    Within each slice of a ship's timeline, points are threaded onto strands that a ship can sail. Strays that fit
+    none, such as wild jumps and 0/0, get a null ``hull_no``. The strands, a few per slice, are then threaded onto
+    hulls. Only strands that overlap in time prove a second hull: a number that jumps once and carries on has one.
     """
     slicing = timeline.slicing
-    positions = timeline.rows.where(has_position()).select("imo", *POINT, "vessel_name")
+    positions = timeline.rows.where(has_position()).select("imo", *POINT, non_empty("vessel_name").alias("vessel_name"))
     points = slicing.gather(positions).groupBy(*slicing.group, *POINT).agg(F.max("vessel_name").alias("vessel_name"))
     points = materialize(per_slice(points, slicing, "strand", "long", _thread_points))
 
@@ -40,8 +46,7 @@ def split_hulls(timeline: Timeline) -> DataFrame:
     end = F.struct(F.unix_micros("event_time").alias("time"), "latitude", "longitude", "vessel_name")
     strands = points.where(F.col("strand").isNotNull()).groupBy(*strand).agg(F.min(end).alias("first"), F.max(end).alias("last"))
     numbered = strands.schema.toNullable().add("hull_no", "integer")
-    hulls = strands.groupBy("imo").applyInArrow(_thread_strands, numbered).select(*strand, "hull_no")
-    hulls = materialize(hulls)
+    hulls = materialize(strands.groupBy("imo").applyInArrow(_thread_strands, numbered).select(*strand, "hull_no"))
     counts = hulls.groupBy("imo").agg(F.max("hull_no").alias("n_hulls"))
     rows = Lookup(counts, ["imo"]).join(Lookup(hulls, strand).join(points))
     return rows.select("imo", *POINT, "vessel_name", "hull_no", F.coalesce("n_hulls", F.lit(0)).alias("n_hulls"))
@@ -55,48 +60,59 @@ def _thread_points(points: pa.Table) -> pa.Array:
     if len(real):
         track = np.column_stack([time - time[0], lat, lon, name])[real]
         # Points that simply follow on from each other are threaded as one piece, which leaves few decisions.
-        follows = np.isfinite(_cost(track[:-1], track[1:], _MAX_SILENCE_HOURS)) & (track[:-1, 3] == track[1:, 3])
-        starts = np.flatnonzero(np.r_[True, ~follows])
+        follows = np.isfinite(_km_if_in_reach(track[:-1], track[1:]))
+        starts = np.flatnonzero(np.r_[True, ~follows | (track[:-1, _NAME] != track[1:, _NAME])])
         sizes = np.diff(np.r_[starts, len(track)])
-        threads = np.repeat(_thread(track[starts], track[starts + sizes - 1], _MAX_SILENCE_HOURS), sizes)
-        spans = pd.Series(np.arange(len(threads))).groupby(threads).agg(["size", "min", "max"])
-        solid = (spans["size"] >= _MIN_POINTS) & (spans["size"] >= _MIN_SHARE * (spans["max"] - spans["min"] + 1))
-        strand[real] = np.where(solid.to_numpy()[threads], threads, -1)
+        threads = np.repeat(_thread(track[starts], track[starts + sizes - 1], sizes, _km_if_in_reach, _MAX_SILENCE_MICROS), sizes)
+
+        counts = np.bincount(threads)
+        first, from_end = (np.unique(order, return_index=True)[1] for order in (threads, threads[::-1]))
+        solid = (counts >= _MIN_POINTS) & (counts >= _MIN_SHARE * (len(threads) - from_end - first))
+        solid[counts.argmax()] = True
+        strand[real] = np.where(solid[threads], threads, -1)
     return pa.array(strand, mask=strand < 0)
 
 
 def _thread_strands(strands: pa.Table) -> pa.Table:
-    flat = strands.flatten()
-    order = np.lexsort([flat[f"first.{field}"].to_numpy() for field in ("longitude", "latitude", "time")])
-    strands, flat = strands.take(order), flat.take(order).to_pandas()
-    names = pd.factorize(pd.concat([flat["first.vessel_name"], flat["last.vessel_name"]]))[0].reshape(2, -1)
+    ends = strands.flatten().to_pandas().sort_values(["first.time", "first.latitude", "first.longitude"])
+    names = pd.factorize(pd.concat([ends["first.vessel_name"], ends["last.vessel_name"]]))[0].reshape(2, -1)
+    origin = ends["first.time"].min()
     first, last = (
-        np.column_stack([flat[f"{end}.time"] - flat["first.time"][0], flat[f"{end}.latitude"], flat[f"{end}.longitude"], name])
+        np.column_stack([ends[f"{end}.time"] - origin, ends[f"{end}.latitude"], ends[f"{end}.longitude"], name])
         for end, name in zip(("first", "last"), names)
     )
-    return strands.append_column("hull_no", pa.array(_thread(first, last, np.inf) + 1, pa.int32()))
-
-
-def _thread(first: np.ndarray, last: np.ndarray, max_silence_hours: float) -> np.ndarray:
-    """Hang each piece, in time order, on the open thread that ends nearest, or start a new one.
-
-    ``first`` and ``last`` hold the ends of the pieces as rows of time, latitude, longitude and a number for the name.
-    """
-    thread, n_threads = np.empty(len(first), int), 0
-    tails = np.empty(0, int)
-    for piece, start in enumerate(first):
-        tails = tails[start[0] - last[tails, 0] <= max_silence_hours * HOUR * MICROS]
-        cost = _cost(last[tails], start[None], max_silence_hours)
+    hull = _thread(first, last, np.full(len(ends), _MIN_POINTS), _km_if_later, np.inf)
+    return strands.take(ends.index.to_numpy()).append_column("hull_no", pa.array(hull + 1, pa.int32()))
+
+
+def _thread(first: np.ndarray, last: np.ndarray, sizes: np.ndarray, distance: Callable, max_silence: float) -> np.ndarray:
+    """Hang each piece, given by its two ends and in time order, on the likeliest open thread, or start a new one."""
+    thread = np.empty(len(first), int)
+    tails, lengths = np.empty_like(last), np.zeros(len(first), int)
+    still_open, n_threads = np.empty(0, int), 0
+    for piece, head in enumerate(first):
+        still_open = still_open[head[_TIME] - tails[still_open, _TIME] <= max_silence]
+        names = tails[still_open, _NAME]
+        doubts = 1.0 * (lengths[still_open] < _MIN_POINTS) + ((names != head[_NAME]) & (np.minimum(names, head[_NAME]) >= 0))
+        cost = distance(tails[still_open], head[None]) + _DOUBT_KM * doubts
         if np.isfinite(cost).any():
-            nearest = cost.argmin()
-            thread[piece], tails[nearest] = thread[tails[nearest]], piece
+            chosen = still_open[cost.argmin()]
+            name = last[piece, _NAME] if last[piece, _NAME] >= 0 else tails[chosen, _NAME]
         else:
-            thread[piece], tails, n_threads = n_threads, np.append(tails, piece), n_threads + 1
+            chosen, name = n_threads, last[piece, _NAME]
+            still_open, n_threads = np.append(still_open, chosen), n_threads + 1
+        thread[piece], tails[chosen] = chosen, (*last[piece, :_NAME], name)
+        lengths[chosen] += sizes[piece]
     return thread
 
 
-def _cost(tail: np.ndarray, head: np.ndarray, max_silence_hours: float) -> np.ndarray:
-    """How poorly ``head`` continues ``tail``; infinite if one hull cannot have sent both."""
-    pause, km = head[:, 0] - tail[:, 0], km_apart(tail[:, 1], tail[:, 2], head[:, 1], head[:, 2])
-    possible = (pause >= 0) & (pause <= max_silence_hours * HOUR * MICROS) & (km <= reach_km(pause))
-    return np.where(possible, km + _OTHER_NAME_KM * (tail[:, 3] != head[:, 3]), np.inf)
+def _km_if_later(tail: np.ndarray, head: np.ndarray) -> np.ndarray:
+    """The distance from ``tail`` to ``head``; infinite if ``head`` comes first."""
+    km = km_apart(tail[:, _LATITUDE], tail[:, _LONGITUDE], head[:, _LATITUDE], head[:, _LONGITUDE])
+    return np.where(head[:, _TIME] >= tail[:, _TIME], km, np.inf)
+
+
+def _km_if_in_reach(tail: np.ndarray, head: np.ndarray) -> np.ndarray:
+    """The same, but also infinite if no ship is that fast or the silence between them is too long."""
+    pause, km = head[:, _TIME] - tail[:, _TIME], _km_if_later(tail, head)
+    return np.where((pause <= _MAX_SILENCE_MICROS) & (km <= reach_km(pause)), km, np.inf)

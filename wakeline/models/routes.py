@@ -1,8 +1,9 @@
 """The usual path between each pair of ports: shipping lanes, and voyages that stray from them.
 
 A route is measured against the great circle between its two ports. Gates stand across that line at even
-distances, and every voyage, in either direction, is reduced to how far left or right it passed each gate. Voyages
-then compare gate by gate, however often their ships reported, and never with each other.
+distances, and every voyage is reduced to how far left or right it passed each gate. Voyages then compare gate by
+gate, however often their ships reported, and never with each other. The two directions are separate routes, as
+they often keep to lanes of their own.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import along_and_across, bearing, has_position, km_between, point_at
 from wakeline.functions.status import is_port_stay
-from wakeline.operators.calls import VOYAGE, hops_under_way, passages
+from wakeline.operators.calls import ROUTE, VOYAGE, hops_under_way, passages
 from wakeline.operators.lookup import Lookup
 from wakeline.operators.quantiles import exact_quantiles
 from wakeline.operators.spells import MAX_PAUSE_HOURS
@@ -20,8 +21,6 @@ from wakeline.operators.timeline import Timeline, greatest_per
 from wakeline.operators.tracks import too_fast
 from wakeline.session import materialize
 
-PAIR = ["port_a", "port_b"]
-
 # The line between two ports is cut into this many stretches, with a gate between each two.
 _STRETCHES = 20
 # A median of fewer voyages than this is not a usual path.
@@ -34,37 +33,37 @@ _ANOMALY_SCORE = 3.0
 
 
 class RouteModel:
-    """The usual paths of a history. ``paths`` has a row per pair of ports and gate."""
+    """The usual paths of a history. ``paths`` has a row per route and gate."""
 
     def __init__(self, timeline: Timeline) -> None:
-        legs = passages(timeline).withColumns({"port_a": F.least("from_port", "to_port"), "port_b": F.greatest("from_port", "to_port")})
-        self.voyages = materialize(legs)
+        self.voyages = materialize(passages(timeline))
         self.routes = materialize(_routes(timeline, self.voyages))
         self.crossings = materialize(_gate_crossings(timeline, self.voyages, self.routes))
-        gate = [*PAIR, "gate"]
-        quantiles = {"left": 0.1, "lower": 0.25, "middle": 0.5, "upper": 0.75, "right": 0.9}
+        gate = [*ROUTE, "gate"]
+        quantiles = {"lower": 0.25, "middle": 0.5, "upper": 0.75}
         busy = self.crossings.groupBy(*gate).count().where(F.col("count") >= MIN_VOYAGES).drop("count")
         self.paths = materialize(exact_quantiles(self.crossings, gate, "across", quantiles).join(busy, gate))
 
     def lanes(self) -> DataFrame:
-        """A centre line of [longitude, latitude] per pair of ports with a usual path, with its width and traffic.
+        """A centre line of [longitude, latitude] per route with a usual path, with its width and traffic.
 
-        The width is that of the band which holds 80% of the voyages, averaged over the gates. A line that crosses
-        the antimeridian runs on beyond ±180, so that a web map draws it in one piece.
+        The width is twice that of the band which holds the middle half of the voyages, averaged over the gates:
+        about four in five of the regular ones, however far the strays went. A line that crosses the antimeridian
+        runs on beyond ±180, so that a web map draws it in one piece.
         """
-        paths = self.paths.groupBy(*PAIR).agg(
+        paths = self.paths.groupBy(*ROUTE).agg(
             F.sort_array(F.collect_list(F.struct("gate", "middle"))).alias("gates"),
-            F.avg(F.col("right") - F.col("left")).alias("width_km"),
+            F.avg(2 * (F.col("upper") - F.col("lower"))).alias("width_km"),
         )
         ends = [F.array(F.struct(F.lit(gate).alias("gate"), F.lit(0.0).alias("middle"))) for gate in (0, _STRETCHES)]
 
         def vertex(gate):
             return point_at(F.col("start"), F.col("heading"), gate["gate"] * F.col("route_km") / _STRETCHES, gate["middle"])
 
-        lanes = paths.join(self.routes, PAIR).withColumn("line", F.transform(F.concat(ends[0], "gates", ends[1]), vertex))
+        lanes = paths.join(self.routes, ROUTE).withColumn("line", F.transform(F.concat(ends[0], "gates", ends[1]), vertex))
         stretches = F.transform("line", lambda point, index: F.coalesce(km_between(point, F.get("line", index + 1)), F.lit(0.0)))
         return lanes.select(
-            *PAIR,
+            *ROUTE,
             "n_voyages",
             "n_vessels",
             F.aggregate(stretches, F.lit(0.0), lambda total, km: total + km).alias("length_km"),
@@ -81,7 +80,7 @@ class RouteModel:
         offset = F.abs(F.col("across") - F.col("middle"))
         leeway = F.greatest(F.col("upper") - F.col("lower"), F.lit(_MIN_LEEWAY_KM))
         scores = (
-            Lookup(self.paths, [*PAIR, "gate"])
+            Lookup(self.paths, [*ROUTE, "gate"])
             .join(self.crossings, "inner")
             .groupBy(*VOYAGE)
             .agg(
@@ -92,7 +91,7 @@ class RouteModel:
             )
         )
         return (
-            self.voyages.drop(*PAIR, "hours")
+            self.voyages.drop("hours")
             .join(scores, VOYAGE, "left")
             .fillna({"n_gates": 0})
             .withColumn("is_anomaly", (F.col("score") >= _ANOMALY_SCORE).eqNullSafe(True))
@@ -100,16 +99,16 @@ class RouteModel:
 
 
 def _routes(timeline: Timeline, voyages: DataFrame) -> DataFrame:
-    """Per pair of ports, its traffic and the line between them. A port is where ships lie there most often."""
+    """Per route, its traffic and the line between its ports. A port is where ships lie there most often."""
     spot = [F.round(name, 2).alias(name) for name in ("latitude", "longitude")]
     stays = timeline.rows.where(is_port_stay() & has_position()).groupBy("current_port", *spot).count()
     ports = greatest_per(stays, ["current_port"], ["count", "latitude", "longitude"])
     ports = ports.select("current_port", F.struct("latitude", "longitude"))
     return (
-        voyages.groupBy(*PAIR)
+        voyages.groupBy(*ROUTE)
         .agg(F.count("*").alias("n_voyages"), F.count_distinct("imo").alias("n_vessels"))
-        .join(ports.toDF("port_a", "start"), "port_a")
-        .join(ports.toDF("port_b", "end"), "port_b")
+        .join(ports.toDF("from_port", "start"), "from_port")
+        .join(ports.toDF("to_port", "end"), "to_port")
         .withColumns({"heading": bearing(F.col("start"), F.col("end")), "route_km": km_between("start", "end")})
         .where((F.col("n_voyages") >= MIN_VOYAGES) & (F.col("route_km") >= _MIN_ROUTE_KM))
     )
@@ -119,8 +118,8 @@ def _gate_crossings(timeline: Timeline, voyages: DataFrame, routes: DataFrame) -
     """Per voyage and gate that it was seen to pass, how many km to the right of the line it did so."""
     believable = ~too_fast(F.col("hop_km"), F.col("hop_hours")) & (F.col("hop_hours") <= MAX_PAUSE_HOURS)
     hops = hops_under_way(timeline, voyages).where(believable)
-    hops = hops.select("imo", "voyage.voyage_no", "voyage.port_a", "voyage.port_b", "previous", "latitude", "longitude")
-    hops = Lookup(routes.select(*PAIR, "start", "heading", "route_km"), PAIR).join(hops, "inner")
+    hops = hops.select("imo", "voyage.voyage_no", "voyage.from_port", "voyage.to_port", "previous", "latitude", "longitude")
+    hops = Lookup(routes.select(*ROUTE, "start", "heading", "route_km"), ROUTE).join(hops, "inner")
     ends = {"tail": F.col("previous"), "head": F.struct("latitude", "longitude")}
     hops = hops.withColumns({name: along_and_across(F.col("start"), F.col("heading"), end) for name, end in ends.items()})
 
@@ -129,4 +128,4 @@ def _gate_crossings(timeline: Timeline, voyages: DataFrame, routes: DataFrame) -
     last = F.least(F.floor(F.greatest(tail, head)), F.lit(_STRETCHES - 1))
     gates = hops.withColumn("gate", F.explode(F.when(first <= last, F.sequence(first, last).cast("array<int>"))))
     across = F.col("tail.across") + (F.col("gate") - tail) / (head - tail) * (F.col("head.across") - F.col("tail.across"))
-    return gates.groupBy(*VOYAGE, *PAIR, "gate").agg(F.avg(across).alias("across"))
+    return gates.groupBy(*VOYAGE, *ROUTE, "gate").agg(F.avg(across).alias("across"))

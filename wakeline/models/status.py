@@ -5,19 +5,21 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import plausible_speed
 from wakeline.functions.status import status_class, status_label
-from wakeline.models import trees
 from wakeline.operators.ports import RadiusIndex
+from wakeline.session import materialize
 
 CLASSES = ["under_way", "at_anchor", "moored"]
 
 _FEATURES = ["speed_bin", "port_bin"]
 _PORT_REACH_KM = 25
 _FAST_KNOTS = 4
+_UNKNOWN_BIN = -1
 _CLASS_WEIGHT = 1_000_000
 # One typical (knots, km from port) per class. They weigh next to nothing, but stand in for a class without cases.
 _TYPICAL = {"under_way": (12.0, 25.0), "at_anchor": (0.3, 8.0), "moored": (0.0, 0.5)}
@@ -29,13 +31,11 @@ def reported_class() -> Column:
     return F.when(name.isin(CLASSES), name)
 
 
-class StatusFeatures:
-    def __init__(self, ports: DataFrame) -> None:
-        self._ports = RadiusIndex(ports, _PORT_REACH_KM)
-
-    def add_to(self, reports: DataFrame) -> DataFrame:
-        port_km = F.coalesce("port.distance_km", F.lit(_PORT_REACH_KM))
-        return self._ports.nearest(reports).withColumns(_bins(plausible_speed(), port_km)).drop("port")
+def with_features(reports: DataFrame, ports: DataFrame) -> DataFrame:
+    """Add what the model goes by: the speed and the distance to the nearest port, both binned."""
+    located = RadiusIndex(ports, _PORT_REACH_KM).nearest(reports)
+    port_km = F.coalesce("port.distance_km", F.lit(_PORT_REACH_KM))
+    return located.withColumns(_bins(plausible_speed(), port_km)).drop("port")
 
 
 @dataclass(frozen=True)
@@ -45,19 +45,21 @@ class StatusModel:
     tree: DecisionTreeClassificationModel
 
     @classmethod
-    def fit(cls, cases: DataFrame) -> StatusModel:
-        """Learn from the reports with features that name their class."""
-        counts = cases.groupBy(*_FEATURES, reported_class().alias("name")).count().dropna()
+    def fit(cls, reports: DataFrame) -> StatusModel:
+        """Learn from those reports with features that name their class.
+
+        The features are binned, so all reports fall into a few thousand cells. The tree learns the same from one
+        weighted row per cell as from the reports, without sampling; whole-numbered weights make it reproducible.
+        """
+        counts = reports.groupBy(*_FEATURES, reported_class().alias("name")).count().dropna()
         share = F.col("count") / F.sum("count").over(Window.partitionBy("name"))
         cells = counts.select(*_FEATURES, "name", F.ceil(share * _CLASS_WEIGHT).alias("weight"))
-        typical = (
-            F.struct(*(value.alias(key) for key, value in _bins(F.lit(knots), F.lit(km)).items()), F.lit(name).alias("name"))
-            for name, (knots, km) in _TYPICAL.items()
-        )
-        cells = cells.unionByName(cases.sparkSession.range(1).select(F.inline(F.array(*typical)), F.lit(1).alias("weight")))
-        labelled = cells.withColumn("label", F.array_position(F.lit(CLASSES), F.col("name")) - 1)
-        learner = DecisionTreeClassifier(maxDepth=5, maxBins=64)
-        return cls(trees.fit(learner, labelled, _FEATURES))
+        for name, (knots, km) in _TYPICAL.items():
+            typical = {**_bins(F.lit(knots), F.lit(km)), "name": F.lit(name), "weight": F.lit(1)}
+            cells = cells.unionByName(reports.sparkSession.range(1, numPartitions=1).withColumns(typical).drop("id"))
+        cells = cells.withColumn("label", F.array_position(F.lit(CLASSES), F.col("name")) - 1)
+        learner = DecisionTreeClassifier(maxDepth=5, maxBins=64, weightCol="weight", seed=0)
+        return cls(learner.fit(_vectors(materialize(cells))))
 
     def save(self, path: str) -> None:
         self.tree.save(path)
@@ -68,11 +70,15 @@ class StatusModel:
 
     def predict(self, reports: DataFrame) -> DataFrame:
         """Add ``predicted`` to reports with features. Their own status plays no part."""
-        scored = trees.predict(self.tree, reports, _FEATURES)
-        return scored.withColumn("predicted", F.get(F.lit(CLASSES), F.col("prediction").cast("int"))).drop("prediction")
+        predicted = F.get(F.lit(CLASSES), F.col("prediction").cast("int"))
+        return self.tree.transform(_vectors(reports)).select(*reports.columns, predicted.alias("predicted"))
 
 
 def _bins(knots: Column, port_km: Column) -> dict[str, Column]:
+    speed_bin = F.when(knots.isNull(), _UNKNOWN_BIN).otherwise(F.round(10 * F.least(knots, F.lit(_FAST_KNOTS))))
     # The root gives fine bins near the quay, where a few hundred metres matter.
-    values = (trees.binned(knots, 0.1, 0, _FAST_KNOTS), trees.binned(F.sqrt(port_km), 0.1, 0, _PORT_REACH_KM**0.5))
-    return dict(zip(_FEATURES, values))
+    return dict(zip(_FEATURES, (speed_bin.cast("int"), F.round(10 * F.sqrt(port_km)).cast("int"))))
+
+
+def _vectors(rows: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(rows)
