@@ -43,7 +43,7 @@ def test_pairs_come_from_equi_joins(plan, name):
 
 
 def test_a_payload_is_parsed_once(plan):
-    assert plan("silver_from_bronze").count("from_json(") == 1
+    assert plan("silver_from_bronze").count("from_json(StructField(pair") == 1
 
 
 def test_scans_read_only_what_is_needed(plan):

@@ -43,6 +43,12 @@ def km_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return great_circle_km(start["latitude"], start["longitude"], end["latitude"], end["longitude"])
 
 
+def unit_vector(latitude: ColumnOrName, longitude: ColumnOrName) -> tuple[Column, Column, Column]:
+    """A position as a point on the unit sphere. The nearer two positions are, the greater their dot product."""
+    latitude, longitude = F.radians(latitude), F.radians(longitude)
+    return F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude)
+
+
 def bearing(start: Column, end: Column) -> Column:
     """The direction in radians, clockwise from north, in which the great circle from ``start`` to ``end`` sets out."""
     lat1, lat2 = F.radians(start["latitude"]), F.radians(end["latitude"])

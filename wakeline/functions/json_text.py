@@ -17,24 +17,33 @@ from wakeline.functions.columns import ColumnOrName, bind, column
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _MARKER = "wakeline_end_of_text"
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_STRING = f'"{_IN_STRING}"'
 _STRING_TAG = "s"
 
 
-def _check_value(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+def is_object(text: ColumnOrName) -> Column:
+    """Whether a text is exactly one well-formed JSON object; false or null if not."""
+    text = column(text)
+    pair = F.from_json(_followed_by_marker(text, "[", "]"), f"array<struct<{_MARKER} string>>", STRICT)
+    return bind(pair, lambda parsed: _ends_in_marker(parsed, text))
 
 
 def parse_object(text: ColumnOrName, fields: Mapping[str, str]) -> Column:
     """A struct of the named fields, or null unless the text is exactly one well-formed JSON object.
 
-    A missing or mistyped field is null and leaves the others intact. The struct has one more field, which is null.
+    A missing or mistyped field is null and leaves the others intact.
     """
     text = column(text)
     members = ", ".join(f"`{name}` {kind}" for name, kind in {**fields, _MARKER: "string"}.items())
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER}":"'), _check_value(text), F.lit('"}]'))
-    parsed = F.from_json(wrapped, f"array<struct<{members}>>", STRICT)
-    return bind(parsed, lambda pair: F.when(F.get(pair, 1)[_MARKER] == _check_value(text), F.get(pair, 0)))
+    schema, options = f"pair array<struct<{members}>>, faulty string", {**STRICT, "columnNameOfCorruptRecord": "faulty"}
+
+    def checked(parsed: Column) -> Column:
+        # Spark skips a field that it cannot read, be it mistyped or malformed. Only then is a second look needed.
+        sound = _ends_in_marker(parsed["pair"], text) & (parsed["faulty"].isNull() | is_object(text))
+        return F.when(sound, F.get(parsed["pair"], 0).dropFields(_MARKER))
+
+    return bind(F.from_json(_followed_by_marker(text, '{"pair":[', "]}"), schema, options), checked)
 
 
 def parse_array(text: ColumnOrName) -> Column:
@@ -62,7 +71,7 @@ def tag_strings(text: ColumnOrName) -> Column:
 
     Read as text, the string "5" and the number 5 look alike. After tagging, the first character tells the type.
     """
-    return F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_TAG}$1"')
+    return F.regexp_replace(text, f'"({_IN_STRING})"', f'"{_STRING_TAG}$1"')
 
 
 def tagged_key(name: str) -> str:
@@ -87,6 +96,12 @@ def tagged_type(value: Column) -> Column:
     )
 
 
+def shape(text: ColumnOrName) -> Column:
+    """A well-formed JSON text with its string values emptied and its numbers set to 0. Keys and types remain."""
+    no_strings = F.regexp_replace(text, rf'({_STRING}\s*+:)|("){_IN_STRING}"', "$1$2$2")
+    return F.regexp_replace(no_strings, rf'\G((?:[^"\d-]++|{_STRING})*+)[\d.eE+-]++', "$10")
+
+
 def members(text: Column) -> Column:
     """The (key, value) pairs of a JSON object, values as text. Of a repeated key only the last pair is kept."""
 
@@ -99,3 +114,16 @@ def members(text: Column) -> Column:
         return F.when(has_repeats, last_of_each_key(pairs)).otherwise(pairs)
 
     return bind(F.map_entries(F.from_json(text, "map<string, string>", STRICT)), deduplicated)
+
+
+def _check_value(text: Column) -> Column:
+    """Depends on the text, so that no text can bring its own marker along."""
+    return F.xxhash64(text).cast("string")
+
+
+def _followed_by_marker(text: Column, opening: str, closing: str) -> Column:
+    return F.concat(F.lit(opening), text, F.lit(f',{{"{_MARKER}":"'), _check_value(text), F.lit('"}' + closing))
+
+
+def _ends_in_marker(pair: Column, text: Column) -> Column:
+    return F.get(pair, 0).isNotNull() & (F.get(pair, 1)[_MARKER] == _check_value(text))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import non_empty
@@ -40,13 +40,20 @@ def split_hulls(timeline: Timeline) -> DataFrame:
     slicing = timeline.slicing
     positions = timeline.rows.where(has_position()).select("imo", *POINT, non_empty("vessel_name").alias("vessel_name"))
     points = slicing.gather(positions).groupBy(*slicing.group, *POINT).agg(F.max("vessel_name").alias("vessel_name"))
-    points = materialize(per_slice(points, slicing, "strand", "long", _thread_points))
+    points = materialize(per_slice(points.withColumn("is_cut", slicing.is_heavy), slicing, "strand", "long", _thread_points))
 
     strand = [*slicing.group, "strand"]
     end = F.struct(F.unix_micros("event_time").alias("time"), "latitude", "longitude", "vessel_name")
-    strands = points.where(F.col("strand").isNotNull()).groupBy(*strand).agg(F.min(end).alias("first"), F.max(end).alias("last"))
+    strands = (
+        points.where(F.col("strand").isNotNull())
+        .groupBy(*strand)
+        .agg(F.min(end).alias("first"), F.max(end).alias("last"), F.count("*").alias("n_points"))
+    )
+    strands = materialize(strands.withColumn("alone", F.count("*").over(Window.partitionBy("imo")) == 1))
     numbered = strands.schema.toNullable().add("hull_no", "integer")
-    hulls = materialize(strands.groupBy("imo").applyInArrow(_thread_strands, numbered).select(*strand, "hull_no"))
+    # Nearly all ships have a single strand, and nothing to decide.
+    threaded = strands.where(~F.col("alone")).groupBy("imo").applyInArrow(_thread_strands, numbered)
+    hulls = materialize(threaded.unionByName(strands.where("alone").withColumn("hull_no", F.lit(1))).select(*strand, "hull_no"))
     counts = hulls.groupBy("imo").agg(F.max("hull_no").alias("n_hulls"))
     rows = Lookup(counts, ["imo"]).join(Lookup(hulls, strand).join(points))
     return rows.select("imo", *POINT, "vessel_name", "hull_no", F.coalesce("n_hulls", F.lit(0)).alias("n_hulls"))
@@ -66,9 +73,12 @@ def _thread_points(points: pa.Table) -> pa.Array:
         threads = np.repeat(_thread(track[starts], track[starts + sizes - 1], sizes, _km_if_in_reach, _MAX_SILENCE_MICROS), sizes)
 
         counts = np.bincount(threads)
-        first, from_end = (np.unique(order, return_index=True)[1] for order in (threads, threads[::-1]))
+        first, from_end = _first_from_either_end(threads)
         solid = (counts >= _MIN_POINTS) & (counts >= _MIN_SHARE * (len(threads) - from_end - first))
         solid[counts.argmax()] = True
+        if points["is_cut"][0].as_py():
+            # A strand that is short because a cut runs through it is judged once its parts have been joined.
+            solid |= (counts < _MIN_POINTS) & (np.minimum(first, from_end) < _MIN_POINTS / _MIN_SHARE)
         strand[real] = np.where(solid[threads], threads, -1)
     return pa.array(strand, mask=strand < 0)
 
@@ -81,14 +91,24 @@ def _thread_strands(strands: pa.Table) -> pa.Table:
         np.column_stack([ends[f"{end}.time"] - origin, ends[f"{end}.latitude"], ends[f"{end}.longitude"], name])
         for end, name in zip(("first", "last"), names)
     )
-    hull = _thread(first, last, np.full(len(ends), _MIN_POINTS), _km_if_later, np.inf)
-    return strands.take(ends.index.to_numpy()).append_column("hull_no", pa.array(hull + 1, pa.int32()))
+    sizes = ends["n_points"].to_numpy()
+    joined = _thread(first, last, sizes, _km_if_in_reach, _MAX_SILENCE_MICROS)
+    counts, opening, from_end = np.bincount(joined, sizes), *_first_from_either_end(joined)
+    solid = counts >= min(_MIN_POINTS, counts.max())
+    hull = np.zeros(len(counts), np.int32)
+    hull[solid] = 1 + _thread(first[opening[solid]], last[::-1][from_end[solid]], counts[solid], _km_if_later, np.inf)
+    return strands.take(ends.index.to_numpy()).append_column("hull_no", pa.array(hull[joined], mask=~solid[joined]))
+
+
+def _first_from_either_end(threads: np.ndarray) -> list[np.ndarray]:
+    """For each thread, how many items come before its first and after its last."""
+    return [np.unique(order, return_index=True)[1] for order in (threads, threads[::-1])]
 
 
 def _thread(first: np.ndarray, last: np.ndarray, sizes: np.ndarray, distance: Callable, max_silence: float) -> np.ndarray:
     """Hang each piece, given by its two ends and in time order, on the likeliest open thread, or start a new one."""
     thread = np.empty(len(first), int)
-    tails, lengths = np.empty_like(last), np.zeros(len(first), int)
+    tails, lengths = np.empty_like(last), np.zeros(len(first))
     still_open, n_threads = np.empty(0, int), 0
     for piece, head in enumerate(first):
         still_open = still_open[head[_TIME] - tails[still_open, _TIME] <= max_silence]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import once
+from wakeline.functions.geo import has_position
 from wakeline.functions.instants import DAY, MICROS, hours_between, instant, midnight, shifted, utc_date
 from wakeline.functions.status import MOORED, is_port_stay
 from wakeline.operators.quantiles import exact_quantiles
@@ -82,8 +83,8 @@ def voyages(timeline: Timeline) -> DataFrame:
         "imo", "voyage.voyage_no", F.when(sailed, F.col("hop_km")).alias("km")
     )
     # The point at a departure may also be the last of the voyage before, so it is counted separately.
-    track = timeline.track().select("imo", F.col("event_time").alias("departed_at"))
-    first_points = legs.join(track, ["imo", "departed_at"]).select(*VOYAGE)
+    located = timeline.rows.where(has_position()).select("imo", F.col("event_time").alias("departed_at"))
+    first_points = legs.join(located.distinct(), ["imo", "departed_at"]).select(*VOYAGE)
     measured = (
         later_points.unionByName(first_points, allowMissingColumns=True)
         .groupBy(*VOYAGE)

@@ -6,11 +6,14 @@ few ports listed there, so the positions are neither shuffled nor multiplied, an
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.functions.columns import bind
 from wakeline.functions.display import port_label
-from wakeline.functions.geo import KM_PER_DEGREE, great_circle_km, has_position, within_box
+from wakeline.functions.geo import KM_PER_DEGREE, great_circle_km, has_position, unit_vector, within_box
 from wakeline.operators.grid import CELL, BoxGrid, RadiusGrid
 from wakeline.operators.lookup import Lookup
 from wakeline.session import materialize
@@ -23,6 +26,10 @@ _SPLIT_BITS = 2
 _LEVELS = 4
 # Keeps infinities and absurd values, which no cell number can hold, out of searches that check no range.
 _FINITE_DEGREES = 1e9
+# Far more than the rounding error of a dot product of unit vectors, and no more than a few metres.
+_DOT_SLACK = 1e-13
+_AXES = ("_x", "_y", "_z")
+_TIES = ("city", "country")
 
 
 def port_table(ports: DataFrame) -> DataFrame:
@@ -75,10 +82,9 @@ class BoxIndex:
             ends = ("latitude", "longitude", spot["latitude"], spot["longitude"])
             return within_box(*ends, self._grid.degrees, wrap=self._on_globe)
 
-        rows = rows.withColumn("_spots", F.filter("_spots", in_box))
-        n_candidates = F.aggregate(F.col("_spots")["n_ports"], F.lit(0), lambda total, n: total + n)
-        found = {"port": _nearest(), "n_candidates": F.coalesce(n_candidates, F.lit(0))}
-        return rows.withColumns(found).drop("_spots")
+        n_candidates = F.aggregate(F.filter("_spots", in_box)["n_ports"], F.lit(0), lambda total, n: total + n)
+        found = {"port": F.get(_closest(1, _TIES, in_box), 0), "n_candidates": F.coalesce(n_candidates, F.lit(0))}
+        return rows.withColumns(found).drop("_spots", *_AXES)
 
 
 class RadiusIndex:
@@ -91,9 +97,9 @@ class RadiusIndex:
     def nearest(self, positions: DataFrame, wanted: Column | None = None) -> DataFrame:
         """Add ``port``, a struct of distance_km, city and country, or null. See :meth:`BoxIndex.nearest`."""
         searched = has_position() if wanted is None else has_position() & wanted
-        rows = _with_spots(positions, self._cells, self._grid, searched).withColumn("port", _nearest())
+        rows = _with_spots(positions, self._cells, self._grid, searched).withColumn("port", F.get(_closest(1, _TIES), 0))
         in_reach = F.col("port.distance_km") <= self._grid.radius_km
-        return rows.withColumn("port", F.when(in_reach, F.col("port"))).drop("_spots")
+        return rows.withColumn("port", F.when(in_reach, F.col("port"))).drop("_spots", *_AXES)
 
 
 def k_nearest_ports(positions: DataFrame, ports: DataFrame, k: int) -> DataFrame:
@@ -112,14 +118,8 @@ def k_nearest_ports(positions: DataFrame, ports: DataFrame, k: int) -> DataFrame
     )
     occupied = materialize(located.select(*CELL).distinct())
     distinct_ports = ports.where(has_position()).select("city", "country", "latitude", "longitude").distinct()
-    shortlists = _shortlists(occupied, distinct_ports, k)
-
-    def ranked(port: Column) -> Column:
-        return F.struct(_distance_to(port).alias("distance_km"), *(port[name].alias(name) for name in port_fields))
-
-    port_fields = distinct_ports.columns
-    closest = F.slice(F.sort_array(F.transform("_ports", ranked)), 1, k)
-    rows = shortlists.join(located.distinct(), "inner").select("latitude", "longitude", F.posexplode(closest))
+    listed = _shortlists(occupied, _with_axes(distinct_ports), k).join(_with_axes(located.distinct()), "inner")
+    rows = listed.select("latitude", "longitude", F.posexplode(_closest(k, (*_TIES, "latitude", "longitude"))))
     return rows.select(
         "latitude", "longitude", (F.col("pos") + 1).alias("port_rank"), "col.city", "col.country", "col.distance_km"
     )
@@ -150,7 +150,7 @@ def _shortlists(occupied: DataFrame, ports: DataFrame, k: int) -> Lookup:
             .where(F.col("_kth_km").isNull() | (F.col("_km") <= F.col("_kth_km") + 2 * cell_radius))
             .select(*CELL, "_port")
         )
-    return Lookup(candidates.groupBy(*CELL).agg(F.collect_list("_port").alias("_ports")), CELL)
+    return Lookup(candidates.groupBy(*CELL).agg(F.collect_list("_port").alias("_spots")), CELL)
 
 
 def _is_finite() -> Column:
@@ -162,26 +162,39 @@ def _spots_by_cell(ports: DataFrame, grid: BoxGrid | RadiusGrid) -> Lookup:
     spots = ports.groupBy("latitude", "longitude").agg(
         F.min(F.struct("city", "country")).alias("name"), F.count("*").cast("int").alias("n_ports")
     )
-    spot = F.struct("latitude", "longitude", "name.city", "name.country", "n_ports")
-    covered = grid.cover(spots, F.col("latitude"), F.col("longitude"))
+    spot = F.struct("latitude", "longitude", "name.city", "name.country", "n_ports", *_AXES)
+    covered = grid.cover(_with_axes(spots), F.col("latitude"), F.col("longitude"))
     return Lookup(covered.groupBy(*CELL).agg(F.collect_list(spot).alias("_spots")), CELL)
 
 
 def _with_spots(positions: DataFrame, cells: Lookup, grid: BoxGrid | RadiusGrid, searched: Column) -> DataFrame:
     located = grid.locate(positions, F.when(searched, F.col("latitude")), F.when(searched, F.col("longitude")))
-    return cells.join(located).drop(*CELL)
+    return cells.join(_with_axes(located)).drop(*CELL)
+
 
+def _with_axes(rows: DataFrame) -> DataFrame:
+    # Through a generator, or Spark would move the trigonometry into the loop over the spots.
+    vector = F.struct(*(value.alias(axis) for axis, value in zip(_AXES, unit_vector("latitude", "longitude"))))
+    return rows.select("*", F.inline(F.array(vector)))
 
-def _distance_to(place: Column) -> Column:
-    return great_circle_km("latitude", "longitude", place["latitude"], place["longitude"])
 
+def _closest(k: int, ties: tuple[str, ...], allowed: Callable[[Column], Column] | None = None) -> Column:
+    """The ``k`` nearest of a row's allowed spots, as structs of distance_km and the fields that break ties.
 
-def _nearest() -> Column:
-    """Structs compare field by field, so equal distances go to the smallest (city, country), nulls first."""
+    Spots are compared by dot product, which needs no trigonometry. Only those that come within rounding of the
+    k-th get their exact distance. Structs sort field by field, nulls first.
+    """
+
+    def nearness(spot: Column) -> Column:
+        x, y, z = (F.col(axis) * spot[axis] for axis in _AXES)
+        return x + y + z if allowed is None else F.when(allowed(spot), x + y + z)
+
+    def finalists(scores: Column) -> Column:
+        kth = F.array_max(scores) if k == 1 else F.array_min(F.slice(F.sort_array(scores, asc=False), 1, k))
+        return bind(kth - _DOT_SLACK, lambda least: F.filter("_spots", lambda _, index: F.get(scores, index) >= least))
 
     def ranked(spot: Column) -> Column:
-        return F.struct(
-            _distance_to(spot).alias("distance_km"), spot["city"].alias("city"), spot["country"].alias("country")
-        )
+        km = great_circle_km("latitude", "longitude", spot["latitude"], spot["longitude"])
+        return F.struct(km.alias("distance_km"), *(spot[name].alias(name) for name in ties))
 
-    return F.array_min(F.transform("_spots", ranked))
+    return F.slice(F.sort_array(F.transform(bind(F.transform("_spots", nearness), finalists), ranked)), 1, k)

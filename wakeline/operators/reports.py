@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.columns import once, utf8_text
 from wakeline.functions.geo import has_position
 from wakeline.functions.instants import HOUR, floor_time, instant, seconds_between
-from wakeline.functions.json_text import members, parse_object, tag_strings, tagged_type, untagged
+from wakeline.functions.json_text import is_object, members, parse_object, shape, tag_strings, tagged_type, untagged
 from wakeline.functions.status import STATUS_LABELS
 from wakeline.operators.quantiles import exact_quantiles
 from wakeline.schemas import POSITION_FIELDS, REPORT_FIELDS
@@ -77,9 +77,14 @@ def with_rejection_reason(bronze: DataFrame) -> DataFrame:
 
 
 def field_profile(bronze: DataFrame) -> DataFrame:
-    """Which fields the payloads have, with which JSON types and since when, at the top level and in ``position``."""
-    objects = bronze.where(parse_object("msg_value", {}).isNotNull())
-    top = objects.select("created_at", F.inline(members(tag_strings("msg_value"))))
+    """Which fields the payloads have, with which JSON types and since when, at the top level and in ``position``.
+
+    Payloads differ in their values but hardly in their shape, so they are counted by shape before any is taken apart.
+    """
+    totals = (F.sum("n_rows").alias("n_rows"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+    seen = {"n_rows": F.lit(1), "first_seen": F.col("created_at"), "last_seen": F.col("created_at")}
+    shapes = bronze.where(is_object("msg_value")).withColumns(seen).groupBy(shape("msg_value").alias("shape")).agg(*totals)
+    top = shapes.select(*seen, F.inline(members(tag_strings("shape"))))
     name, value = untagged(F.col("key")), F.col("value")
 
     def field(path: Column, content: Column, declared: Column) -> Column:
@@ -92,16 +97,8 @@ def field_profile(bronze: DataFrame) -> DataFrame:
     itself = F.array(field(name, value, name.isin(*REPORT_FIELDS)))
     is_position = (name == "position") & (tagged_type(value) == "object")
     found = F.when(is_position, F.concat(itself, F.transform(members(value), nested))).otherwise(itself)
-    return (
-        top.select("created_at", F.inline(found))
-        .groupBy("field", "json_type")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min("created_at").alias("first_seen"),
-            F.max("created_at").alias("last_seen"),
-            F.max("declared").alias("declared"),
-        )
-    )
+    fields = top.select(*seen, F.inline(found))
+    return fields.groupBy("field", "json_type").agg(*totals, F.max("declared").alias("declared"))
 
 
 def ingest_lag(bronze: DataFrame, late_seconds: float = HOUR) -> DataFrame:

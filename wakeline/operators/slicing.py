@@ -21,7 +21,7 @@ from wakeline.session import MIN_SLICE_ROWS, materialize, shuffle_partitions
 SLICE = "_slice"
 
 # A slice is at most this fraction of an average shuffle partition, which also bounds the number of slices.
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 32
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
@@ -105,13 +105,12 @@ class Slicing:
         """Give each row its slice, the number of cuts at or before it, found by bisection."""
         if not self.is_cut or SLICE in rows.columns:
             return rows
-        rows = rows.withColumn("_key", self._key_hash).join(F.broadcast(self.cuts), "_key", "left")
-        rows = rows.withColumn(SLICE, F.lit(0))
+        rows = self._with_cuts(rows).withColumn(SLICE, F.lit(0))
         for bit in reversed(range(self.most_cuts.bit_length())):
             further = F.col(SLICE) + (1 << bit)
             reached = F.get("_cuts", further - 1) <= F.struct(*self.order)
             rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
-        return rows.drop("_key", "_cuts")
+        return rows.drop("_cuts")
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each slice together, so that grouping within it and windows over it share one shuffle.
@@ -121,13 +120,21 @@ class Slicing:
         rows = self.assign(rows)
         return rows if self.piled else rows.repartition(*self.group)
 
-    def with_previous(self, rows: DataFrame, name: str, value: Column, ties: Sequence[str] = ()) -> DataFrame:
-        """Add the ``value`` of the key's previous row. The value must not be null; a struct never is."""
-        return self._with_neighbour(rows, name, value, ties, descending=False)
+    def with_previous(
+        self, rows: DataFrame, name: str, value: Column, ties: Sequence[str] = (), made_from: DataFrame | None = None
+    ) -> DataFrame:
+        """Add the ``value`` of the key's previous row. The value must not be null; a struct never is.
+
+        If values grow along the order, ``made_from`` can name a cheaper table with the same greatest value per slice.
+        """
+        local = F.lag(value).over(self._window(ties))
+        closing = self._closing(value, ties, False) if made_from is None else F.max(value)
+        return self._carried(rows, name, local, closing, _last_known, summarized=made_from)
 
     def with_next(self, rows: DataFrame, name: str, value: Column, ties: Sequence[str] = ()) -> DataFrame:
         """Add the ``value`` of the key's next row. The value must not be null; a struct never is."""
-        return self._with_neighbour(rows, name, value, ties, descending=True)
+        local = F.lead(value).over(self._window(ties))
+        return self._carried(rows, name, local, self._closing(value, ties, True), _last_known, descending=True)
 
     def with_last_known(
         self, rows: DataFrame, name: str, value: Column, ties: Sequence[str] = (), descending: bool = False
@@ -164,13 +171,18 @@ class Slicing:
         rows_side = 1 if forward == strict else -1
         merged = rows.drop(SLICE).withColumn("_side", F.lit(rows_side))
         merged = merged.unionByName(facts.withColumn("_side", F.lit(0)), allowMissingColumns=True)
-        filled = self.with_last_known(merged, name, F.col(name), ["_side", name], descending=forward)
+        local = F.last(name, ignorenulls=True).over(self._running(["_side", name], forward))
+        closing = self._closing(F.col(name), [name], forward)
+        filled = self._carried(merged, name, local, closing, _last_known, forward, summarized=facts)
         return filled.where(F.col("_side") == rows_side).drop("_side")
 
     @property
     def _key_hash(self) -> Column:
         return F.xxhash64(*self.keys)
 
+    def _with_cuts(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_key", self._key_hash).join(F.broadcast(self.cuts), "_key", "left").drop("_key")
+
     def _window(self, ties: Sequence[str], descending: bool = False) -> WindowSpec:
         direction = F.desc if descending else F.asc
         return Window.partitionBy(*self.group).orderBy(*map(direction, (*self.order, *ties)))
@@ -183,12 +195,6 @@ class Slicing:
         pick = F.min_by if descending else F.max_by
         return pick(value, F.when(value.isNotNull(), F.struct(*self.order, *ties)))
 
-    def _with_neighbour(
-        self, rows: DataFrame, name: str, value: Column, ties: Sequence[str], descending: bool
-    ) -> DataFrame:
-        local = (F.lead if descending else F.lag)(value).over(self._window(ties))
-        return self._carried(rows, name, local, self._closing(value, ties, descending), _last_known, descending)
-
     def _carried(
         self,
         rows: DataFrame,
@@ -198,26 +204,24 @@ class Slicing:
         fold: Callable[[str], Column],
         descending: bool = False,
         combine: Callable[[Column, Column], Column] = F.coalesce,
+        summarized: DataFrame | None = None,
     ) -> DataFrame:
         """Combine a window within each slice with the fold of the summaries of all slices before it."""
         if not self.is_cut:
             return rows.withColumn(name, local)
-        rows = self.assign(rows)
-        earlier_slices = (
-            Window.partitionBy(*self.keys)
-            .orderBy(F.desc(SLICE) if descending else F.asc(SLICE))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
+        summarized = rows if summarized is None else summarized
+        summaries = self.assign(summarized.where(self.is_heavy)).groupBy(*self.group).agg(summary.alias("_summary"))
+        in_order = Window.partitionBy(*self.keys).orderBy(F.desc(SLICE) if descending else F.asc(SLICE))
+        # What has built up by the end of a slice is handed to all slices up to the next one that has a summary.
+        step, beyond = (-1, F.lit(-1)) if descending else (1, F.coalesce(F.array_size("_cuts"), F.lit(0)) + 1)
+        receivers = F.sequence(F.col(SLICE) + step, F.coalesce(F.lead(SLICE).over(in_order), beyond))
+        folded = self._with_cuts(summaries).withColumns({"_carry": fold("_summary").over(in_order), "_to": receivers})
         # One row per slice, so its size is bounded by the number of shuffle partitions.
-        carry = materialize(
-            rows.where(self.is_heavy)
-            .groupBy(*self.group)
-            .agg(summary.alias("_summary"))
-            .select(F.struct(*self.group).alias("_of"), fold("_summary").over(earlier_slices).alias("_carry"))
-        )
+        carry = materialize(folded.withColumn(SLICE, F.explode("_to")).select(F.struct(*self.group).alias("_of"), "_carry"))
         same_slice = reduce(and_, (F.col(key).eqNullSafe(F.col("_of")[key]) for key in self.group))
         return (
-            rows.withColumn(name, local)
+            self.assign(rows)
+            .withColumn(name, local)
             .join(F.broadcast(carry), same_slice, "left")
             .withColumn(name, combine(F.col(name), F.col("_carry")))
             .drop("_of", "_carry")

@@ -57,7 +57,8 @@ class Timeline:
 
     def hops(self) -> DataFrame:
         """The track, with the ``previous`` point and the ``hop_km`` and ``hop_hours`` from it; null at its start."""
-        points = self.slicing.with_previous(self.track(), "previous", F.struct(*POINT))
+        located = self.rows.where(has_position())
+        points = self.slicing.with_previous(self.track(), "previous", F.struct(*POINT), made_from=located)
         return points.withColumns(
             {
                 "hop_km": km_between("previous", F.struct(*POINT)),
