@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 def publish_snapshots(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the landed snapshots as one message per ship, and record the polls that brought nothing."""
     out = output_folder(spark, out, "publish")
-    landed = stream_table(spark, data_dir, "fleet_snapshots")
+    landed = stream_table(spark, data_dir, "fleet_snapshots", costly=True)
     audit = stages.poll_audit(spark, f"{out}/failed_polls").start(landed, f"{out}/checkpoints/failed_polls")
     try:
         messages = stages.Publisher(spark, FolderTopic(f"{out}/topic")).catch_up(landed, f"{out}/checkpoints/publish")
@@ -44,20 +44,20 @@ def enrich_all_reports(spark: SparkSession, data_dir: str, out: str | None = Non
     """Stream bronze into silver, one enriched row per report, positions on the open sea included."""
     out = output_folder(spark, out, "enrich")
     job = stages.silver_enrichment(spark, f"{out}/silver", inputs.enricher(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "bronze_log"), f"{out}/checkpoints/silver")
+    return job.catch_up(stream_table(spark, data_dir, "bronze_log", costly=True), f"{out}/checkpoints/silver")
 
 
 def enrich_silver_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Stream bronze into a thin silver table: per batch and ship, only the report closest to a port."""
     out = output_folder(spark, out, "closest")
     job = stages.ClosestApproachSilver(spark, f"{out}/silver", inputs.enricher(spark, data_dir, Rules(on_globe=False)))
-    return job.catch_up(stream_table(spark, data_dir, "bronze_log"), f"{out}/checkpoints/silver")
+    return job.catch_up(stream_table(spark, data_dir, "bronze_log", costly=True), f"{out}/checkpoints/silver")
 
 
 def feed_to_fleet_map(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Run every stage from the landed snapshots to the map's export of each ship's latest position."""
     system = TrackingSystem(spark, output_folder(spark, out, "system"), inputs.enricher(spark, data_dir))
-    return system.catch_up(stream_table(spark, data_dir, "fleet_snapshots"))
+    return system.catch_up(stream_table(spark, data_dir, "fleet_snapshots", costly=True))
 
 
 def parse_reports(spark: SparkSession, data_dir: str) -> DataFrame:

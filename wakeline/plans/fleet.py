@@ -41,7 +41,7 @@ def trail_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail card of every stored position, as ready display text."""
-    return fleet.detail_cards(inputs.history(spark, data_dir))
+    return fleet.detail_cards(inputs.history(spark, data_dir, costly=True))
 
 
 def latest_per_vessel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,25 +10,25 @@ from wakeline.operators.timeline import Timeline
 from wakeline.sources.tables import read_table
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "position_history")
+def history(spark: SparkSession, data_dir: str, costly: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "position_history", costly)
 
 
 def timeline(spark: SparkSession, data_dir: str) -> Timeline:
     return Timeline(history(spark, data_dir))
 
 
-def reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def reports(spark: SparkSession, data_dir: str, costly: bool = False) -> DataFrame:
     """The archived reports, flat."""
-    return flatten_archive(read_table(spark, data_dir, "position_reports"))
+    return flatten_archive(read_table(spark, data_dir, "position_reports", costly))
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "bronze_log")
+    return read_table(spark, data_dir, "bronze_log", costly=True)
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "fleet_snapshots")
+    return read_table(spark, data_dir, "fleet_snapshots", costly=True)
 
 
 def location_codes(spark: SparkSession, data_dir: str) -> DataFrame:

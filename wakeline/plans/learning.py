@@ -23,7 +23,7 @@ TRAFFIC_FIRST_DAY, TRAFFIC_LAST_DAY = date(2025, 3, 1), date(2025, 3, 18)
 
 def infer_status(spark: SparkSession, data_dir: str, out: str | None = None, cutoff: datetime = REPORTS_CUTOFF) -> DataFrame:
     """Learn and save how to tell under way, at anchor and moored apart; classify the reports from ``cutoff`` on."""
-    located = timed(inputs.reports(spark, data_dir).where(has_position()))
+    located = timed(inputs.reports(spark, data_dir, costly=True).where(has_position()))
     reports = status.with_features(located, inputs.ports(spark, data_dir))
     saved = _model_versions(spark, out, "status")
     saved.add(status.StatusModel.fit(reports.where(F.col("event_time") < cutoff)).save)

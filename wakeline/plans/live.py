@@ -16,7 +16,7 @@ from wakeline.streaming import live
 
 def stream_latest_positions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each ship's current position, kept up from the raw log and unmoved by late reports."""
-    return _catch_up(live.LatestPositions, stream_table(spark, data_dir, "bronze_log"), out)
+    return _catch_up(live.LatestPositions, stream_table(spark, data_dir, "bronze_log", costly=True), out)
 
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -26,7 +26,7 @@ def stream_dedupe_messages(spark: SparkSession, data_dir: str, out: str | None =
 
 def stream_status_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Reports and ships per status and hour; reports that were logged too late are set aside."""
-    return _catch_up(live.StatusCounts, stream_table(spark, data_dir, "bronze_log"), out)
+    return _catch_up(live.StatusCounts, stream_table(spark, data_dir, "bronze_log", costly=True), out)
 
 
 def stream_port_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -46,7 +46,7 @@ def port_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's nearest port within the one-degree box; reports from the open sea are kept."""
-    located = ports.BoxIndex(inputs.ports(spark, data_dir)).nearest(inputs.reports(spark, data_dir))
+    located = ports.BoxIndex(inputs.ports(spark, data_dir)).nearest(inputs.reports(spark, data_dir, costly=True))
     return located.select(*_POSITION, "port.city", "port.country", "port.distance_km", "n_candidates")
 
 

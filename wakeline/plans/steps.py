@@ -93,7 +93,7 @@ def port_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mask_current_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's nearest port, and what is left of it under the usual rule and for stationary ships only."""
-    labelled = inputs.reports(spark, data_dir).withColumn("navigational_status", status_label("status_code"))
+    labelled = inputs.reports(spark, data_dir, costly=True).withColumn("navigational_status", status_label("status_code"))
     return (
         BoxIndex(inputs.ports(spark, data_dir))
         .nearest(labelled)
@@ -133,13 +133,13 @@ def stream_static_lookup(spark: SparkSession, data_dir: str, out: str | None = N
         return names.resolve(reports.parse_reports(bronze)).select(*_REPORT, TYPED, "destination")
 
     job = AppendJob(spark, f"{out}/table", f"imo int, time_stamp string, {TYPED} string, destination string", resolved)
-    return job.catch_up(stream_table(spark, data_dir, "bronze_log"), f"{out}/checkpoint")
+    return job.catch_up(stream_table(spark, data_dir, "bronze_log", costly=True), f"{out}/checkpoint")
 
 
 def silver_sink(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Enrich all archived reports and append them to a silver table as one batch; returns that table."""
     silver = BatchTable(spark, f"{output_folder(spark, out, 'append')}/silver", HISTORY)
-    silver.append(inputs.enricher(spark, data_dir).enrich(inputs.reports(spark, data_dir)))
+    silver.append(inputs.enricher(spark, data_dir).enrich(inputs.reports(spark, data_dir, costly=True)))
     return silver.read()
 
 

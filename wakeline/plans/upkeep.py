@@ -53,7 +53,7 @@ def compact_history(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def refresh_current_ports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rewrite silver with the current ports that today's port list gives; returns the rows that changed."""
-    history = inputs.history(spark, data_dir)
+    history = inputs.history(spark, data_dir, costly=True)
     checked = materialize(with_refreshed_port(history, inputs.ports(spark, data_dir)))
     corrected = checked.withColumn("current_port", F.col("new_port")).select(*history.columns)
     publish(corrected, f"{output_folder(spark, out, 'refresh')}/history")

@@ -34,9 +34,13 @@ BATCH_BYTES = Setting("spark.wakeline.batchBytes", 256 << 30)
 
 def build_session(name: str = "wakeline", master: str | None = None, **settings: str) -> SparkSession:
     """A session for the library's jobs. Results depend neither on its time zone nor on its ANSI mode."""
-    builder = SparkSession.builder.appName(name).config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **settings}
-    )
+    defaults = {
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        # Recording the Python line of every expression takes longer than building it.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+    builder = SparkSession.builder.appName(name).config(map=defaults | settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -15,6 +15,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._storage.isFile(self._below(""))
 
+    def size(self) -> int:
+        """The bytes in all its files."""
+        return self._storage.getContentSummary(self._below("")).getLength()
+
     def find(self, pattern: str) -> list[str]:
         """The paths below the folder that match a glob pattern, relative to the folder."""
         found = self._storage.globStatus(self._below(pattern))

@@ -18,18 +18,26 @@ TABLES = {
     "ports": schemas.PORT,
 }
 
+# Between these sizes per core, a table is worth several tasks but is seldom read by several.
+_SPREAD_BYTES = range(64 << 10, 8 << 20)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, costly: bool = False) -> DataFrame:
+    """A stored table. Say ``costly`` if much work follows for every row, such as parsing it or searching ports."""
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(TABLES[name]).parquet(path)
+    return _spread_if_small(rows, path) if costly else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, costly: bool = False) -> DataFrame:
     """A stored table as a stream: the files it has now, then those that are added."""
-    return stream_files(spark, table_path(data_dir, name), TABLES[name])
+    path = table_path(data_dir, name)
+    rows = stream_files(spark, path, TABLES[name])
+    return _spread_if_small(rows, path) if costly else rows
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, table_format: str = "parquet") -> DataFrame:
@@ -43,3 +51,10 @@ def stream_files(spark: SparkSession, path: str, schema: str, table_format: str
     reader = spark.readStream.format(table_format).schema(schema)
     # Without a generous age limit, a file that lands with an old modification time would be skipped.
     return reader.option("maxBytesPerTrigger", BATCH_BYTES.get(spark)).option("maxFileAge", "36500d").load(path)
+
+
+def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows of a table of a few row groups out to the cores that would stand idle. Large ones stay put."""
+    size, cores = Folder(rows.sparkSession, path).size(), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _SPREAD_BYTES.start)
+    return rows.repartition(tasks) if tasks > 1 and size // tasks in _SPREAD_BYTES else rows
