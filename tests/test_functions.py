@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import records, table
 from wakeline.functions import destinations, display, geo, instants, status
 from wakeline.functions.columns import unicode_lower, utf8_text
+from wakeline.functions.ship_numbers import number_fault
 
 
 def evaluate(spark, kind: str, values, *expressions):
@@ -139,6 +140,11 @@ def test_numbers_as_display_text(spark):
     assert evaluate(spark, "double", list(expected), display.measure_text("v", " kts"), display.coordinate_text("v")) == expected
 
 
+def test_ship_numbers(spark):
+    expected = {9074729: None, 9074728: "wrong_check_digit", 907472: "not_seven_digits", -9074729: "not_seven_digits"}
+    assert evaluate(spark, "bigint", list(expected), number_fault("v")) == expected
+
+
 def test_lower_case_follows_unicode(spark):
     assert evaluate(spark, "string", ["ÉLAN I", "ЗОРЯ"], unicode_lower("v")) == {"ÉLAN I": "élan i", "ЗОРЯ": "зоря"}
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, assert_same_rows, data_folder, run_sql
-from wakeline.plans import feed_sql, fleet_sql, live_sql, movement_sql, places_sql, port_traffic_sql, steps_sql, upkeep_sql
+from wakeline.plans import audits_sql, feed_sql, fleet_sql, live_sql, movement_sql, places_sql, port_traffic_sql, steps_sql, upkeep_sql
 from wakeline.plans.catalog import JOBS
 from wakeline.sources.tables import TABLES
 
@@ -72,6 +72,13 @@ STATEMENTS = {
     "stream_tracking_sessions": live_sql.TRACKING_SESSIONS,
     "stream_distress_alerts": live_sql.DISTRESS_ALERTS,
     "stream_destination_changes": live_sql.DESTINATION_CHANGES,
+    "marker_clusters": fleet_sql.MARKER_CLUSTERS,
+    "topic_health": audits_sql.PARTITION_HEALTH,
+    "clock_faults": audits_sql.CLOCK_FAULTS,
+    "ship_number_checks": audits_sql.SHIP_NUMBER_CHECKS,
+    "status_contradictions": audits_sql.STATUS_CONTRADICTIONS,
+    "destination_reliability": audits_sql.DESTINATION_RELIABILITY,
+    "mooring_places": audits_sql.MOORING_PLACES,
 }
 STEP_STATEMENTS = {
     "filter_valid_imo": steps_sql.IDENTIFIED_ENTRIES,
@@ -101,7 +108,7 @@ SIZE_SENSITIVE = (
     "enrich_all_reports ingest_lag poll_health snapshot_changes match_destination_names port_candidates "
     "three_nearest_ports export_map_data vessel_trails vessel_name_history daily_distance position_jumps status_spells "
     "sea_stops hourly_tracks trail_lines port_calls port_stay_stats port_peak_occupancy voyages port_to_port_flows "
-    "eta_accuracy stream_port_events"
+    "eta_accuracy stream_port_events destination_reliability"
 ).split()
 
 

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, at, configured, run_sql, table
 from wakeline.operators.enrichment import with_refreshed_port
 from wakeline.operators.upkeep import CurrentPositions, SilverArchive
 from wakeline.plans import feed, fleet, inputs, movement, upkeep, upkeep_sql
-from wakeline.schemas import HISTORY
+from wakeline.schemas import HISTORY, LOCATION_CODE
 from wakeline.sources import files
 from wakeline.sources.stores import BatchTable, VersionedTable, Versions
 
@@ -120,6 +120,13 @@ def test_trails_are_written_as_geojson(spark, awkward, tmp_path):
         assert len(feature["geometry"]["coordinates"]) == feature["properties"]["n_points"]
 
 
+def test_any_name_survives_the_csv_file(spark, tmp_path):
+    names = ['""', '"', "a\\", '\\"', "a\r\nb", "a\rb", "\n", " ", "#1", "null", "Name", "a,b", "'", "\t"]
+    codes = table(spark, LOCATION_CODE, [("#A", str(number), name) for number, name in enumerate(names)])
+    files.write_location_codes(codes.coalesce(1), f"{tmp_path}/csv")
+    assert_same_rows(files.read_location_codes(spark, f"{tmp_path}/csv"), codes)
+
+
 def test_the_code_list_survives_its_csv_file(spark, awkward, tmp_path):
     files.write_location_codes(inputs.location_codes(spark, awkward), f"{tmp_path}/csv")
     assert_same_rows(upkeep.import_location_codes(spark, f"{tmp_path}/csv", f"{tmp_path}/table"), run_sql(awkward, upkeep_sql.CODE_TABLE))

@@ -12,6 +12,7 @@ from wakeline.functions.columns import ColumnOrName, column
 EARTH_RADIUS_KM = 6371.0
 KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180
 KMH_PER_KNOT = 1.852
+WEB_MAP_LATITUDE = 85
 # No ship is faster; a greater speed is a faulty reading or the code for "unknown".
 MAX_KNOTS = 60
 
@@ -98,12 +99,17 @@ def within_box(
     return (F.abs(column(lat1) - column(lat2)) < degrees) & (east < degrees)
 
 
-def mercator_tile(latitude: ColumnOrName, longitude: ColumnOrName, zoom: int) -> tuple[Column, Column]:
-    """The x and y of the web map tile that holds a position."""
+def on_web_map() -> Column:
+    """Whether a row's position lies in the part of the globe that web maps show."""
+    return F.col("latitude").between(-WEB_MAP_LATITUDE, WEB_MAP_LATITUDE) & F.col("longitude").between(-180, 180)
+
+
+def mercator_tile(zoom: int) -> tuple[Column, Column]:
+    """``tile_x`` and ``tile_y`` of the web map tile that holds a row's position."""
     tiles = 2**zoom
-    x = F.least(F.floor(tiles * (column(longitude) + 180) / 360), F.lit(tiles - 1))
-    y = F.floor(tiles * (1 - F.asinh(F.tan(F.radians(latitude))) / math.pi) / 2)
-    return x.cast("int"), y.cast("int")
+    x = F.least(F.floor(tiles * (F.col("longitude") + 180) / 360), F.lit(tiles - 1))
+    y = F.floor(tiles * (1 - F.asinh(F.tan(F.radians("latitude"))) / math.pi) / 2)
+    return x.cast("int").alias("tile_x"), y.cast("int").alias("tile_y")
 
 
 def parse_coordinates(text: ColumnOrName) -> tuple[Column, Column]:

@@ -109,7 +109,7 @@ def stay_statistics(calls: DataFrame) -> DataFrame:
         F.count("*").alias("n_calls"), F.count_distinct("imo").alias("n_vessels"), F.avg("hours").alias("mean_hours")
     )
     stays = exact_quantiles(calls, ["port"], "hours", {"median_hours": 0.5, "p90_hours": 0.9})
-    ports = number_in_order(counts.join(stays, "port"), "_place", [F.desc("n_calls")])
+    ports = number_in_order(counts.join(stays, "port"), "_place", [F.desc("n_calls"), F.col("port")])
     ranks = ports.groupBy("n_calls").agg(F.min("_place").cast("int").alias("busy_rank"))
     return ports.join(ranks, "n_calls").select(*counts.columns, "median_hours", "p90_hours", "busy_rank")
 

@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import has_position, mercator_tile, plausible_speed
+from wakeline.functions.geo import has_position, mercator_tile, on_web_map, plausible_speed
 from wakeline.functions.instants import HOUR, period_number, utc_date
 from wakeline.functions.status import AT_ANCHOR
 from wakeline.operators.graphs import connected_components
 from wakeline.operators.timeline import timed
 from wakeline.session import materialize
 
-MERCATOR_LIMIT_DEGREES = 85
 SPEED_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 _CELL = ["cell_y", "cell_x"]
@@ -25,19 +24,18 @@ _RANK_ACCURACY = 1000
 
 def traffic_tiles(history: DataFrame, zooms: Sequence[int] = (2, 6, 10)) -> DataFrame:
     """Points, ships and mean speed per web map tile. Coarser tiles are summed up from the finest."""
-    finest = max(zooms)
-    x, y = mercator_tile("latitude", "longitude", finest)
-    on_map = history.where(has_position() & (F.abs("latitude") <= MERCATOR_LIMIT_DEGREES))
-    speed = plausible_speed()
-    per_ship = on_map.groupBy(x.alias("x"), y.alias("y"), "imo").agg(
-        F.count("*").alias("n"), F.sum(speed).alias("speeds"), F.count(speed).alias("n_speeds")
+    finest, tile, speed = max(zooms), ("tile_x", "tile_y"), plausible_speed()
+    per_ship = (
+        history.where(on_web_map())
+        .groupBy(*mercator_tile(finest), "imo")
+        .agg(F.count("*").alias("n"), F.sum(speed).alias("speeds"), F.count(speed).alias("n_speeds"))
     )
     tiles = (
-        F.struct(F.lit(zoom).alias("zoom"), *(F.shiftright(axis, finest - zoom).alias(f"tile_{axis}") for axis in "xy"))
+        F.struct(F.lit(zoom).alias("zoom"), *(F.shiftright(axis, finest - zoom).alias(axis) for axis in tile))
         for zoom in zooms
     )
     return (
-        per_ship.select("*", F.inline(F.array(*tiles)))
+        per_ship.select("imo", "n", "speeds", "n_speeds", F.inline(F.array(*tiles)))
         .groupBy("zoom", "tile_x", "tile_y")
         .agg(
             F.sum("n").alias("n_points"),

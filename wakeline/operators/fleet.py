@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import display
 from wakeline.functions.columns import once, unicode_lower
-from wakeline.functions.geo import has_position, within_box
+from wakeline.functions.geo import has_position, mercator_tile, on_web_map, within_box
 from wakeline.functions.instants import hours_between, instant, utc_date
-from wakeline.functions.status import STATIONARY_CODES, is_under_way, status_class, status_label
+from wakeline.functions.status import STATIONARY_CODES, STATUS_CLASSES, is_under_way, status_class, status_label
 from wakeline.operators.lookup import Lookup
 from wakeline.operators.ports import BoxIndex
 from wakeline.operators.slicing import Slicing, number_in_order
@@ -90,6 +90,27 @@ def ship_list(history: DataFrame, search_text: str = "") -> DataFrame:
     )
 
 
+def marker_clusters(history: DataFrame, zooms: Sequence[int] = (2, 5, 8)) -> DataFrame:
+    """The ships' latest positions gathered per web map tile, so that a view draws one marker per tile, not per ship.
+
+    A cluster sits at the mean position of its ships and counts them by status class. A lone ship keeps its ``imo``.
+    """
+    latest = latest_on_map(history.where(F.col("imo").isNotNull()), ["latitude", "longitude", "navigational_status"])
+    tiles = (F.struct(F.lit(zoom).alias("zoom"), *mercator_tile(zoom)) for zoom in zooms)
+    return (
+        latest.where(on_web_map())
+        .select("*", F.inline(F.array(*tiles)))
+        .groupBy("zoom", "tile_x", "tile_y")
+        .agg(
+            F.count("*").alias("n_vessels"),
+            F.avg("latitude").alias("latitude"),
+            F.avg("longitude").alias("longitude"),
+            *(F.count_if(status_class() == name).alias(f"n_{name}") for name in STATUS_CLASSES),
+            F.when(F.count("*") == 1, F.min("imo")).alias("imo"),
+        )
+    )
+
+
 def search(history: DataFrame, texts: Sequence[str]) -> DataFrame:
     """One row per search text and ship whose current name contains it literally, ignoring case."""
     ships = latest_on_map(history, ["vessel_name", "time_stamp", "latitude", "longitude"])

@@ -16,7 +16,8 @@ class Lookup:
     """A lookup table that is computed and measured once, then joined as often as needed.
 
     If it is small enough it is broadcast and the large side does not move. Otherwise both sides are shuffled
-    with a salt, because a few keys (the busiest port, the most common destination) draw most of the rows.
+    with a salt, because a few keys (the busiest port, the most common destination) draw most of the rows;
+    adaptive execution splits whatever is still too large after that.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:

@@ -232,7 +232,9 @@ def number_in_order(rows: DataFrame, name: str, order: Sequence[Column]) -> Data
     """Sort a whole table and number its rows from 1 without passing it through one task.
 
     The rows are sorted into ranges and kept; a row's number is its place in its range plus the sizes of the
-    ranges before. The partitions of the result are in order. Copies of one row may spread over several ranges.
+    ranges before. The partitions of the result are in order. Rows that tie are told apart by their place in the
+    input, so copies of one row may spread over several ranges. That place is only stable if a task is repeated
+    when the rows come straight from files; other input must have no ties.
     """
     keys = [*order, F.col("_copy")]
     ranges = materialize(

@@ -34,7 +34,7 @@ class Timeline:
     """The timed rows of a table, and a plan for working through them ship by ship however busy a ship is.
 
     Making one runs a Spark job that counts rows per ship. Everything derived from it shares that plan and, where
-    no ship had to be cut, a single shuffle.
+    no ship had to be cut, a single shuffle. Rows that already have an ``event_time`` are taken as they are.
     """
 
     def __init__(self, rows: DataFrame) -> None:

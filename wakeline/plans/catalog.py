@@ -7,9 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from wakeline.plans import feed, fleet, learning, live, movement, places, port_traffic, steps, upkeep
+from wakeline.plans import audits, feed, fleet, learning, live, movement, places, port_traffic, steps, upkeep
 
-_TOPICS = (feed, upkeep, places, fleet, movement, port_traffic, live, learning, steps)
+_TOPICS = (feed, upkeep, places, fleet, movement, port_traffic, live, learning, audits, steps)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

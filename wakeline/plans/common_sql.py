@@ -5,6 +5,9 @@ from wakeline.functions.status import STATUS_LABELS
 DETAILS = "vessel_name, latitude, longitude, course, speed, navigational_status, time_stamp, eta, destination, current_port"
 SILVER = f"imo, {DETAILS}"
 ON_GLOBE = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
+ON_WEB_MAP = "latitude BETWEEN -85 AND 85 AND longitude BETWEEN -180 AND 180"
+TILE = """least(floor(2 ** zoom * (longitude + 180) / 360), 2 ** zoom - 1)::INT AS tile_x,
+    floor(2 ** zoom * (1 - asinh(tan(radians(latitude))) / pi()) / 2)::INT AS tile_y"""
 IN_PORT = "navigational_status IN ('Moored', 'At anchor') AND current_port <> ''"
 
 
@@ -123,6 +126,7 @@ def runs(points: str, label: str, max_pause_hours: float = 1e9) -> str:
 
 STATUS_LABEL = "CASE status_code " + " ".join(f"WHEN {code} THEN '{label}'" for code, label in STATUS_LABELS.items()) + " END"
 PORT_LABEL = "concat_ws(' - ', city, port_country)"
+STATUS_CLASS = by_status("under_way", "at_anchor", "moored", "not_under_command", "other")
 COLOR = by_status("#059669", "#eab308", "#ea580c", "#7c3aed", "#4b5563")
 BADGE = by_status("green", "yellow", "orange", "gray", "gray")
 BADGE_BACKGROUND = by_status("#d1fae5", "#fef3c7", "#fed7aa", "#e5e7eb", "#e5e7eb")

@@ -29,6 +29,11 @@ def fleet_overview(spark: SparkSession, data_dir: str, search_text: str = "") ->
     return fleet.ship_list(inputs.history(spark, data_dir), search_text)
 
 
+def marker_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fleet as one marker per map tile and zoom level, for fleets too large to draw ship by ship."""
+    return fleet.marker_clusters(inputs.history(spark, data_dir))
+
+
 def vessel_trails(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trail of every ship: its past positions from newest to oldest, without the spot where it is now."""
     return fleet.trails(inputs.history(spark, data_dir))

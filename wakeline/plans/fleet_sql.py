@@ -6,11 +6,13 @@ from wakeline.plans.common_sql import (
     BADGE_FOREGROUND,
     COLOR,
     DETAILS,
+    ON_WEB_MAP,
     REPORTS,
     ROTATION,
     SILVER,
+    STATUS_CLASS,
+    TILE,
     TIMED_HISTORY,
-    by_status,
     descending,
     hours,
     instant,
@@ -58,6 +60,16 @@ SELECT row_number() OVER (ORDER BY {NAME_ORDER}) AS list_no, imo, vessel_name, l
 FROM {LATEST}
 """
 
+MARKER_CLUSTERS = f"""
+SELECT zoom, {TILE}, count(*) AS n_vessels, avg(latitude) AS latitude, avg(longitude) AS longitude,
+    count(*) FILTER (class = 'under_way') AS n_under_way, count(*) FILTER (class = 'at_anchor') AS n_at_anchor,
+    count(*) FILTER (class = 'moored') AS n_moored,
+    count(*) FILTER (class = 'not_under_command') AS n_not_under_command,
+    count(*) FILTER (class = 'other') AS n_other, CASE WHEN n_vessels = 1 THEN min(imo) END AS imo
+FROM (SELECT *, unnest([2, 5, 8]) AS zoom, {STATUS_CLASS} AS class FROM {LATEST} WHERE imo IS NOT NULL AND {ON_WEB_MAP})
+GROUP BY 1, 2, 3
+"""
+
 TRAILS = f"""
 SELECT imo, row_number() OVER (PARTITION BY imo ORDER BY {NEWEST_INSTANT_FIRST}) AS seq, {DETAILS}
 FROM {WITH_ON_TRAIL} WHERE on_trail
@@ -109,7 +121,7 @@ FROM (SELECT imo, run AS version, vessel_name, min(event_time) AS valid_from, co
 
 DAILY_STATUS_SUMMARY = f"""
 WITH closing AS (
-    SELECT event_time::DATE AS day, {by_status("under_way", "at_anchor", "moored", "not_under_command", "other")} AS class
+    SELECT event_time::DATE AS day, {STATUS_CLASS} AS class
     FROM {TIMED_HISTORY}
     QUALIFY row_number() OVER (PARTITION BY imo, day ORDER BY {descending("event_time, navigational_status")}) = 1)
 SELECT day, coalesce(class, 'all') AS status_class, count(*) AS n_vessels,

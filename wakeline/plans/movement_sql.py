@@ -1,6 +1,6 @@
 """The results of :mod:`wakeline.plans.movement` in plain SQL, where they are fixed and SQL can state them."""
 
-from wakeline.plans.common_sql import HOPS, ON_GLOBE, TIMED_HISTORY, TRACK, hours, km, runs
+from wakeline.plans.common_sql import HOPS, ON_GLOBE, ON_WEB_MAP, TILE, TIMED_HISTORY, TRACK, hours, km, runs
 
 _TOP_KMH = "(60 * 1.852::DOUBLE)"
 
@@ -95,12 +95,10 @@ SELECT imo_a, imo_b, event_time::DATE AS day, count(*) AS n_contacts, min(event_
 FROM contacts WHERE imo_a < imo_b AND km <= 0.5 GROUP BY ALL
 """
 
-TRAFFIC_TILES = """
-SELECT zoom, least(floor(2 ** zoom * (longitude + 180) / 360), 2 ** zoom - 1)::INT AS tile_x,
-    floor(2 ** zoom * (1 - asinh(tan(radians(latitude))) / pi()) / 2)::INT AS tile_y, count(*) AS n_points,
-    count(DISTINCT imo) AS n_vessels, avg(speed) FILTER (speed BETWEEN 0 AND 60) AS mean_speed
-FROM (SELECT *, unnest([2, 6, 10]) AS zoom FROM position_history
-    WHERE latitude BETWEEN -85 AND 85 AND longitude BETWEEN -180 AND 180)
+TRAFFIC_TILES = f"""
+SELECT zoom, {TILE}, count(*) AS n_points, count(DISTINCT imo) AS n_vessels,
+    avg(speed) FILTER (speed BETWEEN 0 AND 60) AS mean_speed
+FROM (SELECT *, unnest([2, 6, 10]) AS zoom FROM position_history WHERE {ON_WEB_MAP})
 GROUP BY 1, 2, 3
 """
 
