@@ -25,20 +25,55 @@ STATUS_CODES = [0, 0, 0, 1, 1, 1, 5, 5, 5, 8, 2, 6, 14, 12, 99, -1, None]
 SPEEDS = [0.0, 0.0, 0.5, 0.5, 1.0, 3.0, 12.0, 12.5, 60.0, 102.3, -1.0, math.nan, None]
 PORT_TEXTS = ["Alpha - X", "Alpha - X", "Alpha - X", "alpha - X", "Beta - X", "Ängel", "Y", "", None]
 TYPED = [
-    *("XA BCD", "XABCD", "xa bcd", "XA  BCD", "XABCD ANCH", " XABCD", "XA BCD > NA 002", "XABCD>NA2E3", "A > B > NA 2E3"),
-    *("XA BCD > ", " > XB EFG", "XA ", "DUBAI", "ßa bcd", "Rotterdam", "ROTERDAMM", "RÖTTER-DAM", "OTTERDA", "Amsterdam"),
+    *(
+        "XA BCD",
+        "XABCD",
+        "xa bcd",
+        "XA  BCD",
+        "XABCD ANCH",
+        " XABCD",
+        "XA BCD > NA 002",
+        "XABCD>NA2E3",
+        "A > B > NA 2E3",
+    ),
+    *(
+        "XA BCD > ",
+        " > XB EFG",
+        "XA ",
+        "DUBAI",
+        "ßa bcd",
+        "Rotterdam",
+        "ROTERDAMM",
+        "RÖTTER-DAM",
+        "OTTERDA",
+        "Amsterdam",
+    ),
     *("SAO PAULO", "FOR ORDERS", "XB 180", "XB BAD", "", None),
 ]
 POSITIONS = [
     *((10.1, 10.0), (10.100004, 10.000004), (10.10002, 10.0), (10.103, 10.001), (10.107, 10.009), (10.4, 10.0)),
     *((9.0, 10.0), (10.25, 11.0), (0.0, 179.9), (0.001, -179.999), (0.001, 180.0), (0.002, -180.0), (0.003, 179.999)),
-    *((70.0, 0.0), (89.9, 20.0), (-30.0, -30.0), (40.0, 40.0), (40.001, 40.001), (40.0, 40.0), (85.0, 100.0), (-90.0, 5.0)),
+    *(
+        (70.0, 0.0),
+        (89.9, 20.0),
+        (-30.0, -30.0),
+        (40.0, 40.0),
+        (40.001, 40.001),
+        (40.0, 40.0),
+        (85.0, 100.0),
+        (-90.0, 5.0),
+    ),
     *((91.0, 181.0), (90.5, 20.5), (math.nan, 10.0), (None, 10.0), (None, None)),
 ]
 PORTS = [
     *(("Alpha", "X", 10.0, 10.0), ("Alpha", "X", 10.0, 10.0), ("Alpha", None, 10.0, 10.0), ("Beta", "X", 10.53, 10.07)),
     *(("Gamma", "Y", 0.02, -179.9), ("North", "Z", 70.9, 0.0), ("East", "Z", 70.0, 1.5), (None, None, -30.0, -30.0)),
-    *(("Ice", "", 89.7, 20.3), ("Swapped", "Y", 91.2, 20.4), ("Nowhere", "Y", None, 1.0), ("Void", "Y", math.nan, 10.0)),
+    *(
+        ("Ice", "", 89.7, 20.3),
+        ("Swapped", "Y", 91.2, 20.4),
+        ("Nowhere", "Y", None, 1.0),
+        ("Void", "Y", math.nan, 10.0),
+    ),
 ]
 CODES = [
     ("XA", "BCD", "Rotterdam", "1-3-----", "5155N 00430E"),
@@ -73,14 +108,32 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
     chance = random.Random(seed)
     rows = {
         "position_history": [_history_row(report) for report in _reports(chance, 900)],
-        "position_reports": [_archived(report) for report in _reports(chance, 500)] + [(1, None, None, None, None, None)],
-        "bronze_log": [(key, value, at(chance.choice([2, 24, 24.5, 50, 200]))) for key, value in _messages(chance, 500)],
+        "position_reports": [_archived(report) for report in _reports(chance, 500)] + [
+            (1, None, None, None, None, None)
+        ],
+        "bronze_log": [
+            (key, value, at(chance.choice([2, 24, 24.5, 50, 200]))) for key, value in _messages(chance, 500)
+        ],
         "topic_messages": [
-            (key and key.encode(), value if value is None else value.encode(), "ships", offset % 3, offset, at(offset / 9), 0)
+            (
+                key and key.encode(),
+                value if value is None else value.encode(),
+                "ships",
+                offset % 3,
+                offset,
+                at(offset / 9),
+                0,
+            )
             for offset, (key, value) in enumerate(_messages(chance, 150) * 2)
         ],
         "fleet_snapshots": [
-            (number, chance.choice([1, 1, 1, 2, 3]), at(number // 2), chance.choice([200] * 9 + [401, 429, 503]), _body(chance))
+            (
+                number,
+                chance.choice([1, 1, 1, 2, 3]),
+                at(number // 2),
+                chance.choice([200] * 9 + [401, 429, 503]),
+                _body(chance),
+            )
             for number in range(90)
         ],
         "location_codes": [(country, code, name, None, *rest) for country, code, name, *rest in CODES],
@@ -97,28 +150,40 @@ def _reports(chance: random.Random, count: int) -> list[dict]:
     for _ in range(count):
         imo = chance.choice(IMOS)
         ship = state.setdefault(imo, {"hours": 0})
-        ship["hours"] += chance.choice([0, 1 / 60, 0.5, 1, 1, 2, 3] if imo == BUSY_SHIP else [0, 0.5, 1, 1, 2, 3, 6, 12, 13, 24])
-        choices = {"name": NAMES, "code": STATUS_CODES, "speed": SPEEDS, "at": POSITIONS, "typed": TYPED, "port": PORT_TEXTS}
+        ship["hours"] += chance.choice(
+            [0, 1 / 60, 0.5, 1, 1, 2, 3] if imo == BUSY_SHIP else [0, 0.5, 1, 1, 2, 3, 6, 12, 13, 24]
+        )
+        choices = {
+            "name": NAMES, "code": STATUS_CODES, "speed": SPEEDS, "at": POSITIONS, "typed": TYPED, "port": PORT_TEXTS
+        }
         for key, values in choices.items():
             if key not in ship or chance.random() < 0.4:
                 ship[key] = chance.choice(values)
-        times = {"stamp": _time_text(chance, ship["hours"]), "eta": _time_text(chance, ship["hours"] + chance.choice([-5, 24, 90]))}
+        times = {
+            "stamp": _time_text(chance, ship["hours"]),
+            "eta": _time_text(chance, ship["hours"] + chance.choice([-5, 24, 90])),
+        }
         reports.append({**ship, **times, "imo": imo, "course": chance.choice([0.0, 87.5, 360.0, math.nan, None])})
     # Some rows come twice, and one comes very often.
-    repeats = chance.sample(reports, count // 10) + [next(row for row in reports if row["imo"] == BUSY_SHIP)] * (count // 10)
+    repeats = chance.sample(reports, count // 10) + [
+        next(row for row in reports if row["imo"] == BUSY_SHIP)
+    ] * (count // 10)
     return chance.sample(reports + repeats, len(reports) + len(repeats))
 
 
 def _time_text(chance: random.Random, hours: float) -> str | None:
     time = at(round(hours * 60) / 60)
     real = [f"{time.isoformat()}Z"] * 20 + [time.isoformat(), f"{time.isoformat()}.000Z", f"{time.isoformat()}.25Z"]
-    offset = [f"{(time + timedelta(hours=2)).isoformat()}+02:00", f"{(time - timedelta(hours=11.5)).isoformat()}-11:30"] * 2
+    offset = [
+        f"{(time + timedelta(hours=2)).isoformat()}+02:00", f"{(time - timedelta(hours=11.5)).isoformat()}-11:30"
+    ] * 2
     broken = [None, "", "N/A", "2025-02-30T10:00:00Z", "2025-03-01T24:00:00Z", f"{time}", "1970-01-01T00:00:00Z"]
     return chance.choice(real + offset + [chance.choice(broken)] * 3)
 
 
 def _history_row(report: dict) -> tuple:
-    status, details = STATUS_LABELS.get(report["code"]), (report["stamp"], report["eta"], report["typed"], report["port"])
+    status = STATUS_LABELS.get(report["code"])
+    details = (report["stamp"], report["eta"], report["typed"], report["port"])
     return (report["imo"], report["name"], *report["at"], report["course"], report["speed"], status, *details)
 
 
@@ -132,7 +197,9 @@ def _payloads(chance: random.Random, count: int) -> list[dict]:
     payloads = []
     for imo, name, position, typed, eta, text in map(_archived, _reports(chance, count)):
         fields = {key: value if value == value else None for key, value in zip(keys, position)}
-        payload = dict(imo=imo, vesselName=name, position=fields, destinationFromAIS=typed, etaFromAIS=eta, destination=text)
+        payload = dict(
+            imo=imo, vesselName=name, position=fields, destinationFromAIS=typed, etaFromAIS=eta, destination=text
+        )
         payloads.append(chance.choice(_FAULTS)(payload) if chance.random() < 0.15 else payload)
     return payloads
 
@@ -140,7 +207,17 @@ def _payloads(chance: random.Random, count: int) -> list[dict]:
 def _messages(chance: random.Random, count: int) -> list[tuple[str | None, str | None]]:
     def message(payload: dict) -> tuple[str | None, str | None]:
         text = json.dumps(payload)
-        broken = [None, "", "null", "<html>", text[: len(text) // 2], f"[{text}]", f"{text} x", text + text, text.replace('"', "'")]
+        broken = [
+            None,
+            "",
+            "null",
+            "<html>",
+            text[: len(text) // 2],
+            f"[{text}]",
+            f"{text} x",
+            text + text,
+            text.replace('"', "'"),
+        ]
         key = chance.choice([str(payload.get("imo"))] * 18 + ["1", None])
         return key, chance.choice(broken) if chance.random() < 0.1 else text
 

@@ -44,7 +44,9 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """Rows as dictionaries, with times as naive UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    naive = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    naive = [
+        field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema
+    ]
     return table.cast(pa.schema(naive)).to_pylist()
 
 
@@ -57,7 +59,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> list:
         # Doubles may differ in their last digits, so they rank after everything else and only roughly.
         exact = [(value is not None, "" if isinstance(value, float) or value is None else value) for value in row]
-        return [exact, [(math.isnan(v), 0 if math.isnan(v) else float(f"{v:.7g}")) for v in row if isinstance(v, float)]]
+        return [
+            exact, [(math.isnan(v), 0 if math.isnan(v) else float(f"{v:.7g}")) for v in row if isinstance(v, float)]
+        ]
 
     return sorted(rows, key=key)
 
@@ -112,7 +116,9 @@ def stamp(hours: float) -> str:
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """A small table. Fields that a dictionary leaves out are null, and naive times are UTC."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:

@@ -14,24 +14,33 @@ from wakeline.plans.catalog import JOBS
 @pytest.fixture
 def site(tmp_path):
     """Made-up answers of a feed, and lookup lists of one entry each."""
-    report = {"imo": 7, "destinationFromAIS": "XA ONE > XA TWO", "position": {"latitude": 1.2, "longitude": 2, "navigationalStatus": 5}}
+    report = {
+        "imo": 7,
+        "destinationFromAIS": "XA ONE > XA TWO",
+        "position": {"latitude": 1.2, "longitude": 2, "navigationalStatus": 5},
+    }
     (tmp_path / "responses" / "fleet").mkdir(parents=True)
     (tmp_path / "responses" / "fleet" / "1.json").write_text(json.dumps([report, {"imo": 0}], indent=1))
     (tmp_path / "responses" / "fleet" / "2.json").write_text("[{")
     (tmp_path / "codes.csv").write_text("Country,Location,Name\nXA,TWO,Second\n")
-    (tmp_path / "ports.json").write_text(json.dumps([{"CITY": "Alpha", "COUNTRY": "X", "LATITUDE": 1, "LONGITUDE": 2}], indent=1))
+    (tmp_path / "ports.json").write_text(
+        json.dumps([{"CITY": "Alpha", "COUNTRY": "X", "LATITUDE": 1, "LONGITUDE": 2}], indent=1)
+    )
     return tmp_path
 
 
 def test_the_stages_one_by_one(spark, site):
-    for _ in range(2):
-        for command in (
-            "publish --snapshots {0}/responses --raw-responses --topic {0}/topic --failed-polls {0}/failed --checkpoint {0}/c1",
-            "ingest --topic {0}/topic --bronze {0}/bronze --checkpoint {0}/c2",
-            "enrich --bronze {0}/bronze --silver {0}/silver --checkpoint {0}/c3 --location-codes {0}/codes.csv --ports {0}/ports.json --last-leg",
-        ):
-            main(command.format(site).split())
-    assert_same_rows(spark.read.parquet(f"{site}/silver").select("imo", "destination", "current_port"), [(7, "Second", "Alpha - X")])
+    commands = [
+        f"publish --snapshots {site}/responses --raw-responses --topic {site}/topic --failed-polls {site}/failed",
+        f"ingest --topic {site}/topic --bronze {site}/bronze",
+        f"enrich --bronze {site}/bronze --silver {site}/silver --last-leg "
+        f"--location-codes {site}/codes.csv --ports {site}/ports.json",
+    ]
+    for command in commands * 2:
+        main([*command.split(), "--checkpoint", f"{site}/checkpoints/{command.split()[0]}"])
+    assert_same_rows(
+        spark.read.parquet(f"{site}/silver").select("imo", "destination", "current_port"), [(7, "Second", "Alpha - X")]
+    )
     assert_same_rows(spark.read.parquet(f"{site}/failed").select("outcome"), [("unreadable",)])
 
 

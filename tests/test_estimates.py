@@ -21,7 +21,8 @@ def data(request, awkward):
 
 def test_ships_per_cell(spark, data):
     exact = f"""
-        SELECT floor(latitude)::INT AS y, floor(longitude)::INT AS x, event_time::DATE AS day, count(*), count(DISTINCT imo)
+        SELECT floor(latitude)::INT AS y, floor(longitude)::INT AS x, event_time::DATE AS day, count(*),
+            count(DISTINCT imo)
         FROM {TIMED_HISTORY} WHERE {ON_GLOBE} GROUP BY GROUPING SETS ((y, x, day), (y, x))"""
     estimated, expected = tuples(movement.approx_vessels_per_cell(spark, data)), tuples(run_sql(data, exact))
     assert [row[:4] for row in estimated] == [row[:4] for row in expected]
@@ -30,7 +31,10 @@ def test_ships_per_cell(spark, data):
 
 def test_a_crowded_cell_counts_each_ship_once_over_all_days(spark):
     rows = spark.range(150_000).selectExpr(
-        "id % 80000 AS imo", "0.5 AS latitude", "0.5 AS longitude", "concat('2025-03-0', 1 + id div 50000, 'T00:00:00Z') AS time_stamp"
+        "id % 80000 AS imo",
+        "0.5 AS latitude",
+        "0.5 AS longitude",
+        "concat('2025-03-0', 1 + id div 50000, 'T00:00:00Z') AS time_stamp",
     )
     estimates = [row[4] for row in tuples(density.ship_estimates(density.daily_ship_sketches(rows)))]
     assert estimates == pytest.approx([80_000, 50_000, 50_000, 50_000], rel=0.03)
@@ -48,7 +52,10 @@ def test_speed_quantiles(spark, data):
         assert (count, least, greatest) == (len(values), values[0], values[-1]) and quantiles == sorted(quantiles)
         for p, value in zip(density.SPEED_QUANTILES.values(), quantiles):
             slack = 0.01 * count + 1
-            assert value in values and bisect_left(values, value) + 1 - slack <= p * count <= bisect_right(values, value) + slack
+            assert (
+                value in values
+                and bisect_left(values, value) + 1 - slack <= p * count <= bisect_right(values, value) + slack
+            )
 
 
 def assert_finds_the_best_partners(result, waters):
@@ -65,7 +72,9 @@ def assert_finds_the_best_partners(result, waters):
 
 
 def test_similar_ships(spark, data):
-    cells = f"SELECT DISTINCT imo, floor(latitude * 2), floor(longitude * 2) FROM position_history WHERE imo IS NOT NULL AND {ON_GLOBE}"
+    cells = f"""
+        SELECT DISTINCT imo, floor(latitude * 2), floor(longitude * 2)
+        FROM position_history WHERE imo IS NOT NULL AND {ON_GLOBE}"""
     waters = defaultdict(set)
     for imo, *cell in tuples(run_sql(data, cells)):
         waters[imo].add(tuple(cell))

@@ -50,7 +50,9 @@ def test_dates_and_hours_are_utc(spark):
         datetime(2025, 3, 1, 0, 30): (date(2025, 3, 1), datetime(2025, 3, 1)),
         datetime(1969, 12, 31, 23, 59, 59, 500): (date(1969, 12, 31), datetime(1969, 12, 31, 23)),
     }
-    assert evaluate(spark, "timestamp", list(expected), instants.utc_date("v"), instants.floor_time("v", instants.HOUR)) == expected
+    assert evaluate(
+        spark, "timestamp", list(expected), instants.utc_date("v"), instants.floor_time("v", instants.HOUR)
+    ) == expected
 
 
 def test_place_codes_are_read_exactly_as_typed(spark):
@@ -93,7 +95,12 @@ def test_name_keys_lose_accents_but_not_their_letters(spark):
 
 
 def test_great_circle_distances(spark):
-    found = evaluate(spark, "double", [0.0, 1.0, 180.0, 359.0, math.nan, None], geo.great_circle_km(F.lit(0), F.lit(0), F.lit(0), "v"))
+    found = evaluate(
+        spark,
+        "double",
+        [0.0, 1.0, 180.0, 359.0, math.nan, None],
+        geo.great_circle_km(F.lit(0), F.lit(0), F.lit(0), "v"),
+    )
     assert list(found.values()) == pytest.approx([0, 111.195, 20015.087, 111.195, None, None], abs=1e-3)
 
 
@@ -106,7 +113,9 @@ def test_route_coordinates_can_be_turned_back_into_positions(spark):
 
 
 def test_coordinates_in_degrees_and_minutes(spark):
-    expected = {"5130N 00415E": (51.5, 4.25), "0030S 17945W": (-0.5, -179.75), "5160N 00415E": (None, None), "": (None, None)}
+    expected = {
+        "5130N 00415E": (51.5, 4.25), "0030S 17945W": (-0.5, -179.75), "5160N 00415E": (None, None), "": (None, None)
+    }
     assert evaluate(spark, "string", list(expected), *geo.parse_coordinates("v")) == expected
 
 
@@ -121,7 +130,9 @@ def test_status_codes_and_their_colours(spark):
         15: ("Not defined (default)", "#4b5563", "gray"),
         **dict.fromkeys([16, -1, None], (None, "#4b5563", "gray")),
     }
-    assert evaluate(spark, "int", list(expected), label, display.marker_color(label), display.badge_name(label)) == expected
+    assert evaluate(
+        spark, "int", list(expected), label, display.marker_color(label), display.badge_name(label)
+    ) == expected
 
 
 def test_numbers_as_display_text(spark):
@@ -137,7 +148,9 @@ def test_numbers_as_display_text(spark):
         math.nan: ("N/A", "N/A"),
         None: ("N/A", "N/A"),
     }
-    assert evaluate(spark, "double", list(expected), display.measure_text("v", " kts"), display.coordinate_text("v")) == expected
+    assert evaluate(
+        spark, "double", list(expected), display.measure_text("v", " kts"), display.coordinate_text("v")
+    ) == expected
 
 
 def test_ship_numbers(spark):

@@ -50,8 +50,12 @@ def assert_shortest(paths, weights, sources):
             for source in sources:
                 if best.get((source, a), math.inf) + weight < best.get((source, b), math.inf):
                     best[source, b] = best[source, a] + weight
-    found = {(source, node): (length, via) for source, node, length, via in map(tuple, paths.collect()) if source != node}
-    assert {key: length for key, (length, _) in found.items()} == pytest.approx({k: v for k, v in best.items() if k[0] != k[1]})
+    found = {
+        (source, node): (length, via) for source, node, length, via in map(tuple, paths.collect()) if source != node
+    }
+    assert {key: length for key, (length, _) in found.items()} == pytest.approx(
+        {k: v for k, v in best.items() if k[0] != k[1]}
+    )
     for (source, node), (length, via) in found.items():
         assert best[source, via] + weights[via, node] == pytest.approx(length)
         for _ in found:
@@ -95,5 +99,9 @@ def test_fastest_connections(spark, data):
     passages = defaultdict(list)
     for row in records(run_sql(data, f"FROM {PASSAGES}")):
         passages[row["from_port"], row["to_port"]].append(row["hours"])
-    busiest = run_sql(data, f"SELECT port FROM {CALLS} GROUP BY port ORDER BY count(*) DESC, port LIMIT 5")["port"].to_pylist()
-    assert_shortest(port_traffic.fastest_connections(spark, data), {pair: median(h) for pair, h in passages.items()}, busiest)
+    busiest = run_sql(
+        data, f"SELECT port FROM {CALLS} GROUP BY port ORDER BY count(*) DESC, port LIMIT 5"
+    )["port"].to_pylist()
+    assert_shortest(
+        port_traffic.fastest_connections(spark, data), {pair: median(h) for pair, h in passages.items()}, busiest
+    )

@@ -6,7 +6,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, assert_same_rows, data_folder, run_sql
-from wakeline.plans import audits_sql, feed_sql, fleet_sql, live_sql, movement_sql, places_sql, port_traffic_sql, steps_sql, upkeep_sql
+from wakeline.plans import (
+    audits_sql,
+    feed_sql,
+    fleet_sql,
+    live_sql,
+    movement_sql,
+    places_sql,
+    port_traffic_sql,
+    steps_sql,
+    upkeep_sql,
+)
 from wakeline.plans.catalog import JOBS
 from wakeline.sources.tables import TABLES
 

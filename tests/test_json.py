@@ -38,19 +38,27 @@ def damaged(text: str, count: int) -> list[str]:
     results = [text[:end] for end in range(len(text) + 1)]
     for _ in range(count):
         start = chance.randrange(len(text) + 1)
-        results.append(text[:start] + chance.choice([*"{}[],:\"'\\ 0x.\n", "", "NaN", "},{"]) + text[start + chance.randrange(3) :])
+        results.append(
+            text[:start] + chance.choice([*"{}[],:\"'\\ 0x.\n", "", "NaN", "},{"]) + text[start + chance.randrange(3) :]
+        )
     return results
 
 
 def test_a_payload_is_read_only_if_it_is_exactly_one_object(spark):
-    texts = damaged(REPORT, 6000) + [f" {REPORT}\n", REPORT * 2, f"{REPORT},{REPORT}", f"{REPORT}]", f"[{REPORT}]", "null", "5"]
-    parsed = records(reports.with_payload(bronze(spark, texts)).select("msg_value", F.col("payload").isNotNull().alias("read")))
+    texts = damaged(REPORT, 6000) + [
+        f" {REPORT}\n", REPORT * 2, f"{REPORT},{REPORT}", f"{REPORT}]", f"[{REPORT}]", "null", "5"
+    ]
+    parsed = records(
+        reports.with_payload(bronze(spark, texts)).select("msg_value", F.col("payload").isNotNull().alias("read"))
+    )
     assert [row["msg_value"] for row in parsed if row["read"] != isinstance(strict_loads(row["msg_value"]), dict)] == []
 
 
 def test_a_body_is_read_only_if_it_is_exactly_one_array(spark):
     texts = damaged(f'[{REPORT}, null, "a"]', 3000) + ["[]", "[][]", "[],[]", "{}", "null"]
-    for row in records(bronze(spark, texts).select("msg_value", F.array_size(parse_array("msg_value")).alias("length"))):
+    for row in records(
+        bronze(spark, texts).select("msg_value", F.array_size(parse_array("msg_value")).alias("length"))
+    ):
         expected = strict_loads(row["msg_value"])
         assert row["length"] == (len(expected) if isinstance(expected, list) else None), row["msg_value"]
 
@@ -74,18 +82,31 @@ def test_the_nested_report_has_just_the_declared_fields(spark):
 
 
 def test_of_a_repeated_key_the_last_counts(spark):
-    profile = reports.field_profile(bronze(spark, ['{"a": 1, "position": {"x": 1}, "a": "1", "position": {"y": [], "y": true}}']))
+    profile = reports.field_profile(
+        bronze(spark, ['{"a": 1, "position": {"x": 1}, "a": "1", "position": {"y": [], "y": true}}'])
+    )
     assert_same_rows(
-        profile.select("field", "json_type", "n_rows"), [("a", "string", 1), ("position", "object", 1), ("position.y", "boolean", 1)]
+        profile.select("field", "json_type", "n_rows"), [
+            ("a", "string", 1), ("position", "object", 1), ("position.y", "boolean", 1)
+        ]
     )
 
 
 def test_messages_carry_their_object_unchanged(spark):
     entries = [
-        *({"imo": 7, "status": 5.0, "note": None, "name": "É\n"}, None, {"imo": 0}, {"imo": "0"}, {"imo": 0.0}, {"imo": ""}),
+        *(
+            {"imo": 7, "status": 5.0, "note": None, "name": "É\n"},
+            None,
+            {"imo": 0},
+            {"imo": "0"},
+            {"imo": 0.0},
+            {"imo": ""},
+        ),
         *({"imo": True}, {"imo": "false"}, '{"imo": 8}', {"imo": 2.5}, {"imo": [1]}, {"IMO": 9}, {"imo": 10**25}),
     ]
-    polls = table(spark, schemas.SNAPSHOT, [(1, 1, at(0), 200, json.dumps(entries, indent=2)), (2, 1, at(1), 503, '[{"imo": 1}]')])
+    polls = table(
+        spark, schemas.SNAPSHOT, [(1, 1, at(0), 200, json.dumps(entries, indent=2)), (2, 1, at(1), 503, '[{"imo": 1}]')]
+    )
     messages = records(snapshots.to_messages(polls).orderBy("entry_no"))
     assert [(row["entry_no"], row["msg_key"].decode()) for row in messages] == [
         *((1, "7"), (4, "0"), (8, "false"), (10, "2.5"), (13, str(10**25)))
@@ -96,8 +117,12 @@ def test_messages_carry_their_object_unchanged(spark):
 
 def test_the_batch_steps_agree_with_each_other(spark):
     data = data_folder("sf0.001")
-    entries = {(row["snapshot_id"], row["entry_no"]): row["report"] for row in records(steps.explode_snapshot(spark, data))}
+    entries = {
+        (row["snapshot_id"], row["entry_no"]): row["report"] for row in records(steps.explode_snapshot(spark, data))
+    }
     messages = records(steps.encode_message(spark, data))
-    assert messages and all(row["msg_value"].decode() == entries[row["snapshot_id"], row["entry_no"]] for row in messages)
+    assert messages and all(
+        row["msg_value"].decode() == entries[row["snapshot_id"], row["entry_no"]] for row in messages
+    )
     logged = steps.bronze_from_snapshots(spark, data).select("msg_key", "msg_value")
     assert_same_rows(logged, [(row["msg_key"].decode(), row["msg_value"].decode()) for row in messages])

@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, at, data_folder, history, position, records, run_sql, tuples
-from wakeline.models import behaviour
+from tests.support import assert_same_rows, at, data_folder, history, position, records, run_sql, table, tuples
+from wakeline.models import behaviour, traffic
 from wakeline.models.hulls import split_hulls
 from wakeline.models.routes import RouteModel
 from wakeline.operators.timeline import Timeline
@@ -42,12 +42,18 @@ def altered(source: str, folder, name: str, statement: str) -> str:
 def test_status_is_told_from_movement_alone(spark, data, tmp_path):
     result = learning.infer_status(spark, data).toArrow()
     rows = records(result)
-    later = f"SELECT imo, time_stamp, latitude, longitude FROM {timed(REPORTS)} WHERE {ON_GLOBE} AND event_time >= '2025-03-28'"
+    later = f"""
+        SELECT imo, time_stamp, latitude, longitude FROM {timed(REPORTS)}
+        WHERE {ON_GLOBE} AND event_time >= '2025-03-28'"""
     assert_same_rows(result.select(range(4)), run_sql(data, later))
-    recalls = [fmean(row["predicted"] == name for row in rows if row["reported"] == name) for name in ("under_way", "at_anchor", "moored")]
+    recalls = [
+        fmean(row["predicted"] == name for row in rows if row["reported"] == name)
+        for name in ("under_way", "at_anchor", "moored")
+    ]
     assert fmean(recalls) >= 0.9 and all(row["predicted"] for row in rows)
 
-    blanked = f"""SELECT * REPLACE (struct_update(pos, navigational_status := CASE WHEN {instant("pos.time_stamp")} < '2025-03-28'
+    blanked = f"""SELECT * REPLACE (struct_update(pos,
+        navigational_status := CASE WHEN {instant("pos.time_stamp")} < '2025-03-28'
         THEN pos.navigational_status END) AS pos) FROM position_reports ORDER BY hash(pos)"""
     again = learning.infer_status(spark, altered(data, tmp_path, "position_reports", blanked))
     assert_same_rows(again.drop("reported"), result.drop(["reported"]))
@@ -56,7 +62,10 @@ def test_status_is_told_from_movement_alone(spark, data, tmp_path):
 def test_arrival_beats_the_median(spark, data):
     cases = records(run_sql(data, ARRIVAL_CASES))
     result = learning.predict_arrival(spark, data).toArrow()
-    assert_same_rows(result.select(range(3)), [(c["imo"], c["event_time"], c["actual_hours"]) for c in cases if c["event_time"] >= CUTOFF])
+    assert_same_rows(
+        result.select(range(3)),
+        [(c["imo"], c["event_time"], c["actual_hours"]) for c in cases if c["event_time"] >= CUTOFF],
+    )
     usual = median(case["actual_hours"] for case in cases if case["arrived_at"] < CUTOFF)
     actual, predicted = (result[name].to_numpy() for name in ("actual_hours", "predicted_hours"))
     assert predicted.min() >= 0 and np.abs(actual - predicted).mean() <= 0.6 * np.abs(actual - usual).mean()
@@ -69,30 +78,47 @@ def test_next_port_beats_the_most_frequent_successor(spark, data):
     rows = records(learning.predict_next_port(spark, data))
     assert len(rows) == sum(voyage["departed_at"] >= CUTOFF for voyage in voyages)
     assert all(row["predicted_port"] not in (None, row["from_port"]) for row in rows)
-    usual = sum([row["actual_port"]] == [port for port, _ in (+successors[row["from_port"]]).most_common(1)] for row in rows)
+    usual = sum(
+        [row["actual_port"]] == [port for port, _ in (+successors[row["from_port"]]).most_common(1)] for row in rows
+    )
     assert sum(row["predicted_port"] == row["actual_port"] for row in rows) >= 1.1 * usual
 
 
 @pytest.mark.parametrize("job", [learning.predict_arrival, learning.predict_next_port])
 def test_predictions_use_nothing_from_later_on(spark, tmp_path, job):
     data = data_folder("sf0.01")
-    shortened = f"SELECT * EXCLUDE (event_time) FROM {TIMED_HISTORY} WHERE event_time < '2025-03-19' ORDER BY hash(time_stamp)"
+    shortened = (
+        f"SELECT * EXCLUDE (event_time) FROM {TIMED_HISTORY} WHERE event_time < '2025-03-19' ORDER BY hash(time_stamp)"
+    )
     early = tuples(job(spark, altered(data, tmp_path, "position_history", shortened)))
     assert early and set(early) <= set(tuples(job(spark, data)))
 
 
 def test_traffic_forecast_beats_repeating_the_last_day(spark, data):
-    counts = f"SELECT current_port, event_time::DATE, count(DISTINCT imo) FROM {TIMED_HISTORY} WHERE {IN_PORT} GROUP BY ALL"
-    traffic = {(port, day): count for port, day, count in tuples(run_sql(data, counts))}
-    ports = {port for port, day in traffic if learning.TRAFFIC_FIRST_DAY <= day <= learning.TRAFFIC_LAST_DAY}
+    counts = (
+        f"SELECT current_port, event_time::DATE, count(DISTINCT imo) FROM {TIMED_HISTORY} WHERE {IN_PORT} GROUP BY ALL"
+    )
+    ships = {(port, day): count for port, day, count in tuples(run_sql(data, counts))}
+    ports = {port for port, day in ships if learning.TRAFFIC_FIRST_DAY <= day <= learning.TRAFFIC_LAST_DAY}
     rows = tuples(learning.forecast_port_traffic(spark, data))
     assert [row[:2] for row in rows] == [(port, at(24 * day).date()) for port in sorted(ports) for day in (18, 19, 20)]
-    assert all(actual == traffic.get((port, day), 0) and forecast >= 0 for port, day, actual, forecast in rows)
+    assert all(actual == ships.get((port, day), 0) and forecast >= 0 for port, day, actual, forecast in rows)
     error = fmean((actual - forecast) ** 2 for *_, actual, forecast in rows)
-    naive = fmean((actual - traffic.get((port, learning.TRAFFIC_LAST_DAY), 0)) ** 2 for port, _, actual, _ in rows)
+    naive = fmean((actual - ships.get((port, learning.TRAFFIC_LAST_DAY), 0)) ** 2 for port, _, actual, _ in rows)
     assert math.sqrt(error / naive) <= 0.9
 
 
+def test_the_forecast_forgets_a_level_that_no_longer_holds(spark):
+    chance, days = random.Random(0), [at(24 * n).date() for n in range(18)]
+    counts = [
+        (f"P{port}", day, (1000 if n > 4 else 500) + chance.randint(-30, 30))
+        for port in range(50)
+        for n, day in enumerate(days)
+    ]
+    forecast = traffic.forecast(table(spark, "port string, day date, n_vessels bigint", counts), days[0], days[-1], 3)
+    assert all(abs(row["forecast_vessels"] - 1000) < 30 for row in records(forecast))
+
+
 @pytest.mark.parametrize("job", [learning.infer_status, learning.predict_arrival, learning.predict_next_port])
 def test_every_case_gets_a_prediction_with_nothing_to_learn_from(spark, awkward, job):
     rows = tuples(job(spark, awkward, cutoff=at(-1e6).replace(tzinfo=learning.HISTORY_CUTOFF.tzinfo)))
@@ -125,16 +151,25 @@ def test_all_clusters_are_used_if_enough_ships_differ(spark, n_kinds):
 def test_lanes_and_strays_of_a_route_across_the_antimeridian(spark, any_size):
     def voyage(imo: int, bulge: float):
         ends = [(0, 178.0, "West"), (20, -178.0, "East")]
-        stays = [position(imo, hour, 0.0, east, navigational_status="Moored", current_port=port) for hour, east, port in ends]
-        way = [position(imo, hour, bulge * math.sin(hour / 20 * math.pi), (358 + hour / 5) % 360 - 180) for hour in range(1, 20)]
+        stays = [
+            position(imo, hour, 0.0, east, navigational_status="Moored", current_port=port) for hour, east, port in ends
+        ]
+        way = [
+            position(imo, hour, bulge * math.sin(hour / 20 * math.pi), (358 + hour / 5) % 360 - 180)
+            for hour in range(1, 20)
+        ]
         return stays + way
 
     bulges = [0.5 + 0.01 * (imo - 4) for imo in range(9)] + [-0.5]
-    model = RouteModel(Timeline(history(spark, [row for imo, bulge in enumerate(bulges) for row in voyage(imo, bulge)])))
+    model = RouteModel(
+        Timeline(history(spark, [row for imo, bulge in enumerate(bulges) for row in voyage(imo, bulge)]))
+    )
     (lane,) = records(model.lanes())
     assert (lane["from_port"], lane["to_port"], lane["n_voyages"], lane["n_vessels"]) == ("West", "East", 10, 10)
     assert 2 < lane["width_km"] < 12 and 445 < lane["length_km"] < 480
-    assert [lane["points"][gate] for gate in (0, 10, 20)] == [pytest.approx(p, abs=0.02) for p in ([178, 0], [180, 0.5], [182, 0])]
+    assert [lane["points"][gate] for gate in (0, 10, 20)] == [
+        pytest.approx(p, abs=0.02) for p in ([178, 0], [180, 0.5], [182, 0])
+    ]
     scored = records(model.scored_voyages())
     assert [(row["imo"], round(row["max_offset_km"], -1)) for row in scored if row["is_anomaly"]] == [(9, 110)]
 
@@ -145,8 +180,15 @@ def test_two_hulls_on_one_number_are_told_apart(spark, any_size):
     second = [position(1, 10 + n / 2, -30.0, 100 + n / 50, vessel_name="SAME") for n in range(100)]
     strays = [position(1, 5.1, 0.0, 0.0), position(1, 30.1, 60.0, -60.0), position(2, 7.5, -5.0, -90.0)]
     # This ship is renamed, falls silent for days and jumps once, but is never in two places at a time.
-    lone = [position(2, n + 100 * (n > 20), 5.0 + 9 * (n > 40), 5.0, vessel_name=chance.choice(["OLD" if n < 30 else "NEW", ""])) for n in range(60)]
+    lone = [
+        position(
+            2, n + 100 * (n > 20), 5.0 + 9 * (n > 40), 5.0, vessel_name=chance.choice(["OLD" if n < 30 else "NEW", ""])
+        )
+        for n in range(60)
+    ]
     found = split_hulls(Timeline(history(spark, first + second + strays + lone + first)))
     groups = [(first, 1, 2), (second, 2, 2), (strays[:2], None, 2), (strays[2:], None, 1), (lone, 1, 1)]
-    expected = [(row["imo"], row["latitude"], row["longitude"], hull, count) for rows, hull, count in groups for row in rows]
+    expected = [
+        (row["imo"], row["latitude"], row["longitude"], hull, count) for rows, hull, count in groups for row in rows
+    ]
     assert_same_rows(found.select("imo", "latitude", "longitude", "hull_no", "n_hulls"), expected)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 from itertools import combinations
@@ -28,7 +29,8 @@ def scattered(seed: int, count: int, spread: float = 3) -> list[tuple[float, flo
     def anywhere():
         latitude = chance.choice([-90, 90, 0, 70, chance.uniform(-90, 90)]) + chance.uniform(-spread, spread)
         longitude = chance.choice([180, 180, 0, chance.uniform(-180, 180)]) + chance.uniform(-spread, spread)
-        return (latitude if abs(latitude) <= 90 else (180 - abs(latitude)) * latitude / abs(latitude)), (longitude + 180) % 360 - 180
+        over_the_pole = math.copysign(180, latitude) - latitude
+        return latitude if abs(latitude) <= 90 else over_the_pole, (longitude + 180) % 360 - 180
 
     return [anywhere() for _ in range(count)]
 
@@ -76,7 +78,9 @@ def test_the_three_nearest_ports_however_far(spark, positions, n_ports):
     spots = scattered(3, n_ports)
     ranked = k_nearest_ports(table(spark, POSITION, positions * 2), port_list(spark, spots), 3)
     expected = [
-        (*place, rank, city, "X", km) for place in positions for rank, (km, city, _) in enumerate(by_distance(place, spots)[:3], 1)
+        (*place, rank, city, "X", km) for place in positions for rank, (km, city, _) in enumerate(
+            by_distance(place, spots)[:3], 1
+        )
     ]
     assert_same_rows(ranked, expected)
 
@@ -141,7 +145,9 @@ class TestEnrichmentRules:
 
     @pytest.fixture
     def reports(self, spark):
-        rows = [(imo, None, (lat, lon, None, None, code, None), "SG SIN > NL RTM") for imo, lat, lon, code, _ in self.CASES]
+        rows = [
+            (imo, None, (lat, lon, None, None, code, None), "SG SIN > NL RTM") for imo, lat, lon, code, _ in self.CASES
+        ]
         return flatten_archive(table(spark, schemas.ARCHIVED_REPORT, rows))
 
     def enricher(self, spark, **rules):

@@ -9,7 +9,9 @@ import pytest
 from tests.support import data_folder
 from wakeline.plans.catalog import JOBS
 
-STREAMS_THROUGH = ("parse_reports", "silver_from_bronze", "nearest_port", "port_candidates", "resolve_route_ends", "position_details")
+STREAMS_THROUGH = (
+    "parse_reports", "silver_from_bronze", "nearest_port", "port_candidates", "resolve_route_ends", "position_details"
+)
 ONE_SHUFFLE = ("daily_distance", "position_jumps", "hourly_tracks", "status_spells", "vessel_trails", "sea_stops")
 
 
@@ -37,7 +39,9 @@ def test_work_along_tracks_takes_one_shuffle(plan, name):
     assert shuffles(plan(name)) == 1
 
 
-@pytest.mark.parametrize("name", ["close_passes", "three_nearest_ports", "similar_vessels", "match_destination_names", "voyages"])
+@pytest.mark.parametrize(
+    "name", ["close_passes", "three_nearest_ports", "similar_vessels", "match_destination_names", "voyages"]
+)
 def test_pairs_come_from_equi_joins(plan, name):
     assert not re.search("NestedLoop|Cartesian", plan(name))
 

@@ -25,7 +25,9 @@ def rows(spark):
     keys = ["busy"] * 10 + [None] * 5 + list("abcde")
     times = [None, *range(150)]
     return table(
-        spark, SCHEMA, [(n, chance.choice(keys), chance.choice(times), chance.choice([None] * 30 + [1, 2, -3])) for n in range(600)]
+        spark, SCHEMA, [
+            (n, chance.choice(keys), chance.choice(times), chance.choice([None] * 30 + [1, 2, -3])) for n in range(600)
+        ]
     )
 
 
@@ -55,7 +57,11 @@ def test_as_of_finds_the_nearest_fact(rows, crowded, forward, strict):
     known, sign = records(facts), -1 if forward else 1
 
     def nearest(row):
-        fitting = [(f["time"], f["fact"]) for f in known if f["key"] == row["key"] and sign * (row["time"] - f["time"]) >= strict]
+        fitting = [
+            (f["time"], f["fact"])
+            for f in known
+            if f["key"] == row["key"] and sign * (row["time"] - f["time"]) >= strict
+        ]
         return (min if forward else max)(fitting, default=(None, None))[1]
 
     assert_same_rows(found.select("id", "fact"), [(row["id"], nearest(row)) for row in records(rows)])
@@ -63,7 +69,9 @@ def test_as_of_finds_the_nearest_fact(rows, crowded, forward, strict):
 
 def test_no_slice_is_much_larger_than_its_share(spark):
     # The busy key has a third of the rows, and nearly all of those fall into a short burst of time.
-    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "if(id % 30 = 0, id * 1000, id) AS time")
+    rows = spark.range(90_000).selectExpr(
+        "if(id % 3 = 0, -1, id % 1000) AS key", "if(id % 30 = 0, id * 1000, id) AS time"
+    )
     with configured(spark, {MIN_SLICE_ROWS: 1000}):
         slicing = Slicing.plan(rows, ["key"], ["time"])
     assert len(slicing.heavy) == 1 and not slicing.piled
@@ -95,7 +103,9 @@ def test_a_whole_table_is_numbered_across_partitions(spark, rows):
 def test_quantiles_are_exact(rows, any_size):
     quantiles = {"low": 0.0, "median": 0.5, "p95": 0.95, "high": 1.0}
     groups = rows.dropna(subset="time").toPandas().fillna({"key": ""}).groupby("key")["time"]
-    expected = [(key or None, *np.quantile(times.astype(float), list(quantiles.values())).tolist()) for key, times in groups]
+    expected = [
+        (key or None, *np.quantile(times.astype(float), list(quantiles.values())).tolist()) for key, times in groups
+    ]
     assert_same_rows(exact_quantiles(rows, ["key"], "time", quantiles), expected)
 
 

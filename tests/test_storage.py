@@ -32,7 +32,8 @@ def json_records(folder: Path) -> list[dict]:
 
 
 def test_a_write_that_fails_leaves_a_table_as_it_was(spark, tmp_path):
-    versioned, batches = VersionedTable(spark, f"{tmp_path}/v", "id bigint"), BatchTable(spark, f"{tmp_path}/b", "id bigint")
+    versioned = VersionedTable(spark, f"{tmp_path}/versioned", "id bigint")
+    batches = BatchTable(spark, f"{tmp_path}/batches", "id bigint")
     for write, store in ((versioned.replace, versioned), (batches.append, batches)):
         assert store.read().count() == 0
         write(spark.range(3))
@@ -63,7 +64,9 @@ def test_merging_the_same_reports_again_changes_no_row(spark, awkward, tmp_path)
     upkeep.upsert_latest_positions(spark, awkward, str(tmp_path))
     positions = CurrentPositions(spark, f"{tmp_path}/current_positions")
     stored = positions.table.read().toArrow()
-    assert {row["action"] for row in upkeep.upsert_latest_positions(spark, awkward, str(tmp_path)).collect()} == {"kept"}
+    assert {
+        row["action"] for row in upkeep.upsert_latest_positions(spark, awkward, str(tmp_path)).collect()
+    } == {"kept"}
     assert_same_rows(positions.table.read(), stored)
 
 
@@ -80,7 +83,9 @@ def test_a_backfill_adds_and_rejects_each_report_once(spark, awkward, tmp_path):
 
 def test_compacting_again_replaces_the_table(spark, awkward, tmp_path):
     upkeep.compact_history(spark, awkward, str(tmp_path))
-    assert_same_rows(upkeep.compact_history(spark, awkward, str(tmp_path)), run_sql(awkward, upkeep_sql.DISTINCT_HISTORY))
+    assert_same_rows(
+        upkeep.compact_history(spark, awkward, str(tmp_path)), run_sql(awkward, upkeep_sql.DISTINCT_HISTORY)
+    )
     days = {folder.name for folder in current(spark, tmp_path / "history").iterdir()}
     assert {"event_date=2025-03-01", "event_date=__HIVE_DEFAULT_PARTITION__"} <= days
 
@@ -89,7 +94,9 @@ def test_refreshed_history_differs_only_in_its_ports_and_needs_no_second_refresh
     upkeep.refresh_current_ports(spark, awkward, str(tmp_path))
     corrected = VersionedTable(spark, f"{tmp_path}/history", HISTORY).read()
     assert_same_rows(corrected.drop("current_port"), inputs.history(spark, awkward).drop("current_port"))
-    assert with_refreshed_port(corrected, inputs.ports(spark, awkward)).where("NOT new_port <=> current_port").count() == 0
+    assert (
+        with_refreshed_port(corrected, inputs.ports(spark, awkward)).where("NOT new_port <=> current_port").count() == 0
+    )
 
 
 def test_accepted_and_quarantined_rows_are_the_input(spark, awkward, tmp_path):
@@ -129,11 +136,16 @@ def test_any_name_survives_the_csv_file(spark, tmp_path):
 
 def test_the_code_list_survives_its_csv_file(spark, awkward, tmp_path):
     files.write_location_codes(inputs.location_codes(spark, awkward), f"{tmp_path}/csv")
-    assert_same_rows(upkeep.import_location_codes(spark, f"{tmp_path}/csv", f"{tmp_path}/table"), run_sql(awkward, upkeep_sql.CODE_TABLE))
+    assert_same_rows(
+        upkeep.import_location_codes(spark, f"{tmp_path}/csv", f"{tmp_path}/table"),
+        run_sql(awkward, upkeep_sql.CODE_TABLE),
+    )
 
 
 def test_code_columns_are_found_by_their_heading(spark, tmp_path):
-    (tmp_path / "codes.csv").write_text('Name,Remark,Location,Country\r\n" Côte, ""A""",x,002,NA\r\nB,,2E3,NA\r\n', encoding="utf-8-sig")
+    (tmp_path / "codes.csv").write_text(
+        'Name,Remark,Location,Country\r\n" Côte, ""A""",x,002,NA\r\nB,,2E3,NA\r\n', encoding="utf-8-sig"
+    )
     codes = files.read_location_codes(spark, str(tmp_path / "codes.csv")).select("country", "locode", "place_name")
     assert_same_rows(codes, [("NA", "002", ' Côte, "A"'), ("NA", "2E3", "B")])
     (tmp_path / "other.csv").write_text("Country,Name\nNA,B\n")
@@ -142,9 +154,17 @@ def test_code_columns_are_found_by_their_heading(spark, tmp_path):
 
 
 def test_the_port_list_is_read_from_one_document(spark, tmp_path):
-    ports = [{"CITY": "", "COUNTRY": "X", "LATITUDE": 90, "LONGITUDE": 0.1 + 0.2, "OTHER": [1]}, {"LATITUDE": 91.0, "LONGITUDE": 0}, {}]
+    ports = [
+        {"CITY": "", "COUNTRY": "X", "LATITUDE": 90, "LONGITUDE": 0.1 + 0.2, "OTHER": [1]},
+        {"LATITUDE": 91.0, "LONGITUDE": 0},
+        {},
+    ]
     (tmp_path / "ports.json").write_text(json.dumps(ports, indent=2))
     assert_same_rows(
         upkeep.import_ports(spark, str(tmp_path / "ports.json"), f"{tmp_path}/table"),
-        [(90.0, 0.1 + 0.2, "", "X", " - X", True), (91.0, 0.0, None, None, "", False), (None, None, None, None, "", False)],
+        [
+            (90.0, 0.1 + 0.2, "", "X", " - X", True),
+            (91.0, 0.0, None, None, "", False),
+            (None, None, None, None, "", False),
+        ],
     )

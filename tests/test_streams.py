@@ -97,7 +97,9 @@ def test_a_crash_between_the_writes_of_a_batch_is_harmless(spark, awkward, tmp_p
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(stores.BatchTable, "_seal", crash_before_the_last_commit)
         JOBS[name](spark, landing.path, out)
-    log = stores.ChangeLog(spark, f"{out}/table", spark.createDataFrame(before).schema, "last_seen" if "sessions" in name else None)
+    log = stores.ChangeLog(
+        spark, f"{out}/table", spark.createDataFrame(before).schema, "last_seen" if "sessions" in name else None
+    )
     assert_same_rows(log.read(), before)
     assert_same_rows(JOBS[name](spark, landing.path, out), run_sql(awkward, STATEMENTS[name]))
 
@@ -106,7 +108,12 @@ def test_a_late_row_overturns_only_the_events_around_it(spark, tmp_path):
     def rows(*places):
         status = {None: "Under way sailing"}
         made = [
-            {"imo": 1, "time_stamp": at(24 * day).isoformat(), "current_port": port, "navigational_status": status.get(port, "Moored")}
+            {
+                "imo": 1,
+                "time_stamp": at(24 * day).isoformat(),
+                "current_port": port,
+                "navigational_status": status.get(port, "Moored"),
+            }
             for day, port in places
         ]
         return table(spark, schemas.HISTORY, made)
@@ -133,7 +140,9 @@ def test_late_rows_are_set_aside(spark, awkward, tmp_path):
 def test_polls_that_brought_nothing_are_reported(spark, awkward, tmp_path):
     feed.publish_snapshots(spark, awkward, str(tmp_path))
     reported = poll_audit(spark, f"{tmp_path}/failed_polls").read().groupBy("feed_id").count()
-    assert_same_rows(reported, run_sql(awkward, f'SELECT feed_id, n_polls - n_ok AS "count" FROM ({feed_sql.POLL_HEALTH})'))
+    assert_same_rows(
+        reported, run_sql(awkward, f'SELECT feed_id, n_polls - n_ok AS "count" FROM ({feed_sql.POLL_HEALTH})')
+    )
 
 
 def test_all_stages_running_side_by_side_reach_the_same_map(spark, awkward, tmp_path):
@@ -150,15 +159,23 @@ def test_all_stages_running_side_by_side_reach_the_same_map(spark, awkward, tmp_
         for query in queries:
             query.stop()
     assert_same_rows(system.map.read(), expected)
-    exported = [json.loads(line) for file in Path(system.map.table.current()).glob("part-*") for line in file.read_text().splitlines()]
+    exported = [
+        json.loads(line)
+        for file in Path(system.map.table.current()).glob("part-*")
+        for line in file.read_text().splitlines()
+    ]
     assert len(exported) == expected.num_rows and all(list(record) == expected.column_names for record in exported)
 
 
 def test_messages_in_the_shape_of_the_kafka_connector(spark):
     assert topics.open_topic("kafka://a:1,b:2/ships") == topics.KafkaTopic("a:1,b:2", "ships")
     assert topics.open_topic("s3a://bucket/ships") == topics.FolderTopic("s3a://bucket/ships")
-    sent = topics.to_kafka_columns(table(spark, "snapshot_id bigint, entry_no int, msg_key binary, msg_value binary", [(8, 2, b"7", b"{}")]))
+    sent = topics.to_kafka_columns(
+        table(spark, "snapshot_id bigint, entry_no int, msg_key binary, msg_value binary", [(8, 2, b"7", b"{}")])
+    )
     headers = [{"key": "snapshot_id", "value": b"8"}, {"key": "entry_no", "value": b"2"}]
     assert records(sent) == [{"key": b"7", "value": b"{}", "headers": headers}]
-    theirs = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    theirs = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    )
     assert topics.from_kafka_columns(table(spark, theirs, [])).dtypes == table(spark, schemas.MESSAGE, []).dtypes

@@ -21,7 +21,10 @@ def tracks(data):
 def cleaned(track):
     last = None
     for point in track:
-        kept = last is None or haversine_km(*last[2:], *point[2:]) <= 1 + 111.12 * (point[1] - last[1]).total_seconds() / 3600
+        kept = (
+            last is None
+            or haversine_km(*last[2:], *point[2:]) <= 1 + 111.12 * (point[1] - last[1]).total_seconds() / 3600
+        )
         last = point if kept else last
         yield (*point, kept)
 
@@ -42,7 +45,9 @@ def douglas_peucker_count(piece):
 
 
 def pieces(track):
-    starts = [n for n, (a, b) in enumerate(zip(track, track[1:]), 1) if a[1].date() != b[1].date() or abs(a[3] - b[3]) > 180]
+    starts = [
+        n for n, (a, b) in enumerate(zip(track, track[1:]), 1) if a[1].date() != b[1].date() or abs(a[3] - b[3]) > 180
+    ]
     return [track[start:end] for start, end in zip([0, *starts], [*starts, None])]
 
 

@@ -40,14 +40,18 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="List the jobs that run over a data folder.")
 
-    def command(name: str, action: Callable, *groups: argparse.ArgumentParser, **locations: str) -> argparse.ArgumentParser:
+    def command(
+        name: str, action: Callable, *groups: argparse.ArgumentParser, **locations: str
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=groups, help=_summary(action), description=_summary(action))
         added.set_defaults(action=action)
         for location, meaning in locations.items():
             added.add_argument(f"--{location.replace('_', '-')}", required=True, help=meaning)
         return added
 
-    jobs = commands.add_parser("run", help="Run one job over a data folder.").add_subparsers(dest="job", required=True, metavar="JOB")
+    jobs = commands.add_parser("run", help="Run one job over a data folder.").add_subparsers(
+        dest="job", required=True, metavar="JOB"
+    )
     for name, job in JOBS.items():
         _add_job_options(jobs.add_parser(name, description=_summary(job)), job)
 
@@ -58,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
         nargs="?",
         const=stages.POLL_SECONDS,
         metavar="SECONDS",
-        help=f"keep running at this interval ({stages.POLL_SECONDS} if no number follows) instead of stopping when caught up",
+        help="keep running at this interval (%(const)s if no number follows) instead of stopping when caught up",
     )
     landing = argparse.ArgumentParser(add_help=False)
     landing.add_argument("--snapshots", required=True, help="Parquet table of polls")
@@ -70,15 +74,18 @@ def _parser() -> argparse.ArgumentParser:
     lookups.add_argument("--ports", required=True, help="the published .json file, or a Parquet table")
     lookups.add_argument("--box-degrees", type=float, default=Rules.box_degrees, help="how far a port may be")
     lookups.add_argument("--last-leg", action="store_true", help="resolve B of a route 'A > B' instead of A")
-    lookups.add_argument("--stationary-only", action="store_true", help="name a port only for ships at anchor or moored")
+    lookups.add_argument(
+        "--stationary-only", action="store_true", help="name a port only for ships at anchor or moored"
+    )
 
     topic, checkpoint = "kafka://host:port/name, or a folder", "folder that records how far this stage has come"
     command("publish", _publish, landing, trigger, topic=topic, failed_polls="table to write", checkpoint=checkpoint)
     command("ingest", _ingest, storage, trigger, topic=topic, bronze="table to write", checkpoint=checkpoint)
-    enrich = command(
-        "enrich", _enrich, lookups, storage, trigger, bronze="table to follow", silver="table to write", checkpoint=checkpoint
+    tables = {"bronze": "table to follow", "silver": "table to write"}
+    enrich = command("enrich", _enrich, lookups, storage, trigger, **tables, checkpoint=checkpoint)
+    enrich.add_argument(
+        "--closest-only", action="store_true", help="keep per batch each ship's report closest to a port"
     )
-    enrich.add_argument("--closest-only", action="store_true", help="keep per batch each ship's report closest to a port")
     system = command("system", _system, landing, lookups, trigger, folder="where all tables and checkpoints go")
     system.add_argument("--topic", help=f"{topic}; by default one in --folder")
     command("import-codes", _import_codes, source="the published .csv file", table="table to write")
@@ -95,7 +102,9 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     for name, default in _job_parameters(job).items():
         several = {"nargs": "+"} if isinstance(default, tuple) else {}
         convert = converters.get(type(default), str)
-        parser.add_argument(f"--{name.replace('_', '-')}", default=default, type=convert, help="default: %(default)s", **several)
+        parser.add_argument(
+            f"--{name.replace('_', '-')}", default=default, type=convert, help="default: %(default)s", **several
+        )
 
 
 def _job_parameters(job: Callable) -> dict[str, object]:
@@ -114,7 +123,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish landed snapshots as one message per ship, and record the polls that brought nothing."""
     snapshots = _snapshots(spark, options)
-    jobs = {"publish": stages.Publisher(spark, open_topic(options.topic)), "failed_polls": stages.poll_audit(spark, options.failed_polls)}
+    jobs = {
+        "publish": stages.Publisher(spark, open_topic(options.topic)),
+        "failed_polls": stages.poll_audit(spark, options.failed_polls),
+    }
     _wait([job.start(snapshots, f"{options.checkpoint}/{name}", options.every) for name, job in jobs.items()])
 
 
@@ -136,7 +148,9 @@ def _enrich(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _system(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run all stages, from landed snapshots to the export for the map."""
-    system = TrackingSystem(spark, options.folder, _enricher(spark, options), options.topic and open_topic(options.topic))
+    system = TrackingSystem(
+        spark, options.folder, _enricher(spark, options), options.topic and open_topic(options.topic)
+    )
     if options.every is None:
         system.catch_up(_snapshots(spark, options))
         print(system.map.table.current())

@@ -56,7 +56,7 @@ def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def period_starts(first: Column, last: Column, seconds: int) -> Column:
-    """The starts of the periods numbered ``first`` to ``last``, as an array; null if there are none."""
+    """The starts of the periods numbered ``first`` to ``last``, as an array of seconds since 1970; null if none."""
     return F.when(first <= last, F.sequence(first * seconds, last * seconds, F.lit(seconds)))
 
 

@@ -63,7 +63,9 @@ def parse_objects(text: ColumnOrName) -> Column:
     # A string element that begins with a brace reads like an object. Only then is a second, tagged reading needed.
     ambiguous = text.rlike(r'"(?:\{|\\u007[bB])')
     tagged = F.when(ambiguous, parse_array(tag_strings(text))).otherwise(F.array())
-    return F.zip_with(parse_array(text), tagged, lambda plain, sure: F.when(F.coalesce(sure, plain).startswith("{"), plain))
+    return F.zip_with(
+        parse_array(text), tagged, lambda plain, sure: F.when(F.coalesce(sure, plain).startswith("{"), plain)
+    )
 
 
 def tag_strings(text: ColumnOrName) -> Column:

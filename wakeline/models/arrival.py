@@ -32,7 +32,9 @@ def sightings(timeline: Timeline) -> DataFrame:
         {"under_way": is_under_way(), "port": F.when(is_port_stay(), F.col("current_port"))}
     )
     slicing = timeline.slicing
-    points = greatest_per(slicing.gather(rows.select("imo", "event_time", *details)), [*slicing.group, "event_time"], details)
+    points = greatest_per(
+        slicing.gather(rows.select("imo", "event_time", *details)), [*slicing.group, "event_time"], details
+    )
     stay = F.when(F.col("port").isNotNull(), F.struct("port", "event_time"))
     return slicing.with_last_known(points, "last_stay", stay).where("under_way").drop("under_way", "port")
 
@@ -65,7 +67,9 @@ class ArrivalModel:
     @classmethod
     def fit(cls, known: DataFrame) -> ArrivalModel:
         minutes = F.round(60 * hours_between("last_stay.event_time", "arrived_at")).cast("long")
-        passages = known.select("imo", F.col("last_stay.port").alias("last_port"), "arrived_at", minutes.alias("minutes"))
+        passages = known.select(
+            "imo", F.col("last_stay.port").alias("last_port"), "arrived_at", minutes.alias("minutes")
+        )
         habits = (
             passages.dropna()
             .distinct()
@@ -73,7 +77,9 @@ class ArrivalModel:
             .agg(F.sum("minutes").alias("sum_minutes"), F.count("*").alias("n_passages"))
         )
         spot = [F.round(name, 1).alias(f"to_{name}") for name in ("latitude", "longitude")]
-        near = known.where((F.col("actual_hours") <= _NEARLY_THERE_HOURS) & has_position() & (F.col("destination") != ""))
+        near = known.where(
+            (F.col("actual_hours") <= _NEARLY_THERE_HOURS) & has_position() & (F.col("destination") != "")
+        )
         visits = near.groupBy("destination", *spot).count()
         places = greatest_per(visits, ["destination"], ["count", "to_latitude", "to_longitude"]).drop("count")
 
@@ -102,7 +108,9 @@ class ArrivalModel:
         return corrected.select(*seen.columns, predicted.alias("predicted_hours"))
 
 
-def _with_first_estimate(seen: DataFrame, habits: DataFrame, places: DataFrame, leave_out: Column | None = None) -> DataFrame:
+def _with_first_estimate(
+    seen: DataFrame, habits: DataFrame, places: DataFrame, leave_out: Column | None = None
+) -> DataFrame:
     """Add the ``kind`` of the first estimate that is at hand and the ``step`` that it falls in."""
     rows = Lookup(places, ["destination"]).join(seen.withColumn("last_port", F.col("last_stay.port")))
     rows = Lookup(habits, ["imo", "last_port"]).join(rows)
@@ -118,7 +126,10 @@ def _with_first_estimate(seen: DataFrame, habits: DataFrame, places: DataFrame,
         "no_clue": F.lit(0.0),
     }
     usable = (
-        F.when(F.col(kind).between(_EARLIEST_HOURS, _LATEST_HOURS), F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("hours")))
+        F.when(
+            F.col(kind).between(_EARLIEST_HOURS, _LATEST_HOURS),
+            F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("hours")),
+        )
         for kind in estimates
     )
     first = rows.withColumns(estimates).withColumn("first", F.coalesce(*usable))

@@ -40,7 +40,9 @@ def split_hulls(timeline: Timeline) -> DataFrame:
     slicing = timeline.slicing
     positions = timeline.rows.where(has_position()).select("imo", *POINT, non_empty("vessel_name").alias("vessel_name"))
     points = slicing.gather(positions).groupBy(*slicing.group, *POINT).agg(F.max("vessel_name").alias("vessel_name"))
-    points = materialize(per_slice(points.withColumn("is_cut", slicing.is_heavy), slicing, "strand", "long", _thread_points))
+    points = materialize(
+        per_slice(points.withColumn("is_cut", slicing.is_heavy), slicing, "strand", "long", _thread_points)
+    )
 
     strand = [*slicing.group, "strand"]
     end = F.struct(F.unix_micros("event_time").alias("time"), "latitude", "longitude", "vessel_name")
@@ -53,7 +55,9 @@ def split_hulls(timeline: Timeline) -> DataFrame:
     numbered = strands.schema.toNullable().add("hull_no", "integer")
     # Nearly all ships have a single strand, and nothing to decide.
     threaded = strands.where(~F.col("alone")).groupBy("imo").applyInArrow(_thread_strands, numbered)
-    hulls = materialize(threaded.unionByName(strands.where("alone").withColumn("hull_no", F.lit(1))).select(*strand, "hull_no"))
+    hulls = materialize(
+        threaded.unionByName(strands.where("alone").withColumn("hull_no", F.lit(1))).select(*strand, "hull_no")
+    )
     counts = hulls.groupBy("imo").agg(F.max("hull_no").alias("n_hulls"))
     rows = Lookup(counts, ["imo"]).join(Lookup(hulls, strand).join(points))
     return rows.select("imo", *POINT, "vessel_name", "hull_no", F.coalesce("n_hulls", F.lit(0)).alias("n_hulls"))
@@ -70,7 +74,9 @@ def _thread_points(points: pa.Table) -> pa.Array:
         follows = np.isfinite(_km_if_in_reach(track[:-1], track[1:]))
         starts = np.flatnonzero(np.r_[True, ~follows | (track[:-1, _NAME] != track[1:, _NAME])])
         sizes = np.diff(np.r_[starts, len(track)])
-        threads = np.repeat(_thread(track[starts], track[starts + sizes - 1], sizes, _km_if_in_reach, _MAX_SILENCE_MICROS), sizes)
+        threads = np.repeat(
+            _thread(track[starts], track[starts + sizes - 1], sizes, _km_if_in_reach, _MAX_SILENCE_MICROS), sizes
+        )
 
         counts = np.bincount(threads)
         first, from_end = _first_from_either_end(threads)
@@ -105,7 +111,9 @@ def _first_from_either_end(threads: np.ndarray) -> list[np.ndarray]:
     return [np.unique(order, return_index=True)[1] for order in (threads, threads[::-1])]
 
 
-def _thread(first: np.ndarray, last: np.ndarray, sizes: np.ndarray, distance: Callable, max_silence: float) -> np.ndarray:
+def _thread(
+    first: np.ndarray, last: np.ndarray, sizes: np.ndarray, distance: Callable, max_silence: float
+) -> np.ndarray:
     """Hang each piece, given by its two ends and in time order, on the likeliest open thread, or start a new one."""
     thread = np.empty(len(first), int)
     tails, lengths = np.empty_like(last), np.zeros(len(first))
@@ -113,7 +121,8 @@ def _thread(first: np.ndarray, last: np.ndarray, sizes: np.ndarray, distance: Ca
     for piece, head in enumerate(first):
         still_open = still_open[head[_TIME] - tails[still_open, _TIME] <= max_silence]
         names = tails[still_open, _NAME]
-        doubts = 1.0 * (lengths[still_open] < _MIN_POINTS) + ((names != head[_NAME]) & (np.minimum(names, head[_NAME]) >= 0))
+        renamed = (names != head[_NAME]) & (names >= 0) & (head[_NAME] >= 0)
+        doubts = renamed.astype(int) + (lengths[still_open] < _MIN_POINTS)
         cost = distance(tails[still_open], head[None]) + _DOUBT_KM * doubts
         if np.isfinite(cost).any():
             chosen = still_open[cost.argmin()]

@@ -8,7 +8,7 @@ they often keep to lanes of their own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import along_and_across, bearing, has_position, km_between, point_at
@@ -57,11 +57,17 @@ class RouteModel:
         )
         ends = [F.array(F.struct(F.lit(gate).alias("gate"), F.lit(0.0).alias("middle"))) for gate in (0, _STRETCHES)]
 
-        def vertex(gate):
-            return point_at(F.col("start"), F.col("heading"), gate["gate"] * F.col("route_km") / _STRETCHES, gate["middle"])
+        def vertex(gate: Column) -> Column:
+            return point_at(
+                F.col("start"), F.col("heading"), gate["gate"] * F.col("route_km") / _STRETCHES, gate["middle"]
+            )
 
-        lanes = paths.join(self.routes, ROUTE).withColumn("line", F.transform(F.concat(ends[0], "gates", ends[1]), vertex))
-        stretches = F.transform("line", lambda point, index: F.coalesce(km_between(point, F.get("line", index + 1)), F.lit(0.0)))
+        lanes = paths.join(self.routes, ROUTE).withColumn(
+            "line", F.transform(F.concat(ends[0], "gates", ends[1]), vertex)
+        )
+        stretches = F.transform(
+            "line", lambda point, index: F.coalesce(km_between(point, F.get("line", index + 1)), F.lit(0.0))
+        )
         return lanes.select(
             *ROUTE,
             "n_voyages",
@@ -118,14 +124,19 @@ def _gate_crossings(timeline: Timeline, voyages: DataFrame, routes: DataFrame) -
     """Per voyage and gate that it was seen to pass, how many km to the right of the line it did so."""
     believable = ~too_fast(F.col("hop_km"), F.col("hop_hours")) & (F.col("hop_hours") <= MAX_PAUSE_HOURS)
     hops = hops_under_way(timeline, voyages).where(believable)
-    hops = hops.select("imo", "voyage.voyage_no", "voyage.from_port", "voyage.to_port", "previous", "latitude", "longitude")
+    hops = hops.select(
+        "imo", "voyage.voyage_no", "voyage.from_port", "voyage.to_port", "previous", "latitude", "longitude"
+    )
     hops = Lookup(routes.select(*ROUTE, "start", "heading", "route_km"), ROUTE).join(hops, "inner")
     ends = {"tail": F.col("previous"), "head": F.struct("latitude", "longitude")}
-    hops = hops.withColumns({name: along_and_across(F.col("start"), F.col("heading"), end) for name, end in ends.items()})
+    hops = hops.withColumns(
+        {name: along_and_across(F.col("start"), F.col("heading"), end) for name, end in ends.items()}
+    )
 
     tail, head = (F.col(name)["along"] * _STRETCHES / F.col("route_km") for name in ends)
     first = F.greatest(F.floor(F.least(tail, head)) + 1, F.lit(1))
     last = F.least(F.floor(F.greatest(tail, head)), F.lit(_STRETCHES - 1))
     gates = hops.withColumn("gate", F.explode(F.when(first <= last, F.sequence(first, last).cast("array<int>"))))
-    across = F.col("tail.across") + (F.col("gate") - tail) / (head - tail) * (F.col("head.across") - F.col("tail.across"))
+    done = (F.col("gate") - tail) / (head - tail)
+    across = (1 - done) * F.col("tail.across") + done * F.col("head.across")
     return gates.groupBy(*VOYAGE, *ROUTE, "gate").agg(F.avg(across).alias("across"))

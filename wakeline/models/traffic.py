@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.instants import utc_date
@@ -13,6 +13,9 @@ from wakeline.operators.lookup import Lookup
 from wakeline.operators.timeline import timed
 from wakeline.session import materialize
 
+# The numbers of days over which a port's level may be averaged, besides all that there are.
+_MEMORIES = (3, 7, 12)
+
 
 def daily_traffic(history: DataFrame) -> DataFrame:
     """The distinct ships per port and UTC date, for the days that have any."""
@@ -25,34 +28,53 @@ def daily_traffic(history: DataFrame) -> DataFrame:
 def forecast(traffic: DataFrame, first_day: date, last_day: date, days_ahead: int) -> DataFrame:
     """A forecast for each port with traffic from ``first_day`` to ``last_day``, made from those days alone.
 
-    Traffic returns to a port's mean, but ships that are there today tend to be there tomorrow. How much of today's
-    excess is left after each number of days is estimated by least squares, over all ports together, because one
-    port's few days are too little to tell.
+    Traffic returns to a port's level, the mean of its last days, but ships that are there today tend to be there
+    tomorrow. How many days make the level, and how much of today's excess is left some days on, are chosen by how
+    well they would have forecast the second half of the period. All ports are pooled for that, because one port's
+    few days are too little to tell.
     """
     n_days = (last_day - first_day).days + 1
-    by_offset = F.map_from_entries(F.collect_list(F.struct(F.datediff("day", F.lit(first_day)), "n_vessels")))
-    ports = traffic.where(F.col("day").between(first_day, last_day)).groupBy("port").agg(by_offset.alias("by_offset"))
-    counts = F.transform(F.sequence(F.lit(0), F.lit(n_days - 1)), lambda day: F.coalesce(F.try_element_at("by_offset", day), F.lit(0)))
-    series = materialize(
-        ports.select("port", counts.alias("counts"))
-        .withColumn("total", F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count))
-        .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days_ahead))))
-    )
+    series = materialize(_series(traffic, first_day, n_days))
+    series = series.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days_ahead))))
 
-    # Excess times the number of days is a whole number, so these sums do not depend on the order of the rows.
-    def excess(count):
-        return (count * n_days - F.col("total")).cast("decimal(18, 0)")
-
-    pairs = series.select("*", F.posexplode("counts").alias("offset", "today")).withColumn(
-        "later", F.get("counts", F.col("offset") + F.col("ahead"))
+    trials = series.withColumn("memory", F.explode(F.lit(sorted({*_MEMORIES, n_days})))).withColumn(
+        "today", F.explode(F.sequence(F.lit(n_days // 2), F.lit(n_days - 1)))
+    )
+    trials = trials.withColumn("level", _level(F.col("today")))
+    later = F.get("counts", F.col("today") + F.col("ahead")) - F.col("level")
+    excess = F.when(later.isNotNull(), F.get("counts", F.col("today")) - F.col("level"))
+    products = {"xx": excess * excess, "xy": excess * later, "yy": later * later}
+    # Summed as decimals, so that the outcome does not depend on the order of the rows.
+    sums = trials.groupBy("ahead", "memory").agg(
+        *(F.sum(value.cast("decimal(28, 6)")).cast("double").alias(name) for name, value in products.items())
     )
-    today, later = excess(F.col("today")), excess(F.col("later"))
-    slope = F.try_divide(F.sum(today * later).cast("double"), F.sum(F.when(later.isNotNull(), today * today)).cast("double"))
-    persistence = pairs.groupBy("ahead").agg(F.least(F.greatest(slope, F.lit(0.0)), F.lit(1.0)).alias("left_over"))
+    xx, xy, yy = map(F.col, products)
+    left_over = F.least(F.greatest(F.try_divide(xy, xx), F.lit(0.0)), F.lit(1.0))
+    error = yy - 2 * left_over * xy + left_over * left_over * xx
+    choice = F.struct("memory", left_over.alias("left_over"))
+    chosen = sums.groupBy("ahead").agg(F.min_by(choice, F.struct(error, -F.col("memory"))).alias("best"))
 
-    mean = F.col("total") / n_days
-    return Lookup(persistence, ["ahead"]).join(series).select(
+    rows = Lookup(chosen.select("ahead", "best.*"), ["ahead"]).join(series)
+    level, last_count = _level(F.lit(n_days - 1)), F.get("counts", n_days - 1)
+    return rows.select(
         "port",
         F.date_add(F.lit(last_day), F.col("ahead")).alias("day"),
-        (mean * (1 - F.col("left_over")) + F.col("left_over") * F.get("counts", n_days - 1)).alias("forecast_vessels"),
+        ((1 - F.col("left_over")) * level + F.col("left_over") * last_count).alias("forecast_vessels"),
     )
+
+
+def _series(traffic: DataFrame, first_day: date, n_days: int) -> DataFrame:
+    """Per port with any traffic in the period, the ``counts`` of all its days."""
+    offset = F.datediff("day", F.lit(first_day))
+    known = F.map_from_entries(F.collect_list(F.struct(offset, "n_vessels")))
+    ports = traffic.where(offset.between(0, n_days - 1)).groupBy("port").agg(known.alias("known"))
+    days = F.sequence(F.lit(0), F.lit(n_days - 1))
+    counts = F.transform(days, lambda day: F.coalesce(F.try_element_at("known", day), F.lit(0)))
+    return ports.select("port", counts.alias("counts"))
+
+
+def _level(today: Column) -> Column:
+    """The mean of the last ``memory`` days up to and including ``today``."""
+    length = F.least(F.col("memory"), today + 1)
+    recent = F.slice("counts", today + 2 - length, length)
+    return F.aggregate(recent, F.lit(0).cast("long"), lambda total, count: total + count) / length

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.columns import once
 from wakeline.functions.geo import has_position
-from wakeline.functions.instants import DAY, MICROS, hours_between, instant, midnight, shifted, utc_date
+from wakeline.functions.instants import DAY, HOUR, MICROS, hours_between, instant, midnight, shifted, utc_date
 from wakeline.functions.status import MOORED, is_port_stay
 from wakeline.operators.quantiles import exact_quantiles
 from wakeline.operators.slicing import Slicing, number_in_order
@@ -24,8 +24,9 @@ VOYAGE = ["imo", "voyage_no"]
 
 def port_calls(timeline: Timeline, max_pause_hours: float = CALL_PAUSE_HOURS) -> DataFrame:
     """One row per unbroken stay of a ship, moored or at anchor, at one port. Rows of other kinds are ignored."""
+    moored = F.col("navigational_status") == MOORED
     stays = timeline.rows.where(is_port_stay()).select(
-        "imo", "event_time", F.col("current_port").alias("port"), (F.col("navigational_status") == MOORED).alias("moored")
+        "imo", "event_time", F.col("current_port").alias("port"), moored.alias("moored")
     )
     instants = (
         timeline.slicing.gather(stays)
@@ -78,7 +79,8 @@ def hops_under_way(timeline: Timeline, voyages: DataFrame) -> DataFrame:
 def voyages(timeline: Timeline) -> DataFrame:
     """Passages with their number of track points and the distance sailed, leaving out hops that are too fast."""
     legs = materialize(passages(timeline))
-    sailed = (F.col("previous.event_time") >= F.col("voyage.departed_at")) & ~too_fast(F.col("hop_km"), F.col("hop_hours"))
+    after_departure = F.col("previous.event_time") >= F.col("voyage.departed_at")
+    sailed = after_departure & ~too_fast(F.col("hop_km"), F.col("hop_hours"))
     later_points = hops_under_way(timeline, legs).select(
         "imo", "voyage.voyage_no", F.when(sailed, F.col("hop_km")).alias("km")
     )
@@ -144,7 +146,9 @@ def peak_occupancy(calls: DataFrame) -> DataFrame:
     comes = F.greatest("arrived_at", midnight("day"))
     # A ship is still present at the instant of its departure.
     is_gone = F.least(shifted("departed_at", 1 / MICROS), shifted(midnight("day"), DAY))
-    steps = F.array(F.struct(comes.alias("at"), F.lit(1).alias("step")), F.struct(is_gone.alias("at"), F.lit(-1).alias("step")))
+    steps = F.array(
+        F.struct(comes.alias("at"), F.lit(1).alias("step")), F.struct(is_gone.alias("at"), F.lit(-1).alias("step"))
+    )
     moves = visits.select(*port_day, F.inline(steps))
     slicing = Slicing.plan(moves, port_day, ["at"])
     moments = slicing.gather(moves).groupBy(*slicing.group, "at").agg(F.sum("step").alias("step"))
@@ -158,7 +162,8 @@ def peak_occupancy(calls: DataFrame) -> DataFrame:
 
 def eta_errors(timeline: Timeline, min_hours: float = 6, max_hours: float = 48) -> DataFrame:
     """Each call against the last ETA declared on the way to it, ``min_hours`` to ``max_hours`` before arrival."""
-    calls = with_previous_call(timeline, port_calls(timeline)).withColumn("event_time", shifted("arrived_at", -min_hours * 3600))
+    calls = with_previous_call(timeline, port_calls(timeline))
+    calls = calls.withColumn("event_time", shifted("arrived_at", -min_hours * HOUR))
     declarations = (
         timeline.rows.select("imo", "event_time", once(instant("eta")).alias("eta_time"))
         .where(F.col("eta_time").isNotNull())
@@ -169,5 +174,11 @@ def eta_errors(timeline: Timeline, min_hours: float = 6, max_hours: float = 48)
     return (
         timeline.slicing.as_of(calls, declarations, "declared")
         .where(on_the_way & (hours_between(declared_at, "arrived_at") <= max_hours))
-        .select("imo", "arrived_at", "port", "declared.*", hours_between("declared.eta_time", "arrived_at").alias("error_hours"))
+        .select(
+            "imo",
+            "arrived_at",
+            "port",
+            "declared.*",
+            hours_between("declared.eta_time", "arrived_at").alias("error_hours"),
+        )
     )

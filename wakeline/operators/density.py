@@ -80,7 +80,7 @@ def anchorages(history: DataFrame, cells_per_degree: int = 128, min_ship_hours:
     width, half_width = 360 * cells_per_degree, 180 * cells_per_degree
 
     def cell_id(y: Column, x: Column) -> Column:
-        """A number that sorts like (y, x), with x taken round the globe."""
+        """A number that sorts like (y, x), with x taken around the globe."""
         return y * width + F.pmod(x + half_width, F.lit(width))
 
     def cell_of(number: str) -> tuple[Column, Column]:
@@ -89,7 +89,9 @@ def anchorages(history: DataFrame, cells_per_degree: int = 128, min_ship_hours:
     anchored = timed(history.where(has_position() & (F.col("navigational_status") == AT_ANCHOR)))
     cell = cell_id(F.floor(F.col("latitude") * cells_per_degree), F.floor(F.col("longitude") * cells_per_degree))
     visits = materialize(
-        anchored.groupBy(cell.alias("node"), "imo").agg(F.count_distinct(period_number("event_time", HOUR)).alias("hours"))
+        anchored.groupBy(cell.alias("node"), "imo").agg(
+            F.count_distinct(period_number("event_time", HOUR)).alias("hours")
+        )
     )
     busy = visits.groupBy("node").agg(F.sum("hours").alias("ship_hours")).where(F.col("ship_hours") >= min_ship_hours)
 
@@ -114,4 +116,6 @@ def anchorages(history: DataFrame, cells_per_degree: int = 128, min_ship_hours:
 
 
 def _cell(degrees: int) -> list[Column]:
-    return [F.floor(F.col(axis) / degrees).cast("int").alias(name) for name, axis in zip(_CELL, ("latitude", "longitude"))]
+    return [
+        F.floor(F.col(axis) / degrees).cast("int").alias(name) for name, axis in zip(_CELL, ("latitude", "longitude"))
+    ]

@@ -106,10 +106,16 @@ def distance_to_go(reports: DataFrame, location_codes: DataFrame) -> DataFrame:
         .groupBy("_target")
         .agg(F.min("_place").alias("_place"))
     )
-    bound = Lookup(places, ["_target"]).join(reports.where(has_position()).withColumn("_target", last_leg(TYPED)), "inner")
+    bound = Lookup(places, ["_target"]).join(
+        reports.where(has_position()).withColumn("_target", last_leg(TYPED)), "inner"
+    )
     remaining_km = great_circle_km("latitude", "longitude", "_place.latitude", "_place.longitude")
-    return bound.select(*reports.columns, "_place.country", "_place.locode", remaining_km.alias("remaining_km")).withColumn(
-        "hours_to_go", F.col("remaining_km") / (KMH_PER_KNOT * plausible_speed(at_least=1))
+    return bound.select(
+        *reports.columns,
+        "_place.country",
+        "_place.locode",
+        remaining_km.alias("remaining_km"),
+        (remaining_km / (KMH_PER_KNOT * plausible_speed(at_least=1))).alias("hours_to_go"),
     )
 
 

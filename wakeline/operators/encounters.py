@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import has_position, km_between, plausible_speed
@@ -40,7 +40,9 @@ def close_passes(history: DataFrame, max_km: float = 0.5, max_seconds: int = 60,
     inside = grid.locate(points, *position).withColumn("_slot", period_number("event_time", slot_seconds))
     inside = inside.select(*place, F.col("imo").alias("imo_b"), F.struct(*POINT).alias("b"))
 
-    meetings = around.drop("a").distinct().join(inside.drop("b").distinct(), place).where(F.col("imo_a") < F.col("imo_b"))
+    meetings = (
+        around.drop("a").distinct().join(inside.drop("b").distinct(), place).where(F.col("imo_a") < F.col("imo_b"))
+    )
     contacts = (
         meetings.join(inside, [*place, "imo_b"])
         .join(around, [*place, "imo_a"])
@@ -78,9 +80,14 @@ def similar_ships(history: DataFrame, min_similarity: float = 0.5, cells_per_deg
     pairs = _neighbours(ships).join(waters("a"), "a").join(waters("b"), "b")
     similarity = shared / (size_a + size_b - shared)
 
-    def seen_from(ship: str, other: str):
+    def seen_from(ship: str, other: str) -> Column:
         size = F.size(f"{ship}_cells").cast("long")
-        return F.struct(F.col(ship).alias("imo"), size.alias("n_cells"), F.col(other).alias("similar_imo"), similarity.alias("similarity"))
+        return F.struct(
+            F.col(ship).alias("imo"),
+            size.alias("n_cells"),
+            F.col(other).alias("similar_imo"),
+            similarity.alias("similarity"),
+        )
 
     return (
         pairs.select(F.inline(F.array(seen_from("a", "b"), seen_from("b", "a"))))

@@ -153,7 +153,9 @@ def with_on_trail(history: DataFrame) -> DataFrame:
 
 def numbered_from_newest(rows: DataFrame) -> DataFrame:
     """Silver rows numbered per ship as ``seq``, from the newest instant; rows without one come last."""
-    rows, slicing = Slicing.plan_apart(rows.withColumn("event_time", instant("time_stamp")), ["imo"], ["event_time", *_DETAILS])
+    rows, slicing = Slicing.plan_apart(
+        rows.withColumn("event_time", instant("time_stamp")), ["imo"], ["event_time", *_DETAILS]
+    )
     return slicing.with_row_number(rows, "seq", descending=True).select("imo", "seq", *_DETAILS)
 
 
@@ -190,10 +192,17 @@ def known_ships(history: DataFrame, reports: DataFrame) -> DataFrame:
 
 def ships_in_port(reports: DataFrame, ports: DataFrame) -> DataFrame:
     """The ships whose newest report has them at anchor or moored near a port, each with that port."""
-    newest = greatest_per(timed(reports.where(has_position())), ["imo"], ["event_time", "latitude", "longitude", "status_code"])
+    newest = greatest_per(
+        timed(reports.where(has_position())), ["imo"], ["event_time", "latitude", "longitude", "status_code"]
+    )
     located = BoxIndex(ports).nearest(newest.where(F.col("status_code").isin(*STATIONARY_CODES)))
-    return located.where(F.col("n_candidates") > 0).select(
-        "imo", "event_time", status_label("status_code").alias("status"), "port.city", "port.country", "port.distance_km"
+    return located.where(F.col("port").isNotNull()).select(
+        "imo",
+        "event_time",
+        status_label("status_code").alias("status"),
+        "port.city",
+        "port.country",
+        "port.distance_km",
     )
 
 
@@ -211,7 +220,9 @@ def daily_status_summary(history: DataFrame) -> DataFrame:
 
 def arrivals_board(history: DataFrame, fresh_hours: float = 24) -> DataFrame:
     """Per destination, the ships now under way to it and how soon they are due. Now is the newest instant."""
-    newest = materialize(greatest_per(timed(history), ["imo"], ["event_time", "navigational_status", "destination", "eta"]))
+    newest = materialize(
+        greatest_per(timed(history), ["imo"], ["event_time", "navigational_status", "destination", "eta"])
+    )
     inbound = (
         newest.withColumns({"now": newest.agg(F.max("event_time")).scalar(), "eta": instant("eta")})
         .where(is_under_way() & (F.col("destination") != "") & (hours_between("event_time", "now") <= fresh_hours))

@@ -8,6 +8,7 @@ The more edges, the more blocks. A graph that was counted and fits one block is
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,7 +36,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ties = local.join(smallest, "node").where(F.col("component") != F.col("a"))
     merged = connected_components(ties.select("a", F.col("component").alias("b")).distinct())
     return materialize(
-        smallest.join(merged.toDF("a", "component"), "a", "left").select("node", F.coalesce("component", "a").alias("component"))
+        smallest.join(merged.toDF("a", "component"), "a", "left").select(
+            "node", F.coalesce("component", "a").alias("component")
+        )
     )
 
 
@@ -46,7 +49,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
     simpler system is solved and then normalised.
     """
     totals = edges.groupBy("a").agg(F.sum("weight").alias("total"))
-    edges = materialize(edges.join(totals, "a").select("a", "b", (damping * F.col("weight") / F.col("total")).alias("weight")))
+    edges = materialize(
+        edges.join(totals, "a").select("a", "b", (damping * F.col("weight") / F.col("total")).alias("weight"))
+    )
     graph = _Blocks(edges)
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     schema = f"node {graph.node_type}, value double"
@@ -55,12 +60,17 @@ def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
         return materialize(graph.solve(sources, _local_ranks, schema))
 
     ranks, last_total = settle(nodes.withColumn("value", F.lit(1.0))), 0.0
-    # Every value only grows from pass to pass, so the growth of the total is the total change.
-    while graph.n_blocks > 1 and (total := ranks.agg(F.sum("value")).first()[0]) - last_total > _RANK_TOLERANCE * total:
+    while graph.n_blocks > 1:
+        # Every value only grows from pass to pass, so the growth of the total is the total change.
+        total = ranks.agg(F.sum("value")).first()[0]
+        if total - last_total <= _RANK_TOLERANCE * total:
+            break
         inflow = graph.crossing.join(ranks.toDF("a", "value"), "a").select(
             F.col("b").alias("node"), (F.col("value") * F.col("weight")).alias("value")
         )
-        sources = ranks.withColumn("value", F.lit(1.0)).unionByName(inflow).groupBy("node").agg(F.sum("value").alias("value"))
+        sources = (
+            ranks.withColumn("value", F.lit(1.0)).unionByName(inflow).groupBy("node").agg(F.sum("value").alias("value"))
+        )
         ranks, last_total = settle(sources), total
     return ranks.select("node", (F.col("value") / ranks.agg(F.sum("value")).scalar()).alias("score"))
 
@@ -74,13 +84,18 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     graph = _Blocks(edges)
     schema = f"source {graph.node_type}, node {graph.node_type}, distance double, via {graph.node_type}"
     no_node = F.lit(None).cast(graph.node_type)
-    known = sources.toDF("source").select("source", F.col("source").alias("node"), F.lit(0.0).alias("distance"), no_node.alias("via"))
+    known = sources.toDF("source").select(
+        "source", F.col("source").alias("node"), F.lit(0.0).alias("distance"), no_node.alias("via")
+    )
     while True:
         known = materialize(graph.solve(known, _local_paths, schema))
         if graph.n_blocks == 1:
             return known
         further = known.join(graph.crossing, F.col("node") == F.col("a")).select(
-            "source", F.col("b").alias("node"), (F.col("distance") + F.col("weight")).alias("distance"), F.col("a").alias("via")
+            "source",
+            F.col("b").alias("node"),
+            (F.col("distance") + F.col("weight")).alias("distance"),
+            F.col("a").alias("via"),
         )
         offers = known.withColumn("new", F.lit(False)).unionByName(further.withColumn("new", F.lit(True)))
         best = offers.groupBy("source", "node").agg(F.min(F.struct("distance", "new", "via")).alias("best"))
@@ -100,7 +115,7 @@ class _Blocks:
         self.crossing = edges.where(~inside)
         self._inside = edges.where(inside).withColumn("block", self._block("a"))
 
-    def solve(self, nodes: DataFrame, solver, schema: str) -> DataFrame:
+    def solve(self, nodes: DataFrame, solver: Callable[..., pd.DataFrame], schema: str) -> DataFrame:
         """Run ``solver(nodes, edges)`` on each block's rows of ``nodes`` and the edges inside that block."""
         grouped = nodes.withColumn("block", self._block("node")).groupBy("block")
         return grouped.cogroup(self._inside.alias("edges").groupBy("block")).applyInPandas(solver, schema)
@@ -113,7 +128,8 @@ def _count_blocks(edges: DataFrame) -> int:
     return max(1, math.ceil(edges.count() / GRAPH_BLOCK_EDGES.get(edges.sparkSession)))
 
 
-def _local_components(batches):
+def _local_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hang the greater root of every edge under the smaller and shorten the paths, until no edge joins two roots."""
     ends = [batch[["a", "b"]].to_numpy() for batch in batches]
     if not ends:
         return
@@ -128,6 +144,7 @@ def _local_components(batches):
 
 
 def _local_ranks(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """Pass each node's value along the edges until what is still flowing no longer counts."""
     nodes, edges = nodes.sort_values("node"), edges.sort_values(["a", "b"])
     names = pd.Index(nodes["node"])
     a, b, weight = names.get_indexer(edges["a"]), names.get_indexer(edges["b"]), edges["weight"].to_numpy(float)
@@ -139,6 +156,7 @@ def _local_ranks(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
 
 
 def _local_paths(known: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """Extend the paths that just got shorter by one edge, until none does. A tie keeps the path that was first."""
     known = frontier = known[["source", "node", "distance", "via"]]
     while len(frontier) and len(edges):
         reached = frontier.merge(edges, left_on="node", right_on="a")

@@ -97,7 +97,9 @@ class RadiusIndex:
     def nearest(self, positions: DataFrame, wanted: Column | None = None) -> DataFrame:
         """Add ``port``, a struct of distance_km, city and country, or null. See :meth:`BoxIndex.nearest`."""
         searched = has_position() if wanted is None else has_position() & wanted
-        rows = _with_spots(positions, self._cells, self._grid, searched).withColumn("port", F.get(_closest(1, _TIES), 0))
+        rows = _with_spots(positions, self._cells, self._grid, searched).withColumn(
+            "port", F.get(_closest(1, _TIES), 0)
+        )
         in_reach = F.col("port.distance_km") <= self._grid.radius_km
         return rows.withColumn("port", F.when(in_reach, F.col("port"))).drop("_spots", *_AXES)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.slicing import Slicing
@@ -33,7 +33,7 @@ def _by_rank(values: DataFrame, slicing: Slicing, value: str, quantiles: Mapping
     first, last = F.col("_up_to") - F.col("_copies"), F.col("_up_to") - 1
     highest = first + F.col("_from_here") - 1
 
-    def quantile(p: float):
+    def quantile(p: float) -> Column:
         place = p * highest
         below = F.max(F.when(F.floor(place).between(first, last), F.col(value)))
         above = F.max(F.when(F.ceil(place).between(first, last), F.col(value)))

@@ -81,9 +81,13 @@ def field_profile(bronze: DataFrame) -> DataFrame:
 
     Payloads differ in their values but hardly in their shape, so they are counted by shape before any is taken apart.
     """
-    totals = (F.sum("n_rows").alias("n_rows"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+    totals = (
+        F.sum("n_rows").alias("n_rows"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    )
     seen = {"n_rows": F.lit(1), "first_seen": F.col("created_at"), "last_seen": F.col("created_at")}
-    shapes = bronze.where(is_object("msg_value")).withColumns(seen).groupBy(shape("msg_value").alias("shape")).agg(*totals)
+    shapes = (
+        bronze.where(is_object("msg_value")).withColumns(seen).groupBy(shape("msg_value").alias("shape")).agg(*totals)
+    )
     top = shapes.select(*seen, F.inline(members(tag_strings("shape"))))
     name, value = untagged(F.col("key")), F.col("value")
 
@@ -118,4 +122,6 @@ def ingest_lag(bronze: DataFrame, late_seconds: float = HOUR) -> DataFrame:
         F.max("lag").alias("max_lag"),
     )
     quantiles = exact_quantiles(lags, ["ingest_hour"], "lag", {"median_lag": 0.5, "p95_lag": 0.95})
-    return counts.join(quantiles, "ingest_hour", "left").select(*counts.columns[:-1], "median_lag", "p95_lag", "max_lag")
+    return counts.join(quantiles, "ingest_hour", "left").select(
+        *counts.columns[:-1], "median_lag", "p95_lag", "max_lag"
+    )

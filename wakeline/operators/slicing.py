@@ -217,7 +217,9 @@ class Slicing:
         receivers = F.sequence(F.col(SLICE) + step, F.coalesce(F.lead(SLICE).over(in_order), beyond))
         folded = self._with_cuts(summaries).withColumns({"_carry": fold("_summary").over(in_order), "_to": receivers})
         # One row per slice, so its size is bounded by the number of shuffle partitions.
-        carry = materialize(folded.withColumn(SLICE, F.explode("_to")).select(F.struct(*self.group).alias("_of"), "_carry"))
+        carry = materialize(
+            folded.withColumn(SLICE, F.explode("_to")).select(F.struct(*self.group).alias("_of"), "_carry")
+        )
         same_slice = reduce(and_, (F.col(key).eqNullSafe(F.col("_of")[key]) for key in self.group))
         return (
             self.assign(rows)

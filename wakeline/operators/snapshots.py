@@ -19,7 +19,9 @@ _POLL = ["snapshot_id", "feed_id", "polled_at", "http_status"]
 
 def snapshot_entries(snapshots: DataFrame) -> DataFrame:
     """One row per object in the body of a successful poll: its place in the array, from 1, and its JSON text."""
-    entries = snapshots.where(F.col("http_status") == HTTP_OK).select("snapshot_id", F.posexplode(parse_objects("body")))
+    entries = snapshots.where(F.col("http_status") == HTTP_OK).select(
+        "snapshot_id", F.posexplode(parse_objects("body"))
+    )
     return entries.select("snapshot_id", (F.col("pos") + 1).alias("entry_no"), F.col("col").alias("report")).where(
         F.col("report").isNotNull()
     )
@@ -28,7 +30,8 @@ def snapshot_entries(snapshots: DataFrame) -> DataFrame:
 def identified_entries(entries: DataFrame) -> DataFrame:
     """The entries whose imo is a non-empty string or a number other than 0, with that imo as text."""
     imo, kind = F.col("_imo"), tagged_type(F.col("_imo"))
-    text = F.when(kind == "string", non_empty(untagged(imo))).when((kind == "number") & (imo.try_cast("double") != 0), imo)
+    is_number = (kind == "number") & (imo.try_cast("double") != 0)
+    text = F.when(kind == "string", non_empty(untagged(imo))).when(is_number, imo)
     keyed = entries.select("*", once(_tagged_imo(F.col("report"))).alias("_imo")).withColumn("imo_text", text)
     return keyed.where(F.col("imo_text").isNotNull()).drop("_imo")
 
@@ -55,7 +58,9 @@ def poll_outcomes(snapshots: DataFrame) -> DataFrame:
         .when((n_entries == 0) | says_null, "empty")
         .otherwise("unreadable")
     )
-    measured = snapshots.select("*", once(F.when(status == HTTP_OK, F.array_size(parse_array("body")))).alias("n_entries"))
+    measured = snapshots.select(
+        "*", once(F.when(status == HTTP_OK, F.array_size(parse_array("body")))).alias("n_entries")
+    )
     return measured.select(*_POLL, outcome.alias("outcome"), "n_entries")
 
 
@@ -83,8 +88,12 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     A snapshot is one row to begin with, so it is boiled down in place to its ships and their time stamps, and
     only that digest is shuffled.
     """
-    entries = snapshots.where(F.col("http_status") == HTTP_OK).select(*_POLL, once(parse_objects("body")).alias("_reports"))
-    ships = entries.where(F.array_size("_reports") > 0).select(*_POLL, once(_newest_per_ship("_reports")).alias("_ships"))
+    entries = snapshots.where(F.col("http_status") == HTTP_OK).select(
+        *_POLL, once(parse_objects("body")).alias("_reports")
+    )
+    ships = entries.where(F.array_size("_reports") > 0).select(
+        *_POLL, once(_newest_per_ship("_reports")).alias("_ships")
+    )
     digests = ships.select(
         *_POLL, F.col("_ships.imo").alias("imos"), F.transform("_ships", lambda ship: F.to_json(ship)).alias("states")
     )

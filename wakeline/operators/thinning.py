@@ -54,7 +54,9 @@ def reach_km(micros):
     return POSITION_ERROR_KM + MAX_KNOTS * KMH_PER_KNOT * micros / (HOUR * MICROS)
 
 
-def per_slice(points: DataFrame, slicing: Slicing, name: str, kind: str, compute: Callable[[pa.Table], pa.Array]) -> DataFrame:
+def per_slice(
+    points: DataFrame, slicing: Slicing, name: str, kind: str, compute: Callable[[pa.Table], pa.Array]
+) -> DataFrame:
     """Add a column that ``compute`` makes from the points of one slice, in order and with times in microseconds."""
 
     def extend(table: pa.Table) -> pa.Table:
@@ -77,7 +79,9 @@ def _scan(points: DataFrame, slicing: Slicing, choose: Callable[..., np.ndarray]
 
 def _with_anchors(points: DataFrame, slices: DataFrame, slicing: Slicing) -> DataFrame:
     """Put in front of each slice its anchor, the last point that was kept before it."""
-    anchors = slices.where(F.col("anchor").isNotNull()).select(*slicing.group, "anchor.*", F.lit(False).alias("_is_point"))
+    anchors = slices.where(F.col("anchor").isNotNull()).select(
+        *slicing.group, "anchor.*", F.lit(False).alias("_is_point")
+    )
     return points.withColumn("_is_point", F.lit(True)).unionByName(anchors)
 
 
@@ -99,7 +103,9 @@ def _settle_anchors(points: DataFrame, slicing: Slicing) -> DataFrame:
         redo = slices.where("stale")
         if redo.isEmpty():
             return slices
-        scanned = _scan(_with_anchors(points.join(F.broadcast(redo), group, "semi"), redo, slicing), slicing, _reachable)
+        scanned = _scan(
+            _with_anchors(points.join(F.broadcast(redo), group, "semi"), redo, slicing), slicing, _reachable
+        )
         redone = scanned.groupBy(*group).agg(
             F.max(F.when(F.col("kept") & F.col("_is_point"), point)).alias("last_kept"),
             F.max(F.when(~F.col("_is_point"), point)).alias("anchor"),

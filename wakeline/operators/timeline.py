@@ -76,7 +76,9 @@ class Timeline:
         time = F.col("event_time")
         measures = {"last_time": (F.max, time), "n_points": (F.sum, F.lit(1)), **measures}
         merges = {name: merge for name, (merge, _) in measures.items()}
-        pieces = points.select(*self.slicing.group, label, time, *(value.alias(n) for n, (_, value) in measures.items()))
+        pieces = points.select(
+            *self.slicing.group, label, time, *(value.alias(n) for n, (_, value) in measures.items())
+        )
         runs = _join_pieces(pieces, self.slicing.within_slices(), label, max_pause_hours, merges)
         if self.slicing.is_cut:
             runs = _join_pieces(materialize(runs), self.slicing, label, max_pause_hours, merges)

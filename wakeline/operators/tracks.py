@@ -79,9 +79,12 @@ def position_jumps(timeline: Timeline, min_km: float = 10) -> DataFrame:
 def hourly_positions(timeline: Timeline, max_pause_hours: float = MAX_PAUSE_HOURS) -> DataFrame:
     """Each ship's position on every full hour, on the straight line between the points around it."""
     bridged = F.col("hop_hours") <= max_pause_hours
-    first = F.when(bridged, period_number("previous.event_time", HOUR) + 1).otherwise(first_period_from("event_time", HOUR))
+    after_previous = period_number("previous.event_time", HOUR) + 1
+    first = F.when(bridged, after_previous).otherwise(first_period_from("event_time", HOUR))
     hours = period_starts(first, period_number("event_time", HOUR), HOUR)
-    marks = timeline.hops().withColumn("_second", F.explode(hours)).withColumn("hour_time", F.timestamp_seconds("_second"))
+    marks = (
+        timeline.hops().withColumn("_second", F.explode(hours)).withColumn("hour_time", F.timestamp_seconds("_second"))
+    )
 
     between = F.col("hour_time") != F.col("event_time")
     done = hours_between("previous.event_time", "hour_time") / F.col("hop_hours")

@@ -46,7 +46,9 @@ class CurrentPositions:
     def read(self) -> DataFrame:
         """The table, with the ``action`` that the last merge took on each ship."""
         last = self.table.next_number() - 1
-        action = F.when(F.col("inserted_by") == last, "inserted").when(F.col("set_by") == last, "updated").otherwise("kept")
+        action = (
+            F.when(F.col("inserted_by") == last, "inserted").when(F.col("set_by") == last, "updated").otherwise("kept")
+        )
         return self.table.read().withColumn("action", action).drop("inserted_by", "set_by")
 
 
@@ -54,7 +56,9 @@ class SilverArchive:
     """The silver table, laid out by day, to which archived reports can be added without creating repeats."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = BatchTable(spark, f"{path}/silver", f"{schemas.HISTORY}, event_time timestamp", day_of="event_time")
+        self.table = BatchTable(
+            spark, f"{path}/silver", f"{schemas.HISTORY}, event_time timestamp", day_of="event_time"
+        )
         self.rejected = BatchTable(spark, f"{path}/rejected", schemas.ARCHIVED_REPORT)
 
     def start_from(self, history: DataFrame) -> None:

@@ -2,7 +2,9 @@
 
 from wakeline.functions.status import STATUS_LABELS
 
-DETAILS = "vessel_name, latitude, longitude, course, speed, navigational_status, time_stamp, eta, destination, current_port"
+DETAILS = (
+    "vessel_name, latitude, longitude, course, speed, navigational_status, time_stamp, eta, destination, current_port"
+)
 SILVER = f"imo, {DETAILS}"
 ON_GLOBE = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
 ON_WEB_MAP = "latitude BETWEEN -85 AND 85 AND longitude BETWEEN -180 AND 180"
@@ -61,7 +63,9 @@ def _json_int(path: str) -> str:
 
 
 def _json_double(path: str) -> str:
-    return f"CASE WHEN json_type(doc, '$.{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (doc ->> '$.{path}')::DOUBLE END"
+    return (
+        f"CASE WHEN json_type(doc, '$.{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (doc ->> '$.{path}')::DOUBLE END"
+    )
 
 
 def parsed(bronze: str) -> str:
@@ -76,7 +80,8 @@ def parsed(bronze: str) -> str:
 
 
 def timed(rows: str) -> str:
-    return f"(FROM (SELECT *, {instant('time_stamp')} AS event_time FROM {rows}) WHERE imo IS NOT NULL AND event_time IS NOT NULL)"
+    return f"""(FROM (SELECT *, {instant("time_stamp")} AS event_time FROM {rows})
+    WHERE imo IS NOT NULL AND event_time IS NOT NULL)"""
 
 
 def with_code(reports: str) -> str:
@@ -84,7 +89,8 @@ def with_code(reports: str) -> str:
     return f"""(SELECT r.*, n.place FROM (
         SELECT *, CASE WHEN len(pieces) = 1 AND length(leg) = 5 THEN leg[:2] ELSE pieces[1] END AS country,
             CASE WHEN len(pieces) = 1 AND length(leg) = 5 THEN leg[3:] ELSE pieces[2] END AS locode
-        FROM (SELECT *, string_split(destination_from_ais, ' > ')[1] AS leg, string_split(leg, ' ') AS pieces FROM {reports})
+        FROM (SELECT *, string_split(destination_from_ais, ' > ')[1] AS leg, string_split(leg, ' ') AS pieces
+            FROM {reports})
     ) r LEFT JOIN {PLACE_NAMES} n USING (country, locode))"""
 
 
@@ -113,7 +119,8 @@ def enriched(reports: str, on_globe: bool = True) -> str:
 
 
 def latest_by_text(rows: str) -> str:
-    return f"(FROM {rows} QUALIFY row_number() OVER (PARTITION BY imo ORDER BY {descending('time_stamp, ' + DETAILS)}) = 1)"
+    return f"""(FROM {rows}
+    QUALIFY row_number() OVER (PARTITION BY imo ORDER BY {descending("time_stamp, " + DETAILS)}) = 1)"""
 
 
 def runs(points: str, label: str, max_pause_hours: float = 1e9) -> str:
@@ -124,7 +131,9 @@ def runs(points: str, label: str, max_pause_hours: float = 1e9) -> str:
         FROM {points} WINDOW w AS (PARTITION BY imo ORDER BY event_time, {label})))"""
 
 
-STATUS_LABEL = "CASE status_code " + " ".join(f"WHEN {code} THEN '{label}'" for code, label in STATUS_LABELS.items()) + " END"
+STATUS_LABEL = "CASE status_code " + " ".join(
+    f"WHEN {code} THEN '{label}'" for code, label in STATUS_LABELS.items()
+) + " END"
 PORT_LABEL = "concat_ws(' - ', city, port_country)"
 STATUS_CLASS = by_status("under_way", "at_anchor", "moored", "not_under_command", "other")
 COLOR = by_status("#059669", "#eab308", "#ea580c", "#7c3aed", "#4b5563")
@@ -154,9 +163,11 @@ _STAYS = f"""(SELECT imo, event_time, current_port AS port, bool_or(navigational
     FROM {TIMED_HISTORY} WHERE {IN_PORT} GROUP BY ALL)"""
 
 CALLS = f"""(SELECT imo, run AS call_no, port, min(event_time) AS arrived_at, max(event_time) AS departed_at,
-    min(event_time) FILTER (moored) AS moored_at, {hours("min(event_time)", "max(event_time)")} AS hours, count(*) AS n_reports
+    min(event_time) FILTER (moored) AS moored_at, {hours("min(event_time)", "max(event_time)")} AS hours,
+        count(*) AS n_reports
 FROM {runs(_STAYS, "port", 12)} GROUP BY imo, run, port)"""
 
 PASSAGES = f"""(SELECT a.imo, (row_number() OVER (PARTITION BY a.imo ORDER BY a.call_no))::INT AS voyage_no,
-    a.port AS from_port, b.port AS to_port, a.departed_at, b.arrived_at, {hours("a.departed_at", "b.arrived_at")} AS hours
+    a.port AS from_port, b.port AS to_port, a.departed_at, b.arrived_at,
+        {hours("a.departed_at", "b.arrived_at")} AS hours
 FROM {CALLS} a JOIN {CALLS} b ON a.imo = b.imo AND a.call_no + 1 = b.call_no AND a.port <> b.port)"""

@@ -30,7 +30,9 @@ def publish_snapshots(spark: SparkSession, data_dir: str, out: str | None = None
         messages = stages.Publisher(spark, FolderTopic(f"{out}/topic")).catch_up(landed, f"{out}/checkpoints/publish")
     finally:
         audit.awaitTermination()
-    return messages.select("snapshot_id", "entry_no", *(F.col(name).cast("string") for name in ("msg_key", "msg_value")))
+    return messages.select(
+        "snapshot_id", "entry_no", *(F.col(name).cast("string") for name in ("msg_key", "msg_value"))
+    )
 
 
 def ingest_topic(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -64,7 +66,9 @@ def parse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log as flat, typed reports."""
     parsed = reports.parse_reports(inputs.bronze(spark, data_dir))
     after_time = parsed.columns.index("time_stamp") + 1
-    return parsed.select(*parsed.columns[:after_time], instant("time_stamp").alias("event_time"), *parsed.columns[after_time:])
+    return parsed.select(
+        *parsed.columns[:after_time], instant("time_stamp").alias("event_time"), *parsed.columns[after_time:]
+    )
 
 
 def validate_bronze(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -31,7 +31,9 @@ MESSAGE_TEXTS = "SELECT decode(msg_key) AS msg_key, decode(msg_value) AS msg_val
 
 ALL_REPORTS_ENRICHED = f"SELECT {SILVER} FROM {enriched(parsed('bronze_log'))}"
 
-CLOSEST_FIRST = f"distance_km, time_stamp DESC NULLS LAST, city NULLS FIRST, port_country NULLS FIRST, {descending(DETAILS)}"
+CLOSEST_FIRST = (
+    f"distance_km, time_stamp DESC NULLS LAST, city NULLS FIRST, port_country NULLS FIRST, {descending(DETAILS)}"
+)
 
 CLOSEST_APPROACH_PER_BATCH = f"""
 SELECT {utc("created_at")} AS created_at, {SILVER} FROM {enriched(parsed("bronze_log"), on_globe=False)}
@@ -84,7 +86,8 @@ INGEST_LAG = f"""
 SELECT date_trunc('hour', {utc("created_at")}) AS ingest_hour, count(*) AS n_rows, count(lag) AS n_timed,
     count(*) FILTER (lag > 3600) AS n_late, count(*) FILTER (lag < 0) AS n_future,
     quantile_cont(lag, 0.5) AS median_lag, quantile_cont(lag, 0.95) AS p95_lag, max(lag) AS max_lag
-FROM (SELECT created_at, (epoch_us(created_at) - epoch_us({instant("time_stamp")})) / 1e6 AS lag FROM {parsed("bronze_log")})
+FROM (SELECT created_at, (epoch_us(created_at) - epoch_us({instant("time_stamp")})) / 1e6 AS lag
+    FROM {parsed("bronze_log")})
 GROUP BY 1
 """
 
@@ -102,7 +105,8 @@ GROUP BY feed_id
 
 SNAPSHOT_CHANGES = f"""
 WITH usable AS (
-    SELECT snapshot_id, feed_id, lag(snapshot_id) OVER (PARTITION BY feed_id ORDER BY polled_at, snapshot_id) AS previous_id
+    SELECT snapshot_id, feed_id, lag(snapshot_id) OVER (PARTITION BY feed_id
+        ORDER BY polled_at, snapshot_id) AS previous_id
     FROM {_POLLS} WHERE n_entries > 0),
 ships AS (
     SELECT snapshot_id, (report -> '$.imo')::VARCHAR AS imo, max(report ->> '$.position.timeStamp') AS stamp

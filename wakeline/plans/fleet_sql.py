@@ -33,7 +33,8 @@ WITH_ON_TRAIL = f"""(SELECT h.*, NOT coalesce(
 
 
 def _measure(number: str, unit: str) -> str:
-    return rf"CASE WHEN NOT isnan({number}) THEN regexp_replace(({number} + 0)::VARCHAR, '\.0$', '') || '{unit}' ELSE 'N/A' END"
+    return rf"""CASE WHEN NOT isnan({number})
+        THEN regexp_replace(({number} + 0)::VARCHAR, '\.0$', '') || '{unit}' ELSE 'N/A' END"""
 
 
 def _coordinate(number: str) -> str:
@@ -85,7 +86,8 @@ DETAIL_CARDS = f"""
 SELECT imo, vessel_name, {or_missing("time_stamp")} AS date_time, {or_missing("eta")} AS eta,
     {or_missing("current_port")} AS current_port, {or_missing("destination")} AS destination,
     {or_missing("navigational_status")} AS status, {_measure("speed", " kts")} AS speed_text,
-    {_measure("course", "°")} AS course_text, {_coordinate("latitude")} AS lat_text, {_coordinate("longitude")} AS lon_text,
+    {_measure("course", "°")} AS course_text, {_coordinate("latitude")} AS lat_text,
+        {_coordinate("longitude")} AS lon_text,
     {BADGE_BACKGROUND} AS badge_bg, {BADGE_FOREGROUND} AS badge_fg
 FROM position_history
 """
@@ -110,7 +112,8 @@ FROM (SELECT imo, time_stamp, true AS kept FROM position_history UNION ALL SELEC
 WHERE imo IS NOT NULL GROUP BY imo
 """
 
-_NAMES = f"(SELECT imo, event_time, max(vessel_name) AS vessel_name FROM {TIMED_HISTORY} WHERE vessel_name <> '' GROUP BY ALL)"
+_NAMES = f"""(SELECT imo, event_time, max(vessel_name) AS vessel_name FROM {TIMED_HISTORY}
+    WHERE vessel_name <> '' GROUP BY ALL)"""
 
 NAME_HISTORY = f"""
 SELECT imo, version, vessel_name, valid_from, lead(valid_from) OVER (PARTITION BY imo ORDER BY version) AS valid_to,
@@ -132,9 +135,12 @@ FROM closing GROUP BY GROUPING SETS ((day, class), (day))
 ARRIVALS_BOARD = f"""
 WITH newest AS (
     SELECT *, max(event_time) OVER () AS now, {instant("eta")} AS due FROM {TIMED_HISTORY}
-    QUALIFY row_number() OVER (PARTITION BY imo ORDER BY {descending("event_time, navigational_status, destination, eta")}) = 1)
-SELECT destination, count(*) AS n_vessels, count(*) FILTER (due IS NULL) AS n_no_eta, count(*) FILTER (due < now) AS n_overdue,
+    QUALIFY row_number() OVER (
+        PARTITION BY imo ORDER BY {descending("event_time, navigational_status, destination, eta")}) = 1)
+SELECT destination, count(*) AS n_vessels, count(*) FILTER (due IS NULL) AS n_no_eta,
+    count(*) FILTER (due < now) AS n_overdue,
     count(*) FILTER (due BETWEEN now AND now + INTERVAL 24 HOUR) AS n_due_24h, min(due) FILTER (due >= now) AS next_eta
-FROM newest WHERE event_time >= now - INTERVAL 24 HOUR AND contains(navigational_status, 'Under way') AND destination <> ''
+FROM newest WHERE event_time >= now - INTERVAL 24 HOUR AND contains(navigational_status, 'Under way')
+    AND destination <> ''
 GROUP BY destination
 """

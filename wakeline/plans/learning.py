@@ -21,17 +21,23 @@ HISTORY_CUTOFF = datetime(2025, 3, 16, tzinfo=UTC)
 TRAFFIC_FIRST_DAY, TRAFFIC_LAST_DAY = date(2025, 3, 1), date(2025, 3, 18)
 
 
-def infer_status(spark: SparkSession, data_dir: str, out: str | None = None, cutoff: datetime = REPORTS_CUTOFF) -> DataFrame:
+def infer_status(
+    spark: SparkSession, data_dir: str, out: str | None = None, cutoff: datetime = REPORTS_CUTOFF
+) -> DataFrame:
     """Learn and save how to tell under way, at anchor and moored apart; classify the reports from ``cutoff`` on."""
     located = timed(inputs.reports(spark, data_dir, costly=True).where(has_position()))
     reports = status.with_features(located, inputs.ports(spark, data_dir))
     saved = _model_versions(spark, out, "status")
     saved.add(status.StatusModel.fit(reports.where(F.col("event_time") < cutoff)).save)
     scored = status.StatusModel.load(saved.current()).predict(reports.where(F.col("event_time") >= cutoff))
-    return scored.select("imo", "time_stamp", "latitude", "longitude", status.reported_class().alias("reported"), "predicted")
+    return scored.select(
+        "imo", "time_stamp", "latitude", "longitude", status.reported_class().alias("reported"), "predicted"
+    )
 
 
-def predict_arrival(spark: SparkSession, data_dir: str, out: str | None = None, cutoff: datetime = HISTORY_CUTOFF) -> DataFrame:
+def predict_arrival(
+    spark: SparkSession, data_dir: str, out: str | None = None, cutoff: datetime = HISTORY_CUTOFF
+) -> DataFrame:
     """Learn and save the hours to the next port; predict them for every sighting under way from ``cutoff`` on."""
     cases = materialize(arrival.cases(inputs.timeline(spark, data_dir)))
     saved = _model_versions(spark, out, "arrival")
@@ -40,7 +46,9 @@ def predict_arrival(spark: SparkSession, data_dir: str, out: str | None = None,
     return scored.select("imo", "event_time", "actual_hours", "predicted_hours")
 
 
-def predict_next_port(spark: SparkSession, data_dir: str, out: str | None = None, cutoff: datetime = HISTORY_CUTOFF) -> DataFrame:
+def predict_next_port(
+    spark: SparkSession, data_dir: str, out: str | None = None, cutoff: datetime = HISTORY_CUTOFF
+) -> DataFrame:
     """Learn and save where ships go next; predict it for every departure from ``cutoff`` on."""
     voyages = materialize(next_port.departures(inputs.timeline(spark, data_dir)))
     saved = _model_versions(spark, out, "next_port")

@@ -24,7 +24,8 @@ SELECT DISTINCT {utc("broker_time")}::DATE AS broker_date, decode(msg_key) AS ms
 FROM topic_messages
 """
 
-_LOGGED = f"""(SELECT *, {instant("time_stamp")} AS event_time, {utc("created_at")} > event_time + INTERVAL 2 HOUR AS late
+_LOGGED = f"""(SELECT *, {instant("time_stamp")} AS event_time,
+    {utc("created_at")} > event_time + INTERVAL 2 HOUR AS late
     FROM {parsed("bronze_log")})"""
 
 STATUS_COUNTS = f"""
@@ -50,14 +51,16 @@ PORT_TRAFFIC = f"""
 SELECT current_port AS port, window_start, count(DISTINCT imo) AS n_vessels,
     count(DISTINCT imo) FILTER (navigational_status = 'Moored') AS n_moored,
     count(DISTINCT imo) FILTER (navigational_status = 'At anchor') AS n_anchored
-FROM (SELECT *, date_trunc('hour', event_time) - to_hours(unnest(range(6))) AS window_start FROM {TIMED_HISTORY} WHERE {IN_PORT})
+FROM (SELECT *, date_trunc('hour', event_time) - to_hours(unnest(range(6))) AS window_start FROM {TIMED_HISTORY}
+    WHERE {IN_PORT})
 GROUP BY 1, 2
 """
 
 TRACKING_SESSIONS = f"""
 SELECT imo, min(event_time) AS first_seen, max(event_time) AS last_seen, count(*) AS n_reports,
     max(speed) FILTER (speed BETWEEN 0 AND 60) AS max_speed
-FROM (SELECT *, count(*) FILTER (event_time > before + INTERVAL 3 HOUR) OVER (PARTITION BY imo ORDER BY event_time) AS session
+FROM (SELECT *, count(*) FILTER (event_time > before + INTERVAL 3 HOUR) OVER (PARTITION BY imo
+    ORDER BY event_time) AS session
     FROM (SELECT *, lag(event_time) OVER (PARTITION BY imo ORDER BY event_time) AS before FROM {timed(REPORTS)}))
 GROUP BY imo, session
 """
@@ -71,7 +74,8 @@ WITH alerts AS (
     QUALIFY row_number() OVER (PARTITION BY imo, status_code, day ORDER BY event_time, latitude, longitude) = 1)
 SELECT a.*, city, country, {_TO_PORT} AS distance_km
 FROM alerts a LEFT JOIN (FROM ports WHERE {ON_GLOBE}) p ON {_TO_PORT} <= 200
-QUALIFY row_number() OVER (PARTITION BY imo, status_code, day ORDER BY distance_km, city NULLS FIRST, country NULLS FIRST) = 1
+QUALIFY row_number() OVER (PARTITION BY imo, status_code, day ORDER BY distance_km, city NULLS FIRST,
+    country NULLS FIRST) = 1
 """
 
 DESTINATION_CHANGES = f"""

@@ -33,7 +33,8 @@ _STATUSES = f"""(SELECT imo, event_time, max(navigational_status) AS status FROM
 
 STATUS_SPELLS = f"""
 SELECT imo, started_at,
-    CASE WHEN lead(started_at) OVER w <= last_at + INTERVAL 6 HOUR THEN lead(started_at) OVER w ELSE last_at END AS ended_at,
+    CASE WHEN lead(started_at) OVER w <= last_at + INTERVAL 6 HOUR THEN lead(started_at) OVER w
+        ELSE last_at END AS ended_at,
     status, lag(status) OVER w AS previous_status, {hours("started_at", "ended_at")} AS hours, n_reports
 FROM (SELECT imo, run, status, min(event_time) AS started_at, max(event_time) AS last_at, count(*) AS n_reports
     FROM {runs(_STATUSES, "status", 6)} GROUP BY ALL)
@@ -65,7 +66,8 @@ HOURLY_TRACKS = f"""
 WITH between_points AS (
     SELECT *, {hours("from_time", "hour_time")} / hop_hours AS done, longitude - from_longitude AS east,
         from_longitude + done * CASE WHEN abs(east) > 180 THEN east - 360 * sign(east) ELSE east END AS unwrapped
-    FROM (SELECT *, date_trunc('hour', from_time) + to_hours(unnest(range(1, 7))) AS hour_time FROM {HOPS} WHERE hop_hours <= 6)
+    FROM (SELECT *, date_trunc('hour', from_time) + to_hours(unnest(range(1, 7))) AS hour_time FROM {HOPS}
+        WHERE hop_hours <= 6)
     WHERE hour_time < event_time)
 SELECT imo, event_time AS hour_time, latitude, longitude, false AS interpolated FROM {TRACK}
 WHERE event_time = date_trunc('hour', event_time)
@@ -79,17 +81,21 @@ TRAIL_LINES = f"""
 SELECT imo, min(event_time) AS started_at, max(event_time) AS ended_at, count(*)::INT AS n_points,
     min(longitude) AS west, min(latitude) AS south, max(longitude) AS east, max(latitude) AS north,
     list([longitude, latitude] ORDER BY event_time) AS points
-FROM (SELECT *, count(*) FILTER (from_time::DATE <> event_time::DATE OR hop_hours > 6 OR abs(longitude - from_longitude) > 180)
+FROM (SELECT *, count(*) FILTER (from_time::DATE <> event_time::DATE OR hop_hours > 6
+    OR abs(longitude - from_longitude) > 180)
     OVER (PARTITION BY imo ORDER BY event_time) AS piece FROM {HOPS})
 GROUP BY imo, piece HAVING count(*) >= 2
 """
 
 CLOSE_PASSES = f"""
 WITH points AS (
-    SELECT DISTINCT imo, event_time, latitude, longitude FROM {TIMED_HISTORY} WHERE {ON_GLOBE} AND speed BETWEEN 3 AND 60),
+    SELECT DISTINCT imo, event_time, latitude, longitude FROM {TIMED_HISTORY} WHERE {ON_GLOBE} AND speed BETWEEN 3
+        AND 60),
 contacts AS (
-    SELECT a.imo AS imo_a, b.imo AS imo_b, a.event_time, {km("a.latitude", "a.longitude", "b.latitude", "b.longitude")} AS km
-    FROM points a JOIN points b ON b.event_time BETWEEN a.event_time - INTERVAL 60 SECOND AND a.event_time + INTERVAL 60 SECOND)
+    SELECT a.imo AS imo_a, b.imo AS imo_b, a.event_time,
+        {km("a.latitude", "a.longitude", "b.latitude", "b.longitude")} AS km
+    FROM points a JOIN points b ON b.event_time BETWEEN a.event_time - INTERVAL 60 SECOND
+        AND a.event_time + INTERVAL 60 SECOND)
 SELECT imo_a, imo_b, event_time::DATE AS day, count(*) AS n_contacts, min(event_time) AS first_contact,
     max(event_time) AS last_contact, min(km) AS min_distance_km
 FROM contacts WHERE imo_a < imo_b AND km <= 0.5 GROUP BY ALL
@@ -104,7 +110,8 @@ GROUP BY 1, 2, 3
 
 ANCHORAGES = f"""
 WITH RECURSIVE visits AS (
-    SELECT DISTINCT floor(latitude * 128)::INT AS cell_y, floor(if(longitude = 180, -180, longitude) * 128)::INT AS cell_x,
+    SELECT DISTINCT floor(latitude * 128)::INT AS cell_y, floor(if(longitude = 180, -180,
+        longitude) * 128)::INT AS cell_x,
         imo, date_trunc('hour', event_time) AS hour
     FROM {TIMED_HISTORY} WHERE {ON_GLOBE} AND navigational_status = 'At anchor'),
 busy AS (SELECT cell_y, cell_x, count(*) AS ship_hours FROM visits GROUP BY ALL HAVING ship_hours >= 3),

@@ -31,7 +31,8 @@ SELECT imo, time_stamp, destination_from_ais, country, locode, place AS destinat
 ROUTE_ENDS = f"""
 SELECT imo, time_stamp, destination_from_ais, origin_code, o.place AS origin_name, target_code, t.place AS target_name
 FROM (SELECT *, string_split({ascii_upper("destination_from_ais")}, '>') AS legs,
-        CASE WHEN len(legs) > 1 THEN {_route_code("legs[1]")} END AS origin_code, {_route_code("legs[-1]")} AS target_code
+        CASE WHEN len(legs) > 1 THEN {_route_code("legs[1]")} END AS origin_code,
+            {_route_code("legs[-1]")} AS target_code
     FROM {REPORTS})
 LEFT JOIN {PLACE_NAMES} o ON o.country = origin_code[:2] AND o.locode = origin_code[3:]
 LEFT JOIN {PLACE_NAMES} t ON t.country = target_code[:2] AND t.locode = target_code[3:]
@@ -89,13 +90,15 @@ WITH ranked AS (
         (SELECT DISTINCT city, country, latitude, longitude FROM ports WHERE {ON_GLOBE}) p
     GROUP BY ALL)
 SELECT latitude, longitude, port_rank, port.city, port.country, port.distance_km
-FROM (SELECT latitude, longitude, generate_subscripts(nearest, 1)::INT AS port_rank, unnest(nearest) AS port FROM ranked)
+FROM (SELECT latitude, longitude, generate_subscripts(nearest, 1)::INT AS port_rank, unnest(nearest) AS port
+    FROM ranked)
 """
 
 SHIPS_IN_PORT = f"""
 WITH newest AS (
     FROM {timed(REPORTS)} WHERE {ON_GLOBE}
-    QUALIFY row_number() OVER (PARTITION BY imo ORDER BY {descending("event_time, latitude, longitude, status_code")}) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY imo ORDER BY {descending("event_time, latitude, longitude, status_code")}) = 1)
 SELECT imo, event_time, {STATUS_LABEL} AS status, city, port_country AS country, distance_km
 FROM {with_nearest_port("newest")} WHERE status_code IN (1, 5) AND n_candidates > 0
 """

@@ -12,7 +12,9 @@ from wakeline.sources.stores import publish
 
 def port_calls(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the table of port calls: when each ship arrived at and left each port."""
-    return publish(calls.port_calls(inputs.timeline(spark, data_dir)), f"{output_folder(spark, out, 'calls')}/port_calls")
+    return publish(
+        calls.port_calls(inputs.timeline(spark, data_dir)), f"{output_folder(spark, out, 'calls')}/port_calls"
+    )
 
 
 def port_stay_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,7 +93,9 @@ def port_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mask_current_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's nearest port, and what is left of it under the usual rule and for stationary ships only."""
-    labelled = inputs.reports(spark, data_dir, costly=True).withColumn("navigational_status", status_label("status_code"))
+    labelled = inputs.reports(spark, data_dir, costly=True).withColumn(
+        "navigational_status", status_label("status_code")
+    )
     return (
         BoxIndex(inputs.ports(spark, data_dir))
         .nearest(labelled)

@@ -18,7 +18,14 @@ from wakeline.plans.common_sql import (
     with_code,
 )
 from wakeline.plans.feed_sql import ALL_REPORTS_ENRICHED, CLOSEST_FIRST, PUBLISHED_MESSAGES
-from wakeline.plans.fleet_sql import LATEST, NAME_ORDER, NEWEST_INSTANT_FIRST, NEWEST_TEXT_FIRST, WITH_ON_TRAIL, newest_by_time
+from wakeline.plans.fleet_sql import (
+    LATEST,
+    NAME_ORDER,
+    NEWEST_INSTANT_FIRST,
+    NEWEST_TEXT_FIRST,
+    WITH_ON_TRAIL,
+    newest_by_time,
+)
 
 IDENTIFIED_ENTRIES = f"SELECT snapshot_id, entry_no, msg_key AS imo_text FROM ({PUBLISHED_MESSAGES})"
 
@@ -48,7 +55,9 @@ WHERE n_candidates > 0 QUALIFY row_number() OVER (PARTITION BY imo ORDER BY {CLO
 
 SHIPS_NOW = newest_by_time(f"(FROM ({ALL_REPORTS_ENRICHED}) WHERE imo IS NOT NULL)")
 
-LOGGED_DESTINATIONS = f"SELECT imo, time_stamp, destination_from_ais, place AS destination FROM {with_code(parsed('bronze_log'))}"
+LOGGED_DESTINATIONS = (
+    f"SELECT imo, time_stamp, destination_from_ais, place AS destination FROM {with_code(parsed('bronze_log'))}"
+)
 
 ARCHIVE_ENRICHED = f"SELECT {SILVER} FROM {enriched(REPORTS)}"
 
@@ -58,7 +67,9 @@ LATEST_MARKERS = f"SELECT *, {COLOR} AS color FROM {LATEST}"
 
 HISTORY_BY_TEXT = f"SELECT row_number() OVER (ORDER BY {NEWEST_TEXT_FIRST}) AS sort_no, * FROM position_history"
 
-HISTORY_BY_SHIP = f"SELECT imo, row_number() OVER (PARTITION BY imo ORDER BY {NEWEST_INSTANT_FIRST}) AS seq, {DETAILS} FROM position_history"
+HISTORY_BY_SHIP = f"""
+SELECT imo, row_number() OVER (PARTITION BY imo ORDER BY {NEWEST_INSTANT_FIRST}) AS seq, {DETAILS} FROM position_history
+"""
 
 SHIPS_BY_NAME = f"SELECT row_number() OVER (ORDER BY {NAME_ORDER}) AS list_no, imo, vessel_name FROM {LATEST}"
 

@@ -40,7 +40,9 @@ def merge_reports_into_history(spark: SparkSession, data_dir: str, out: str | No
     silver = SilverArchive(spark, output_folder(spark, out, "backfill"))
     silver.start_from(inputs.history(spark, data_dir))
     added = silver.backfill(read_table(spark, data_dir, "position_reports"), inputs.enricher(spark, data_dir))
-    return added.select("imo", "event_time", "latitude", "longitude", "navigational_status", "destination", "current_port")
+    return added.select(
+        "imo", "event_time", "latitude", "longitude", "navigational_status", "destination", "current_port"
+    )
 
 
 def compact_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -27,7 +27,8 @@ FROM ports
 
 def _newest(rows: str) -> str:
     return f"""(SELECT imo, event_time, vessel_name, latitude, longitude FROM {rows} WHERE {ON_GLOBE}
-    QUALIFY row_number() OVER (PARTITION BY imo ORDER BY {descending("event_time, latitude, longitude, vessel_name")}) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY imo ORDER BY {descending("event_time, latitude, longitude, vessel_name")}) = 1)"""
 
 
 MERGED_POSITIONS = f"""
@@ -52,6 +53,7 @@ SELECT {SILVER}, ({instant("time_stamp")})::DATE AS event_date, count(*) AS n_co
 
 CORRECTED_PORTS = f"""
 SELECT imo, time_stamp, latitude, longitude, current_port AS old_port,
-    CASE WHEN n_candidates > 0 AND navigational_status IS DISTINCT FROM 'Under way using engine' THEN {PORT_LABEL} END AS new_port
+    CASE WHEN n_candidates > 0 AND navigational_status IS DISTINCT FROM 'Under way using engine'
+        THEN {PORT_LABEL} END AS new_port
 FROM {with_nearest_port("position_history")} WHERE new_port IS DISTINCT FROM old_port
 """

@@ -14,7 +14,13 @@ LOCATION_CODE_HEADINGS = {
     "function_codes": "Function",
     "coordinates": "Coordinates",
 }
-PORT_KEYS = {"city": "CITY", "province": "PROVINCE", "country": "COUNTRY", "latitude": "LATITUDE", "longitude": "LONGITUDE"}
+PORT_KEYS = {
+    "city": "CITY",
+    "province": "PROVINCE",
+    "country": "COUNTRY",
+    "latitude": "LATITUDE",
+    "longitude": "LONGITUDE",
+}
 _REQUIRED_HEADINGS = ("Country", "Location", "Name")
 
 # RFC 4180: quotes are doubled, fields may span lines, and spaces are part of a field.

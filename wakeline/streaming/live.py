@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -162,7 +162,7 @@ class PortTraffic(DerivedView):
             F.count_if("anchored").alias("n_anchored"),
         )
 
-    def _hours(self, ahead: int):
+    def _hours(self, ahead: int) -> Column:
         """Each hour from the start of the earliest window that holds ``hour``, to ``ahead`` hours after ``hour``."""
         return F.explode(F.array(*(shifted("hour", step * HOUR) for step in range(-self._reach_hours, ahead + 1))))
 
@@ -170,24 +170,28 @@ class PortTraffic(DerivedView):
 class PortEvents(TimelineView):
     """An arrival or a departure whenever a ship's place changes, from silver rows. Ships start at sea."""
 
+    SCHEMA = "imo bigint, event_time timestamp, event_type string, port string"
+
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, "imo bigint, event_time timestamp, event_type string, port string", "place string")
+        super().__init__(spark, path, self.SCHEMA, "place string")
 
     def to_facts(self, batch: DataFrame, number: int) -> DataFrame:
         placed = timed(batch.where(is_port_stay() | is_under_way()))
         return placed.withColumn("place", F.when(is_port_stay(), F.col("current_port")))
 
     def derive(self, facts: DataFrame) -> DataFrame:
-        events = F.stack(F.lit(2), F.lit("departure"), "old_state", F.lit("arrival"), "place").alias("event_type", "port")
-        return changes(Timeline(facts), "place").select("imo", "event_time", events).where(F.col("port").isNotNull())
+        both = F.stack(F.lit(2), F.lit("departure"), "old_state", F.lit("arrival"), "place")
+        events = changes(Timeline(facts), "place").select("imo", "event_time", both.alias("event_type", "port"))
+        return events.where(F.col("port").isNotNull())
 
 
 class DestinationChanges(TimelineView):
     """Each change of the destination that a crew declares, from flat reports. Case and spaces make no change."""
 
+    SCHEMA = "imo bigint, changed_at timestamp, old_target string, new_target string, under_way boolean"
+
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = "imo bigint, changed_at timestamp, old_target string, new_target string, under_way boolean"
-        super().__init__(spark, path, schema, "target string, status_code int")
+        super().__init__(spark, path, self.SCHEMA, "target string, status_code int")
 
     def to_facts(self, batch: DataFrame, number: int) -> DataFrame:
         declared = timed(batch).select("*", once(non_empty(squeezed("destination_from_ais"))).alias("target"))
@@ -230,7 +234,7 @@ class TrackingSessions(MergedView):
         reach = new.groupBy("imo").agg(F.min(self._reach_back()).alias("_from"))
         return stored.join(reach, "imo").where(F.col("last_seen") >= F.col("_from")).drop("_from")
 
-    def _reach_back(self):
+    def _reach_back(self) -> Column:
         return shifted("first_seen", -self._pause_hours * HOUR)
 
 
@@ -253,7 +257,9 @@ class DistressAlerts(MergedView):
     def partial_results(self, batch: DataFrame) -> DataFrame:
         calls = timed(batch.where(has_position() & F.col("status_code").isin(*DISTRESS_CODES)))
         located = self._ports.nearest(calls.withColumn("day", utc_date("event_time")))
-        return located.select(*self._KEY, "event_time", "latitude", "longitude", "port.city", "port.country", "port.distance_km")
+        return located.select(
+            *self._KEY, "event_time", "latitude", "longitude", "port.city", "port.country", "port.distance_km"
+        )
 
     def merge(self, results: DataFrame) -> DataFrame:
         details = [name for name in self.results.added.schema.names if name not in self._KEY]

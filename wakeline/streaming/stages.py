@@ -68,7 +68,9 @@ class Publisher(StreamJob):
 def poll_audit(spark: SparkSession, path: str) -> AppendJob:
     """Records the polls that the publisher passes over: failed, empty or unreadable."""
     schema = "snapshot_id bigint, feed_id bigint, polled_at timestamp, http_status int, outcome string"
-    return AppendJob(spark, path, schema, lambda polls: poll_outcomes(polls).where(F.col("outcome") != "ok").drop("n_entries"))
+    return AppendJob(
+        spark, path, schema, lambda polls: poll_outcomes(polls).where(F.col("outcome") != "ok").drop("n_entries")
+    )
 
 
 def bronze_ingest(spark: SparkSession, path: str, table_format: str = "parquet") -> AppendJob:

@@ -138,7 +138,9 @@ class TimelineView(DerivedView):
 
         calendar = known.join(touched, "imo", "semi").join(touched.withColumn("touched", F.lit(True)), ship_day, "full")
         beside = Window.partitionBy("imo").orderBy("day").rowsBetween(-1, 1)
-        needed = materialize(calendar.withColumn("needed", F.max("touched").over(beside)).where("needed").select(*ship_day))
+        needed = materialize(
+            calendar.withColumn("needed", F.max("touched").over(beside)).where("needed").select(*ship_day)
+        )
         days = [day for (day,) in needed.select("day").distinct().collect()]
         stored = self.facts.read_if_any(range(number), days)
         if stored is None:
