@@ -13,6 +13,7 @@ from wakeline.functions.status import is_port_stay, is_under_way
 from wakeline.operators.calls import port_calls
 from wakeline.operators.lookup import Lookup
 from wakeline.operators.timeline import Timeline, greatest_per
+from wakeline.session import materialize
 
 HORIZON_HOURS = 72
 
@@ -24,19 +25,19 @@ _STEPS_PER_ROOT_HOUR = 4
 _NEARLY_THERE_HOURS = 2
 _USUAL_KNOTS = 12
 
+_HABIT = ["imo", "last_port"]
+_PLACE = ["destination"]
+
 
 def sightings(timeline: Timeline) -> DataFrame:
     """One row per ship and instant under way, with what was known then, including the ``last_stay`` in port."""
-    details = ["under_way", "port", "eta", "destination", "speed", "latitude", "longitude"]
-    rows = timeline.rows.where(is_under_way() | is_port_stay()).withColumns(
-        {"under_way": is_under_way(), "port": F.when(is_port_stay(), F.col("current_port"))}
-    )
-    slicing = timeline.slicing
-    points = greatest_per(
-        slicing.gather(rows.select("imo", "event_time", *details)), [*slicing.group, "event_time"], details
+    relevant = is_under_way() | is_port_stay()
+    details = {"under_way": is_under_way(), "port": F.when(is_port_stay(), F.col("current_port"))}
+    points = timeline.with_columns(details).per_instant(
+        relevant, *details, "eta", "destination", "speed", "latitude", "longitude"
     )
     stay = F.when(F.col("port").isNotNull(), F.struct("port", "event_time"))
-    return slicing.with_last_known(points, "last_stay", stay).where("under_way").drop("under_way", "port")
+    return timeline.slicing.with_last_known(points, "last_stay", stay).where("under_way").drop("under_way", "port")
 
 
 def cases(timeline: Timeline) -> DataFrame:
@@ -66,31 +67,15 @@ class ArrivalModel:
 
     @classmethod
     def fit(cls, known: DataFrame) -> ArrivalModel:
-        minutes = F.round(60 * hours_between("last_stay.event_time", "arrived_at")).cast("long")
-        passages = known.select(
-            "imo", F.col("last_stay.port").alias("last_port"), "arrived_at", minutes.alias("minutes")
-        )
-        habits = (
-            passages.dropna()
-            .distinct()
-            .groupBy("imo", "last_port")
-            .agg(F.sum("minutes").alias("sum_minutes"), F.count("*").alias("n_passages"))
-        )
-        spot = [F.round(name, 1).alias(f"to_{name}") for name in ("latitude", "longitude")]
-        near = known.where(
-            (F.col("actual_hours") <= _NEARLY_THERE_HOURS) & has_position() & (F.col("destination") != "")
-        )
-        visits = near.groupBy("destination", *spot).count()
-        places = greatest_per(visits, ["destination"], ["count", "to_latitude", "to_longitude"]).drop("count")
-
+        habits, places = Lookup(_habits(known), _HABIT), Lookup(_places(known), _PLACE)
         # A case's own passage is taken out of its ship's habit, or habits would look better than they are.
-        estimated = _with_first_estimate(known, habits, places, leave_out=minutes)
+        estimated = _with_first_estimate(known, habits, places, leave_out=_passage_minutes())
         # Rounded to a tenth of an hour, all cases make a histogram of bounded size.
-        histogram = estimated.groupBy("kind", "step", F.round("actual_hours", 1).alias("hours")).count()
+        histogram = materialize(estimated.groupBy("kind", "step", F.round("actual_hours", 1).alias("hours")).count())
         median = F.percentile("hours", 0.5, F.col("count")).alias("predicted_hours")
         nearby_steps = F.explode(F.sequence(F.col("step") - 1, F.col("step") + 1))
         per_step = histogram.withColumn("step", nearby_steps).groupBy("kind", "step").agg(median)
-        return cls(habits, places, per_step.unionByName(histogram.agg(median), allowMissingColumns=True))
+        return cls(habits.table, places.table, per_step.unionByName(histogram.agg(median), allowMissingColumns=True))
 
     def save(self, path: str) -> None:
         for table in fields(self):
@@ -102,18 +87,33 @@ class ArrivalModel:
 
     def predict(self, seen: DataFrame) -> DataFrame:
         """Add ``predicted_hours`` to sightings."""
-        corrected = Lookup(self.medians, ["kind", "step"]).join(_with_first_estimate(seen, self.habits, self.places))
+        estimated = _with_first_estimate(seen, Lookup(self.habits, _HABIT), Lookup(self.places, _PLACE))
+        corrected = Lookup(self.medians, ["kind", "step"]).join(estimated)
         overall = self.medians.where(F.col("kind").isNull()).select("predicted_hours").scalar()
         predicted = F.coalesce("predicted_hours", overall, F.lit(HORIZON_HOURS / 2))
         return corrected.select(*seen.columns, predicted.alias("predicted_hours"))
 
 
-def _with_first_estimate(
-    seen: DataFrame, habits: DataFrame, places: DataFrame, leave_out: Column | None = None
-) -> DataFrame:
+def _passage_minutes() -> Column:
+    return F.round(60 * hours_between("last_stay.event_time", "arrived_at")).cast("long")
+
+
+def _habits(known: DataFrame) -> DataFrame:
+    last_port = F.col("last_stay.port").alias("last_port")
+    passages = known.select("imo", last_port, "arrived_at", _passage_minutes().alias("minutes")).dropna().distinct()
+    return passages.groupBy(*_HABIT).agg(F.sum("minutes").alias("sum_minutes"), F.count("*").alias("n_passages"))
+
+
+def _places(known: DataFrame) -> DataFrame:
+    nearly_there = (F.col("actual_hours") <= _NEARLY_THERE_HOURS) & has_position() & (F.col("destination") != "")
+    spot = [F.round(name, 1).alias(f"to_{name}") for name in ("latitude", "longitude")]
+    visits = known.where(nearly_there).groupBy(*_PLACE, *spot).count()
+    return greatest_per(visits, _PLACE, ["count", "to_latitude", "to_longitude"]).drop("count")
+
+
+def _with_first_estimate(seen: DataFrame, habits: Lookup, places: Lookup, leave_out: Column | None = None) -> DataFrame:
     """Add the ``kind`` of the first estimate that is at hand and the ``step`` that it falls in."""
-    rows = Lookup(places, ["destination"]).join(seen.withColumn("last_port", F.col("last_stay.port")))
-    rows = Lookup(habits, ["imo", "last_port"]).join(rows)
+    rows = habits.join(places.join(seen.withColumn("last_port", F.col("last_stay.port"))))
     minutes, n_passages = F.col("sum_minutes"), F.col("n_passages")
     if leave_out is not None:
         minutes, n_passages = minutes - leave_out, n_passages - 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,12 @@ class Timeline:
             planned = rows.where(F.col("imo").isNotNull()).withColumn("event_time", instant("time_stamp"))
         self.slicing = Slicing.plan(planned, ["imo"], ["event_time"])
 
+    def with_columns(self, columns: Mapping[str, Column]) -> Timeline:
+        """The same timeline, and the same plan, with more columns in its rows."""
+        extended = copy(self)
+        extended.rows = self.rows.withColumns(dict(columns))
+        return extended
+
     def per_instant(self, where: Column, *columns: str) -> DataFrame:
         """Of the rows that meet a condition, one per ship and instant: the greatest in ``columns``."""
         rows = self.slicing.gather(self.rows.where(where).select("imo", "event_time", *columns))

@@ -37,6 +37,8 @@ def build_session(name: str = "wakeline", master: str | None = None, **settings:
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        # Lets Spark clear away intermediate results that nothing refers to any more, as streams need.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python line of every expression takes longer than building it.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
