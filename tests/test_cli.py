@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows
 from wakeline.cli import main
+from wakeline.plans import inputs, upkeep
 from wakeline.plans.catalog import JOBS
 
 
@@ -45,10 +46,19 @@ def test_the_stages_one_by_one(spark, site):
 
 
 def test_the_whole_system(spark, site, capsys):
-    lookups = f"--location-codes {site}/codes.csv --ports {site}/ports.json"
+    main(f"import-codes --source {site}/codes.csv --table {site}/codes".split())
+    main(f"import-ports --source {site}/ports.json --table {site}/ports".split())
+    lookups = f"--location-codes {site}/codes --ports {site}/ports --last-leg"
     main(f"system --snapshots {site}/responses --raw-responses {lookups} --folder {site}/system".split())
     export = spark.read.json(capsys.readouterr().out.strip())
-    assert_same_rows(export.select("imo", "color", "n_reports"), [(7, "#ea580c", 1)])
+    marker = export.select("imo", "destination", "current_port", "color", "n_reports")
+    assert_same_rows(marker, [(7, "Second", "Alpha - X", "#ea580c", 1)])
+
+
+def test_the_lookup_lists_can_also_be_plain_tables(spark, awkward):
+    assert_same_rows(upkeep.open_ports(spark, f"{awkward}/ports.parquet"), inputs.ports(spark, awkward))
+    codes = upkeep.open_location_codes(spark, f"{awkward}/location_codes.parquet")
+    assert_same_rows(codes, inputs.location_codes(spark, awkward))
 
 
 def test_a_job_takes_its_parameters_as_options(spark, awkward, tmp_path):
@@ -56,6 +66,13 @@ def test_a_job_takes_its_parameters_as_options(spark, awkward, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/found"), JOBS["search_vessels"](spark, awkward, ["zed", ""]))
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_every_job_explains_itself(capsys, name):
+    with pytest.raises(SystemExit):
+        main(["run", name, "--help"])
+    assert " ".join(JOBS[name].__doc__.split()[:3]) in capsys.readouterr().out
+
+
 def test_every_job_is_listed_with_what_it_does(capsys):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines() if len(line.split()) > 3] == list(JOBS)

@@ -53,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
         dest="job", required=True, metavar="JOB"
     )
     for name, job in JOBS.items():
-        _add_job_options(jobs.add_parser(name, description=_summary(job)), job)
+        _add_job_options(jobs.add_parser(name, description=inspect.getdoc(job)), job)
 
     trigger = argparse.ArgumentParser(add_help=False)
     trigger.add_argument(
@@ -70,8 +70,8 @@ def _parser() -> argparse.ArgumentParser:
     storage = argparse.ArgumentParser(add_help=False)
     storage.add_argument("--format", choices=("parquet", "delta"), default="parquet", help="of bronze and silver")
     lookups = argparse.ArgumentParser(add_help=False)
-    lookups.add_argument("--location-codes", required=True, help="the published .csv file, or a Parquet table")
-    lookups.add_argument("--ports", required=True, help="the published .json file, or a Parquet table")
+    lookups.add_argument("--location-codes", required=True, help="the published .csv file, or a table made from it")
+    lookups.add_argument("--ports", required=True, help="the published .json file, or a table made from it")
     lookups.add_argument("--box-degrees", type=float, default=Rules.box_degrees, help="how far a port may be")
     lookups.add_argument("--last-leg", action="store_true", help="resolve B of a route 'A > B' instead of A")
     lookups.add_argument(
@@ -175,10 +175,9 @@ def _snapshots(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _enricher(spark: SparkSession, options: argparse.Namespace, on_globe: bool = True) -> Enricher:
-    codes, ports = options.location_codes, options.ports
     return Enricher(
-        files.read_location_codes(spark, codes) if codes.endswith(".csv") else spark.read.parquet(codes),
-        files.read_ports(spark, ports) if ports.endswith(".json") else spark.read.parquet(ports),
+        upkeep.open_location_codes(spark, options.location_codes),
+        upkeep.open_ports(spark, options.ports),
         Rules(options.box_degrees, on_globe, last_leg if options.last_leg else first_leg, options.stationary_only),
     )
 

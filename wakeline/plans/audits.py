@@ -11,30 +11,51 @@ from wakeline.sources.tables import read_table
 
 
 def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each partition of the topic, the messages that are missing and how much its busiest ship takes up."""
+    """For each partition of the topic, the messages that are missing and how much its busiest ship takes up.
+
+    Bronze can only be complete if the topic was, and a gap in the offsets is the only trace of a lost message.
+    """
     return audits.partition_health(read_table(spark, data_dir, "topic_messages"))
 
 
 def clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each ship, the logged reports that have no time, or one from a clock that was reset or runs ahead."""
+    """For each ship, the logged reports that have no time, or one from a clock that was reset or runs ahead.
+
+    A reset clock makes a report look more than 30 days old. One that is over a minute ahead keeps newer reports
+    from showing as the ship's latest.
+    """
     return audits.clock_faults(parse_reports(inputs.bronze(spark, data_dir), keep=["created_at"]))
 
 
 def ship_number_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which ship numbers cannot be real IMO numbers, and how many names each was sent with."""
+    """Which ship numbers cannot be real IMO numbers, and how many names each was sent with.
+
+    No job rejects a ship for its number, so this is where mistyped and made-up numbers show.
+    """
     return audits.ship_number_checks(inputs.history(spark, data_dir))
 
 
 def status_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spells in which a ship's speed belies its status, which also makes its current port wrong."""
+    """Spells in which a ship's speed belies its status, which also makes its current port wrong.
+
+    That is at least two hours at three knots or more while moored or at anchor, or below half a knot while under
+    way.
+    """
     return audits.status_contradictions(inputs.timeline(spark, data_dir))
 
 
 def destination_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each ship, how often it really went where it said it would."""
+    """For each ship, how often it really went where it said it would.
+
+    It tells whose entries on the arrivals board can be believed.
+    """
     return audits.destination_reliability(inputs.timeline(spark, data_dir))
 
 
 def mooring_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where ships really lie moored, and whether the port list has a port there."""
+    """Where ships really lie moored, and whether the port list has a port there.
+
+    One row per cell of a tenth of a degree. Hours with no listed port within 5 km point to a port that is missing
+    or misplaced.
+    """
     return audits.mooring_places(inputs.history(spark, data_dir), inputs.ports(spark, data_dir))

@@ -22,7 +22,13 @@ log = logging.getLogger(__name__)
 
 
 def publish_snapshots(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Publish the landed snapshots as one message per ship, and record the polls that brought nothing."""
+    """Publish the landed snapshots as one message per ship, and record the polls that brought nothing.
+
+    Only a poll with HTTP status 200 whose whole body is a JSON array counts. Each object in it with an imo (a
+    non-empty string, or a number other than 0) becomes a message keyed by that imo, unchanged ships included:
+    dropping repeats is left to the consumers. Returns the topic, with the snapshot and the place in it that each
+    message came from.
+    """
     out = output_folder(spark, out, "publish")
     landed = stream_table(spark, data_dir, "fleet_snapshots", costly=True)
     audit = stages.poll_audit(spark, f"{out}/failed_polls").start(landed, f"{out}/checkpoints/failed_polls")
@@ -36,34 +42,54 @@ def publish_snapshots(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def ingest_topic(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Append the messages of the topic, untouched, to the bronze table."""
+    """Append the messages of the topic, untouched, to the bronze table.
+
+    Nothing is parsed or filtered here, so a payload that today's rules cannot read is not lost. Returns bronze.
+    """
     out = output_folder(spark, out, "ingest")
     messages = stream_table(spark, data_dir, "topic_messages")
     return stages.bronze_ingest(spark, f"{out}/bronze").catch_up(messages, f"{out}/checkpoints/bronze")
 
 
 def enrich_all_reports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Stream bronze into silver, one enriched row per report, positions on the open sea included."""
+    """Stream bronze into silver, one enriched row per report, positions on the open sea included.
+
+    A row gets the label of its status code, the place whose code the crew typed, and the nearest port within one
+    degree unless it is under engine. Repeats and unreadable payloads keep their rows, so silver and bronze always
+    have the same count. Returns silver.
+    """
     out = output_folder(spark, out, "enrich")
     job = stages.silver_enrichment(spark, f"{out}/silver", inputs.enricher(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "bronze_log", costly=True), f"{out}/checkpoints/silver")
 
 
 def enrich_silver_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Stream bronze into a thin silver table: per batch and ship, only the report closest to a port."""
+    """Stream bronze into a thin silver table: per batch and ship, only the report closest to a port.
+
+    For users who only care about port approaches. A batch is the rows of bronze with one time of ingest. Reports
+    with no port within one degree vanish, coordinates are not range-checked and the search stops at ±180.
+    """
     out = output_folder(spark, out, "closest")
     job = stages.ClosestApproachSilver(spark, f"{out}/silver", inputs.enricher(spark, data_dir, Rules(on_globe=False)))
     return job.catch_up(stream_table(spark, data_dir, "bronze_log", costly=True), f"{out}/checkpoints/silver")
 
 
 def feed_to_fleet_map(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Run every stage from the landed snapshots to the map's export of each ship's latest position."""
+    """Run every stage from the landed snapshots to the map's export of each ship's latest position.
+
+    Returns one row per ship: its silver row with the greatest time stamp text, its marker colour and how many
+    reports it has sent. Each stage has its own checkpoint, so the job can be stopped anywhere and run again.
+    """
     system = TrackingSystem(spark, output_folder(spark, out, "system"), inputs.enricher(spark, data_dir))
     return system.catch_up(stream_table(spark, data_dir, "fleet_snapshots", costly=True))
 
 
 def parse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw log as flat, typed reports."""
+    """The raw log as flat, typed reports.
+
+    One row per logged row. A payload that is no JSON object gives only nulls; a mistyped field gives one null. No
+    range is checked, so the result shows what was really sent.
+    """
     parsed = reports.parse_reports(inputs.bronze(spark, data_dir))
     after_time = parsed.columns.index("time_stamp") + 1
     return parsed.select(
@@ -74,6 +100,9 @@ def parse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_bronze(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Sort the raw log into accepted and quarantined rows, count them by reason, and return the quarantine.
 
+    A row's reason is the first of these that applies: malformed, bad_imo, key_mismatch, no_position,
+    position_range, bad_time, bad_status. Unknown fields do no harm.
+
     Both tables come from one pass and are published together, as ``verdict=accepted`` and ``verdict=quarantined``.
     """
     out = output_folder(spark, out, "validate")
@@ -88,20 +117,36 @@ def validate_bronze(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schema drift in the raw log: the fields that occur, their JSON types, and whether they are declared."""
+    """Schema drift in the raw log: the fields that occur, their JSON types, and whether they are declared.
+
+    One row per field, at the top level or inside the position, and type, with when it was first and last seen. A
+    new row is the first sign that a feed has changed its format.
+    """
     return reports.field_profile(inputs.bronze(spark, data_dir))
 
 
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour by hour, how old reports are when they reach the raw log."""
+    """Hour by hour, how old reports are when they reach the raw log.
+
+    Gives exact quantiles of the lag in seconds, and counts the reports more than an hour old or from the future.
+    This is what tells how long a live view has to wait before an hour is complete.
+    """
     return reports.ingest_lag(inputs.bronze(spark, data_dir))
 
 
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each feed, how its polls ended and how long it went without fresh data."""
+    """For each feed, how its polls ended and how long it went without fresh data.
+
+    A poll is ok, empty, unreadable, refused for its token (401), rate-limited (429) or failed. The longest gap is
+    between two polls that were ok, which is how stale the map could get.
+    """
     return snapshots.poll_health(inputs.snapshots(spark, data_dir))
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each snapshot, how many ships appeared, vanished, sent a new report or were merely repeated."""
+    """For each snapshot, how many ships appeared, vanished, sent a new report or were merely repeated.
+
+    Each readable, non-empty snapshot is held against the one before it of the same feed. A ship is updated if its
+    time stamp text changed. Many unchanged ships mean the feed is polled more often than it is worth.
+    """
     return snapshots.snapshot_changes(inputs.snapshots(spark, data_dir))

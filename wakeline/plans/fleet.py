@@ -17,7 +17,11 @@ DEFAULT_SEARCH_TEXTS = ("star", "STAR", "É", "%", "o_2", "")
 
 
 def export_map_data(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Export all positions, newest first, and each ship's latest as JSON records; returns the former as read back."""
+    """Export all positions, newest first, and each ship's latest as JSON records; returns the former as read back.
+
+    Newest means the greatest time stamp text, as the map has it. Every row carries its marker colour, its number in
+    that order and whether it is its ship's latest. Null fields are written out, so all records look alike.
+    """
     out = output_folder(spark, out, "map")
     rows = fleet.map_export(inputs.history(spark, data_dir))
     publish(rows.where("is_latest"), f"{out}/latest", file_format="json")
@@ -25,60 +29,104 @@ def export_map_data(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def fleet_overview(spark: SparkSession, data_dir: str, search_text: str = "") -> DataFrame:
-    """The ship list in name order, with each ship's latest position, marker, ETA, destination and badge."""
+    """The ship list in name order, with each ship's latest position, marker, ETA, destination and badge.
+
+    Names sort as in a dictionary, ignoring case. Missing texts read 'N/A' and a missing course points north, so a
+    page can show the rows as they are. With a search text, only matching ships are listed.
+    """
     return fleet.ship_list(inputs.history(spark, data_dir), search_text)
 
 
 def marker_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleet as one marker per map tile and zoom level, for fleets too large to draw ship by ship."""
+    """The fleet as one marker per map tile and zoom level, for fleets too large to draw ship by ship.
+
+    A marker sits at the mean position of the ships in its tile and counts them by status class.
+    """
     return fleet.marker_clusters(inputs.history(spark, data_dir))
 
 
 def vessel_trails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trail of every ship: its past positions from newest to oldest, without the spot where it is now."""
+    """The trail of every ship: its past positions from newest to oldest, without the spot where it is now.
+
+    Every visit to that spot is left out, to within about a metre, because the ship's own marker covers it. The
+    order is by instant; rows without one come last.
+    """
     return fleet.trails(inputs.history(spark, data_dir))
 
 
 def trail_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points stored overall, per ship and on each trail, to size what the map must draw."""
+    """The points stored overall, per ship and on each trail, to size what the map must draw.
+
+    A ship that has not moved has many points and an empty trail.
+    """
     return fleet.trail_counts(inputs.history(spark, data_dir))
 
 
 def position_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detail card of every stored position, as ready display text."""
+    """The detail card of every stored position, as ready display text.
+
+    Speed and course are written without trailing zeros, coordinates with six decimals, and anything missing as
+    'N/A'. Values that mean unknown, such as 102.3 knots, are shown as they were sent.
+    """
     return fleet.detail_cards(inputs.history(spark, data_dir, costly=True))
 
 
 def latest_per_vessel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ship's truly newest row, by time rather than by text, and whether it has gone silent."""
+    """Each ship's truly newest row, by time rather than by text, and whether it has gone silent.
+
+    The two differ when a ship changes its UTC offset. A ship is silent if its newest row is more than 24 hours
+    older than the newest in the whole table, or has no instant.
+    """
     return fleet.latest_by_time(inputs.history(spark, data_dir))
 
 
 def vessel_history(spark: SparkSession, data_dir: str, imo: int = DEFAULT_IMO) -> DataFrame:
-    """The full stored history of one ship, newest first."""
+    """The full stored history of one ship, newest first.
+
+    Repeats and rows without a position or an instant are included; the latter come last.
+    """
     return fleet.ship_history(inputs.history(spark, data_dir), imo)
 
 
 def search_vessels(spark: SparkSession, data_dir: str, texts: Sequence[str] = DEFAULT_SEARCH_TEXTS) -> DataFrame:
-    """The ships whose current name contains a text, for several texts at once."""
+    """The ships whose current name contains a text, for several texts at once.
+
+    Case is ignored and everything else is literal, so '%' and '_' are no wildcards. A former name does not match,
+    and the empty text finds every ship.
+    """
     return fleet.search(inputs.history(spark, data_dir), texts)
 
 
 def distinct_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ship known to the history or the report archive, with how often and when it was seen."""
+    """Every ship known to the history or the report archive, with how often and when it was seen.
+
+    A ship with reports but no history has yet to be backfilled.
+    """
     return fleet.known_ships(inputs.history(spark, data_dir), inputs.reports(spark, data_dir))
 
 
 def vessel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which name each ship bore and when, so that renamed ships can be traced."""
+    """Which name each ship bore and when, so that renamed ships can be traced.
+
+    One row per unbroken use of a name, valid until the next begins; going back to an old name starts a new version.
+    Empty names are passed over, as they are faults rather than renamings.
+    """
     return spells.name_history(inputs.timeline(spark, data_dir))
 
 
 def fleet_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleet by status class at the end of each day."""
+    """The fleet by status class at the end of each day.
+
+    A ship counts once a day, by its last report of that day, and not at all on days it was silent. The class 'all'
+    holds the day's total.
+    """
     return fleet.daily_status_summary(inputs.history(spark, data_dir))
 
 
 def inbound_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An arrivals board: per destination, the ships under way to it and how soon they are due."""
+    """An arrivals board: per destination, the ships under way to it and how soon they are due.
+
+    Now is the newest instant in the table, and ships silent for more than 24 hours are left out. The ships are
+    counted as without an ETA, overdue, or due within 24 hours.
+    """
     return fleet.arrivals_board(inputs.history(spark, data_dir))

@@ -24,7 +24,11 @@ TRAFFIC_FIRST_DAY, TRAFFIC_LAST_DAY = date(2025, 3, 1), date(2025, 3, 18)
 def infer_status(
     spark: SparkSession, data_dir: str, out: str | None = None, cutoff: datetime = REPORTS_CUTOFF
 ) -> DataFrame:
-    """Learn and save how to tell under way, at anchor and moored apart; classify the reports from ``cutoff`` on."""
+    """Learn and save how to tell under way, at anchor and moored apart; classify the reports from ``cutoff`` on.
+
+    Crews forget to set their status, and the current port depends on it. The prediction uses only speed and the
+    distance to the nearest port, and stands beside the class that was reported.
+    """
     located = timed(inputs.reports(spark, data_dir, costly=True).where(has_position()))
     reports = status.with_features(located, inputs.ports(spark, data_dir))
     saved = _model_versions(spark, out, "status")
@@ -38,7 +42,11 @@ def infer_status(
 def predict_arrival(
     spark: SparkSession, data_dir: str, out: str | None = None, cutoff: datetime = HISTORY_CUTOFF
 ) -> DataFrame:
-    """Learn and save the hours to the next port; predict them for every sighting under way from ``cutoff`` on."""
+    """Learn and save the hours to the next port; predict them for every sighting under way from ``cutoff`` on.
+
+    Only sightings followed by a port call within 72 hours are used, so each prediction stands beside the hours that
+    it really took. It uses nothing that was reported after the sighting.
+    """
     cases = materialize(arrival.cases(inputs.timeline(spark, data_dir)))
     saved = _model_versions(spark, out, "arrival")
     saved.add(arrival.ArrivalModel.fit(cases.where(F.col("arrived_at") < cutoff)).save)
@@ -49,7 +57,11 @@ def predict_arrival(
 def predict_next_port(
     spark: SparkSession, data_dir: str, out: str | None = None, cutoff: datetime = HISTORY_CUTOFF
 ) -> DataFrame:
-    """Learn and save where ships go next; predict it for every departure from ``cutoff`` on."""
+    """Learn and save where ships go next; predict it for every departure from ``cutoff`` on.
+
+    On leaving, a ship mostly still names the port it is in, so the guess rests on its own habits and the fleet's.
+    Each stands beside the port that was really reached.
+    """
     voyages = materialize(next_port.departures(inputs.timeline(spark, data_dir)))
     saved = _model_versions(spark, out, "next_port")
     saved.add(next_port.NextPortModel.fit(voyages.where(F.col("arrived_at") < cutoff)).save)
@@ -64,7 +76,11 @@ def forecast_port_traffic(
     last_day: date = TRAFFIC_LAST_DAY,
     days_ahead: int = 3,
 ) -> DataFrame:
-    """Forecast each port's ships for the days after ``last_day``, next to the number that really came."""
+    """Forecast each port's ships for the days after ``last_day``, next to the number that really came.
+
+    A port's traffic is the number of different ships moored or at anchor there on a UTC date. Nothing after
+    ``last_day`` enters the forecast.
+    """
     daily = materialize(traffic.daily_traffic(inputs.history(spark, data_dir)))
     return traffic.forecast(daily, first_day, last_day, days_ahead).join(daily, ["port", "day"], "left").select(
         "port", "day", F.coalesce("n_vessels", F.lit(0)).alias("actual_vessels"), "forecast_vessels"
@@ -72,23 +88,38 @@ def forecast_port_traffic(
 
 
 def cluster_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ships grouped by behaviour, which separates fast ferries, slow workboats and long stayers."""
+    """Ships grouped by behaviour, which separates fast ferries, slow workboats and long stayers.
+
+    AIS reports here carry no ship type. Six groups are found from the shares of time moored and at anchor, the
+    cruising speed and the number of ports.
+    """
     return behaviour.cluster(behaviour.ship_profiles(inputs.history(spark, data_dir)))
 
 
 def route_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every voyage, scored by how far it strayed from the usual path between its two ports."""
+    """Every voyage, scored by how far it strayed from the usual path between its two ports.
+
+    Gives the mean and the greatest offset in km, and a score in units of how much ships on that route normally
+    vary; from 3 up a voyage is flagged. Routes with fewer than three voyages have no usual path and no score.
+    """
     return routes.RouteModel(inputs.timeline(spark, data_dir)).scored_voyages()
 
 
 def shipping_lanes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Export the lanes between ports as GeoJSON centre lines with width and traffic; returns them as read back."""
+    """Export the lanes between ports as GeoJSON centre lines with width and traffic; returns them as read back.
+
+    One line per direction between two ports that at least three voyages sailed, through the middle of their tracks.
+    """
     features = as_line_features(routes.RouteModel(inputs.timeline(spark, data_dir)).lanes())
     return from_line_features(publish(features, f"{output_folder(spark, out, 'lanes')}/lanes", file_format="json"))
 
 
 def split_shared_imo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every position assigned to a hull, which untangles the numbers that several hulls send at once."""
+    """Every position assigned to a hull, which untangles the numbers that several hulls send at once.
+
+    A shared number shows as a ship that jumps back and forth, which spoils its distances, calls and trail. Grouping
+    by number and ``hull_no`` instead gives one track per hull; stray points get no hull.
+    """
     return hulls.split_hulls(inputs.timeline(spark, data_dir))
 
 

@@ -15,42 +15,73 @@ from wakeline.streaming import live
 
 
 def stream_latest_positions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Each ship's current position, kept up from the raw log and unmoved by late reports."""
+    """Each ship's current position, kept up from the raw log and unmoved by late reports.
+
+    Only reports with a ship, an instant and a real position count. No ship ever expires.
+    """
     return _catch_up(live.LatestPositions, stream_table(spark, data_dir, "bronze_log", costly=True), out)
 
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The topic without the unchanged reports that every poll sends again."""
+    """The topic without the unchanged reports that every poll sends again.
+
+    Messages are the same if key and value are equal byte for byte on the same UTC date. A ship that lies still
+    therefore keeps one message a day, as a sign of life.
+    """
     return _catch_up(live.DistinctMessages, stream_table(spark, data_dir, "topic_messages"), out)
 
 
 def stream_status_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Reports and ships per status and hour; reports that were logged too late are set aside."""
+    """Reports and ships per status and hour; reports that were logged too late are set aside.
+
+    Too late is more than two hours between a report's time and its ingest. That depends on the row alone, so a
+    backfill gives the same counts as the live run. Unknown statuses count as -1.
+    """
     return _catch_up(live.StatusCounts, stream_table(spark, data_dir, "bronze_log", costly=True), out)
 
 
 def stream_port_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """An event for every arrival at and departure from a port."""
+    """An event for every arrival at and departure from a port.
+
+    A ship is in a port when it is moored or at anchor there, and at sea when it is under way; other statuses change
+    nothing. A late report takes its place in time, and the events it overturns are withdrawn.
+    """
     return _catch_up(live.PortEvents, stream_table(spark, data_dir, "position_history"), out)
 
 
 def stream_port_traffic(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The ships at anchor or moored at each port, over a sliding window of six hours."""
+    """The ships at anchor or moored at each port, over a sliding window of six hours.
+
+    A window starts every hour and counts different ships exactly. A late report corrects its six windows, however
+    old they are.
+    """
     return _catch_up(live.PortTraffic, stream_table(spark, data_dir, "position_history"), out)
 
 
 def stream_tracking_sessions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Each ship's periods of unbroken coverage: when contact was gained and lost."""
+    """Each ship's periods of unbroken coverage: when contact was gained and lost.
+
+    More than three hours of silence end a session. Open sessions are listed too, and a late report that fills a
+    silence joins two into one.
+    """
     return _catch_up(live.TrackingSessions, _reports(spark, data_dir), out)
 
 
 def stream_distress_alerts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """An alert a day for each ship that is not under command, aground or in distress, with the nearest port."""
+    """An alert a day for each ship that is not under command, aground or in distress, with the nearest port.
+
+    A ship repeats its status every few minutes, so only the day's first report of each kind raises an alert. A port
+    is named if there is one within 200 km.
+    """
     return _catch_up(live.DistressAlerts, _reports(spark, data_dir), out, ports=inputs.ports(spark, data_dir))
 
 
 def stream_destination_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Each time a crew changed the declared destination, and whether the ship was under way then."""
+    """Each time a crew changed the declared destination, and whether the ship was under way then.
+
+    Case and spaces make no change, and empty texts are passed over. A change under way is a diversion; one in port
+    is merely the next voyage.
+    """
     return _catch_up(live.DestinationChanges, _reports(spark, data_dir), out)
 
 

@@ -11,84 +11,146 @@ from wakeline.sources.stores import publish
 
 
 def daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each ship sailed each day, leaving out impossible jumps."""
+    """How far each ship sailed each day, leaving out impossible jumps.
+
+    A track has one real position per ship and instant. A hop between two counts on the UTC date it ends; one that
+    implies more than 60 knots is counted as a jump instead.
+    """
     return tracks.daily_distance(inputs.timeline(spark, data_dir))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where ships went dark: long silences, with where they vanished and reappeared."""
+    """Where ships went dark: long silences, with where they vanished and reappeared.
+
+    A gap is more than six hours between two points of a track. The distance tells a ship that lay still out of
+    range from one that moved while it could not be seen.
+    """
     return tracks.reporting_gaps(inputs.timeline(spark, data_dir))
 
 
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moves that no ship could make, which point to faulty or spoofed positions or a shared number."""
+    """Moves that no ship could make, which point to faulty or spoofed positions or a shared number.
+
+    A jump covers more than 10 km at more than 60 knots. A spike is a jump to a lone wrong point, after which the
+    track goes on as before.
+    """
     return tracks.position_jumps(inputs.timeline(spark, data_dir))
 
 
 def status_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ship's history as spells of one status: how long it sailed, waited or lay moored."""
+    """Each ship's history as spells of one status: how long it sailed, waited or lay moored.
+
+    A silence of more than six hours ends a spell, because nothing is known of that time. Otherwise a spell lasts
+    until the next begins.
+    """
     return spells.status_spells(inputs.timeline(spark, data_dir))
 
 
 def sea_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ships that lay still or drifted for hours far from any port."""
+    """Ships that lay still or drifted for hours far from any port.
+
+    A stop is at least two hours below one knot with no port within 25 km. It goes by speed alone, since a ship that
+    is drifting or meeting another often leaves its status unchanged.
+    """
     return spells.sea_stops(inputs.timeline(spark, data_dir), inputs.ports(spark, data_dir))
 
 
 def fleet_replay_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The map replayed: where every ship was last known to be at each six-hour mark."""
+    """The map replayed: where every ship was last known to be at each six-hour mark.
+
+    A frame shows nothing from its future, and forgets a ship after 24 hours of silence, just as the live map would
+    have looked.
+    """
     return tracks.replay_frames(inputs.history(spark, data_dir))
 
 
 def hourly_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ship's irregular track resampled to one position on every full hour."""
+    """Each ship's irregular track resampled to one position on every full hour.
+
+    This makes ships that report at different rates comparable. Positions are interpolated the short way around the
+    globe, but not across silences of more than six hours and not beyond the ends of a track.
+    """
     return tracks.hourly_positions(inputs.timeline(spark, data_dir))
 
 
 def trail_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Export trails as GeoJSON line features, one per line of text; returns them as read back."""
+    """Export trails as GeoJSON line features, one per line of text; returns them as read back.
+
+    A line is broken at midnight UTC, at silences of more than six hours and at the antimeridian, where it would
+    otherwise be drawn across the whole map. It carries its times and its bounding box.
+    """
     features = tracks.as_line_features(tracks.trail_lines(inputs.timeline(spark, data_dir)))
     exported = publish(features, f"{output_folder(spark, out, 'trails')}/lines", file_format="json")
     return tracks.from_line_features(exported)
 
 
 def clean_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every track point, flagged by whether the ship could reach it from its last good one."""
+    """Every track point, flagged by whether the ship could reach it from its last good one.
+
+    In reach means within a kilometre plus what 60 knots cover in the meantime. A rejected point never serves for
+    comparison, so one wild position does not take its good neighbours with it.
+    """
     return thinning.flag_reachable(inputs.timeline(spark, data_dir))
 
 
 def simplify_trails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trails with far fewer points that keep their shape to within 0.01 degrees."""
+    """Trails with far fewer points that keep their shape to within 0.01 degrees.
+
+    Each day of a track keeps its first and last point, so days can be drawn on their own.
+    """
     return thinning.simplify(inputs.timeline(spark, data_dir))
 
 
 def close_passes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of moving ships that came very close to each other, for near-miss and escort analysis."""
+    """Pairs of moving ships that came very close to each other, for near-miss and escort analysis.
+
+    A contact is two reports at most 500 m and 60 seconds apart, from ships making 3 to 60 knots. One row per pair
+    and UTC date: a few contacts are a passing, many are an escort.
+    """
     return encounters.close_passes(inputs.history(spark, data_dir))
 
 
 def similar_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each ship, another that works nearly the same waters, as a sister or substitute."""
+    """For each ship, another that works nearly the same waters, as a sister or substitute.
+
+    Waters are the half-degree cells a ship was seen in, and partners share at least half of their joint cells. The
+    search is approximate, so it may name a partner that is slightly worse than the best.
+    """
     return encounters.similar_ships(inputs.history(spark, data_dir))
 
 
 def traffic_tiles(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store a traffic density layer for the web map, in one folder per zoom level."""
+    """Store a traffic density layer for the web map, in one folder per zoom level.
+
+    One row per Web Mercator tile with traffic at zoom 2, 6 and 10: its points, its ships and their mean speed.
+    """
     tiles = density.traffic_tiles(inputs.history(spark, data_dir))
     return publish(tiles, f"{output_folder(spark, out, 'tiles')}/tiles", partition_by=["zoom"])
 
 
 def approx_vessels_per_cell(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store a mergeable sketch of the ships per one-degree cell and day, and estimate their numbers from those."""
+    """Store a mergeable sketch of the ships per one-degree cell and day, and estimate their numbers from those.
+
+    Counts of different ships cannot be added up over days, but sketches can be merged, so any period can be
+    answered without the history. The row with a null day covers all days.
+    """
     sketches = density.daily_ship_sketches(inputs.history(spark, data_dir))
     return density.ship_estimates(publish(sketches, f"{output_folder(spark, out, 'cells')}/sketches"))
 
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of speed for each five-degree sea area and status."""
+    """The distribution of speed for each five-degree sea area and status.
+
+    Least and greatest speed are exact and the quantiles nearly so. They give what is normal in an area, to hold a
+    single report against.
+    """
     return density.speed_quantiles(inputs.history(spark, data_dir))
 
 
 def discover_anchorages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Anchorage areas, found from where ships actually lie at anchor."""
+    """Anchorage areas, found from where ships actually lie at anchor.
+
+    A cell of 1/128 degree is busy from three ship-hours at anchor, so ships that report often do not count for
+    more. Busy cells that touch form one area, named after its smallest cell. One row per busy cell.
+    """
     return density.anchorages(inputs.history(spark, data_dir))

@@ -12,49 +12,83 @@ _POSITION = ("imo", "time_stamp", "latitude", "longitude")
 
 
 def resolve_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each report's typed destination, split into country and location code, and the place of that code."""
+    """Each report's typed destination, split into country and location code, and the place of that code.
+
+    This is the strict reading that silver uses: only the text before the first ' > ', as 'XA BCD' or 'XABCD', with
+    case and spaces as typed. One row per report.
+    """
     names = destinations.PlaceNames(inputs.location_codes(spark, data_dir))
     return names.resolve(inputs.reports(spark, data_dir)).select(*_TYPED, "country", "locode", "destination")
 
 
 def resolve_route_ends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For route texts such as 'A > B', the place left and the place the ship is really bound for."""
+    """For route texts such as 'A > B', the place left and the place the ship is really bound for.
+
+    The lenient reading: case, spacing around the arrow and words after the code are forgiven. The strict one names
+    the first leg, which for a route is where the ship came from. One row per report.
+    """
     names = destinations.PlaceNames(inputs.location_codes(spark, data_dir))
     return names.resolve_route(inputs.reports(spark, data_dir).select(*_TYPED))
 
 
 def match_destination_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Destinations typed as place names, matched to the closest seaport name despite typing errors."""
+    """Destinations typed as place names, matched to the closest seaport name despite typing errors.
+
+    One row per distinct text of at least six letters and digits, once accents, case and punctuation are taken off.
+    A match is at most two edits away; texts without one stay, so that it shows what is still unexplained.
+    """
     return destinations.match_names(inputs.reports(spark, data_dir), inputs.location_codes(spark, data_dir))
 
 
 def distance_to_destination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each report with a known destination, the distance still to go and the hours at the present speed."""
+    """For each report with a known destination, the distance still to go and the hours at the present speed.
+
+    The destination is the last leg of the typed text, and its position comes from the code list. The distance is
+    along the great circle, so it is a lower bound; ships slower than a knot get no time.
+    """
     bound = destinations.distance_to_go(inputs.reports(spark, data_dir), inputs.location_codes(spark, data_dir))
     return bound.select("imo", "time_stamp", "country", "locode", "remaining_km", "hours_to_go")
 
 
 def approx_top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The destination texts that crews type most often, which are the spellings the lookup must handle."""
+    """The destination texts that crews type most often, which are the spellings the lookup must handle.
+
+    Lists the texts, exactly as typed, that fill at least 0.2% of the reports that have one.
+    """
     return destinations.frequent_texts(inputs.reports(spark, data_dir))
 
 
 def port_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every port within the one-degree box around each report, with its distance."""
+    """Every port within the one-degree box around each report, with its distance.
+
+    One row per pair, by plain subtraction of coordinates: nothing wraps at ±180 and no range is checked. It shows
+    what the choice of a current port had to choose from.
+    """
     return ports.ports_in_box(inputs.reports(spark, data_dir).select(*_POSITION), inputs.ports(spark, data_dir))
 
 
 def nearest_port(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each report's nearest port within the one-degree box; reports from the open sea are kept."""
+    """Each report's nearest port within the one-degree box; reports from the open sea are kept.
+
+    The box reaches across ±180, and the status plays no part. The number of candidates tells how much to trust the
+    choice where ports are crowded.
+    """
     located = ports.BoxIndex(inputs.ports(spark, data_dir)).nearest(inputs.reports(spark, data_dir, costly=True))
     return located.select(*_POSITION, "port.city", "port.country", "port.distance_km", "n_candidates")
 
 
 def three_nearest_ports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ports of refuge: the three nearest to every reported position, however far away."""
+    """Ports of refuge: the three nearest to every reported position, however far away.
+
+    One row per distinct position and rank. Unlike the current port, this has no box: it works in mid-ocean, across
+    ±180 and over the poles.
+    """
     return ports.k_nearest_ports(inputs.reports(spark, data_dir), inputs.ports(spark, data_dir), k=3)
 
 
 def vessels_in_port(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ships that now lie at anchor or moored, each with the port it is at."""
+    """The ships that now lie at anchor or moored, each with the port it is at.
+
+    Only a ship's newest real position counts, so one that has left is not listed for an older stay.
+    """
     return fleet.ships_in_port(inputs.reports(spark, data_dir), inputs.ports(spark, data_dir))

@@ -11,47 +11,80 @@ from wakeline.sources.stores import publish
 
 
 def port_calls(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store the table of port calls: when each ship arrived at and left each port."""
+    """Store the table of port calls: when each ship arrived at and left each port.
+
+    A call is a ship's run of reports, moored or at anchor, from one port with no pause of more than 12 hours.
+    Reports under way in between do not end it, so shifting from the anchorage to a berth is one call.
+    """
     return publish(
         calls.port_calls(inputs.timeline(spark, data_dir)), f"{output_folder(spark, out, 'calls')}/port_calls"
     )
 
 
 def port_stay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ports compared by their number of calls and by how long ships stay."""
+    """Ports compared by their number of calls and by how long ships stay.
+
+    Stays are skewed by laid-up ships, so the exact median and 90th percentile stand beside the mean.
+    """
     return calls.stay_statistics(calls.port_calls(inputs.timeline(spark, data_dir)))
 
 
 def anchorage_waits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Congestion: per port and day, how many ships waited at anchor for a berth, and for how long."""
+    """Congestion: per port and day, how many ships waited at anchor for a berth, and for how long.
+
+    The wait runs from a call's first report to its first moored one. Calls that never moored are left out; those
+    that moored at once count as zero.
+    """
     return calls.anchorage_waits(calls.port_calls(inputs.timeline(spark, data_dir)))
 
 
 def port_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per port and day, the most ships that were there at the same time, and when."""
+    """Per port and day, the most ships that were there at the same time, and when.
+
+    A ship is there from its first report of a call to its last, also on days in between. The peak is what berths
+    and anchorage have to hold.
+    """
     return calls.peak_occupancy(calls.port_calls(inputs.timeline(spark, data_dir)))
 
 
 def voyages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ship's voyages from port to port, with duration and distance sailed."""
+    """Each ship's voyages from port to port, with duration and distance sailed.
+
+    A voyage joins two consecutive calls at different ports. Its distance follows the track, leaving out hops of
+    more than 60 knots, and its number of points tells how well it was covered.
+    """
     return calls.voyages(inputs.timeline(spark, data_dir))
 
 
 def port_to_port_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The origin and destination matrix of the fleet, with the typical passage time."""
+    """The origin and destination matrix of the fleet, with the typical passage time.
+
+    One row per direction that was sailed, with its share of all departures from the first port.
+    """
     return calls.flows(calls.passages(inputs.timeline(spark, data_dir)))
 
 
 def eta_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ETAs that crews declared, against the arrivals that followed."""
+    """The ETAs that crews declared, against the arrivals that followed.
+
+    Each call is held against the last ETA sent 6 to 48 hours before it, and after the previous call: early enough
+    for a port to plan by. A positive error means the ship was late.
+    """
     return calls.eta_errors(inputs.timeline(spark, data_dir))
 
 
 def port_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ports ranked as hubs, counting traffic from important ports for more."""
+    """Ports ranked as hubs, counting traffic from important ports for more.
+
+    The score is the PageRank of the port in the network of voyages; all scores add up to 1.
+    """
     return network.port_importance(calls.passages(inputs.timeline(spark, data_dir)))
 
 
 def fastest_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the five busiest ports, the quickest chain of observed passages to every port they reach."""
+    """From the five busiest ports, the quickest chain of observed passages to every port they reach.
+
+    A link takes the median time of its passages, and time in port is not counted. Following ``via_port`` back from
+    row to row gives the whole chain.
+    """
     return network.fastest_connections(inputs.timeline(spark, data_dir))

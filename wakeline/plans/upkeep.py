@@ -12,7 +12,7 @@ from wakeline.operators.upkeep import CurrentPositions, SilverArchive, without_r
 from wakeline.plans import inputs
 from wakeline.session import materialize, output_folder
 from wakeline.sources import files
-from wakeline.sources.stores import publish
+from wakeline.sources.stores import Versions, publish
 from wakeline.sources.tables import read_table
 
 
@@ -26,8 +26,27 @@ def import_ports(spark: SparkSession, json_path: str, table_path: str) -> DataFr
     return publish(port_table(files.read_ports(spark, json_path)), table_path)
 
 
+def open_location_codes(spark: SparkSession, location: str) -> DataFrame:
+    """The code list from its published file, from a table it was imported into, or from plain Parquet."""
+    if location.endswith(".csv"):
+        return files.read_location_codes(spark, location)
+    return _imported_or_plain(spark, location).withColumnRenamed("destination_name", "place_name")
+
+
+def open_ports(spark: SparkSession, location: str) -> DataFrame:
+    """The port list from its published file, from a table it was imported into, or from plain Parquet."""
+    if location.endswith(".json"):
+        return files.read_ports(spark, location)
+    names = {"port_latitude": "latitude", "port_longitude": "longitude", "current_country": "country"}
+    return _imported_or_plain(spark, location).withColumnsRenamed(names)
+
+
 def upsert_latest_positions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Merge the archived reports into the table of current positions, which starts from the stored history."""
+    """Merge the archived reports into the table of current positions, which starts from the stored history.
+
+    A stored row is replaced whole, and only by a strictly newer real position, so late or repeated reports do no
+    harm. Returns the table with what this merge did to each ship: inserted, updated or kept.
+    """
     positions = CurrentPositions(spark, f"{output_folder(spark, out, 'upsert')}/current_positions")
     if positions.table.current() is None:
         positions.merge(inputs.history(spark, data_dir))
@@ -36,7 +55,11 @@ def upsert_latest_positions(spark: SparkSession, data_dir: str, out: str | None
 
 
 def merge_reports_into_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Enrich the archived reports that silver does not hold yet and add them; returns what was added."""
+    """Enrich the archived reports that silver does not hold yet and add them; returns what was added.
+
+    A report is known by its ship and instant, however the time is spelt. Stored rows never change, reports without
+    a ship or an instant are set aside, and running the job again adds nothing.
+    """
     silver = SilverArchive(spark, output_folder(spark, out, "backfill"))
     silver.start_from(inputs.history(spark, data_dir))
     added = silver.backfill(read_table(spark, data_dir, "position_reports"), inputs.enricher(spark, data_dir))
@@ -46,7 +69,11 @@ def merge_reports_into_history(spark: SparkSession, data_dir: str, out: str | No
 
 
 def compact_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Rewrite silver without repeated rows, in one folder per day; rows without a time get a folder of their own."""
+    """Rewrite silver without repeated rows, in one folder per day; rows without a time get a folder of their own.
+
+    Polls and restarts store the same row many times. Only rows equal in every column are merged, and each remembers
+    how many it stands for, so no information is lost.
+    """
     distinct = without_repeats(inputs.history(spark, data_dir))
     # Adaptive execution splits a large day over several tasks and packs small days into one.
     by_day = distinct.hint("rebalance", "event_date").sortWithinPartitions("event_date", "imo")
@@ -54,7 +81,11 @@ def compact_history(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def refresh_current_ports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Rewrite silver with the current ports that today's port list gives; returns the rows that changed."""
+    """Rewrite silver with the current ports that today's port list gives; returns the rows that changed.
+
+    Ports are assigned when a report is stored, so old rows go stale when the port list is corrected. The rule is
+    the same as in enrichment, and nothing but the port is touched.
+    """
     history = inputs.history(spark, data_dir, costly=True)
     checked = materialize(with_refreshed_port(history, inputs.ports(spark, data_dir)))
     corrected = checked.withColumn("current_port", F.col("new_port")).select(*history.columns)
@@ -62,3 +93,7 @@ def refresh_current_ports(spark: SparkSession, data_dir: str, out: str | None =
     return checked.where(~F.col("new_port").eqNullSafe(F.col("current_port"))).select(
         "imo", "time_stamp", "latitude", "longitude", F.col("current_port").alias("old_port"), "new_port"
     )
+
+
+def _imported_or_plain(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.parquet(Versions(spark, location).current() or location)
