@@ -21,7 +21,7 @@ from wakeline.plans.catalog import JOBS
 from wakeline.session import BATCH_BYTES
 from wakeline.sources import stores, topics
 from wakeline.sources.tables import stream_table
-from wakeline.streaming.live import DistressAlerts, PortEvents, StatusCounts
+from wakeline.streaming.live import DestinationChanges, DistressAlerts, PortEvents, StatusCounts
 from wakeline.streaming.stages import poll_audit
 from wakeline.streaming.system import TrackingSystem
 
@@ -125,6 +125,17 @@ def test_a_late_row_overturns_only_the_events_around_it(spark, tmp_path):
     assert_same_rows(view.results.added.read(range(1, 2)), [(1, at(24 * 15), "arrival", "B")])
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_many_small_late_batches_give_the_result_of_one(spark, awkward, tmp_path, seed):
+    reports = inputs.reports(spark, awkward)
+    # Most rows come first; the rest trickle in, into the middle of days that are already stored.
+    turn = F.greatest(F.pmod(F.hash(*reports.columns, F.lit(seed)), F.lit(24)) - 19, F.lit(0))
+    view = DestinationChanges(spark, str(tmp_path))
+    for number in range(5):
+        view.take_in(reports.where(turn == number), number)
+    assert_same_rows(view.read(), run_sql(awkward, live_sql.DESTINATION_CHANGES))
+
+
 def test_an_alert_is_raised_once(spark, awkward, tmp_path):
     view, reports = DistressAlerts(spark, str(tmp_path), inputs.ports(spark, awkward)), inputs.reports(spark, awkward)
     for number in (0, 0, 1):

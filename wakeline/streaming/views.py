@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wakeline.functions.instants import utc_date
+from wakeline.operators.lookup import Lookup
 from wakeline.session import materialize
 from wakeline.sources.stores import BatchTable, ChangeLog, VersionedTable
 from wakeline.streaming.job import StreamJob
 
+_SHIP_DAY = ["imo", "day"]
+
 
 class AggregateView(StreamJob):
     """A streaming aggregation with one row per ship, published whole after every batch."""
@@ -120,7 +123,10 @@ class TimelineView(DerivedView):
     """For results that compare each of a ship's rows with the one before, however long ago that was.
 
     An index of the days on which each ship reported names, for a new row, the only days that can hold its
-    neighbours: its own, and the ship's nearest on either side.
+    neighbours: its own, and the ship's nearest on either side. Of those days, only the span that the new rows
+    cover is worked through again; of the rest just the first and the last row matter.
+
+    Among a ship's facts at one instant, the greatest in the columns of ``state_schema`` must be the one that counts.
     """
 
     def __init__(self, spark: SparkSession, path: str, result_schema: str, state_schema: str) -> None:
@@ -129,20 +135,30 @@ class TimelineView(DerivedView):
         self._ship_days = BatchTable(spark, f"{path}/ship_days", "imo bigint, day date")
 
     def context(self, new: DataFrame, number: int) -> DataFrame | None:
-        ship_day = ["imo", "day"]
-        touched = new.select("imo", utc_date("event_time").alias("day")).distinct()
+        span = F.struct(F.min("event_time").alias("start"), F.max("event_time").alias("end"))
+        touched = new.groupBy("imo", utc_date("event_time").alias("day")).agg(span.alias("span"))
         known = self._ship_days.read_if_any(range(number))
-        self._ship_days.append(touched if known is None else touched.join(known, ship_day, "anti"), number)
+        self._ship_days.append(touched if known is None else touched.join(known, _SHIP_DAY, "anti"), number)
         if known is None:
             return None
 
-        calendar = known.join(touched, "imo", "semi").join(touched.withColumn("touched", F.lit(True)), ship_day, "full")
-        beside = Window.partitionBy("imo").orderBy("day").rowsBetween(-1, 1)
-        needed = materialize(
-            calendar.withColumn("needed", F.max("touched").over(beside)).where("needed").select(*ship_day)
-        )
+        calendar = known.join(touched, "imo", "semi").join(touched, _SHIP_DAY, "full")
+        beside_touched = F.count("span").over(Window.partitionBy("imo").orderBy("day").rowsBetween(-1, 1)) > 0
+        needed = materialize(calendar.withColumn("needed", beside_touched).where("needed"))
         days = [day for (day,) in needed.select("day").distinct().collect()]
         stored = self.facts.read_if_any(range(number), days)
         if stored is None:
             return None
-        return stored.withColumn("day", utc_date("event_time")).join(needed, ship_day, "semi").drop("day")
+        return self._condensed(
+            Lookup(needed, _SHIP_DAY).join(stored.withColumn("day", utc_date("event_time")), "inner")
+        )
+
+    def _condensed(self, facts: DataFrame) -> DataFrame:
+        """One fact per instant inside a ship's span of a day, and the two ends of each stretch outside it."""
+        time = F.col("event_time")
+        stretch = F.when(time.between(F.col("span.start"), F.col("span.end")), time)
+        fact = F.struct(*self.facts.schema.names)
+        ends = facts.groupBy(*_SHIP_DAY, time < F.col("span.start"), stretch).agg(
+            F.array(F.max_by(fact, F.struct(-F.unix_micros(time), fact)), F.max(fact)).alias("ends")
+        )
+        return ends.select(F.inline("ends"))
