@@ -1,4 +1,4 @@
-"""The graph algorithms against textbook ones, in one block and in several."""
+"""The graph algorithms against textbook ones."""
 
 from __future__ import annotations
 
@@ -10,21 +10,14 @@ from statistics import median
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, configured, data_folder, records, run_sql, table
+from tests.support import assert_same_rows, data_folder, records, run_sql, table
 from wakeline.operators.graphs import connected_components, page_rank, shortest_paths
 from wakeline.plans import port_traffic
 from wakeline.plans.common_sql import CALLS, PASSAGES
-from wakeline.session import GRAPH_BLOCK_EDGES
 
 EDGES = "a string, b string, weight double"
 
 
-@pytest.fixture(params=[10_000, 25], ids=["one block", "several blocks"])
-def blocks(spark, request):
-    with configured(spark, {GRAPH_BLOCK_EDGES: request.param}):
-        yield
-
-
 @pytest.fixture
 def links():
     """Includes dead ends, a link of length 0 in both directions, and nodes that nothing leads to."""
@@ -63,7 +56,7 @@ def assert_shortest(paths, weights, sources):
         assert node == source
 
 
-def test_components_follow_chains_of_any_length(spark, blocks):
+def test_components_follow_chains_of_any_length(spark, any_size):
     nodes = random.Random(0).sample(range(-100, 100), 130)
     groups = [nodes[:90], nodes[90:128], nodes[128:129], nodes[129:]]
     edges = [pair for group in groups for pair in zip(group, group[1:] or group)]
@@ -71,13 +64,26 @@ def test_components_follow_chains_of_any_length(spark, blocks):
     assert_same_rows(connected_components(table(spark, "a bigint, b bigint", edges)), expected)
 
 
-def test_page_rank(spark, links, blocks):
+def test_a_long_chain_in_order_and_a_hub_take_few_rounds(spark):
+    chain = spark.range(20_000).selectExpr("id AS a", "id + 1 AS b")
+    hub = spark.range(30_000, 50_000).selectExpr("id AS a", "99999L AS b")
+    sizes = connected_components(chain.union(hub)).groupBy("component").count()
+    assert_same_rows(sizes, [(0, 20_001), (30_000, 20_001)])
+
+
+def test_an_empty_graph_has_no_components_ranks_or_paths(spark):
+    edges = table(spark, EDGES, [])
+    assert connected_components(edges).isEmpty() and page_rank(edges).isEmpty()
+    assert shortest_paths(edges, edges.select("a")).isEmpty()
+
+
+def test_page_rank(spark, links, any_size):
     weights = {pair: weight + 1 for pair, weight in links.items()}
     scores = page_rank(table(spark, EDGES, [(*pair, weight) for pair, weight in weights.items()]), damping=0.5)
     assert_same_rows(scores, ranks_by_iteration(weights, 0.5).items())
 
 
-def test_shortest_paths(spark, links, blocks):
+def test_shortest_paths(spark, links, any_size):
     sources = ["n0", "n5", "n25", "nowhere"]
     edges = table(spark, EDGES, [(*pair, weight) for pair, weight in links.items()])
     assert_shortest(shortest_paths(edges, table(spark, "node string", zip(sources))), links, sources)

@@ -1,45 +1,53 @@
-"""Graph algorithms that need few passes over the cluster.
+"""Graph algorithms as loops of joins and aggregations, the same for a graph of any size.
 
-A Spark job per step would spend nearly all its time starting jobs. So the graph is cut into blocks of a bounded
-number of edges; a task runs its block to a standstill, and Spark's joins carry the results across the blocks.
-The more edges, the more blocks. A graph that was counted and fits one block is finished after one pass.
+Every loop runs until its result is final. What a round produces is written to the shared folder, so plans stay
+short and a lost executor costs only part of a round. A hub's edges are folded before they are shuffled, and
+adaptive execution splits them in the joins.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.session import GRAPH_BLOCK_EDGES, materialize
+from wakeline.sources.scratch import Scratch
 
 _RANK_TOLERANCE = 1e-11
+# Steps between two written tables. They form one query, which shuffles the edges once for all of them.
+_RANK_STEPS = 10
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) for the undirected edges (a, b) between bigint nodes; a component is its smallest node.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """(node, root) for the undirected edges (a, b): nodes are connected if and only if they have the same root.
 
-    Blocks are ranges of nodes, so numbering that keeps neighbours close leaves little to do across blocks.
+    In each round every node moves to whichever of itself and its neighbours hashes lowest, and the edges are
+    rewritten between the nodes moved to. As the order of hashes has nothing to do with the shape of the graph, a
+    round about halves even a chain. Edges with a null end are ignored.
     """
-    edges = materialize(edges.select("a", "b"))
-    n_blocks = _count_blocks(edges)
-    blocks = edges.repartitionByRange(n_blocks, "a", "b")
-    local = materialize(blocks.mapInPandas(_local_components, "node bigint, component bigint"))
-    if n_blocks == 1:
-        return local
-    # A node that appears in several blocks ties its local components together: a smaller problem of the same kind.
-    smallest = local.groupBy("node").agg(F.min("component").alias("a"))
-    ties = local.join(smallest, "node").where(F.col("component") != F.col("a"))
-    merged = connected_components(ties.select("a", F.col("component").alias("b")).distinct())
-    return materialize(
-        smallest.join(merged.toDF("a", "component"), "a", "left").select(
-            "node", F.coalesce("component", "a").alias("component")
-        )
-    )
+    scratch, rounds = Scratch(), []
+    edges = scratch.keep(edges.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull()))
+    while not edges.isEmpty():
+        ends = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "other"))
+        nearest = ends.groupBy("node").agg(F.min_by("other", F.xxhash64("other")).alias("other"))
+        moves = scratch.keep(nearest.select("node", F.least(_hashed("node"), _hashed("other"))["name"].alias("root")))
+        moved = edges.join(moves.toDF("a", "x"), "a").join(moves.toDF("b", "y"), "b").where("x != y")
+        contracted = scratch.keep(moved.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+        scratch.drop(edges)
+        edges = contracted
+        rounds.append(moves)
+
+    roots = rounds.pop() if rounds else edges.toDF("node", "root")
+    for moves in reversed(rounds):
+        followed = moves.join(roots.toDF("root", "later"), "root", "left")
+        roots = followed.select("node", F.coalesce("later", "root").alias("root"))
+    return scratch.keep(roots) if rounds else roots
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for the undirected edges (a, b); a component is named after its smallest node."""
+    roots = component_roots(edges)
+    smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
+    return roots.join(smallest, "root").select("node", "component")
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -48,120 +56,60 @@ def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
     Spreading the score of dead ends evenly only scales the solution of x = 1 + damping × inflow(x), so that
     simpler system is solved and then normalised.
     """
+    scratch = Scratch()
     totals = edges.groupBy("a").agg(F.sum("weight").alias("total"))
-    edges = materialize(
-        edges.join(totals, "a").select("a", "b", (damping * F.col("weight") / F.col("total")).alias("weight"))
+    shares = scratch.keep(
+        edges.join(totals, "a").select("a", "b", (damping * F.col("weight") / F.col("total")).alias("share"))
+    )
+    ones = scratch.keep(
+        shares.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("value", F.lit(1.0))
     )
-    graph = _Blocks(edges)
-    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    schema = f"node {graph.node_type}, value double"
 
-    def settle(sources: DataFrame) -> DataFrame:
-        return materialize(graph.solve(sources, _local_ranks, schema))
+    def step(values: DataFrame) -> DataFrame:
+        inflow = shares.join(values.toDF("a", "value"), "a").select("b", F.col("value") * F.col("share"))
+        return ones.union(inflow).groupBy("node").agg(F.sum("value").alias("value"))
 
-    ranks, last_total = settle(nodes.withColumn("value", F.lit(1.0))), 0.0
-    while graph.n_blocks > 1:
-        # Every value only grows from pass to pass, so the growth of the total is the total change.
-        total = ranks.agg(F.sum("value")).first()[0]
+    ranks, total = ones, 0.0
+    while True:
+        further = ranks
+        for _ in range(_RANK_STEPS):
+            further = step(further)
+        earlier, ranks = ranks, scratch.keep(further)
+        if earlier is not ones:
+            scratch.drop(earlier)
+        # Every value only grows from step to step, so the growth of the total is the total change.
+        last_total, total = total, ranks.agg(F.sum("value")).first()[0] or 0.0
         if total - last_total <= _RANK_TOLERANCE * total:
-            break
-        inflow = graph.crossing.join(ranks.toDF("a", "value"), "a").select(
-            F.col("b").alias("node"), (F.col("value") * F.col("weight")).alias("value")
-        )
-        sources = (
-            ranks.withColumn("value", F.lit(1.0)).unionByName(inflow).groupBy("node").agg(F.sum("value").alias("value"))
-        )
-        ranks, last_total = settle(sources), total
-    return ranks.select("node", (F.col("value") / ranks.agg(F.sum("value")).scalar()).alias("score"))
+            return ranks.select("node", (F.col("value") / total).alias("score"))
 
 
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """(source, node, distance, via) from each of ``sources`` over the edges (a, b, weight ≥ 0).
 
-    ``via`` is the node before ``node`` on a shortest path, and null for the source itself.
+    ``via`` is the node before ``node`` on a shortest path, and null for the source itself. Each round extends the
+    paths that just got shorter by one edge. A tie keeps the path that was first.
     """
-    edges = materialize(edges.select("a", "b", "weight"))
-    graph = _Blocks(edges)
-    schema = f"source {graph.node_type}, node {graph.node_type}, distance double, via {graph.node_type}"
-    no_node = F.lit(None).cast(graph.node_type)
-    known = sources.toDF("source").select(
-        "source", F.col("source").alias("node"), F.lit(0.0).alias("distance"), no_node.alias("via")
-    )
-    while True:
-        known = materialize(graph.solve(known, _local_paths, schema))
-        if graph.n_blocks == 1:
-            return known
-        further = known.join(graph.crossing, F.col("node") == F.col("a")).select(
+    scratch = Scratch()
+    edges = scratch.keep(edges.select("a", "b", "weight"))
+    known = scratch.keep(
+        sources.toDF("source").select(
             "source",
-            F.col("b").alias("node"),
-            (F.col("distance") + F.col("weight")).alias("distance"),
-            F.col("a").alias("via"),
+            F.col("source").alias("node"),
+            F.lit(0.0).alias("distance"),
+            F.lit(True).alias("new"),
+            F.lit(None).cast(edges.schema["a"].dataType).alias("via"),
         )
-        offers = known.withColumn("new", F.lit(False)).unionByName(further.withColumn("new", F.lit(True)))
+    )
+    while not (frontier := known.where("new")).isEmpty():
+        further = frontier.join(edges, F.col("node") == F.col("a")).select(
+            "source", "b", F.col("distance") + F.col("weight"), "new", "a"
+        )
+        offers = known.withColumn("new", F.lit(False)).union(further)
         best = offers.groupBy("source", "node").agg(F.min(F.struct("distance", "new", "via")).alias("best"))
-        best = materialize(best.select("source", "node", "best.*"))
-        if best.where("new").isEmpty():
-            return known
-        known = best.select(*known.columns)
-
-
-class _Blocks:
-    """A directed graph whose nodes are hashed into blocks."""
-
-    def __init__(self, edges: DataFrame) -> None:
-        self.n_blocks = _count_blocks(edges)
-        self.node_type = edges.schema["a"].dataType.simpleString()
-        inside = self._block("a") == self._block("b")
-        self.crossing = edges.where(~inside)
-        self._inside = edges.where(inside).withColumn("block", self._block("a"))
-
-    def solve(self, nodes: DataFrame, solver: Callable[..., pd.DataFrame], schema: str) -> DataFrame:
-        """Run ``solver(nodes, edges)`` on each block's rows of ``nodes`` and the edges inside that block."""
-        grouped = nodes.withColumn("block", self._block("node")).groupBy("block")
-        return grouped.cogroup(self._inside.alias("edges").groupBy("block")).applyInPandas(solver, schema)
-
-    def _block(self, node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(self.n_blocks))
-
-
-def _count_blocks(edges: DataFrame) -> int:
-    return max(1, math.ceil(edges.count() / GRAPH_BLOCK_EDGES.get(edges.sparkSession)))
-
-
-def _local_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hang the greater root of every edge under the smaller and shorten the paths, until no edge joins two roots."""
-    ends = [batch[["a", "b"]].to_numpy() for batch in batches]
-    if not ends:
-        return
-    nodes, index = np.unique(np.concatenate(ends), return_inverse=True)
-    a, b = index.reshape(-1, 2).T
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-
-def _local_ranks(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-    """Pass each node's value along the edges until what is still flowing no longer counts."""
-    nodes, edges = nodes.sort_values("node"), edges.sort_values(["a", "b"])
-    names = pd.Index(nodes["node"])
-    a, b, weight = names.get_indexer(edges["a"]), names.get_indexer(edges["b"]), edges["weight"].to_numpy(float)
-    value = flow = nodes["value"].to_numpy()
-    while flow.sum() > 1e-16 * value.sum():
-        flow = np.bincount(b, flow[a] * weight, minlength=len(names))
-        value = value + flow
-    return pd.DataFrame({"node": names, "value": value})
-
-
-def _local_paths(known: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-    """Extend the paths that just got shorter by one edge, until none does. A tie keeps the path that was first."""
-    known = frontier = known[["source", "node", "distance", "via"]]
-    while len(frontier) and len(edges):
-        reached = frontier.merge(edges, left_on="node", right_on="a")
-        offers = reached.assign(node=reached["b"], via=reached["a"], distance=reached["distance"] + reached["weight"])
-        both = pd.concat([known.assign(new=False), offers[known.columns].assign(new=True)])
-        best = both.sort_values(["distance", "new", "via"]).drop_duplicates(["source", "node"])
-        known, frontier = best[known.columns], best.loc[best["new"], known.columns]
-    return known
+        earlier, known = known, scratch.keep(best.select("source", "node", "best.*"))
+        scratch.drop(earlier)
+    return known.drop("new")
+
+
+def _hashed(node: str) -> Column:
+    return F.struct(F.xxhash64(node).alias("hash"), F.col(node).alias("name"))

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.operators.slicing import Load
 from wakeline.session import BROADCAST_BYTES, materialize
 
-_SALTS = 32
-
 
 class Lookup:
     """A lookup table that is computed and measured once, then joined as often as needed.
 
-    If it is small enough it is broadcast and the large side does not move. Otherwise both sides are shuffled
-    with a salt, because a few keys (the busiest port, the most common destination) draw most of the rows;
-    adaptive execution splits whatever is still too large after that.
+    If it is small enough it is broadcast and the large side does not move. Otherwise both sides are shuffled on
+    the key. A few keys (the busiest ship, the most common destination) draw most of the rows, so the keys of the
+    large side are counted first: the entries of a busy key are copied to as many tasks as its rows need, and all
+    other entries are joined as they are. A stream cannot be counted and is left to adaptive execution.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
@@ -30,6 +31,15 @@ class Lookup:
         """Join ``rows`` to the table on the key columns. ``how`` is 'left', 'inner', 'semi' or 'anti'."""
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        # Both sides must hash a key alike, so the table's keys are hashed in the types that the rows have.
+        key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in self.keys))
+        load = None if rows.isStreaming else Load.count(rows, key)
+        if load is None or not load.heavy:
+            return rows.join(self.table.hint("merge"), self.keys, how)
+
+        needed = [F.lit(n) for busy, count in load.heavy.items() for n in (busy, math.ceil(count / load.slice_rows))]
+        copies = F.when(key.isin(*load.heavy), F.create_map(*needed)[key]).otherwise(1)
+        # The salt is the input partition, which needs no further column and is the same if a task is repeated.
+        salted = rows.withColumn("_salt", F.spark_partition_id() % copies)
+        copied = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+        return salted.join(copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")

@@ -16,17 +16,42 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wakeline.session import MIN_SLICE_ROWS, materialize, shuffle_partitions
+from wakeline.session import MAX_SLICE_ROWS, MIN_SLICE_ROWS, materialize, shuffle_partitions
 
 SLICE = "_slice"
 
-# A slice is at most this fraction of an average shuffle partition, which also bounds the number of slices.
+# A slice is at most this fraction of an average shuffle partition.
 _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 32
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
 
 
+@dataclass(frozen=True)
+class Load:
+    """How many rows make a slice of a table, and the row counts of the keys that have more."""
+
+    slice_rows: int
+    heavy: dict[int, int]
+
+    @classmethod
+    def count(cls, rows: DataFrame, key_hash: Column) -> Load:
+        """Count the keys in one scan. Each heavy key stands for over a slice of rows, so there are few of them."""
+        spark = rows.sparkSession
+        least, most = MIN_SLICE_ROWS.get(spark), MAX_SLICE_ROWS.get(spark)
+        counts = rows.groupBy(key_hash.alias("_key")).count()
+        # Keys that cannot be heavy matter only for the total, and are merged into one row without a key.
+        large = materialize(
+            counts.groupBy(F.when(F.col("count") > min(least, most), F.col("_key")).alias("_key")).agg(
+                F.sum("count").alias("count")
+            )
+        )
+        total, candidates = large.agg(F.sum("count"), F.count("_key")).first()
+        slice_rows = min(most, max(least, (total or 0) // (_SLICES_PER_PARTITION * shuffle_partitions(spark))))
+        heavy = large.where(F.col("_key").isNotNull() & (F.col("count") > slice_rows))
+        return cls(slice_rows, dict(sorted(heavy.collect())) if candidates else {})
+
+
 @dataclass(frozen=True)
 class Slicing:
     """How the rows of each key are cut along an order, ascending with nulls first.
@@ -48,15 +73,8 @@ class Slicing:
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
         """Count the rows of each key and choose cuts for the keys that need them. Runs Spark jobs."""
         whole = cls(tuple(keys), tuple(order))
-        most_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        least_rows = MIN_SLICE_ROWS.get(rows.sparkSession)
-        counts = rows.groupBy(whole._key_hash.alias("_key")).count()
-        # No more than most_slices keys can each exceed a most_slices-th of all rows.
-        largest = counts.where(F.col("count") > least_rows).orderBy(F.desc("count")).take(most_slices)
-        if not largest:
-            return whole
-        slice_rows = max(least_rows, rows.count() // most_slices)
-        heavy = tuple(key for key, count in largest if count > slice_rows)
+        load = Load.count(rows, whole._key_hash)
+        slice_rows, heavy = load.slice_rows, tuple(load.heavy)
         if not heavy:
             return whole
 

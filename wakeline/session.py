@@ -24,10 +24,10 @@ class Setting:
 
 # A key with no more rows than this is never cut into slices.
 MIN_SLICE_ROWS = Setting("spark.wakeline.minSliceRows", 25_000)
-# A lookup table that measures more than this is joined by a salted shuffle instead of a broadcast.
+# However large the table, a slice is planned for no more rows than this.
+MAX_SLICE_ROWS = Setting("spark.wakeline.maxSliceRows", 2_000_000)
+# A lookup table that measures more than this is joined by a shuffle instead of a broadcast.
 BROADCAST_BYTES = Setting("spark.wakeline.broadcastBytes", 64 << 20)
-# How many edges of a graph one task is given.
-GRAPH_BLOCK_EDGES = Setting("spark.wakeline.graphBlockEdges", 500_000)
 # How much of a backlog of files one micro-batch takes in.
 BATCH_BYTES = Setting("spark.wakeline.batchBytes", 256 << 30)
 
