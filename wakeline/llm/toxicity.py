@@ -34,7 +34,7 @@ _LEAST_EVIDENCE = 6.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Features with their weights, followed by the weights of a text's length and of the constant."""
+    """Features with their weights, followed by the constant. Clean text around a toxic passage does not dilute it."""
 
     features: list[str]
     weights: np.ndarray
@@ -74,7 +74,7 @@ class ToxicityModel:
         prior = min(max(prior, 1e-6), 1 - 1e-6)
         features = _telling_features(texts, n_confirmed, n_unlabelled, prior, max_features) if n_confirmed else []
         if not features:
-            return cls([], np.array([0.0, np.log(prior / (1 - prior))]))
+            return cls([], np.array([np.log(prior / (1 - prior))]))
         return cls(features, _train(_examples(texts, features), len(features), prior))
 
     def score(self, text: Column) -> Column:
@@ -99,12 +99,12 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class _Design:
-    """How often each of several texts has each feature, as a sparse matrix, and the texts' numbers of words."""
+    """How often each of several texts has each feature, as a sparse matrix."""
 
     text: np.ndarray
     feature: np.ndarray
     count: np.ndarray
-    n_words: np.ndarray
+    n_texts: int
 
     @classmethod
     def of(cls, texts: pa.Array, features: list[str]) -> _Design:
@@ -114,24 +114,17 @@ class _Design:
             feature = pc.index_in(prefixes, vocabulary).fill_null(-1).to_numpy()[word]
             cells.append(text[feature >= 0] * len(features) + feature[feature >= 0])
         cells, count = np.unique(np.concatenate(cells), return_counts=True)
-        return cls(*np.divmod(cells, len(features) or 1), count, np.bincount(text, minlength=len(texts)))
+        return cls(*np.divmod(cells, len(features) or 1), count, len(texts))
 
     @property
     def values(self) -> np.ndarray:
         return np.log2(1 + self.count)
 
-    @property
-    def lengths(self) -> np.ndarray:
-        """Rises with the words of a text, which has more features by chance the longer it is."""
-        return np.log1p(self.n_words / 100)
-
     def margins(self, weights: np.ndarray) -> np.ndarray:
-        by_features = np.bincount(self.text, self.values * weights[self.feature], len(self.n_words))
-        return by_features + weights[-2] * self.lengths + weights[-1]
+        return np.bincount(self.text, self.values * weights[self.feature], self.n_texts) + weights[-1]
 
     def slopes(self, of_margins: np.ndarray, n_features: int) -> np.ndarray:
-        by_features = np.bincount(self.feature, self.values * of_margins[self.text], n_features)
-        return np.concatenate([by_features, [of_margins @ self.lengths, of_margins.sum()]])
+        return np.append(np.bincount(self.feature, self.values * of_margins[self.text], n_features), of_margins.sum())
 
 
 def _parts(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
@@ -191,14 +184,14 @@ def _telling_features(texts: DataFrame, n_confirmed: int, n_unlabelled: int, pri
 def _examples(texts: DataFrame, features: list[str]) -> tuple[_Design, np.ndarray, np.ndarray]:
     """The sampled texts' features, and which of the texts are confirmed and which unlabelled."""
 
-    @F.arrow_udf("struct<feature: array<int>, count: array<int>, n_words: bigint>")
+    @F.arrow_udf("struct<feature: array<int>, count: array<int>>")
     def describe(texts: pa.Array) -> pa.Array:
         described = []
         for _, part in _parts(texts):
             design = _Design.of(part, features)
             offsets = np.searchsorted(design.text, np.arange(len(part) + 1)).astype(np.int32)
             lists = [pa.ListArray.from_arrays(offsets, a.astype(np.int32)) for a in (design.feature, design.count)]
-            described.append(pa.StructArray.from_arrays([*lists, design.n_words], ["feature", "count", "n_words"]))
+            described.append(pa.StructArray.from_arrays(lists, ["feature", "count"]))
         return pa.concat_arrays(described)
 
     rows = texts.select("id", "confirmed", "unlabelled", describe(F.col("text").cast("binary")).alias("found"))
@@ -207,7 +200,7 @@ def _examples(texts: DataFrame, features: list[str]) -> tuple[_Design, np.ndarra
         pc.list_parent_indices(table["feature"].combine_chunks()).to_numpy(),
         pc.list_flatten(table["feature"]).to_numpy(),
         pc.list_flatten(table["count"]).to_numpy(),
-        table["n_words"].to_numpy(),
+        len(table),
     )
     return design, table["confirmed"].to_numpy(), table["unlabelled"].to_numpy()
 
@@ -226,10 +219,10 @@ def non_negative_risk(
 def _train(
     examples: tuple[_Design, np.ndarray, np.ndarray], n_features: int, prior: float, steps: int = 600
 ) -> np.ndarray:
-    """Adam on the whole sample. A feature can only count against a text, and length only for it."""
+    """Adam on the whole sample. A feature can only count against a text, and has to earn its weight."""
     design, confirmed, unlabelled = examples
-    weights = np.concatenate([np.zeros(n_features + 1), [np.log(prior / (1 - prior))]])
-    penalty = np.concatenate([np.full(n_features, 0.02 * prior / confirmed.sum()), [0.0, 0.0]])
+    weights = np.append(np.zeros(n_features), np.log(prior / (1 - prior)))
+    penalty = np.append(np.full(n_features, 0.02 * prior / confirmed.sum()), 0.0)
     mean, square = np.zeros(len(weights)), np.zeros(len(weights))
     for step in range(1, steps + 1):
         _, of_margins = non_negative_risk(design.margins(weights), confirmed, unlabelled, prior)
@@ -237,7 +230,6 @@ def _train(
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         weights -= 0.05 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-12)
         weights[:n_features] = np.maximum(weights[:n_features], 0)
-        weights[n_features] = min(weights[n_features], 0)
     return weights
 
 
