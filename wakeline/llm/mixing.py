@@ -27,7 +27,7 @@ from wakeline.sources.scratch import stored
 WORD = r"[^\x20\x09-\x0D]+"
 
 _CLASS = ["source", "size_class"]
-_CLASSES_PER_DOUBLING = 2
+_CLASSES_PER_DOUBLING = 4
 
 
 def word_count(text: Column) -> Column:
