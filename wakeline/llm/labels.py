@@ -32,7 +32,3 @@ def sample_ids(rows: DataFrame, most: int, seed: int = 0) -> DataFrame:
 def texts_of(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """A bounded ``sample`` (id, ...) with the text of each document, found in a scan without a shuffle."""
     return docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")).join(F.broadcast(sample), "id")
-
-
-def logistic(value: Column) -> Column:
-    return 1 / (1 + F.exp(-value))

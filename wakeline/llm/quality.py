@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.columns import text_of
-from wakeline.llm.labels import logistic, sample_ids, texts_of
+from wakeline.llm.labels import sample_ids, texts_of
 from wakeline.llm.vectors import as_lists, as_matrix
 from wakeline.sources.scratch import stored
 
@@ -145,10 +145,11 @@ class QualityFilter:
     def scores(self, id_col: str = "doc_id") -> DataFrame:
         """One row per document: its id, score and predicted.
 
-        The score is the chance that it is preferred to a document at the threshold; from 0.5 it is predicted 1.
-        Ids are passed on as they are, repeated rows get the same score, and an empty table gives no rows.
+        The score rises with the strength from 0 to 1, slowly enough to keep the whole ranking. It is 0.5 at the
+        threshold, from where predicted is 1. Ids are passed on as they are, repeated rows get the same score, and an
+        empty table gives no rows.
         """
-        score = logistic(F.col("strength") - self.threshold)
+        score = 0.5 + F.atan(F.col("strength") - self.threshold) / math.pi
         return self.strengths.select(
             F.col("id").alias(id_col), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
         )
