@@ -3,11 +3,22 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
+import pyarrow as pa
 import pytest
-
-from tests.support import data_folder
+from pyspark.sql import functions as F
+
+from tests.support import configured, data_folder
+from wakeline.functions.columns import once
+from wakeline.operators.calls import voyages
+from wakeline.operators.fleet import map_export
+from wakeline.operators.lookup import Lookup
+from wakeline.operators.slicing import Slicing
+from wakeline.operators.timeline import Timeline
+from wakeline.plans import inputs
 from wakeline.plans.catalog import JOBS
+from wakeline.session import MAX_SLICE_ROWS
 
 STREAMS_THROUGH = (
     "parse_reports", "silver_from_bronze", "nearest_port", "port_candidates", "resolve_route_ends", "position_details"
@@ -55,3 +66,47 @@ def test_scans_read_only_what_is_needed(plan):
     assert "ReadSchema: struct<imo:bigint,latitude:double,longitude:double,time_stamp:string>" in text
     assert "GreaterThanOrEqual(latitude,-90.0)" in text
     assert "pos:struct<time_stamp:string>" in plan("distinct_vessels")
+
+
+def test_one_ship_is_filtered_in_the_scan(spark, capsys):
+    JOBS["vessel_trails"](spark, data_folder("sf0.001"), imo=7).explain("formatted")
+    assert "EqualTo(imo,7)" in capsys.readouterr().out
+
+
+def test_a_shuffled_lookup_copies_only_busy_keys(spark, crowded, plan):
+    assert "ReadSchema: struct<imo:bigint,latitude:double,longitude:double>" in plan("trail_counts")
+    lookup = Lookup(spark.range(1000).selectExpr("id AS key", "-id AS value"), ["key"])
+    assert "Generate" not in lookup.join(spark.range(1000).toDF("key"))._jdf.queryExecution().toString()
+
+    rows = spark.range(3000, numPartitions=8).selectExpr("CAST(if(id % 3 = 0, 7, id div 3) AS INT) AS key")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup.join(rows).withColumn("task", F.spark_partition_id()).collect()
+    assert len(joined) == 3000 and all(row.value == -row.key for row in joined)
+    tasks = Counter(key for key, _ in {(row.key, row.task) for row in joined})
+    assert tasks.pop(7) > 2 and set(tasks.values()) == {1}
+
+
+def test_the_export_is_sorted_once_and_stays_in_order(spark, crowded):
+    exported = map_export(inputs.history(spark, data_folder("sf0.001")))
+    assert "Exchange" not in exported._jdf.queryExecution().executedPlan().toString()
+    assert [row.sort_no for row in exported.collect()] == list(range(1, exported.count() + 1))
+
+
+def test_sliced_voyages_scan_the_history_three_times(spark, crowded):
+    rows = inputs.history(spark, data_folder("sf0.001"))
+    scanned = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("bigint")
+    def counted(imo: pa.Array) -> pa.Array:
+        scanned.add(len(imo))
+        return imo
+
+    assert voyages(Timeline(rows.withColumn("imo", once(counted("imo"))))).count() > 0
+    assert scanned.value == 3 * rows.count()
+
+
+def test_a_slice_has_a_ceiling_however_few_partitions_there_are(spark):
+    rows = spark.range(100_000).selectExpr("1 AS key", "id")
+    with configured(spark, {MAX_SLICE_ROWS: 1000, "spark.sql.shuffle.partitions": 1}):
+        slicing = Slicing.plan(rows, ["key"], ["id"])
+    assert slicing.assign(rows).groupBy(*slicing.group).count().agg(F.max("count")).first()[0] < 2000

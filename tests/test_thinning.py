@@ -6,12 +6,14 @@ import math
 from itertools import groupby
 
 import pytest
+from pyspark.sql import DataFrame
 
-from tests.support import assert_same_rows, data_folder, haversine_km, history, position, run_sql, tuples
-from wakeline.operators.thinning import flag_reachable
+from tests.support import assert_same_rows, configured, data_folder, haversine_km, history, position, run_sql, tuples
+from wakeline.operators.thinning import flag_reachable, simplify
 from wakeline.operators.timeline import Timeline
 from wakeline.plans import movement
 from wakeline.plans.common_sql import TRACK
+from wakeline.session import MIN_SLICE_ROWS
 
 
 def tracks(data):
@@ -76,4 +78,18 @@ def test_simplified_trails_keep_their_shape_with_few_points(spark, data, any_siz
         assert (corners[0], corners[-1]) == (0, len(piece) - 1)
         for start, end in zip(corners, corners[1:]):
             assert all(off_line(point, piece[start], piece[end]) <= 0.01 + 1e-12 for point in piece[start + 1 : end])
-    assert len(kept) <= 1.25 * sum(map(douglas_peucker_count, all_pieces))
+    assert len(kept) == sum(map(douglas_peucker_count, all_pieces))
+
+
+def test_simplifying_gives_the_same_points_however_the_work_is_divided(spark):
+    def track(imo: int, n_points: int, latitude: str) -> DataFrame:
+        instant = f"timestamp_micros(1740787200000000 + id * {86_400_000_000 // n_points})"
+        columns = f"{imo}L AS imo", f"{instant} AS event_time", f"{latitude} AS latitude", "id / 50000 AS longitude"
+        return spark.range(n_points).selectExpr(*columns)
+
+    rows = track(1, 200_000, "id / 100000").union(track(2, 60_000, "sin(id / 9000) / 3")).union(track(3, 100, "id % 2 / 9"))
+    results = []
+    for least, partitions in ((10**9, 8), (25_000, 8), (1000, 3)):
+        with configured(spark, {MIN_SLICE_ROWS: least, "spark.sql.shuffle.partitions": partitions}):
+            results.append(tuples(simplify(Timeline(rows))))
+    assert results[0] == results[1] == results[2] and sum(imo == 1 for imo, *_ in results[0]) == 2

@@ -63,5 +63,5 @@ def cluster(profiles: DataFrame, n_clusters: int = 6) -> DataFrame:
         learner = KMeans(k=n_clusters, seed=seed, maxIter=_MAX_STEPS, tol=0.0, initSteps=3, weightCol="weight")
         model = learner.setPredictionCol("cluster").fit(training)
         if sum(size > 0 for size in model.summary.clusterSizes) == n_clusters:
-            break
-    return model.transform(ships.withColumn("features", features)).select(*profiles.columns, "cluster")
+            return model.transform(ships.withColumn("features", features)).select(*profiles.columns, "cluster")
+    raise RuntimeError(f"Each of {_ATTEMPTS} starts left one of the {n_clusters} clusters empty; ask for fewer.")

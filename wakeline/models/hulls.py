@@ -14,6 +14,7 @@ from wakeline.functions.columns import non_empty
 from wakeline.functions.geo import has_position
 from wakeline.functions.instants import HOUR, MICROS
 from wakeline.operators.lookup import Lookup
+from wakeline.operators.slicing import SLICE, Slicing
 from wakeline.operators.thinning import km_apart, per_slice, reach_km, track_arrays
 from wakeline.operators.timeline import POINT, Timeline
 from wakeline.session import materialize
@@ -30,22 +31,24 @@ _DOUBT_KM = 500
 _TIME, _LATITUDE, _LONGITUDE, _NAME = range(4)
 
 
-def split_hulls(timeline: Timeline) -> DataFrame:
+def split_hulls(timeline: Timeline, block_points: int = 20_000) -> DataFrame:
     """Every distinct position with its ``hull_no``, from 1 in order of appearance, and its number's ``n_hulls``.
 
-    Within each slice of a ship's timeline, points are threaded onto strands that a ship can sail. Strays that fit
-    none, such as wild jumps and 0/0, get a null ``hull_no``. The strands, a few per slice, are then threaded onto
-    hulls. Only strands that overlap in time prove a second hull: a number that jumps once and carries on has one.
+    Within each block of so many consecutive points, the points are threaded onto strands that a ship can sail. The
+    strands are joined across blocks, and only then judged: strays that fit no solid one, such as wild jumps and 0/0,
+    get a null ``hull_no``. The rest is threaded onto hulls. Only strands that overlap in time prove a second hull: a
+    number that jumps once and carries on has one. Blocks depend on a ship's own points alone, not on the cluster.
     """
-    slicing = timeline.slicing
+    timeline = timeline.narrowed("latitude", "longitude", "vessel_name")
+    slicing, blocks = timeline.slicing, Slicing(("imo", "block"), timeline.slicing.order)
     positions = timeline.rows.where(has_position()).select("imo", *POINT, non_empty("vessel_name").alias("vessel_name"))
     points = slicing.gather(positions).groupBy(*slicing.group, *POINT).agg(F.max("vessel_name").alias("vessel_name"))
-    points = materialize(
-        per_slice(points.withColumn("is_cut", slicing.is_heavy), slicing, "strand", "long", _thread_points)
-    )
+    points = slicing.with_row_number(points, "point_no", ties=POINT[1:]).drop(SLICE)
+    points = points.withColumn("block", F.floor((F.col("point_no") - 1) / block_points))
+    points = materialize(per_slice(points, blocks, "strand", "long", _thread_points))
 
-    strand = [*slicing.group, "strand"]
-    end = F.struct(F.unix_micros("event_time").alias("time"), "latitude", "longitude", "vessel_name")
+    strand = [*blocks.group, "strand"]
+    end = F.struct("point_no", F.unix_micros("event_time").alias("time"), "latitude", "longitude", "vessel_name")
     strands = (
         points.where(F.col("strand").isNotNull())
         .groupBy(*strand)
@@ -53,7 +56,7 @@ def split_hulls(timeline: Timeline) -> DataFrame:
     )
     strands = materialize(strands.withColumn("alone", F.count("*").over(Window.partitionBy("imo")) == 1))
     numbered = strands.schema.toNullable().add("hull_no", "integer")
-    # Nearly all ships have a single strand, and nothing to decide.
+    # Most ships have a single strand, and nothing to decide.
     threaded = strands.where(~F.col("alone")).groupBy("imo").applyInArrow(_thread_strands, numbered)
     hulls = materialize(
         threaded.unionByName(strands.where("alone").withColumn("hull_no", F.lit(1))).select(*strand, "hull_no")
@@ -74,23 +77,13 @@ def _thread_points(points: pa.Table) -> pa.Array:
         follows = np.isfinite(_km_if_in_reach(track[:-1], track[1:]))
         starts = np.flatnonzero(np.r_[True, ~follows | (track[:-1, _NAME] != track[1:, _NAME])])
         sizes = np.diff(np.r_[starts, len(track)])
-        threads = np.repeat(
-            _thread(track[starts], track[starts + sizes - 1], sizes, _km_if_in_reach, _MAX_SILENCE_MICROS), sizes
-        )
-
-        counts = np.bincount(threads)
-        first, from_end = _first_from_either_end(threads)
-        solid = (counts >= _MIN_POINTS) & (counts >= _MIN_SHARE * (len(threads) - from_end - first))
-        solid[counts.argmax()] = True
-        if points["is_cut"][0].as_py():
-            # A strand that is short because a cut runs through it is judged once its parts have been joined.
-            solid |= (counts < _MIN_POINTS) & (np.minimum(first, from_end) < _MIN_POINTS / _MIN_SHARE)
-        strand[real] = np.where(solid[threads], threads, -1)
+        threads = _thread(track[starts], track[starts + sizes - 1], sizes, _km_if_in_reach, _MAX_SILENCE_MICROS)
+        strand[real] = np.repeat(threads, sizes)
     return pa.array(strand, mask=strand < 0)
 
 
 def _thread_strands(strands: pa.Table) -> pa.Table:
-    ends = strands.flatten().to_pandas().sort_values(["first.time", "first.latitude", "first.longitude"])
+    ends = strands.flatten().to_pandas().sort_values("first.point_no")
     names = pd.factorize(pd.concat([ends["first.vessel_name"], ends["last.vessel_name"]]))[0].reshape(2, -1)
     origin = ends["first.time"].min()
     first, last = (
@@ -100,7 +93,9 @@ def _thread_strands(strands: pa.Table) -> pa.Table:
     sizes = ends["n_points"].to_numpy()
     joined = _thread(first, last, sizes, _km_if_in_reach, _MAX_SILENCE_MICROS)
     counts, opening, from_end = np.bincount(joined, sizes), *_first_from_either_end(joined)
-    solid = counts >= min(_MIN_POINTS, counts.max())
+    meanwhile = ends["last.point_no"].to_numpy()[::-1][from_end] - ends["first.point_no"].to_numpy()[opening] + 1
+    solid = (counts >= _MIN_POINTS) & (counts >= _MIN_SHARE * meanwhile)
+    solid[counts.argmax()] = True
     hull = np.zeros(len(counts), np.int32)
     hull[solid] = 1 + _thread(first[opening[solid]], last[::-1][from_end[solid]], counts[solid], _km_if_later, np.inf)
     return strands.take(ends.index.to_numpy()).append_column("hull_no", pa.array(hull[joined], mask=~solid[joined]))

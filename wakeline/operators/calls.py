@@ -9,6 +9,7 @@ from wakeline.functions.columns import once
 from wakeline.functions.geo import has_position
 from wakeline.functions.instants import DAY, HOUR, MICROS, hours_between, instant, midnight, shifted, utc_date
 from wakeline.functions.status import MOORED, is_port_stay
+from wakeline.operators.lookup import Lookup
 from wakeline.operators.quantiles import exact_quantiles
 from wakeline.operators.slicing import Slicing, number_in_order
 from wakeline.operators.timeline import Timeline
@@ -78,6 +79,7 @@ def hops_under_way(timeline: Timeline, voyages: DataFrame) -> DataFrame:
 
 def voyages(timeline: Timeline) -> DataFrame:
     """Passages with their number of track points and the distance sailed, leaving out hops that are too fast."""
+    timeline = timeline.narrowed("latitude", "longitude", "navigational_status", "current_port")
     legs = materialize(passages(timeline))
     after_departure = F.col("previous.event_time") >= F.col("voyage.departed_at")
     sailed = after_departure & ~too_fast(F.col("hop_km"), F.col("hop_hours"))
@@ -86,7 +88,9 @@ def voyages(timeline: Timeline) -> DataFrame:
     )
     # The point at a departure may also be the last of the voyage before, so it is counted separately.
     located = timeline.rows.where(has_position()).select("imo", F.col("event_time").alias("departed_at"))
-    first_points = legs.join(located.distinct(), ["imo", "departed_at"]).select(*VOYAGE)
+    departure = ["imo", "departed_at"]
+    at_departures = Lookup(legs.select(*departure), departure).join(located, "semi", skewed=False)
+    first_points = legs.join(at_departures.distinct(), departure).select(*VOYAGE)
     measured = (
         later_points.unionByName(first_points, allowMissingColumns=True)
         .groupBy(*VOYAGE)

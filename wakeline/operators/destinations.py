@@ -54,12 +54,15 @@ def match_names(reports: DataFrame, location_codes: DataFrame, max_edits: int =
 
     Cut into ``max_edits + 1`` parts, a name within that many edits has one part that is untouched, and that part
     stands at most ``max_edits`` characters from its own place. So texts meet names in an equi-join on parts, and
-    the edit distance is computed only for those that share one. No match is missed.
+    the edit distance is computed only for those that share one. No match is missed. That takes texts of more than
+    twice ``max_edits`` characters, so a lower ``min_length`` is an error.
     """
+    if min_length <= 2 * max_edits:
+        raise ValueError(f"With {max_edits} edits, min_length must be at least {2 * max_edits + 1}.")
     texts = reports.groupBy(TYPED).count()
     typed = (
         texts.select(once(name_key(TYPED)).alias("typed"), "count")
-        .where(F.length("typed") >= max(min_length, 2 * max_edits + 1))
+        .where(F.length("typed") >= min_length)
         .groupBy("typed")
         .agg(F.sum("count").alias("n_reports"))
     )

@@ -45,22 +45,26 @@ def latest_by_time(history: DataFrame, silent_hours: float = 24) -> DataFrame:
     return latest.select(*SILVER_COLUMNS, "event_time", silent.alias("silent"))
 
 
-def newest_first(history: DataFrame) -> DataFrame:
+def newest_first(history: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
     """All rows in the map's order, newest text first, numbered as ``sort_no``."""
-    order = [F.desc(name) for name in ("time_stamp", "imo", *MAP_ORDER[1:])]
+    order = [F.desc(name) for name in ("time_stamp", "imo", *MAP_ORDER[1:], *ties)]
     return number_in_order(history, "sort_no", order).select("sort_no", *history.columns)
 
 
 def map_export(history: DataFrame) -> DataFrame:
-    """All rows in the map's order with their marker colour, each ship's first flagged ``is_latest``."""
-    ordered = newest_first(history)
-    firsts = ordered.groupBy("imo").agg(F.min("sort_no").alias("sort_no"), F.lit(True).alias("is_latest"))
-    lookup = Lookup(firsts.drop("imo"), ["sort_no"])
-    flagged = lookup.join(ordered)
-    if not lookup.is_broadcast:
-        flagged = flagged.orderBy("sort_no")
-    return flagged.select(
-        *ordered.columns, display.marker_color().alias("color"), F.col("is_latest").isNotNull().alias("is_latest")
+    """All rows in the map's order with their marker colour, each ship's first flagged ``is_latest``.
+
+    The flag is settled before the sort, so nothing disturbs the order afterwards. Copies of a row are told apart by
+    their place in the input, which must therefore come straight from files.
+    """
+    rows = history.withColumn("_place", F.monotonically_increasing_id())
+    latest = greatest_per(rows, ["imo"], [*MAP_ORDER, "_place"]).select("_place", F.lit(True).alias("is_latest"))
+    ordered = newest_first(Lookup(latest, ["_place"]).join(rows, skewed=False), ties=["_place"])
+    return ordered.select(
+        "sort_no",
+        *history.columns,
+        display.marker_color().alias("color"),
+        F.col("is_latest").isNotNull().alias("is_latest"),
     )
 
 
@@ -159,9 +163,15 @@ def numbered_from_newest(rows: DataFrame) -> DataFrame:
     return slicing.with_row_number(rows, "seq", descending=True).select("imo", "seq", *_DETAILS)
 
 
-def trails(history: DataFrame) -> DataFrame:
-    """Each ship's past positions from newest to oldest, without the spot where it is now."""
-    return numbered_from_newest(with_on_trail(history).where("on_trail"))
+def trails(history: DataFrame, imo: int | None = None) -> DataFrame:
+    """Each ship's past positions from newest to oldest, without the spot where it is now; or just one ship's."""
+    return numbered_from_newest(with_on_trail(_of_ship(history, imo)).where("on_trail"))
+
+
+def markers_and_trails(history: DataFrame, imo: int | None = None) -> DataFrame:
+    """All that the map draws, of every ship or of one: its marker as ``seq`` 0, then its trail, with colours."""
+    markers = latest_on_map(_of_ship(history, imo)).withColumn("seq", F.lit(0).cast("long"))
+    return trails(history, imo).unionByName(markers).withColumn("color", display.marker_color())
 
 
 def trail_counts(history: DataFrame) -> DataFrame:
@@ -238,5 +248,9 @@ def arrivals_board(history: DataFrame, fresh_hours: float = 24) -> DataFrame:
     )
 
 
+def _of_ship(history: DataFrame, imo: int | None) -> DataFrame:
+    return history.where(F.col("imo").isNotNull() if imo is None else F.col("imo") == imo)
+
+
 def _searchable_name() -> Column:
     return unicode_lower(F.coalesce("vessel_name", F.lit("")))

@@ -27,13 +27,16 @@ class Lookup:
         size = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
         self.is_broadcast = size <= BROADCAST_BYTES.get(table.sparkSession)
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``rows`` to the table on the key columns. ``how`` is 'left', 'inner', 'semi' or 'anti'."""
+    def join(self, rows: DataFrame, how: str = "left", skewed: bool = True) -> DataFrame:
+        """Join ``rows`` to the table on the key columns. ``how`` is 'left', 'inner', 'semi' or 'anti'.
+
+        Keys that are known not to be ``skewed`` are not counted.
+        """
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
         # Both sides must hash a key alike, so the table's keys are hashed in the types that the rows have.
         key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in self.keys))
-        load = None if rows.isStreaming else Load.count(rows, key)
+        load = Load.count(rows, key) if skewed and not rows.isStreaming else None
         if load is None or not load.heavy:
             return rows.join(self.table.hint("merge"), self.keys, how)
 

@@ -68,6 +68,8 @@ class Slicing:
     most_cuts: int = 0
     # Whether more than a slice of rows share one place in the order, where no cut can separate them.
     piled: bool = False
+    # How many rows one task should get, where there are cuts.
+    slice_rows: int = 0
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
@@ -90,7 +92,7 @@ class Slicing:
         most_cuts, piled = cuts.agg(
             F.max(F.size("_cuts")), F.max(F.size(F.array_distinct("_cuts")) < F.size("_cuts"))
         ).first()
-        return cls(whole.keys, whole.order, heavy, cuts, most_cuts or 0, bool(piled))
+        return cls(whole.keys, whole.order, heavy, cuts, most_cuts or 0, bool(piled), slice_rows)
 
     @classmethod
     def plan_apart(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Slicing]:
@@ -234,7 +236,7 @@ class Slicing:
         step, beyond = (-1, F.lit(-1)) if descending else (1, F.coalesce(F.array_size("_cuts"), F.lit(0)) + 1)
         receivers = F.sequence(F.col(SLICE) + step, F.coalesce(F.lead(SLICE).over(in_order), beyond))
         folded = self._with_cuts(summaries).withColumns({"_carry": fold("_summary").over(in_order), "_to": receivers})
-        # One row per slice, so its size is bounded by the number of shuffle partitions.
+        # One row per slice, so it is as small as Spark's own list of the tasks.
         carry = materialize(
             folded.withColumn(SLICE, F.explode("_to")).select(F.struct(*self.group).alias("_of"), "_carry")
         )

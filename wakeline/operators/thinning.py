@@ -7,6 +7,7 @@ tracks into slices of bounded size, and a few lines of NumPy go through each.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +15,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import EARTH_RADIUS_KM, KMH_PER_KNOT, MAX_KNOTS
-from wakeline.functions.instants import DAY, HOUR, MICROS
+from wakeline.functions.instants import DAY, HOUR, MICROS, utc_date
 from wakeline.operators.slicing import SLICE, Slicing
 from wakeline.operators.timeline import POINT, Timeline
 from wakeline.session import materialize
+from wakeline.sources.scratch import stored
 
 # How far a position may be off without the ship having moved.
 POSITION_ERROR_KM = 1.0
 
+_PART = ("imo", "_part")
+
 
 def flag_reachable(timeline: Timeline) -> DataFrame:
     """Every track point, ``kept`` if the ship could get there from its last kept point. The first is kept."""
@@ -36,10 +40,26 @@ def flag_reachable(timeline: Timeline) -> DataFrame:
 def simplify(timeline: Timeline, tolerance_degrees: float = 0.01) -> DataFrame:
     """The track points that the Douglas-Peucker method keeps, per day and side of the antimeridian.
 
-    Where a busy ship's track is cut into slices, the two points at each cut are kept as well.
+    A busy ship's track is shared among tasks only at points that the method keeps anyway, so the result is the same
+    however the work is divided.
     """
-    scanned = _scan(timeline.track(), timeline.slicing, lambda *track: _significant(*track, tolerance_degrees))
-    return scanned.where("kept").select("imo", *POINT)
+
+    def significant(points: DataFrame, parts: Slicing) -> DataFrame:
+        scanned = _scan(points, parts, lambda *track: _significant(*track, tolerance_degrees))
+        return scanned.where("kept").select("imo", *POINT)
+
+    slicing = timeline.slicing
+    if not slicing.is_cut:
+        return significant(timeline.track(), slicing)
+    hops = timeline.narrowed("latitude", "longitude").hops()
+    unbroken = (utc_date("previous.event_time") == utc_date("event_time")) & (
+        F.abs(F.col("longitude") - F.col("previous.longitude")) <= 180
+    )
+    start = F.when(~unbroken.eqNullSafe(True), F.unix_micros("event_time"))
+    pieces = slicing.with_last_known(hops, "_part", start).withColumn("_part", F.when(slicing.is_heavy, F.col("_part")))
+    parts = _split_until_small(pieces.select(*_PART, *POINT), slicing.slice_rows, tolerance_degrees)
+    # Two parts share the point between them.
+    return significant(parts, Slicing(_PART, slicing.order)).distinct()
 
 
 def km_apart(lat1, lon1, lat2, lon2):
@@ -98,7 +118,7 @@ def _settle_anchors(points: DataFrame, slicing: Slicing) -> DataFrame:
     while True:
         anchor = F.last("last_kept", ignorenulls=True).over(earlier)
         stale = F.col("stale") | ~F.col("anchor").eqNullSafe(anchor)
-        # One row per slice, so its size is bounded by the number of shuffle partitions.
+        # One row per slice, so it is as small as Spark's own list of the tasks.
         slices = materialize(slices.withColumns({"anchor": anchor, "stale": stale}))
         redo = slices.where("stale")
         if redo.isEmpty():
@@ -114,6 +134,45 @@ def _settle_anchors(points: DataFrame, slicing: Slicing) -> DataFrame:
         slices = slices.where(~F.col("stale")).unionByName(redone)
 
 
+def _split_until_small(points: DataFrame, most_rows: int, tolerance: float) -> DataFrame:
+    """Take the first steps of Douglas-Peucker as aggregations, on the parts that are too large for a task.
+
+    A part is named by the instant of its first point. It is split at the point farthest from its chord, or reduced
+    to its two ends if no point is far enough.
+    """
+    point, time, small = F.struct(*POINT), F.unix_micros("event_time"), []
+    while True:
+        points = stored(points)
+        ends = points.where(F.col("_part").isNotNull()).groupBy(*_PART).agg(
+            F.min(point).alias("start"), F.max(point).alias("end"), F.count("*").alias("n_points")
+        )
+        large = stored(ends.where(F.col("n_points") > max(most_rows, 2)))
+        small.append(points.join(large, list(_PART), "anti"))
+        if large.isEmpty():
+            return reduce(DataFrame.unionByName, small)
+
+        x0, y0, x1, y1 = (F.col(f"{end}.{axis}") for end in ("start", "end") for axis in ("longitude", "latitude"))
+        offsets = F.col("longitude") - x0, F.col("latitude") - y0, x1 - x0, y1 - y0
+        error = _squared_error(*offsets, lambda a, b: F.least(a, F.lit(b)), lambda a, b: F.greatest(a, F.lit(b)))
+        measured = points.join(large, list(_PART))
+        worst = measured.groupBy(*_PART).agg(F.max(F.struct(error.alias("error"), (-time).alias("earliness"))).alias("w"))
+        pivot = -F.col("w.earliness")
+        halves = F.array(F.when(time <= pivot, F.col("_part")), F.when(time >= pivot, pivot))
+        is_end = (point == F.col("start")) | (point == F.col("end"))
+        goes_to = F.when(F.col("w.error") > tolerance * tolerance, halves).when(is_end, F.array("_part"))
+        points = measured.join(stored(worst), list(_PART)).select(
+            "imo", F.explode(F.array_compact(goes_to)).alias("_part"), *POINT
+        )
+
+
+def _squared_error(x, y, chord_x, chord_y, at_most: Callable, at_least: Callable):
+    """The squared distance of (x, y) from the chord that starts at 0; to the bit the same for arrays and columns."""
+    along = (x * chord_x + y * chord_y) / at_least(chord_x * chord_x + chord_y * chord_y, 1e-300)
+    along = at_most(at_least(along, 0.0), 1.0)
+    off_x, off_y = x - along * chord_x, y - along * chord_y
+    return off_x * off_x + off_y * off_y
+
+
 def _reachable(time: np.ndarray, lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
     def within_reach(start, end):
         return km_apart(lat[start], lon[start], lat[end], lon[end]) <= reach_km(time[end] - time[start])
@@ -139,18 +198,16 @@ def _significant(time: np.ndarray, lat: np.ndarray, lon: np.ndarray, tolerance:
     """Douglas-Peucker on all the pieces of a track at once, one level of its recursion per pass."""
     breaks = (np.diff(time // (DAY * MICROS)) != 0) | (np.abs(np.diff(lon)) > 180)
     kept = np.r_[True, breaks] | np.r_[breaks, True]
-    place = lon + 1j * lat
     undecided = np.flatnonzero(~kept)
     while len(undecided):
         corners = np.flatnonzero(kept)
         segment = np.searchsorted(corners, undecided)
-        start = place[corners[segment - 1]]
-        chord, offset = place[corners[segment]] - start, place[undecided] - start
-        along = np.clip((offset * chord.conj()).real / np.maximum(np.abs(chord) ** 2, 1e-300), 0, 1)
-        error = np.abs(offset - along * chord)
+        start, end = corners[segment - 1], corners[segment]
+        offsets = (axis[to] - axis[start] for to in (undecided, end) for axis in (lon, lat))
+        error = _squared_error(*offsets, np.minimum, np.maximum)
         worst = np.zeros(len(corners))
         np.maximum.at(worst, segment, error)
-        too_far = worst[segment] > tolerance
+        too_far = worst[segment] > tolerance * tolerance
         farthest = np.flatnonzero(too_far & (error == worst[segment]))
         kept[undecided[farthest[np.unique(segment[farthest], return_index=True)[1]]]] = True
         undecided = undecided[too_far & ~kept[undecided]]

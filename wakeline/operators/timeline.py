@@ -13,6 +13,7 @@ from wakeline.functions.geo import has_position, km_between
 from wakeline.functions.instants import hours_between, instant
 from wakeline.operators.slicing import Slicing
 from wakeline.session import materialize
+from wakeline.sources.scratch import stored
 
 POINT = ("event_time", "latitude", "longitude")
 
@@ -53,6 +54,18 @@ class Timeline:
         extended.rows = self.rows.withColumns(dict(columns))
         return extended
 
+    def narrowed(self, *columns: str) -> Timeline:
+        """The same timeline with only these further columns, for work that goes through the rows many times.
+
+        What is carried across cuts takes passes of its own. So if there are cuts, the narrow rows are stored once
+        with their parsed instants, and the source is not read again.
+        """
+        narrow = copy(self)
+        narrow.rows = self.rows.select("imo", "event_time", *columns)
+        if self.slicing.is_cut:
+            narrow.rows = stored(narrow.rows)
+        return narrow
+
     def per_instant(self, where: Column, *columns: str) -> DataFrame:
         """Of the rows that meet a condition, one per ship and instant: the greatest in ``columns``."""
         rows = self.slicing.gather(self.rows.where(where).select("imo", "event_time", *columns))

@@ -90,7 +90,9 @@ def hourly_positions(timeline: Timeline, max_pause_hours: float = MAX_PAUSE_HOUR
     done = hours_between("previous.event_time", "hour_time") / F.col("hop_hours")
     start_latitude, start_longitude = F.col("previous.latitude"), F.col("previous.longitude")
     latitude = start_latitude + done * (F.col("latitude") - start_latitude)
-    longitude = wrap_longitude(start_longitude + done * longitude_step(start_longitude, F.col("longitude")))
+    longitude = start_longitude + done * longitude_step(start_longitude, F.col("longitude"))
+    crosses = F.abs(F.col("longitude") - start_longitude) > 180
+    longitude = F.when(crosses, wrap_longitude(longitude)).otherwise(longitude)
     return marks.select(
         "imo",
         "hour_time",
@@ -116,30 +118,35 @@ def replay_frames(history: DataFrame, frame_hours: int = 6, frames_remembered: i
 def trail_lines(timeline: Timeline, max_pause_hours: float = MAX_PAUSE_HOURS) -> DataFrame:
     """Tracks as lines of [longitude, latitude], broken at midnight UTC, at silences and at the antimeridian.
 
-    A line is one value, so it holds up to one day of one ship's points; see ``thinning`` for drawing fewer.
+    A line is one value, so it holds up to one day of one ship's points; see ``thinning`` for drawing fewer. Its
+    points are sorted slice by slice, and only the finished stretches meet in one task.
     """
     unbroken = (
         (utc_date("previous.event_time") == utc_date("event_time"))
         & (F.col("hop_hours") <= max_pause_hours)
         & (F.abs(F.col("longitude") - F.col("previous.longitude")) <= 180)
     )
+    timeline = timeline.narrowed("latitude", "longitude")
     points = timeline.slicing.with_running_sum(timeline.hops(), "_line", F.when(unbroken, 0).otherwise(1))
     in_order = F.sort_array(F.collect_list(F.struct(*POINT)))
-    return (
-        points.groupBy("imo", "_line")
-        .agg(
-            F.min("event_time").alias("started_at"),
-            F.max("event_time").alias("ended_at"),
-            F.count("*").cast("int").alias("n_points"),
-            F.min("longitude").alias("west"),
-            F.min("latitude").alias("south"),
-            F.max("longitude").alias("east"),
-            F.max("latitude").alias("north"),
-            F.transform(in_order, lambda point: F.array(point["longitude"], point["latitude"])).alias("points"),
-        )
-        .where(F.col("n_points") >= 2)
-        .drop("_line")
+    figures = {
+        "started_at": (F.min, "event_time"),
+        "ended_at": (F.max, "event_time"),
+        "n_points": (F.sum, F.lit(1)),
+        "west": (F.min, "longitude"),
+        "south": (F.min, "latitude"),
+        "east": (F.max, "longitude"),
+        "north": (F.max, "latitude"),
+    }
+    stretches = points.groupBy(*timeline.slicing.group, "_line").agg(
+        *(merge(value).alias(name) for name, (merge, value) in figures.items()),
+        F.transform(in_order, lambda point: F.array(point["longitude"], point["latitude"])).alias("points"),
+    )
+    lines = stretches.groupBy("imo", "_line").agg(
+        *(merge(name).alias(name) for name, (merge, _) in figures.items()),
+        F.flatten(F.sort_array(F.collect_list(F.struct("started_at", "points")))["points"]).alias("points"),
     )
+    return lines.where(F.col("n_points") >= 2).withColumn("n_points", F.col("n_points").cast("int")).drop("_line")
 
 
 def as_line_features(lines: DataFrame, points: str = "points") -> DataFrame:

@@ -73,7 +73,7 @@ SELECT imo, event_time AS hour_time, latitude, longitude, false AS interpolated
 WHERE event_time = date_trunc('hour', event_time)
 UNION ALL
 SELECT imo, hour_time, from_latitude + done * (latitude - from_latitude),
-    unwrapped - 360 * floor((unwrapped + 180) / 360), true
+    CASE WHEN abs(east) > 180 THEN unwrapped - 360 * floor((unwrapped + 180) / 360) ELSE unwrapped END, true
 FROM between_points
 """
 
