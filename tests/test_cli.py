@@ -10,6 +10,7 @@ from tests.support import assert_same_rows
 from wakeline.cli import main
 from wakeline.plans import inputs, upkeep
 from wakeline.plans.catalog import JOBS
+from wakeline.sources.tables import DataFolder
 
 
 @pytest.fixture
@@ -55,6 +56,42 @@ def test_the_whole_system(spark, site, capsys):
     assert_same_rows(marker, [(7, "Second", "Alpha - X", "#ea580c", 1)])
 
 
+def test_jobs_read_the_silver_table_that_the_system_wrote(spark, site):
+    moved = {"imo": 7, "vesselName": "NEW", "position": {"latitude": 3, "longitude": 4, "timeStamp": "2025-03-01T00:00:00"}}
+    (site / "responses" / "fleet" / "3.json").write_text(json.dumps([moved, {"imo": 8}]))
+    lookups = f"--location-codes {site}/codes.csv --ports {site}/ports.json"
+    main(f"system --snapshots {site}/responses --raw-responses {lookups} --folder {site}/system".split())
+    for job in ("fleet_overview", "vessel_trails --imo 7"):
+        main(f"run {job} --data {site} --history {site}/system/silver --save {site}/{job.split()[0]}".split())
+    assert_same_rows(spark.read.parquet(f"{site}/fleet_overview").select("imo", "latitude"), [(7, 3.0), (8, None)])
+    assert_same_rows(spark.read.parquet(f"{site}/vessel_trails").select("imo", "seq", "latitude"), [(7, 1, 1.2)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [("compact_history", "history"), ("refresh_current_ports", "history"), ("merge_reports_into_history", "silver")],
+)
+def test_a_maintained_table_can_serve_as_the_history(spark, awkward, tmp_path, job, table):
+    stored = inputs.history(spark, awkward)
+    results = [JOBS[job](spark, awkward, str(tmp_path)).count() for _ in range(2)]
+    history = inputs.history(spark, DataFolder(awkward, {"position_history": f"{tmp_path}/{table}"}))
+    expected = {"compact_history": results[0], "merge_reports_into_history": stored.count() + results[0]}
+    assert history.dtypes == stored.dtypes and history.count() == expected.get(job, stored.count())
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "run forecast_port_traffic --data d",
+        "run vessel_history --data d",
+        "enrich --bronze b --silver s --checkpoint c --location-codes l --ports p --closest-only --format delta",
+    ],
+)
+def test_commands_that_would_mislead_are_refused(command):
+    with pytest.raises(SystemExit, match="2"):
+        main(command.split())
+
+
 def test_the_lookup_lists_can_also_be_plain_tables(spark, awkward):
     assert_same_rows(upkeep.open_ports(spark, f"{awkward}/ports.parquet"), inputs.ports(spark, awkward))
     codes = upkeep.open_location_codes(spark, f"{awkward}/location_codes.parquet")

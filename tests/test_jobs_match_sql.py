@@ -25,6 +25,7 @@ STATEMENTS = {
     "enrich_silver_stream": feed_sql.CLOSEST_APPROACH_PER_BATCH,
     "enrich_all_reports": feed_sql.ALL_REPORTS_ENRICHED,
     "feed_to_fleet_map": feed_sql.FLEET_MAP,
+    "serve_from_silver": fleet_sql.MARKERS_AND_TRAILS,
     "parse_reports": feed_sql.PARSED_REPORTS,
     "validate_bronze": feed_sql.QUARANTINED_ROWS,
     "payload_field_profile": feed_sql.FIELD_PROFILE,
@@ -118,7 +119,7 @@ SIZE_SENSITIVE = (
     "enrich_all_reports ingest_lag poll_health snapshot_changes match_destination_names port_candidates "
     "three_nearest_ports export_map_data vessel_trails vessel_name_history daily_distance position_jumps status_spells "
     "sea_stops hourly_tracks trail_lines port_calls port_stay_stats port_peak_occupancy voyages port_to_port_flows "
-    "eta_accuracy stream_port_events destination_reliability"
+    "eta_accuracy stream_port_events destination_reliability trail_counts"
 ).split()
 
 

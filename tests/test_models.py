@@ -6,19 +6,48 @@ import math
 import random
 import shutil
 from collections import Counter, defaultdict
+from datetime import timedelta
+from operator import itemgetter
 from statistics import fmean, median
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-
-from tests.support import assert_same_rows, at, data_folder, history, position, records, run_sql, table, tuples
+from pyspark.sql import functions as F
+
+from tests.support import (
+    assert_same_rows,
+    at,
+    configured,
+    data_folder,
+    history,
+    position,
+    records,
+    run_sql,
+    table,
+    tuples,
+)
+from wakeline.functions.instants import hours_between
 from wakeline.models import behaviour, traffic
 from wakeline.models.hulls import split_hulls
-from wakeline.models.routes import RouteModel
+from wakeline.models.lanes import find_lanes
+from wakeline.models.routes import score_voyages
 from wakeline.operators.timeline import Timeline
-from wakeline.plans import learning
-from wakeline.plans.common_sql import CALLS, IN_PORT, ON_GLOBE, PASSAGES, REPORTS, TIMED_HISTORY, hours, instant, timed
+from wakeline.operators.timeline import timed as timed_rows
+from wakeline.plans import inputs, learning
+from wakeline.plans.common_sql import (
+    CALLS,
+    HOPS,
+    IN_PORT,
+    ON_GLOBE,
+    PASSAGES,
+    REPORTS,
+    TIMED_HISTORY,
+    hours,
+    instant,
+    timed,
+)
+from wakeline.session import MIN_SLICE_ROWS
 
 CUTOFF = learning.HISTORY_CUTOFF.replace(tzinfo=None)
 ARRIVAL_CASES = f"""
@@ -148,30 +177,86 @@ def test_all_clusters_are_used_if_enough_ships_differ(spark, n_kinds):
     assert {row["cluster"] for row in records(clustered)} == set(range(min(n_kinds, 6)))
 
 
-def test_lanes_and_strays_of_a_route_across_the_antimeridian(spark, any_size):
-    def voyage(imo: int, bulge: float):
-        ends = [(0, 178.0, "West"), (20, -178.0, "East")]
-        stays = [
-            position(imo, hour, 0.0, east, navigational_status="Moored", current_port=port) for hour, east, port in ends
-        ]
-        way = [
-            position(imo, hour, bulge * math.sin(hour / 20 * math.pi), (358 + hour / 5) % 360 - 180)
-            for hour in range(1, 20)
-        ]
-        return stays + way
-
-    bulges = [0.5 + 0.01 * (imo - 4) for imo in range(9)] + [-0.5]
-    model = RouteModel(
-        Timeline(history(spark, [row for imo, bulge in enumerate(bulges) for row in voyage(imo, bulge)]))
-    )
-    (lane,) = records(model.lanes())
-    assert (lane["from_port"], lane["to_port"], lane["n_voyages"], lane["n_vessels"]) == ("West", "East", 10, 10)
-    assert 2 < lane["width_km"] < 12 and 445 < lane["length_km"] < 480
-    assert [lane["points"][gate] for gate in (0, 10, 20)] == [
-        pytest.approx(p, abs=0.02) for p in ([178, 0], [180, 0.5], [182, 0])
-    ]
-    scored = records(model.scored_voyages())
-    assert [(row["imo"], round(row["max_offset_km"], -1)) for row in scored if row["is_anomaly"]] == [(9, 110)]
+def voyage(imo: int, bulge: float, latitude: float = 0.0, eastward: bool = True) -> list[dict]:
+    """445 km across the antimeridian, bulging north by so many degrees."""
+    ports = [f"West {latitude}", f"East {latitude}"]
+    rows = []
+    for hour in range(21):
+        way = hour if eastward else 20 - hour
+        stay = {"navigational_status": "Moored", "current_port": ports[way // 20]} if way % 20 == 0 else {}
+        north = latitude + bulge * math.sin(way / 20 * math.pi)
+        rows.append(position(imo, hour, north, (358 + way / 5) % 360 - 180, **stay))
+    return rows
+
+
+def test_a_detour_is_flagged_on_routes_of_any_traffic(spark, any_size):
+    rows, expected = [], {}
+    for n_voyages in (3, 4, 10):
+        for n in range(n_voyages):
+            rows += voyage(100 * n_voyages + n, -1.3 if n == 0 else 0.5 + 0.01 * n, float(n_voyages))
+            expected[100 * n_voyages + n] = ("route", n == 0)
+    rows += voyage(1, 0.5, 10.0, eastward=False) + voyage(2, 2.3, 10.0, eastward=False)
+    rows += [row for imo, bulge in ((3, 0.02), (4, -0.03), (5, 1.8)) for row in voyage(imo, bulge, 10.0 * imo)]
+    unseen = voyage(6, 0.0, 60.0)
+    rows += [unseen[0], {**unseen[-1], "latitude": None}]
+    expected |= {1: ("both_directions", False), 2: ("both_directions", True), 6: (None, None)}
+    expected |= {imo: ("great_circle", imo == 5) for imo in (3, 4, 5)}
+    scored = records(score_voyages(Timeline(history(spark, rows))))
+    assert {row["imo"]: (row["basis"], row["is_anomaly"]) for row in scored} == expected
+    assert all(180 < row["max_offset_km"] < 220 for row in scored if row["is_anomaly"])
+
+
+def test_planted_detours_are_found_with_few_false_alarms(spark):
+    rows = timed_rows(inputs.history(spark, data_folder("sf0.01")))
+    plain = records(score_voyages(Timeline(rows)))
+    judged = [row for row in plain if row["score"] is not None]
+    assert len(judged) >= 0.95 * len(plain) and sum(row["is_anomaly"] for row in judged) <= 0.08 * len(judged)
+
+    long = [row for row in judged if row["arrived_at"] - row["departed_at"] > timedelta(hours=16)]
+    chosen = list({row["imo"]: row for row in sorted(long, key=itemgetter("imo", "voyage_no"))}.values())[::4]
+    spans = table(spark, "imo bigint, departed_at timestamp, arrived_at timestamp", chosen)
+    done = hours_between("departed_at", "event_time") / hours_between("departed_at", "arrived_at")
+    # The ships circle their own track at up to 200 km, which is a detour whatever their heading.
+    reach = F.when(done.between(0, 1), 1.8 * F.sin(math.pi * done)).otherwise(0.0)
+    moved = {
+        "latitude": F.col("latitude") + reach * F.sin(2 * math.pi * done),
+        "longitude": F.col("longitude") + reach * F.cos(2 * math.pi * done) / F.cos(F.radians("latitude")),
+    }
+    planted = rows.join(spans, "imo", "left").withColumns(moved).select(*rows.columns)
+    flagged = {(row["imo"], row["voyage_no"]) for row in records(score_voyages(Timeline(planted))) if row["is_anomaly"]}
+    assert len(chosen) >= 5 and sum((row["imo"], row["voyage_no"]) in flagged for row in chosen) >= 0.8 * len(chosen)
+
+
+def test_routes_that_share_a_strait_share_its_lane(spark, any_size):
+    def passage(imo: int, side: int) -> list[dict]:
+        """Eastward across the antimeridian and never in a port. From 178.5 to 181.5 all ships are in the strait."""
+        easts = [175.03 + hour / 4 for hour in range(41)]
+        norths = [10.1 + imo / 400 + side * max(abs(east - 180) - 1.5, 0) * 0.6 for east in easts]
+        return [position(imo, hour, north, (east + 180) % 360 - 180) for hour, (north, east) in enumerate(zip(norths, easts))]
+
+    rows = [row for imo in range(10) for row in passage(imo, 1 if imo % 2 else -1)]
+    lanes = sorted(records(find_lanes(Timeline(history(spark, rows)))), key=lambda lane: lane["n_vessels"])
+    assert [(lane["n_vessels"], lane["n_passages"]) for lane in lanes] == [(5, 5)] * 4 + [(10, 10)]
+    strait = np.array(lanes[-1]["points"])
+    assert np.allclose(np.diff(strait[:, 0]), 0.25) and strait[0, 0] <= 178.5 and strait[-1, 0] >= 181.5
+    assert np.allclose(strait[:, 1], 10.11, atol=0.01) and 1 < lanes[-1]["width_km"] < 5
+
+
+def test_lanes_cover_most_of_the_distance_sailed(spark, data):
+    lanes = records(learning.shipping_lanes(spark, data))
+    sailed = f"SELECT sum(hop_km) FROM {HOPS} WHERE hop_hours <= 6 AND hop_km / hop_hours / 1.852 BETWEEN 3 AND 60"
+    covered = sum(lane["length_km"] * lane["n_passages"] for lane in lanes) / tuples(run_sql(data, sailed))[0][0]
+    assert 0.5 <= covered <= 1.1
+
+
+def test_strays_are_no_second_hull_however_the_work_is_divided(spark):
+    rows = [position(1, n / 10, *((50.0, 50.0) if n % 50 == 25 else (10 + n / 1000, 20.0))) for n in range(2000)]
+    results = []
+    for least, partitions, block in ((10**9, 8, 20_000), (20, 8, 20_000), (20, 3, 70)):
+        with configured(spark, {MIN_SLICE_ROWS: least, "spark.sql.shuffle.partitions": partitions}):
+            results.append(tuples(split_hulls(Timeline(history(spark, rows)), block)))
+    assert results[0] == results[1] == results[2]
+    assert Counter(row[-2:] for row in results[0]) == {(1, 1): 1960, (None, 1): 40}
 
 
 def test_two_hulls_on_one_number_are_told_apart(spark, any_size):

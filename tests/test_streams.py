@@ -6,6 +6,7 @@ import json
 import random
 import shutil
 import time
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -21,15 +22,17 @@ from wakeline.plans.catalog import JOBS
 from wakeline.session import BATCH_BYTES
 from wakeline.sources import stores, topics
 from wakeline.sources.tables import stream_table
-from wakeline.streaming.live import DestinationChanges, DistressAlerts, PortEvents, StatusCounts
+from wakeline.streaming.live import DestinationChanges, DistressAlerts, PortEvents, StatusCounts, TrackingSessions
 from wakeline.streaming.stages import poll_audit
 from wakeline.streaming.system import TrackingSystem
 
+REPORTS = "imo bigint, time_stamp string, destination_from_ais string, speed double, status_code int"
 SOURCES = {
     "publish_snapshots": "fleet_snapshots",
     "feed_to_fleet_map": "fleet_snapshots",
     "enrich_all_reports": "bronze_log",
     "enrich_silver_stream": "bronze_log",
+    "serve_from_silver": "bronze_log",
     "stream_latest_positions": "bronze_log",
     "stream_status_counts": "bronze_log",
     "stream_dedupe_messages": "topic_messages",
@@ -136,6 +139,55 @@ def test_many_small_late_batches_give_the_result_of_one(spark, awkward, tmp_path
     assert_same_rows(view.read(), run_sql(awkward, live_sql.DESTINATION_CHANGES))
 
 
+def report(imo: int, time: datetime, target: str = "A") -> dict:
+    return {"imo": imo, "time_stamp": time.isoformat(), "destination_from_ais": target, "speed": 5.0}
+
+
+@pytest.fixture
+def opened(monkeypatch):
+    """The folders that are read from the stores, which here fold a day as soon as it has three."""
+    folders, load = [], stores._load
+
+    def record(spark, paths, *rest):
+        folders.extend(paths)
+        return load(spark, paths, *rest)
+
+    monkeypatch.setattr(stores, "_load", record)
+    monkeypatch.setattr(stores.FoldedTable, "MOST_FOLDERS", 2)
+    return folders
+
+
+@pytest.mark.parametrize("make_view", [DestinationChanges, TrackingSessions])
+def test_a_late_batch_opens_no_more_folders_than_an_early_one(spark, tmp_path, opened, make_view):
+    batches = [[report(1, at(n), "AB"[n % 2]), report(2, at(24 * (n % 5) + n))] for n in range(10)]
+    view, whole, counts = make_view(spark, f"{tmp_path}/parts"), make_view(spark, f"{tmp_path}/whole"), []
+    for number, rows in enumerate(batches):
+        opened.clear()
+        view.take_in(table(spark, REPORTS, rows), number)
+        counts.append(len({folder for folder in opened if "2025-03-01" in folder or "day_runs" in folder}))
+    assert max(counts[6:]) <= max(counts[:6])
+    whole.take_in(table(spark, REPORTS, sum(batches, [])), 0)
+    assert_same_rows(view.read(), whole.read())
+
+
+def test_a_report_from_a_reset_clock_opens_only_its_own_days(spark, tmp_path, opened):
+    view, reset = TrackingSessions(spark, str(tmp_path)), datetime(1970, 1, 1)
+    view.take_in(table(spark, REPORTS, [report(1, reset), *(report(1, at(hour)) for hour in range(0, 200, 2))]), 0)
+    view.take_in(table(spark, REPORTS, [report(1, reset + timedelta(hours=1))]), 1)
+    assert opened and all("1970-01-01" in folder for folder in opened)
+    # This late report lies in a session that ends eight days later.
+    view.take_in(table(spark, REPORTS, [report(1, at(3))]), 2)
+    assert_same_rows(view.read().select("first_seen", "n_reports"), [(reset, 2), (at(0), 101)])
+
+
+def test_a_clicked_ship_is_served_alone(spark, awkward, tmp_path):
+    served = records(feed.serve_from_silver(spark, awkward, str(tmp_path)))
+    imo = max(served, key=lambda row: row["seq"])["imo"]
+    expected = [tuple(row.values()) for row in served if row["imo"] == imo]
+    assert_same_rows(feed.serve_from_silver(spark, awkward, str(tmp_path), imo), expected)
+    assert feed.serve_from_silver(spark, awkward, str(tmp_path), -77).isEmpty()
+
+
 def test_an_alert_is_raised_once(spark, awkward, tmp_path):
     view, reports = DistressAlerts(spark, str(tmp_path), inputs.ports(spark, awkward)), inputs.reports(spark, awkward)
     for number in (0, 0, 1):
@@ -190,3 +242,22 @@ def test_messages_in_the_shape_of_the_kafka_connector(spark):
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
     )
     assert topics.from_kafka_columns(table(spark, theirs, [])).dtypes == table(spark, schemas.MESSAGE, []).dtypes
+
+
+def test_kafka_batches_are_bounded_and_replays_are_read_once(spark):
+    topic = topics.KafkaTopic("a:1", "ships", {"startingOffsets": "latest"}, batch_messages=1000)
+    connection = {"kafka.bootstrap.servers": "a:1", "subscribe": "ships", "startingOffsets": "latest"}
+    assert topic.reader_options(streaming=True) == {**connection, "maxOffsetsPerTrigger": "1000"}
+    assert topic.reader_options(streaming=False) == {**connection, "includeHeaders": "true"}
+
+    def origin(snapshot: bytes) -> list[dict]:
+        return [{"key": "snapshot_id", "value": snapshot}, {"key": "entry_no", "value": b"2"}]
+
+    theirs = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int, "
+        "headers array<struct<key: string, value: binary>>"
+    )
+    origins = [origin(b"8"), origin(b"8"), origin(b"9"), None, None]
+    held = table(spark, theirs, [(b"7", b"{}", "ships", 0, n, at(0), 0, headers) for n, headers in enumerate(origins)])
+    expected = [(0, 8, 2), (2, 9, 2), (3, None, None), (4, None, None)]
+    assert_same_rows(topics.without_replays(held).select("msg_offset", *topics.ORIGIN), expected)

@@ -18,14 +18,22 @@ from wakeline.plans import upkeep
 from wakeline.plans.catalog import JOBS
 from wakeline.session import build_session
 from wakeline.sources import files
-from wakeline.sources.tables import stream_files
+from wakeline.sources.tables import DataFolder, stream_files
 from wakeline.sources.topics import open_topic
 from wakeline.streaming import stages
 from wakeline.streaming.system import TrackingSystem
 
+_FORMATS = ("parquet", "delta")
+# A job's parameters that name something in the data. No default suits all data, so they must be given.
+_NO_DEFAULT = {"vessel_history": ["imo"], "search_vessels": ["texts"], "forecast_port_traffic": ["first_day", "last_day"]}
+_NO_DEFAULT |= dict.fromkeys(["infer_status", "predict_arrival", "predict_next_port"], ["cutoff"])
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "enrich" and options.closest_only and options.format != "parquet":
+        parser.error("--closest-only keeps a log of changes in Parquet, and cannot be combined with --format delta")
     if options.command == "jobs":
         for name, job in JOBS.items():
             print(f"{name:28} {_summary(job)}")
@@ -68,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--snapshots", required=True, help="Parquet table of polls")
     landing.add_argument("--raw-responses", action="store_true", help="the snapshots are JSON files, one per poll")
     storage = argparse.ArgumentParser(add_help=False)
-    storage.add_argument("--format", choices=("parquet", "delta"), default="parquet", help="of bronze and silver")
+    storage.add_argument("--format", choices=_FORMATS, default="parquet", help="of bronze and silver")
     lookups = argparse.ArgumentParser(add_help=False)
     lookups.add_argument("--location-codes", required=True, help="the published .csv file, or a table made from it")
     lookups.add_argument("--ports", required=True, help="the published .json file, or a table made from it")
@@ -86,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     enrich.add_argument(
         "--closest-only", action="store_true", help="keep per batch each ship's report closest to a port"
     )
-    system = command("system", _system, landing, lookups, trigger, folder="where all tables and checkpoints go")
+    system = command("system", _system, landing, lookups, storage, trigger, folder="where all tables and checkpoints go")
     system.add_argument("--topic", help=f"{topic}; by default one in --folder")
     command("import-codes", _import_codes, source="the published .csv file", table="table to write")
     command("import-ports", _import_ports, source="the published .json file", table="table to write")
@@ -97,14 +105,16 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     """Every parameter of a job after the data folder becomes an option, typed like its default."""
     parser.set_defaults(action=_run)
     parser.add_argument("--data", required=True, help="folder with the tables")
+    parser.add_argument("--history", help="a silver table to read in place of the folder's position_history")
+    parser.add_argument("--history-format", choices=_FORMATS, default="parquet", help="of that table")
     parser.add_argument("--save", help="write the result to this new Parquet folder instead of showing its first rows")
     converters = {datetime: _utc_time, date: date.fromisoformat, int: int, float: float}
     for name, default in _job_parameters(job).items():
         several = {"nargs": "+"} if isinstance(default, tuple) else {}
-        convert = converters.get(type(default), str)
-        parser.add_argument(
-            f"--{name.replace('_', '-')}", default=default, type=convert, help="default: %(default)s", **several
-        )
+        required = name in _NO_DEFAULT.get(job.__name__, ())
+        given = {"required": True} if required else {"default": default, "help": "default: %(default)s"}
+        convert = int if name == "imo" else converters.get(type(default), str)
+        parser.add_argument(f"--{name.replace('_', '-')}", type=convert, **given, **several)
 
 
 def _job_parameters(job: Callable) -> dict[str, object]:
@@ -113,7 +123,9 @@ def _job_parameters(job: Callable) -> dict[str, object]:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = JOBS[options.job]
-    result = job(spark, options.data, **{name: getattr(options, name) for name in _job_parameters(job)})
+    elsewhere = {"position_history": options.history} if options.history else {}
+    data = DataFolder(options.data, elsewhere, options.history_format)
+    result = job(spark, data, **{name: getattr(options, name) for name in _job_parameters(job)})
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -148,9 +160,8 @@ def _enrich(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _system(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run all stages, from landed snapshots to the export for the map."""
-    system = TrackingSystem(
-        spark, options.folder, _enricher(spark, options), options.topic and open_topic(options.topic)
-    )
+    topic = options.topic and open_topic(options.topic)
+    system = TrackingSystem(spark, options.folder, _enricher(spark, options), topic, options.format)
     if options.every is None:
         system.catch_up(_snapshots(spark, options))
         print(system.map.table.current())

@@ -1,142 +1,122 @@
-"""The usual path between each pair of ports: shipping lanes, and voyages that stray from them.
+"""The usual path between each pair of ports, and voyages that stray from it.
 
 A route is measured against the great circle between its two ports. Gates stand across that line at even
 distances, and every voyage is reduced to how far left or right it passed each gate. Voyages then compare gate by
-gate, however often their ships reported, and never with each other. The two directions are separate routes, as
-they often keep to lanes of their own.
+gate, however often their ships reported, and never with each other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import along_and_across, bearing, has_position, km_between, point_at
+from wakeline.functions.geo import along_and_across, bearing, has_position, km_between
 from wakeline.functions.status import is_port_stay
 from wakeline.operators.calls import ROUTE, VOYAGE, hops_under_way, passages
 from wakeline.operators.lookup import Lookup
 from wakeline.operators.quantiles import exact_quantiles
-from wakeline.operators.spells import MAX_PAUSE_HOURS
 from wakeline.operators.timeline import Timeline, greatest_per
 from wakeline.operators.tracks import too_fast
 from wakeline.session import materialize
 
+# What a voyage is held against, from the best basis to the last resort.
+BASES = ("route", "both_directions", "great_circle")
+
 # The line between two ports is cut into this many stretches, with a gate between each two.
 _STRETCHES = 20
-# A median of fewer voyages than this is not a usual path.
-MIN_VOYAGES = 3
-# Ports closer together than this have no lane between them to speak of.
-_MIN_ROUTE_KM = 10
-# However narrow a lane is, being this far from its middle is nothing unusual.
-_MIN_LEEWAY_KM = 3.0
-_ANOMALY_SCORE = 3.0
-
-
-class RouteModel:
-    """The usual paths of a history. ``paths`` has a row per route and gate."""
-
-    def __init__(self, timeline: Timeline) -> None:
-        self.voyages = materialize(passages(timeline))
-        self.routes = materialize(_routes(timeline, self.voyages))
-        self.crossings = materialize(_gate_crossings(timeline, self.voyages, self.routes))
-        gate = [*ROUTE, "gate"]
-        quantiles = {"lower": 0.25, "middle": 0.5, "upper": 0.75}
-        busy = self.crossings.groupBy(*gate).count().where(F.col("count") >= MIN_VOYAGES).drop("count")
-        self.paths = materialize(exact_quantiles(self.crossings, gate, "across", quantiles).join(busy, gate))
-
-    def lanes(self) -> DataFrame:
-        """A centre line of [longitude, latitude] per route with a usual path, with its width and traffic.
-
-        The width is twice that of the band which holds the middle half of the voyages, averaged over the gates:
-        about four in five of the regular ones, however far the strays went. A line that crosses the antimeridian
-        runs on beyond ±180, so that a web map draws it in one piece.
-        """
-        paths = self.paths.groupBy(*ROUTE).agg(
-            F.sort_array(F.collect_list(F.struct("gate", "middle"))).alias("gates"),
-            F.avg(2 * (F.col("upper") - F.col("lower"))).alias("width_km"),
-        )
-        ends = [F.array(F.struct(F.lit(gate).alias("gate"), F.lit(0.0).alias("middle"))) for gate in (0, _STRETCHES)]
-
-        def vertex(gate: Column) -> Column:
-            return point_at(
-                F.col("start"), F.col("heading"), gate["gate"] * F.col("route_km") / _STRETCHES, gate["middle"]
-            )
+_PAIR = ["port_a", "port_b"]
+# Ports on one spot still need a line of some length for the gates to stand on.
+_MIN_LINE_KM = 0.1
+
+
+def score_voyages(
+    timeline: Timeline, min_voyages: int = 3, min_leeway_km: float = 3.0, anomaly_score: float = 3.0
+) -> DataFrame:
+    """Every voyage with how far it strayed, the ``basis`` it was held against, and whether it ``is_anomaly``.
+
+    At each gate the usual place is the median of the route's voyages if there are ``min_voyages``, else that of both
+    directions together if there are, else the great circle. The leeway is twice the median distance from the usual
+    place, which strays hardly move even among three voyages. It is at least ``min_leeway_km``, and at least what the
+    whole fleet needs on that basis for a route of this length. ``score`` is the root mean square of the offsets in
+    units of the leeway. A voyage that was seen at no gate cannot be judged, and all these columns are null.
+    """
+    timeline = timeline.narrowed("latitude", "longitude", "navigational_status", "current_port")
+    voyages = materialize(passages(timeline))
+    crossings = materialize(_gate_crossings(timeline, voyages))
+    usual = crossings
+    for name, keys in zip(BASES, ([*_PAIR, "gate", "forward"], [*_PAIR, "gate"])):
+        usual = Lookup(_usual_places(crossings, keys, min_voyages).toDF(*keys, name), keys).join(usual)
+
+    basis = F.when(F.col(BASES[0]).isNotNull(), 0).when(F.col(BASES[1]).isNotNull(), 1).otherwise(2)
+    place = F.coalesce(*BASES[:2])
+    offset = F.abs(F.col("across") - F.coalesce(place["middle"], F.lit(0.0)))
+    offsets = materialize(
+        usual.select(*VOYAGE, "line_km", basis.alias("basis"), offset.alias("offset"), place["spread"].alias("spread"))
+    )
+    shares = offsets.withColumn("share", F.col("offset") / F.col("line_km"))
+    fleet = Lookup(exact_quantiles(shares, ["basis"], "share", {"fleet_share": 0.5}), ["basis"])
+
+    leeway = F.greatest(2 * F.col("spread"), 2 * F.col("fleet_share") * F.col("line_km"), F.lit(min_leeway_km))
+    scores = fleet.join(offsets).groupBy(*VOYAGE).agg(
+        F.count("*").alias("n_gates"),
+        F.get(F.lit(list(BASES)), F.mode("basis", deterministic=True)).alias("basis"),
+        F.avg("offset").alias("mean_offset_km"),
+        F.max("offset").alias("max_offset_km"),
+        F.sqrt(F.avg(F.pow(F.col("offset") / leeway, 2))).alias("score"),
+    )
+    judged = voyages.drop("hours").join(scores, VOYAGE, "left").fillna({"n_gates": 0})
+    return judged.withColumn("is_anomaly", F.col("score") >= anomaly_score)
 
-        lanes = paths.join(self.routes, ROUTE).withColumn(
-            "line", F.transform(F.concat(ends[0], "gates", ends[1]), vertex)
-        )
-        stretches = F.transform(
-            "line", lambda point, index: F.coalesce(km_between(point, F.get("line", index + 1)), F.lit(0.0))
-        )
-        return lanes.select(
-            *ROUTE,
-            "n_voyages",
-            "n_vessels",
-            F.aggregate(stretches, F.lit(0.0), lambda total, km: total + km).alias("length_km"),
-            "width_km",
-            F.transform("line", lambda point: F.array(point["longitude"], point["latitude"])).alias("points"),
-        )
 
-    def scored_voyages(self) -> DataFrame:
-        """Every voyage with how far it strayed from the usual path; null where the route has none yet.
-
-        ``score`` is the root mean square of its offsets, each in units of the leeway at that gate: the spread of
-        the middle half of all voyages, which the strays themselves hardly move.
-        """
-        offset = F.abs(F.col("across") - F.col("middle"))
-        leeway = F.greatest(F.col("upper") - F.col("lower"), F.lit(_MIN_LEEWAY_KM))
-        scores = (
-            Lookup(self.paths, [*ROUTE, "gate"])
-            .join(self.crossings, "inner")
-            .groupBy(*VOYAGE)
-            .agg(
-                F.count("*").alias("n_gates"),
-                F.avg(offset).alias("mean_offset_km"),
-                F.max(offset).alias("max_offset_km"),
-                F.sqrt(F.avg(F.pow(offset / leeway, 2))).alias("score"),
-            )
-        )
-        return (
-            self.voyages.drop("hours")
-            .join(scores, VOYAGE, "left")
-            .fillna({"n_gates": 0})
-            .withColumn("is_anomaly", (F.col("score") >= _ANOMALY_SCORE).eqNullSafe(True))
-        )
+def _usual_places(crossings: DataFrame, keys: Sequence[str], min_voyages: int) -> DataFrame:
+    """Per group with enough voyages, the median offset and the median distance from it."""
+    busy = crossings.groupBy(*keys).count().where(F.col("count") >= min_voyages).drop("count")
+    middles = Lookup(exact_quantiles(crossings, keys, "across", {"middle": 0.5}).join(busy, keys), keys)
+    distances = middles.join(crossings, "inner").withColumn("distance", F.abs(F.col("across") - F.col("middle")))
+    spreads = exact_quantiles(distances, keys, "distance", {"spread": 0.5})
+    return middles.table.join(spreads, keys).select(*keys, F.struct("middle", "spread"))
 
 
-def _routes(timeline: Timeline, voyages: DataFrame) -> DataFrame:
-    """Per route, its traffic and the line between its ports. A port is where ships lie there most often."""
+def _lines(timeline: Timeline, voyages: DataFrame) -> DataFrame:
+    """Per route, the line between its ports, the same for both directions. A port is where ships lie most often."""
     spot = [F.round(name, 2).alias(name) for name in ("latitude", "longitude")]
     stays = timeline.rows.where(is_port_stay() & has_position()).groupBy("current_port", *spot).count()
     ports = greatest_per(stays, ["current_port"], ["count", "latitude", "longitude"])
     ports = ports.select("current_port", F.struct("latitude", "longitude"))
     return (
-        voyages.groupBy(*ROUTE)
-        .agg(F.count("*").alias("n_voyages"), F.count_distinct("imo").alias("n_vessels"))
-        .join(ports.toDF("from_port", "start"), "from_port")
-        .join(ports.toDF("to_port", "end"), "to_port")
-        .withColumns({"heading": bearing(F.col("start"), F.col("end")), "route_km": km_between("start", "end")})
-        .where((F.col("n_voyages") >= MIN_VOYAGES) & (F.col("route_km") >= _MIN_ROUTE_KM))
+        voyages.select(*ROUTE, F.least(*ROUTE).alias(_PAIR[0]), F.greatest(*ROUTE).alias(_PAIR[1]))
+        .distinct()
+        .join(ports.toDF(_PAIR[0], "start"), _PAIR[0])
+        .join(ports.toDF(_PAIR[1], "end"), _PAIR[1])
+        .select(
+            *ROUTE,
+            *_PAIR,
+            "start",
+            bearing(F.col("start"), F.col("end")).alias("heading"),
+            F.greatest(km_between("start", "end"), F.lit(_MIN_LINE_KM)).alias("line_km"),
+        )
     )
 
 
-def _gate_crossings(timeline: Timeline, voyages: DataFrame, routes: DataFrame) -> DataFrame:
-    """Per voyage and gate that it was seen to pass, how many km to the right of the line it did so."""
-    believable = ~too_fast(F.col("hop_km"), F.col("hop_hours")) & (F.col("hop_hours") <= MAX_PAUSE_HOURS)
-    hops = hops_under_way(timeline, voyages).where(believable)
+def _gate_crossings(timeline: Timeline, voyages: DataFrame) -> DataFrame:
+    """Per voyage and gate that a hop at a possible speed passed, how many km to the right of the line it did so."""
+    hops = hops_under_way(timeline, voyages).where(~too_fast(F.col("hop_km"), F.col("hop_hours")))
     hops = hops.select(
         "imo", "voyage.voyage_no", "voyage.from_port", "voyage.to_port", "previous", "latitude", "longitude"
     )
-    hops = Lookup(routes.select(*ROUTE, "start", "heading", "route_km"), ROUTE).join(hops, "inner")
+    hops = Lookup(_lines(timeline, voyages), ROUTE).join(hops, "inner")
     ends = {"tail": F.col("previous"), "head": F.struct("latitude", "longitude")}
     hops = hops.withColumns(
         {name: along_and_across(F.col("start"), F.col("heading"), end) for name, end in ends.items()}
     )
 
-    tail, head = (F.col(name)["along"] * _STRETCHES / F.col("route_km") for name in ends)
+    tail, head = (F.col(name)["along"] * _STRETCHES / F.col("line_km") for name in ends)
     first = F.greatest(F.floor(F.least(tail, head)) + 1, F.lit(1))
     last = F.least(F.floor(F.greatest(tail, head)), F.lit(_STRETCHES - 1))
     gates = hops.withColumn("gate", F.explode(F.when(first <= last, F.sequence(first, last).cast("array<int>"))))
     done = (F.col("gate") - tail) / (head - tail)
     across = (1 - done) * F.col("tail.across") + done * F.col("head.across")
-    return gates.groupBy(*VOYAGE, *ROUTE, "gate").agg(F.avg(across).alias("across"))
+    forward = (F.col("from_port") == F.col(_PAIR[0])).alias("forward")
+    return gates.groupBy(*VOYAGE, *_PAIR, "line_km", "gate", forward).agg(F.avg(across).alias("across"))

@@ -7,12 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline import schemas
 from wakeline.functions.instants import instant
-from wakeline.operators import reports, snapshots
+from wakeline.operators import fleet, reports, snapshots
 from wakeline.operators.enrichment import Rules
 from wakeline.plans import inputs
 from wakeline.session import output_folder
-from wakeline.sources.stores import publish
+from wakeline.sources.stores import open_table, publish
 from wakeline.sources.tables import stream_table
 from wakeline.sources.topics import FolderTopic
 from wakeline.streaming import stages
@@ -63,6 +64,20 @@ def enrich_all_reports(spark: SparkSession, data_dir: str, out: str | None = Non
     return job.catch_up(stream_table(spark, data_dir, "bronze_log", costly=True), f"{out}/checkpoints/silver")
 
 
+def serve_from_silver(
+    spark: SparkSession, data_dir: str, out: str | None = None, imo: int | None = None, table_format: str = "parquet"
+) -> DataFrame:
+    """Bring silver up to date with bronze, and serve each ship's marker and trail from that written table.
+
+    A ship's marker is its latest row and has ``seq`` 0; its trail follows from 1. With ``imo``, only the ship that
+    was clicked is served. Run again with the same ``out``, the job takes in only what is new and serves it too.
+    """
+    out = output_folder(spark, out, "serve")
+    job = stages.silver_enrichment(spark, f"{out}/silver", inputs.enricher(spark, data_dir), table_format)
+    job.start(stream_table(spark, data_dir, "bronze_log", costly=True), f"{out}/checkpoints/silver").awaitTermination()
+    return fleet.markers_and_trails(open_table(spark, f"{out}/silver", schemas.SILVER, table_format), imo)
+
+
 def enrich_silver_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Stream bronze into a thin silver table: per batch and ship, only the report closest to a port.
 

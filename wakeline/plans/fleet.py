@@ -11,7 +11,7 @@ from wakeline.plans import inputs
 from wakeline.session import output_folder
 from wakeline.sources.stores import publish
 
-# What the jobs that take a ship or search texts look for unless they are told otherwise.
+# Examples of a ship and of search texts. The command line has no defaults for them.
 DEFAULT_IMO = 1999997
 DEFAULT_SEARCH_TEXTS = ("star", "STAR", "É", "%", "o_2", "")
 
@@ -45,13 +45,13 @@ def marker_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.marker_clusters(inputs.history(spark, data_dir))
 
 
-def vessel_trails(spark: SparkSession, data_dir: str) -> DataFrame:
+def vessel_trails(spark: SparkSession, data_dir: str, imo: int | None = None) -> DataFrame:
     """The trail of every ship: its past positions from newest to oldest, without the spot where it is now.
 
     Every visit to that spot is left out, to within about a metre, because the ship's own marker covers it. The
-    order is by instant; rows without one come last.
+    order is by instant; rows without one come last. With ``imo``, only that ship's rows are read.
     """
-    return fleet.trails(inputs.history(spark, data_dir))
+    return fleet.trails(inputs.history(spark, data_dir), imo)
 
 
 def trail_counts(spark: SparkSession, data_dir: str) -> DataFrame:

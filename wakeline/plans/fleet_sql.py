@@ -20,6 +20,7 @@ from wakeline.plans.common_sql import (
     or_missing,
     runs,
 )
+from wakeline.plans.feed_sql import ALL_REPORTS_ENRICHED
 from wakeline.plans.fleet import DEFAULT_IMO, DEFAULT_SEARCH_TEXTS
 
 LATEST = latest_by_text("position_history")
@@ -144,3 +145,9 @@ FROM newest WHERE event_time >= now - INTERVAL 24 HOUR AND contains(navigational
     AND destination <> ''
 GROUP BY destination
 """
+
+MARKERS_AND_TRAILS = f"""
+WITH position_history AS ({ALL_REPORTS_ENRICHED})
+SELECT *, {COLOR} AS color
+FROM (({TRAILS}) UNION ALL SELECT imo, 0 AS seq, {DETAILS} FROM {LATEST} WHERE imo IS NOT NULL)
+"""

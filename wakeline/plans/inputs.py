@@ -39,5 +39,9 @@ def ports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ports")
 
 
+def sea_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sea_zones")
+
+
 def enricher(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> Enricher:
     return Enricher(location_codes(spark, data_dir), ports(spark, data_dir), rules)

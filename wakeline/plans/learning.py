@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import has_position
-from wakeline.models import arrival, behaviour, hulls, next_port, routes, status, traffic
+from wakeline.models import arrival, behaviour, hulls, lanes, next_port, routes, status, traffic
 from wakeline.operators.timeline import timed
 from wakeline.operators.tracks import as_line_features, from_line_features
 from wakeline.plans import inputs
 from wakeline.session import materialize, output_folder
 from wakeline.sources.stores import Versions, publish
 
-# Where the past ends unless a job is told otherwise.
+# Examples of where the past ends. The command line has no defaults for them.
 REPORTS_CUTOFF = datetime(2025, 3, 28, tzinfo=UTC)
 HISTORY_CUTOFF = datetime(2025, 3, 16, tzinfo=UTC)
 TRAFFIC_FIRST_DAY, TRAFFIC_LAST_DAY = date(2025, 3, 1), date(2025, 3, 18)
@@ -96,21 +96,25 @@ def cluster_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.cluster(behaviour.ship_profiles(inputs.history(spark, data_dir)))
 
 
-def route_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_anomalies(spark: SparkSession, data_dir: str, min_voyages: int = 3, anomaly_score: float = 3.0) -> DataFrame:
     """Every voyage, scored by how far it strayed from the usual path between its two ports.
 
-    Gives the mean and the greatest offset in km, and a score in units of how much ships on that route normally
-    vary; from 3 up a voyage is flagged. Routes with fewer than three voyages have no usual path and no score.
+    Gives the mean and the greatest offset in km, and a score in units of how much ships normally vary. A route with
+    too few voyages borrows those of the opposite direction, or else is held against the great circle; ``basis`` says
+    which. A voyage without a usable track has neither a score nor a verdict.
     """
-    return routes.RouteModel(inputs.timeline(spark, data_dir)).scored_voyages()
+    return routes.score_voyages(inputs.timeline(spark, data_dir), min_voyages, anomaly_score=anomaly_score)
 
 
-def shipping_lanes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Export the lanes between ports as GeoJSON centre lines with width and traffic; returns them as read back.
+def shipping_lanes(
+    spark: SparkSession, data_dir: str, out: str | None = None, step_degrees: float = 0.25, min_passages: int = 2
+) -> DataFrame:
+    """Export the shipping lanes as GeoJSON centre lines with width and traffic; returns them as read back.
 
-    One line per direction between two ports that at least three voyages sailed, through the middle of their tracks.
+    Lanes are found in the trails of all ships under way, whether or not they call at a port. Waters that several
+    routes share are one lane with all their ships, and each direction has its own.
     """
-    features = as_line_features(routes.RouteModel(inputs.timeline(spark, data_dir)).lanes())
+    features = as_line_features(lanes.find_lanes(inputs.timeline(spark, data_dir), step_degrees, min_passages))
     return from_line_features(publish(features, f"{output_folder(spark, out, 'lanes')}/lanes", file_format="json"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators import density, encounters, spells, thinning, tracks
+from wakeline.operators import density, encounters, spells, thinning, tracks, zones
 from wakeline.plans import inputs
 from wakeline.session import output_folder
 from wakeline.sources.stores import publish
@@ -101,6 +101,16 @@ def simplify_trails(spark: SparkSession, data_dir: str) -> DataFrame:
     return thinning.simplify(inputs.timeline(spark, data_dir))
 
 
+def zone_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each ship entered and left named sea areas, such as straits and protected waters.
+
+    A visit is a run of consecutive track points in a zone; only points count, not the way between them. Edges belong
+    to a zone and holes do not. Overlapping zones each get their visit, and zones with broken outlines are ignored.
+    ``left_at`` is the ship's next point, and null while it is still inside.
+    """
+    return zones.visits(inputs.timeline(spark, data_dir), inputs.sea_zones(spark, data_dir))
+
+
 def close_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of moving ships that came very close to each other, for near-miss and escort analysis.
 

@@ -49,3 +49,8 @@ LOCATION_CODE = (
     "country string, locode string, place_name string, subdivision string, function_codes string, coordinates string"
 )
 PORT = "city string, province string, country string, latitude double, longitude double"
+
+# A named sea area. A ring within another is a hole, and a ring beside another a second part.
+SEA_ZONE = (
+    "zone_id bigint, zone_name string, zone_type string, rings array<array<struct<latitude double, longitude double>>>"
+)

@@ -28,6 +28,8 @@ MIN_SLICE_ROWS = Setting("spark.wakeline.minSliceRows", 25_000)
 MAX_SLICE_ROWS = Setting("spark.wakeline.maxSliceRows", 2_000_000)
 # A lookup table that measures more than this is joined by a shuffle instead of a broadcast.
 BROADCAST_BYTES = Setting("spark.wakeline.broadcastBytes", 64 << 20)
+# If not 0, tables too small to keep all cores busy are dealt out before costly work. That sizes their folders.
+SPREAD_SMALL_TABLES = Setting("spark.wakeline.spreadSmallTables", 0)
 # How much of a backlog of files one micro-batch takes in.
 BATCH_BYTES = Setting("spark.wakeline.batchBytes", 256 << 30)
 

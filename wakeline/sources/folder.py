@@ -21,7 +21,7 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The paths below the folder that match a glob pattern, relative to the folder."""
-        found = self._storage.globStatus(self._below(pattern))
+        found = None if self.is_file() else self._storage.globStatus(self._below(pattern))
         if not found:
             return []
         # Joined inside the JVM, which takes one call instead of several per path.

@@ -8,6 +8,7 @@ leaves the table as it was, nothing is ever overwritten, and no atomic rename is
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
@@ -20,6 +21,8 @@ from wakeline.session import materialize
 from wakeline.sources.folder import Folder
 
 _DAY = "part_day"
+# This file marks a table that is replaced whole, of which only the newest commit counts.
+_VERSIONED = "_versioned"
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -70,6 +73,8 @@ class Versions(_Commits):
         """Let ``write`` fill a new folder and make that current. Only versions this object wrote are cleared away."""
         attempt = self._attempt(self.next_number())
         write(f"{self.folder.path}/commit={attempt}")
+        if not self.folder.find(_VERSIONED):
+            self.folder.touch(_VERSIONED)
         self._seal(attempt)
         self._written.append(attempt)
         if len(self._written) > self.KEPT:
@@ -150,21 +155,87 @@ class BatchTable(_Commits):
         return {day for (day,) in rows.select(self._day()).distinct().dropna().collect()}
 
     def _folders(self, batches: range | None, days: Collection[date] | None) -> list[str]:
-        sealed = {name for number, name in self.commits().items() if batches is None or number in batches}
+        return [f"{self.folder.path}/{folder}" for _, _, folder in self._listed(batches, days)]
+
+    def _listed(self, batches: range | None, days: Collection[date] | None) -> list[tuple[str, int, str]]:
+        """The day, the batch and the name of each committed folder, by day and then by batch."""
+        sealed = {name: number for number, name in self.commits().items() if batches is None or number in batches}
         if not sealed:
             return []
         if days is None:
             patterns = ["/".join(f"{level}=*" for level in self._levels)]
         else:
             patterns = [f"{_DAY}={day.isoformat()}/commit=*" for day in sorted(set(days))]
-        found = (folder for pattern in patterns for folder in self.folder.find(pattern))
-        return [f"{self.folder.path}/{folder}" for folder in found if folder.rpartition("=")[2] in sealed]
+        found = (folder.rpartition("commit=") for pattern in patterns for folder in self.folder.find(pattern))
+        return [(day, sealed[name], f"{day}commit={name}") for day, _, name in found if name in sealed]
 
     def _day(self) -> Column:
         is_date = self.schema[self._day_of].dataType == DateType()
         return F.col(self._day_of) if is_date else utc_date(self._day_of)
 
 
+class FoldedTable(BatchTable):
+    """A batch table that a stream reads back all the time, and that must not get slower to read as batches pile up.
+
+    When a day has gathered too many folders, they are folded into a snapshot that stands in for them. The batches
+    themselves stay as they are. Rows of the table ``less`` cancel equal rows, and ``condense`` may shrink a snapshot.
+    """
+
+    MOST_FOLDERS = 12
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        day_of: str | None = None,
+        less: BatchTable | None = None,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        super().__init__(spark, path, schema, day_of)
+        self._snapshots = BatchTable(spark, f"{path}/_snapshots", schema, day_of)
+        self._less, self._condense = less, condense
+        self._own_snapshots: set[int] = set()
+
+    def before(self, number: int, days: Collection[date] | None = None, fold: bool = True) -> DataFrame | None:
+        """What stood before a batch, on all days or the given ones; None if nothing was ever stored there.
+
+        Only the table's writer may ``fold``.
+        """
+        plus, minus = self._needed(number, days)
+        crowded = {day for day, folders in plus.items() if len(folders) > self.MOST_FOLDERS} if fold else set()
+        if crowded and number not in self._snapshots.commits():
+            self._snapshots.append(self._condense(self._net(plus, minus, crowded)), number)
+            self._own_snapshots.add(number)
+            self._clear_superseded(crowded, days)
+            plus, minus = self._needed(number, days)
+        return self._net(plus, minus, set(plus)) if plus else None
+
+    def _needed(self, number: int, days: Collection[date] | None) -> tuple[dict[str, list[str]], dict[str, list[str]]]:
+        """By day, the folders to add up and those to take away: the last snapshot, and the batches after it."""
+        plus, minus, since = defaultdict(list), defaultdict(list), {}
+        for day, batch, folder in self._snapshots._listed(range(number + 1), days):
+            since[day], plus[day] = batch, [f"{self._snapshots.folder.path}/{folder}"]
+        for table, folders in ((self, plus), (self._less, minus)):
+            for day, batch, folder in table._listed(range(number), days) if table else ():
+                if batch >= since.get(day, 0):
+                    folders[day].append(f"{table.folder.path}/{folder}")
+        return plus, minus
+
+    def _net(self, plus: dict[str, list[str]], minus: dict[str, list[str]], days: set[str]) -> DataFrame:
+        added, withdrawn = ([folder for day in sorted(days) for folder in side[day]] for side in (plus, minus))
+        rows = _load(self.spark, added, self.schema)
+        return rows.exceptAll(_load(self.spark, withdrawn, self.schema)) if withdrawn else rows
+
+    def _clear_superseded(self, folded: set[str], days: Collection[date] | None) -> None:
+        """Remove older snapshots that this object wrote, but for the one before the last, which may be in use."""
+        listed = self._snapshots._listed(None, days)
+        for day in folded:
+            for _, number, folder in [entry for entry in listed if entry[0] == day][:-2]:
+                if number in self._own_snapshots:
+                    self._snapshots.folder.remove(folder)
+
+
 class ChangeLog:
     """A table of results that later data may overturn, kept as the rows added and the rows withdrawn per batch.
 
@@ -172,8 +243,8 @@ class ChangeLog:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, day_of: str | None = None) -> None:
-        self.added = BatchTable(spark, f"{path}/added", schema, day_of)
         self.withdrawn = BatchTable(spark, f"{path}/withdrawn", schema, day_of)
+        self.added = FoldedTable(spark, f"{path}/added", schema, day_of, less=self.withdrawn)
 
     def revise(self, number: int, before: DataFrame | None, after: DataFrame) -> None:
         """Record that the rows ``before`` became the rows ``after``. Rows that are in both are not written."""
@@ -190,13 +261,20 @@ class ChangeLog:
         self.added.append(changes.where("_sign > 0"), number)
 
     def read(self) -> DataFrame:
-        rows = self.read_if_any(range(self.added.next_number()))
+        rows = self.added.before(self.added.next_number(), fold=False)
         return _load(self.added.spark, [], self.added.schema) if rows is None else rows
 
-    def read_if_any(self, batches: range, days: Collection[date] | None = None) -> DataFrame | None:
-        """The rows that stood after the given first batches; None if those added nothing on the given days."""
-        added, withdrawn = self.added.read_if_any(batches, days), self.withdrawn.read_if_any(batches, days)
-        return added if added is None or withdrawn is None else added.exceptAll(withdrawn)
+
+def open_table(spark: SparkSession, path: str, schema: str | StructType, table_format: str = "parquet") -> DataFrame:
+    """The given columns of the table at ``path``: plain files, the sink of a stream, or a table of this module."""
+    if table_format != "parquet":
+        return _conform(spark.read.format(table_format).load(path), _struct(schema))
+    folder = Folder(spark, path)
+    if folder.find(_VERSIONED):
+        return VersionedTable(spark, path, schema).read()
+    if folder.find("_commits"):
+        return BatchTable(spark, path, schema, _DAY if folder.find(f"{_DAY}=*") else None).read()
+    return spark.read.schema(schema).parquet(path)
 
 
 def _struct(schema: str | StructType) -> StructType:

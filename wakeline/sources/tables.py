@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline import schemas
-from wakeline.session import BATCH_BYTES
+from wakeline.session import BATCH_BYTES, SPREAD_SMALL_TABLES
 from wakeline.sources.folder import Folder
+from wakeline.sources.stores import open_table
 
 TABLES = {
     "fleet_snapshots": schemas.SNAPSHOT,
@@ -16,27 +20,43 @@ TABLES = {
     "position_history": schemas.HISTORY,
     "location_codes": schemas.LOCATION_CODE,
     "ports": schemas.PORT,
+    "sea_zones": schemas.SEA_ZONE,
 }
 
 # Between these sizes per core, a table is worth several tasks but is seldom read by several.
 _SPREAD_BYTES = range(64 << 10, 8 << 20)
 
 
+@dataclass(frozen=True)
+class DataFolder:
+    """A data folder of which some tables lie elsewhere. Every job takes one in place of the folder's path.
+
+    ``locations`` maps a table's name to where it is: for instance ``position_history`` to the silver table that the
+    system writes, or to a compacted, refreshed or backfilled one. ``table_format`` is that of those tables.
+    """
+
+    path: str
+    locations: Mapping[str, str] = field(default_factory=dict)
+    table_format: str = "parquet"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, costly: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str | DataFolder, name: str, costly: bool = False) -> DataFrame:
     """A stored table. Say ``costly`` if much work follows for every row, such as parsing it or searching ports."""
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(TABLES[name]).parquet(path)
+    path, table_format = _locate(data_dir, name)
+    rows = open_table(spark, path, TABLES[name], table_format)
     return _spread_if_small(rows, path) if costly else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, costly: bool = False) -> DataFrame:
-    """A stored table as a stream: the files it has now, then those that are added."""
-    path = table_path(data_dir, name)
-    rows = stream_files(spark, path, TABLES[name])
+def stream_table(spark: SparkSession, data_dir: str | DataFolder, name: str, costly: bool = False) -> DataFrame:
+    """A table of plain files, or the sink of a stream, as a stream: the files it has now, then those added."""
+    path, table_format = _locate(data_dir, name)
+    if Folder(spark, path).find("_commits"):
+        raise ValueError(f"{path} is written in commits, which cannot be followed as a stream.")
+    rows = stream_files(spark, path, TABLES[name], table_format)
     return _spread_if_small(rows, path) if costly else rows
 
 
@@ -53,8 +73,17 @@ def stream_files(spark: SparkSession, path: str, schema: str, table_format: str
     return reader.option("maxBytesPerTrigger", BATCH_BYTES.get(spark)).option("maxFileAge", "36500d").load(path)
 
 
+def _locate(data_dir: str | DataFolder, name: str) -> tuple[str, str]:
+    folder = DataFolder(data_dir) if isinstance(data_dir, str) else data_dir
+    if name in folder.locations:
+        return folder.locations[name], folder.table_format
+    return table_path(folder.path, name), "parquet"
+
+
 def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     """Deal the rows of a table of a few row groups out to the cores that would stand idle. Large ones stay put."""
+    if not SPREAD_SMALL_TABLES.get(rows.sparkSession):
+        return rows
     size, cores = Folder(rows.sparkSession, path).size(), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _SPREAD_BYTES.start)
     return rows.repartition(tasks) if tasks > 1 and size // tasks in _SPREAD_BYTES else rows

@@ -8,9 +8,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter
 
 from wakeline import schemas
 from wakeline.sources.tables import stream_files
@@ -55,28 +55,31 @@ class FolderTopic:
 class KafkaTopic:
     """A topic on a broker; needs the spark-sql-kafka package.
 
-    Spark publishes to Kafka at least once: a batch that is interrupted is sent again. The origin in the headers
-    tells such repeats from a ship's unchanged report. ``options`` go to the connector as they are.
+    Spark publishes to Kafka at least once: a batch that is interrupted is sent again. :meth:`read` drops such
+    repeats by the origin in their headers. A subscriber gets them, so they reach bronze and silver as equal rows,
+    like a ship's unchanged reports. ``options`` go to the connector as they are.
     """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    batch_messages: int = 50_000_000
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Everything the broker still holds."""
-        return self._from_earliest(spark.read)
+        """Everything the broker still holds, with its origin, and what was sent again only once."""
+        return without_replays(spark.read.format("kafka").options(**self.reader_options(streaming=False)).load())
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return self._from_earliest(spark.readStream)
+        return from_kafka_columns(spark.readStream.format("kafka").options(**self.reader_options(streaming=True)).load())
+
+    def reader_options(self, streaming: bool) -> dict[str, str]:
+        """A stream takes a backlog in as batches of at most ``batch_messages``."""
+        own = {"maxOffsetsPerTrigger": str(self.batch_messages)} if streaming else {"includeHeaders": "true"}
+        return {"subscribe": self.name, "startingOffsets": "earliest", **own, **self._connection}
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         return to_kafka_columns(messages).writeStream.format("kafka").options(topic=self.name, **self._connection)
 
-    def _from_earliest(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        reader = reader.format("kafka").options(subscribe=self.name, startingOffsets="earliest")
-        return from_kafka_columns(reader.options(**self._connection).load())
-
     @property
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
@@ -100,6 +103,21 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
     return records.select(*(F.col(theirs).alias(ours) for theirs, ours in _KAFKA_NAMES.items()))
 
 
+def without_replays(records: DataFrame) -> DataFrame:
+    """Records with headers as messages with their origin; of those with one origin and content, only the first."""
+
+    def header(name: str, kind: str) -> Column:
+        found = F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)
+        return found["value"].cast("string").try_cast(kind).alias(name)
+
+    columns = (F.col(theirs).alias(ours) for theirs, ours in _KAFKA_NAMES.items())
+    messages = records.select(*columns, *map(header, ORIGIN, ("bigint", "int")))
+    # A message from another producer has no origin, and is like no other.
+    alone = F.when(F.col(ORIGIN[0]).isNull(), F.struct("msg_partition", "msg_offset"))
+    same = Window.partitionBy(*ORIGIN, "msg_value", alone).orderBy("broker_time", "msg_partition", "msg_offset")
+    return messages.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").drop("_copy")
+
+
 def to_kafka_columns(messages: DataFrame) -> DataFrame:
     headers = (
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value")) for name in ORIGIN

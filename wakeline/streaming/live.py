@@ -28,7 +28,8 @@ from wakeline.operators.reports import parse_reports
 from wakeline.operators.spells import SESSION_PAUSE_HOURS, changes, merge_sessions, session_fragments
 from wakeline.operators.timeline import Timeline, greatest_per, timed
 from wakeline.session import materialize
-from wakeline.sources.stores import BatchTable, ChangeLog, VersionedTable
+from wakeline.sources.folder import Folder
+from wakeline.sources.stores import BatchTable, ChangeLog, FoldedTable, VersionedTable
 from wakeline.streaming.job import StreamJob
 from wakeline.streaming.views import AggregateView, DerivedView, MergedView, TimelineView
 
@@ -56,7 +57,7 @@ class DistinctMessages(StreamJob):
     SCHEMA = "broker_date date, msg_key string, msg_value string, digest binary"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = BatchTable(spark, path, self.SCHEMA, day_of="broker_date")
+        self.table = FoldedTable(spark, path, self.SCHEMA, day_of="broker_date")
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         return source.writeStream.foreachBatch(self.take_in)
@@ -72,8 +73,8 @@ class DistinctMessages(StreamJob):
         )
         if number > 0:
             new = materialize(new)
-            seen = self.table.read(range(number), self.table.days_of(new))
-            new = new.join(seen, ["broker_date", "digest"], "anti")
+            seen = self.table.before(number, self.table.days_of(new))
+            new = new if seen is None else new.join(seen, ["broker_date", "digest"], "anti")
         self.table.append(new, number)
 
     def read(self) -> DataFrame:
@@ -91,7 +92,8 @@ class StatusCounts(DerivedView):
 
     def __init__(self, spark: SparkSession, path: str, late_hours: float = 2) -> None:
         facts = "window_start timestamp, status_code int, imo int, n_reports bigint"
-        super().__init__(ChangeLog(spark, path, self.SCHEMA), BatchTable(spark, f"{path}/facts", facts, "window_start"))
+        by_day = FoldedTable(spark, f"{path}/facts", facts, "window_start")
+        super().__init__(ChangeLog(spark, path, self.SCHEMA), by_day)
         self.late_rows = BatchTable(spark, f"{path}/late", schemas.BRONZE)
         self._late_hours = late_hours
 
@@ -114,7 +116,7 @@ class StatusCounts(DerivedView):
 
     def context(self, new: DataFrame, number: int) -> DataFrame | None:
         window = ["window_start", "status_code"]
-        stored = self.facts.read_if_any(range(number), self.facts.days(number))
+        stored = self.facts.before(number, self.facts.days(number))
         return None if stored is None else stored.join(new.select(*window).distinct(), window, "semi")
 
     def derive(self, facts: DataFrame) -> DataFrame:
@@ -130,7 +132,7 @@ class PortTraffic(DerivedView):
 
     def __init__(self, spark: SparkSession, path: str, window_hours: int = 6) -> None:
         facts = "port string, hour timestamp, imo bigint, moored boolean, anchored boolean"
-        super().__init__(ChangeLog(spark, path, self.SCHEMA), BatchTable(spark, f"{path}/facts", facts, "hour"))
+        super().__init__(ChangeLog(spark, path, self.SCHEMA), FoldedTable(spark, f"{path}/facts", facts, "hour"))
         self._reach_hours = window_hours - 1
 
     def to_facts(self, batch: DataFrame, number: int) -> DataFrame:
@@ -144,7 +146,7 @@ class PortTraffic(DerivedView):
     def context(self, new: DataFrame, number: int) -> DataFrame | None:
         reach = self._reach_hours // 24 + 1
         days = {day + timedelta(days=step) for day in self.facts.days(number) for step in range(-reach, reach + 1)}
-        stored = self.facts.read_if_any(range(number), days)
+        stored = self.facts.before(number, days)
         if stored is None:
             return None
         nearby = new.select("port", "hour").distinct().select("port", self._hours(self._reach_hours).alias("hour"))
@@ -212,13 +214,19 @@ class DestinationChanges(TimelineView):
 
 
 class TrackingSessions(MergedView):
-    """Each ship's periods of unbroken coverage, from flat reports. A late report can join two into one."""
+    """Each ship's periods of unbroken coverage, from flat reports. A late report can join two into one.
+
+    Sessions are stored by the day they end. One that reaches a new report can only end in the same unbroken run of
+    days with reports, so a report from a clock that was reset opens just the days around it.
+    """
 
     SCHEMA = "imo bigint, first_seen timestamp, last_seen timestamp, n_reports bigint, max_speed double"
 
     def __init__(self, spark: SparkSession, path: str, max_pause_hours: int = SESSION_PAUSE_HOURS) -> None:
         super().__init__(ChangeLog(spark, path, self.SCHEMA, day_of="last_seen"))
         self._pause_hours = max_pause_hours
+        # An empty file for each day with a report. One too many, left by a batch that failed, does no harm.
+        self._calendar = Folder(spark, f"{path}/report_days")
 
     def partial_results(self, batch: DataFrame) -> DataFrame:
         return session_fragments(timed(batch), self._pause_hours)
@@ -227,8 +235,20 @@ class TrackingSessions(MergedView):
         return merge_sessions(results, self._pause_hours)
 
     def affected_days(self, new: DataFrame) -> Collection[date]:
-        earliest = new.agg(F.min(utc_date(self._reach_back()))).first()[0]
-        return [day for day in self.results.added.days() if earliest is not None and day >= earliest]
+        covered = F.sequence(*(F.unix_date(utc_date(end)) for end in ("first_seen", "last_seen")))
+        numbers = new.select(F.explode(covered)).distinct().collect()
+        new_days = {date(1970, 1, 1).toordinal() + number for (number,) in numbers}
+        known = {int(name) for name in self._calendar.find("*")}
+        for day in new_days - known:
+            self._calendar.touch(str(day))
+
+        reach, affected, reached = self._pause_hours // 24 + 1, [], None
+        for day in sorted(known):
+            is_near = any(day + step in new_days for step in range(-reach, reach + 1))
+            if is_near or (reached is not None and day - reached <= reach):
+                affected.append(day)
+                reached = day
+        return [date.fromordinal(day) for day in affected if 1 <= day <= date.max.toordinal()]
 
     def affected(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         reach = new.groupBy("imo").agg(F.min(self._reach_back()).alias("_from"))

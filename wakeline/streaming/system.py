@@ -31,14 +31,22 @@ class TrackingSystem:
     """Publisher, bronze, silver and the map's JSON export, each with a checkpoint of its own below ``folder``.
 
     The stages meet only in the topic and the tables, so any of them can be stopped and resumed without the others.
+    ``table_format`` is that of bronze and silver.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, enricher: Enricher, topic: Topic | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        enricher: Enricher,
+        topic: Topic | None = None,
+        table_format: str = "parquet",
+    ) -> None:
         self._spark, self._folder = spark, folder
         self.topic = topic or FolderTopic(f"{folder}/topic")
         self.failed_polls = poll_audit(spark, f"{folder}/failed_polls")
-        self.bronze = bronze_ingest(spark, f"{folder}/bronze")
-        self.silver = silver_enrichment(spark, f"{folder}/silver", enricher)
+        self.bronze = bronze_ingest(spark, f"{folder}/bronze", table_format)
+        self.silver = silver_enrichment(spark, f"{folder}/silver", enricher, table_format)
         export = VersionedTable(spark, f"{folder}/map", f"{schemas.SILVER}, color string, n_reports bigint", "json")
         self.map = AggregateView(export, map_markers)
 

@@ -3,7 +3,8 @@
 Reports can be days late and ships' clocks run ahead, so no watermark is safe. Without one, Spark's own state
 would grow for ever, unless it is one row per ship (:class:`AggregateView`). The other views therefore keep their
 memory in tables laid out by day. A micro-batch reads back only what lies near its own rows, works out the result
-there with and without them, and records the difference.
+there with and without them, and records the difference. Old batches are folded into snapshots, so a late batch opens
+no more folders than an early one.
 
 A batch reads only what earlier batches stored and writes under its own number, so running it again after a crash
 changes nothing.
@@ -22,7 +23,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wakeline.functions.instants import utc_date
 from wakeline.operators.lookup import Lookup
 from wakeline.session import materialize
-from wakeline.sources.stores import BatchTable, ChangeLog, VersionedTable
+from wakeline.sources.stores import ChangeLog, FoldedTable, VersionedTable
 from wakeline.streaming.job import StreamJob
 
 _SHIP_DAY = ["imo", "day"]
@@ -77,11 +78,9 @@ class MergedView(_RevisedView):
         return self.results.added.days_of(new)
 
     def take_in(self, batch: DataFrame, number: int) -> None:
-        new, before = self.merge(self.partial_results(batch)), None
-        if number > 0:
-            new = materialize(new)
-            stored = self.results.read_if_any(range(number), self.affected_days(new))
-            before = None if stored is None else materialize(self.affected(stored, new))
+        new = materialize(self.merge(self.partial_results(batch)))
+        stored = self.results.added.before(number, self.affected_days(new))
+        before = None if stored is None else materialize(self.affected(stored, new))
         self.results.revise(number, before, new if before is None else self.merge(new.unionByName(before)))
 
 
@@ -92,7 +91,7 @@ class DerivedView(_RevisedView):
     wrong with and without the batch, so they cancel.
     """
 
-    def __init__(self, results: ChangeLog, facts: BatchTable) -> None:
+    def __init__(self, results: ChangeLog, facts: FoldedTable) -> None:
         super().__init__(results)
         self.facts = facts
 
@@ -122,36 +121,45 @@ class DerivedView(_RevisedView):
 class TimelineView(DerivedView):
     """For results that compare each of a ship's rows with the one before, however long ago that was.
 
-    An index of the days on which each ship reported names, for a new row, the only days that can hold its
+    An index of the runs of days on which each ship reported names, for a new row, the only days that can hold its
     neighbours: its own, and the ship's nearest on either side. Of those days, only the span that the new rows
-    cover is worked through again; of the rest just the first and the last row matter.
+    cover is worked through again; of the rest just the first and the last row matter. The index grows with a ship's
+    silences, not with its days.
 
     Among a ship's facts at one instant, the greatest in the columns of ``state_schema`` must be the one that counts.
     """
 
     def __init__(self, spark: SparkSession, path: str, result_schema: str, state_schema: str) -> None:
-        facts = BatchTable(spark, f"{path}/facts", f"imo bigint, event_time timestamp, {state_schema}", "event_time")
+        facts = FoldedTable(spark, f"{path}/facts", f"imo bigint, event_time timestamp, {state_schema}", "event_time")
         super().__init__(ChangeLog(spark, path, result_schema), facts)
-        self._ship_days = BatchTable(spark, f"{path}/ship_days", "imo bigint, day date")
+        self._runs = FoldedTable(spark, f"{path}/day_runs", "imo bigint, first date, last date", condense=_joined_runs)
 
     def context(self, new: DataFrame, number: int) -> DataFrame | None:
         span = F.struct(F.min("event_time").alias("start"), F.max("event_time").alias("end"))
         touched = new.groupBy("imo", utc_date("event_time").alias("day")).agg(span.alias("span"))
-        known = self._ship_days.read_if_any(range(number))
-        self._ship_days.append(touched if known is None else touched.join(known, _SHIP_DAY, "anti"), number)
+        day, as_run = F.col("day"), ["imo", F.col("day").alias("first"), F.col("day").alias("last")]
+        known = self._runs.before(number)
         if known is None:
+            self._runs.append(touched.select(*as_run), number)
             return None
 
-        calendar = known.join(touched, "imo", "semi").join(touched, _SHIP_DAY, "full")
-        beside_touched = F.count("span").over(Window.partitionBy("imo").orderBy("day").rowsBetween(-1, 1)) > 0
-        needed = materialize(calendar.withColumn("needed", beside_touched).where("needed"))
-        days = [day for (day,) in needed.select("day").distinct().collect()]
-        stored = self.facts.read_if_any(range(number), days)
+        around = materialize(
+            touched.join(known, "imo", "left")
+            .groupBy(*_SHIP_DAY, "span")
+            .agg(
+                F.max(day.between(F.col("first"), F.col("last"))).eqNullSafe(True).alias("known"),
+                F.max(F.when(F.col("first") < day, F.least("last", F.date_sub(day, 1)))).alias("earlier"),
+                F.min(F.when(F.col("last") > day, F.greatest("first", F.date_add(day, 1)))).alias("later"),
+            )
+        )
+        self._runs.append(around.where(~F.col("known")).select(*as_run), number)
+        beside = around.select("imo", F.explode(F.array_compact(F.array("earlier", "later"))).alias("day"))
+        needed = around.select(*_SHIP_DAY, "span").unionByName(beside, allowMissingColumns=True)
+        needed = Lookup(needed.groupBy(*_SHIP_DAY).agg(F.max("span").alias("span")), _SHIP_DAY)
+        stored = self.facts.before(number, [day for (day,) in needed.table.select("day").distinct().collect()])
         if stored is None:
             return None
-        return self._condensed(
-            Lookup(needed, _SHIP_DAY).join(stored.withColumn("day", utc_date("event_time")), "inner")
-        )
+        return self._condensed(needed.join(stored.withColumn("day", utc_date("event_time")), "inner"))
 
     def _condensed(self, facts: DataFrame) -> DataFrame:
         """One fact per instant inside a ship's span of a day, and the two ends of each stretch outside it."""
@@ -162,3 +170,11 @@ class TimelineView(DerivedView):
             F.array(F.max_by(fact, F.struct(-F.unix_micros(time), fact)), F.max(fact)).alias("ends")
         )
         return ends.select(F.inline("ends"))
+
+
+def _joined_runs(runs: DataFrame) -> DataFrame:
+    """Each ship's runs of days, which do not overlap, with those that follow each other made one."""
+    in_order = Window.partitionBy("imo").orderBy("first")
+    follows = F.date_diff("first", F.lag("last").over(in_order)) == 1
+    numbered = runs.withColumn("opens", F.when(follows, 0).otherwise(1)).withColumn("run", F.sum("opens").over(in_order))
+    return numbered.groupBy("imo", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
