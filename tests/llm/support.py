@@ -11,7 +11,7 @@ from tests.support import data_folder, records, table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 # Names that the operators use for their own columns.
-CLASHING = ("row", "id", "node", "first", "size", "score", "copies", "identity", "copy", "key", "value", "count", "limit")
+CLASHING = "row id node first size score copies identity copy key value count limit".split()
 
 _SYLLABLES = "ka lo mi ne ru sa ti vo wen dor al es in on ur".split()
 

@@ -96,11 +96,12 @@ def test_the_risk_is_corrected_by_the_prior_and_never_negative():
 
 def test_toxic_texts_hidden_among_the_unlabelled_are_found_even_at_the_end_of_a_long_text(spark):
     chance, insults = random.Random(0), ["Dolt!", "nitwit,", "«Trottel»"]
-    rows = [(n, prose(chance, 60) + ("" if n % 8 else " " + " ".join(chance.choices(insults, k=2)))) for n in range(800)]
+    rows = [(n, " ".join([prose(chance, 60), *chance.choices(insults, k=0 if n % 8 else 2)])) for n in range(800)]
     docs = with_clashes(documents(spark, rows + odd_rows()))
     confirmed = table(spark, "doc_id bigint", zip([*range(0, 400, 8), 8, None, 5000]))
     model = ToxicityModel.fit(docs, confirmed, prior=1 / 8)
-    scores = model.classify(docs.unionByName(with_clashes(documents(spark, [(-8, prose(chance, 9000) + " DOLT dolt")]))))
+    unseen = with_clashes(documents(spark, [(-8, prose(chance, 9000) + " DOLT dolt")]))
+    scores = model.classify(docs.unionByName(unseen))
     assert scores.where("score BETWEEN 0 AND 1").count() == 811
     assert {row.doc_id for row in scores.collect() if row.predicted} == set(range(-8, 800, 8))
 

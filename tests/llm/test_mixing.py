@@ -16,7 +16,7 @@ def targets_by_resharing(sizes: dict) -> dict:
     weights, targets = {name: 1 + place % 3 for place, name in enumerate(names)}, {}
     while True:
         level = (sum(sizes.values()) - sum(targets.values())) / sum(weights[n] for n in names if n not in targets)
-        over = {name: 3 * sizes[name] for name in names if name not in targets and weights[name] * level > 3 * sizes[name]}
+        over = {n: 3 * sizes[n] for n in names if n not in targets and weights[n] * level > 3 * sizes[n]}
         if not over:
             return {name: targets.get(name, weights[name] * level) for name in names}
         targets |= over

@@ -59,7 +59,8 @@ def test_search_is_exact_with_ties_copies_and_odd_vectors(spark):
     rows += [(3000, []), (3020, [0.0] * 6), (3040, [5.0]), (3060, [1e6, -1e6, 0.5]), (-20, [1e6, -1e6, 1.5])]
     vectors = with_clashes(table(spark, VECTORS, [*rows, rows[0], *UNUSABLE, (None, [9.0]), (9020, [1e300])]))
     forest = MetricForest.build(vectors, tree_rows=200, page_rows=6)
-    assert_same_rows(forest.search(vectors.where("vec_id % 20 = 0"), 5, block_rows=50), best_by_brute_force(rows, 20, 5))
+    found = forest.search(vectors.where("vec_id % 20 = 0"), 5, block_rows=50)
+    assert_same_rows(found, best_by_brute_force(rows, 20, 5))
 
 
 def test_pages_cover_their_vectors_and_the_bounds_save_most_products(spark):

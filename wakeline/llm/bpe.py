@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -74,16 +74,17 @@ class BytePairCodec:
 
         return self._map(docs, id_col, text_of(text_col), "ids array<int>, decoded binary", both)
 
-    def _map(self, rows: DataFrame, id_col: str, value: Column, outputs: str, work) -> DataFrame:
+    def _map(self, rows: DataFrame, id_col: str, value: Column, outputs: str, work: Callable) -> DataFrame:
         tokens, pattern = self.tokens, self.pattern
         names = ["key", *(output.split()[0] for output in outputs.split(","))]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with duckdb.connect(config={"threads": 1}) as database:
+            with duckdb.connect(config={"threads": 1, "temp_directory": ""}) as database:
                 task = _Task(database, tokens.value, pattern)
                 for batch in batches:
                     for start, stop in _runs(_lengths(batch["value"]), _TEXT_BYTES_AT_ONCE):
-                        yield pa.record_batch([batch["key"][start:stop], *work(task, batch["value"][start:stop])], names)
+                        part = batch[start:stop]
+                        yield pa.record_batch([part["key"], *work(task, part["value"])], names)
 
         given = rows.select(F.col(id_col).alias("key"), value.alias("value"))
         done = given.mapInArrow(run, f"key {given.schema['key'].dataType.simpleString()}, {outputs}")

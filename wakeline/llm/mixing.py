@@ -46,7 +46,8 @@ def by_name(weights: dict[str | None, float], others: float = 0.0) -> Callable[[
 
 def in_turn(*weights: float) -> Callable[[Column, Column], Column]:
     """Weights that repeat along the sources in order of their code points, with null last."""
-    return lambda _source, place: F.get(F.lit([float(weight) for weight in weights]), (place % len(weights)).cast("int"))
+    cycle = [float(weight) for weight in weights]
+    return lambda _source, place: F.get(F.lit(cycle), (place % len(cycle)).cast("int"))
 
 
 @dataclass(frozen=True)
@@ -163,9 +164,9 @@ def _sample_sizes(classes: DataFrame, targets: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<bigint>").alias("draws"))
     served = sources.withColumn("n_sampled", F.aggregate("classes", start, serve)["draws"])
-    return served.select(
-        "source", "source_size", "target", "whole", F.inline(F.arrays_zip("classes", "n_sampled")).alias("of", "n_sampled")
-    ).select("source", "of.size_class", "source_size", "target", "whole", "n_sampled", "of.importances")
+    of_source = ["source", "source_size", "target", "whole"]
+    by_class = served.select(*of_source, F.inline(F.arrays_zip("classes", "n_sampled")).alias("of", "n_sampled"))
+    return by_class.select(*of_source, "of.size_class", "of.importances", "n_sampled")
 
 
 def _quotient() -> Column:

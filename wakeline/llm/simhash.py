@@ -1,8 +1,8 @@
 """Near-duplicate texts by SimHash (Charikar, 2002), with a table of pivot distances to rule pairs out.
 
-Every fingerprint gets its Hamming distances to a fixed set of reference fingerprints, the pivots. By the triangle
-inequality, two fingerprints differ in at least as many bits as their rows of that table differ in any coordinate.
-Pairs whose greatest difference is too large are discarded, and the survivors are verified.
+Every fingerprint gets its Hamming distances to many fixed fingerprints, the pivots. By the triangle inequality, two
+fingerprints differ in at least as many bits as their rows of that table differ in any coordinate. Pairs whose
+greatest difference is too large are discarded, and the survivors are verified.
 
 Pivots alone would still look at every pair, so Spark first brings together the fingerprints that can be close: of
 any b blocks of bits, fingerprints within d bits agree in b − d. Equal fingerprints are handled once, a crowded bucket
