@@ -57,7 +57,7 @@ def test_the_whole_system(spark, site, capsys):
 
 
 def test_jobs_read_the_silver_table_that_the_system_wrote(spark, site):
-    moved = {"imo": 7, "vesselName": "NEW", "position": {"latitude": 3, "longitude": 4, "timeStamp": "2025-03-01T00:00:00"}}
+    moved = {"imo": 7, "position": {"latitude": 3, "longitude": 4, "timeStamp": "2025-03-01T00:00:00"}}
     (site / "responses" / "fleet" / "3.json").write_text(json.dumps([moved, {"imo": 8}]))
     lookups = f"--location-codes {site}/codes.csv --ports {site}/ports.json"
     main(f"system --snapshots {site}/responses --raw-responses {lookups} --folder {site}/system".split())

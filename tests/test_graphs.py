@@ -64,7 +64,7 @@ def test_components_follow_chains_of_any_length(spark, any_size):
     assert_same_rows(connected_components(table(spark, "a bigint, b bigint", edges)), expected)
 
 
-def test_a_long_chain_in_order_and_a_hub_take_few_rounds(spark):
+def test_a_long_chain_in_order_and_a_hub_take_few_passes(spark):
     chain = spark.range(20_000).selectExpr("id AS a", "id + 1 AS b")
     hub = spark.range(30_000, 50_000).selectExpr("id AS a", "99999L AS b")
     sizes = connected_components(chain.union(hub)).groupBy("component").count()

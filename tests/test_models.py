@@ -27,12 +27,13 @@ from tests.support import (
     table,
     tuples,
 )
+from wakeline.functions.geo import bearing, has_position, point_at
 from wakeline.functions.instants import hours_between
 from wakeline.models import behaviour, traffic
 from wakeline.models.hulls import split_hulls
 from wakeline.models.lanes import find_lanes
 from wakeline.models.routes import score_voyages
-from wakeline.operators.timeline import Timeline
+from wakeline.operators.timeline import POINT, Timeline
 from wakeline.operators.timeline import timed as timed_rows
 from wakeline.plans import inputs, learning
 from wakeline.plans.common_sql import (
@@ -210,18 +211,21 @@ def test_planted_detours_are_found_with_few_false_alarms(spark):
     rows = timed_rows(inputs.history(spark, data_folder("sf0.01")))
     plain = records(score_voyages(Timeline(rows)))
     judged = [row for row in plain if row["score"] is not None]
-    assert len(judged) >= 0.95 * len(plain) and sum(row["is_anomaly"] for row in judged) <= 0.08 * len(judged)
+    assert sum(row["is_anomaly"] for row in judged) <= 0.03 * len(judged)
+    # The only voyages without a usable track are the leaps between two hulls that send one number.
+    shared = {row["imo"] for row in records(split_hulls(Timeline(rows)).where("n_hulls > 1").select("imo").distinct())}
+    assert {(row["imo"] in shared, row["is_anomaly"]) for row in plain if row["score"] is None} == {(True, None)}
 
     long = [row for row in judged if row["arrived_at"] - row["departed_at"] > timedelta(hours=16)]
     chosen = list({row["imo"]: row for row in sorted(long, key=itemgetter("imo", "voyage_no"))}.values())[::4]
     spans = table(spark, "imo bigint, departed_at timestamp, arrived_at timestamp", chosen)
     done = hours_between("departed_at", "event_time") / hours_between("departed_at", "arrived_at")
-    # The ships circle their own track at up to 200 km, which is a detour whatever their heading.
-    reach = F.when(done.between(0, 1), 1.8 * F.sin(math.pi * done)).otherwise(0.0)
-    moved = {
-        "latitude": F.col("latitude") + reach * F.sin(2 * math.pi * done),
-        "longitude": F.col("longitude") + reach * F.cos(2 * math.pi * done) / F.cos(F.radians("latitude")),
-    }
+    point = F.struct(*POINT)
+    under_way = rows.join(spans, "imo").where(done.between(0, 1) & has_position())
+    spans = under_way.groupBy(*spans.columns).agg(bearing(F.min(point), F.max(point)).alias("heading"))
+    # Each of these voyages is bent to its right, by 200 km halfway.
+    bent = point_at(point, F.col("heading"), F.lit(0.0), 200 * F.sin(math.pi * done))
+    moved = {name: F.when(done.between(0, 1) & has_position(), bent[name]).otherwise(F.col(name)) for name in POINT[1:]}
     planted = rows.join(spans, "imo", "left").withColumns(moved).select(*rows.columns)
     flagged = {(row["imo"], row["voyage_no"]) for row in records(score_voyages(Timeline(planted))) if row["is_anomaly"]}
     assert len(chosen) >= 5 and sum((row["imo"], row["voyage_no"]) in flagged for row in chosen) >= 0.8 * len(chosen)
@@ -232,7 +236,7 @@ def test_routes_that_share_a_strait_share_its_lane(spark, any_size):
         """Eastward across the antimeridian and never in a port. From 178.5 to 181.5 all ships are in the strait."""
         easts = [175.03 + hour / 4 for hour in range(41)]
         norths = [10.1 + imo / 400 + side * max(abs(east - 180) - 1.5, 0) * 0.6 for east in easts]
-        return [position(imo, hour, north, (east + 180) % 360 - 180) for hour, (north, east) in enumerate(zip(norths, easts))]
+        return [position(imo, hour, norths[hour], (east + 180) % 360 - 180) for hour, east in enumerate(easts)]
 
     rows = [row for imo in range(10) for row in passage(imo, 1 if imo % 2 else -1)]
     lanes = sorted(records(find_lanes(Timeline(history(spark, rows)))), key=lambda lane: lane["n_vessels"])

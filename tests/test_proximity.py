@@ -18,6 +18,7 @@ from wakeline.operators.encounters import close_passes
 from wakeline.operators.enrichment import Enricher, Rules, closest_approaches
 from wakeline.operators.ports import BoxIndex, RadiusIndex, k_nearest_ports
 from wakeline.operators.reports import flatten_archive
+from wakeline.plans import inputs
 
 POSITION = "latitude double, longitude double"
 
@@ -168,3 +169,8 @@ class TestEnrichmentRules:
         closest = closest_approaches(self.enricher(spark, on_globe=False).approaches(reports))
         expected = [(imo, lat, port) for imo, lat, _, _, port in self.CASES if imo not in (5, 6, 7, 12) and lat != 10.2]
         assert_same_rows(closest.select("imo", "latitude", "current_port"), expected)
+
+
+def test_texts_too_short_for_the_edits_are_refused_rather_than_dropped(spark, awkward):
+    with pytest.raises(ValueError, match="at least 7"):
+        match_names(inputs.reports(spark, awkward), inputs.location_codes(spark, awkward), max_edits=3)

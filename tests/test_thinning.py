@@ -87,7 +87,8 @@ def test_simplifying_gives_the_same_points_however_the_work_is_divided(spark):
         columns = f"{imo}L AS imo", f"{instant} AS event_time", f"{latitude} AS latitude", "id / 50000 AS longitude"
         return spark.range(n_points).selectExpr(*columns)
 
-    rows = track(1, 200_000, "id / 100000").union(track(2, 60_000, "sin(id / 9000) / 3")).union(track(3, 100, "id % 2 / 9"))
+    rows = track(1, 200_000, "id / 100000").union(track(2, 60_000, "sin(id / 9000) / 3"))
+    rows = rows.union(track(3, 100, "id % 2 / 9"))
     results = []
     for least, partitions in ((10**9, 8), (25_000, 8), (1000, 3)):
         with configured(spark, {MIN_SLICE_ROWS: least, "spark.sql.shuffle.partitions": partitions}):

@@ -45,7 +45,7 @@ def holds(rings: list[list[tuple]], latitude: float, longitude: float) -> bool:
 
 
 def zone(zone_id: int, *rings: list | None) -> dict:
-    listed = [ring and [vertex and {"longitude": vertex[0], "latitude": vertex[1]} for vertex in ring] for ring in rings]
+    listed = [ring and [xy and {"longitude": xy[0], "latitude": xy[1]} for xy in ring] for ring in rings]
     return {"zone_id": zone_id, "zone_name": f"Zone {zone_id}", "zone_type": None, "rings": listed}
 
 
@@ -88,7 +88,8 @@ def test_visits_in_realistic_tables(spark):
         rings, near = outlines(area), np.zeros(len(points), bool)
         for ring in rings:
             (west, south), (east, north) = np.min(np.array(ring, float), 0), np.max(np.array(ring, float), 0)
-            near |= (latitudes >= south) & (latitudes <= north) & ((longitudes - west + 1e-9) % 360 <= east - west + 2e-9)
+            beside = (longitudes - west + 1e-9) % 360 <= east - west + 2e-9
+            near |= beside & (latitudes >= south) & (latitudes <= north)
         inside = [n for n in np.flatnonzero(near).tolist() if holds(rings, *points[n][2:])]
         for (imo, _), run in groupby(enumerate(inside), lambda pair: (points[pair[1]][0], pair[1] - pair[0])):
             run = [n for _, n in run]

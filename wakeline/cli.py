@@ -25,8 +25,14 @@ from wakeline.streaming.system import TrackingSystem
 
 _FORMATS = ("parquet", "delta")
 # A job's parameters that name something in the data. No default suits all data, so they must be given.
-_NO_DEFAULT = {"vessel_history": ["imo"], "search_vessels": ["texts"], "forecast_port_traffic": ["first_day", "last_day"]}
-_NO_DEFAULT |= dict.fromkeys(["infer_status", "predict_arrival", "predict_next_port"], ["cutoff"])
+_NO_DEFAULT = {
+    "vessel_history": ["imo"],
+    "search_vessels": ["texts"],
+    "forecast_port_traffic": ["first_day", "last_day"],
+    "infer_status": ["cutoff"],
+    "predict_arrival": ["cutoff"],
+    "predict_next_port": ["cutoff"],
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -94,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     enrich.add_argument(
         "--closest-only", action="store_true", help="keep per batch each ship's report closest to a port"
     )
-    system = command("system", _system, landing, lookups, storage, trigger, folder="where all tables and checkpoints go")
+    system = command("system", _system, landing, lookups, storage, trigger, folder="for all tables and checkpoints")
     system.add_argument("--topic", help=f"{topic}; by default one in --folder")
     command("import-codes", _import_codes, source="the published .csv file", table="table to write")
     command("import-ports", _import_ports, source="the published .json file", table="table to write")

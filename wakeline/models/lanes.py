@@ -22,7 +22,7 @@ from wakeline.sources.scratch import stored
 
 # A gate is a meridian or a parallel, by its number, crossed in one direction.
 _GATE = ["is_meridian", "gate", "rising"]
-# Crossings are counted in bins, so many to the distance between two gates; a peak is the best within half that distance.
+# Crossings are counted in bins, so many to the step between two gates. A peak is the best bin within half a step.
 _BINS_PER_STEP = 8
 _MIN_KNOTS = 3
 # Two sections are joined if this share of the ships that go on from one, and of those that come to the other, do so.
@@ -88,9 +88,10 @@ def _crossings(timeline: Timeline, n_meridians: int) -> DataFrame:
     place, on_meridian = F.col("beside") + done * F.col("along"), F.col("is_meridian")
     place = F.when(on_meridian, place).otherwise(wrap_longitude(place))
     gate = F.when(on_meridian, F.pmod("gate", F.lit(n_meridians))).otherwise(F.col("gate"))
+    elapsed = (done * (F.col("until") - F.col("since"))).cast("long")
     return hops.withColumn("gate", F.explode(gates)).select(
         "imo",
-        F.timestamp_micros(F.col("since") + (done * (F.col("until") - F.col("since"))).cast("long")).alias("event_time"),
+        F.timestamp_micros(F.col("since") + elapsed).alias("event_time"),
         "is_meridian",
         gate.alias("gate"),
         (F.col("through") > 0).alias("rising"),
@@ -106,7 +107,8 @@ def _peaks(crossings: DataFrame) -> DataFrame:
     along, reach, place = Window.partitionBy(*_GATE).orderBy("bin"), _BINS_PER_STEP // 2, F.col("bin")
     bins = crossings.groupBy(*_GATE, "bin").count()
     bins = bins.withColumn("height", F.struct(F.sum("count").over(along.rangeBetween(-1, 1)), "count", "bin"))
-    bins = bins.withColumn("peak", F.when(F.col("height") == F.max("height").over(along.rangeBetween(-reach, reach)), place))
+    highest = F.max("height").over(along.rangeBetween(-reach, reach))
+    bins = bins.withColumn("peak", F.when(F.col("height") == highest, place))
     below = F.max("peak").over(along.rangeBetween(-_BINS_PER_STEP, 0))
     above = F.min("peak").over(along.rangeBetween(0, _BINS_PER_STEP))
     bins = bins.withColumn("peak", F.when(above - place < place - below, above).otherwise(F.coalesce(below, above)))
@@ -115,11 +117,12 @@ def _peaks(crossings: DataFrame) -> DataFrame:
 
 def _sections(crossings: DataFrame, min_passages: int) -> DataFrame:
     """The centre, width and traffic of the sections whose ships run through their gate rather than along it."""
+    east_west = F.stddev_pop("longitude") * F.cos(F.radians(F.avg("latitude")))
     sections = crossings.groupBy("section").agg(
         F.count("*").alias("n_passages"),
         F.avg("latitude").alias("latitude"),
         F.avg("longitude").alias("longitude"),
-        F.hypot(F.stddev_pop("latitude"), F.stddev_pop("longitude") * F.cos(F.radians(F.avg("latitude")))).alias("spread"),
+        F.hypot(F.stddev_pop("latitude"), east_west).alias("spread"),
         F.avg("squareness").alias("squareness"),
     )
     width = 2 * _HALF_WIDTH * KM_PER_DEGREE * F.col("spread") * F.col("squareness")

@@ -1,7 +1,7 @@
 """Graph algorithms as loops of joins and aggregations, the same for a graph of any size.
 
-Every loop runs until its result is final. What a round produces is written to the shared folder, so plans stay
-short and a lost executor costs only part of a round. A hub's edges are folded before they are shuffled, and
+Every loop runs until its result is final. What a pass produces is written to the shared folder, so plans stay
+short and a lost executor costs only part of a pass. A hub's edges are folded before they are shuffled, and
 adaptive execution splits them in the joins.
 """
 
@@ -20,27 +20,27 @@ _RANK_STEPS = 10
 def component_roots(edges: DataFrame) -> DataFrame:
     """(node, root) for the undirected edges (a, b): nodes are connected if and only if they have the same root.
 
-    In each round every node moves to whichever of itself and its neighbours hashes lowest, and the edges are
+    In each pass every node moves to whichever of itself and its neighbours hashes lowest, and the edges are
     rewritten between the nodes moved to. As the order of hashes has nothing to do with the shape of the graph, a
-    round about halves even a chain. Edges with a null end are ignored.
+    pass about halves even a chain. Edges with a null end are ignored.
     """
-    scratch, rounds = Scratch(), []
+    scratch, passes = Scratch(), []
     edges = scratch.keep(edges.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull()))
     while not edges.isEmpty():
         ends = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "other"))
         nearest = ends.groupBy("node").agg(F.min_by("other", F.xxhash64("other")).alias("other"))
         moves = scratch.keep(nearest.select("node", F.least(_hashed("node"), _hashed("other"))["name"].alias("root")))
         moved = edges.join(moves.toDF("a", "x"), "a").join(moves.toDF("b", "y"), "b").where("x != y")
-        contracted = scratch.keep(moved.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+        contracted = scratch.keep(moved.select(F.least("x", "y"), F.greatest("x", "y")).toDF("a", "b").distinct())
         scratch.drop(edges)
         edges = contracted
-        rounds.append(moves)
+        passes.append(moves)
 
-    roots = rounds.pop() if rounds else edges.toDF("node", "root")
-    for moves in reversed(rounds):
+    roots = passes.pop() if passes else edges.toDF("node", "root")
+    for moves in reversed(passes):
         followed = moves.join(roots.toDF("root", "later"), "root", "left")
         roots = followed.select("node", F.coalesce("later", "root").alias("root"))
-    return scratch.keep(roots) if rounds else roots
+    return scratch.keep(roots) if passes else roots
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """(source, node, distance, via) from each of ``sources`` over the edges (a, b, weight ≥ 0).
 
-    ``via`` is the node before ``node`` on a shortest path, and null for the source itself. Each round extends the
+    ``via`` is the node before ``node`` on a shortest path, and null for the source itself. Each pass extends the
     paths that just got shorter by one edge. A tie keeps the path that was first.
     """
     scratch = Scratch()

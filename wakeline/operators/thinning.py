@@ -155,11 +155,11 @@ def _split_until_small(points: DataFrame, most_rows: int, tolerance: float) -> D
         offsets = F.col("longitude") - x0, F.col("latitude") - y0, x1 - x0, y1 - y0
         error = _squared_error(*offsets, lambda a, b: F.least(a, F.lit(b)), lambda a, b: F.greatest(a, F.lit(b)))
         measured = points.join(large, list(_PART))
-        worst = measured.groupBy(*_PART).agg(F.max(F.struct(error.alias("error"), (-time).alias("earliness"))).alias("w"))
-        pivot = -F.col("w.earliness")
+        badness = F.struct(error.alias("error"), (-time).alias("earliness"))
+        worst, pivot = measured.groupBy(*_PART).agg(F.max(badness).alias("worst")), -F.col("worst.earliness")
         halves = F.array(F.when(time <= pivot, F.col("_part")), F.when(time >= pivot, pivot))
         is_end = (point == F.col("start")) | (point == F.col("end"))
-        goes_to = F.when(F.col("w.error") > tolerance * tolerance, halves).when(is_end, F.array("_part"))
+        goes_to = F.when(F.col("worst.error") > tolerance * tolerance, halves).when(is_end, F.array("_part"))
         points = measured.join(stored(worst), list(_PART)).select(
             "imo", F.explode(F.array_compact(goes_to)).alias("_part"), *POINT
         )

@@ -77,14 +77,14 @@ def visits(timeline: Timeline, zones: DataFrame) -> DataFrame:
     points = slicing.with_next(points, "after", F.struct("event_time", "zone_ids"))
     inside = slicing.with_row_number(points, "point_no").withColumn("zone_id", F.explode("zone_ids"))
 
-    opens, closes = (~F.array_contains(f"{side}.zone_ids", F.col("zone_id")).eqNullSafe(True) for side in ("before", "after"))
-    ends = stored(
-        inside.where(opens | closes).select(
-            "imo", "zone_id", "event_time", "point_no", F.col("after.event_time").alias("left_at"), opens.alias("opens"), closes.alias("closes")
-        )
-    )
-    by_zone = Slicing.plan(ends, ["imo", "zone_id"], ["event_time"])
-    runs = by_zone.with_last_known(ends, "entry", F.when(F.col("opens"), F.struct("event_time", "point_no"))).where("closes")
+    def outside(neighbour: str) -> Column:
+        return ~F.array_contains(f"{neighbour}.zone_ids", F.col("zone_id")).eqNullSafe(True)
+
+    ends = inside.withColumns({"opens": outside("before"), "closes": outside("after")}).where("opens OR closes")
+    left_at = F.col("after.event_time").alias("left_at")
+    ends = stored(ends.select("imo", "zone_id", "event_time", "point_no", "opens", "closes", left_at))
+    entry = F.when(F.col("opens"), F.struct("event_time", "point_no"))
+    runs = Slicing.plan(ends, ["imo", "zone_id"], ["event_time"]).with_last_known(ends, "entry", entry).where("closes")
     return Lookup(zones.select("zone_id", "zone_name", "zone_type"), ["zone_id"]).join(runs).select(
         "imo",
         "zone_id",

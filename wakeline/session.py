@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -41,6 +43,8 @@ def build_session(name: str = "wakeline", master: str | None = None, **settings:
         "spark.sql.session.timeZone": "UTC",
         # Lets Spark clear away intermediate results that nothing refers to any more, as streams need.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Loops and micro-batches run the same plans again and again; by default only 100 stay compiled.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the Python line of every expression takes longer than building it.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -55,14 +59,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on storage that every executor can reach.
 
-    It lies below ``spark.checkpoint.dir``. Only a local session may leave that unset; it gets a temporary folder.
+    It lies below ``spark.checkpoint.dir``. Only a local session may leave that unset; it gets a temporary folder,
+    which goes when the program ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_DIR, None)
         if folder is None and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="wakeline-"))
+        if folder is None:
+            folder = tempfile.mkdtemp(prefix="wakeline-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

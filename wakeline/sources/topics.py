@@ -70,7 +70,8 @@ class KafkaTopic:
         return without_replays(spark.read.format("kafka").options(**self.reader_options(streaming=False)).load())
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_columns(spark.readStream.format("kafka").options(**self.reader_options(streaming=True)).load())
+        reader = spark.readStream.format("kafka").options(**self.reader_options(streaming=True))
+        return from_kafka_columns(reader.load())
 
     def reader_options(self, streaming: bool) -> dict[str, str]:
         """A stream takes a backlog in as batches of at most ``batch_messages``."""

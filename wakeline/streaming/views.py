@@ -176,5 +176,5 @@ def _joined_runs(runs: DataFrame) -> DataFrame:
     """Each ship's runs of days, which do not overlap, with those that follow each other made one."""
     in_order = Window.partitionBy("imo").orderBy("first")
     follows = F.date_diff("first", F.lag("last").over(in_order)) == 1
-    numbered = runs.withColumn("opens", F.when(follows, 0).otherwise(1)).withColumn("run", F.sum("opens").over(in_order))
+    numbered = runs.withColumn("run", F.sum(F.when(follows, 0).otherwise(1)).over(in_order))
     return numbered.groupBy("imo", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
