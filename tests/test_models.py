@@ -216,8 +216,11 @@ def test_planted_detours_are_found_with_few_false_alarms(spark):
     shared = {row["imo"] for row in records(split_hulls(Timeline(rows)).where("n_hulls > 1").select("imo").distinct())}
     assert {(row["imo"] in shared, row["is_anomaly"]) for row in plain if row["score"] is None} == {(True, None)}
 
-    long = [row for row in judged if row["arrived_at"] - row["departed_at"] > timedelta(hours=16)]
-    chosen = list({row["imo"]: row for row in sorted(long, key=itemgetter("imo", "voyage_no"))}.values())[::4]
+    # One voyage per ship and route, with a usual path to stray from and the time to do so at a possible speed.
+    chosen = [row for row in judged if row["arrived_at"] - row["departed_at"] > timedelta(hours=10)]
+    chosen = sorted((row for row in chosen if row["basis"] == "route"), key=itemgetter("imo", "voyage_no"))[::-1]
+    for key in (itemgetter("imo"), itemgetter("from_port", "to_port")):
+        chosen = list({key(row): row for row in chosen}.values())
     spans = table(spark, "imo bigint, departed_at timestamp, arrived_at timestamp", chosen)
     done = hours_between("departed_at", "event_time") / hours_between("departed_at", "arrived_at")
     point = F.struct(*POINT)
@@ -228,7 +231,8 @@ def test_planted_detours_are_found_with_few_false_alarms(spark):
     moved = {name: F.when(done.between(0, 1) & has_position(), bent[name]).otherwise(F.col(name)) for name in POINT[1:]}
     planted = rows.join(spans, "imo", "left").withColumns(moved).select(*rows.columns)
     flagged = {(row["imo"], row["voyage_no"]) for row in records(score_voyages(Timeline(planted))) if row["is_anomaly"]}
-    assert len(chosen) >= 5 and sum((row["imo"], row["voyage_no"]) in flagged for row in chosen) >= 0.8 * len(chosen)
+    assert len(chosen) >= 5 and {(row["imo"], row["voyage_no"]) for row in chosen} <= flagged
+    assert len(flagged) - len(chosen) <= 0.03 * len(judged)
 
 
 def test_routes_that_share_a_strait_share_its_lane(spark, any_size):

@@ -39,8 +39,9 @@ def score_voyages(
     At each gate the usual place is the median of the route's voyages if there are ``min_voyages``, else that of both
     directions together if there are, else the great circle. The leeway is twice the median distance from the usual
     place, which strays hardly move even among three voyages. It is at least ``min_leeway_km``, and at least what the
-    whole fleet needs on that basis for a route of this length. ``score`` is the root mean square of the offsets in
-    units of the leeway. A voyage that was seen at no gate cannot be judged, and all these columns are null.
+    whole fleet needs on a route of this length, which is far more where a route has no usual path of its own.
+    ``score`` is the root mean square of the offsets in units of the leeway. A voyage that was seen at no gate cannot
+    be judged, and all these columns are null.
     """
     timeline = timeline.narrowed("latitude", "longitude", "navigational_status", "current_port")
     voyages = materialize(passages(timeline))
@@ -55,8 +56,8 @@ def score_voyages(
     offsets = materialize(
         usual.select(*VOYAGE, "line_km", basis.alias("basis"), offset.alias("offset"), place["spread"].alias("spread"))
     )
-    shares = offsets.withColumn("share", F.col("offset") / F.col("line_km"))
-    fleet = Lookup(exact_quantiles(shares, ["basis"], "share", {"fleet_share": 0.5}), ["basis"])
+    offsets = offsets.withColumns({"own_path": F.col("basis") == 0, "share": F.col("offset") / F.col("line_km")})
+    fleet = Lookup(exact_quantiles(offsets, ["own_path"], "share", {"fleet_share": 0.5}), ["own_path"])
 
     leeway = F.greatest(2 * F.col("spread"), 2 * F.col("fleet_share") * F.col("line_km"), F.lit(min_leeway_km))
     scores = fleet.join(offsets).groupBy(*VOYAGE).agg(
