@@ -86,10 +86,13 @@ class SimHash:
         # The hash of the text tells apart rows that share an id.
         identity = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text).alias("hash"))
         marked = scratch.keep(docs.select(identity.alias("identity"), self.fingerprint(text).alias("node")))
-        leaders = self._leaders(marked, F.col("identity"), scratch).select(F.col("first").alias("identity")).distinct()
-        rows = packed(docs, identity=identity)
-        copy = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64(F.to_json(ROW))))
-        return unpacked(rows.withColumn("copy", copy).where("copy = 1").join(leaders, "identity", "semi"))
+        leaders = self._leaders(marked, F.col("identity"), scratch)
+        # Plain keys that are never null let the window and the join share the one shuffle of the texts.
+        key = ["name", "hash"]
+        leaders = leaders.select(F.xxhash64("first.id").alias("name"), "first.hash").distinct()
+        rows = packed(docs, name=F.xxhash64(doc_id), hash=F.xxhash64(text))
+        copy = F.row_number().over(Window.partitionBy(*key).orderBy(F.xxhash64(F.to_json(ROW))))
+        return unpacked(rows.withColumn("copy", copy).where("copy = 1").join(leaders, key, "semi"))
 
     def links(self, nodes: DataFrame) -> DataFrame:
         """Edges (a, b) that connect the distinct fingerprints ``node`` just as all pairs within the distance do."""
