@@ -39,17 +39,14 @@ class Load:
         """Count the keys in one scan. Each heavy key stands for over a slice of rows, so there are few of them."""
         spark = rows.sparkSession
         least, most = MIN_SLICE_ROWS.get(spark), MAX_SLICE_ROWS.get(spark)
-        counts = rows.groupBy(key_hash.alias("_key")).count()
-        # Keys that cannot be heavy matter only for the total, and are merged into one row without a key.
-        large = materialize(
-            counts.groupBy(F.when(F.col("count") > min(least, most), F.col("_key")).alias("_key")).agg(
-                F.sum("count").alias("count")
-            )
-        )
-        total, candidates = large.agg(F.sum("count"), F.count("_key")).first()
-        slice_rows = min(most, max(least, (total or 0) // (_SLICES_PER_PARTITION * shuffle_partitions(spark))))
-        heavy = large.where(F.col("_key").isNotNull() & (F.col("count") > slice_rows))
-        return cls(slice_rows, dict(sorted(heavy.collect())) if candidates else {})
+        most_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
+        counts, count = rows.groupBy(key_hash.alias("_key")).count(), F.col("count")
+        # No more than most_slices keys can each exceed a most_slices-th of all rows. The branches share one shuffle.
+        largest = counts.where(count > least).orderBy(count.desc()).limit(most_slices)
+        total = counts.agg(F.lit(None).cast("long"), F.coalesce(F.sum(count), F.lit(0)))
+        found = dict(largest.union(counts.where(count > most)).union(total).collect())
+        slice_rows = min(most, max(least, found.pop(None) // most_slices))
+        return cls(slice_rows, {key: found[key] for key in sorted(found) if found[key] > slice_rows})
 
 
 @dataclass(frozen=True)

@@ -229,21 +229,18 @@ class TrackingSessions(MergedView):
         self._calendar = Folder(spark, f"{path}/report_days")
 
     def partial_results(self, batch: DataFrame) -> DataFrame:
-        return session_fragments(timed(batch), self._pause_hours)
+        fragments = materialize(session_fragments(timed(batch), self._pause_hours))
+        for day in self._days_covered(fragments) - self._report_days():
+            self._calendar.touch(str(day))
+        return fragments
 
     def merge(self, results: DataFrame) -> DataFrame:
         return merge_sessions(results, self._pause_hours)
 
     def affected_days(self, new: DataFrame) -> Collection[date]:
-        covered = F.sequence(*(F.unix_date(utc_date(end)) for end in ("first_seen", "last_seen")))
-        numbers = new.select(F.explode(covered)).distinct().collect()
-        new_days = {date(1970, 1, 1).toordinal() + number for (number,) in numbers}
-        known = {int(name) for name in self._calendar.find("*")}
-        for day in new_days - known:
-            self._calendar.touch(str(day))
-
-        reach, affected, reached = self._pause_hours // 24 + 1, [], None
-        for day in sorted(known):
+        new_days, reach = self._days_covered(new), self._pause_hours // 24 + 1
+        affected, reached = [], None
+        for day in sorted(self._report_days()):
             is_near = any(day + step in new_days for step in range(-reach, reach + 1))
             if is_near or (reached is not None and day - reached <= reach):
                 affected.append(day)
@@ -254,6 +251,16 @@ class TrackingSessions(MergedView):
         reach = new.groupBy("imo").agg(F.min(self._reach_back()).alias("_from"))
         return stored.join(reach, "imo").where(F.col("last_seen") >= F.col("_from")).drop("_from")
 
+    def _report_days(self) -> set[int]:
+        return {int(name) for name in self._calendar.find("*")}
+
+    @staticmethod
+    def _days_covered(sessions: DataFrame) -> set[int]:
+        """As ordinals. The answer is bounded by the calendar."""
+        covered = F.sequence(*(F.unix_date(utc_date(end)) for end in ("first_seen", "last_seen")))
+        since_1970 = sessions.select(F.explode(covered)).distinct().collect()
+        return {date(1970, 1, 1).toordinal() + day for (day,) in since_1970}
+
     def _reach_back(self) -> Column:
         return shifted("first_seen", -self._pause_hours * HOUR)
 
