@@ -109,7 +109,9 @@ class SimHash:
             "node", "bucket", F.pmod(F.xxhash64("node"), tiles).alias("own"), F.explode(F.sequence(F.lit(0), tiles - 1))
         )
         meeting = F.xxhash64("bucket", F.least("own", "col"), F.greatest("own", "col"))
-        n_tasks = max(shuffle_partitions(nodes.sparkSession) * 4, math.ceil(count * len(masks) / _ROWS_PER_TASK))
+        repeated = crowded.table.agg(F.sum(F.col("tiles") * F.col("tiles"))).first()[0] or 0
+        n_rows = count * len(masks) + repeated * self.tile_rows
+        n_tasks = max(shuffle_partitions(nodes.sparkSession) * 4, math.ceil(n_rows / _ROWS_PER_TASK))
         dealt = tiled.select(
             "node",
             meeting.alias("meeting"),
