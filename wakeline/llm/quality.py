@@ -135,8 +135,10 @@ class QualityFilter:
         strengths = stored(docs.select(F.col(id_col).alias("id"), ranker.strength(text_of(text_col)).alias("strength")))
         values, counts = _columns(strengths.groupBy("strength").count(), 2)
         if reject_share is None:
-            labelled = strengths.join(labels, "id").groupBy("strength", "label").count() if labels else None
-            reject_share = _poor_share(values, counts, *_columns(labelled, 3)) if labels else 0.0
+            if labels is None:
+                raise ValueError("Give a share to reject, or labels to estimate it from.")
+            labelled = strengths.join(labels, "id").groupBy("strength", "label").count()
+            reject_share = _poor_share(values, counts, *_columns(labelled, 3))
         below = np.concatenate([[0], np.cumsum(counts)])
         cut = int(np.abs(below - reject_share * below[-1]).argmin())
         edges = np.concatenate([values[:1] - 1, values, values[-1:] + 1]) if len(values) else np.zeros(2)
