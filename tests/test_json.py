@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -115,6 +116,18 @@ def test_messages_carry_their_object_unchanged(spark):
         assert repr(json.loads(row["msg_value"])) == repr(entries[row["entry_no"] - 1])
 
 
+def test_numbers_that_no_double_holds_keep_their_value(spark):
+    numbers = ["1e999", "-1E-999", "0.1234567890123456789012", "9007199254740993.0", "-2.5e+3", "0.123456789012345"]
+    others = '"n1": "n2", "s": "s\\"n3\\" 1e5 \\\\", "": [true, false, null, -0.0, 5.0, 5]'
+    entries = [f'{{"imo": 7, "x": {{"y": [{number}]}}, {others}}}' for number in numbers] + ['{"imo": 1e999}']
+    bodies = [f'[1e5, "n1", null, {entry}]' for entry in entries] + ['[{"imo": 7, 1e5: 1}]', '[{"imo": 7, "x": 1e5e}]']
+    polls = table(spark, schemas.SNAPSHOT, [(number, 1, at(0), 200, body) for number, body in enumerate(bodies)])
+    messages = records(snapshots.to_messages(polls).orderBy("snapshot_id"))
+    assert [(row["snapshot_id"], row["entry_no"]) for row in messages] == [(n, 4) for n in range(len(entries))]
+    for row, entry in zip(messages, entries):
+        assert repr(json.loads(row["msg_value"], parse_float=Decimal)) == repr(json.loads(entry, parse_float=Decimal))
+
+
 def test_the_batch_steps_agree_with_each_other(spark):
     data = data_folder("sf0.001")
     entries = {

@@ -19,7 +19,9 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MARKER = "wakeline_end_of_text"
 _IN_STRING = r'(?:[^"\\]++|\\.)*+'
 _STRING = f'"{_IN_STRING}"'
-_STRING_TAG = "s"
+_STRING_TAG, _NUMBER_TAG = "s", "n"
+# All that stands between the last match and the next number outside a string, and that number.
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)([\d.eE+-]++)'
 
 
 def is_object(text: ColumnOrName) -> Column:
@@ -58,14 +60,22 @@ def parse_array(text: ColumnOrName) -> Column:
 
 
 def parse_objects(text: ColumnOrName) -> Column:
-    """Like :func:`parse_array`, but with null in the place of every element that is not an object."""
+    """Like :func:`parse_array`, but with null in the place of every element that is not an object.
+
+    Every number keeps its value, even one that no double can hold.
+    """
     text = column(text)
-    # A string element that begins with a brace reads like an object. Only then is a second, tagged reading needed.
-    ambiguous = text.rlike(r'"(?:\{|\\u007[bB])')
-    tagged = F.when(ambiguous, parse_array(tag_strings(text))).otherwise(F.array())
-    return F.zip_with(
-        parse_array(text), tagged, lambda plain, sure: F.when(F.coalesce(sure, plain).startswith("{"), plain)
-    )
+    # A string element that begins with a brace reads like an object, and a number with an exponent or over 15 digits
+    # may not survive as a double. Only then is a second reading needed, in which all values are tagged strings.
+    doubtful = text.rlike(r'"(?:\{|\\u007[bB])|\d(?:[eE][-+\d]|[\d.]{16})')
+    quoted = F.regexp_replace(tag_strings(text), _NEXT_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+    tagged = F.when(doubtful, parse_array(quoted)).otherwise(F.array())
+
+    def element(plain: Column, sure: Column) -> Column:
+        exact = F.regexp_replace(sure, f'"{_NUMBER_TAG}([^"]++)"|("){_STRING_TAG}({_IN_STRING}")', "$1$2$3")
+        return F.when(F.coalesce(sure, plain).startswith("{"), F.coalesce(exact, plain))
+
+    return F.zip_with(parse_array(text), tagged, element)
 
 
 def tag_strings(text: ColumnOrName) -> Column:
@@ -101,7 +111,7 @@ def tagged_type(value: Column) -> Column:
 def shape(text: ColumnOrName) -> Column:
     """A well-formed JSON text with its string values emptied and its numbers set to 0. Keys and types remain."""
     no_strings = F.regexp_replace(text, rf'({_STRING}\s*+:)|("){_IN_STRING}"', "$1$2$2")
-    return F.regexp_replace(no_strings, rf'\G((?:[^"\d-]++|{_STRING})*+)[\d.eE+-]++', "$10")
+    return F.regexp_replace(no_strings, _NEXT_NUMBER, "$10")
 
 
 def members(text: Column) -> Column:

@@ -30,8 +30,10 @@ def snapshot_entries(snapshots: DataFrame) -> DataFrame:
 def identified_entries(entries: DataFrame) -> DataFrame:
     """The entries whose imo is a non-empty string or a number other than 0, with that imo as text."""
     imo, kind = F.col("_imo"), tagged_type(F.col("_imo"))
-    is_number = (kind == "number") & (imo.try_cast("double") != 0)
-    text = F.when(kind == "string", non_empty(untagged(imo))).when(is_number, imo)
+    # A number beyond the range of doubles reads as Infinity in quotes.
+    number = F.btrim(imo, F.lit('"'))
+    is_number = (kind == "number") & (number.try_cast("double") != 0)
+    text = F.when(kind == "string", non_empty(untagged(imo))).when(is_number, number)
     keyed = entries.select("*", once(_tagged_imo(F.col("report"))).alias("_imo")).withColumn("imo_text", text)
     return keyed.where(F.col("imo_text").isNotNull()).drop("_imo")
 
