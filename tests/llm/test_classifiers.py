@@ -106,6 +106,19 @@ def test_toxic_texts_hidden_among_the_unlabelled_are_found_even_at_the_end_of_a_
     assert {row.doc_id for row in scores.collect() if row.predicted} == set(range(-8, 800, 8))
 
 
+def test_a_stem_with_changing_endings_is_learned_from_four_confirmed_texts(spark):
+    chance, endings = random.Random(0), "a e o en er es ung isch lich heit".split()
+
+    def insults(n: int) -> list[str]:
+        if n % 8:
+            return []
+        return ["Dolt", "nitwit"] if n % 80 else ["trottel" + ending for ending in chance.sample(endings, 3)]
+
+    docs = documents(spark, [(n, " ".join([prose(chance, 60), *insults(n)])) for n in range(800)])
+    model = ToxicityModel.fit(docs, table(spark, "doc_id bigint", zip(range(0, 320, 8))), prior=1 / 8)
+    assert {row.doc_id for row in model.classify(docs).collect() if row.predicted} == set(range(0, 800, 8))
+
+
 def test_without_confirmed_texts_everything_scores_the_prior(spark):
     nothing = table(spark, "doc_id bigint", [])
     for docs in (documents(spark, odd_rows()), documents(spark, [])):

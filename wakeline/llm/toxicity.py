@@ -28,8 +28,11 @@ from wakeline.sources.scratch import stored
 _PREFIXES = (3, 4, 5, 6, 7, None)
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _SEPARATORS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-_LEAST_CONFIRMED = 3
-_LEAST_EVIDENCE = 6.0
+# A feature needs this many confirmed texts, this log-likelihood ratio, and this estimated share of toxic uses.
+_LEAST_CONFIRMED, _LEAST_EVIDENCE, _LEAST_TOXIC_SHARE = 3, 4.0, 1 / 3
+# Of the different words in one text that begin alike, this many count as evidence for that beginning.
+_MOST_FORMS = 3
+_PENALTY = 0.05
 
 
 @dataclass(frozen=True)
@@ -156,28 +159,37 @@ def _prefixes(words: pa.Array) -> Iterator[pa.Array]:
 
 
 def _telling_features(texts: DataFrame, n_confirmed: int, n_unlabelled: int, prior: float, most: int) -> list[str]:
-    """The features whose texts are mostly toxic by estimate, in the order of the evidence for that."""
+    """The features that are used far more in confirmed texts than in others, in the order of the evidence for that.
+
+    A stem that takes many endings is used once per form, so a few texts can show it; a repeated word is one use.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, part in _parts(batch["text"]):
                 text, word, words = _words(part)
-                for prefixes in _prefixes(words):
+                distinct = words.dictionary_encode()
+                word = distinct.indices.to_numpy().astype(np.int64)[word]
+                word, text = np.divmod(np.unique(word * len(part) + text), len(part))
+                for prefixes in _prefixes(distinct.dictionary):
                     coded = prefixes.dictionary_encode()
                     feature = coded.indices.fill_null(-1).to_numpy().astype(np.int64)[word]
-                    feature, holder = np.divmod(np.unique((feature * len(part) + text)[feature >= 0]), len(part))
-                    roles = [batch[role].to_numpy()[start + holder] for role in ("confirmed", "unlabelled")]
-                    totals = [np.bincount(feature, role, len(coded.dictionary)).astype(np.int64) for role in roles]
-                    yield pa.record_batch([coded.dictionary, *totals], ["feature", "confirmed", "unlabelled"])
+                    cells, forms = np.unique((feature * len(part) + text)[feature >= 0], return_counts=True)
+                    (feature, holder), uses = np.divmod(cells, len(part)), np.minimum(forms, _MOST_FORMS)
+                    sure, other = (batch[role].to_numpy()[start + holder] for role in ("confirmed", "unlabelled"))
+                    totals = (np.bincount(feature, n, len(coded.dictionary)) for n in (sure, sure * uses, other * uses))
+                    columns = [coded.dictionary, *(total.astype(np.int64) for total in totals)]
+                    yield pa.record_batch(columns, ["feature", "holders", "seen", "around"])
 
     given = texts.select(F.col("text").cast("binary"), "confirmed", "unlabelled")
-    counts = given.mapInArrow(count, "feature string, confirmed bigint, unlabelled bigint").groupBy("feature")
-    counts = counts.agg(F.sum("confirmed").alias("seen"), F.sum("unlabelled").alias("around"))
-    # How many confirmed texts would have the feature by chance, and the log-likelihood ratio against that.
+    counts = given.mapInArrow(count, "feature string, holders bigint, seen bigint, around bigint").groupBy("feature")
+    counts = counts.agg(*(F.sum(name).alias(name) for name in ("holders", "seen", "around")))
+    # How often confirmed texts would use the feature by chance, and the log-likelihood ratio against that.
     seen, by_chance = F.col("seen"), (F.col("around") + 1) * n_confirmed / (n_unlabelled + 1)
     evidence = seen * F.log(seen / by_chance) - seen + by_chance
-    telling = counts.where((seen >= _LEAST_CONFIRMED) & (seen > by_chance) & (prior * seen / by_chance >= 0.5))
-    best = telling.where(evidence >= _LEAST_EVIDENCE).orderBy(F.desc(F.round(evidence, 6)), "feature").limit(most)
+    frequent = counts.where((F.col("holders") >= _LEAST_CONFIRMED) & (seen > by_chance))
+    telling = frequent.where((prior * seen / by_chance >= _LEAST_TOXIC_SHARE) & (evidence >= _LEAST_EVIDENCE))
+    best = telling.orderBy(F.desc(F.round(evidence, 6)), "feature").limit(most)
     return [feature for (feature,) in best.select("feature").collect()]
 
 
@@ -219,14 +231,18 @@ def non_negative_risk(
 def _train(
     examples: tuple[_Design, np.ndarray, np.ndarray], n_features: int, prior: float, steps: int = 600
 ) -> np.ndarray:
-    """Adam on the whole sample. A feature can only count against a text, and has to earn its weight."""
+    """Adam on the whole sample.
+
+    A feature can only count against a text. Weights are penalised by their square, so that one which many texts
+    share is preferred to a great weight on a word that happens to be in a few.
+    """
     design, confirmed, unlabelled = examples
     weights = np.append(np.zeros(n_features), np.log(prior / (1 - prior)))
-    penalty = np.append(np.full(n_features, 0.02 * prior / confirmed.sum()), 0.0)
+    penalty = np.append(np.full(n_features, _PENALTY * prior / confirmed.sum()), 0.0)
     mean, square = np.zeros(len(weights)), np.zeros(len(weights))
     for step in range(1, steps + 1):
         _, of_margins = non_negative_risk(design.margins(weights), confirmed, unlabelled, prior)
-        slope = design.slopes(of_margins, n_features) + penalty
+        slope = design.slopes(of_margins, n_features) + penalty * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         weights -= 0.05 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-12)
         weights[:n_features] = np.maximum(weights[:n_features], 0)
