@@ -6,7 +6,7 @@ import math
 import random
 import shutil
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import UTC, date, timedelta
 from operator import itemgetter
 from statistics import fmean, median
 
@@ -101,6 +101,15 @@ def test_arrival_beats_the_median(spark, data):
     assert predicted.min() >= 0 and np.abs(actual - predicted).mean() <= 0.6 * np.abs(actual - usual).mean()
 
 
+def test_arrival_also_beats_the_median_on_an_earlier_period(spark, tmp_path):
+    earlier = f"SELECT * EXCLUDE (event_time) FROM {TIMED_HISTORY} WHERE event_time < '2025-03-16'"
+    data, cutoff = altered(data_folder("sf0.01"), tmp_path, "position_history", earlier), at(24 * 10)
+    usual = median(c["actual_hours"] for c in records(run_sql(data, ARRIVAL_CASES)) if c["arrived_at"] < cutoff)
+    result = learning.predict_arrival(spark, data, cutoff=cutoff.replace(tzinfo=UTC)).toArrow()
+    actual, predicted = (result[name].to_numpy() for name in ("actual_hours", "predicted_hours"))
+    assert len(actual) > 1000 and np.abs(actual - predicted).mean() <= 0.8 * np.abs(actual - usual).mean()
+
+
 def test_next_port_beats_the_most_frequent_successor(spark, data):
     voyages, successors = records(run_sql(data, f"FROM {PASSAGES} ORDER BY to_port")), defaultdict(Counter)
     for voyage in voyages:
@@ -138,6 +147,14 @@ def test_traffic_forecast_beats_repeating_the_last_day(spark, data):
     assert math.sqrt(error / naive) <= 0.9
 
 
+def test_a_forecast_from_days_without_traffic_is_not_silent(spark, caplog):
+    data, first, last = data_folder("sf0.001"), date(2019, 1, 1), date(2019, 1, 18)
+    assert learning.forecast_port_traffic(spark, data, first, last).isEmpty()
+    assert "No port had traffic from 2019-01-01 to 2019-01-18" in caplog.text
+    with pytest.raises(ValueError, match="at least one day"):
+        learning.forecast_port_traffic(spark, data, last, first)
+
+
 def test_the_forecast_forgets_a_level_that_no_longer_holds(spark):
     chance, days = random.Random(0), [at(24 * n).date() for n in range(18)]
     counts = [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from wakeline.plans import inputs
 from wakeline.session import materialize, output_folder
 from wakeline.sources.stores import Versions, publish
 
+log = logging.getLogger(__name__)
+
 # Examples of where the past ends. The command line has no defaults for them.
 REPORTS_CUTOFF = datetime(2025, 3, 28, tzinfo=UTC)
 HISTORY_CUTOFF = datetime(2025, 3, 16, tzinfo=UTC)
@@ -79,9 +82,13 @@ def forecast_port_traffic(
     """Forecast each port's ships for the days after ``last_day``, next to the number that really came.
 
     A port's traffic is the number of different ships moored or at anchor there on a UTC date. Nothing after
-    ``last_day`` enters the forecast.
+    ``last_day`` enters the forecast. If no port had traffic in the period there are no rows, and a warning says so.
     """
+    if last_day < first_day or days_ahead < 1:
+        raise ValueError("Needs at least one day to learn from and one to forecast.")
     daily = materialize(traffic.daily_traffic(inputs.history(spark, data_dir)))
+    if daily.where(F.col("day").between(first_day, last_day)).isEmpty():
+        log.warning("No port had traffic from %s to %s, so there is nothing to forecast.", first_day, last_day)
     return traffic.forecast(daily, first_day, last_day, days_ahead).join(daily, ["port", "day"], "left").select(
         "port", "day", F.coalesce("n_vessels", F.lit(0)).alias("actual_vessels"), "forecast_vessels"
     )
