@@ -116,3 +116,9 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, rows, how):
         large = Lookup(names, ["key"])
     assert Lookup(names, ["key"]).is_broadcast and not large.is_broadcast
     assert_same_rows(large.join(rows, how), rows.join(names, "key", how))
+
+
+def test_a_busy_struct_key_whose_fields_are_never_null(spark, crowded):
+    rows = spark.range(300).selectExpr("named_struct('name', if(id < 200, 'busy', 'calm')) AS key")
+    entries = table(spark, "key struct<name: string>, value int", [({"name": "busy"}, 1)])
+    assert_same_rows(Lookup(entries, ["key"]).join(rows).groupBy("value").count(), [(1, 200), (None, 100)])

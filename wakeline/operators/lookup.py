@@ -35,7 +35,8 @@ class Lookup:
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
         # Both sides must hash a key alike, so the table's keys are hashed in the types that the rows have.
-        key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in self.keys))
+        types = rows.schema.toNullable()
+        key = F.xxhash64(*(F.col(name).try_cast(types[name].dataType) for name in self.keys))
         load = Load.count(rows, key) if skewed and not rows.isStreaming else None
         if load is None or not load.heavy:
             return rows.join(self.table.hint("merge"), self.keys, how)
