@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder. Only the last stage's table is left behind."""
+    """Apply all stages to the documents of a data folder. A stage's table goes once the next is written."""
     scratch, docs = Scratch(), jobs.read(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         given, docs = docs, scratch.keep(stage(spark, docs, sf_dir))

@@ -75,3 +75,25 @@ def test_the_mixed_corpus_is_the_plan_carried_out_on_odd_rows(spark):
 
 def test_no_documents(spark):
     assert Mix(in_turn(1)).apply(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("share", [0.3, 0.5, 0.7])
+def test_a_row_that_is_most_of_its_source_does_not_change_the_size_of_the_sample(spark, share):
+    docs = documents(spark, [(7, "the same row")] * 240 + [(n, f"row number {n}") for n in range(100, 160)])
+    mix = Mix(in_turn(1), share=share)
+    assert sum(row.copies for row in mix.plan(docs).collect()) == round(300 * share)
+    assert mix.apply(with_clashes(docs)).count() == round(300 * share)
+
+
+def test_rows_that_differ_only_in_other_columns_are_cut_alike_on_every_run(spark, any_size):
+    docs = spark.range(200).selectExpr("7L AS doc_id", "'a b c' AS text", "'web' AS source", "id AS crawl")
+    mix = Mix(in_turn(1), share=1.25)
+    mixed = mix.apply(docs)
+    assert Counter(Counter(row.crawl for row in mixed.collect()).values()) == {1: 150, 2: 50}
+    assert_same_rows(mix.apply(docs.repartition(3, "crawl")), mixed)
+
+
+def test_texts_without_ids_draw_odds_of_their_own(spark):
+    docs = documents(spark, [(None, f"text number {n}") for n in range(200)])
+    drawn = [{row.text for row in Mix(in_turn(1), share=0.5, seed=seed).apply(docs).collect()} for seed in (0, 1)]
+    assert drawn[0] != drawn[1] and [len(texts) for texts in drawn] == [100, 100]

@@ -6,8 +6,8 @@ by its odds of inclusion, and the lowest quotients are taken. A fixed number of
 of words if they are about equally long, so a source is sampled in classes of similar size. This also keeps its
 distribution of lengths.
 
-Texts are never shuffled: the draw ends in one limit per class, with which every document can decide for itself.
-Everything here is built from Spark's own functions.
+The draw ends in one limit per class, with which every document can decide for itself, so texts are not shuffled.
+Only where repeated rows tie at a limit are those rows numbered. Everything here is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -59,9 +59,10 @@ class Mix:
     the excess is shared out again until none does. Within a class, a document's chance of a further copy is in
     proportion to the column ``importance``, or else to its size; one that is not a positive number gives the least.
 
-    A null text is empty, and documents without words are not taken. A null source is a source. Rows that agree in
-    id and size draw the same odds, so repeated rows are taken together. An empty table gives no rows. The same
-    ``seed`` gives the same mix, however the rows are ordered or partitioned.
+    A null text is empty, and documents without words are not taken. A null source is a source. Odds are drawn from
+    id and text, so a null or shared id is no obstacle. Repeated rows draw the same odds, and as many of them are
+    taken as the sample has room for. An empty table gives no rows. The same ``seed`` gives the same mix, however
+    the rows are ordered or partitioned.
     """
 
     weigh: Callable[[Column, Column], Column]
@@ -89,13 +90,13 @@ class Mix:
         rows = packed(
             docs,
             id=F.col(self.id_col),
+            draw=F.xxhash64(self.id_col, self.text_col, F.lit(self.seed)),
             # Wrapped, so that a null source is a join key like any other.
             source=F.struct(F.col(self.source_col).cast("string").alias("name")),
             given=F.col(self.importance).cast("double") if self.importance else F.lit(None).cast("double"),
         ).withColumn("size", once(word_count(text_of(f"{ROW}.`{self.text_col}`"))))
         importance = F.col("given" if self.importance else "size").cast("double")
-        bits = F.shiftrightunsigned(F.xxhash64("id", "size", F.lit(self.seed)), 12)
-        uniform = (bits + 0.5) / 2**52
+        uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / 2**52
         return rows.select(
             ROW,
             "id",
@@ -107,7 +108,10 @@ class Mix:
         )
 
     def _limits(self, measured: DataFrame) -> Lookup:
-        """Per class: its source's figures, the size of its sample, and the greatest quotient that is in it."""
+        """Per class: its source's figures, the size of its sample, and the greatest quotient that is in it.
+
+        ``n_surplus`` counts the rows that have this quotient too, but for which the sample has no room.
+        """
         # Sums of decimals do not depend on their order, as those of doubles do.
         importance = F.col("importance").cast("decimal(28, 9)")
         classes = stored(
@@ -122,7 +126,10 @@ class Mix:
         ranked = samples.join(measured).where("n_sampled > 0").select(*_CLASS, "n_sampled", _quotient().alias("limit"))
         numbered = number_in_order(ranked, "number", [F.col(name) for name in (*_CLASS, "limit")])
         lasts = numbered.groupBy(*_CLASS).agg((F.min("number") + F.min("n_sampled") - 1).alias("number"))
-        limits = Lookup(lasts.select("number"), ["number"]).join(numbered, "semi").select(*_CLASS, "limit")
+        ends = Lookup(lasts.select("number"), ["number"]).join(numbered, "semi")
+        ends = Lookup(ends.select(*_CLASS, "limit", F.col("number").alias("last")), [*_CLASS, "limit"])
+        tied = ends.join(numbered, "inner").groupBy(*_CLASS, "limit")
+        limits = tied.agg(F.count_if(F.col("number") > F.col("last")).alias("n_surplus"))
         return Lookup(samples.table.join(limits, _CLASS, "left"), _CLASS)
 
     def _targets(self, classes: DataFrame) -> DataFrame:
@@ -176,6 +183,18 @@ def _quotient() -> Column:
 
 
 def _with_copies(measured: DataFrame, limits: Lookup) -> DataFrame:
-    sampled = (_quotient() <= F.col("limit")).eqNullSafe(True).cast("int")
-    copies = F.when(F.col("size") > 0, F.col("whole") + sampled).otherwise(0)
-    return limits.join(measured).withColumn("copies", copies.cast("int"))
+    drawn = limits.join(measured).withColumn("sampled", (_quotient() <= F.col("limit")).eqNullSafe(True))
+    if not limits.table.where("n_surplus > 0").isEmpty():
+        tied = ((_quotient() == F.col("limit")) & (F.col("n_surplus") > 0)).eqNullSafe(True)
+        drawn = drawn.where(~tied).unionByName(_without_surplus(drawn.where(tied)))
+    copies = F.when(F.col("size") > 0, F.col("whole") + F.col("sampled").cast("int")).otherwise(0)
+    return drawn.withColumn("copies", copies.cast("int"))
+
+
+def _without_surplus(tied: DataFrame) -> DataFrame:
+    """Number the rows that tie at their class's limit, and leave the first ``n_surplus`` out of the sample."""
+    others = [F.xxhash64(F.to_json(ROW))] if ROW in tied.columns else []
+    numbered = number_in_order(stored(tied), "number", [*map(F.col, _CLASS), *others])
+    firsts = Lookup(numbered.groupBy(*_CLASS).agg(F.min("number").alias("first")), _CLASS)
+    has_room = F.col("number") - F.col("first") >= F.col("n_surplus")
+    return firsts.join(numbered).withColumn("sampled", has_room).drop("number", "first")
