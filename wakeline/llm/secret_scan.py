@@ -2,15 +2,19 @@
 
 Patterns know only some formats. What all generated secrets share is that nothing around them predicts them. So each
 long string that follows a sensitive word is compressed with Zstandard, primed with common identifiers and with the
-text around it. A name built from known words costs a fraction of a byte per character; a secret costs a whole one.
+text around it. No coding makes a random string much cheaper than log2 of its alphabet's size in bits per character,
+whatever its length; a name costs less, because its words are known or at least spelt like words.
 Each document is scanned on its own and in full, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 import zstandard
@@ -54,12 +58,42 @@ _SENSITIVE = re.compile(
     re.VERBOSE | re.ASCII,
 )
 _SENSITIVE_REACH = 64
+_UNBROKEN = re.compile(r"[A-Za-z0-9]{16,}")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
+_VARIABLE = re.compile(r"^[\x20\t]*([A-Za-z_]\w*)\x20*=\x20*[^\s=]", re.MULTILINE | re.ASCII)
 _LEVEL = 19
 
 
+class _Spelling:
+    """How often one letter follows another in the given words. This knows names that Zstandard has not seen."""
+
+    # The letters, the digits and the end of a word.
+    _SYMBOLS = 37
+
+    def __init__(self, words: Sequence[str]) -> None:
+        self._pairs = Counter(pair for word in words for pair in pairwise(f" {word.lower()} "))
+        self._counts = Counter(first for first, _ in self._pairs.elements())
+        self._total = self._counts.total()
+
+    def is_name(self, string: str) -> bool:
+        """Whether the string is more likely as a row of words than as random characters."""
+        words = _WORD.findall(string)
+        cases = sum(2 * (not word.islower()) for word in words)
+        pairs = (pair for word in words for pair in pairwise(f" {word.lower()} "))
+        return cases - sum(math.log2(self._chance(*pair)) for pair in pairs) < _random_bits(string)
+
+    def _chance(self, first: str, second: str) -> float:
+        """After a rare letter, this leans on how common the second one is."""
+        alone = (self._counts[second] + 1) / (self._total + self._SYMBOLS)
+        return (self._pairs[first, second] + self._SYMBOLS * alone) / (self._counts[first] + self._SYMBOLS)
+
+
 @dataclass(frozen=True)
 class SecretScanner:
-    """``min_novelty`` is in compressed bytes per character; ``context`` counts characters on either side."""
+    """A string's novelty is its cost as a share of that of a random string of the same alphabet and length.
+
+    ``context`` counts characters on either side.
+    """
 
     min_novelty: float = 0.85
     context: int = 1024
@@ -90,6 +124,7 @@ class SecretScanner:
         known = zstandard.ZstdCompressionDict("_".join(spellings).encode(), zstandard.DICT_TYPE_RAWCONTENT)
         known.precompute_compress(level=_LEVEL)
         compressor = zstandard.ZstdCompressor(level=_LEVEL, dict_data=known, write_content_size=False)
+        spelling = _Spelling(self.identifiers)
         for scalar in texts:
             text = scalar.as_py()
             spans = _pattern_spans(text)
@@ -97,18 +132,37 @@ class SecretScanner:
             for match in _LONG_STRING.finditer(text):
                 start, end = match.start(), match.start() + len(match[0].rstrip("."))
                 if not {match.span(), (start, end)} & covered and _is_candidate(text, start, end):
-                    if (novelty := self._novelty(compressor, text, start, end)) >= self.min_novelty:
+                    if (novelty := self._novelty(compressor, spelling, text, start, end)) is not None:
                         spans.append(("novel", start, end, novelty))
             yield text, sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
-    def _novelty(self, compressor: zstandard.ZstdCompressor, text: str, start: int, end: int) -> float:
-        """The compressed bytes that the string adds to its surroundings, per character."""
-        candidate = text[start:end]
-        # A secret that is written twice must not vouch for itself.
-        around = text[end : end + self.context] + "\n" + text[max(0, start - self.context) : start]
-        around = around.replace(candidate, "").encode()
-        added = len(compressor.compress(around + candidate.encode())) - len(compressor.compress(around))
-        return added / len(candidate)
+    def _novelty(
+        self, compressor: zstandard.ZstdCompressor, spelling: _Spelling, text: str, start: int, end: int
+    ) -> float | None:
+        """None if the string is no secret. Its long unbroken runs are tried too, so a readable prefix hides no key."""
+        # What the code nearby assigns to is a name, however oddly it is spelt.
+        if text[start:end] in _VARIABLE.findall(text, max(0, start - self.context), end + self.context):
+            return None
+        runs = (run.span() for run in _UNBROKEN.finditer(text, start, end))
+        for span in dict.fromkeys([(start, end), *runs]):
+            if not spelling.is_name(part := text[slice(*span)]):
+                novelty = min(self._added_bits(compressor, text, *span), _listed_bits(part)) / _random_bits(part)
+                if novelty >= self.min_novelty:
+                    return novelty
+        return None
+
+    def _added_bits(self, compressor: zstandard.ZstdCompressor, text: str, start: int, end: int) -> int:
+        """What the string adds to its compressed surroundings.
+
+        A change of Zstandard's coding tables can swallow most of a short string's cost, but hardly in both orders.
+        """
+        candidate, added = text[start:end], []
+        sides = text[end : end + self.context], text[max(0, start - self.context) : start]
+        for order in (sides, sides[::-1]):
+            # A secret that is written twice must not vouch for itself.
+            around = "\n".join(order).replace(candidate, "").encode()
+            added.append(len(compressor.compress(around + candidate.encode())) - len(compressor.compress(around)))
+        return 8 * max(added)
 
 
 def find_secrets(
@@ -138,10 +192,27 @@ def _pattern_spans(text: str) -> list[tuple]:
 
 
 def _is_candidate(text: str, start: int, end: int) -> bool:
-    """Whether a string stands in a sensitive place and is more than a plain word, which is short to compress."""
-    string = text[start:end]
-    is_word = string.isalpha() and (string[1:].islower() or string.isupper())
-    return len(string) >= 16 and not is_word and bool(_SENSITIVE.search(text, max(0, start - _SENSITIVE_REACH), start))
+    """Whether a string is long enough to judge and stands in a sensitive place."""
+    return end - start >= 16 and bool(_SENSITIVE.search(text, max(0, start - _SENSITIVE_REACH), start))
+
+
+def _random_bits(string: str) -> float:
+    """The entropy of a random string as long as this one, drawn from the kinds of characters that it uses."""
+    used = set(string)
+    letters = 6 if {char.lower() for char in used if char.isalpha()} <= set("abcdef") else 26
+    kinds = {str.isdigit: 10, str.islower: letters, str.isupper: letters}
+    size = sum(count for kind, count in kinds.items() if any(map(kind, used)))
+    size += sum(not char.isalnum() for char in used)
+    # A string that repeats its characters this often shows nearly all of its alphabet; none is smaller than the digits.
+    if len(string) >= 3 * len(used):
+        size = max(10, len(used))
+    return len(string) * math.log2(size)
+
+
+def _listed_bits(string: str) -> float:
+    """The cost of listing the characters used and then picking from them. Zstandard overprices short placeholders."""
+    used = len(set(string))
+    return 8 * used + len(string) * math.log2(used)
 
 
 def _masked(text: str, spans: list[tuple], mask: str) -> str:
