@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import cycle
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import configured, data_folder
+from tests.support import assert_same_rows, configured, data_folder, run_sql
 from wakeline.functions.columns import once
 from wakeline.operators.calls import voyages
 from wakeline.operators.fleet import map_export
 from wakeline.operators.lookup import Lookup
 from wakeline.operators.slicing import Slicing
 from wakeline.operators.timeline import Timeline
-from wakeline.plans import inputs
+from wakeline.plans import fleet_sql, inputs
 from wakeline.plans.catalog import JOBS
 from wakeline.session import MAX_SLICE_ROWS
 
@@ -92,6 +93,21 @@ def test_the_export_is_sorted_once_and_stays_in_order(spark, crowded):
     assert [row.sort_no for row in exported.collect()] == list(range(1, exported.count() + 1))
 
 
+def test_the_export_is_the_same_when_parallelism_changes_between_its_jobs(spark, tmp_path, monkeypatch, any_size):
+    data, parallelism = data_folder("sf0.01"), "spark.sql.leafNodeDefaultParallelism"
+    inputs.history(spark, data).repartition(16).write.parquet(f"{tmp_path}/position_history.parquet")
+    rows, cores = inputs.history(spark, str(tmp_path)), cycle([8, 4, 16, 3])
+    checkpoint = type(rows).checkpoint
+
+    def with_other_cores(frame):
+        spark.conf.set(parallelism, next(cores))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(type(rows), "checkpoint", with_other_cores)
+    with configured(spark, {parallelism: 5}):
+        assert_same_rows(map_export(rows), run_sql(data, fleet_sql.MAP_EXPORT))
+
+
 def test_sliced_voyages_scan_the_history_three_times(spark, crowded):
     rows = inputs.history(spark, data_folder("sf0.001"))
     scanned = spark.sparkContext.accumulator(0)

@@ -17,10 +17,12 @@ from wakeline.operators.ports import BoxIndex
 from wakeline.operators.slicing import Slicing, number_in_order
 from wakeline.operators.timeline import greatest_per, timed
 from wakeline.schemas import SILVER_COLUMNS
-from wakeline.session import materialize
+from wakeline.session import BROADCAST_BYTES, materialize
 
 # Two positions that differ by less than this on both axes, about a metre, are the same spot.
 SAME_SPOT_DEGREES = 0.00001
+# A number and a flag in the hash table of a join.
+_BROADCAST_BYTES_PER_SHIP = 48
 
 _DETAILS = SILVER_COLUMNS[1:]
 # The map takes a ship's latest row to be the one whose time stamp is greatest as text.
@@ -54,15 +56,23 @@ def newest_first(history: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
 def map_export(history: DataFrame) -> DataFrame:
     """All rows in the map's order with their marker colour, each ship's first flagged ``is_latest``.
 
-    The flag is settled before the sort, so nothing disturbs the order afterwards. Copies of a row are told apart by
-    their place in the input, which must therefore come straight from files.
+    There is one sort, and nothing disturbs its order. The first numbers of the ships are read off the kept sort and
+    broadcast to it. If there are too many ships for that, one copy of each latest row is flagged before the sort.
+    Neither way depends on how the input happens to be split, which can differ from one scan to the next.
     """
-    rows = history.withColumn("_place", F.monotonically_increasing_id())
-    latest = greatest_per(rows, ["imo"], [*MAP_ORDER, "_place"]).select("_place", F.lit(True).alias("is_latest"))
-    ordered = newest_first(Lookup(latest, ["_place"]).join(rows, skewed=False), ties=["_place"])
+    n_ships = history.select("imo").distinct().count()
+    if n_ships * _BROADCAST_BYTES_PER_SHIP <= BROADCAST_BYTES.get(history.sparkSession):
+        ordered = newest_first(history)
+        firsts = materialize(ordered.groupBy("imo").agg(F.min("sort_no").alias("sort_no")))
+        ordered = ordered.join(F.broadcast(firsts.select("sort_no", F.lit(True).alias("is_latest"))), "sort_no", "left")
+    else:
+        latest = materialize(latest_on_map(history))
+        flagged = latest.withColumn("is_latest", F.lit(True))
+        others = history.select(*latest.columns).exceptAll(latest)
+        ordered = newest_first(flagged.unionByName(others, allowMissingColumns=True), ties=["is_latest"])
     return ordered.select(
         "sort_no",
-        *history.columns,
+        *SILVER_COLUMNS,
         display.marker_color().alias("color"),
         F.col("is_latest").isNotNull().alias("is_latest"),
     )
