@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import random
 import shutil
 import time
@@ -20,7 +21,7 @@ from wakeline import schemas
 from wakeline.plans import feed, feed_sql, inputs, live, live_sql
 from wakeline.plans.catalog import JOBS
 from wakeline.session import BATCH_BYTES
-from wakeline.sources import stores, topics
+from wakeline.sources import files, stores, topics
 from wakeline.sources.tables import stream_table
 from wakeline.streaming.live import DestinationChanges, DistressAlerts, PortEvents, StatusCounts, TrackingSessions
 from wakeline.streaming.stages import poll_audit
@@ -84,6 +85,28 @@ def test_bronze_holds_each_message_once_and_one_time_per_batch(spark, awkward, t
     assert tuple(bronze.agg(F.count_distinct("created_at"), F.count_if(F.col("created_at").isNull())).first()) == (3, 0)
 
 
+def test_old_responses_reach_bronze_once_and_a_backlog_comes_in_batches(spark, awkward, tmp_path):
+    def land(imo: int, days_old: int) -> None:
+        response = tmp_path / "responses" / "fleet" / f"{imo}.json"
+        response.parent.mkdir(parents=True, exist_ok=True)
+        response.write_text(json.dumps([{"imo": imo}]))
+        os.utime(response, (time.time() - days_old * 86_400,) * 2)
+
+    def catch_up() -> None:
+        system.catch_up(files.read_responses(spark, f"{tmp_path}/responses", streaming=True))
+
+    system = TrackingSystem(spark, f"{tmp_path}/out", inputs.enricher(spark, awkward))
+    land(1, days_old=0)
+    catch_up()
+    for imo, days_old in ((2, 10), (3, 400), (4, 10_000)):
+        land(imo, days_old)
+    with configured(spark, {BATCH_BYTES: 1}):
+        catch_up()
+    catch_up()
+    assert_same_rows(system.bronze.read().select("msg_key"), [("1",), ("2",), ("3",), ("4",)])
+    assert system.topic.read(spark).select("broker_time").distinct().count() == 4
+
+
 @pytest.mark.parametrize("name", ["stream_port_events", "stream_tracking_sessions"])
 def test_a_crash_between_the_writes_of_a_batch_is_harmless(spark, awkward, tmp_path, monkeypatch, name):
     landing, out = Landing(awkward, tmp_path, SOURCES[name], shares=(0.5, 0.5)), str(tmp_path / "out")

@@ -18,7 +18,8 @@ from wakeline.plans import upkeep
 from wakeline.plans.catalog import JOBS
 from wakeline.session import build_session
 from wakeline.sources import files
-from wakeline.sources.tables import DataFolder, stream_files
+from wakeline.sources.streams import stream_files
+from wakeline.sources.tables import DataFolder
 from wakeline.sources.topics import open_topic
 from wakeline.streaming import stages
 from wakeline.streaming.system import TrackingSystem

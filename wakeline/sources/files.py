@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.sources.streams import file_stream
+
 # The headings of the published place code list, and the keys of the published port list.
 LOCATION_CODE_HEADINGS = {
     "country": "Country",
@@ -37,9 +39,10 @@ _CSV = {
 def read_responses(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Feed responses that were saved one per file, as snapshots.
 
-    The folder of a file names its feed, and the file's modification time is taken as the time of the poll.
+    The folder of a file names its feed, and the file's modification time is taken as the time of the poll. As a
+    stream, a response counts however late it lands, and a backlog comes in several batches.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = file_stream(spark) if streaming else spark.read
     file_path = F.col("_metadata.file_path")
     return reader.text(path, wholetext=True, recursiveFileLookup=True).select(
         F.xxhash64(file_path).alias("snapshot_id"),

@@ -8,9 +8,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline import schemas
-from wakeline.session import BATCH_BYTES, SPREAD_SMALL_TABLES
+from wakeline.session import SPREAD_SMALL_TABLES
 from wakeline.sources.folder import Folder
 from wakeline.sources.stores import open_table
+from wakeline.sources.streams import stream_files
 
 TABLES = {
     "fleet_snapshots": schemas.SNAPSHOT,
@@ -60,19 +61,6 @@ def stream_table(spark: SparkSession, data_dir: str | DataFolder, name: str, cos
     return _spread_if_small(rows, path) if costly else rows
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, table_format: str = "parquet") -> DataFrame:
-    """A file or folder as a stream. A backlog is taken in as several micro-batches of bounded size."""
-    if table_format == "delta":
-        return spark.readStream.format(table_format).option("maxBytesPerTrigger", BATCH_BYTES.get(spark)).load(path)
-    if Folder(spark, path).is_file():
-        # A file source wants a folder or a pattern; this pattern matches just the one file.
-        parent, _, name = path.rpartition("/")
-        path = f"{parent or '.'}/{{{name}}}"
-    reader = spark.readStream.format(table_format).schema(schema)
-    # Without a generous age limit, a file that lands with an old modification time would be skipped.
-    return reader.option("maxBytesPerTrigger", BATCH_BYTES.get(spark)).option("maxFileAge", "36500d").load(path)
-
-
 def _locate(data_dir: str | DataFolder, name: str) -> tuple[str, str]:
     folder = DataFolder(data_dir) if isinstance(data_dir, str) else data_dir
     if name in folder.locations:

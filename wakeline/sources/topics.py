@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wakeline import schemas
-from wakeline.sources.tables import stream_files
+from wakeline.sources.streams import stream_files
 
 # Where a published message came from. It travels with the message, as columns or as Kafka headers.
 ORIGIN = ("snapshot_id", "entry_no")

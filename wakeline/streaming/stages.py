@@ -13,7 +13,7 @@ from wakeline.operators.enrichment import APPROACH_COLUMNS, Enricher, closest_ap
 from wakeline.operators.reports import parse_reports, to_bronze
 from wakeline.operators.snapshots import poll_outcomes, to_messages
 from wakeline.sources.stores import ChangeLog
-from wakeline.sources.tables import stream_files
+from wakeline.sources.streams import stream_files
 from wakeline.sources.topics import Topic
 from wakeline.streaming.job import StreamJob
 from wakeline.streaming.views import MergedView
