@@ -16,7 +16,8 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("tests", "local[*]", **settings)
+    # A task that fails is tried again, as on a cluster.
+    session = build_session("tests", "local[*,3]", **settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

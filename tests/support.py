@@ -12,6 +12,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -105,6 +106,20 @@ def configured(spark: SparkSession, settings: dict[Setting | str, object]) -> It
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def losing_a_task(rows: DataFrame, losses: Path) -> DataFrame:
+    """The same rows, but a task fails on its first attempt, having passed them on. Each loss leaves a file."""
+
+    def passed_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        task = TaskContext.get()
+        if task.partitionId() == 0 and task.attemptNumber() == 0:
+            (losses / str(task.taskAttemptId())).touch()
+            raise OSError("made-up loss of a task")
+
+    losses.mkdir(exist_ok=True)
+    return rows.mapInArrow(passed_on, rows.schema)
+
+
 def at(hours: float) -> datetime:
     return START + timedelta(hours=hours)
 

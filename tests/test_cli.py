@@ -6,10 +6,11 @@ import json
 
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, at, table
 from wakeline.cli import main
 from wakeline.plans import inputs, upkeep
 from wakeline.plans.catalog import JOBS
+from wakeline.schemas import BRONZE
 from wakeline.sources.tables import DataFolder
 
 
@@ -46,6 +47,14 @@ def test_the_stages_one_by_one(spark, site):
     assert_same_rows(spark.read.parquet(f"{site}/failed").select("outcome"), [("unreadable",)])
 
 
+def test_the_thin_silver_table_is_written_in_the_chosen_format(spark, site):
+    near, far = (json.dumps({"imo": 7, "position": {"latitude": north, "longitude": 2}}) for north in (1.1, 1.5))
+    table(spark, BRONZE, [("7", far, at(0)), ("7", near, at(0))]).write.orc(f"{site}/bronze")
+    tables = f"--bronze {site}/bronze --silver {site}/silver --checkpoint {site}/checkpoint --format orc"
+    main(f"enrich {tables} --closest-only --location-codes {site}/codes.csv --ports {site}/ports.json".split())
+    assert_same_rows(spark.read.orc(f"{site}/silver").select("imo", "latitude"), [(7, 1.1)])
+
+
 def test_the_whole_system(spark, site, capsys):
     main(f"import-codes --source {site}/codes.csv --table {site}/codes".split())
     main(f"import-ports --source {site}/ports.json --table {site}/ports".split())
@@ -79,14 +88,7 @@ def test_a_maintained_table_can_serve_as_the_history(spark, awkward, tmp_path, j
     assert history.dtypes == stored.dtypes and history.count() == expected.get(job, stored.count())
 
 
-@pytest.mark.parametrize(
-    "command",
-    [
-        "run forecast_port_traffic --data d",
-        "run vessel_history --data d",
-        "enrich --bronze b --silver s --checkpoint c --location-codes l --ports p --closest-only --format delta",
-    ],
-)
+@pytest.mark.parametrize("command", ["run forecast_port_traffic --data d", "run vessel_history --data d"])
 def test_commands_that_would_mislead_are_refused(command):
     with pytest.raises(SystemExit, match="2"):
         main(command.split())

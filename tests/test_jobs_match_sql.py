@@ -24,6 +24,8 @@ STATEMENTS = {
     "publish_snapshots": feed_sql.PUBLISHED_MESSAGES,
     "enrich_silver_stream": feed_sql.CLOSEST_APPROACH_PER_BATCH,
     "enrich_all_reports": feed_sql.ALL_REPORTS_ENRICHED,
+    "enrich_with_changing_lists": feed_sql.LOGGED_REPORTS_ENRICHED,
+    "silver_loss_audit": feed_sql.APPROACH_LOSSES,
     "feed_to_fleet_map": feed_sql.FLEET_MAP,
     "serve_from_silver": fleet_sql.MARKERS_AND_TRAILS,
     "parse_reports": feed_sql.PARSED_REPORTS,

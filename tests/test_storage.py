@@ -6,17 +6,21 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, configured, run_sql, table
+from tests.test_streams import Landing
 from wakeline.operators.enrichment import with_refreshed_port
 from wakeline.operators.upkeep import CurrentPositions, SilverArchive
 from wakeline.plans import feed, fleet, inputs, movement, upkeep, upkeep_sql
-from wakeline.schemas import HISTORY, LOCATION_CODE
+from wakeline.schemas import HISTORY, LOCATION_CODE, SILVER, SILVER_COLUMNS
 from wakeline.sources import files
-from wakeline.sources.stores import BatchTable, VersionedTable, Versions
+from wakeline.sources.folder import Folder
+from wakeline.sources.stores import BatchTable, ShipTable, VersionedTable, Versions
+from wakeline.sources.tables import DataFolder
 
 
 def failing(rows):
@@ -31,6 +35,13 @@ def json_records(folder: Path) -> list[dict]:
     return [json.loads(line) for file in sorted(folder.glob("part-*")) for line in file.read_text().splitlines()]
 
 
+def scan_metric(rows, name: str) -> int:
+    """A figure of the scan under a query that has no shuffle."""
+    rows = rows.select("*")
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(name).value()
+
+
 def test_a_write_that_fails_leaves_a_table_as_it_was(spark, tmp_path):
     versioned = VersionedTable(spark, f"{tmp_path}/versioned", "id bigint")
     batches = BatchTable(spark, f"{tmp_path}/batches", "id bigint")
@@ -43,12 +54,59 @@ def test_a_write_that_fails_leaves_a_table_as_it_was(spark, tmp_path):
 
 
 def test_a_batch_is_stored_once_and_read_by_day(spark, tmp_path):
-    store = BatchTable(spark, str(tmp_path), "time timestamp", day_of="time")
-    for number, times in ((0, [at(1), at(25), None]), (0, [at(2)]), (1, [at(26)])):
-        store.append(table(spark, "time timestamp", zip(times)), number)
-    assert store.read().count() == 4 and store.days(1) == {date(2025, 3, 2)}
-    assert_same_rows(store.read(days=[date(2025, 3, 2)]), [(at(25),), (at(26),)])
-    assert len(store.read(range(1), [date(2025, 3, 2)]).inputFiles()) == 1
+    schema, first, second = "time timestamp, day date", date(2025, 3, 1), date(2025, 3, 2)
+    store = BatchTable(spark, str(tmp_path), schema, partition_by=["day"])
+    stored = [(at(1), first), (at(25), second), (None, None), (at(26), second)]
+    for number, rows in ((0, stored[:3]), (0, [(at(2), first)]), (None, []), (None, stored[3:])):
+        store.append(table(spark, schema, rows), number)
+    assert_same_rows(store.read(), stored)
+    assert_same_rows(store.read(2), stored[3:])
+    assert store.read(1).isEmpty()
+    assert scan_metric(store.read().where(F.col("day") == second), "numFiles") == 2
+
+
+@pytest.mark.parametrize("table_format", ["parquet", "orc", "json"])
+def test_a_table_by_ship_is_ordinary_after_a_failed_batch(spark, awkward, tmp_path, monkeypatch, table_format):
+    def crash(*_):
+        raise OSError("made-up failure of the storage")
+
+    def store(imo=None):
+        return feed.store_by_ship(spark, landing.path, out, imo, table_format, buckets=4).drop("block")
+
+    def ordinary():
+        return spark.read.schema(HISTORY).load(f"{out}/table", table_format).select(*SILVER_COLUMNS)
+
+    landing, out = Landing(awkward, tmp_path, "position_history"), f"{tmp_path}/out"
+    landing.land_next()
+    before = store().toArrow()
+    landing.land_next()
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="made-up"):
+        # The files of the batch are written and stay behind, as if the program had been killed.
+        patch.setattr(Folder, "rename", crash)
+        patch.setattr(Folder, "remove", crash)
+        store()
+    assert_same_rows(ordinary(), before)
+    landing.land_next()
+    history = inputs.history(spark, awkward)
+    imo = history.agg(F.max("imo")).first()[0]
+    assert_same_rows(store(imo), history.where(F.col("imo") == imo))
+    assert_same_rows(ordinary(), history)
+    assert store(-77).isEmpty()
+    if table_format == "parquet":
+        assert pq.read_table(f"{out}/table").num_rows == history.count()
+
+
+def test_one_ship_is_fetched_from_a_small_part_of_the_table(spark, tmp_path):
+    imo = F.when(F.col("id") % 3 == 0, 1).when(F.col("id") % 101 > 0, F.col("id") % 200).cast("int")
+    rows = spark.range(60_000).select(imo.alias("imo"), *(F.col("id").alias(name) for name in SILVER_COLUMNS[1:]))
+    for number, buckets in enumerate((16, 16, 32)):
+        batch = rows.where(F.floor(F.col("speed") / 20_000) == number)
+        ShipTable(spark, str(tmp_path), SILVER, buckets=buckets).append(batch)
+    history = inputs.history(spark, DataFolder("", {"position_history": str(tmp_path)}))
+    assert history.count() == 60_000
+    for clicked in (ShipTable(spark, str(tmp_path), SILVER).ship(7), history.where("imo = 7")):
+        assert scan_metric(clicked, "numFiles") == 3 and scan_metric(clicked, "numOutputRows") < 6000
+        assert_same_rows(clicked.select("speed"), rows.where("imo = 7").select(F.col("speed").cast("double")))
 
 
 def test_a_writer_clears_away_only_its_own_old_versions(spark, tmp_path, monkeypatch):
@@ -78,7 +136,7 @@ def test_a_backfill_adds_and_rejects_each_report_once(spark, awkward, tmp_path):
     assert upkeep.merge_reports_into_history(spark, awkward, str(tmp_path)).count() == 0
     assert silver.table.read().count() == inputs.history(spark, awkward).count() + n_added
     assert silver.rejected.read().count() == n_rejected
-    assert_same_rows(silver.table.read(range(1)).drop("event_time"), inputs.history(spark, awkward))
+    assert_same_rows(silver.table.read(0).select(*SILVER_COLUMNS), inputs.history(spark, awkward))
 
 
 def test_compacting_again_replaces_the_table(spark, awkward, tmp_path):

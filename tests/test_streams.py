@@ -7,7 +7,6 @@ import os
 import random
 import shutil
 import time
-from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,24 +14,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, configured, records, run_sql, table
+from tests.support import assert_same_rows, at, configured, losing_a_task, records, run_sql, table
 from tests.test_jobs_match_sql import STATEMENTS
 from wakeline import schemas
 from wakeline.plans import feed, feed_sql, inputs, live, live_sql
 from wakeline.plans.catalog import JOBS
 from wakeline.session import BATCH_BYTES
 from wakeline.sources import files, stores, topics
+from wakeline.sources.folder import Folder
 from wakeline.sources.tables import stream_table
-from wakeline.streaming.live import DestinationChanges, DistressAlerts, PortEvents, StatusCounts, TrackingSessions
-from wakeline.streaming.stages import poll_audit
+from wakeline.streaming.live import PortEvents, StatusCounts, TrackingSessions
+from wakeline.streaming.stages import closest_approach_silver, poll_audit
 from wakeline.streaming.system import TrackingSystem
 
-REPORTS = "imo bigint, time_stamp string, destination_from_ais string, speed double, status_code int"
 SOURCES = {
     "publish_snapshots": "fleet_snapshots",
     "feed_to_fleet_map": "fleet_snapshots",
     "enrich_all_reports": "bronze_log",
     "enrich_silver_stream": "bronze_log",
+    "enrich_with_changing_lists": "bronze_log",
     "serve_from_silver": "bronze_log",
     "stream_latest_positions": "bronze_log",
     "stream_status_counts": "bronze_log",
@@ -43,6 +43,12 @@ SOURCES = {
     "stream_distress_alerts": "position_reports",
     "stream_destination_changes": "position_reports",
 }
+# How a reader opens the tables of some jobs while these are down.
+READERS = {
+    "enrich_silver_stream": lambda spark, out: closest_approach_silver(spark, f"{out}/silver", enricher=None),
+    "stream_port_events": lambda spark, out: PortEvents(spark, f"{out}/table"),
+    "stream_tracking_sessions": lambda spark, out: TrackingSessions(spark, f"{out}/table"),
+}
 
 
 class Landing:
@@ -107,100 +113,39 @@ def test_old_responses_reach_bronze_once_and_a_backlog_comes_in_batches(spark, a
     assert system.topic.read(spark).select("broker_time").distinct().count() == 4
 
 
-@pytest.mark.parametrize("name", ["stream_port_events", "stream_tracking_sessions"])
-def test_a_crash_between_the_writes_of_a_batch_is_harmless(spark, awkward, tmp_path, monkeypatch, name):
+@pytest.mark.parametrize("name", READERS)
+def test_crashes_just_before_and_just_after_an_append_are_harmless(spark, awkward, tmp_path, monkeypatch, name):
     landing, out = Landing(awkward, tmp_path, SOURCES[name], shares=(0.5, 0.5)), str(tmp_path / "out")
     landing.land_next()
     before = JOBS[name](spark, landing.path, out).toArrow()
     landing.land_next()
-    seal = stores.BatchTable._seal
 
-    def crash_before_the_last_commit(self, attempt):
-        if self.folder.path.endswith("added"):
+    def run_until_a_crash(last_step) -> None:
+        def crash(*arguments):
+            last_step(*arguments)
             raise OSError("made-up failure of the storage")
-        seal(self, attempt)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(stores.BatchTable, "_seal", crash_before_the_last_commit)
-        JOBS[name](spark, landing.path, out)
-    log = stores.ChangeLog(
-        spark, f"{out}/table", spark.createDataFrame(before).schema, "last_seen" if "sessions" in name else None
-    )
-    assert_same_rows(log.read(), before)
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+            patch.setattr(Folder, "rename", crash)
+            JOBS[name](spark, landing.path, out)
+
+    run_until_a_crash(lambda *_: None)
+    assert_same_rows(READERS[name](spark, out).read(), before)
+    run_until_a_crash(Folder.rename)
     assert_same_rows(JOBS[name](spark, landing.path, out), run_sql(awkward, STATEMENTS[name]))
 
 
-def test_a_late_row_overturns_only_the_events_around_it(spark, tmp_path):
-    def rows(*places):
-        status = {None: "Under way sailing"}
-        made = [
-            {
-                "imo": 1,
-                "time_stamp": at(24 * day).isoformat(),
-                "current_port": port,
-                "navigational_status": status.get(port, "Moored"),
-            }
-            for day, port in places
-        ]
-        return table(spark, schemas.HISTORY, made)
-
-    view = PortEvents(spark, str(tmp_path))
-    view.take_in(rows((0, "A"), (3, None), (10, None), (20, "B"), (30, None)), 0)
-    view.take_in(rows((15, "B")), 1)
-    assert_same_rows(view.results.withdrawn.read(), [(1, at(24 * 20), "arrival", "B")])
-    assert_same_rows(view.results.added.read(range(1, 2)), [(1, at(24 * 15), "arrival", "B")])
-
-
-@pytest.mark.parametrize("seed", range(2))
-def test_many_small_late_batches_give_the_result_of_one(spark, awkward, tmp_path, seed):
-    reports = inputs.reports(spark, awkward)
-    # Most rows come first; the rest trickle in, into the middle of days that are already stored.
-    turn = F.greatest(F.pmod(F.hash(*reports.columns, F.lit(seed)), F.lit(24)) - 19, F.lit(0))
-    view = DestinationChanges(spark, str(tmp_path))
-    for number in range(5):
-        view.take_in(reports.where(turn == number), number)
-    assert_same_rows(view.read(), run_sql(awkward, live_sql.DESTINATION_CHANGES))
-
-
-def report(imo: int, time: datetime, target: str = "A") -> dict:
-    return {"imo": imo, "time_stamp": time.isoformat(), "destination_from_ais": target, "speed": 5.0}
-
-
-@pytest.fixture
-def opened(monkeypatch):
-    """The folders that are read from the stores, which here fold a day as soon as it has three."""
-    folders, load = [], stores._load
-
-    def record(spark, paths, *rest):
-        folders.extend(paths)
-        return load(spark, paths, *rest)
-
-    monkeypatch.setattr(stores, "_load", record)
-    monkeypatch.setattr(stores.FoldedTable, "MOST_FOLDERS", 2)
-    return folders
-
-
-@pytest.mark.parametrize("make_view", [DestinationChanges, TrackingSessions])
-def test_a_late_batch_opens_no_more_folders_than_an_early_one(spark, tmp_path, opened, make_view):
-    batches = [[report(1, at(n), "AB"[n % 2]), report(2, at(24 * (n % 5) + n))] for n in range(10)]
-    view, whole, counts = make_view(spark, f"{tmp_path}/parts"), make_view(spark, f"{tmp_path}/whole"), []
-    for number, rows in enumerate(batches):
-        opened.clear()
-        view.take_in(table(spark, REPORTS, rows), number)
-        counts.append(len({folder for folder in opened if "2025-03-01" in folder or "day_runs" in folder}))
-    assert max(counts[6:]) <= max(counts[:6])
-    whole.take_in(table(spark, REPORTS, sum(batches, [])), 0)
-    assert_same_rows(view.read(), whole.read())
-
-
-def test_a_report_from_a_reset_clock_opens_only_its_own_days(spark, tmp_path, opened):
-    view, reset = TrackingSessions(spark, str(tmp_path)), datetime(1970, 1, 1)
-    view.take_in(table(spark, REPORTS, [report(1, reset), *(report(1, at(hour)) for hour in range(0, 200, 2))]), 0)
-    view.take_in(table(spark, REPORTS, [report(1, reset + timedelta(hours=1))]), 1)
-    assert opened and all("1970-01-01" in folder for folder in opened)
-    # This late report lies in a session that ends eight days later.
-    view.take_in(table(spark, REPORTS, [report(1, at(3))]), 2)
-    assert_same_rows(view.read().select("first_seen", "n_reports"), [(reset, 2), (at(0), 101)])
+@pytest.mark.parametrize("name", [*READERS, "enrich_all_reports"])
+def test_tasks_that_are_lost_and_repeated_change_nothing(spark, awkward, tmp_path, monkeypatch, name):
+    landing, losses = Landing(awkward, tmp_path, SOURCES[name], shares=(0.5, 0.5)), tmp_path / "losses"
+    conform = stores._conform
+    # Every source and every append goes through this. So tasks fail as they read, and after updating their state.
+    monkeypatch.setattr(stores, "_conform", lambda rows, schema: losing_a_task(conform(rows, schema), losses))
+    while landing.land_next():
+        pass
+    with configured(spark, {BATCH_BYTES: 1, "spark.sql.shuffle.partitions": 2}):
+        assert_same_rows(JOBS[name](spark, landing.path, f"{tmp_path}/out"), run_sql(awkward, STATEMENTS[name]))
+    assert len(list(losses.iterdir())) >= 4
 
 
 def test_a_clicked_ship_is_served_alone(spark, awkward, tmp_path):
@@ -211,13 +156,6 @@ def test_a_clicked_ship_is_served_alone(spark, awkward, tmp_path):
     assert feed.serve_from_silver(spark, awkward, str(tmp_path), -77).isEmpty()
 
 
-def test_an_alert_is_raised_once(spark, awkward, tmp_path):
-    view, reports = DistressAlerts(spark, str(tmp_path), inputs.ports(spark, awkward)), inputs.reports(spark, awkward)
-    for number in (0, 0, 1):
-        view.take_in(reports, number)
-    assert_same_rows(view.results.added.read(), run_sql(awkward, live_sql.DISTRESS_ALERTS))
-
-
 def test_late_rows_are_set_aside(spark, awkward, tmp_path):
     live.stream_status_counts(spark, awkward, str(tmp_path))
     assert_same_rows(StatusCounts(spark, f"{tmp_path}/table").late_rows.read(), run_sql(awkward, live_sql.LATE_ROWS))
@@ -247,7 +185,7 @@ def test_all_stages_running_side_by_side_reach_the_same_map(spark, awkward, tmp_
     assert_same_rows(system.map.read(), expected)
     exported = [
         json.loads(line)
-        for file in Path(system.map.table.current()).glob("part-*")
+        for file in Path(system.map.fleet.current()).glob("part-*")
         for line in file.read_text().splitlines()
     ]
     assert len(exported) == expected.num_rows and all(list(record) == expected.column_names for record in exported)

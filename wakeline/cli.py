@@ -13,18 +13,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeline import schemas
 from wakeline.functions.destinations import first_leg, last_leg
-from wakeline.operators.enrichment import Enricher, Rules
+from wakeline.operators.enrichment import ReloadingEnricher, Rules
 from wakeline.plans import upkeep
 from wakeline.plans.catalog import JOBS
 from wakeline.session import build_session
 from wakeline.sources import files
+from wakeline.sources.stores import SHIP_BUCKETS
 from wakeline.sources.streams import stream_files
 from wakeline.sources.tables import DataFolder
 from wakeline.sources.topics import open_topic
 from wakeline.streaming import stages
 from wakeline.streaming.system import TrackingSystem
 
-_FORMATS = ("parquet", "delta")
+_FORMATS = ("parquet", "orc", "delta")
 # A job's parameters that name something in the data. No default suits all data, so they must be given.
 _NO_DEFAULT = {
     "vessel_history": ["imo"],
@@ -37,10 +38,7 @@ _NO_DEFAULT = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    if options.command == "enrich" and options.closest_only and options.format != "parquet":
-        parser.error("--closest-only keeps a log of changes in Parquet, and cannot be combined with --format delta")
+    options = _parser().parse_args(arguments)
     if options.command == "jobs":
         for name, job in JOBS.items():
             print(f"{name:28} {_summary(job)}")
@@ -88,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     lookups.add_argument("--location-codes", required=True, help="the published .csv file, or a table made from it")
     lookups.add_argument("--ports", required=True, help="the published .json file, or a table made from it")
     lookups.add_argument("--box-degrees", type=float, default=Rules.box_degrees, help="how far a port may be")
+    lookups.add_argument("--ship-buckets", type=int, default=SHIP_BUCKETS, help="folders per batch of silver")
     lookups.add_argument("--last-leg", action="store_true", help="resolve B of a route 'A > B' instead of A")
     lookups.add_argument(
         "--stationary-only", action="store_true", help="name a port only for ships at anchor or moored"
@@ -157,10 +156,11 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _enrich(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow the bronze table and append enriched positions to the silver table."""
+    enricher = _enricher(spark, options, on_globe=not options.closest_only)
     if options.closest_only:
-        job = stages.ClosestApproachSilver(spark, options.silver, _enricher(spark, options, on_globe=False))
+        job = stages.closest_approach_silver(spark, options.silver, enricher.current(), options.format)
     else:
-        job = stages.silver_enrichment(spark, options.silver, _enricher(spark, options), options.format)
+        job = stages.silver_by_ship(spark, options.silver, enricher, options.format, options.ship_buckets)
     bronze = stream_files(spark, options.bronze, schemas.BRONZE, options.format)
     _wait([job.start(bronze, options.checkpoint, options.every)])
 
@@ -168,10 +168,11 @@ def _enrich(spark: SparkSession, options: argparse.Namespace) -> None:
 def _system(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run all stages, from landed snapshots to the export for the map."""
     topic = options.topic and open_topic(options.topic)
-    system = TrackingSystem(spark, options.folder, _enricher(spark, options), topic, options.format)
+    enricher = _enricher(spark, options)
+    system = TrackingSystem(spark, options.folder, enricher, topic, options.format, options.ship_buckets)
     if options.every is None:
         system.catch_up(_snapshots(spark, options))
-        print(system.map.table.current())
+        print(system.map.fleet.current())
     else:
         _wait(system.start(_snapshots(spark, options), options.every))
 
@@ -192,10 +193,10 @@ def _snapshots(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return stream_files(spark, options.snapshots, schemas.SNAPSHOT)
 
 
-def _enricher(spark: SparkSession, options: argparse.Namespace, on_globe: bool = True) -> Enricher:
-    return Enricher(
-        upkeep.open_location_codes(spark, options.location_codes),
-        upkeep.open_ports(spark, options.ports),
+def _enricher(spark: SparkSession, options: argparse.Namespace, on_globe: bool = True) -> ReloadingEnricher:
+    return ReloadingEnricher(
+        lambda: upkeep.open_location_codes(spark, options.location_codes),
+        lambda: upkeep.open_ports(spark, options.ports),
         Rules(options.box_degrees, on_globe, last_leg if options.last_leg else first_leg, options.stationary_only),
     )
 

@@ -44,6 +44,15 @@ def unicode_lower(text: ColumnOrName) -> Column:
     return F.collate(F.lower(F.collate(column(text), "UNICODE")), "UTF8_BINARY")
 
 
+def sorting_backwards(text: ColumnOrName) -> Column:
+    """A key that is greatest for the text that is least by code point, null being less than any.
+
+    It lets one struct rank by some fields ascending and by others descending, as an aggregation needs.
+    """
+    digits = "0123456789ABCDEF"
+    return F.coalesce(F.concat(F.translate(F.hex(text), digits, digits[::-1]), F.lit("G")), F.lit("H"))
+
+
 def utf8_text(data: ColumnOrName) -> Column:
     """Bytes read as UTF-8. An invalid sequence becomes the replacement character instead of failing the job."""
     return F.make_valid_utf8(column(data).cast("string"))

@@ -5,19 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.columns import once, sorting_backwards
 from wakeline.functions.destinations import first_leg
 from wakeline.functions.display import port_label
+from wakeline.functions.instants import hours_between, instant
 from wakeline.functions.status import UNDER_ENGINE, is_stationary, status_label
 from wakeline.operators.destinations import PlaceNames
 from wakeline.operators.ports import BOX_DEGREES, BoxIndex
 from wakeline.schemas import SILVER_COLUMNS
 
-# What ranks a silver row among the others of its ship and batch.
-APPROACH_COLUMNS = "distance_km double, city string, country string"
-
 
 @dataclass(frozen=True)
 class Rules:
@@ -65,17 +64,90 @@ class Enricher:
         return located.withColumn("current_port", self._rules.current_port())
 
 
-def closest_approaches(approaches: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
-    """Per batch and ship, the one row that came closest to a port.
+class ReloadingEnricher:
+    """Enriches each table by the lists as they are stored at that moment, for jobs that outlive an edition of them.
+
+    The two functions open the lists. These are read every time, but prepared again only if their content differs.
+    """
+
+    def __init__(
+        self, location_codes: Callable[[], DataFrame], ports: Callable[[], DataFrame], rules: Rules = Rules()
+    ) -> None:
+        self._openers, self._rules = (location_codes, ports), rules
+        self._edition: set[tuple] | None = None
+        self._enricher: Enricher | None = None
+
+    def current(self) -> Enricher:
+        lists = [open_list() for open_list in self._openers]
+        codes, ports = (rows.select(F.lit(n).alias("list"), _row_hash().alias("hash")) for n, rows in enumerate(lists))
+        edition = set(codes.union(ports).groupBy("list").sum("hash").collect())
+        if edition != self._edition:
+            self._enricher, self._edition = Enricher(*lists, self._rules), edition
+        return self._enricher
+
+    def enrich(self, reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """See :meth:`Enricher.enrich`. A stream is planned only once, so give this its micro-batches."""
+        if reports.isStreaming:
+            raise ValueError("Lists can only be reloaded between micro-batches; enrich each of those.")
+        return self.current().enrich(reports, keep)
+
+
+def closeness() -> list[Column]:
+    """Columns that, compared in turn, are greatest for the approach that came closest to a port.
 
-    Spark keeps the first row of each group before it shuffles, so a ship with many rows costs no more than others.
+    Ties go to the greatest time stamp text, then to the least city and country, then to the greatest silver row.
     """
-    details = (F.desc(name) for name in SILVER_COLUMNS if name not in ("imo", "time_stamp"))
-    order = Window.partitionBy(*batch, "imo").orderBy("distance_km", F.desc("time_stamp"), "city", "country", *details)
-    return approaches.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1).drop("_rank")
+    return [
+        (-F.col("distance_km")).alias("_nearness"),
+        F.col("time_stamp"),
+        *(sorting_backwards(name).alias(f"_{name}") for name in ("city", "country")),
+        *(F.col(name) for name in SILVER_COLUMNS if name not in ("imo", "time_stamp")),
+    ]
+
+
+def closest_approaches(approaches: DataFrame) -> DataFrame:
+    """Per ship, the one silver row that came closest to a port, with its ``distance_km``."""
+    best = approaches.groupBy("imo").agg(F.max(F.struct(*closeness(), "distance_km")).alias("best"))
+    return best.select("imo", "best.*").select(*SILVER_COLUMNS, "distance_km")
+
+
+def approach_losses(reports: DataFrame, ports: DataFrame, box_degrees: float = BOX_DEGREES) -> DataFrame:
+    """Per ship, what becomes of its logged reports if only the closest approach of each batch is kept.
+
+    Reports without coordinates and those with no port in their box are lost; of the others with one ``created_at``
+    all but one are outranked. Which of two equally close reports with one time stamp is kept changes no figure here.
+    """
+    located = BoxIndex(ports, box_degrees, on_globe=False).nearest(reports)
+    paired = F.col("port").isNotNull()
+    batches = (
+        located.select("*", once(instant("time_stamp")).alias("event_time"))
+        .groupBy("imo", "created_at")
+        .agg(
+            F.count("*").alias("n_logged"),
+            F.count_if(F.col("latitude").isNull() | F.col("longitude").isNull()).alias("n_no_position"),
+            F.count_if(paired).alias("n_paired"),
+            F.max("event_time").alias("newest"),
+            F.max(F.when(paired, F.struct(-F.col("port.distance_km"), "time_stamp", "event_time"))).alias("kept"),
+        )
+    )
+    ships = batches.groupBy("imo").agg(
+        F.sum("n_logged").alias("n_logged"),
+        F.sum("n_no_position").alias("n_no_position"),
+        F.sum(F.col("n_logged") - F.col("n_no_position") - F.col("n_paired")).alias("n_no_port"),
+        (F.sum("n_paired") - F.count("kept")).alias("n_outranked"),
+        F.count("kept").alias("n_kept"),
+        F.max("newest").alias("newest_logged"),
+        F.max("kept.event_time").alias("newest_kept"),
+    )
+    return ships.withColumn("hours_behind", hours_between("newest_kept", "newest_logged"))
 
 
 def with_refreshed_port(history: DataFrame, ports: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Add ``new_port``, the current port that each stored row would get from this port list."""
     located = BoxIndex(ports, rules.box_degrees, rules.on_globe).nearest(history, rules.may_be_in_port())
     return located.select(*history.columns, rules.current_port().alias("new_port"))
+
+
+def _row_hash() -> Column:
+    """Wide enough to be summed over a list without overflow."""
+    return F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)")

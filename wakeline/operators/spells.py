@@ -66,17 +66,6 @@ def sea_stops(
     )
 
 
-def changes(timeline: Timeline, state: str, *details: str) -> DataFrame:
-    """The instants at which column ``state`` differs from the ship's previous row, with the ``old_state``.
-
-    Of a ship's rows at one instant the greatest (state, details) counts. A ship starts in the state null.
-    """
-    points = timeline.per_instant(F.lit(True), state, *details)
-    points = timeline.slicing.with_previous(points, "_before", F.struct(state))
-    changed = points.select("imo", "event_time", F.col("_before")[state].alias("old_state"), state, *details)
-    return changed.where(~F.col("old_state").eqNullSafe(F.col(state)))
-
-
 def session_fragments(rows: DataFrame, max_pause_hours: int = SESSION_PAUSE_HOURS) -> DataFrame:
     """Timed rows summed up per ship and period as long as the pause. The rows of one period share a session."""
     return (

@@ -56,14 +56,13 @@ class SilverArchive:
     """The silver table, laid out by day, to which archived reports can be added without creating repeats."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = BatchTable(
-            spark, f"{path}/silver", f"{schemas.HISTORY}, event_time timestamp", day_of="event_time"
-        )
+        dated = f"{schemas.HISTORY}, event_time timestamp, event_date date"
+        self.table = BatchTable(spark, f"{path}/silver", dated, partition_by=["event_date"])
         self.rejected = BatchTable(spark, f"{path}/rejected", schemas.ARCHIVED_REPORT)
 
     def start_from(self, history: DataFrame) -> None:
         """Load the first content, unless that has been done."""
-        self.table.append(history.withColumn("event_time", instant("time_stamp")), number=0)
+        self.table.append(_dated(history.withColumn("event_time", instant("time_stamp"))), number=0)
 
     def backfill(self, archive: DataFrame, enricher: Enricher) -> DataFrame:
         """Add one row for each ship and instant that the table lacks, and return the added rows as stored.
@@ -72,18 +71,23 @@ class SilverArchive:
         Reports without a ship or an instant are set aside, once.
         """
         unusable = archive.where(F.col("imo").isNull() | instant("pos.time_stamp").isNull())
-        set_aside = self.rejected.read_if_any()
-        self.rejected.append(unusable if set_aside is None else unusable.exceptAll(set_aside))
+        self.rejected.append(unusable.exceptAll(self.rejected.read()) if self.rejected.has(0) else unusable)
 
         deciding = ["latitude", "longitude", "status_code", "destination_from_ais"]
         others = [name for name in REPORT_COLUMNS if name not in ("imo", "destination", *deciding)]
         offered = materialize(greatest_per(timed(flatten_archive(archive)), _KEY, deciding + others))
-        held = self.table.read(days=self.table.days_of(offered)).select(*_KEY).distinct()
-        number = self.table.append(enricher.enrich(offered.join(held, _KEY, "anti"), keep=["event_time"]))
-        return self.table.read(range(number, number + 1))
+        # The list of days is bounded by the calendar.
+        days = [day for (day,) in _dated(offered).select(F.unix_date("event_date")).distinct().collect()]
+        held = self.table.read().where(F.unix_date("event_date").isin(days)).select(*_KEY).distinct()
+        missing = enricher.enrich(offered.join(held, _KEY, "anti"), keep=["event_time"])
+        return self.table.read(self.table.append(_dated(missing)))
 
 
 def without_repeats(history: DataFrame) -> DataFrame:
     """One row per distinct row, with its ``event_date`` and the number of copies it stands for."""
     distinct = history.groupBy(*history.columns).agg(F.count("*").alias("n_copies"))
     return distinct.select(*history.columns, utc_date(instant("time_stamp")).alias("event_date"), "n_copies")
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("event_date", utc_date("event_time"))

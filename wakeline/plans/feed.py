@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from wakeline import schemas
 from wakeline.functions.instants import instant
 from wakeline.operators import fleet, reports, snapshots
-from wakeline.operators.enrichment import Rules
+from wakeline.operators.enrichment import Rules, approach_losses
 from wakeline.plans import inputs
 from wakeline.session import output_folder
-from wakeline.sources.stores import open_table, publish
+from wakeline.sources.stores import SHIP_BUCKETS, ShipTable, open_table, publish
 from wakeline.sources.tables import stream_table
 from wakeline.sources.topics import FolderTopic
 from wakeline.streaming import stages
+from wakeline.streaming.job import BatchJob
 from wakeline.streaming.system import TrackingSystem
 
 log = logging.getLogger(__name__)
@@ -64,31 +65,77 @@ def enrich_all_reports(spark: SparkSession, data_dir: str, out: str | None = Non
     return job.catch_up(stream_table(spark, data_dir, "bronze_log", costly=True), f"{out}/checkpoints/silver")
 
 
+def enrich_with_changing_lists(
+    spark: SparkSession, data_dir: str, out: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
+    """Stream bronze into silver, each batch by the code list and the port list that are stored when it begins.
+
+    Lists are corrected while the stream runs. An added code resolves, and a withdrawn port stops matching, from the
+    next batch on; rows that are written never change. Returns silver, with each row's time of ingest.
+    """
+    out = output_folder(spark, out, "enrich")
+    job = stages.silver_by_ship(spark, f"{out}/silver", inputs.reloading_enricher(spark, data_dir), table_format)
+    return job.catch_up(stream_table(spark, data_dir, "bronze_log", costly=True), f"{out}/checkpoints/silver")
+
+
+def store_by_ship(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    imo: int | None = None,
+    table_format: str = "parquet",
+    buckets: int = SHIP_BUCKETS,
+) -> DataFrame:
+    """Append the history, batch by batch, to a table arranged by ship, so that a click reads only a small part of it.
+
+    Returns the stored rows, or with ``imo`` those of one ship, each with the file (``block``) that it was read from.
+    Run again with the same ``out``, the job appends only what is new. A backlog becomes few large batches, so this
+    is also the way to compact a table that has grown by many small ones.
+    """
+    out = output_folder(spark, out, "by_ship")
+    table = ShipTable(spark, f"{out}/table", schemas.HISTORY, table_format, buckets)
+    BatchJob(table).start(stream_table(spark, data_dir, "position_history"), f"{out}/checkpoint").awaitTermination()
+    return (table.read() if imo is None else table.ship(imo)).withColumn("block", F.input_file_name())
+
+
 def serve_from_silver(
     spark: SparkSession, data_dir: str, out: str | None = None, imo: int | None = None, table_format: str = "parquet"
 ) -> DataFrame:
     """Bring silver up to date with bronze, and serve each ship's marker and trail from that written table.
 
     A ship's marker is its latest row and has ``seq`` 0; its trail follows from 1. With ``imo``, only the ship that
-    was clicked is served. Run again with the same ``out``, the job takes in only what is new and serves it too.
+    was clicked is served, from its own part of the table. Run again with the same ``out``, the job takes in only what
+    is new and serves it too.
     """
     out = output_folder(spark, out, "serve")
-    job = stages.silver_enrichment(spark, f"{out}/silver", inputs.enricher(spark, data_dir), table_format)
+    job = stages.silver_by_ship(spark, f"{out}/silver", inputs.enricher(spark, data_dir), table_format)
     job.start(stream_table(spark, data_dir, "bronze_log", costly=True), f"{out}/checkpoints/silver").awaitTermination()
     return fleet.markers_and_trails(open_table(spark, f"{out}/silver", schemas.SILVER, table_format), imo)
 
 
-def enrich_silver_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def enrich_silver_stream(
+    spark: SparkSession, data_dir: str, out: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Stream bronze into a thin silver table: per batch and ship, only the report closest to a port.
 
     For users who only care about port approaches. A batch is the rows of bronze with one time of ingest. Reports
     with no port within one degree vanish, coordinates are not range-checked and the search stops at ±180.
     """
-    out = output_folder(spark, out, "closest")
-    job = stages.ClosestApproachSilver(spark, f"{out}/silver", inputs.enricher(spark, data_dir, Rules(on_globe=False)))
+    out, enricher = output_folder(spark, out, "closest"), inputs.enricher(spark, data_dir, Rules(on_globe=False))
+    job = stages.closest_approach_silver(spark, f"{out}/silver", enricher, table_format)
     return job.catch_up(stream_table(spark, data_dir, "bronze_log", costly=True), f"{out}/checkpoints/silver")
 
 
+def silver_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ship, how many logged reports the thin silver table loses and why, and how far its map position lags.
+
+    A report has no position, has no port within one degree, is outranked by a closer one of its batch, or is kept.
+    ``hours_behind`` runs from the newest kept instant to the newest logged one; on the open sea it grows by the hour.
+    """
+    logged = reports.parse_reports(inputs.bronze(spark, data_dir), keep=["created_at"])
+    return approach_losses(logged, inputs.ports(spark, data_dir))
+
+
 def feed_to_fleet_map(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Run every stage from the landed snapshots to the map's export of each ship's latest position.
 

@@ -7,6 +7,7 @@ from wakeline.plans.common_sql import (
     SILVER,
     descending,
     enriched,
+    hours,
     instant,
     json_object_or_null,
     latest_by_text,
@@ -31,6 +32,8 @@ MESSAGE_TEXTS = "SELECT decode(msg_key) AS msg_key, decode(msg_value) AS msg_val
 
 ALL_REPORTS_ENRICHED = f"SELECT {SILVER} FROM {enriched(parsed('bronze_log'))}"
 
+LOGGED_REPORTS_ENRICHED = f"SELECT {utc('created_at')} AS created_at, {SILVER} FROM {enriched(parsed('bronze_log'))}"
+
 CLOSEST_FIRST = (
     f"distance_km, time_stamp DESC NULLS LAST, city NULLS FIRST, port_country NULLS FIRST, {descending(DETAILS)}"
 )
@@ -40,6 +43,20 @@ SELECT {utc("created_at")} AS created_at, {SILVER} FROM {enriched(parsed("bronze
 WHERE n_candidates > 0 QUALIFY row_number() OVER (PARTITION BY created_at, imo ORDER BY {CLOSEST_FIRST}) = 1
 """
 
+APPROACH_LOSSES = f"""
+WITH judged AS (
+    SELECT imo, {instant("time_stamp")} AS event_time,
+        CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'no position' WHEN n_candidates = 0 THEN 'no port'
+            WHEN row_number() OVER (PARTITION BY created_at, imo, n_candidates > 0 ORDER BY {CLOSEST_FIRST}) = 1
+            THEN 'kept' ELSE 'outranked' END AS fate
+    FROM {enriched(parsed("bronze_log"), on_globe=False)})
+SELECT imo, count(*) AS n_logged, count(*) FILTER (fate = 'no position') AS n_no_position,
+    count(*) FILTER (fate = 'no port') AS n_no_port, count(*) FILTER (fate = 'outranked') AS n_outranked,
+    count(*) FILTER (fate = 'kept') AS n_kept, max(event_time) AS newest_logged,
+    max(event_time) FILTER (fate = 'kept') AS newest_kept, {hours("newest_kept", "newest_logged")} AS hours_behind
+FROM judged GROUP BY imo
+"""
+
 FLEET_MAP = f"""
 WITH messages AS MATERIALIZED ({PUBLISHED_MESSAGES}),
 silver AS (SELECT {SILVER}, count(*) OVER (PARTITION BY imo) AS n_reports FROM {enriched(parsed("messages"))})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators.enrichment import Enricher, Rules
+from wakeline.operators.enrichment import Enricher, ReloadingEnricher, Rules
 from wakeline.operators.reports import flatten_archive
 from wakeline.operators.timeline import Timeline
 from wakeline.sources.tables import read_table
@@ -45,3 +45,7 @@ def sea_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enricher(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> Enricher:
     return Enricher(location_codes(spark, data_dir), ports(spark, data_dir), rules)
+
+
+def reloading_enricher(spark: SparkSession, data_dir: str) -> ReloadingEnricher:
+    return ReloadingEnricher(lambda: location_codes(spark, data_dir), lambda: ports(spark, data_dir))

@@ -18,11 +18,11 @@ from wakeline.operators.destinations import TYPED, PlaceNames, code_table
 from wakeline.operators.enrichment import Rules, closest_approaches
 from wakeline.operators.ports import BoxIndex, port_table
 from wakeline.plans import inputs
-from wakeline.schemas import HISTORY, SILVER_COLUMNS
+from wakeline.schemas import HISTORY
 from wakeline.session import output_folder
 from wakeline.sources.stores import BatchTable, publish
 from wakeline.sources.tables import read_table, stream_table
-from wakeline.streaming.stages import AppendJob
+from wakeline.streaming.job import AppendJob
 
 _REPORT = ("imo", "time_stamp")
 
@@ -118,7 +118,7 @@ def closest_approach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ship, the one report in the whole raw log that came closest to a port, and how close."""
     enricher = inputs.enricher(spark, data_dir, Rules(on_globe=False))
     approaches = enricher.approaches(reports.parse_reports(inputs.bronze(spark, data_dir)))
-    return closest_approaches(approaches).select(*SILVER_COLUMNS, "distance_km")
+    return closest_approaches(approaches)
 
 
 def ships_now(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,9 +138,9 @@ def stream_static_lookup(spark: SparkSession, data_dir: str, out: str | None = N
     return job.catch_up(stream_table(spark, data_dir, "bronze_log", costly=True), f"{out}/checkpoint")
 
 
-def silver_sink(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def silver_sink(spark: SparkSession, data_dir: str, out: str | None = None, table_format: str = "parquet") -> DataFrame:
     """Enrich all archived reports and append them to a silver table as one batch; returns that table."""
-    silver = BatchTable(spark, f"{output_folder(spark, out, 'append')}/silver", HISTORY)
+    silver = BatchTable(spark, f"{output_folder(spark, out, 'append')}/silver", HISTORY, table_format)
     silver.append(inputs.enricher(spark, data_dir).enrich(inputs.reports(spark, data_dir, costly=True)))
     return silver.read()
 

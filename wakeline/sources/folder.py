@@ -29,6 +29,17 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(path.split("/")[-depth:]) for path in paths.split("\n"))
 
+    def has(self, name: str) -> bool:
+        return self._storage.exists(self._below(name))
+
+    def make(self, name: str) -> None:
+        """Create a folder below this one, unless it is there."""
+        self._storage.mkdirs(self._below(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        if self.has(new_name) or not self._storage.rename(self._below(name), self._below(new_name)):
+            raise OSError(f"Cannot rename {name} to {new_name} in {self.path}.")
+
     def touch(self, name: str) -> None:
         """Create an empty file; fails if it exists."""
         self._storage.create(self._below(name), False).close()

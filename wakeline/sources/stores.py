@@ -1,43 +1,50 @@
-"""Tables of plain files whose writes either happen completely or not at all.
-
-Every write goes to folders of its own, named ``commit=<number>-<attempt>``. When it has succeeded, an empty file
-of the same name is created in ``_commits``; readers see only the folders named there. So a job that stops midway
-leaves the table as it was, nothing is ever overwritten, and no atomic rename is needed. A table has one writer.
-"""
+"""Tables of plain files whose writes either happen completely or not at all. A table has one writer."""
 
 from __future__ import annotations
 
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
-from wakeline.functions.instants import utc_date
-from wakeline.session import materialize
 from wakeline.sources.folder import Folder
+from wakeline.sources.streams import stream_files
+
+# The column and the folder level that hold the number of a batch.
+BATCH = "batch"
+SHIP_BUCKETS = 32
 
-_DAY = "part_day"
 # This file marks a table that is replaced whole, of which only the newest commit counts.
 _VERSIONED = "_versioned"
+# Batches are written here. Readers pass over names that begin with an underscore.
+_STAGING = "_staging"
 
 _FORMAT_OPTIONS = {
-    "parquet": {},
     "json": {
         "ignoreNullFields": "false",
         "timeZone": "UTC",
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        "mode": "FAILFAST",
     },
 }
 
 
-class _Commits:
+class Versions:
+    """Something that is replaced whole, such as a table or a model. Readers get the newest complete version.
+
+    Every write goes to a folder of its own, named ``commit=<number>-<attempt>``. When it has succeeded, an empty file
+    of the same name is created in ``_commits``. So nothing is ever overwritten, and a failed write changes nothing.
+    """
+
+    # A long-running writer keeps this many of its versions, for readers that are still at work on them.
+    KEPT = 12
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._written: list[str] = []
 
     def commits(self) -> dict[int, str]:
         """The names of the completed writes by their number."""
@@ -47,23 +54,6 @@ class _Commits:
     def next_number(self) -> int:
         return max(self.commits(), default=-1) + 1
 
-    def _attempt(self, number: int) -> str:
-        return f"{number:010d}-{uuid.uuid4().hex[:8]}"
-
-    def _seal(self, attempt: str) -> None:
-        self.folder.touch(f"_commits/{attempt}")
-
-
-class Versions(_Commits):
-    """Something that is replaced whole, such as a table or a model. Readers get the newest complete version."""
-
-    # A long-running writer keeps this many of its versions, for readers that are still at work on them.
-    KEPT = 12
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self._written: list[str] = []
-
     def current(self) -> str | None:
         """The folder of the newest version, which any tool can read; None before the first."""
         commits = self.commits()
@@ -71,11 +61,11 @@ class Versions(_Commits):
 
     def add(self, write: Callable[[str], None]) -> None:
         """Let ``write`` fill a new folder and make that current. Only versions this object wrote are cleared away."""
-        attempt = self._attempt(self.next_number())
+        attempt = f"{self.next_number():010d}-{uuid.uuid4().hex[:8]}"
         write(f"{self.folder.path}/commit={attempt}")
-        if not self.folder.find(_VERSIONED):
+        if not self.folder.has(_VERSIONED):
             self.folder.touch(_VERSIONED)
-        self._seal(attempt)
+        self.folder.touch(f"_commits/{attempt}")
         self._written.append(attempt)
         if len(self._written) > self.KEPT:
             expired = self._written.pop(0)
@@ -96,11 +86,12 @@ class VersionedTable(Versions):
 
     def read(self) -> DataFrame:
         folder = self.current()
-        return _load(self.spark, [folder] if folder else [], self.schema, self._format)
+        if folder is None:
+            return _no_rows(self.spark, self.schema)
+        return _load(self.spark, folder, self.schema, self._format).select(*self.schema.names)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        writer = _conform(rows, self.schema).write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
-        self.add(writer.partitionBy(*partition_by).save)
+        self.add(_writer(_conform(rows, self.schema), self._format).partitionBy(*partition_by).save)
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet") -> DataFrame:
@@ -110,171 +101,121 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_f
     return table.read()
 
 
-class BatchTable(_Commits):
-    """A table that grows by numbered batches. Appending a number a second time does nothing.
+class BatchTable:
+    """An ordinary partitioned table that grows by numbered batches. Appending a number a second time does nothing.
 
-    With ``day_of``, the name of a date or timestamp column, rows are laid out by its UTC date, so that a job can
-    read just the days it needs.
+    In a file format (parquet, orc, json), a batch is written aside and gets the name ``batch=<number>`` when it is
+    complete, so the format's usual reader sees every batch whole and once. That needs storage on which renaming a
+    folder is one step. On other storage use 'delta', whose connector keeps track of the numbers itself.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, day_of: str | None = None) -> None:
-        super().__init__(spark, path)
-        self.schema = _struct(schema)
-        self._day_of = day_of
-        self._levels = [_DAY, "commit"] if day_of else ["commit"]
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        table_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        self.spark, self.folder, self.schema = spark, Folder(spark, path), _struct(schema)
+        self._format, self._partition_by = table_format, list(partition_by)
+
+    def has(self, number: int) -> bool:
+        return self.folder.has(f"{BATCH}={number}")
 
     def append(self, rows: DataFrame, number: int | None = None) -> int:
         """Add a batch, by default under the next free number. Returns its number."""
-        number = self.next_number() if number is None else number
-        if not self.folder.find(f"_commits/{number:010d}-*"):
-            attempt = self._attempt(number)
-            rows = _conform(rows, self.schema).withColumn("commit", F.lit(attempt))
-            if self._day_of:
-                rows = rows.withColumn(_DAY, self._day()).hint("rebalance", _DAY)
-            rows.write.mode("append").partitionBy(*self._levels).parquet(self.folder.path)
-            self._seal(attempt)
+        if number is None:
+            number = max((int(name.partition("=")[2]) for name in self.folder.find(f"{BATCH}=*")), default=-1) + 1
+        rows = self._arranged(_conform(rows, self.schema))
+        if self._format == "delta":
+            writer = rows.withColumn(BATCH, F.lit(number)).write.options(txnAppId=BATCH, txnVersion=number)
+            writer.save(self.folder.path, self._format, "append", [BATCH, *self._partition_by])
+            # An empty batch uses up its number too.
+            self.folder.make(f"{BATCH}={number}")
+        elif not self.has(number):
+            staged = f"{_STAGING}/{uuid.uuid4().hex}"
+            try:
+                _writer(rows, self._format).partitionBy(*self._partition_by).save(f"{self.folder.path}/{staged}")
+                self.folder.rename(staged, f"{BATCH}={number}")
+            finally:
+                self.folder.remove(staged)
         return number
 
-    def read(self, batches: range | None = None, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of all batches and days, or of the given ones."""
-        return _load(self.spark, self._folders(batches, days), self.schema)
-
-    def read_if_any(self, batches: range | None = None, days: Collection[date] | None = None) -> DataFrame | None:
-        """Like :meth:`read`, but None if nothing is stored there, which lets a caller skip work."""
-        folders = self._folders(batches, days)
-        return _load(self.spark, folders, self.schema) if folders else None
-
-    def days(self, batch: int | None = None) -> set[date]:
-        """The days that have rows, in the whole table or in one batch."""
-        below = "" if batch is None else f"/commit={self.commits()[batch]}"
-        folders = self.folder.find(f"{_DAY}=????-??-??{below}")
-        return {date.fromisoformat(folder.partition("/")[0].partition("=")[2]) for folder in folders}
-
-    def days_of(self, rows: DataFrame) -> set[date]:
-        """The days that ``rows`` belong to. Runs a Spark job; the answer is bounded by the calendar."""
-        return {day for (day,) in rows.select(self._day()).distinct().dropna().collect()}
-
-    def _folders(self, batches: range | None, days: Collection[date] | None) -> list[str]:
-        return [f"{self.folder.path}/{folder}" for _, _, folder in self._listed(batches, days)]
-
-    def _listed(self, batches: range | None, days: Collection[date] | None) -> list[tuple[str, int, str]]:
-        """The day, the batch and the name of each committed folder, by day and then by batch."""
-        sealed = {name: number for number, name in self.commits().items() if batches is None or number in batches}
-        if not sealed:
-            return []
-        if days is None:
-            patterns = ["/".join(f"{level}=*" for level in self._levels)]
+    def read(self, number: int | None = None) -> DataFrame:
+        """All rows, or those of one batch."""
+        return self.numbered(number).drop(BATCH)
+
+    def numbered(self, number: int | None = None) -> DataFrame:
+        """Like :meth:`read`, with each row's ``batch``. For one batch, no other is listed."""
+        if number is not None and self._format != "delta":
+            rows = _load(self.spark, f"{self.folder.path}/{BATCH}={number}", self.schema, self._format)
+        elif self.folder.has(""):
+            rows = _load(self.spark, self.folder.path, self.schema, self._format)
         else:
-            patterns = [f"{_DAY}={day.isoformat()}/commit=*" for day in sorted(set(days))]
-        found = (folder.rpartition("commit=") for pattern in patterns for folder in self.folder.find(pattern))
-        return [(day, sealed[name], f"{day}commit={name}") for day, _, name in found if name in sealed]
+            rows = _no_rows(self.spark, self.schema)
+        if BATCH not in rows.columns:
+            rows = rows.withColumn(BATCH, F.lit(number or 0))
+        return (rows if number is None else rows.where(F.col(BATCH) == number)).select(*self.schema.names, BATCH)
 
-    def _day(self) -> Column:
-        is_date = self.schema[self._day_of].dataType == DateType()
-        return F.col(self._day_of) if is_date else utc_date(self._day_of)
+    def follow(self) -> DataFrame:
+        """The table as a stream: the rows it has, then those that are appended."""
+        self.folder.make(_STAGING)
+        return follow_table(self.spark, self.folder.path, self.schema, self._format)
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Adaptive execution packs small folders into one task and splits a large one over several."""
+        return rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
 
-class FoldedTable(BatchTable):
-    """A batch table that a stream reads back all the time, and that must not get slower to read as batches pile up.
 
-    When a day has gathered too many folders, they are folded into a snapshot that stands in for them. The batches
-    themselves stay as they are. Rows of the table ``less`` cancel equal rows, and ``condense`` may shrink a snapshot.
-    """
+class ShipTable(BatchTable):
+    """A batch table from which one ship can be fetched without reading the others.
 
-    MOST_FOLDERS = 12
+    Each batch is dealt by ``imo`` into ``buckets`` folders and sorted by it. A filter on one ship then opens one
+    folder per batch, and in its files only the row groups and pages whose range holds that ship. The number of
+    buckets is a folder level too, so readers need not know it and it may grow with the fleet.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: str | StructType,
-        day_of: str | None = None,
-        less: BatchTable | None = None,
-        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        table_format: str = "parquet",
+        buckets: int = SHIP_BUCKETS,
     ) -> None:
-        super().__init__(spark, path, schema, day_of)
-        self._snapshots = BatchTable(spark, f"{path}/_snapshots", schema, day_of)
-        self._less, self._condense = less, condense
-        self._own_snapshots: set[int] = set()
-
-    def before(self, number: int, days: Collection[date] | None = None, fold: bool = True) -> DataFrame | None:
-        """What stood before a batch, on all days or the given ones; None if nothing was ever stored there.
-
-        Only the table's writer may ``fold``.
-        """
-        plus, minus = self._needed(number, days)
-        crowded = {day for day, folders in plus.items() if len(folders) > self.MOST_FOLDERS} if fold else set()
-        if crowded and number not in self._snapshots.commits():
-            self._snapshots.append(self._condense(self._net(plus, minus, crowded)), number)
-            self._own_snapshots.add(number)
-            self._clear_superseded(crowded, days)
-            plus, minus = self._needed(number, days)
-        return self._net(plus, minus, set(plus)) if plus else None
-
-    def _needed(self, number: int, days: Collection[date] | None) -> tuple[dict[str, list[str]], dict[str, list[str]]]:
-        """By day, the folders to add up and those to take away: the last snapshot, and the batches after it."""
-        plus, minus, since = defaultdict(list), defaultdict(list), {}
-        for day, batch, folder in self._snapshots._listed(range(number + 1), days):
-            since[day], plus[day] = batch, [f"{self._snapshots.folder.path}/{folder}"]
-        for table, folders in ((self, plus), (self._less, minus)):
-            for day, batch, folder in table._listed(range(number), days) if table else ():
-                if batch >= since.get(day, 0):
-                    folders[day].append(f"{table.folder.path}/{folder}")
-        return plus, minus
-
-    def _net(self, plus: dict[str, list[str]], minus: dict[str, list[str]], days: set[str]) -> DataFrame:
-        added, withdrawn = ([folder for day in sorted(days) for folder in side[day]] for side in (plus, minus))
-        rows = _load(self.spark, added, self.schema)
-        return rows.exceptAll(_load(self.spark, withdrawn, self.schema)) if withdrawn else rows
-
-    def _clear_superseded(self, folded: set[str], days: Collection[date] | None) -> None:
-        """Remove older snapshots that this object wrote, but for the one before the last, which may be in use."""
-        listed = self._snapshots._listed(None, days)
-        for day in folded:
-            for _, number, folder in [entry for entry in listed if entry[0] == day][:-2]:
-                if number in self._own_snapshots:
-                    self._snapshots.folder.remove(folder)
-
-
-class ChangeLog:
-    """A table of results that later data may overturn, kept as the rows added and the rows withdrawn per batch.
-
-    A consumer can follow the two logs, or call :meth:`read` for the rows that stand. Rows must be distinct.
-    """
+        if buckets < 1:
+            raise ValueError("Needs at least one bucket.")
+        super().__init__(spark, path, schema, table_format, ["ship_buckets", "ship_bucket"])
+        self._buckets = buckets
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, day_of: str | None = None) -> None:
-        self.withdrawn = BatchTable(spark, f"{path}/withdrawn", schema, day_of)
-        self.added = FoldedTable(spark, f"{path}/added", schema, day_of, less=self.withdrawn)
-
-    def revise(self, number: int, before: DataFrame | None, after: DataFrame) -> None:
-        """Record that the rows ``before`` became the rows ``after``. Rows that are in both are not written."""
-        if before is None:
-            self.added.append(after, number)
-            return
-        columns = self.added.schema.names
-        signed = after.select(*columns, F.lit(1).alias("_sign")).unionByName(
-            before.select(*columns, F.lit(-1).alias("_sign"))
-        )
-        changes = materialize(signed.groupBy(*columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0"))
-        # Withdrawals only count once the additions of their batch are in, so these go last.
-        self.withdrawn.append(changes.where("_sign < 0"), number)
-        self.added.append(changes.where("_sign > 0"), number)
+    def ship(self, imo: int) -> DataFrame:
+        """All rows of one ship that are stored now; none for an unknown one."""
+        return self.read().where(F.col("imo") == imo)
 
-    def read(self) -> DataFrame:
-        rows = self.added.before(self.added.next_number(), fold=False)
-        return _load(self.added.spark, [], self.added.schema) if rows is None else rows
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        dealt = rows.withColumn("ship_buckets", F.lit(self._buckets)).withColumn("ship_bucket", _ship_bucket())
+        return super()._arranged(dealt).sortWithinPartitions(*self._partition_by, "imo")
 
 
 def open_table(spark: SparkSession, path: str, schema: str | StructType, table_format: str = "parquet") -> DataFrame:
     """The given columns of the table at ``path``: plain files, the sink of a stream, or a table of this module."""
-    if table_format != "parquet":
-        return _conform(spark.read.format(table_format).load(path), _struct(schema))
+    if Folder(spark, path).find(_VERSIONED):
+        return VersionedTable(spark, path, schema, table_format).read()
+    return _conform(_load(spark, path, _struct(schema), table_format), _struct(schema))
+
+
+def follow_table(spark: SparkSession, path: str, schema: str | StructType, table_format: str = "parquet") -> DataFrame:
+    """A table that grows, as a stream: the rows it has now, then those that are added."""
     folder = Folder(spark, path)
     if folder.find(_VERSIONED):
-        return VersionedTable(spark, path, schema).read()
-    if folder.find("_commits"):
-        return BatchTable(spark, path, schema, _DAY if folder.find(f"{_DAY}=*") else None).read()
-    return spark.read.schema(schema).parquet(path)
+        raise ValueError(f"{path} is replaced whole, and cannot be followed as a stream.")
+    rows = stream_files(spark, path, schema, table_format, nested=bool(folder.find(_STAGING)))
+    return _conform(rows, _struct(schema))
+
+
+def _ship_bucket() -> Column:
+    return F.pmod(F.hash(F.col("imo").cast("bigint")), F.col("ship_buckets"))
 
 
 def _struct(schema: str | StructType) -> StructType:
@@ -285,8 +226,17 @@ def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
-def _load(spark: SparkSession, paths: list[str], schema: StructType, file_format: str = "parquet") -> DataFrame:
-    if not paths:
-        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-    reader = spark.read.format(file_format).schema(schema).options(**_FORMAT_OPTIONS[file_format], mode="FAILFAST")
-    return reader.load(paths).select(*schema.names)
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
+
+def _writer(rows: DataFrame, table_format: str) -> DataFrameWriter:
+    return rows.write.format(table_format).options(**_FORMAT_OPTIONS.get(table_format, {}))
+
+
+def _load(spark: SparkSession, path: str, schema: StructType, table_format: str) -> DataFrame:
+    """The columns of the schema, and those of the folder levels."""
+    reader = spark.read.format(table_format).options(**_FORMAT_OPTIONS.get(table_format, {}))
+    rows = (reader if table_format == "delta" else reader.schema(schema)).load(path)
+    # This holds for every row. Stating it lets Spark turn any later filter on one ship into one on folders.
+    return rows.where(F.col("ship_bucket") == _ship_bucket()) if "ship_buckets" in rows.columns else rows

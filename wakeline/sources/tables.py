@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline import schemas
 from wakeline.session import SPREAD_SMALL_TABLES
 from wakeline.sources.folder import Folder
-from wakeline.sources.stores import open_table
-from wakeline.sources.streams import stream_files
+from wakeline.sources.stores import follow_table, open_table
 
 TABLES = {
     "fleet_snapshots": schemas.SNAPSHOT,
@@ -53,11 +52,9 @@ def read_table(spark: SparkSession, data_dir: str | DataFolder, name: str, costl
 
 
 def stream_table(spark: SparkSession, data_dir: str | DataFolder, name: str, costly: bool = False) -> DataFrame:
-    """A table of plain files, or the sink of a stream, as a stream: the files it has now, then those added."""
+    """A stored table as a stream: the rows it has now, then those that are added."""
     path, table_format = _locate(data_dir, name)
-    if Folder(spark, path).find("_commits"):
-        raise ValueError(f"{path} is written in commits, which cannot be followed as a stream.")
-    rows = stream_files(spark, path, TABLES[name], table_format)
+    rows = follow_table(spark, path, TABLES[name], table_format)
     return _spread_if_small(rows, path) if costly else rows
 
 

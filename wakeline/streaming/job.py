@@ -3,16 +3,34 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wakeline.sources.stores import BatchTable, follow_table, open_table
+
+Transform = Callable[[DataFrame], DataFrame]
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
+# State lies on the executors' disks instead of their heaps, and a batch sends only its changes to the checkpoint.
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class StreamJob(ABC):
     """A job that follows a stream and keeps a table up to date.
 
-    The checkpoint records how far the job has come. It belongs to one job and one table, for good: started again
-    with the same checkpoint, the job goes on where it stopped, losing nothing and repeating nothing.
+    The checkpoint records how far the job has come, and what it remembers. It belongs to one job and one table, for
+    good: started again with the same checkpoint, the job goes on where it stopped, losing nothing and repeating
+    nothing.
     """
 
     @abstractmethod
@@ -23,14 +41,111 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The table as it stands."""
 
+    @abstractmethod
+    def follow(self) -> DataFrame:
+        """What the job has written, and then what it writes, as a stream."""
+
     def start(self, source: DataFrame, checkpoint: str, every_seconds: float | None = None) -> StreamingQuery:
         """Take in new data at an interval, for ever; without one, work off what is there and stop."""
-        writer = self.writer(source).option("checkpointLocation", checkpoint)
-        if every_seconds is None:
-            return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=f"{every_seconds} seconds").start()
+        when = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
+        with _unless_set(source.sparkSession, _STATE_SETTINGS):
+            return self.writer(source).option("checkpointLocation", checkpoint).trigger(**when).start()
 
     def catch_up(self, source: DataFrame, checkpoint: str) -> DataFrame:
         """Work off what is there, and return the table."""
         self.start(source, checkpoint).awaitTermination()
         return self.read()
+
+
+class AppendJob(StreamJob):
+    """Appends a transformation of a stream to a table through Spark's own sink, exactly once.
+
+    The file sink lists the files of each finished batch in ``_spark_metadata``; Spark reads no others.
+    ``table_format`` may also be 'delta', where that connector is installed.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, transform: Transform, table_format: str = "parquet"
+    ) -> None:
+        self._spark, self._path, self._schema, self._format = spark, path, schema, table_format
+        self._transform = transform
+
+    def writer(self, source: DataFrame) -> DataStreamWriter:
+        return self._transform(source).writeStream.format(self._format).option("path", self._path)
+
+    def read(self) -> DataFrame:
+        return open_table(self._spark, self._path, self._schema, self._format)
+
+    def follow(self) -> DataFrame:
+        return follow_table(self._spark, self._path, self._schema, self._format)
+
+
+class BatchJob(StreamJob):
+    """Appends each micro-batch to a table under its number, exactly once, for work that the file sink cannot take.
+
+    ``on_stream`` may aggregate; a micro-batch then holds the rows that it updated. ``on_batch`` sees those rows as an
+    ordinary table, so it may also sort, rank and read other tables afresh.
+    """
+
+    def __init__(self, table: BatchTable, on_stream: Transform = unchanged, on_batch: Transform = unchanged) -> None:
+        self.table = table
+        self._on_stream, self._on_batch = on_stream, on_batch
+
+    def writer(self, source: DataFrame) -> DataStreamWriter:
+        return self._on_stream(source).writeStream.outputMode("update").foreachBatch(self.take_in)
+
+    def take_in(self, batch: DataFrame, number: int) -> None:
+        if self.table.has(number):
+            # The job stopped between the append and its checkpoint. State moves on only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        self.table.append(self._on_batch(batch), number)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def follow(self) -> DataFrame:
+        return self.table.follow()
+
+
+class Chain:
+    """Jobs of which each follows what the one before it writes. Each has a checkpoint of its own, by its name."""
+
+    def __init__(self, **jobs: StreamJob) -> None:
+        self.jobs = jobs
+        *_, self.last = jobs.values()
+
+    def read(self) -> DataFrame:
+        return self.last.read()
+
+    def follow(self) -> DataFrame:
+        return self.last.follow()
+
+    def start(self, source: DataFrame, checkpoint: str, every_seconds: float) -> list[StreamingQuery]:
+        """Leave all jobs running side by side."""
+        return list(self._started(source, checkpoint, every_seconds))
+
+    def catch_up(self, source: DataFrame, checkpoint: str) -> DataFrame:
+        """Let the jobs work off what is there, one after the other, and return the last table."""
+        for query in self._started(source, checkpoint, None):
+            query.awaitTermination()
+        return self.read()
+
+    def _started(self, source: DataFrame, checkpoint: str, every_seconds: float | None) -> Iterator[StreamingQuery]:
+        # A job's source exists only once the job before it has started.
+        earlier = None
+        for name, job in self.jobs.items():
+            yield job.start(earlier.follow() if earlier else source, f"{checkpoint}/{name}", every_seconds)
+            earlier = job
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """A query keeps the settings that it was started with, so the caller's session can be left as it was."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)

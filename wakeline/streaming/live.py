@@ -1,19 +1,19 @@
-"""Live results that follow a stream of reports. None of them depends on batching, arrival order or restarts."""
+"""Live results that follow a stream of reports. None of them depends on batching, arrival order or restarts.
 
-from __future__ import annotations
+Streaming aggregations shrink their rows before they shuffle them; other stateful steps do not. Where a busy ship would
+pile up in one task of such a step, a first job sums each micro-batch up and the stateful one follows its table.
+"""
 
-from collections.abc import Collection
-from datetime import date, timedelta
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from wakeline import schemas
 from wakeline.functions.columns import non_empty, once, utf8_text
 from wakeline.functions.destinations import squeezed
 from wakeline.functions.geo import has_position
-from wakeline.functions.instants import HOUR, floor_time, hours_between, instant, shifted, utc_date
+from wakeline.functions.instants import DAY, HOUR, floor_time, hours_between, instant, shifted, utc_date
 from wakeline.functions.status import (
     AT_ANCHOR,
     DISTRESS_CODES,
@@ -25,63 +25,55 @@ from wakeline.functions.status import (
 )
 from wakeline.operators.ports import RadiusIndex
 from wakeline.operators.reports import parse_reports
-from wakeline.operators.spells import SESSION_PAUSE_HOURS, changes, merge_sessions, session_fragments
-from wakeline.operators.timeline import Timeline, greatest_per, timed
-from wakeline.session import materialize
-from wakeline.sources.folder import Folder
-from wakeline.sources.stores import BatchTable, ChangeLog, FoldedTable, VersionedTable
-from wakeline.streaming.job import StreamJob
-from wakeline.streaming.views import AggregateView, DerivedView, MergedView, TimelineView
+from wakeline.operators.spells import SESSION_PAUSE_HOURS, merge_sessions, session_fragments
+from wakeline.operators.timeline import timed
+from wakeline.sources.stores import BatchTable, VersionedTable
+from wakeline.streaming.job import AppendJob, BatchJob, Chain
+from wakeline.streaming.sessions import session_changes
+from wakeline.streaming.transitions import TransitionView
+from wakeline.streaming.views import CHANGE, FleetView, RevisedView, SignedView, new_bests
 
 
-class LatestPositions(AggregateView):
-    """Each ship's newest position, from the raw log. A late report never displaces a newer one."""
+class LatestPositions(FleetView):
+    """Each ship's newest position, from the raw log. A late or repeated report changes and writes nothing."""
 
     SCHEMA = "imo int, event_time timestamp, latitude double, longitude double, speed double"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(VersionedTable(spark, path, self.SCHEMA), self._newest)
+        changes = BatchTable(spark, f"{path}/changes", self.SCHEMA)
+        super().__init__(changes, VersionedTable(spark, f"{path}/fleet", self.SCHEMA), self._newest)
 
     @staticmethod
     def _newest(bronze: DataFrame) -> DataFrame:
         reports = timed(parse_reports(bronze).where(has_position()))
-        return greatest_per(reports, ["imo"], ["event_time", "latitude", "longitude", "speed"])
+        return new_bests(reports, ["imo"], ["event_time", "latitude", "longitude", "speed"])
 
 
-class DistinctMessages(StreamJob):
+class DistinctMessages(AppendJob):
     """Each message of a topic once per UTC date, which drops the unchanged reports that every poll sends again.
 
-    The table is its own memory: a batch is checked against the digests stored for the dates it touches.
+    The state holds a date and a digest for each message that was let through.
     """
 
-    SCHEMA = "broker_date date, msg_key string, msg_value string, digest binary"
+    SCHEMA = "broker_date date, msg_key string, msg_value string"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = FoldedTable(spark, path, self.SCHEMA, day_of="broker_date")
+        super().__init__(spark, path, self.SCHEMA, self._unseen)
 
-    def writer(self, source: DataFrame) -> DataStreamWriter:
-        return source.writeStream.foreachBatch(self.take_in)
-
-    def take_in(self, batch: DataFrame, number: int) -> None:
+    @staticmethod
+    def _unseen(messages: DataFrame) -> DataFrame:
+        content = ("msg_key", "msg_value")
         # Hashing the parts one by one keeps null apart from empty, and the end of the key apart from the value.
-        parts = (F.coalesce(F.sha2(name, 256), F.lit("null")) for name in ("msg_key", "msg_value"))
-        new = batch.select(utc_date("broker_time").alias("broker_date"), "msg_key", "msg_value").distinct()
-        new = new.select(
-            "broker_date",
-            *(utf8_text(name).alias(name) for name in ("msg_key", "msg_value")),
+        parts = (F.coalesce(F.sha2(name, 256), F.lit("null")) for name in content)
+        digested = messages.select(
+            utc_date("broker_time").alias("broker_date"),
+            *(utf8_text(name).alias(name) for name in content),
             F.unhex(F.sha2(F.concat_ws(" ", *parts), 256)).alias("digest"),
         )
-        if number > 0:
-            new = materialize(new)
-            seen = self.table.before(number, self.table.days_of(new))
-            new = new if seen is None else new.join(seen, ["broker_date", "digest"], "anti")
-        self.table.append(new, number)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("digest")
+        return digested.dropDuplicates(["broker_date", "digest"]).drop("digest")
 
 
-class StatusCounts(DerivedView):
+class StatusCounts(Chain):
     """Reports and ships per hour of report time and status, from the raw log.
 
     A row is late if it was logged more than ``late_hours`` after its time. Late rows go to :attr:`late_rows`.
@@ -89,208 +81,166 @@ class StatusCounts(DerivedView):
 
     SCHEMA = "window_start timestamp, status_code int, n_reports bigint, n_vessels bigint"
     UNKNOWN_STATUS = -1
+    KEY = ["window_start", "status_code"]
 
     def __init__(self, spark: SparkSession, path: str, late_hours: float = 2) -> None:
-        facts = "window_start timestamp, status_code int, imo int, n_reports bigint"
-        by_day = FoldedTable(spark, f"{path}/facts", facts, "window_start")
-        super().__init__(ChangeLog(spark, path, self.SCHEMA), by_day)
         self.late_rows = BatchTable(spark, f"{path}/late", schemas.BRONZE)
-        self._late_hours = late_hours
+        tallies = "window_start timestamp, status_code int, imo int, n_reports bigint"
+        super().__init__(
+            tallies=_Tallies(BatchTable(spark, f"{path}/tallies", tallies), self.late_rows, late_hours),
+            counts=RevisedView(BatchTable(spark, f"{path}/changes", self.SCHEMA), self.KEY, self._counts),
+        )
 
-    def to_facts(self, batch: DataFrame, number: int) -> DataFrame:
-        reports = parse_reports(batch, keep=batch.columns).select("*", once(instant("time_stamp")).alias("event_time"))
-        late = hours_between("event_time", "created_at") > self._late_hours
-        code = F.when(F.col("status_code").isin(*STATUS_LABELS), F.col("status_code")).otherwise(self.UNKNOWN_STATUS)
-        # The log is parsed once; of the rows that are on time only three small columns are kept.
-        sorted_out = materialize(
-            reports.where(F.col("event_time").isNotNull()).select(
-                floor_time("event_time", HOUR).alias("window_start"),
-                code.alias("status_code"),
-                "imo",
-                F.when(late, F.struct(*batch.columns)).alias("late"),
-            )
+    def _counts(self, tallies: DataFrame) -> DataFrame:
+        new_ships = tallies.select(*self.KEY, "imo").dropDuplicates()
+        return (
+            new_ships.unionByName(tallies.drop("imo"), allowMissingColumns=True)
+            .groupBy(*self.KEY)
+            .agg(F.sum("n_reports").alias("n_reports"), F.count("imo").alias("n_vessels"))
         )
-        self.late_rows.append(sorted_out.where(F.col("late").isNotNull()).select("late.*"), number)
-        on_time = sorted_out.where(F.col("late").isNull())
-        return on_time.groupBy("window_start", "status_code", "imo").agg(F.count("*").alias("n_reports"))
-
-    def context(self, new: DataFrame, number: int) -> DataFrame | None:
-        window = ["window_start", "status_code"]
-        stored = self.facts.before(number, self.facts.days(number))
-        return None if stored is None else stored.join(new.select(*window).distinct(), window, "semi")
-
-    def derive(self, facts: DataFrame) -> DataFrame:
-        return facts.groupBy("window_start", "status_code").agg(
-            F.sum("n_reports").alias("n_reports"), F.count_distinct("imo").alias("n_vessels")
+
+
+class _Tallies(BatchJob):
+    """Parses each batch of the raw log once, sets its late rows aside, and counts the others per ship."""
+
+    def __init__(self, table: BatchTable, late_rows: BatchTable, late_hours: float) -> None:
+        super().__init__(table)
+        self._late_rows, self._late_hours = late_rows, late_hours
+
+    def take_in(self, batch: DataFrame, number: int) -> None:
+        reports = parse_reports(batch, keep=batch.columns).select("*", once(instant("time_stamp")).alias("event_time"))
+        code = F.when(F.col("status_code").isin(*STATUS_LABELS), F.col("status_code"))
+        late = F.when(hours_between("event_time", "created_at") > self._late_hours, F.struct(*batch.columns))
+        sorted_out = reports.where(F.col("event_time").isNotNull()).select(
+            floor_time("event_time", HOUR).alias("window_start"),
+            code.otherwise(StatusCounts.UNKNOWN_STATUS).alias("status_code"),
+            "imo",
+            late.alias("late"),
         )
+        on_time = sorted_out.persist().where(F.col("late").isNull())
+        try:
+            self._late_rows.append(sorted_out.where(F.col("late").isNotNull()).select("late.*"), number)
+            self.table.append(on_time.groupBy(*StatusCounts.KEY, "imo").agg(F.count("*").alias("n_reports")), number)
+        finally:
+            sorted_out.unpersist()
+
 
+class PortTraffic(Chain):
+    """The ships at anchor or moored at each port, in windows of ``window_hours`` that start every hour.
 
-class PortTraffic(DerivedView):
-    """The ships at anchor or moored at each port, in windows of ``window_hours`` that start every hour."""
+    Ships are remembered one by one, not as a set per window, so the state of a busy port spreads over all tasks.
+    """
 
     SCHEMA = "port string, window_start timestamp, n_vessels bigint, n_moored bigint, n_anchored bigint"
+    KEY = ["port", "window_start"]
 
     def __init__(self, spark: SparkSession, path: str, window_hours: int = 6) -> None:
-        facts = "port string, hour timestamp, imo bigint, moored boolean, anchored boolean"
-        super().__init__(ChangeLog(spark, path, self.SCHEMA), FoldedTable(spark, f"{path}/facts", facts, "hour"))
-        self._reach_hours = window_hours - 1
-
-    def to_facts(self, batch: DataFrame, number: int) -> DataFrame:
-        status = F.col("navigational_status")
-        return (
-            timed(batch.where(is_port_stay()))
-            .groupBy(F.col("current_port").alias("port"), floor_time("event_time", HOUR).alias("hour"), "imo")
-            .agg(F.max(status == MOORED).alias("moored"), F.max(status == AT_ANCHOR).alias("anchored"))
+        self._window_hours = window_hours
+        stays = BatchTable(spark, f"{path}/stays", "port string, hour timestamp, imo bigint, status string")
+        super().__init__(
+            stays=BatchJob(stays, on_batch=self._stays),
+            counts=RevisedView(BatchTable(spark, f"{path}/changes", self.SCHEMA), self.KEY, self._counts),
         )
 
-    def context(self, new: DataFrame, number: int) -> DataFrame | None:
-        reach = self._reach_hours // 24 + 1
-        days = {day + timedelta(days=step) for day in self.facts.days(number) for step in range(-reach, reach + 1)}
-        stored = self.facts.before(number, days)
-        if stored is None:
-            return None
-        nearby = new.select("port", "hour").distinct().select("port", self._hours(self._reach_hours).alias("hour"))
-        return stored.join(nearby.distinct(), ["port", "hour"], "semi")
-
-    def derive(self, facts: DataFrame) -> DataFrame:
-        ships = (
-            facts.withColumn("window_start", self._hours(0))
-            .groupBy("port", "window_start", "imo")
-            .agg(F.max("moored").alias("moored"), F.max("anchored").alias("anchored"))
+    @staticmethod
+    def _stays(silver: DataFrame) -> DataFrame:
+        hour = floor_time("event_time", HOUR)
+        stays = timed(silver.where(is_port_stay())).select("current_port", hour, "imo", "navigational_status")
+        return stays.toDF("port", "hour", "imo", "status").distinct()
+
+    def _counts(self, stays: DataFrame) -> DataFrame:
+        starts = F.array(*(shifted("hour", -back * HOUR) for back in range(self._window_hours)))
+        # In each window a ship counts once under each of its statuses, and once under none.
+        counted = stays.withColumn("window_start", F.explode(starts)).select(
+            *self.KEY, "imo", F.explode(F.array("status", F.lit(None))).alias("status")
         )
-        return ships.groupBy("port", "window_start").agg(
-            F.count("*").alias("n_vessels"),
-            F.count_if("moored").alias("n_moored"),
-            F.count_if("anchored").alias("n_anchored"),
+        status = F.col("status")
+        return counted.dropDuplicates().groupBy(*self.KEY).agg(
+            F.count_if(status.isNull()).alias("n_vessels"),
+            F.count_if(status == MOORED).alias("n_moored"),
+            F.count_if(status == AT_ANCHOR).alias("n_anchored"),
         )
 
-    def _hours(self, ahead: int) -> Column:
-        """Each hour from the start of the earliest window that holds ``hour``, to ``ahead`` hours after ``hour``."""
-        return F.explode(F.array(*(shifted("hour", step * HOUR) for step in range(-self._reach_hours, ahead + 1))))
 
-
-class PortEvents(TimelineView):
+class PortEvents(TransitionView):
     """An arrival or a departure whenever a ship's place changes, from silver rows. Ships start at sea."""
 
     SCHEMA = "imo bigint, event_time timestamp, event_type string, port string"
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, self.SCHEMA, "place string")
+    def __init__(self, spark: SparkSession, path: str, period_seconds: int = DAY) -> None:
+        super().__init__(spark, path, self.SCHEMA, period_seconds=period_seconds)
 
-    def to_facts(self, batch: DataFrame, number: int) -> DataFrame:
-        placed = timed(batch.where(is_port_stay() | is_under_way()))
-        return placed.withColumn("place", F.when(is_port_stay(), F.col("current_port")))
+    def points(self, source: DataFrame) -> DataFrame:
+        placed = timed(source.where(is_port_stay() | is_under_way()))
+        return placed.withColumn("state", F.when(is_port_stay(), F.col("current_port")))
 
-    def derive(self, facts: DataFrame) -> DataFrame:
-        both = F.stack(F.lit(2), F.lit("departure"), "old_state", F.lit("arrival"), "place")
-        events = changes(Timeline(facts), "place").select("imo", "event_time", both.alias("event_type", "port"))
+    def results(self, steps: DataFrame) -> DataFrame:
+        both = F.stack(F.lit(2), F.lit("departure"), "old_state", F.lit("arrival"), "state")
+        events = steps.select("imo", "event_time", both.alias("event_type", "port"), CHANGE)
         return events.where(F.col("port").isNotNull())
 
 
-class DestinationChanges(TimelineView):
+class DestinationChanges(TransitionView):
     """Each change of the destination that a crew declares, from flat reports. Case and spaces make no change."""
 
     SCHEMA = "imo bigint, changed_at timestamp, old_target string, new_target string, under_way boolean"
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, self.SCHEMA, "target string, status_code int")
-
-    def to_facts(self, batch: DataFrame, number: int) -> DataFrame:
-        declared = timed(batch).select("*", once(non_empty(squeezed("destination_from_ais"))).alias("target"))
-        return declared.where(F.col("target").isNotNull())
-
-    def derive(self, facts: DataFrame) -> DataFrame:
-        return (
-            changes(Timeline(facts), "target", "status_code")
-            .where(F.col("old_state").isNotNull())
-            .select(
-                "imo",
-                F.col("event_time").alias("changed_at"),
-                F.col("old_state").alias("old_target"),
-                F.col("target").alias("new_target"),
-                F.col("status_code").isin(*UNDER_WAY_CODES).eqNullSafe(True).alias("under_way"),
-            )
+    def __init__(self, spark: SparkSession, path: str, period_seconds: int = DAY) -> None:
+        super().__init__(spark, path, self.SCHEMA, ("status_code int",), period_seconds)
+
+    def points(self, source: DataFrame) -> DataFrame:
+        declared = timed(source).select("*", once(non_empty(squeezed("destination_from_ais"))).alias("state"))
+        return declared.where(F.col("state").isNotNull())
+
+    def results(self, steps: DataFrame) -> DataFrame:
+        return steps.where(F.col("old_state").isNotNull()).select(
+            "imo",
+            F.col("event_time").alias("changed_at"),
+            F.col("old_state").alias("old_target"),
+            F.col("state").alias("new_target"),
+            F.col("status_code").isin(*UNDER_WAY_CODES).eqNullSafe(True).alias("under_way"),
+            CHANGE,
         )
 
 
-class TrackingSessions(MergedView):
-    """Each ship's periods of unbroken coverage, from flat reports. A late report can join two into one.
-
-    Sessions are stored by the day they end. One that reaches a new report can only end in the same unbroken run of
-    days with reports, so a report from a clock that was reset opens just the days around it.
-    """
+class TrackingSessions(SignedView):
+    """Each ship's periods of unbroken coverage, from flat reports. A late report can join two into one."""
 
     SCHEMA = "imo bigint, first_seen timestamp, last_seen timestamp, n_reports bigint, max_speed double"
 
     def __init__(self, spark: SparkSession, path: str, max_pause_hours: int = SESSION_PAUSE_HOURS) -> None:
-        super().__init__(ChangeLog(spark, path, self.SCHEMA, day_of="last_seen"))
-        self._pause_hours = max_pause_hours
-        # An empty file for each day with a report. One too many, left by a batch that failed, does no harm.
-        self._calendar = Folder(spark, f"{path}/report_days")
-
-    def partial_results(self, batch: DataFrame) -> DataFrame:
-        fragments = materialize(session_fragments(timed(batch), self._pause_hours))
-        for day in self._days_covered(fragments) - self._report_days():
-            self._calendar.touch(str(day))
-        return fragments
-
-    def merge(self, results: DataFrame) -> DataFrame:
-        return merge_sessions(results, self._pause_hours)
-
-    def affected_days(self, new: DataFrame) -> Collection[date]:
-        new_days, reach = self._days_covered(new), self._pause_hours // 24 + 1
-        affected, reached = [], None
-        for day in sorted(self._report_days()):
-            is_near = any(day + step in new_days for step in range(-reach, reach + 1))
-            if is_near or (reached is not None and day - reached <= reach):
-                affected.append(day)
-                reached = day
-        return [date.fromordinal(day) for day in affected if 1 <= day <= date.max.toordinal()]
-
-    def affected(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        reach = new.groupBy("imo").agg(F.min(self._reach_back()).alias("_from"))
-        return stored.join(reach, "imo").where(F.col("last_seen") >= F.col("_from")).drop("_from")
-
-    def _report_days(self) -> set[int]:
-        return {int(name) for name in self._calendar.find("*")}
+        def within_batch(reports: DataFrame) -> DataFrame:
+            return merge_sessions(session_fragments(timed(reports), max_pause_hours), max_pause_hours)
 
-    @staticmethod
-    def _days_covered(sessions: DataFrame) -> set[int]:
-        """As ordinals. The answer is bounded by the calendar."""
-        covered = F.sequence(*(F.unix_date(utc_date(end)) for end in ("first_seen", "last_seen")))
-        since_1970 = sessions.select(F.explode(covered)).distinct().collect()
-        return {date(1970, 1, 1).toordinal() + day for (day,) in since_1970}
+        def across_batches(pieces: DataFrame) -> DataFrame:
+            return session_changes(pieces, max_pause_hours)
 
-    def _reach_back(self) -> Column:
-        return shifted("first_seen", -self._pause_hours * HOUR)
+        super().__init__(
+            pieces=BatchJob(BatchTable(spark, f"{path}/pieces", self.SCHEMA), on_batch=within_batch),
+            sessions=AppendJob(spark, f"{path}/changes", f"{self.SCHEMA}, {CHANGE} int", across_batches),
+        )
 
 
-class DistressAlerts(MergedView):
+class DistressAlerts(RevisedView):
     """One alert per ship, kind of distress and day, from flat reports, naming the nearest port within reach.
 
-    An alert is raised once. Only a report that comes late and is earlier withdraws it, and raises it corrected.
+    An alert is raised once. Only a report that comes late and is earlier raises it again, corrected.
     """
 
     SCHEMA = (
         "imo bigint, status_code int, day date, event_time timestamp, latitude double, longitude double, "
         "city string, country string, distance_km double"
     )
-    _KEY = ["imo", "status_code", "day"]
+    KEY = ["imo", "status_code", "day"]
 
     def __init__(self, spark: SparkSession, path: str, ports: DataFrame, reach_km: float = 200) -> None:
-        super().__init__(ChangeLog(spark, path, self.SCHEMA, day_of="day"))
+        super().__init__(BatchTable(spark, path, self.SCHEMA), self.KEY, self._first_calls, self._with_port)
         self._ports = RadiusIndex(ports, reach_km)
 
-    def partial_results(self, batch: DataFrame) -> DataFrame:
-        calls = timed(batch.where(has_position() & F.col("status_code").isin(*DISTRESS_CODES)))
-        located = self._ports.nearest(calls.withColumn("day", utc_date("event_time")))
-        return located.select(
-            *self._KEY, "event_time", "latitude", "longitude", "port.city", "port.country", "port.distance_km"
-        )
-
-    def merge(self, results: DataFrame) -> DataFrame:
-        details = [name for name in self.results.added.schema.names if name not in self._KEY]
-        return results.groupBy(*self._KEY).agg(F.min(F.struct(*details)).alias("first")).select(*self._KEY, "first.*")
+    def _first_calls(self, reports: DataFrame) -> DataFrame:
+        calls = timed(reports.where(has_position() & F.col("status_code").isin(*DISTRESS_CODES)))
+        dated = calls.withColumn("day", utc_date("event_time"))
+        return new_bests(dated, self.KEY, ["event_time", "latitude", "longitude"], least=True)
 
-    def affected(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.join(new, self._KEY, "semi")
+    def _with_port(self, alerts: DataFrame) -> DataFrame:
+        return self._ports.nearest(alerts).select("*", "port.*")

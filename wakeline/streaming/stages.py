@@ -2,54 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wakeline import schemas
-from wakeline.operators.enrichment import APPROACH_COLUMNS, Enricher, closest_approaches
+from wakeline.operators.enrichment import Enricher, ReloadingEnricher, closeness
 from wakeline.operators.reports import parse_reports, to_bronze
 from wakeline.operators.snapshots import poll_outcomes, to_messages
-from wakeline.sources.stores import ChangeLog
-from wakeline.sources.streams import stream_files
+from wakeline.sources.stores import SHIP_BUCKETS, BatchTable, ShipTable
 from wakeline.sources.topics import Topic
-from wakeline.streaming.job import StreamJob
-from wakeline.streaming.views import MergedView
+from wakeline.streaming.job import AppendJob, BatchJob, StreamJob
+from wakeline.streaming.views import RevisedView, new_bests
 
 # Feeds are polled at this interval, so there is no point in looking for new snapshots more often.
 POLL_SECONDS = 300
 
-
-class AppendJob(StreamJob):
-    """Appends a row-by-row transformation of a stream to a table, exactly once. Others can follow that table.
-
-    Spark's file sink lists the files of each finished batch in ``_spark_metadata``; Spark reads no others.
-    ``table_format`` may also be 'delta', where that connector is installed.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        transform: Callable[[DataFrame], DataFrame],
-        table_format: str = "parquet",
-    ) -> None:
-        self._spark, self._path, self._schema, self._format = spark, path, schema, table_format
-        self._transform = transform
-
-    def writer(self, source: DataFrame) -> DataStreamWriter:
-        return self._transform(source).writeStream.format(self._format).option("path", self._path)
-
-    def read(self) -> DataFrame:
-        reader = self._spark.read.format(self._format)
-        return (reader if self._format == "delta" else reader.schema(self._schema)).load(self._path)
-
-    def follow(self) -> DataFrame:
-        """The table as a stream: the rows it has, then those that are appended."""
-        return stream_files(self._spark, self._path, self._schema, self._format)
+# Silver rows that keep the time at which their report reached bronze.
+_LOGGED = ["created_at"]
+_LOGGED_SILVER = f"created_at timestamp, {schemas.SILVER}"
 
 
 class Publisher(StreamJob):
@@ -64,6 +35,9 @@ class Publisher(StreamJob):
     def read(self) -> DataFrame:
         return self._topic.read(self._spark)
 
+    def follow(self) -> DataFrame:
+        return self._topic.subscribe(self._spark)
+
 
 def poll_audit(spark: SparkSession, path: str) -> AppendJob:
     """Records the polls that the publisher passes over: failed, empty or unreadable."""
@@ -79,30 +53,40 @@ def bronze_ingest(spark: SparkSession, path: str, table_format: str = "parquet")
 
 
 def silver_enrichment(spark: SparkSession, path: str, enricher: Enricher, table_format: str = "parquet") -> AppendJob:
-    """Stores one enriched row for every row of bronze."""
+    """Stores one enriched row for every row of bronze, in the order they come and without a shuffle."""
     return AppendJob(spark, path, schemas.SILVER, lambda bronze: enricher.enrich(parse_reports(bronze)), table_format)
 
 
-class ClosestApproachSilver(MergedView):
-    """A thinner silver table: per batch of bronze and ship, only the report that came closest to a port.
+def silver_by_ship(
+    spark: SparkSession,
+    path: str,
+    enricher: Enricher | ReloadingEnricher,
+    table_format: str = "parquet",
+    buckets: int = SHIP_BUCKETS,
+) -> BatchJob:
+    """Stores the same rows with their time of ingest, arranged for serving single ships.
 
-    A batch of bronze is the rows with one ``created_at``, so the result does not depend on how Spark happens to
-    cut the stream. Should a batch arrive in parts, a closer report withdraws the row that was appended for it.
+    The enricher is asked anew for each micro-batch, so one that reloads its lists takes effect from batch to batch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, enricher: Enricher) -> None:
-        schema = f"created_at timestamp, {schemas.SILVER}, {APPROACH_COLUMNS}"
-        super().__init__(ChangeLog(spark, path, schema, day_of="created_at"))
-        self._enricher = enricher
+    def enriched(bronze: DataFrame) -> DataFrame:
+        return enricher.enrich(parse_reports(bronze, keep=_LOGGED), keep=_LOGGED)
 
-    def partial_results(self, batch: DataFrame) -> DataFrame:
-        return self._enricher.approaches(parse_reports(batch, keep=["created_at"]), keep=["created_at"])
+    return BatchJob(ShipTable(spark, path, _LOGGED_SILVER, table_format, buckets), on_batch=enriched)
 
-    def merge(self, results: DataFrame) -> DataFrame:
-        return closest_approaches(results, batch=["created_at"])
 
-    def affected(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.join(new.select("created_at").distinct(), "created_at", "semi")
+def closest_approach_silver(
+    spark: SparkSession, path: str, enricher: Enricher, table_format: str = "parquet"
+) -> RevisedView:
+    """A thinner silver table: per batch of bronze and ship, only the report that came closest to a port.
 
-    def read(self) -> DataFrame:
-        return super().read().select("created_at", *schemas.SILVER_COLUMNS)
+    A batch of bronze is the rows with one ``created_at``, so the result does not depend on how Spark happens to cut
+    the stream. As long as each arrives whole, the stored rows are the result. Should one arrive in parts, its closest
+    report so far is in Spark's state, and only a still closer one is appended, as a revision.
+    """
+    key = [*_LOGGED, "imo"]
+
+    def closest(bronze: DataFrame) -> DataFrame:
+        return new_bests(enricher.approaches(parse_reports(bronze, keep=_LOGGED), keep=_LOGGED), key, closeness())
+
+    return RevisedView(BatchTable(spark, path, _LOGGED_SILVER, table_format), key, closest)

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline import schemas
 from wakeline.functions.display import marker_color
-from wakeline.operators.enrichment import Enricher
+from wakeline.operators.enrichment import Enricher, ReloadingEnricher
 from wakeline.operators.fleet import MAP_ORDER
-from wakeline.sources.stores import VersionedTable
+from wakeline.sources.stores import SHIP_BUCKETS, BatchTable, VersionedTable
 from wakeline.sources.topics import FolderTopic, Topic
-from wakeline.streaming.job import StreamJob
-from wakeline.streaming.stages import POLL_SECONDS, Publisher, bronze_ingest, poll_audit, silver_enrichment
-from wakeline.streaming.views import AggregateView
+from wakeline.streaming.job import Chain
+from wakeline.streaming.stages import POLL_SECONDS, Publisher, bronze_ingest, poll_audit, silver_by_ship
+from wakeline.streaming.views import FleetView
+
+_MARKER = f"{schemas.SILVER}, color string, n_reports bigint"
 
 
 def map_markers(silver: DataFrame) -> DataFrame:
@@ -31,48 +31,36 @@ class TrackingSystem:
     """Publisher, bronze, silver and the map's JSON export, each with a checkpoint of its own below ``folder``.
 
     The stages meet only in the topic and the tables, so any of them can be stopped and resumed without the others.
-    ``table_format`` is that of bronze and silver.
+    ``table_format`` is that of bronze and silver, and silver is arranged by ship.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        enricher: Enricher,
+        enricher: Enricher | ReloadingEnricher,
         topic: Topic | None = None,
         table_format: str = "parquet",
+        ship_buckets: int = SHIP_BUCKETS,
     ) -> None:
-        self._spark, self._folder = spark, folder
         self.topic = topic or FolderTopic(f"{folder}/topic")
         self.failed_polls = poll_audit(spark, f"{folder}/failed_polls")
         self.bronze = bronze_ingest(spark, f"{folder}/bronze", table_format)
-        self.silver = silver_enrichment(spark, f"{folder}/silver", enricher, table_format)
-        export = VersionedTable(spark, f"{folder}/map", f"{schemas.SILVER}, color string, n_reports bigint", "json")
-        self.map = AggregateView(export, map_markers)
+        self.silver = silver_by_ship(spark, f"{folder}/silver", enricher, table_format, ship_buckets)
+        export = VersionedTable(spark, f"{folder}/map", _MARKER, "json")
+        self.map = FleetView(BatchTable(spark, f"{folder}/map_changes", _MARKER), export, map_markers)
+        self._stages = Chain(publish=Publisher(spark, self.topic), bronze=self.bronze, silver=self.silver, map=self.map)
+        self._checkpoints = f"{folder}/checkpoints"
 
     def catch_up(self, snapshots: DataFrame) -> DataFrame:
         """Run the stages one after the other until all snapshots have reached the map, and return its export."""
-        queries = self._start_stages(snapshots, None)
-        audit = next(queries)
+        audit = self.failed_polls.start(snapshots, f"{self._checkpoints}/failed_polls")
         try:
-            for query in queries:
-                query.awaitTermination()
+            return self._stages.catch_up(snapshots, self._checkpoints)
         finally:
             audit.awaitTermination()
-        return self.map.read()
 
     def start(self, snapshots: DataFrame, every_seconds: float = POLL_SECONDS) -> list[StreamingQuery]:
         """Leave all stages running side by side."""
-        return list(self._start_stages(snapshots, every_seconds))
-
-    def _start_stages(self, snapshots: DataFrame, every_seconds: float | None) -> Iterator[StreamingQuery]:
-        # A stage's source exists only once the stage before it has started.
-        stages: dict[str, tuple[StreamJob, Callable[[], DataFrame]]] = {
-            "failed_polls": (self.failed_polls, lambda: snapshots),
-            "publish": (Publisher(self._spark, self.topic), lambda: snapshots),
-            "bronze": (self.bronze, lambda: self.topic.subscribe(self._spark)),
-            "silver": (self.silver, self.bronze.follow),
-            "map": (self.map, self.silver.follow),
-        }
-        for name, (job, source) in stages.items():
-            yield job.start(source(), f"{self._folder}/checkpoints/{name}", every_seconds)
+        audit = self.failed_polls.start(snapshots, f"{self._checkpoints}/failed_polls", every_seconds)
+        return [audit, *self._stages.start(snapshots, self._checkpoints, every_seconds)]

@@ -1,182 +1,94 @@
-"""Three ways to keep a result up to date without ever dropping a late row.
+"""Keeping results up to date in Spark's checkpointed state, without ever dropping a late row.
 
-Reports can be days late and ships' clocks run ahead, so no watermark is safe. Without one, Spark's own state
-would grow for ever, unless it is one row per ship (:class:`AggregateView`). The other views therefore keep their
-memory in tables laid out by day. A micro-batch reads back only what lies near its own rows, works out the result
-there with and without them, and records the difference. Old batches are folded into snapshots, so a late batch opens
-no more folders than an early one.
+Reports can be days late and ships' clocks run ahead, so no watermark is safe and state does not expire. It lies in
+RocksDB, where a micro-batch costs only the keys that it touches. What a batch changes is appended to an ordinary
+table, which others can follow. It takes one of two forms:
 
-A batch reads only what earlier batches stored and writes under its own number, so running it again after a crash
-changes nothing.
+- A row for a key *revises* the earlier ones; the row with the highest ``batch`` counts (:class:`RevisedView`).
+- A row has a ``change`` of 1 if it is raised and of -1 if it is withdrawn (:class:`SignedView`).
 """
 
 from __future__ import annotations
 
-from abc import abstractmethod
-from collections.abc import Callable, Collection
-from datetime import date
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from wakeline.functions.instants import utc_date
-from wakeline.operators.lookup import Lookup
-from wakeline.session import materialize
-from wakeline.sources.stores import ChangeLog, FoldedTable, VersionedTable
-from wakeline.streaming.job import StreamJob
+from wakeline.functions.columns import ColumnOrName
+from wakeline.sources.stores import BATCH, BatchTable, VersionedTable
+from wakeline.streaming.job import BatchJob, Chain, Transform, unchanged
 
-_SHIP_DAY = ["imo", "day"]
+CHANGE = "change"
 
 
-class AggregateView(StreamJob):
-    """A streaming aggregation with one row per ship, published whole after every batch."""
+def batch_time() -> Column:
+    """A number that tells the running micro-batch from all earlier ones. Spark keeps it when it repeats a batch."""
+    return F.unix_micros(F.current_timestamp())
 
-    def __init__(self, table: VersionedTable, aggregate: Callable[[DataFrame], DataFrame]) -> None:
-        self.table = table
-        self._aggregate = aggregate
 
-    def writer(self, source: DataFrame) -> DataStreamWriter:
-        totals = self._aggregate(source).writeStream.outputMode("complete")
-        return totals.foreachBatch(lambda rows, _: self.table.replace(rows))
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-
-class _RevisedView(StreamJob):
-    def __init__(self, results: ChangeLog) -> None:
-        self.results = results
-
-    @abstractmethod
-    def take_in(self, batch: DataFrame, number: int) -> None:
-        """Bring the results up to date with one micro-batch."""
-
-    def writer(self, source: DataFrame) -> DataStreamWriter:
-        return source.writeStream.foreachBatch(self.take_in)
-
-    def read(self) -> DataFrame:
-        return self.results.read()
+def new_bests(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], least: bool = False) -> DataFrame:
+    """Per key, a stream's greatest (or least) row so far, comparing the columns of ``order`` in turn, nulls lowest.
 
+    A micro-batch gives only the keys whose best row it brought: a tie goes to the row that was there first.
+    """
+    best, since = (F.min, batch_time()) if least else (F.max, -batch_time())
+    kept = rows.withColumn("_since", since).groupBy(*keys).agg(best(F.struct(*order, "_since")).alias("_best"))
+    return kept.select(*keys, "_best.*").where(F.col("_since") == since).drop("_since")
 
-class MergedView(_RevisedView):
-    """For results that can be merged with each other, so that they are all the memory the job needs."""
 
-    @abstractmethod
-    def partial_results(self, batch: DataFrame) -> DataFrame:
-        """Rows shaped like results, from the batch alone."""
+def netted(changes: DataFrame) -> DataFrame:
+    """Signed rows without those that cancel each other."""
+    columns = [name for name in changes.columns if name != CHANGE]
+    return changes.groupBy(*columns).agg(F.sum(CHANGE).alias(CHANGE)).where(F.col(CHANGE) != 0)
 
-    @abstractmethod
-    def merge(self, results: DataFrame) -> DataFrame:
-        """Combine the rows that belong to one result."""
 
-    @abstractmethod
-    def affected(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        """At least those stored results that the new ones can merge with."""
+class RevisedView(BatchJob):
+    """A streaming aggregation with one row per key. Each micro-batch appends just the rows that it changed."""
 
-    def affected_days(self, new: DataFrame) -> Collection[date]:
-        return self.results.added.days_of(new)
+    def __init__(
+        self, changes: BatchTable, keys: Sequence[str], aggregate: Transform, on_batch: Transform = unchanged
+    ) -> None:
+        super().__init__(changes, aggregate, on_batch)
+        self._keys = list(keys)
 
-    def take_in(self, batch: DataFrame, number: int) -> None:
-        new, before = self.merge(self.partial_results(batch)), None
-        if number > 0:
-            new = materialize(new)
-            stored = self.results.added.before(number, self.affected_days(new))
-            before = None if stored is None else materialize(self.affected(stored, new))
-        self.results.revise(number, before, new if before is None else self.merge(new.unionByName(before)))
+    def read(self) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(BATCH)))
+        return self.table.numbered().withColumn("_age", age).where("_age = 1").drop("_age", BATCH)
 
 
-class DerivedView(_RevisedView):
-    """For results that a late row can change in ways only the rows around it can tell. Those rows are kept as facts.
+class FleetView(RevisedView):
+    """A view with one row per ship. The changed rows are also merged into a table of the whole fleet.
 
-    The context of a batch may be wider than needed, and the results at its edges may be wrong: they are equally
-    wrong with and without the batch, so they cancel.
+    Ships change at nearly every poll, so their revisions soon far outnumber them. Reading the merged table costs
+    only the size of the fleet.
     """
 
-    def __init__(self, results: ChangeLog, facts: FoldedTable) -> None:
-        super().__init__(results)
-        self.facts = facts
-
-    @abstractmethod
-    def to_facts(self, batch: DataFrame, number: int) -> DataFrame:
-        """What has to be remembered of the batch."""
-
-    @abstractmethod
-    def context(self, new: DataFrame, number: int) -> DataFrame | None:
-        """At least those facts of earlier batches that share a result with the new ones."""
-
-    @abstractmethod
-    def derive(self, facts: DataFrame) -> DataFrame:
-        """The results of some facts, as an ordinary batch job would compute them."""
+    def __init__(self, changes: BatchTable, fleet: VersionedTable, aggregate: Transform) -> None:
+        super().__init__(changes, ["imo"], aggregate)
+        self.fleet = fleet
 
     def take_in(self, batch: DataFrame, number: int) -> None:
-        self.facts.append(self.to_facts(batch, number), number)
-        new = self.facts.read(range(number, number + 1))
-        context = self.context(new, number)
-        if context is None:
-            self.results.revise(number, None, self.derive(new))
-        else:
-            context = materialize(context)
-            self.results.revise(number, self.derive(context), self.derive(context.unionByName(new)))
+        super().take_in(batch, number)
+        changed = self.table.read(number)
+        if self.fleet.current() is None:
+            self.fleet.replace(changed)
+        elif not changed.isEmpty():
+            stored = self.fleet.read()
+            others = stored.join(changed, stored["imo"].eqNullSafe(changed["imo"]), "anti")
+            self.fleet.replace(others.unionByName(changed))
 
+    def read(self) -> DataFrame:
+        return self.fleet.read()
 
-class TimelineView(DerivedView):
-    """For results that compare each of a ship's rows with the one before, however long ago that was.
 
-    An index of the runs of days on which each ship reported names, for a new row, the only days that can hold its
-    neighbours: its own, and the ship's nearest on either side. Of those days, only the span that the new rows
-    cover is worked through again; of the rest just the first and the last row matter. The index grows with a ship's
-    silences, not with its days.
+class SignedView(Chain):
+    """Jobs of which the last appends the results that are raised and those that later rows overturn."""
 
-    Among a ship's facts at one instant, the greatest in the columns of ``state_schema`` must be the one that counts.
-    """
+    def changes(self) -> DataFrame:
+        """All that was ever raised or withdrawn."""
+        return self.last.read()
 
-    def __init__(self, spark: SparkSession, path: str, result_schema: str, state_schema: str) -> None:
-        facts = FoldedTable(spark, f"{path}/facts", f"imo bigint, event_time timestamp, {state_schema}", "event_time")
-        super().__init__(ChangeLog(spark, path, result_schema), facts)
-        self._runs = FoldedTable(spark, f"{path}/day_runs", "imo bigint, first date, last date", condense=_joined_runs)
-
-    def context(self, new: DataFrame, number: int) -> DataFrame | None:
-        span = F.struct(F.min("event_time").alias("start"), F.max("event_time").alias("end"))
-        touched = new.groupBy("imo", utc_date("event_time").alias("day")).agg(span.alias("span"))
-        day, as_run = F.col("day"), ["imo", F.col("day").alias("first"), F.col("day").alias("last")]
-        known = self._runs.before(number)
-        if known is None:
-            self._runs.append(touched.select(*as_run), number)
-            return None
-
-        around = materialize(
-            touched.join(known, "imo", "left")
-            .groupBy(*_SHIP_DAY, "span")
-            .agg(
-                F.max(day.between(F.col("first"), F.col("last"))).eqNullSafe(True).alias("known"),
-                F.max(F.when(F.col("first") < day, F.least("last", F.date_sub(day, 1)))).alias("earlier"),
-                F.min(F.when(F.col("last") > day, F.greatest("first", F.date_add(day, 1)))).alias("later"),
-            )
-        )
-        self._runs.append(around.where(~F.col("known")).select(*as_run), number)
-        beside = around.select("imo", F.explode(F.array_compact(F.array("earlier", "later"))).alias("day"))
-        needed = around.select(*_SHIP_DAY, "span").unionByName(beside, allowMissingColumns=True)
-        needed = Lookup(needed.groupBy(*_SHIP_DAY).agg(F.max("span").alias("span")), _SHIP_DAY)
-        stored = self.facts.before(number, [day for (day,) in needed.table.select("day").distinct().collect()])
-        if stored is None:
-            return None
-        return self._condensed(needed.join(stored.withColumn("day", utc_date("event_time")), "inner"))
-
-    def _condensed(self, facts: DataFrame) -> DataFrame:
-        """One fact per instant inside a ship's span of a day, and the two ends of each stretch outside it."""
-        time = F.col("event_time")
-        stretch = F.when(time.between(F.col("span.start"), F.col("span.end")), time)
-        fact = F.struct(*self.facts.schema.names)
-        ends = facts.groupBy(*_SHIP_DAY, time < F.col("span.start"), stretch).agg(
-            F.array(F.max_by(fact, F.struct(-F.unix_micros(time), fact)), F.max(fact)).alias("ends")
-        )
-        return ends.select(F.inline("ends"))
-
-
-def _joined_runs(runs: DataFrame) -> DataFrame:
-    """Each ship's runs of days, which do not overlap, with those that follow each other made one."""
-    in_order = Window.partitionBy("imo").orderBy("first")
-    follows = F.date_diff("first", F.lag("last").over(in_order)) == 1
-    numbered = runs.withColumn("run", F.sum(F.when(follows, 0).otherwise(1)).over(in_order))
-    return numbered.groupBy("imo", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    def read(self) -> DataFrame:
+        """The results that stand."""
+        return netted(self.changes()).where(F.col(CHANGE) > 0).drop(CHANGE)
