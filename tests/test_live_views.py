@@ -11,7 +11,6 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import arrow_table, assert_same_rows, at, configured, run_sql, table
 from wakeline import schemas

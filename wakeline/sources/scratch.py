@@ -32,6 +32,10 @@ class Scratch:
             parent, _, name = self._paths.pop(table).rpartition("/")
             Folder(table.sparkSession, parent).remove(name)
 
+    def drop_all_but(self, *needed: DataFrame) -> None:
+        """End a computation, leaving only the tables that its result reads."""
+        self.drop(*(self._paths.keys() - set(needed)))
+
 
 def stored(rows: DataFrame) -> DataFrame:
     """``rows``, computed once and written to the shared folder."""

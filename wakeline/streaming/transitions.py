@@ -106,4 +106,4 @@ def _before_and_after(points: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def _one_per_instant(points: Column) -> Column:
-    return F.filter(points, lambda point, index: ~F.get(points, index + 1)["event_time"].eqNullSafe(point["event_time"]))
+    return F.filter(points, lambda point, n: ~F.get(points, n + 1)["event_time"].eqNullSafe(point["event_time"]))
