@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import random
 from collections.abc import Hashable, Iterable
+from pathlib import Path
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import data_folder, records, table
+from wakeline.session import shared_folder
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 # Names that the operators use for their own columns.
-CLASHING = "row id node first size score copies identity copy key value count limit".split()
+CLASHING = "row id node first size score copies identity copy key value count limit number spans form digest".split()
 
 _SYLLABLES = "ka lo mi ne ru sa ti vo wen dor al es in on ur".split()
 
@@ -53,6 +57,21 @@ def given(spark: SparkSession, name: str, size: str = "sf0.01") -> list[dict]:
     return records(spark.read.parquet(f"{data_folder(size)}/{name}.parquet"))
 
 
+def run_sql(statement: str, **tables: DataFrame) -> pa.Table:
+    with duckdb.connect() as database:
+        for name, rows in tables.items():
+            database.register(name, rows.toArrow())
+        return database.sql(statement).arrow().read_all()
+
+
+def scratch_tables(spark: SparkSession) -> set[str]:
+    return {path.name for path in Path(shared_folder(spark).removeprefix("file:")).glob("scratch-*")}
+
+
+def tables_read_by(rows: DataFrame) -> set[str]:
+    return {Path(file).parent.name for file in rows.inputFiles() if "/scratch-" in file}
+
+
 def components(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
     """For each node, the set of nodes that it is connected to."""
     group = {node: {node} for node in nodes}

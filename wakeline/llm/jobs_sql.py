@@ -37,3 +37,60 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scored
 QUALIFY rank <= 10
 """
+
+_FOLDED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+SOURCE_DIVERGENCES = rf"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        regexp_extract_all({_FOLDED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+),
+uses AS (SELECT doc, lang, source, unnest(terms) AS term FROM docs),
+kept AS (SELECT lang, term, count(*) AS n FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 3),
+shares AS MATERIALIZED (
+    SELECT lang, source, term, coalesce(used.n, 0) AS own,
+        1 + 1000000000::HUGEINT * (own + 1) // sum(own + 1) OVER (PARTITION BY lang, source) AS p,
+        1 + 1000000000::HUGEINT * (kept.n + 1) // sum(kept.n + 1) OVER (PARTITION BY lang, source) AS q
+    FROM (SELECT DISTINCT lang, source FROM docs) LEFT JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL) used USING (lang, source, term)
+),
+valued AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item,
+        coalesce(sum((a.p - b.p) * (a.p - b.p) // b.p), 0)::BIGINT AS value
+    FROM shares a JOIN shares b ON a.lang = b.lang AND a.term IS NOT DISTINCT FROM b.term AND a.source <> b.source
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, ((p - q) * (p - q) // q)::BIGINT FROM shares WHERE own > 0 AND p > q
+)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM valued
+QUALIFY part = 'pair' OR rank <= 200
+"""
+
+_WORDS = rf"regexp_extract_all({_FOLDED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+CONTAMINATED_WORDS = f"""
+WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS doc, doc_id, {_WORDS} AS words FROM documents),
+items AS (
+    SELECT coalesce(item_id::VARCHAR, '') AS item, {_WORDS} AS words, least(len(words), 10) AS width FROM benchmark
+),
+phrases AS (
+    SELECT item, width,
+        unnest([array_to_string(words[n:n + width - 1], ' ') FOR n IN range(1, len(words) - width + 2)]) AS phrase
+    FROM items WHERE width > 0
+),
+stretches AS (
+    SELECT doc, width, unnest(range(1, len(words) - width + 2)) AS place,
+        unnest([array_to_string(words[n:n + width - 1], ' ') FOR n IN range(1, len(words) - width + 2)]) AS phrase
+    FROM docs, (SELECT DISTINCT width FROM phrases)
+),
+hits AS (
+    SELECT doc, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item)) AS found
+    FROM (SELECT *, unnest(range(place, place + width)) AS word FROM stretches JOIN phrases USING (width, phrase))
+    GROUP BY doc
+)
+SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, coalesce(len(found), 0) AS n_items,
+    sha256(coalesce(array_to_string(found, ','), '')) AS items_sha256, found IS NOT NULL AS contaminated
+FROM docs LEFT JOIN hits USING (doc)
+"""
