@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import has_position
-from wakeline.models import arrival, behaviour, hulls, lanes, next_port, routes, status, traffic
+from wakeline.models import arrival, behaviour, hulls, lanes, next_port, positions, routes, status, traffic
 from wakeline.operators.timeline import timed
 from wakeline.operators.tracks import as_line_features, from_line_features
 from wakeline.plans import inputs
@@ -72,6 +72,23 @@ def predict_next_port(
     return scored.select("imo", "departed_at", "from_port", F.col("to_port").alias("actual_port"), "predicted_port")
 
 
+def predict_positions(
+    spark: SparkSession, data_dir: str, out: str | None = None, cutoff: datetime = HISTORY_CUTOFF
+) -> DataFrame:
+    """Learn and save where a moving ship will be hours later; predict it for every such point from ``cutoff`` on.
+
+    The map can then place a ship that has fallen silent. Only points with another 6 to 12 hours later are used, so
+    each prediction stands beside where the ship really was. Of that later point it uses only the time.
+    """
+    timeline = inputs.timeline(spark, data_dir)
+    cases, past = materialize(positions.cases(timeline)), timeline.rows.where(F.col("event_time") < cutoff)
+    saved = _model_versions(spark, out, "positions")
+    saved.add(positions.PositionModel.fit(cases.where(F.col("target_time") < cutoff), past).save)
+    scored = positions.PositionModel.load(spark, saved.current()).predict(cases.where(F.col("event_time") >= cutoff))
+    actual = (F.col("actual")[axis].alias(f"actual_{axis}") for axis in ("latitude", "longitude"))
+    return scored.select("imo", "event_time", "target_time", *actual, "predicted_latitude", "predicted_longitude")
+
+
 def forecast_port_traffic(
     spark: SparkSession,
     data_dir: str,
