@@ -50,6 +50,7 @@ from wakeline.plans.common_sql import (
 )
 from wakeline.session import MIN_SLICE_ROWS
 
+BLOCK_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 CUTOFF = learning.HISTORY_CUTOFF.replace(tzinfo=None)
 ARRIVAL_CASES = f"""
     SELECT u.imo, event_time, arrived_at, {hours("event_time", "arrived_at")} AS actual_hours
@@ -277,13 +278,20 @@ def test_lanes_cover_most_of_the_distance_sailed(spark, data):
 def test_strays_are_no_second_hull_however_the_work_is_divided(spark):
     rows = [position(1, n / 10, *((50.0, 50.0) if n % 50 == 25 else (10 + n / 1000, 20.0))) for n in range(2000)]
     results = []
-    for least, partitions, block in ((10**9, 8, 20_000), (20, 8, 20_000), (20, 3, 70)):
-        with configured(spark, {MIN_SLICE_ROWS: least, "spark.sql.shuffle.partitions": partitions}):
-            results.append(tuples(split_hulls(Timeline(history(spark, rows)), block)))
+    for least, partitions, block in ((10**9, 8, 20_000), (20, 8, 20_000), (20, 3, 7)):
+        with configured(spark, {MIN_SLICE_ROWS: least, "spark.sql.shuffle.partitions": partitions, BLOCK_ROWS: block}):
+            results.append(tuples(split_hulls(Timeline(history(spark, rows)))))
     assert results[0] == results[1] == results[2]
     assert Counter(row[-2:] for row in results[0]) == {(1, 1): 1960, (None, 1): 40}
 
 
+def test_blocks_of_any_size_give_the_same_hulls(spark, data):
+    with configured(spark, {BLOCK_ROWS: 5}):
+        in_small_blocks = learning.split_shared_imo(spark, data)
+    assert in_small_blocks.exceptAll(learning.split_shared_imo(spark, data)).isEmpty()
+    assert not in_small_blocks.where("hull_no > 1").isEmpty()
+
+
 def test_two_hulls_on_one_number_are_told_apart(spark, any_size):
     chance = random.Random(0)
     first = [position(1, n / 4, 10 + n / 100, 20.0, vessel_name="SAME") for n in range(300)]

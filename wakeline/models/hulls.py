@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import non_empty
-from wakeline.functions.geo import has_position
+from wakeline.functions.geo import has_position, km_between
 from wakeline.functions.instants import HOUR, MICROS
 from wakeline.operators.lookup import Lookup
-from wakeline.operators.slicing import SLICE, Slicing
-from wakeline.operators.thinning import km_apart, per_slice, reach_km, track_arrays
+from wakeline.operators.slicing import SLICE
+from wakeline.operators.thinning import km_apart, reach_km
 from wakeline.operators.timeline import POINT, Timeline
 from wakeline.session import materialize
 
@@ -27,107 +26,105 @@ _MIN_SHARE = 0.05
 # Where several strands are in reach, one that is still too short, or has another name, counts as this much farther.
 _DOUBT_KM = 500
 
-# The columns of the arrays that the threading works on. A name is a number, and -1 if it is unknown.
-_TIME, _LATITUDE, _LONGITUDE, _NAME = range(4)
+# The columns of the arrays that the threading works on. A name is its checksum, and -1 if it is unknown.
+_END = ("time", "latitude", "longitude", "name")
+_TIME, _LATITUDE, _LONGITUDE, _NAME, _LENGTH, _NUMBER = range(6)
 
 
-def split_hulls(timeline: Timeline, block_points: int = 20_000) -> DataFrame:
+def split_hulls(timeline: Timeline) -> DataFrame:
     """Every distinct position with its ``hull_no``, from 1 in order of appearance, and its number's ``n_hulls``.
 
-    Within each block of so many consecutive points, the points are threaded onto strands that a ship can sail. The
-    strands are joined across blocks, and only then judged: strays that fit no solid one, such as wild jumps and 0/0,
-    get a null ``hull_no``. The rest is threaded onto hulls. Only strands that overlap in time prove a second hull: a
-    number that jumps once and carries on has one. Blocks depend on a ship's own points alone, not on the cluster.
+    Points that simply follow on from each other are one piece, which leaves few decisions however often a ship
+    reports. The pieces are threaded onto strands that a ship can sail. Strays that fit no solid strand, such as wild
+    jumps and 0/0, get a null ``hull_no``, and the solid strands are threaded onto hulls. Only strands that overlap in
+    time prove a second hull: a number that jumps once and carries on has one.
     """
+    points = materialize(_in_pieces(timeline))
+    single = points.dropna(subset="piece").selectExpr("imo", "piece", "end AS first", "end AS last", "1 AS n_points")
+    pieces = materialize(_threaded(_joined(single, "piece"), "strand", _km_if_in_reach, _MAX_SILENCE_MICROS))
+
+    strands, n_points = _joined(pieces, "strand"), F.col("n_points")
+    meanwhile = F.col("last.point_no") - F.col("first.point_no") + 1
+    is_solid = (n_points >= _MIN_POINTS) & (n_points >= _MIN_SHARE * meanwhile)
+    by_length = F.row_number().over(Window.partitionBy("imo").orderBy(n_points.desc(), "strand"))
+    longest = strands.withColumn("place", by_length).where("place = 1").drop("place")
+    solid = strands.where(is_solid).unionByName(longest.where(~is_solid))
+    numbered = _threaded(solid, "hull_no", _km_if_later, np.inf)
+    hulls = Lookup(numbered.select("imo", "strand", "hull_no"), ["imo", "strand"])
+
+    of_pieces = Lookup(hulls.join(pieces, "inner").select("imo", "piece", "hull_no"), ["imo", "piece"])
+    counts = Lookup(hulls.table.groupBy("imo").agg(F.max("hull_no").alias("n_hulls")), ["imo"])
+    rows = counts.join(of_pieces.join(points))
+    return rows.select("imo", *POINT, "vessel_name", "hull_no", F.coalesce("n_hulls", F.lit(0)).alias("n_hulls"))
+
+
+def _in_pieces(timeline: Timeline) -> DataFrame:
+    """The distinct points, each as the ``end`` that it would be of a piece, and with its ``piece``; null for 0/0."""
     timeline = timeline.narrowed("latitude", "longitude", "vessel_name")
-    slicing, blocks = timeline.slicing, Slicing(("imo", "block"), timeline.slicing.order)
+    slicing, ties = timeline.slicing, POINT[1:]
     positions = timeline.rows.where(has_position()).select("imo", *POINT, non_empty("vessel_name").alias("vessel_name"))
     points = slicing.gather(positions).groupBy(*slicing.group, *POINT).agg(F.max("vessel_name").alias("vessel_name"))
-    points = slicing.with_row_number(points, "point_no", ties=POINT[1:]).drop(SLICE)
-    points = points.withColumn("block", F.floor((F.col("point_no") - 1) / block_points))
-    points = materialize(per_slice(points, blocks, "strand", "long", _thread_points))
-
-    strand = [*blocks.group, "strand"]
-    end = F.struct("point_no", F.unix_micros("event_time").alias("time"), "latitude", "longitude", "vessel_name")
-    strands = (
-        points.where(F.col("strand").isNotNull())
-        .groupBy(*strand)
-        .agg(F.min(end).alias("first"), F.max(end).alias("last"), F.count("*").alias("n_points"))
-    )
-    strands = materialize(strands.withColumn("alone", F.count("*").over(Window.partitionBy("imo")) == 1))
-    numbered = strands.schema.toNullable().add("hull_no", "integer")
-    # Most ships have a single strand, and nothing to decide.
-    threaded = strands.where(~F.col("alone")).groupBy("imo").applyInArrow(_thread_strands, numbered)
-    hulls = materialize(
-        threaded.unionByName(strands.where("alone").withColumn("hull_no", F.lit(1))).select(*strand, "hull_no")
-    )
-    counts = hulls.groupBy("imo").agg(F.max("hull_no").alias("n_hulls"))
-    rows = Lookup(counts, ["imo"]).join(Lookup(hulls, strand).join(points))
-    return rows.select("imo", *POINT, "vessel_name", "hull_no", F.coalesce("n_hulls", F.lit(0)).alias("n_hulls"))
 
+    name = F.coalesce(F.crc32(F.col("vessel_name").cast("binary")), F.lit(-1))
+    end = F.struct("point_no", F.unix_micros("event_time").alias("time"), "latitude", "longitude", name.alias("name"))
+    is_real = (F.col("latitude") != 0) | (F.col("longitude") != 0)
+    points = slicing.with_row_number(points, "point_no", ties).withColumn("end", F.when(is_real, end))
+    points = slicing.with_previous(points, "before", F.struct("end"), ties)
+
+    before, end = F.col("before.end"), F.col("end")
+    pause = end["time"] - before["time"]
+    follows = (pause <= _MAX_SILENCE_MICROS) & (km_between(before, end) <= reach_km(pause))
+    opens = F.when(~(follows & (before["name"] == end["name"])).eqNullSafe(True), F.col("point_no"))
+    points = slicing.with_last_known(points, "piece", opens, ties)
+    return points.withColumn("piece", F.when(is_real, F.col("piece"))).drop("before", "point_no", SLICE)
 
-def _thread_points(points: pa.Table) -> pa.Array:
-    time, lat, lon = track_arrays(points)
-    name = pd.factorize(points["vessel_name"].to_numpy(zero_copy_only=False))[0]
-    real = np.flatnonzero((lat != 0) | (lon != 0))
-    strand = np.full(len(time), -1)
-    if len(real):
-        track = np.column_stack([time - time[0], lat, lon, name])[real]
-        # Points that simply follow on from each other are threaded as one piece, which leaves few decisions.
-        follows = np.isfinite(_km_if_in_reach(track[:-1], track[1:]))
-        starts = np.flatnonzero(np.r_[True, ~follows | (track[:-1, _NAME] != track[1:, _NAME])])
-        sizes = np.diff(np.r_[starts, len(track)])
-        threads = _thread(track[starts], track[starts + sizes - 1], sizes, _km_if_in_reach, _MAX_SILENCE_MICROS)
-        strand[real] = np.repeat(threads, sizes)
-    return pa.array(strand, mask=strand < 0)
-
-
-def _thread_strands(strands: pa.Table) -> pa.Table:
-    ends = strands.flatten().to_pandas().sort_values("first.point_no")
-    names = pd.factorize(pd.concat([ends["first.vessel_name"], ends["last.vessel_name"]]))[0].reshape(2, -1)
-    origin = ends["first.time"].min()
-    first, last = (
-        np.column_stack([ends[f"{end}.time"] - origin, ends[f"{end}.latitude"], ends[f"{end}.longitude"], name])
-        for end, name in zip(("first", "last"), names)
+
+def _joined(parts: DataFrame, whole: str) -> DataFrame:
+    return parts.groupBy("imo", whole).agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n_points").alias("n_points")
     )
-    sizes = ends["n_points"].to_numpy()
-    joined = _thread(first, last, sizes, _km_if_in_reach, _MAX_SILENCE_MICROS)
-    counts, opening, from_end = np.bincount(joined, sizes), *_first_from_either_end(joined)
-    meanwhile = ends["last.point_no"].to_numpy()[::-1][from_end] - ends["first.point_no"].to_numpy()[opening] + 1
-    solid = (counts >= _MIN_POINTS) & (counts >= _MIN_SHARE * meanwhile)
-    solid[counts.argmax()] = True
-    hull = np.zeros(len(counts), np.int32)
-    hull[solid] = 1 + _thread(first[opening[solid]], last[::-1][from_end[solid]], counts[solid], _km_if_later, np.inf)
-    return strands.take(ends.index.to_numpy()).append_column("hull_no", pa.array(hull[joined], mask=~solid[joined]))
-
-
-def _first_from_either_end(threads: np.ndarray) -> list[np.ndarray]:
-    """For each thread, how many items come before its first and after its last."""
-    return [np.unique(order, return_index=True)[1] for order in (threads, threads[::-1])]
-
-
-def _thread(
-    first: np.ndarray, last: np.ndarray, sizes: np.ndarray, distance: Callable, max_silence: float
-) -> np.ndarray:
-    """Hang each piece, given by its two ends and in time order, on the likeliest open thread, or start a new one."""
-    thread = np.empty(len(first), int)
-    tails, lengths = np.empty_like(last), np.zeros(len(first))
-    still_open, n_threads = np.empty(0, int), 0
-    for piece, head in enumerate(first):
-        still_open = still_open[head[_TIME] - tails[still_open, _TIME] <= max_silence]
-        names = tails[still_open, _NAME]
-        renamed = (names != head[_NAME]) & (names >= 0) & (head[_NAME] >= 0)
-        doubts = renamed.astype(int) + (lengths[still_open] < _MIN_POINTS)
-        cost = distance(tails[still_open], head[None]) + _DOUBT_KM * doubts
-        if np.isfinite(cost).any():
-            chosen = still_open[cost.argmin()]
-            name = last[piece, _NAME] if last[piece, _NAME] >= 0 else tails[chosen, _NAME]
-        else:
-            chosen, name = n_threads, last[piece, _NAME]
-            still_open, n_threads = np.append(still_open, chosen), n_threads + 1
-        thread[piece], tails[chosen] = chosen, (*last[piece, :_NAME], name)
-        lengths[chosen] += sizes[piece]
-    return thread
+
+
+def _threaded(pieces: DataFrame, name: str, distance: Callable, max_silence: float) -> DataFrame:
+    """Hang each of a ship's pieces, in time order, on its likeliest open thread or on a new one, numbered from 1.
+
+    The pieces stream through in batches. Only the open threads are carried along, so the batches change nothing.
+    """
+
+    def thread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ship = threads = None
+        for batch in batches:
+            numbers = []
+            ends = (np.column_stack([batch[end].field(field) for field in _END]) for end in ("first", "last"))
+            for imo, size, first, last in zip(batch["imo"].to_pylist(), batch["n_points"].to_pylist(), *ends):
+                if imo != ship:
+                    ship, threads = imo, _Threads(distance, max_silence)
+                numbers.append(threads.add(first, last, size))
+            yield batch.append_column(name, pa.array(numbers, pa.int32()))
+
+    in_order = pieces.repartition("imo").sortWithinPartitions("imo", "first.point_no")
+    return in_order.mapInArrow(thread, pieces.schema.toNullable().add(name, "integer"))
+
+
+class _Threads:
+    """The open threads of one ship, each as its last point, its length and its number."""
+
+    def __init__(self, distance: Callable, max_silence: float) -> None:
+        self._distance, self._max_silence = distance, max_silence
+        self._tails, self._n_threads = np.empty((0, _NUMBER + 1)), 0
+
+    def add(self, first: np.ndarray, last: np.ndarray, size: int) -> int:
+        tails = self._tails = self._tails[first[_TIME] - self._tails[:, _TIME] <= self._max_silence]
+        renamed = (tails[:, _NAME] != first[_NAME]) & (tails[:, _NAME] >= 0) & (first[_NAME] >= 0)
+        doubts = renamed.astype(int) + (tails[:, _LENGTH] < _MIN_POINTS)
+        cost = self._distance(tails, first[None]) + _DOUBT_KM * doubts
+        if not np.isfinite(cost).any():
+            self._n_threads += 1
+            self._tails = np.vstack([tails, [*last, size, self._n_threads]])
+            return self._n_threads
+        tail = tails[cost.argmin()]
+        tail[:_NUMBER] = *last[:_NAME], (last if last[_NAME] >= 0 else tail)[_NAME], tail[_LENGTH] + size
+        return int(tail[_NUMBER])
 
 
 def _km_if_later(tail: np.ndarray, head: np.ndarray) -> np.ndarray:
