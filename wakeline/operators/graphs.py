@@ -17,12 +17,12 @@ _RANK_TOLERANCE = 1e-11
 _RANK_STEPS = 10
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame, keeper: Scratch | None = None) -> DataFrame:
     """(node, root) for the undirected edges (a, b): nodes are connected if and only if they have the same root.
 
     In each pass every node moves to whichever of itself and its neighbours hashes lowest, and the edges are
     rewritten between the nodes moved to. As the order of hashes has nothing to do with the shape of the graph, a
-    pass about halves even a chain. Edges with a null end are ignored.
+    pass about halves even a chain. Edges with a null end are ignored. The result is a table of ``keeper``.
     """
     scratch, passes = Scratch(), []
     edges = scratch.keep(edges.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull()))
@@ -40,7 +40,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     for moves in reversed(passes):
         followed = moves.join(roots.toDF("root", "later"), "root", "left")
         roots = followed.select("node", F.coalesce("later", "root").alias("root"))
-    return scratch.keep(roots) if passes else roots
+    roots = (keeper or Scratch()).keep(roots)
+    scratch.clear()
+    return roots
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -80,6 +82,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
         # Every value only grows from step to step, so the growth of the total is the total change.
         last_total, total = total, ranks.agg(F.sum("value")).first()[0] or 0.0
         if total - last_total <= _RANK_TOLERANCE * total:
+            scratch.clear(but=[ranks])
             return ranks.select("node", (F.col("value") / total).alias("score"))
 
 
@@ -108,6 +111,7 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
         best = offers.groupBy("source", "node").agg(F.min(F.struct("distance", "new", "via")).alias("best"))
         earlier, known = known, scratch.keep(best.select("source", "node", "best.*"))
         scratch.drop(earlier)
+    scratch.clear(but=[known])
     return known.drop("new")
 
 

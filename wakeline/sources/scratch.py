@@ -6,6 +6,8 @@ and tells the optimizer its real size, where estimates carried through a loop of
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame
 
 from wakeline.session import output_folder
@@ -18,23 +20,26 @@ class Scratch:
     def __init__(self) -> None:
         self._paths: dict[DataFrame, str] = {}
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``rows`` once, write them, and read them back."""
         path = output_folder(rows.sparkSession, None, "scratch")
-        rows.write.parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
         table = rows.sparkSession.read.schema(rows.schema).parquet(path)
         self._paths[table] = path
         return table
 
+    def path(self, table: DataFrame) -> str:
+        return self._paths[table]
+
     def drop(self, *tables: DataFrame) -> None:
         """Remove tables that :meth:`keep` returned and that nothing will read again."""
         for table in tables:
             parent, _, name = self._paths.pop(table).rpartition("/")
             Folder(table.sparkSession, parent).remove(name)
 
-    def drop_all_but(self, *needed: DataFrame) -> None:
+    def clear(self, but: Collection[DataFrame] = ()) -> None:
         """End a computation, leaving only the tables that its result reads."""
-        self.drop(*(self._paths.keys() - set(needed)))
+        self.drop(*(self._paths.keys() - set(but)))
 
 
 def stored(rows: DataFrame) -> DataFrame:
