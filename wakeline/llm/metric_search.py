@@ -20,26 +20,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.vectors import as_lists, as_matrix, is_finite
-from wakeline.sources.scratch import stored
+from wakeline.sources.scratch import Scratch, stored
 
 # One row per entry of a page. An entry of a leaf is a vector; any other routes to the page ``child`` and covers all
 # vectors below it within ``radius``. ``to_parent`` is its distance to the entry that routes to its own page.
-ENTRIES = "tree int, page int, child int, id bigint, vector array<bigint>, lift double, radius double, to_parent double"
+ENTRIES = "tree int, page int, child int, id bigint, vector array<double>, lift double, radius double, to_parent double"
 _HITS = "query bigint, query_id bigint, id bigint, score bigint, computed bigint"
 _NO_CHILD = -1
 _NO_SCORE = np.iinfo(np.int64).min
-# The inner product of two vectors shorter than this fits a bigint.
-_MAX_NORM = 3e9
+# Scores that no bigint can hold are ranked as one of these two, and are an error if they are among the best.
+_TOO_LOW, _TOO_HIGH = _NO_SCORE + 1, np.iinfo(np.int64).max
+# Beyond this, not even a double holds the square of a component.
+_GREATEST_COMPONENT = 1e150
 # Bounds are widened by this share of the lengths involved, which is far more than rounding can move them.
 _SLACK = 1e-6
 _QUERIES_PER_WALK = 1024
 
 
 def quantized(vector: Column, scale: int) -> Column:
-    """floor(scale × x) for each component; null if one is null or not finite, or if a score could overflow."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    fits = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) < _MAX_NORM**2
-    return F.when(is_finite(vector) & fits, F.transform(scaled, lambda x: F.floor(x)))
+    """floor(scale × x) for each component, as doubles, which hold it exactly; null if one is null or not finite."""
+
+    def floor(scaled: Column) -> Column:
+        too_great = F.raise_error(F.concat(F.lit("No distance can be computed with the component "), scaled))
+        size = F.abs(scaled)
+        return F.when(size < 2**53, F.floor(scaled)).when(size < _GREATEST_COMPONENT, scaled).otherwise(too_great)
+
+    return F.when(is_finite(vector), F.transform(vector, lambda x: floor(x.cast("double") * scale)))
 
 
 @dataclass(frozen=True)
@@ -63,12 +69,14 @@ class MetricForest:
     ) -> MetricForest:
         """Index every vector, in trees of about ``tree_rows`` and pages of at most ``page_rows`` entries.
 
-        Rows without an id, and vectors that :func:`quantized` rejects, take no part. Rows that repeat in id and
-        vector count once. Vectors of different lengths are filled up with zeros. Other columns are not read.
+        Rows without an id, and vectors that are null or hold a null or non-finite component, take no part. All others
+        do, however large. Rows that repeat in id and vector count once. Vectors of different lengths are filled up
+        with zeros. Other columns are not read.
         """
         if page_rows < 2:
             raise ValueError("A page must hold at least two entries.")
-        rows = stored(_usable(vectors, id_col, vector_col, scale))
+        scratch = Scratch()
+        rows = scratch.keep(_usable(vectors, id_col, vector_col, scale))
         count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
         n_trees = max(math.ceil(count / tree_rows), vectors.sparkSession.sparkContext.defaultParallelism)
         width = max(width or 0, 1)
@@ -77,7 +85,9 @@ class MetricForest:
             return _bulk_load(tree.sort_by("id"), width, page_rows)
 
         dealt = rows.withColumn("tree", F.pmod(F.xxhash64("id", "vector"), F.lit(n_trees)).cast("int"))
-        return cls(stored(dealt.groupBy("tree").applyInArrow(load, ENTRIES)), n_trees, width, scale)
+        entries = scratch.keep(dealt.groupBy("tree").applyInArrow(load, ENTRIES))
+        scratch.drop(rows)
+        return cls(entries, n_trees, width, scale)
 
     def search(
         self,
@@ -91,12 +101,15 @@ class MetricForest:
         """(query_id, rank, id, score): each query's ``k`` highest inner products, ties going to the smaller id.
 
         A query gets fewer rows if there are fewer vectors, and an empty table on either side gives none. Queries
-        are cleaned as in :meth:`build`; two different vectors under one id are two queries.
+        are cleaned as in :meth:`build`; two different vectors under one id are two queries. It is an error if a
+        score that belongs in the result does not fit a bigint.
         """
         hits = self.hits(queries, k, skip_own_id, id_col, vector_col, block_rows)
         order = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "id")
         ranked = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")
+        unfit = F.raise_error(F.format_string("The score of %d for query %d does not fit a bigint.", "id", "query_id"))
+        score = F.when(F.col("score").isin(_TOO_LOW, _TOO_HIGH), unfit).otherwise(F.col("score"))
+        return ranked.select("query_id", "rank", F.col("id").alias(id_col), score.alias("score"))
 
     def hits(
         self, queries: DataFrame, k: int, skip_own_id: bool, id_col: str, vector_col: str, block_rows: int
@@ -133,6 +146,15 @@ def _distances(a: np.ndarray, b: np.ndarray, products: np.ndarray | None = None)
     return np.sqrt(np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * products, 0))
 
 
+def _scores(a: np.ndarray, b: np.ndarray, products: np.ndarray, rounded: np.ndarray) -> np.ndarray:
+    """The products as integers. Those that doubles may have ``rounded`` are computed again in Python's integers."""
+    scores = np.where(rounded, 0, products).astype(np.int64)
+    for row, column in np.argwhere(rounded):
+        exact = sum(int(x) * int(y) for x, y in zip(a[row].tolist(), b[column].tolist()))
+        scores[row, column] = min(max(exact, _TOO_LOW), _TOO_HIGH)
+    return scores
+
+
 def _bulk_load(tree: pa.Table, width: int, page_rows: int) -> pa.Table:
     """Cluster the vectors around routing objects, top down, until each cluster fits a page. Page 0 is the root."""
     vectors = as_matrix(tree["vector"], width)
@@ -183,6 +205,7 @@ class _Tree:
         entries = entries.sort_by("page")
         self.vectors = as_matrix(entries["vector"], width)
         self.points = np.column_stack([self.vectors, entries["lift"].to_numpy()])
+        self.lengths = np.linalg.norm(self.vectors, axis=1)
         self.sphere = float(np.linalg.norm(self.points, axis=1).max())
         self.ids, self.children, self.radii, self.to_parent = (
             entries[name].to_numpy() for name in ("id", "child", "radius", "to_parent")
@@ -194,7 +217,6 @@ class _Tree:
         points = np.column_stack([vectors, np.zeros(len(vectors))])
         lengths = np.linalg.norm(points, axis=1)
         slack = _SLACK * (lengths + self.sphere)
-        exact_in_doubles = lengths.max() * self.sphere < 2**52
         scores, ids = np.full((len(points), k), _NO_SCORE), np.zeros((len(points), k), np.int64)
         # No query needs anything farther away than its reach, the distance at which it is sure to have k vectors.
         reach, computed = self._first_reach(points, k + skip_own_id) + slack, np.zeros(len(points), np.int64)
@@ -222,7 +244,8 @@ class _Tree:
                         heapq.heappush(waiting, below)
                 continue
 
-            found = products.astype(np.int64) if exact_in_doubles else vectors[asking] @ self.vectors[at].T
+            rounded = lengths[asking, None] * self.lengths[at] > 2**52
+            found = _scores(vectors[asking], self.vectors[at], products, rounded)
             if skip_own_id:
                 found[own[asking, None] == self.ids[at]] = _NO_SCORE
             better = found.max(1) >= scores[asking, -1]
@@ -232,7 +255,8 @@ class _Tree:
             order = np.lexsort((both_ids, ~both_scores))[:, :k]
             scores[asking], ids[asking] = (np.take_along_axis(both, order, 1) for both in (both_scores, both_ids))
             kth = np.sqrt(np.maximum(lengths[asking] ** 2 + self.sphere**2 - 2.0 * scores[asking, -1], 0))
-            reach[asking] = np.minimum(reach[asking], kth + slack[asking])
+            known = scores[asking, -1] > _TOO_LOW
+            reach[asking] = np.minimum(reach[asking], np.where(known, kth + slack[asking], np.inf))
 
         row, place = np.nonzero(scores != _NO_SCORE)
         return pa.table(
