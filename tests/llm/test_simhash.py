@@ -10,7 +10,7 @@ import xxhash
 
 from tests.llm.support import components, documents, given, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows, data_folder, table
-from wakeline.llm import jobs
+from wakeline.llm import jobs, simhash
 from wakeline.llm.simhash import SimHash
 
 
@@ -42,9 +42,11 @@ def test_the_job_matches_brute_force(spark):
     assert_same_rows(found, [(key, f"{mark:016x}", leader) for key, mark, leader in expected])
 
 
-@pytest.mark.parametrize("max_bits", [0, 4, 7])
-def test_no_link_is_lost_in_chains_or_crowded_buckets(spark, max_bits):
-    chance = random.Random(max_bits)
+@pytest.mark.parametrize(("max_bits", "count", "n_masks"), [(0, 1300, 1), (4, 1300, 5), (7, 1300, 8), (4, 10**7, 15)])
+def test_no_link_is_lost_in_chains_or_crowded_buckets(spark, monkeypatch, max_bits, count, n_masks):
+    chance, masks = random.Random(max_bits), simhash._bucket_masks(count, max_bits)
+    monkeypatch.setattr(simhash, "_bucket_masks", lambda *_: masks)
+    assert len(masks) == n_masks
 
     def flipped(mark: int, n_bits: int) -> int:
         return mark ^ sum(1 << bit for bit in chance.sample(range(64), n_bits))

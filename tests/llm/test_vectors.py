@@ -7,12 +7,15 @@ import math
 import duckdb
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import GroupedData
 
 from tests.llm.support import components, given, with_clashes
 from tests.support import assert_same_rows, data_folder, records, table
-from wakeline.llm import jobs, jobs_sql
+from wakeline.llm import embedding_dedup, jobs, jobs_sql
 from wakeline.llm.embedding_dedup import near_duplicate_vectors
 from wakeline.llm.metric_search import MetricForest
+from wakeline.session import shared_folder
 
 VECTORS = "vec_id bigint, embedding array<double>"
 UNUSABLE = [(9001, None), (9002, [1.0, None]), (9003, [math.nan, 1.0]), (9004, [math.inf, 1.0])]
@@ -57,12 +60,27 @@ def test_the_search_job_matches_its_sql(spark):
 def test_search_is_exact_with_ties_copies_and_odd_vectors(spark):
     rows = clustered(1500, 6, 0.3) + [(2000 + n, [3.0, 1.0, 0.0, 0.0, 0.0, 2.0]) for n in range(700)]
     rows += [(3000, []), (3020, [0.0] * 6), (3040, [5.0]), (3060, [1e6, -1e6, 0.5]), (-20, [1e6, -1e6, 1.5])]
-    vectors = with_clashes(table(spark, VECTORS, [*rows, rows[0], *UNUSABLE, (None, [9.0]), (9020, [1e300])]))
+    vectors = with_clashes(table(spark, VECTORS, [*rows, rows[0], *UNUSABLE, (None, [9.0])]))
     forest = MetricForest.build(vectors, tree_rows=200, page_rows=6)
     found = forest.search(vectors.where("vec_id % 20 = 0"), 5, block_rows=50)
     assert_same_rows(found, best_by_brute_force(rows, 20, 5))
 
 
+def test_large_vectors_take_part_and_only_what_cannot_be_held_is_an_error(spark):
+    def best(rows: list[tuple], k: int) -> list[tuple]:
+        vectors = table(spark, VECTORS, rows)
+        return sorted(MetricForest.build(vectors).search(vectors.where("vec_id % 100 = 0"), k).collect())
+
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 0.5]), (2, [3e6, 0.0]), (3, [-1e30, 0.25]), (100, [0.0, 3e6 + 2**-10])]
+    far = 3_000_000 * 1024
+    expected = [(0, 1, 2, 1024 * far), (0, 2, 1, 2**21), (100, 1, 1, 512 * (far + 1)), (100, 2, 3, 256 * (far + 1))]
+    assert best(rows, 2) == expected
+    with pytest.raises(PySparkException, match="score of 3 for query 0 does not fit"):
+        best(rows, 4)
+    with pytest.raises(PySparkException, match="No distance"):
+        best([*rows, (4, [1e300])], 1)
+
+
 def test_pages_cover_their_vectors_and_the_bounds_save_most_products(spark):
     rows = clustered(20_000, 6, 0.1)
     vectors = table(spark, VECTORS, rows)
@@ -109,3 +127,13 @@ def test_near_duplicates_with_copies_chains_and_odd_vectors(spark):
 
 def test_near_duplicates_of_no_vectors(spark):
     assert near_duplicate_vectors(table(spark, VECTORS, [])).isEmpty()
+
+
+@pytest.mark.parametrize(("n_tiles", "scheme"), [(4, "file"), (32, "file"), (8, "unknown")])
+def test_tiles_are_shuffled_only_if_tasks_cannot_read_them(spark, monkeypatch, n_tiles, scheme):
+    rows, grouped, by_groups = clustered(640, 8, 0.5), [], GroupedData.applyInArrow
+    monkeypatch.setattr(embedding_dedup, "shared_folder", lambda _: shared_folder(spark).replace("file", scheme, 1))
+    monkeypatch.setattr(GroupedData, "applyInArrow", lambda *given: grouped.append(given) or by_groups(*given))
+    found = near_duplicate_vectors(table(spark, VECTORS, rows), tile_rows=640 // n_tiles)
+    assert_same_rows(found, groups_by_brute_force(rows, 0.9))
+    assert bool(grouped) == (scheme == "unknown")

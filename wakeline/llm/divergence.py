@@ -76,7 +76,7 @@ class DivergenceAudit:
         scratch = Scratch()
         stripes = scratch.keep(self.stripes(groups.join(given, "inner")).where(F.col("n_docs") >= self.min_docs))
         values = scratch.keep(self._values(stripes, groups.table, scratch))
-        scratch.drop_all_but(values)
+        scratch.clear(but=[values])
 
         pairs = values.where(F.col("part") == PAIR).groupBy(*values.columns[:-1]).agg(F.sum("value").alias("value"))
         rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))

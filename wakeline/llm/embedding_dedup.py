@@ -5,29 +5,35 @@ left of two vectors can add no more to their cosine than the product of the two
 are thus ruled out after the leading coordinates, and the others after a few more.
 
 Equal vectors are compared once. The distinct ones are sorted along the first axis and cut into tiles, and only tiles
-that lie close enough on that axis meet. A task reports counts and one link per vector, never the pairs themselves.
+that lie close enough on that axis meet. Tiles are written once, and a task reads its two from the shared folder. It
+reports counts and one link per vector, never the pairs themselves.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.groups import Forest, with_leaders
 from wakeline.llm.vectors import as_matrix, is_finite
+from wakeline.operators.lookup import Lookup
 from wakeline.operators.slicing import number_in_order
-from wakeline.sources.scratch import Scratch, stored
+from wakeline.session import shared_folder
+from wakeline.sources.scratch import Scratch
 
 # Bounds are computed in single precision and widened by this much; links are decided in double precision.
 _SLACK = 1e-3
 _PAIRS_AT_ONCE = 1 << 21
 _COORDINATES_AT_ONCE = 1 << 21
 _LEAST_TILES = 4
+_MEETINGS_PER_TASK = 32
 
 
 def near_duplicate_vectors(
@@ -65,13 +71,18 @@ def near_duplicate_vectors(
     def compare(pair: pa.Table) -> pa.Table:
         return _compare(pair, axes, stops, threshold)
 
-    pairs = _tile_pairs(nodes, tile_rows, math.ceil(count / tile_rows), math.sqrt(2 - 2 * threshold) + _SLACK)
-    found = stored(pairs.groupBy("low", "high").applyInArrow(compare, "a bigint, b bigint, neighbours bigint"))
+    radius = math.sqrt(2 - 2 * threshold) + _SLACK
+    tiled = nodes.withColumn("tile", F.floor((F.col("node") - 1) / tile_rows))
+    found = scratch.keep(_met(tiled, _meetings(tiled, math.ceil(count / tile_rows), radius), compare, scratch))
     neighbours = found.groupBy(F.col("a").alias("node")).agg(F.sum("neighbours").alias("neighbours"))
-    classes = with_leaders(nodes.drop("along"), found.where("a != b")).join(neighbours, "node", "left")
+    # Only vectors with a copy or a link are joined back, and by a digest, so that no vector is shuffled for it.
+    counted = nodes.select("node", "first", "copies", _digest()).join(neighbours, "node", "left")
+    linked = counted.where("copies > 1 OR neighbours > 0")
+    classes = Lookup(with_leaders(linked, found.where("a != b"), scratch).drop("node"), ["digest"])
+    scratch.clear()
 
     component = F.coalesce("first", "id")
-    return rows.join(classes, "vector", "left").select(
+    return classes.join(rows.select("id", _digest())).select(
         F.col("id").alias(id_col),
         (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("neighbours", F.lit(0))).alias("n_links"),
         component.alias("component_id"),
@@ -99,6 +110,11 @@ def principal_axes(vectors: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
     return np.ascontiguousarray(axes[:, ::-1]), energy[::-1] / (energy.sum() or 1)
 
 
+def _digest() -> Column:
+    """128 bits that are the same for equal vectors, zeros of either sign being equal."""
+    return F.struct(*(F.xxhash64(F.lit(seed), "vector").alias(f"half_{seed}") for seed in (0, 1))).alias("digest")
+
+
 def _coordinate(axis: np.ndarray) -> Column:
     @F.arrow_udf("double")
     def along(vectors: pa.Array) -> pa.Array:
@@ -107,15 +123,39 @@ def _coordinate(axis: np.ndarray) -> Column:
     return along("vector")
 
 
-def _tile_pairs(nodes: DataFrame, tile_rows: int, n_tiles: int, radius: float) -> DataFrame:
-    """Each vector once for every pair of tiles (low, high) that its tile is in and that can hold a link."""
-    tiled = nodes.withColumn("tile", F.floor((F.col("node") - 1) / tile_rows))
+def _meetings(tiled: DataFrame, n_tiles: int, radius: float) -> DataFrame:
+    """The pairs of tiles (low, high) that can hold a link, a few to a task."""
     spans = tiled.groupBy("tile").agg(F.min("along").alias("least"), F.max("along").alias("most"))
     later = spans.select(F.col("tile").alias("low"), "most", F.explode(F.sequence("tile", F.lit(n_tiles - 1))))
     close = later.withColumnRenamed("col", "high").join(spans.select(F.col("tile").alias("high"), "least"), "high")
-    close = close.where(F.col("least") - F.col("most") <= radius)
-    meetings = stored(close.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("tile")))
-    return tiled.join(meetings, "tile").select("low", "high", "tile", "node", "copies", "vector")
+    n_tasks = max(tiled.sparkSession.sparkContext.defaultParallelism, n_tiles**2 // (2 * _MEETINGS_PER_TASK))
+    return close.where(F.col("least") - F.col("most") <= radius).select("low", "high").repartition(n_tasks)
+
+
+def _met(tiled: DataFrame, meetings: DataFrame, compare: Callable[[pa.Table], pa.Table], scratch: Scratch) -> DataFrame:
+    """Compare the tiles of each meeting. Only if Arrow cannot open the shared folder are they shuffled to the tasks."""
+    tiled, found = tiled.select("tile", "node", "copies", "vector"), "a bigint, b bigint, neighbours bigint"
+    if not _opens_with_arrow(shared_folder(tiled.sparkSession)):
+        either = meetings.withColumn("tile", F.explode(F.array_distinct(F.array("low", "high"))))
+        return tiled.join(either, "tile").groupBy("low", "high").applyInArrow(compare, found)
+    folder = scratch.path(scratch.keep(tiled.withColumn("number", F.col("tile")), partition_by=["number"]))
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = FileSystem.from_uri(folder)
+        for meeting in (row for batch in batches for row in batch.to_pylist()):
+            folders = (f"{root}/number={tile}" for tile in set(meeting.values()))
+            tiles = (pq.read_table(path, filesystem=storage, partitioning=None, use_threads=False) for path in folders)
+            yield from compare(pa.concat_tables(tiles)).to_batches()
+
+    return meetings.mapInArrow(meet, found)
+
+
+def _opens_with_arrow(folder: str) -> bool:
+    try:
+        storage, path = FileSystem.from_uri(folder)
+        return storage.get_file_info(path).type == FileType.Directory
+    except (pa.ArrowException, OSError):
+        return False
 
 
 def _stops(energy: np.ndarray, threshold: float) -> list[int]:

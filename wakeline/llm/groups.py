@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.graphs import component_roots
+from wakeline.sources.scratch import Scratch
 
 
 class Forest:
@@ -31,12 +32,12 @@ class Forest:
         return self._root
 
 
-def with_leaders(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def with_leaders(nodes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """Replace ``first`` in the distinct nodes (node, first, ...) by its least value among all connected nodes.
 
     ``links`` are undirected edges (a, b). Only the nodes that have a link are grouped.
     """
-    roots = component_roots(links)
+    roots = component_roots(links, scratch)
     leaders = nodes.join(roots, "node").groupBy("root").agg(F.min("first").alias("leader"))
     led = nodes.join(roots.join(leaders, "root").drop("root"), "node", "left")
     return led.withColumn("first", F.coalesce("leader", "first")).drop("leader")

@@ -42,8 +42,8 @@ class SimHash:
     """Fingerprints of ``shingle_words``-word shingles that link at ``max_bits`` or fewer differing bits.
 
     Words are separated by ASCII white space, with A to Z in lower case. A text of fewer words is one shingle. A
-    null or empty text has the fingerprint zero and links like any other. ``n_pivots`` and ``tile_rows`` only change
-    how the work is done.
+    null or empty text has the fingerprint zero and links like any other. Every shingle of a text votes, however long
+    the text is. ``n_pivots`` and ``tile_rows`` only change how the work is done.
     """
 
     shingle_words: int = 4
@@ -76,7 +76,9 @@ class SimHash:
         scratch = Scratch()
         marked = docs.select(F.col(self.id_col).alias("id"), self.fingerprint(text_of(self.text_col)).alias("node"))
         marked = scratch.keep(marked)
-        return marked.join(self._leaders(marked, F.col("id"), scratch), "node").select(
+        leaders = self._leaders(marked, F.col("id"), scratch)
+        scratch.clear(but=[marked, leaders])
+        return marked.join(leaders, "node").select(
             F.col("id").alias(self.id_col), F.col("node").alias("fingerprint"), F.col("first").alias("component_id")
         )
 
@@ -87,6 +89,7 @@ class SimHash:
         identity = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text).alias("hash"))
         marked = scratch.keep(docs.select(identity.alias("identity"), self.fingerprint(text).alias("node")))
         leaders = self._leaders(marked, F.col("identity"), scratch)
+        scratch.clear(but=[leaders])
         # Plain keys that are never null let the window and the join share the one shuffle of the texts.
         key = ["name", "hash"]
         leaders = leaders.select(F.xxhash64("first.id").alias("name"), "first.hash").distinct()
@@ -128,7 +131,7 @@ class SimHash:
 
     def _leaders(self, marked: DataFrame, name: Column, scratch: Scratch) -> DataFrame:
         nodes = scratch.keep(marked.groupBy("node").agg(F.min(name).alias("first")))
-        return scratch.keep(with_leaders(nodes, self.links(nodes.select("node"))))
+        return scratch.keep(with_leaders(nodes, self.links(nodes.select("node")), scratch))
 
 
 def _fingerprint(text: bytes, width: int) -> int:
