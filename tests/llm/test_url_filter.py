@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import with_clashes
+from tests.llm.support import components, with_clashes
 from tests.support import assert_same_rows, data_folder, table
 from wakeline.llm import jobs, jobs_sql
 from wakeline.llm.url_filter import address_of, declared_targets, judge_urls, rule_table
@@ -81,6 +83,20 @@ def test_blocks_follow_links_in_both_directions_unless_an_alias_is_allowed(spark
     }
 
 
+def test_a_random_graph_of_links_is_judged_as_by_plain_search(spark, any_size):
+    chance, rule_of = random.Random(0), {"bad.test": ("bad.test/", "block"), "good.test": ("good.test/", "allow")}
+    hosts = chance.choices(["a.test", "bad.test", "good.test"], (20, 3, 1), k=300)
+    links = {n: chance.choice([0, *chance.choices(range(300), k=5)]) for n in range(250) if chance.random() < 0.6}
+    urls = [f"http://{host}/{n}" for n, host in enumerate(hosts)]
+    pages = [(n, urls[n], canonical(urls[links[n]]) if n in links else None) for n in range(250)]
+    groups, expected = components(range(300), links.items()), {}
+    for n in range(250):
+        reached = [rule_of[host] for host in ("good.test", "bad.test") if host in {hosts[m] for m in groups[n]}]
+        alias_rule, verdict = (*reached, (None, "allow"))[0]
+        expected[n] = (*rule_of[hosts[n]], None) if hosts[n] in rule_of else (None, verdict, alias_rule)
+    assert verdicts(spark, pages) == expected and len(set(expected.values())) == 5
+
+
 def test_links_are_made_absolute(spark):
     links = {
         "/x?a=1&amp;gclid=2": "h.test/x?a=1",

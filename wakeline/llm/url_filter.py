@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.columns import bind, non_empty
 from wakeline.operators.graphs import component_roots
 from wakeline.operators.lookup import Lookup
-from wakeline.sources.scratch import stored
+from wakeline.sources.scratch import Scratch
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -113,37 +113,45 @@ def judge_urls(
 
     A rule that fits the page's own URL always decides. Otherwise the page is allowed if a rule allows any alias,
     else blocked if a rule blocks any, else it gets the ``default``. A null or malformed URL has an empty host and
-    path, no aliases and the default. Null HTML has no links. Repeated rows are judged alike, an empty table gives
-    no rows, and other columns are not read.
+    path, no aliases and the default. Null HTML has no links; URLs and HTML of any length are read whole. Repeated
+    rows are judged alike, an empty table gives no rows, and other columns are not read.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"The default must be '{ALLOW}' or '{BLOCK}'.")
-    matcher, url = UrlRules(rules), F.col(url_col)
+    matcher, url, scratch = UrlRules(rules), F.col(url_col), Scratch()
     targets = declared_targets(url, F.col(html_col) if html_col else F.lit(""))
     crawled = pages.select(F.col(id_col).alias("id"), url.alias("url"), targets.alias("targets"))
-    crawled = stored(matcher.apply(crawled).withColumn("node", address_of(F.col("url"))))
+    crawled = scratch.keep(matcher.apply(crawled).withColumn("node", address_of(F.col("url"))))
 
     links = crawled.select("url", F.explode("targets").alias("target"))
     links = links if redirects is None else links.unionByName(redirects.select("url", "target"))
     edges = links.select(address_of(F.col("url")).alias("a"), address_of(F.col("target")).alias("b"))
-    roots = component_roots(edges.where("a != b"))
-
-    def with_root(rows: DataFrame) -> DataFrame:
-        return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    roots = component_roots(edges.where("a != b"), scratch)
 
+    # One row per address: the decision of its rules, if any, and whether a page there asks for that of an alias.
+    asks = F.col("rule").isNull() & F.col("node").isNotNull()
     linked = matcher.apply(links.select(F.explode(F.array("url", "target")).alias("url")))
-    rulings = crawled.select("node", "allows", "rule").union(linked.select(address_of(F.col("url")), "allows", "rule"))
-    decisions = with_root(rulings.where(F.col("rule").isNotNull())).groupBy("root")
-    decisions = stored(decisions.agg(F.max(F.struct("allows", "rule")).alias("decision")))
-
+    mentions = crawled.select("node", "allows", "rule", asks.alias("asks")).union(
+        linked.select(address_of(F.col("url")), "allows", "rule", F.lit(False))
+    )
+    summed_up = F.max("decision").alias("decision"), F.max("asks").alias("asks")
+    ruled = mentions.withColumn("decision", F.when(F.col("rule").isNotNull(), F.struct("allows", "rule")))
+    addresses = ruled.dropna(subset="node").groupBy("node").agg(*summed_up).join(roots.hint("merge"), "node", "left")
+    addresses = scratch.keep(addresses.withColumn("root", F.coalesce("root", "node")))
+
+    # Only the decisions that reach a page without a rule go on, and only such pages look them up.
+    decided = addresses.groupBy("root").agg(*summed_up).where("asks AND decision IS NOT NULL").drop("asks")
+    reached = Lookup(decided, ["root"]).join(addresses.where("asks").select("node", "root"), "inner")
+    answered = Lookup(reached.drop("root"), ["node"]).join(crawled.where(asks))
+    scratch.clear(but=[crawled])
     allows = F.coalesce("allows", "decision.allows", F.lit(default == ALLOW))
-    return with_root(crawled).join(decisions, "root", "left").select(
+    return answered.unionByName(crawled.where(~asks), allowMissingColumns=True).select(
         F.col("id").alias(id_col),
         "host",
         "path",
         "rule",
         F.when(allows, ALLOW).otherwise(BLOCK).alias("verdict"),
-        F.when(F.col("rule").isNull(), F.col("decision.rule")).alias("alias_rule"),
+        F.col("decision.rule").alias("alias_rule"),
     )
 
 
