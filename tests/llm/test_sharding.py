@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import documents, given, odd_rows, with_clashes
-from tests.support import assert_same_rows, data_folder, records, table
+from tests.support import assert_same_rows, data_folder, losing_a_task, records, table
 from wakeline.llm import jobs
 from wakeline.llm.sharding import hilbert_shards, with_hilbert_index, write_shards
 
@@ -47,6 +47,23 @@ def test_written_shards_can_be_skipped_by_either_column_however_it_is_scaled(spa
     assert [(len(shard["x"].unique()), len(shard["y"].unique())) for shard in shards] == [(16, 16)] * 16
 
 
+def test_rows_follow_the_textbook_curve_even_if_tasks_are_lost(spark, tmp_path):
+    def index(x: int, y: int, side: int = 16) -> int:
+        if side == 1:
+            return 0
+        half = side // 2
+        quarter = {(0, 0): 0, (0, 1): 1, (1, 1): 2, (1, 0): 3}[x // half, y // half]
+        x, y = x % half, y % half
+        return quarter * half * half + index(*{0: (y, x), 3: (half - 1 - y, half - 1 - x)}.get(quarter, (x, y)), half)
+
+    grid = spark.range(768).selectExpr("id AS doc_id", "id % 16 AS x", "id div 16 % 16 AS y")
+    sharded = hilbert_shards(losing_a_task(grid, tmp_path), ["x", "y"], 6, bits=4)
+    in_order = sorted(range(768), key=lambda n: (index(n % 16, n // 16 % 16), n))
+    expected = [(n, *divmod(place, 128)) for place, n in enumerate(in_order)]
+    assert_same_rows(sharded.select("doc_id", "shard", "slot"), expected)
+    assert any(tmp_path.iterdir())
+
+
 def test_odd_rows_and_a_value_that_most_rows_share(spark):
     docs = with_clashes(documents(spark, odd_rows() + [(5, "same", "hot")] * 50)).selectExpr("*", "'old' AS shard")
     sharded = hilbert_shards(docs, ["source", "n_chars"], 7)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.columns import ColumnOrName, column, once
 from wakeline.llm.columns import ROW, packed
 from wakeline.operators.slicing import number_in_order
-from wakeline.sources.scratch import stored
+from wakeline.sources.scratch import Scratch
 
 _ADDED = ("curve", "shard", "slot")
 _MAX_BITS = 10
@@ -36,15 +36,17 @@ def hilbert_shards(
         raise ValueError(f"Needs a shard, a dimension, 1 to {_MAX_BITS} bits for each and at most 62 in all.")
     names = [f"axis_{number}" for number in range(len(dimensions))]
     points = packed(rows, tie=F.col(tie_break), **dict(zip(names, map(column, dimensions))))
-    total = points.count()
+    total, scratch = points.count(), Scratch()
     for name in names:
-        points = _quantized(points, name, 1 << bits, total)
+        points = _quantized(points, name, 1 << bits, total, scratch)
     indexed = with_hilbert_index(points, names, bits, "curve").select(ROW, "tie", "curve")
+    numbered = number_in_order(indexed, "number", [F.col("curve"), F.col("tie")])
+    scratch.clear()
 
     place = F.col("number") - 1
     shard = F.call_function("div", place * n_shards, F.lit(max(total, 1)))
     first_of_shard = F.call_function("div", shard * total + n_shards - 1, F.lit(n_shards))
-    return number_in_order(indexed, "number", [F.col("curve"), F.col("tie")]).select(
+    return numbered.select(
         *(F.col(ROW)[name].alias(name) for name in rows.columns if name.lower() not in _ADDED),
         "curve",
         shard.cast("int").alias("shard"),
@@ -82,16 +84,16 @@ def with_hilbert_index(points: DataFrame, axes: Sequence[str], bits: int, name:
     return points.drop(*axes)
 
 
-def _quantized(points: DataFrame, axis: str, cells: int, total: int) -> DataFrame:
+def _quantized(points: DataFrame, axis: str, cells: int, total: int, scratch: Scratch) -> DataFrame:
     """Replace a column by its cell. The first value of every cell in use is broadcast and searched by bisection."""
     starts = _cell_starts(points.groupBy(F.struct(F.col(axis).alias("v")).alias("value")).count(), cells, total)
-    table = starts.agg(F.sort_array(F.collect_list(F.struct("value", "cell"))).alias("starts")).scalar()
-    points = points.withColumn("place", F.lit(0))
+    table = scratch.keep(starts).agg(F.sort_array(F.collect_list(F.struct("value", "cell")))).scalar()
+    points = points.withColumn("starts", table).withColumns({"starts": once(F.col("starts")), "place": F.lit(0)})
     for bit in reversed(range(cells.bit_length() - 1)):
         further = F.col("place") + (1 << bit)
-        reached = F.get(table, further)["value"] <= F.struct(F.col(axis).alias("v"))
+        reached = F.get("starts", further)["value"] <= F.struct(F.col(axis).alias("v"))
         points = points.withColumn("place", F.when(reached, further).otherwise(F.col("place")))
-    return points.withColumn(axis, F.get(table, F.col("place"))["cell"]).drop("place")
+    return points.withColumn(axis, F.get("starts", F.col("place"))["cell"]).drop("starts", "place")
 
 
 def _cell_starts(counts: DataFrame, cells: int, total: int) -> DataFrame:
@@ -107,4 +109,4 @@ def _cell_starts(counts: DataFrame, cells: int, total: int) -> DataFrame:
     through = F.col("before") + F.sum("count").over(Window.partitionBy("run").orderBy("number"))
     cell = F.floor((through - F.col("count") / 2) * cells / max(total, 1)).cast("int")
     placed = runs.join(before, "run").select("value", cell.alias("cell"))
-    return stored(placed.groupBy("cell").agg(F.min("value").alias("value")))
+    return placed.groupBy("cell").agg(F.min("value").alias("value"))
