@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 import zlib
+from operator import itemgetter
 
 import numpy as np
 import pytest
 
 from tests.llm.support import documents, given, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows, data_folder, records, table
-from wakeline.llm import jobs
+from wakeline.llm import jobs, quality, toxicity
 from wakeline.llm.labels import agreed_labels
 from wakeline.llm.quality import QualityFilter, Ranker, preferences_from_labels
 from wakeline.llm.toxicity import ToxicityModel, non_negative_risk
@@ -106,6 +107,41 @@ def test_toxic_texts_hidden_among_the_unlabelled_are_found_even_at_the_end_of_a_
     assert {row.doc_id for row in scores.collect() if row.predicted} == set(range(-8, 800, 8))
 
 
+def test_length_alone_makes_no_text_toxic(spark):
+    docs, labels = jobs.read(spark, data_folder("sf0.1"), "documents"), jobs.read(spark, data_folder("sf0.1"), "labels")
+    model = ToxicityModel.fit(docs, labels.where("toxic = 1"), labels.groupBy().avg("toxic").first()[0])
+    judged = sorted(records(model.classify(docs).join(labels, "doc_id").join(docs, "doc_id")), key=itemgetter("doc_id"))
+    clean, toxic = ([row["text"] for row in judged if row["toxic"] == row["predicted"] == y] for y in (0, 1))
+    chance = random.Random(0)
+
+    def clean_text(n_words: int) -> str:
+        return " ".join(" ".join(chance.sample(clean, 1000)).split()[:n_words])
+
+    rows = [(n_words, clean_text(n_words)) for n_words in (20_000, 100_000) for _ in range(20)]
+    rows += [(0, f"{text} {' '.join(chance.sample(toxic, 3))}") for _, text in rows[20:]]
+    flagged = dict(model.classify(documents(spark, rows)).groupBy("doc_id").sum("predicted").collect())
+    assert flagged[20_000] <= 1 and flagged[100_000] <= 1 and flagged[0] >= 19
+
+
+def test_the_slopes_of_training_are_those_of_the_risk():
+    chance = np.random.default_rng(0)
+    uses = np.sort(chance.integers(40, size=300)), chance.integers(2000, size=300), chance.integers(6, size=300)
+    design, weights = toxicity._Design.of(*uses, np.full(40, 2000)), np.append(chance.uniform(0.2, 1, 6), -2)
+    roles = (np.arange(40) < 10) * 1, np.ones(40)
+
+    def risk(trial: np.ndarray) -> tuple[float, np.ndarray]:
+        return non_negative_risk(design.margins(trial), *roles, 0.2)
+
+    by_differences = [(risk(weights + step)[0] - risk(weights - step)[0]) / 2e-6 for step in 1e-6 * np.eye(7)]
+    assert design.slopes(risk(weights)[1], weights) == pytest.approx(by_differences, abs=1e-7)
+
+
+def test_fitted_strengths_give_the_odds_with_which_texts_were_preferred():
+    differences = np.array([[1.0, 0], [-1, 0], [0, 1], [0, -1]])
+    weights = quality._logistic_fit(differences, counts=np.array([3.0, 1, 1, 4]), penalty=1e-10)
+    assert np.exp(weights) == pytest.approx([3, 1 / 4], rel=1e-4)
+
+
 def test_a_stem_with_changing_endings_is_learned_from_four_confirmed_texts(spark):
     chance, endings = random.Random(0), "a e o en er es ung isch lich heit".split()
 

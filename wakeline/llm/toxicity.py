@@ -6,6 +6,10 @@ model can drive this estimate below zero, which no real loss can be; whenever it
 
 The features are words and their beginnings, in any language. Spark counts which of them are more frequent among the
 confirmed texts, a linear model over those is trained in NumPy, and every whole text is scored without a shuffle.
+
+Summed over a whole text, chance uses of the features would condemn any text that is long enough. So the model judges
+windows of words that overlap by half and cover the text. A text is as toxic as its worst window, less an allowance for
+how many windows had the chance to look bad.
 """
 
 from __future__ import annotations
@@ -22,7 +26,8 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.columns import text_of
 from wakeline.llm.labels import sample_ids, texts_of
-from wakeline.sources.scratch import stored
+from wakeline.llm.texts import offsets
+from wakeline.sources.scratch import Scratch
 
 # A feature is the first so many characters of a word that ends in "$", or that whole word.
 _PREFIXES = (3, 4, 5, 6, 7, None)
@@ -33,6 +38,9 @@ _LEAST_CONFIRMED, _LEAST_EVIDENCE, _LEAST_TOXIC_SHARE = 3, 4.0, 1 / 3
 # Of the different words in one text that begin alike, this many count as evidence for that beginning.
 _MOST_FORMS = 3
 _PENALTY = 0.05
+_WINDOW_WORDS = 400
+# What is taken off a text's log-odds for every e-fold of windows.
+_ALLOWANCE = 0.5
 
 
 @dataclass(frozen=True)
@@ -50,42 +58,43 @@ class ToxicityModel:
         prior: float,
         max_confirmed: int = 10_000,
         max_unlabelled: int = 40_000,
-        max_features: int = 2_000,
         id_col: str = "doc_id",
         text_col: str = "text",
     ) -> ToxicityModel:
         """Learn from ``docs`` as unlabelled text, of which the share ``prior`` is toxic, and the ``confirmed`` ids.
 
         Training sees at most ``max_confirmed`` and ``max_unlabelled`` documents, chosen by the hash of their id.
-        Rows without an id are not used, repeated ids count once, and so do equal texts. If nothing is confirmed, or
-        no feature sets the confirmed texts apart, every text scores the prior.
+        Every feature with enough evidence in them is used. Rows without an id are not used, repeated ids count once,
+        and so do equal texts. If nothing is confirmed, or no feature sets the confirmed texts apart, every text scores
+        the prior.
         """
         ids = docs.select(F.col(id_col).alias("id")).dropna().distinct()
         positives = sample_ids(ids.join(confirmed.select(F.col(id_col).alias("id")), "id", "semi"), max_confirmed)
         sample = positives.select("id", F.lit(1).alias("confirmed"), F.lit(0).alias("unlabelled")).union(
             sample_ids(ids, max_unlabelled, seed=1).select("id", F.lit(0), F.lit(1))
         )
-        sample = stored(sample.groupBy("id").agg(*(F.max(role).alias(role) for role in ("confirmed", "unlabelled"))))
+        scratch, roles = Scratch(), [F.max(role).alias(role) for role in ("confirmed", "unlabelled")]
+        # The corpus is read once. All further passes go over the sampled texts alone.
+        found = texts_of(docs, sample.groupBy("id").agg(*roles), id_col, text_col)
+        found = scratch.keep(found.withColumn("hash", F.xxhash64("text")))
         # Copies would make every word of one toxic text look typical, so the first id of a text stands for it.
-        found = texts_of(docs, sample, id_col, text_col).withColumn("hash", F.xxhash64("text"))
-        roles = [F.max(role).alias(role) for role in ("confirmed", "unlabelled")]
         by_id = found.groupBy("id").agg(F.min("hash").alias("hash"), *roles)
-        sample = stored(by_id.groupBy("hash").agg(F.min("id").alias("id"), *roles))
-        texts = texts_of(docs, sample, id_col, text_col).where(F.xxhash64("text") == F.col("hash"))
+        sample = scratch.keep(by_id.groupBy("hash").agg(F.min("id").alias("id"), *roles))
+        texts = found.select("id", "hash", "text").join(F.broadcast(sample), ["id", "hash"])
 
         n_confirmed, n_unlabelled = (n or 0 for n in sample.agg(F.sum("confirmed"), F.sum("unlabelled")).first())
         prior = min(max(prior, 1e-6), 1 - 1e-6)
-        features = _telling_features(texts, n_confirmed, n_unlabelled, prior, max_features) if n_confirmed else []
-        if not features:
-            return cls([], np.array([np.log(prior / (1 - prior))]))
-        return cls(features, _train(_examples(texts, features), len(features), prior))
+        features = _telling_features(texts, n_confirmed, n_unlabelled, prior) if n_confirmed else []
+        weights = _train(_examples(texts, features), len(features), prior) if features else _untrained(0, prior)
+        scratch.drop(found, sample)
+        return cls(features, weights)
 
     def score(self, text: Column) -> Column:
         """From 0 to 1, how likely a text that is not null is toxic."""
 
         @F.arrow_udf("double")
         def scores(texts: pa.Array) -> pa.Array:
-            parts = [_Design.of(part, self.features).margins(self.weights) for _, part in _parts(texts)]
+            parts = [_Design.of(*_uses(part, self.features)).margins(self.weights) for _, part in _parts(texts)]
             return pa.array(_sigmoid(np.concatenate([[], *parts])))
 
         return scores(text.cast("binary"))
@@ -93,8 +102,9 @@ class ToxicityModel:
     def classify(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """One row per document: its id, its score, and predicted, which is 1 from a score of 0.5.
 
-        A null text is empty, and scores what a text without any feature does. Ids are passed on as they are,
-        repeated rows get the same score, an empty table gives no rows, and other columns are not read.
+        A null text is empty, and scores what any text without a feature does. A very long text is judged in full, by
+        its worst window. Ids are passed on as they are, repeated rows get the same score, an empty table gives no
+        rows, and other columns are not read.
         """
         scored = docs.select(id_col, self.score(text_of(text_col)).alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -102,32 +112,54 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class _Design:
-    """How often each of several texts has each feature, as a sparse matrix."""
+    """How often each window has each feature, as a sparse matrix. Windows without any are left out.
 
-    text: np.ndarray
+    ``text`` names the text of each window, in order, and ``n_words`` has the length of each text.
+    """
+
+    window: np.ndarray
     feature: np.ndarray
-    count: np.ndarray
-    n_texts: int
+    values: np.ndarray
+    text: np.ndarray
+    n_words: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, features: list[str]) -> _Design:
-        text, word, words = _words(texts)
-        vocabulary, cells = pa.array(features, pa.string()), []
-        for prefixes in _prefixes(words):
-            feature = pc.index_in(prefixes, vocabulary).fill_null(-1).to_numpy()[word]
-            cells.append(text[feature >= 0] * len(features) + feature[feature >= 0])
-        cells, count = np.unique(np.concatenate(cells), return_counts=True)
-        return cls(*np.divmod(cells, len(features) or 1), count, len(texts))
-
-    @property
-    def values(self) -> np.ndarray:
-        return np.log2(1 + self.count)
+    def of(cls, text: np.ndarray, place: np.ndarray, feature: np.ndarray, n_words: np.ndarray) -> _Design:
+        """From the uses of features, each with its text and the place of its word. A word lies in two windows."""
+        later = text.astype(np.int64) << 32 | place // (_WINDOW_WORDS // 2) + 1
+        windows, window = np.unique(np.append(later - 1, later), return_inverse=True)
+        cells, count = np.unique(window << 32 | np.tile(feature, 2), return_counts=True)
+        return cls(*np.divmod(cells, 1 << 32), np.log2(1 + count), windows >> 32, n_words)
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.text, self.values * weights[self.feature], self.n_texts) + weights[-1]
-
-    def slopes(self, of_margins: np.ndarray, n_features: int) -> np.ndarray:
-        return np.append(np.bincount(self.feature, self.values * of_margins[self.text], n_features), of_margins.sum())
+        return self._worst(weights)[0] + weights[-1]
+
+    def slopes(self, of_margins: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        of_windows, deciding = np.zeros(len(self.text)), self._worst(weights)[1]
+        of_windows[deciding] = of_margins[self.text[deciding]]
+        of_features = np.bincount(self.feature, self.values * of_windows[self.window], len(weights) - 1)
+        return np.append(of_features, of_margins.sum())
+
+    def _worst(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The evidence against each text, and the windows that it comes from: of equals the one with most features."""
+        sums = np.bincount(self.window, self.values * (weights[self.feature] + 1e-9), len(self.text))
+        evidence = np.zeros(len(self.n_words))
+        np.maximum.at(evidence, self.text, sums)
+        worst = np.flatnonzero(sums == evidence[self.text])
+        worst = worst[np.diff(self.text[worst], prepend=-1) > 0]
+        evidence[self.text[worst]] -= _ALLOWANCE * np.log(np.maximum(self.n_words[self.text[worst]] / _WINDOW_WORDS, 1))
+        return evidence, worst
+
+
+def _uses(texts: pa.Array, features: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The text, the place of the word and the feature of every use, by text; and each text's number of words."""
+    text, word, words = _words(texts)
+    vocabulary, n_words = pa.array(features, pa.string()), np.bincount(text, minlength=len(texts))
+    of_words = np.column_stack([pc.index_in(prefixes, vocabulary).fill_null(-1) for prefixes in _prefixes(words)])
+    telling = np.flatnonzero((of_words >= 0).any(1)[word])
+    use, length = np.nonzero(of_words[word[telling]] >= 0)
+    at = telling[use]
+    return text[at], at - offsets(n_words)[text[at]], of_words[word[at], length], n_words
 
 
 def _parts(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
@@ -158,8 +190,8 @@ def _prefixes(words: pa.Array) -> Iterator[pa.Array]:
             yield pc.if_else(pc.greater(lengths, length), pc.utf8_slice_codeunits(words, 0, length), None)
 
 
-def _telling_features(texts: DataFrame, n_confirmed: int, n_unlabelled: int, prior: float, most: int) -> list[str]:
-    """The features that are used far more in confirmed texts than in others, in the order of the evidence for that.
+def _telling_features(texts: DataFrame, n_confirmed: int, n_unlabelled: int, prior: float) -> list[str]:
+    """The features that are used far more in confirmed texts than in others. The confirmed sample bounds them.
 
     A stem that takes many endings is used once per form, so a few texts can show it; a repeated word is one use.
     """
@@ -189,30 +221,29 @@ def _telling_features(texts: DataFrame, n_confirmed: int, n_unlabelled: int, pri
     evidence = seen * F.log(seen / by_chance) - seen + by_chance
     frequent = counts.where((F.col("holders") >= _LEAST_CONFIRMED) & (seen > by_chance))
     telling = frequent.where((prior * seen / by_chance >= _LEAST_TOXIC_SHARE) & (evidence >= _LEAST_EVIDENCE))
-    best = telling.orderBy(F.desc(F.round(evidence, 6)), "feature").limit(most)
-    return [feature for (feature,) in best.select("feature").collect()]
+    return sorted(feature for (feature,) in telling.select("feature").collect())
 
 
 def _examples(texts: DataFrame, features: list[str]) -> tuple[_Design, np.ndarray, np.ndarray]:
     """The sampled texts' features, and which of the texts are confirmed and which unlabelled."""
 
-    @F.arrow_udf("struct<feature: array<int>, count: array<int>>")
+    @F.arrow_udf("struct<place: array<int>, feature: array<int>, n_words: bigint>")
     def describe(texts: pa.Array) -> pa.Array:
         described = []
         for _, part in _parts(texts):
-            design = _Design.of(part, features)
-            offsets = np.searchsorted(design.text, np.arange(len(part) + 1)).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(offsets, a.astype(np.int32)) for a in (design.feature, design.count)]
-            described.append(pa.StructArray.from_arrays(lists, ["feature", "count"]))
+            text, *found, n_words = _uses(part, features)
+            bounds = np.searchsorted(text, np.arange(len(part) + 1)).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(bounds, values.astype(np.int32)) for values in found]
+            described.append(pa.StructArray.from_arrays([*lists, n_words], ["place", "feature", "n_words"]))
         return pa.concat_arrays(described)
 
     rows = texts.select("id", "confirmed", "unlabelled", describe(F.col("text").cast("binary")).alias("found"))
     table = rows.distinct().select("id", "confirmed", "unlabelled", "found.*").toArrow().sort_by("id")
-    design = _Design(
+    design = _Design.of(
         pc.list_parent_indices(table["feature"].combine_chunks()).to_numpy(),
+        pc.list_flatten(table["place"]).to_numpy(),
         pc.list_flatten(table["feature"]).to_numpy(),
-        pc.list_flatten(table["count"]).to_numpy(),
-        len(table),
+        table["n_words"].to_numpy(),
     )
     return design, table["confirmed"].to_numpy(), table["unlabelled"].to_numpy()
 
@@ -237,17 +268,21 @@ def _train(
     share is preferred to a great weight on a word that happens to be in a few.
     """
     design, confirmed, unlabelled = examples
-    weights = np.append(np.zeros(n_features), np.log(prior / (1 - prior)))
+    weights = _untrained(n_features, prior)
     penalty = np.append(np.full(n_features, _PENALTY * prior / confirmed.sum()), 0.0)
     mean, square = np.zeros(len(weights)), np.zeros(len(weights))
     for step in range(1, steps + 1):
         _, of_margins = non_negative_risk(design.margins(weights), confirmed, unlabelled, prior)
-        slope = design.slopes(of_margins, n_features) + penalty * weights
+        slope = design.slopes(of_margins, weights) + penalty * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         weights -= 0.05 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-12)
         weights[:n_features] = np.maximum(weights[:n_features], 0)
     return weights
 
 
+def _untrained(n_features: int, prior: float) -> np.ndarray:
+    return np.append(np.zeros(n_features), np.log(prior / (1 - prior)))
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
