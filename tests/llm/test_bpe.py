@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import time
 import unicodedata
 from itertools import product
 
@@ -55,12 +56,22 @@ def test_odd_texts_and_very_long_words(spark, codec):
     assert_round_trip(spark, codec, odd_rows() + list(enumerate(texts)))
 
 
+def test_words_of_a_hundred_thousand_letters_take_seconds(spark, codec):
+    chance = random.Random(2)
+    texts = ["".join(chance.choices(letters, k=100_000)) for letters in ("abcdefghijklmnopqrstuvwxyz", "etaoin", "01")]
+    started = time.perf_counter()
+    # The first letter of the last text shifts every token after it, so no seam between its pieces holds.
+    assert_round_trip(spark, codec, list(enumerate([*texts, "t" + "a" * 100_001])))
+    assert time.perf_counter() - started < 30
+
+
 def test_a_vocabulary_in_which_later_merges_outrank_earlier_ones(spark, tmp_path):
     chance = random.Random(1)
     merged = [bytes(letters) for n in range(2, 6) for letters in product(b"ab", repeat=n)]
     tokens = [bytes([byte]) for byte in range(256)] + chance.sample(merged, 45)
     (tmp_path / "ranks").write_text("".join(f"{base64.b64encode(t).decode()} {n}\n" for n, t in enumerate(tokens)))
     words = ["".join(chance.choices("ab", weights=[1, n % 7], k=chance.randint(1, 150))) for n in range(300)]
+    words += ["".join(chance.choices("ab", weights=[1, n], k=3000)) for n in range(8)]
     assert_round_trip(spark, BytePairCodec.from_ranks(spark, str(tmp_path / "ranks")), list(enumerate(words)))
 
 

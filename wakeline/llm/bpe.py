@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm import bpe_sql
 from wakeline.llm.columns import text_of
+from wakeline.llm.texts import offsets, ranges
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,6 +36,9 @@ _SYMBOLS_AT_ONCE = 1 << 19
 _IDS_AT_ONCE = 1 << 18
 _REMEMBERED_WORDS = 400_000
 _LONG_WORD_BYTES = 64
+_DATABASE = {"threads": 1, "memory_limit": "1GB", "temp_directory": ""}
+# How many bytes on either side of a seam are first contracted again, and by how many that grows at most in a pass.
+_FIRST_REACH, _MOST_GROWTH = 8, 1 << 15
 
 
 @dataclass(frozen=True)
@@ -56,8 +60,9 @@ class BytePairCodec:
     def encode(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """One row per document: its id and its token ``ids``, without special tokens.
 
-        A null or empty text has no ids. Ids are passed on as they are, repeated rows get the same tokens, an empty
-        table gives no rows, and other columns are not read.
+        A null or empty text has no ids. Texts and words of any length are encoded whole, in about linear time. Ids are
+        passed on as they are, repeated rows get the same tokens, an empty table gives no rows, and other columns are
+        not read.
         """
         return self._map(docs, id_col, text_of(text_col), "ids array<int>", lambda task, texts: [task.encode(texts)])
 
@@ -79,7 +84,7 @@ class BytePairCodec:
         names = ["key", *(output.split()[0] for output in outputs.split(","))]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with duckdb.connect(config={"threads": 1, "temp_directory": ""}) as database:
+            with duckdb.connect(config=_DATABASE) as database:
                 task = _Task(database, tokens.value, pattern)
                 for batch in batches:
                     for start, stop in _runs(_lengths(batch["value"]), _TEXT_BYTES_AT_ONCE):
@@ -101,7 +106,7 @@ class _Task:
         database.execute("CREATE TABLE tokens AS FROM vocabulary").execute(bpe_sql.MERGE_TABLE)
         # A word that is a token is never taken apart, so the tokens are the words that are known from the start.
         self._words, self._ids = pa.array(spellings, pa.binary()), _lists(ids, np.ones(len(ids), int))
-        self._n_tokens = len(ids)
+        self._n_tokens, self._n_bytes = len(ids), np.bincount(ids, _lengths(self._words)).astype(np.int32)
         single = pc.index_in(pa.array([bytes([byte]) for byte in range(256)]), self._words)
         self._of_byte = ids[single.to_numpy()]
         # No merge ever reaches across two bytes that stand side by side in no token.
@@ -138,25 +143,53 @@ class _Task:
         return pa.array(decoded, pa.binary())
 
     def _contract(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word. Words are first cut wherever no merge can reach, which keeps recursions shallow."""
+        """The ids of each word.
+
+        A recursion takes a step per merge, so words are cut wherever no merge can reach, and long parts into pieces
+        that advance side by side. The pieces' tokens are those of the whole if the two tokens at every seam stay as
+        they are when their bytes are contracted together: the first merge across a seam would show there too. Around a
+        seam that does not hold, a stretch is contracted again, whose ends are the new seams.
+        """
         data, starts = _bytes(words)
         cuts = np.union1d(starts, np.flatnonzero(~self._joinable[data[:-1], data[1:]]) + 1)
-        firsts, lengths = cuts[:-1], np.diff(cuts)
-        # Each token is written at the place of a byte of its part, which leaves them all in order.
-        found, is_long = np.full(len(data), -1, np.int32), lengths > _LONG_WORD_BYTES
-        for statement, parts in ((bpe_sql.CONTRACT_WORDS, ~is_long), (bpe_sql.CONTRACT_LONG_WORDS, is_long)):
-            for start, stop in _runs(lengths[parts], _SYMBOLS_AT_ONCE):
-                counts = lengths[parts][start:stop]
-                word, place = np.repeat(firsts[parts][start:stop], counts), _places(counts)
-                token = self._of_byte[data[word + place]]
+        bounds = np.append(np.flatnonzero(_places(np.diff(cuts)) % _LONG_WORD_BYTES == 0), len(data))
+        # Each token is written at the place of its first byte, which leaves them all in order.
+        found, firsts, stops, reach = np.full(len(data), -1, np.int32), bounds[:-1], bounds[1:], _FIRST_REACH
+        while len(firsts):
+            found[ranges(firsts, stops)[1]] = self._tokens(data, firsts, stops)
+            edges = np.append(np.flatnonzero(found >= 0), len(data))
+            seams = self._failing(data, edges, np.setdiff1d(np.append(firsts, stops), cuts))
+            part = np.searchsorted(cuts, seams)
+            firsts = edges[np.searchsorted(edges, np.maximum(seams - reach, cuts[part - 1]), "right") - 1]
+            stops = edges[np.searchsorted(edges, np.minimum(seams + reach, cuts[part]))]
+            apart = firsts >= np.append(0, stops)[:-1]
+            firsts, stops, reach = firsts[apart], stops[np.roll(apart, -1)], reach + min(3 * reach, _MOST_GROWTH)
+        return _lists(found[found >= 0], np.diff(offsets(found >= 0)[starts]))
+
+    def _failing(self, data: np.ndarray, edges: np.ndarray, seams: np.ndarray) -> np.ndarray:
+        """The seams at which the two tokens, given by all tokens' ``edges``, would merge in some way."""
+        at = np.searchsorted(edges, seams)
+        firsts, stops = edges[at - 1], edges[at + 1]
+        return seams[self._tokens(data, firsts, stops)[offsets(stops - firsts)[:-1] + seams - firsts] < 0]
+
+    def _tokens(self, data: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Contract stretches of the bytes, each alone. For all their bytes in a row: the token it begins, or -1."""
+        lengths = stops - firsts
+        origins, found, is_long = offsets(lengths), np.full(lengths.sum(), -1, np.int32), lengths > _LONG_WORD_BYTES
+        for statement, chosen in ((bpe_sql.CONTRACT_WORDS, ~is_long), (bpe_sql.CONTRACT_LONG_WORDS, is_long)):
+            for start, stop in _runs(lengths[chosen], _SYMBOLS_AT_ONCE):
+                stretches = np.flatnonzero(chosen)[start:stop].astype(np.int32)
+                counts = lengths[stretches]
+                word, place = np.repeat(stretches, counts), _places(counts)
+                token = self._of_byte[data[firsts[word] + place]]
                 following = np.roll(token, -1)
                 following[np.cumsum(counts) - 1] = -1
-                symbols = {"word": word.astype(np.int32), "place": place, "token": token, "following": following}
+                symbols = {"word": word, "place": place, "token": token, "following": following}
                 self._database.register("symbols", pa.table(symbols))
                 result = self._database.execute(statement).fetchnumpy()
-                found[result["word"] + result["place"]] = result["token"]
-        before = np.concatenate([[0], np.cumsum(found >= 0)])
-        return _lists(found[found >= 0], np.diff(before[starts]))
+                token = result["token"][np.argsort(origins[result["word"]] + result["place"])]
+                found[(origins[word] + place)[offsets(self._n_bytes[token])[:-1]]] = token
+        return found
 
 
 def _lengths(values: pa.Array) -> np.ndarray:
