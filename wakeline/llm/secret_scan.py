@@ -1,9 +1,10 @@
 """Finding secrets in text and code: by fixed patterns, and by how badly a string compresses.
 
 Patterns know only some formats. What all generated secrets share is that nothing around them predicts them. So each
-long string that follows a sensitive word is compressed with Zstandard, primed with common identifiers and with the
-text around it. No coding makes a random string much cheaper than log2 of its alphabet's size in bits per character,
-whatever its length; a name costs less, because its words are known or at least spelt like words.
+long string or quoted value that follows a sensitive word, and the body of each private key, is compressed with
+Zstandard, primed with common identifiers and with the text around it. No coding makes a random string much cheaper
+than log2 of its alphabet's size in bits per character, whatever its length; a name costs less, because its words are
+known or at least spelt like words.
 Each document is scanned on its own and in full, so nothing is shuffled.
 """
 
@@ -50,14 +51,27 @@ _ASSIGN = re.compile(
 _ASSIGNED_LENGTH = 12
 _RUNS = {"access": re.compile(r"AKIA[A-Z0-9]{14,}"), "hex": re.compile(r"[0-9a-f]{16,}")}
 _LONG_STRING = re.compile(r"[A-Za-z0-9+/_.~-]{16,}={0,2}")
-# What must stand right before a string to make it a candidate: a sensitive name and punctuation, or a URL's user.
+# Between quotes, a value may hold any signs. The body of a private key needs no other context.
+_QUOTED = re.compile(r""""((?:\\"|[!#-~]){16,})(?=")|'((?:\\'|[!-&(-~]){16,})(?=')""")
+_LINE_BREAK = r"(?:\s|\\[rn])"
+_KEY_BLOCK = re.compile(
+    rf"""-----BEGIN\x20[A-Z0-9\x20]{{0,24}}PRIVATE\x20KEY(?:\x20BLOCK)?-----{_LINE_BREAK}*+
+    (?:[\w-]+:\x20[^\n\\]*+{_LINE_BREAK}++)*+
+    ([\w+/=]{{16,}}+(?:{_LINE_BREAK}++(?:[\w+/=]{{16,}}+|[\w+/=]++(?={_LINE_BREAK}*+(?:-----END|=))))*+)""",
+    re.VERBOSE | re.ASCII,
+)
+# What must stand right before a string to make it a candidate: a sensitive name and punctuation, or a URL's user. The
+# value may follow on the next line if that punctuation leaves the statement open.
 _SENSITIVE = re.compile(
     r"""(?:(?:(?<![a-zA-Z])(?i:auth|basic|key|pass|pwd)|Auth|Key|(?i:apikey|authorization|bearer|credential|passphrase
-    |passwd|password|secret|signature|token))(?:s|[_A-Z0-9-][\w-]{0,24})?(?:\x20is)?[\x20\t"'`:=>()\[\],]{1,12}
+    |passwd|password|secret|signature|token))(?:s|[_A-Z0-9-][\w-]{0,24})?(?:\x20is)?
+    (?:[\x20\t"'`:=>()\[\],]{1,12}|[\x20\t"'`\]]{0,8}[:=(][\x20\t"'`=(\[|>\\-]{0,8}\r?\n[\x20\t]*(?:-\x20)?["'`]?)
     |://[^\s/:@]+:)\Z""",
     re.VERBOSE | re.ASCII,
 )
-_SENSITIVE_REACH = 64
+_SENSITIVE_REACH = 96
+# Signs that names, paths and addresses do not consist of.
+_ODD_SIGN = re.compile(r"[^\w+/.~=:-]")
 _UNBROKEN = re.compile(r"[A-Za-z0-9]{16,}")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _VARIABLE = re.compile(r"^[\x20\t]*([A-Za-z_]\w*)\x20*=\x20*[^\s=]", re.MULTILINE | re.ASCII)
@@ -80,7 +94,8 @@ class _Spelling:
         words = _WORD.findall(string)
         cases = sum(2 * (not word.islower()) for word in words)
         pairs = (pair for word in words for pair in pairwise(f" {word.lower()} "))
-        return cases - sum(math.log2(self._chance(*pair)) for pair in pairs) < _random_bits(string)
+        signs = 8 * len(_ODD_SIGN.findall(string))
+        return cases + signs - sum(math.log2(self._chance(*pair)) for pair in pairs) < _random_bits(string)
 
     def _chance(self, first: str, second: str) -> float:
         """After a rare letter, this leans on how common the second one is."""
@@ -128,12 +143,11 @@ class SecretScanner:
         for scalar in texts:
             text = scalar.as_py()
             spans = _pattern_spans(text)
-            covered = {(start, end) for _, start, end, _ in spans}
-            for match in _LONG_STRING.finditer(text):
-                start, end = match.start(), match.start() + len(match[0].rstrip("."))
-                if not {match.span(), (start, end)} & covered and _is_candidate(text, start, end):
-                    if (novelty := self._novelty(compressor, spelling, text, start, end)) is not None:
-                        spans.append(("novel", start, end, novelty))
+            known, reached = {(start, end) for _, start, end, _ in spans}, 0
+            # Of candidates that lie within each other, the widest that is novel is reported.
+            for start, end in sorted(_candidates(text, known), key=lambda span: (span[0], -span[1])):
+                if end > reached and (novelty := self._novelty(compressor, spelling, text, start, end)) is not None:
+                    spans.append(("novel", start, reached := end, novelty))
             yield text, sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
     def _novelty(
@@ -191,9 +205,13 @@ def _pattern_spans(text: str) -> list[tuple]:
     return [("assign", *span, None) for span in assigned] + runs
 
 
-def _is_candidate(text: str, start: int, end: int) -> bool:
-    """Whether a string is long enough to judge and stands in a sensitive place."""
-    return end - start >= 16 and bool(_SENSITIVE.search(text, max(0, start - _SENSITIVE_REACH), start))
+def _candidates(text: str, known: set[tuple[int, int]]) -> set[tuple[int, int]]:
+    """The spans that are long enough to judge, stand in a sensitive place, and are not ``known`` from a pattern."""
+    bare = (match for match in _LONG_STRING.finditer(text) if match.span() not in known)
+    spans = [(match.start(), match.start() + len(match[0].rstrip("."))) for match in bare]
+    spans += [match.span(match.lastindex) for match in _QUOTED.finditer(text)]
+    placed = {(a, b) for a, b in spans if b - a >= 16 and _SENSITIVE.search(text, max(0, a - _SENSITIVE_REACH), a)}
+    return (placed | {match.span(1) for match in _KEY_BLOCK.finditer(text)}) - known
 
 
 def _random_bits(string: str) -> float:
