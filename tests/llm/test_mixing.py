@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.support import documents, given, odd_rows, with_clashes
-from tests.support import assert_same_rows, data_folder, records
+from tests.support import assert_same_rows, data_folder, losing_a_task, records
 from wakeline.llm import jobs
 from wakeline.llm.mixing import WORD, Mix, by_name, in_turn
 
@@ -62,6 +62,19 @@ def test_the_sample_has_a_fixed_size_and_follows_importance(spark):
     assert Counter(1 + key % 3 for key in drawn[0]) == pytest.approx({1: 300, 2: 600, 3: 900}, rel=0.12)
 
 
+def test_the_lowest_quotients_of_odds_are_drawn_even_if_tasks_are_lost(spark, tmp_path):
+    docs = spark.range(600).selectExpr("id AS doc_id", "'a b c' AS text", "'web' AS source", "1 + id % 3 AS worth")
+
+    def quotient(row) -> float:
+        uniform, inclusion = ((row.draw % 2**64 >> 12) + 0.5) / 2**52, 150 * row.worth / 1200
+        return uniform / (1 - uniform) / (inclusion / (1 - inclusion))
+
+    ranked = sorted(docs.selectExpr("*", "xxhash64(doc_id, text, 0) AS draw").collect(), key=quotient)
+    mixed = Mix(in_turn(1), share=1.25, importance="worth").apply(losing_a_task(docs, tmp_path))
+    assert_same_rows(mixed.select("doc_id"), [(row.doc_id,) for row in ranked + ranked[:150]])
+    assert any(tmp_path.iterdir())
+
+
 def test_the_mixed_corpus_is_the_plan_carried_out_on_odd_rows(spark):
     docs = with_clashes(documents(spark, odd_rows() + [(n, "some words " * n, "tiny") for n in range(1, 9)]))
     mix = Mix(by_name({"books": 1, None: 1, "tiny": 0}, others=5))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import documents, given, odd_rows, with_clashes
-from tests.support import assert_same_rows, data_folder, records
+from tests.llm.support import CLASHING, documents, given, odd_rows, prose, with_clashes
+from tests.support import assert_same_rows, data_folder, records, table, tuples
 from wakeline.llm import jobs
 from wakeline.llm.secret_scan import find_secrets
 from wakeline.sources.scratch import stored
@@ -43,10 +44,31 @@ def test_every_decision_takes_effect(spark):
 
 
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
-def test_each_stage_takes_odd_rows_and_no_rows(spark, name):
-    stage, data = dict(corpus_pipeline.STAGES)[name], data_folder("sf0.001")
-    docs = with_clashes(documents(spark, [*odd_rows(), (1, "password=0123456789abcdef")]))
-    result = stage(spark, docs, data)
-    assert set() < set(ids(result)) <= set(ids(docs))
-    assert name == "tokenize" or result.dtypes == docs.dtypes
-    assert stage(spark, docs.limit(0), data).isEmpty()
+def test_each_stage_does_its_work_on_odd_rows_and_no_rows(spark, tmp_path, name):
+    chance, stage, secret = random.Random(0), dict(corpus_pipeline.STAGES)[name], "0123456789abcdef"
+    good = [(n, prose(chance, 40 + 30 * n), "web") for n in range(40)] + [(40, f"{prose(chance, 90)} {secret}", "web")]
+    junk = [(n, "BUY!! NOW!! " * n, "web") for n in range(50, 60)]
+    rows = good + junk + odd_rows()
+    labels = [(row[0], int(row not in junk)) for row in rows]
+    table(spark, "doc_id bigint, quality int", labels).write.parquet(f"{tmp_path}/labels.parquet")
+    docs = with_clashes(documents(spark, rows)).drop("n_chars")
+    result = stage(spark, docs, str(tmp_path))
+
+    if name == "tokenize":
+        digests = [(key, not text, hashlib.sha256((text or "").encode()).hexdigest()) for key, text, _ in rows]
+        assert_same_rows(result.selectExpr("doc_id", "n_tokens = 0", "decoded_sha256"), digests)
+    else:
+        kept = Counter(tuples(result.select("doc_id", "text", "source")))
+        assert result.dtypes == docs.dtypes and set(result.select(*CLASHING).collect()) == {("mine",) * len(CLASHING)}
+        if name == "quality":
+            assert all(kept[row] == (row in good) for row in good + junk) and kept[odd_rows()[5]] == 2
+        elif name == "near_duplicates":
+            # Texts without words are one group, and so are the junk texts.
+            assert kept == Counter({row for row in rows if row[0] not in (901, 902, *range(51, 60))})
+        elif name == "secrets":
+            assert kept == Counter((key, text and text.replace(secret, "<SECRET>"), *rest) for key, text, *rest in rows)
+        else:
+            # The null source is small and stops at three copies; "web" is brought to between two and three.
+            assert [kept[row] for row in odd_rows()[:3]] == [0, 0, 0] and kept[odd_rows()[4]] == 3
+            assert {kept[row] for row in good + junk} == {2, 3}
+    assert stage(spark, docs.limit(0), str(tmp_path)).isEmpty()

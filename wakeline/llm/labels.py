@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.columns import text_of
-from wakeline.sources.scratch import stored
+from wakeline.session import materialize
 
 
 def in_fold(key: str, folds: int, fold: int) -> Column:
@@ -15,13 +15,13 @@ def in_fold(key: str, folds: int, fold: int) -> Column:
 
 
 def agreed_labels(docs: DataFrame, labels: DataFrame, label: str, id_col: str = "doc_id") -> DataFrame:
-    """(id, label) with one row per labelled document of ``docs``, written to the shared folder.
+    """(id, label) with one row per labelled document of ``docs``, kept in the shared folder.
 
     Only 0 and 1 are labels. Repeated labels count once, and a document with both labels has none.
     """
     given = labels.where(F.col(label).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("y"))
     agreed = given.groupBy("id").agg(F.min("y").alias("label"), F.max("y").alias("most")).where("label = most")
-    return stored(agreed.join(docs.select(F.col(id_col).alias("id")).distinct(), "id").select("id", "label"))
+    return materialize(agreed.join(docs.select(F.col(id_col).alias("id")).distinct(), "id").select("id", "label"))
 
 
 def sample_ids(rows: DataFrame, most: int, seed: int = 0) -> DataFrame:

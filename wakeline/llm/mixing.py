@@ -22,7 +22,7 @@ from wakeline.functions.columns import once
 from wakeline.llm.columns import ROW, packed, text_of, unpacked
 from wakeline.operators.lookup import Lookup
 from wakeline.operators.slicing import number_in_order
-from wakeline.sources.scratch import stored
+from wakeline.sources.scratch import Scratch, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -59,10 +59,10 @@ class Mix:
     the excess is shared out again until none does. Within a class, a document's chance of a further copy is in
     proportion to the column ``importance``, or else to its size; one that is not a positive number gives the least.
 
-    A null text is empty, and documents without words are not taken. A null source is a source. Odds are drawn from
-    id and text, so a null or shared id is no obstacle. Repeated rows draw the same odds, and as many of them are
-    taken as the sample has room for. An empty table gives no rows. The same ``seed`` gives the same mix, however
-    the rows are ordered or partitioned.
+    A null text is empty, and documents without words are not taken. A very long text is counted and taken whole. A
+    null source is a source. Odds are drawn from id and text, so a null or shared id is no obstacle. Repeated rows draw
+    the same odds, and as many of them are taken as the sample has room for. An empty table gives no rows, and other
+    columns may have any name. The same ``seed`` gives the same mix, however the rows are ordered or partitioned.
     """
 
     weigh: Callable[[Column, Column], Column]
@@ -82,8 +82,9 @@ class Mix:
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: every row of ``docs`` with all its columns, as often as the plan takes it."""
-        measured = self._measured(docs)
-        drawn = _with_copies(measured, self._limits(stored(measured.drop(ROW))))
+        measured, scratch = self._measured(docs), Scratch()
+        drawn = _with_copies(measured, self._limits(scratch.keep(measured.drop(ROW))))
+        scratch.clear()
         return unpacked(drawn.select(ROW, F.explode(F.array_repeat(F.lit(0), F.col("copies")))))
 
     def _measured(self, docs: DataFrame) -> DataFrame:
@@ -113,8 +114,8 @@ class Mix:
         ``n_surplus`` counts the rows that have this quotient too, but for which the sample has no room.
         """
         # Sums of decimals do not depend on their order, as those of doubles do.
-        importance = F.col("importance").cast("decimal(28, 9)")
-        classes = stored(
+        importance, scratch = F.col("importance").cast("decimal(28, 9)"), Scratch()
+        classes = scratch.keep(
             measured.groupBy(*_CLASS).agg(
                 F.count("*").alias("n_docs"),
                 F.sum("size").alias("words"),
@@ -123,6 +124,7 @@ class Mix:
             )
         )
         samples = Lookup(_sample_sizes(classes, self._targets(classes)), _CLASS)
+        scratch.drop(classes)
         ranked = samples.join(measured).where("n_sampled > 0").select(*_CLASS, "n_sampled", _quotient().alias("limit"))
         numbered = number_in_order(ranked, "number", [F.col(name) for name in (*_CLASS, "limit")])
         lasts = numbered.groupBy(*_CLASS).agg((F.min("number") + F.min("n_sampled") - 1).alias("number"))
@@ -194,7 +196,9 @@ def _with_copies(measured: DataFrame, limits: Lookup) -> DataFrame:
 def _without_surplus(tied: DataFrame) -> DataFrame:
     """Number the rows that tie at their class's limit, and leave the first ``n_surplus`` out of the sample."""
     others = [F.xxhash64(F.to_json(ROW))] if ROW in tied.columns else []
-    numbered = number_in_order(stored(tied), "number", [*map(F.col, _CLASS), *others])
+    scratch = Scratch()
+    numbered = number_in_order(scratch.keep(tied), "number", [*map(F.col, _CLASS), *others])
+    scratch.clear()
     firsts = Lookup(numbered.groupBy(*_CLASS).agg(F.min("number").alias("first")), _CLASS)
     has_room = F.col("number") - F.col("first") >= F.col("n_surplus")
     return firsts.join(numbered).withColumn("sampled", has_room).drop("number", "first")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from wakeline.llm.columns import text_of
 from wakeline.llm.labels import sample_ids, texts_of
 from wakeline.llm.vectors import as_lists, as_matrix
+from wakeline.session import materialize
 from wakeline.sources.scratch import stored
 
 _LETTER, _CAPITAL, _DIGIT, _SPACE, _BREAK, _STOP, _SYMBOL = range(7)
@@ -56,7 +57,7 @@ class Ranker:
         one stands for it. Without any pair, all texts are equally strong.
         """
         pairs = preferences.select(F.struct("better", "worse").alias("id")).distinct()
-        pairs = stored(sample_ids(pairs.where(F.col("id.better") != F.col("id.worse")), max_pairs).select("id.*"))
+        pairs = materialize(sample_ids(pairs.where(F.col("id.better") != F.col("id.worse")), max_pairs).select("id.*"))
         wanted = pairs.select(F.explode(F.array("better", "worse")).alias("id")).distinct()
 
         @F.arrow_udf("array<double>")
@@ -130,7 +131,8 @@ class QualityFilter:
         Without a share, it is estimated from ``labels`` (id, label): they turn strengths into chances of being
         poor, and the share is the mean chance over all documents, so a cleaner corpus loses less. If the labels lack
         either class nothing is rejected. Documents of equal strength stay or go together, whichever is nearer to the
-        share. A null text is empty.
+        share. A null text is empty. Empty and very long texts are judged by their features like any other, so
+        whether a blank text passes depends on the labels.
         """
         strengths = stored(docs.select(F.col(id_col).alias("id"), ranker.strength(text_of(text_col)).alias("strength")))
         values, counts = _columns(strengths.groupBy("strength").count(), 2)
@@ -157,7 +159,7 @@ class QualityFilter:
         )
 
     def keep(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """The rows that pass, with all their columns. Texts are scored again, which spares shuffling them."""
+        """The rows that pass, with all their columns of any name. Scoring texts again spares shuffling them."""
         return docs.where(self.ranker.strength(text_of(text_col)) >= self.threshold)
 
 
