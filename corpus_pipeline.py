@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept. Its result is written to the shared folder and read back,
 so a lost executor costs only part of a stage. All stages but the last return the columns that they were given,
-whatever further ones there are. Every stage gives no rows for an empty table, and reads a null text as empty.
+whatever further ones there are. Every stage gives no rows for an empty table, reads a null text as empty, and works
+on the whole of a text however long it is.
 """
 
 from __future__ import annotations
@@ -27,8 +28,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a mask and count the characters anew. Every row stays, and a null text stays null."""
-    return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Replace secrets by a mask, and count ``n_chars`` anew if it is there. Every row stays; a null text stays null."""
+    masked = redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
