@@ -65,6 +65,14 @@ def test_a_batch_is_stored_once_and_read_by_day(spark, tmp_path):
     assert scan_metric(store.read().where(F.col("day") == second), "numFiles") == 2
 
 
+def test_a_batch_that_was_only_partly_renamed_is_not_taken_for_stored(spark, tmp_path):
+    store = BatchTable(spark, str(tmp_path), "id bigint")
+    store.append(spark.range(9), 0)
+    next(tmp_path.glob("batch=0/part-*")).unlink()
+    with pytest.raises(OSError, match="incomplete"):
+        store.append(spark.range(9), 0)
+
+
 @pytest.mark.parametrize("table_format", ["parquet", "orc", "json"])
 def test_a_table_by_ship_is_ordinary_after_a_failed_batch(spark, awkward, tmp_path, monkeypatch, table_format):
     def crash(*_):

@@ -105,8 +105,9 @@ class BatchTable:
     """An ordinary partitioned table that grows by numbered batches. Appending a number a second time does nothing.
 
     In a file format (parquet, orc, json), a batch is written aside and gets the name ``batch=<number>`` when it is
-    complete, so the format's usual reader sees every batch whole and once. That needs storage on which renaming a
-    folder is one step. On other storage use 'delta', whose connector keeps track of the numbers itself.
+    complete, so the format's usual reader sees every batch whole and once. An object store renames file by file; if
+    that is interrupted, appending the batch again fails rather than lose rows. There 'delta' is the better format,
+    whose connector keeps track of the numbers itself.
     """
 
     def __init__(
@@ -127,19 +128,22 @@ class BatchTable:
         """Add a batch, by default under the next free number. Returns its number."""
         if number is None:
             number = max((int(name.partition("=")[2]) for name in self.folder.find(f"{BATCH}=*")), default=-1) + 1
-        rows = self._arranged(_conform(rows, self.schema))
+        rows, name = self._arranged(_conform(rows, self.schema)), f"{BATCH}={number}"
         if self._format == "delta":
             writer = rows.withColumn(BATCH, F.lit(number)).write.options(txnAppId=BATCH, txnVersion=number)
             writer.save(self.folder.path, self._format, "append", [BATCH, *self._partition_by])
             # An empty batch uses up its number too.
-            self.folder.make(f"{BATCH}={number}")
+            self.folder.make(name)
         elif not self.has(number):
             staged = f"{_STAGING}/{uuid.uuid4().hex}"
             try:
                 _writer(rows, self._format).partitionBy(*self._partition_by).save(f"{self.folder.path}/{staged}")
-                self.folder.rename(staged, f"{BATCH}={number}")
+                self.folder.touch(self._size_marker(staged))
+                self.folder.rename(staged, name)
             finally:
                 self.folder.remove(staged)
+        elif not self.folder.has(self._size_marker(name)):
+            raise OSError(f"{self.folder.path}/{name} is incomplete. Remove it and run the job again.")
         return number
 
     def read(self, number: int | None = None) -> DataFrame:
@@ -163,6 +167,10 @@ class BatchTable:
         self.folder.make(_STAGING)
         return follow_table(self.spark, self.folder.path, self.schema, self._format)
 
+    def _size_marker(self, name: str) -> str:
+        size = Folder(self.spark, f"{self.folder.path}/{name}").size()
+        return f"{name}/_bytes-{size}"
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Adaptive execution packs small folders into one task and splits a large one over several."""
         return rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
