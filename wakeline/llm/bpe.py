@@ -112,7 +112,7 @@ class _Task:
         # No merge ever reaches across two bytes that stand side by side in no token.
         self._joinable = np.zeros((256, 256), bool)
         data, starts = _bytes(self._words)
-        inside = np.setdiff1d(np.arange(len(data)), starts)
+        inside = np.delete(np.arange(len(data)), starts[:-1])
         self._joinable[data[inside - 1], data[inside]] = True
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -151,14 +151,16 @@ class _Task:
         seam that does not hold, a stretch is contracted again, whose ends are the new seams.
         """
         data, starts = _bytes(words)
-        cuts = np.union1d(starts, np.flatnonzero(~self._joinable[data[:-1], data[1:]]) + 1)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1], is_cut[starts] = ~self._joinable[data[:-1], data[1:]], True
+        cuts = np.flatnonzero(is_cut)
         bounds = np.append(np.flatnonzero(_places(np.diff(cuts)) % _LONG_WORD_BYTES == 0), len(data))
         # Each token is written at the place of its first byte, which leaves them all in order.
         found, firsts, stops, reach = np.full(len(data), -1, np.int32), bounds[:-1], bounds[1:], _FIRST_REACH
         while len(firsts):
             found[ranges(firsts, stops)[1]] = self._tokens(data, firsts, stops)
             edges = np.append(np.flatnonzero(found >= 0), len(data))
-            seams = self._failing(data, edges, np.setdiff1d(np.append(firsts, stops), cuts))
+            seams = self._failing(data, edges, np.union1d(firsts[~is_cut[firsts]], stops[~is_cut[stops]]))
             part = np.searchsorted(cuts, seams)
             firsts = edges[np.searchsorted(edges, np.maximum(seams - reach, cuts[part - 1]), "right") - 1]
             stops = edges[np.searchsorted(edges, np.minimum(seams + reach, cuts[part]))]
@@ -215,4 +217,4 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
 
 def _bytes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all words in a row, and where each word starts, followed by their total length."""
-    return np.frombuffer(b"".join(words.to_pylist()), np.uint8), np.concatenate([[0], np.cumsum(_lengths(words))])
+    return np.frombuffer(b"".join(words.to_numpy(zero_copy_only=False)), np.uint8), offsets(_lengths(words))
