@@ -23,8 +23,9 @@ from wakeline.session import BATCH_BYTES
 from wakeline.sources import files, stores, topics
 from wakeline.sources.folder import Folder
 from wakeline.sources.tables import stream_table
+from wakeline.streaming.job import CheckpointMismatch
 from wakeline.streaming.live import PortEvents, StatusCounts, TrackingSessions
-from wakeline.streaming.stages import closest_approach_silver, poll_audit
+from wakeline.streaming.stages import Publisher, bronze_ingest, closest_approach_silver, poll_audit, silver_by_ship
 from wakeline.streaming.system import TrackingSystem
 
 SOURCES = {
@@ -148,6 +149,40 @@ def test_tasks_that_are_lost_and_repeated_change_nothing(spark, awkward, tmp_pat
     assert len(list(losses.iterdir())) >= 4
 
 
+@pytest.mark.parametrize("source", ["fleet_snapshots", "topic_messages", "bronze_log"])
+def test_a_checkpoint_that_is_not_the_tables_own_is_refused(spark, awkward, tmp_path, source):
+    stages = {
+        "fleet_snapshots": lambda path: Publisher(spark, topics.FolderTopic(path)),
+        "topic_messages": lambda path: bronze_ingest(spark, path),
+        "bronze_log": lambda path: silver_by_ship(spark, path, inputs.reloading_enricher(spark, awkward), buckets=1),
+    }
+
+    def catch_up(name: str, checkpoint: str) -> int:
+        job = stages[source](f"{tmp_path}/{name}")
+        return job.catch_up(stream_table(spark, landing.path, source), f"{tmp_path}/{checkpoint}").count()
+
+    landing = Landing(awkward, tmp_path, source)
+    landing.land_next()
+    catch_up("table", "own")
+    shutil.copytree(tmp_path / "own", tmp_path / "backup")
+    landing.land_next()
+    catch_up("table", "own")
+    landing.land_next()
+    for name, checkpoint in (("table", "new"), ("table", "backup"), ("other", "own")):
+        with pytest.raises(CheckpointMismatch):
+            catch_up(name, checkpoint)
+    assert catch_up("table", "own") == catch_up("other", "new")
+
+
+def test_no_stage_is_left_running_if_one_cannot_start(spark, awkward, tmp_path):
+    landing = Landing(awkward, tmp_path, "fleet_snapshots")
+    (tmp_path / "out" / "silver" / "batch=0").mkdir(parents=True)
+    system = TrackingSystem(spark, f"{tmp_path}/out", inputs.reloading_enricher(spark, awkward))
+    with pytest.raises(CheckpointMismatch, match="checkpoints/silver"):
+        system.start(stream_table(spark, landing.path, "fleet_snapshots"))
+    assert not spark.streams.active
+
+
 def test_a_clicked_ship_is_served_alone(spark, awkward, tmp_path):
     served = records(feed.serve_from_silver(spark, awkward, str(tmp_path)))
     imo = max(served, key=lambda row: row["seq"])["imo"]

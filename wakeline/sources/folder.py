@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +31,10 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(path.split("/")[-depth:]) for path in paths.split("\n"))
 
+    def last_number(self, prefix: str) -> int:
+        """The highest number that follows ``prefix`` in a path below the folder; -1 if there is none."""
+        return max((int(re.match(r"\d+", path[len(prefix) :])[0]) for path in self.find(f"{prefix}[0-9]*")), default=-1)
+
     def has(self, name: str) -> bool:
         return self._storage.exists(self._below(name))
 

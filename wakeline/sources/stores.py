@@ -124,10 +124,14 @@ class BatchTable:
     def has(self, number: int) -> bool:
         return self.folder.has(f"{BATCH}={number}")
 
+    def last_batch(self) -> int:
+        """The highest number that is stored; -1 before the first."""
+        return self.folder.last_number(f"{BATCH}=")
+
     def append(self, rows: DataFrame, number: int | None = None) -> int:
         """Add a batch, by default under the next free number. Returns its number."""
         if number is None:
-            number = max((int(name.partition("=")[2]) for name in self.folder.find(f"{BATCH}=*")), default=-1) + 1
+            number = self.last_batch() + 1
         rows, name = self._arranged(_conform(rows, self.schema)), f"{BATCH}={number}"
         if self._format == "delta":
             writer = rows.withColumn(BATCH, F.lit(number)).write.options(txnAppId=BATCH, txnVersion=number)

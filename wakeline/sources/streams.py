@@ -18,6 +18,11 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES.get(spark)).option("maxFileAge", "3650000d")
 
 
+def last_sink_batch(spark: SparkSession, path: str) -> int:
+    """The number of the last micro-batch that Spark's file sink completed at ``path``; -1 before the first."""
+    return Folder(spark, path).last_number("_spark_metadata/")
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: str | StructType, table_format: str = "parquet", nested: bool = False
 ) -> DataFrame:

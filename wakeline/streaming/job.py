@@ -9,7 +9,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wakeline.sources.folder import Folder
 from wakeline.sources.stores import BatchTable, follow_table, open_table
+from wakeline.sources.streams import last_sink_batch
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -25,6 +27,10 @@ def unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+class CheckpointMismatch(ValueError):
+    """A checkpoint and a table that have not come equally far."""
+
+
 class StreamJob(ABC):
     """A job that follows a stream and keeps a table up to date.
 
@@ -45,8 +51,13 @@ class StreamJob(ABC):
     def follow(self) -> DataFrame:
         """What the job has written, and then what it writes, as a stream."""
 
+    @abstractmethod
+    def last_batch(self) -> int | None:
+        """The number of the last micro-batch in the table: -1 before the first, None if the sink does not tell."""
+
     def start(self, source: DataFrame, checkpoint: str, every_seconds: float | None = None) -> StreamingQuery:
         """Take in new data at an interval, for ever; without one, work off what is there and stop."""
+        self._check(Folder(source.sparkSession, checkpoint))
         when = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
         with _unless_set(source.sparkSession, _STATE_SETTINGS):
             return self.writer(source).option("checkpointLocation", checkpoint).trigger(**when).start()
@@ -56,6 +67,20 @@ class StreamJob(ABC):
         self.start(source, checkpoint).awaitTermination()
         return self.read()
 
+    def _check(self, checkpoint: Folder) -> None:
+        """Refuse a checkpoint that is not the table's own, which would lose rows without any error.
+
+        A sink takes a number that it has seen for a replay, so it would discard the first batches of a new checkpoint.
+        A new table, in turn, would never get the rows that an old checkpoint has passed.
+        """
+        stored = self.last_batch()
+        finished, begun = checkpoint.last_number("commits/"), checkpoint.last_number("offsets/")
+        if stored is not None and not finished <= stored <= begun:
+            raise CheckpointMismatch(
+                f"The checkpoint {checkpoint.path} has finished {finished + 1} batch(es), but its table holds "
+                f"{stored + 1}. Use the checkpoint that the table was written with, or start both anew."
+            )
+
 
 class AppendJob(StreamJob):
     """Appends a transformation of a stream to a table through Spark's own sink, exactly once.
@@ -79,6 +104,9 @@ class AppendJob(StreamJob):
     def follow(self) -> DataFrame:
         return follow_table(self._spark, self._path, self._schema, self._format)
 
+    def last_batch(self) -> int | None:
+        return None if self._format == "delta" else last_sink_batch(self._spark, self._path)
+
 
 class BatchJob(StreamJob):
     """Appends each micro-batch to a table under its number, exactly once, for work that the file sink cannot take.
@@ -106,6 +134,9 @@ class BatchJob(StreamJob):
     def follow(self) -> DataFrame:
         return self.table.follow()
 
+    def last_batch(self) -> int:
+        return self.table.last_batch()
+
 
 class Chain:
     """Jobs of which each follows what the one before it writes. Each has a checkpoint of its own, by its name."""
@@ -121,8 +152,11 @@ class Chain:
         return self.last.follow()
 
     def start(self, source: DataFrame, checkpoint: str, every_seconds: float) -> list[StreamingQuery]:
-        """Leave all jobs running side by side."""
-        return list(self._started(source, checkpoint, every_seconds))
+        """Leave all jobs running side by side, or none if one cannot start."""
+        with all_or_none() as queries:
+            for query in self._started(source, checkpoint, every_seconds):
+                queries.append(query)
+        return queries
 
     def catch_up(self, source: DataFrame, checkpoint: str) -> DataFrame:
         """Let the jobs work off what is there, one after the other, and return the last table."""
@@ -138,6 +172,18 @@ class Chain:
             earlier = job
 
 
+@contextmanager
+def all_or_none() -> Iterator[list[StreamingQuery]]:
+    """A list for the queries that a block starts. They are stopped if the block fails."""
+    queries: list[StreamingQuery] = []
+    try:
+        yield queries
+    except BaseException:
+        for query in queries:
+            query.stop()
+        raise
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A query keeps the settings that it was started with, so the caller's session can be left as it was."""

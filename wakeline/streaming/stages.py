@@ -11,7 +11,8 @@ from wakeline.operators.enrichment import Enricher, ReloadingEnricher, closeness
 from wakeline.operators.reports import parse_reports, to_bronze
 from wakeline.operators.snapshots import poll_outcomes, to_messages
 from wakeline.sources.stores import SHIP_BUCKETS, BatchTable, ShipTable
-from wakeline.sources.topics import Topic
+from wakeline.sources.streams import last_sink_batch
+from wakeline.sources.topics import FolderTopic, Topic
 from wakeline.streaming.job import AppendJob, BatchJob, StreamJob
 from wakeline.streaming.views import RevisedView, new_bests
 
@@ -38,6 +39,9 @@ class Publisher(StreamJob):
     def follow(self) -> DataFrame:
         return self._topic.subscribe(self._spark)
 
+    def last_batch(self) -> int | None:
+        return last_sink_batch(self._spark, self._topic.path) if isinstance(self._topic, FolderTopic) else None
+
 
 def poll_audit(spark: SparkSession, path: str) -> AppendJob:
     """Records the polls that the publisher passes over: failed, empty or unreadable."""

@@ -12,7 +12,7 @@ from wakeline.operators.enrichment import Enricher, ReloadingEnricher
 from wakeline.operators.fleet import MAP_ORDER
 from wakeline.sources.stores import SHIP_BUCKETS, BatchTable, VersionedTable
 from wakeline.sources.topics import FolderTopic, Topic
-from wakeline.streaming.job import Chain
+from wakeline.streaming.job import Chain, all_or_none
 from wakeline.streaming.stages import POLL_SECONDS, Publisher, bronze_ingest, poll_audit, silver_by_ship
 from wakeline.streaming.views import FleetView
 
@@ -61,6 +61,8 @@ class TrackingSystem:
             audit.awaitTermination()
 
     def start(self, snapshots: DataFrame, every_seconds: float = POLL_SECONDS) -> list[StreamingQuery]:
-        """Leave all stages running side by side."""
-        audit = self.failed_polls.start(snapshots, f"{self._checkpoints}/failed_polls", every_seconds)
-        return [audit, *self._stages.start(snapshots, self._checkpoints, every_seconds)]
+        """Leave all stages running side by side, or none if one cannot start."""
+        with all_or_none() as queries:
+            queries.append(self.failed_polls.start(snapshots, f"{self._checkpoints}/failed_polls", every_seconds))
+            queries.extend(self._stages.start(snapshots, self._checkpoints, every_seconds))
+        return queries
