@@ -55,6 +55,15 @@ def test_the_thin_silver_table_is_written_in_the_chosen_format(spark, site):
     assert_same_rows(spark.read.orc(f"{site}/silver").select("imo", "latitude"), [(7, 1.1)])
 
 
+def test_a_new_checkpoint_for_an_old_table_is_refused_before_any_work(spark, site):
+    table(spark, BRONZE, [("7", "{}", at(0))]).write.parquet(f"{site}/bronze")
+    (site / "silver" / "batch=0").mkdir(parents=True)
+    tables = f"--bronze {site}/bronze --silver {site}/silver --checkpoint {site}/checkpoint"
+    with pytest.raises(SystemExit, match="start both anew"):
+        main(f"enrich {tables} --closest-only --location-codes {site}/codes.csv --ports {site}/ports.json".split())
+    assert not (site / "checkpoint").exists()
+
+
 def test_the_whole_system(spark, site, capsys):
     main(f"import-codes --source {site}/codes.csv --table {site}/codes".split())
     main(f"import-ports --source {site}/ports.json --table {site}/ports".split())

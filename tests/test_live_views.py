@@ -16,7 +16,7 @@ from tests.support import arrow_table, assert_same_rows, at, configured, run_sql
 from wakeline import schemas
 from wakeline.functions.columns import sorting_backwards
 from wakeline.operators.enrichment import Enricher, ReloadingEnricher, Rules
-from wakeline.plans import inputs, live_sql, upkeep
+from wakeline.plans import feed_sql, inputs, live_sql, upkeep
 from wakeline.sources.streams import stream_files
 from wakeline.streaming import live, stages
 
@@ -93,6 +93,35 @@ def test_a_batch_of_bronze_that_comes_in_parts_is_revised_only_by_a_closer_repor
     assert_same_rows(view.read().select("imo", "latitude"), [(1, 1.2), (2, 1.5), (3, 1.5), (3, 1.8)])
 
 
+def test_the_thin_table_uses_replaced_lists_from_the_next_batch(spark, tmp_path, run):
+    codes, ports = [], list(PORTS)
+    enricher = ReloadingEnricher(
+        lambda: table(spark, schemas.LOCATION_CODE, codes),
+        lambda: table(spark, schemas.PORT, ports),
+        Rules(on_globe=False),
+    )
+    jobs = stages.reloading_approach_silver(spark, f"{tmp_path}/silver", f"{tmp_path}/candidates", enricher)
+    running, bound = run(jobs, schemas.BRONZE), {"destinationFromAIS": "XA TWO"}
+    running.give([logged(imo, 0, latitude, **bound) for imo, latitude in ((1, 1.5), (2, 1.1), (3, 9.0))])
+    codes.append(("XA", "TWO", "Other"))
+    ports[:] = [("Beta", None, "X", 9.0, 2.0)]
+    running.give([logged(imo, 1, latitude, **bound) for imo, latitude in ((1, 9.2), (2, 9.2), (3, 9.2), (4, 1.0))])
+    expected = [(1, "Other", "Beta - X"), (2, None, "Alpha - X"), (3, "Other", "Beta - X")]
+    assert_same_rows(jobs.read().select("imo", "destination", "current_port"), expected)
+
+
+def test_lists_that_are_reloaded_unchanged_give_the_same_thin_table(spark, awkward, tmp_path, run):
+    enricher = ReloadingEnricher(
+        lambda: inputs.location_codes(spark, awkward), lambda: inputs.ports(spark, awkward), Rules(on_globe=False)
+    )
+    jobs = stages.reloading_approach_silver(spark, f"{tmp_path}/silver", f"{tmp_path}/candidates", enricher)
+    running, bronze = run(jobs, schemas.BRONZE), inputs.bronze(spark, awkward).toArrow()
+    turns = random.Random(0).choices(range(3), k=len(bronze))
+    for number in range(3):
+        running.give(bronze.filter([turn == number for turn in turns]))
+    assert_same_rows(jobs.read(), run_sql(awkward, feed_sql.CLOSEST_APPROACH_PER_BATCH))
+
+
 def test_a_key_that_sorts_texts_backwards(spark):
     texts = [None, *sorted(["", "\x00", "A", "AB", "A\x00", "B", "a", "é", "￿", "🙂"])]
     ordered = table(spark, "text string", zip(texts)).orderBy(sorting_backwards("text").desc())

@@ -23,6 +23,7 @@ from wakeline.sources.streams import stream_files
 from wakeline.sources.tables import DataFolder
 from wakeline.sources.topics import open_topic
 from wakeline.streaming import stages
+from wakeline.streaming.job import CheckpointMismatch, all_or_none
 from wakeline.streaming.system import TrackingSystem
 
 _FORMATS = ("parquet", "orc", "delta")
@@ -45,7 +46,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(message)s")
     logging.getLogger("wakeline").setLevel(logging.INFO)
-    options.action(build_session(f"wakeline {options.command}"), options)
+    try:
+        options.action(build_session(f"wakeline {options.command}"), options)
+    except CheckpointMismatch as error:
+        raise SystemExit(f"wakeline: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -145,7 +149,10 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
         "publish": stages.Publisher(spark, open_topic(options.topic)),
         "failed_polls": stages.poll_audit(spark, options.failed_polls),
     }
-    _wait([job.start(snapshots, f"{options.checkpoint}/{name}", options.every) for name, job in jobs.items()])
+    with all_or_none() as queries:
+        for name, job in jobs.items():
+            queries.append(job.start(snapshots, f"{options.checkpoint}/{name}", options.every))
+    _wait(queries)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -157,12 +164,17 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 def _enrich(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow the bronze table and append enriched positions to the silver table."""
     enricher = _enricher(spark, options, on_globe=not options.closest_only)
-    if options.closest_only:
-        job = stages.closest_approach_silver(spark, options.silver, enricher.current(), options.format)
-    else:
-        job = stages.silver_by_ship(spark, options.silver, enricher, options.format, options.ship_buckets)
     bronze = stream_files(spark, options.bronze, schemas.BRONZE, options.format)
-    _wait([job.start(bronze, options.checkpoint, options.every)])
+    if not options.closest_only:
+        job = stages.silver_by_ship(spark, options.silver, enricher, options.format, options.ship_buckets)
+        _wait([job.start(bronze, options.checkpoint, options.every)])
+        return
+    candidates = f"{options.checkpoint}/candidates"
+    jobs = stages.reloading_approach_silver(spark, options.silver, candidates, enricher, options.format)
+    if options.every is None:
+        jobs.catch_up(bronze, options.checkpoint)
+    else:
+        _wait(jobs.start(bronze, options.checkpoint, options.every))
 
 
 def _system(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -105,10 +105,12 @@ def closeness() -> list[Column]:
     ]
 
 
-def closest_approaches(approaches: DataFrame) -> DataFrame:
-    """Per ship, the one silver row that came closest to a port, with its ``distance_km``."""
-    best = approaches.groupBy("imo").agg(F.max(F.struct(*closeness(), "distance_km")).alias("best"))
-    return best.select("imo", "best.*").select(*SILVER_COLUMNS, "distance_km")
+def closest_approaches(
+    approaches: DataFrame, within: Sequence[str] = (), keep: Sequence[str] = ("distance_km",)
+) -> DataFrame:
+    """Per ship and value of the columns ``within``, the one silver row that came closest to a port, and ``keep``."""
+    best = approaches.groupBy(*within, "imo").agg(F.max(F.struct(*closeness(), *keep)).alias("best"))
+    return best.select(*within, "imo", "best.*").select(*within, *SILVER_COLUMNS, *keep)
 
 
 def approach_losses(reports: DataFrame, ports: DataFrame, box_degrees: float = BOX_DEGREES) -> DataFrame:

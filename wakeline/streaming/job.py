@@ -57,7 +57,7 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, checkpoint: str, every_seconds: float | None = None) -> StreamingQuery:
         """Take in new data at an interval, for ever; without one, work off what is there and stop."""
-        self._check(Folder(source.sparkSession, checkpoint))
+        self.check(Folder(source.sparkSession, checkpoint))
         when = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
         with _unless_set(source.sparkSession, _STATE_SETTINGS):
             return self.writer(source).option("checkpointLocation", checkpoint).trigger(**when).start()
@@ -67,8 +67,8 @@ class StreamJob(ABC):
         self.start(source, checkpoint).awaitTermination()
         return self.read()
 
-    def _check(self, checkpoint: Folder) -> None:
-        """Refuse a checkpoint that is not the table's own, which would lose rows without any error.
+    def check(self, checkpoint: Folder) -> None:
+        """Refuse a checkpoint that is behind the table or ahead of it, which would lose rows without any error.
 
         A sink takes a number that it has seen for a replay, so it would discard the first batches of a new checkpoint.
         A new table, in turn, would never get the rows that an old checkpoint has passed.
@@ -165,6 +165,8 @@ class Chain:
         return self.read()
 
     def _started(self, source: DataFrame, checkpoint: str, every_seconds: float | None) -> Iterator[StreamingQuery]:
+        for name, job in self.jobs.items():
+            job.check(Folder(source.sparkSession, f"{checkpoint}/{name}"))
         # A job's source exists only once the job before it has started.
         earlier = None
         for name, job in self.jobs.items():

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wakeline import schemas
-from wakeline.operators.enrichment import Enricher, ReloadingEnricher, closeness
+from wakeline.operators.enrichment import Enricher, ReloadingEnricher, closeness, closest_approaches
 from wakeline.operators.reports import parse_reports, to_bronze
 from wakeline.operators.snapshots import poll_outcomes, to_messages
 from wakeline.sources.stores import SHIP_BUCKETS, BatchTable, ShipTable
 from wakeline.sources.streams import last_sink_batch
 from wakeline.sources.topics import FolderTopic, Topic
-from wakeline.streaming.job import AppendJob, BatchJob, StreamJob
+from wakeline.streaming.job import AppendJob, BatchJob, Chain, StreamJob, Transform, unchanged
 from wakeline.streaming.views import RevisedView, new_bests
 
 # Feeds are polled at this interval, so there is no point in looking for new snapshots more often.
@@ -22,6 +22,9 @@ POLL_SECONDS = 300
 # Silver rows that keep the time at which their report reached bronze.
 _LOGGED = ["created_at"]
 _LOGGED_SILVER = f"created_at timestamp, {schemas.SILVER}"
+# Such rows with the port that they came close to, by which they can still be compared with later ones.
+_APPROACHED = ["distance_km", "city", "country"]
+_CANDIDATE = f"{_LOGGED_SILVER}, distance_km double, city string, country string"
 
 
 class Publisher(StreamJob):
@@ -88,9 +91,32 @@ def closest_approach_silver(
     the stream. As long as each arrives whole, the stored rows are the result. Should one arrive in parts, its closest
     report so far is in Spark's state, and only a still closer one is appended, as a revision.
     """
-    key = [*_LOGGED, "imo"]
+    return _closest_so_far(spark, path, table_format, lambda bronze: _approaches(bronze, enricher))
 
-    def closest(bronze: DataFrame) -> DataFrame:
-        return new_bests(enricher.approaches(parse_reports(bronze, keep=_LOGGED), keep=_LOGGED), key, closeness())
 
-    return RevisedView(BatchTable(spark, path, _LOGGED_SILVER, table_format), key, closest)
+def reloading_approach_silver(
+    spark: SparkSession, path: str, candidates_path: str, enricher: ReloadingEnricher, table_format: str = "parquet"
+) -> Chain:
+    """The same thin table, with each micro-batch enriched by the lists that are stored when it begins.
+
+    Lists that are joined ahead of Spark's state are fixed when the query starts. So a first job enriches each
+    micro-batch and writes its closest reports to ``candidates_path``, and the job with the state follows those. Parts
+    of one batch of bronze that met different lists compete by the distances that they got on arrival.
+    """
+
+    def candidates(bronze: DataFrame) -> DataFrame:
+        return closest_approaches(_approaches(bronze, enricher.current()), _LOGGED, _APPROACHED)
+
+    return Chain(
+        enrich=BatchJob(BatchTable(spark, candidates_path, _CANDIDATE), on_batch=candidates),
+        closest=_closest_so_far(spark, path, table_format, unchanged),
+    )
+
+
+def _approaches(bronze: DataFrame, enricher: Enricher) -> DataFrame:
+    return enricher.approaches(parse_reports(bronze, keep=_LOGGED), keep=_LOGGED)
+
+
+def _closest_so_far(spark: SparkSession, path: str, table_format: str, approaches: Transform) -> RevisedView:
+    key, table = [*_LOGGED, "imo"], BatchTable(spark, path, _LOGGED_SILVER, table_format)
+    return RevisedView(table, key, lambda source: new_bests(approaches(source), key, closeness()))
