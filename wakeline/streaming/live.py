@@ -49,28 +49,31 @@ class LatestPositions(FleetView):
         return new_bests(reports, ["imo"], ["event_time", "latitude", "longitude", "speed"])
 
 
-class DistinctMessages(AppendJob):
+class DistinctMessages(BatchJob):
     """Each message of a topic once per UTC date, which drops the unchanged reports that every poll sends again.
 
-    The state holds a date and a digest for each message that was let through.
+    The state holds a date and a digest for each message that was let through. One aggregation finds the digests that
+    are new and another gives each its message, so a flood of one message leaves every task as a single row.
     """
 
     SCHEMA = "broker_date date, msg_key string, msg_value string"
+    KEY = ["digest", "broker_date"]
+    CONTENT = ["msg_key", "msg_value"]
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, self.SCHEMA, self._unseen)
+        super().__init__(BatchTable(spark, path, self.SCHEMA), self._with_new_digests, self._unseen)
 
-    @staticmethod
-    def _unseen(messages: DataFrame) -> DataFrame:
-        content = ("msg_key", "msg_value")
+    def _with_new_digests(self, messages: DataFrame) -> DataFrame:
         # Hashing the parts one by one keeps null apart from empty, and the end of the key apart from the value.
-        parts = (F.coalesce(F.sha2(name, 256), F.lit("null")) for name in content)
-        digested = messages.select(
-            utc_date("broker_time").alias("broker_date"),
-            *(utf8_text(name).alias(name) for name in content),
-            F.unhex(F.sha2(F.concat_ws(" ", *parts), 256)).alias("digest"),
-        )
-        return digested.dropDuplicates(["broker_date", "digest"]).drop("digest")
+        parts = (F.coalesce(F.sha2(name, 256), F.lit("null")) for name in self.CONTENT)
+        digest = F.unhex(F.sha2(F.concat_ws(" ", *parts), 256))
+        digested = messages.select(digest.alias("digest"), utc_date("broker_time").alias("broker_date"), *self.CONTENT)
+        new = new_bests(digested, self.KEY, order=()).withColumn("is_new", F.lit(True))
+        return digested.unionByName(new, allowMissingColumns=True)
+
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        content = (utf8_text(F.first(name, ignorenulls=True)).alias(name) for name in self.CONTENT)
+        return rows.groupBy(*self.KEY).agg(F.bool_or("is_new").alias("is_new"), *content).where("is_new")
 
 
 class StatusCounts(Chain):
