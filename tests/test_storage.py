@@ -117,6 +117,17 @@ def test_one_ship_is_fetched_from_a_small_part_of_the_table(spark, tmp_path):
         assert_same_rows(clicked.select("speed"), rows.where("imo = 7").select(F.col("speed").cast("double")))
 
 
+def test_a_fetch_lists_only_the_folders_of_its_ship(spark, tmp_path):
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    store = ShipTable(spark, f"{tmp_path}/table", "imo bigint", buckets=8)
+    assert store.ship(7).isEmpty()
+    for imos in (range(100), [], [8], range(100)):
+        store.append(table(spark, "imo bigint", zip(imos)))
+    before = listed.getCount()
+    assert_same_rows(store.ship(7), [(7,), (7,)])
+    assert listed.getCount() - before == 2
+
+
 def test_a_writer_clears_away_only_its_own_old_versions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(Versions, "KEPT", 2)
     Versions(spark, str(tmp_path)).add(lambda path: Path(path).mkdir())

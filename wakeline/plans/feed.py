@@ -13,7 +13,7 @@ from wakeline.operators import fleet, reports, snapshots
 from wakeline.operators.enrichment import Rules, approach_losses
 from wakeline.plans import inputs
 from wakeline.session import output_folder
-from wakeline.sources.stores import SHIP_BUCKETS, ShipTable, open_table, publish
+from wakeline.sources.stores import SHIP_BUCKETS, ShipTable, publish
 from wakeline.sources.tables import stream_table
 from wakeline.sources.topics import FolderTopic
 from wakeline.streaming import stages
@@ -110,7 +110,8 @@ def serve_from_silver(
     out = output_folder(spark, out, "serve")
     job = stages.silver_by_ship(spark, f"{out}/silver", inputs.enricher(spark, data_dir), table_format)
     job.start(stream_table(spark, data_dir, "bronze_log", costly=True), f"{out}/checkpoints/silver").awaitTermination()
-    return fleet.markers_and_trails(open_table(spark, f"{out}/silver", schemas.SILVER, table_format), imo)
+    silver = ShipTable(spark, f"{out}/silver", schemas.SILVER, table_format)
+    return fleet.markers_and_trails(silver.read() if imo is None else silver.ship(imo), imo)
 
 
 def enrich_silver_stream(

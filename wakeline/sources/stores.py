@@ -202,8 +202,25 @@ class ShipTable(BatchTable):
         self._buckets = buckets
 
     def ship(self, imo: int) -> DataFrame:
-        """All rows of one ship that are stored now; none for an unknown one."""
-        return self.read().where(F.col("imo") == imo)
+        """All rows of one ship that are stored now; none for an unknown one. Other buckets are not even listed."""
+        if self._format == "delta":
+            rows = self.read()
+        elif folders := self._folders_of(imo):
+            rows = _load(self.spark, folders, self.schema, self._format)
+        else:
+            rows = _no_rows(self.spark, self.schema)
+        return rows.where(F.col("imo") == imo)
+
+    def _folders_of(self, imo: int) -> list[str]:
+        """The ship's bucket in each batch that has it."""
+        counts = {int(name.rpartition("=")[2]) for name in self.folder.find(f"{BATCH}=*/ship_buckets=*")}
+        layouts = F.explode(F.lit(sorted(counts)).cast("array<int>")).alias("ship_buckets")
+        buckets = self.spark.range(0, 1, 1, 1).select(F.lit(imo).alias("imo"), layouts)
+        return [
+            f"{self.folder.path}/{name}"
+            for count, bucket in buckets.select("ship_buckets", _ship_bucket()).collect()
+            for name in self.folder.find(f"{BATCH}=*/ship_buckets={count}/ship_bucket={bucket}")
+        ]
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         dealt = rows.withColumn("ship_buckets", F.lit(self._buckets)).withColumn("ship_bucket", _ship_bucket())
@@ -246,7 +263,7 @@ def _writer(rows: DataFrame, table_format: str) -> DataFrameWriter:
     return rows.write.format(table_format).options(**_FORMAT_OPTIONS.get(table_format, {}))
 
 
-def _load(spark: SparkSession, path: str, schema: StructType, table_format: str) -> DataFrame:
+def _load(spark: SparkSession, path: str | list[str], schema: StructType, table_format: str) -> DataFrame:
     """The columns of the schema, and those of the folder levels."""
     reader = spark.read.format(table_format).options(**_FORMAT_OPTIONS.get(table_format, {}))
     rows = (reader if table_format == "delta" else reader.schema(schema)).load(path)
