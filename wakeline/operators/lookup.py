@@ -21,11 +21,10 @@ class Lookup:
     other entries are joined as they are. A stream cannot be counted and is left to adaptive execution.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, table: DataFrame, keys: Sequence[str], may_broadcast: bool = True) -> None:
         self.table = materialize(table)
         self.keys = list(keys)
-        size = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-        self.is_broadcast = size <= BROADCAST_BYTES.get(table.sparkSession)
+        self.is_broadcast = may_broadcast and self._size() <= BROADCAST_BYTES.get(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "left", skewed: bool = True) -> DataFrame:
         """Join ``rows`` to the table on the key columns. ``how`` is 'left', 'inner', 'semi' or 'anti'.
@@ -47,3 +46,6 @@ class Lookup:
         salted = rows.withColumn("_salt", F.spark_partition_id() % copies)
         copied = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
         return salted.join(copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
+    def _size(self) -> int:
+        return self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

@@ -6,19 +6,25 @@ and tells the optimizer its real size, where estimates carried through a loop of
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame
 
 from wakeline.session import output_folder
 from wakeline.sources.folder import Folder
 
+# The computations that began in the innermost block of ``tidied``.
+_BEGUN: ContextVar[list[Scratch]] = ContextVar("begun")
+
 
 class Scratch:
     """The tables that one computation writes for itself."""
 
     def __init__(self) -> None:
         self._paths: dict[DataFrame, str] = {}
+        _BEGUN.get([]).append(self)
 
     def keep(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``rows`` once, write them, and read them back."""
@@ -42,6 +48,19 @@ class Scratch:
         self.drop(*(self._paths.keys() - set(but)))
 
 
+@contextmanager
+def tidied() -> Iterator[None]:
+    """On leaving, remove all tables of the computations that began in the block. Write their results within it."""
+    begun: list[Scratch] = []
+    outer = _BEGUN.set(begun)
+    try:
+        yield
+    finally:
+        _BEGUN.reset(outer)
+        for scratch in begun:
+            scratch.clear()
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """``rows``, computed once and written to the shared folder."""
     return Scratch().keep(rows)
