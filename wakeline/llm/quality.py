@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.columns import text_of
+from wakeline.llm.columns import ROW, packed, text_of, unpacked
 from wakeline.llm.labels import sample_ids, texts_of
 from wakeline.llm.vectors import as_lists, as_matrix
 from wakeline.session import materialize
@@ -125,6 +125,7 @@ class QualityFilter:
         labels: DataFrame | None = None,
         id_col: str = "doc_id",
         text_col: str = "text",
+        with_rows: bool = False,
     ) -> QualityFilter:
         """Cut at the exact quantile ``reject_share`` of the strengths of all documents.
 
@@ -132,9 +133,10 @@ class QualityFilter:
         poor, and the share is the mean chance over all documents, so a cleaner corpus loses less. If the labels lack
         either class nothing is rejected. Documents of equal strength stay or go together, whichever is nearer to the
         share. A null text is empty. Empty and very long texts are judged by their features like any other, so
-        whether a blank text passes depends on the labels.
+        whether a blank text passes depends on the labels. ``with_rows`` stores each whole row beside its strength.
         """
-        strengths = stored(docs.select(F.col(id_col).alias("id"), ranker.strength(text_of(text_col)).alias("strength")))
+        scored = packed(docs, id=F.col(id_col), strength=ranker.strength(text_of(text_col)))
+        strengths = stored(scored if with_rows else scored.drop(ROW))
         values, counts = _columns(strengths.groupBy("strength").count(), 2)
         if reject_share is None:
             if labels is None:
@@ -158,8 +160,14 @@ class QualityFilter:
             F.col("id").alias(id_col), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
         )
 
+    def passing(self) -> DataFrame:
+        """The fitted rows that pass, with all their columns of any name. No text is scored again or shuffled."""
+        if ROW not in self.strengths.columns:
+            raise ValueError("Only a filter that was fitted with_rows holds them.")
+        return unpacked(self.strengths.where(F.col("strength") >= self.threshold))
+
     def keep(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """The rows that pass, with all their columns of any name. Scoring texts again spares shuffling them."""
+        """The rows of any table that pass the same cut, with all their columns of any name."""
         return docs.where(self.ranker.strength(text_of(text_col)) >= self.threshold)
 
 
