@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from wakeline.llm import jobs
 from wakeline.llm.bpe import BytePairCodec
 from wakeline.llm.secret_scan import redact_secrets
-from wakeline.sources.scratch import Scratch
+from wakeline.sources.scratch import Scratch, tidied
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Equal texts stay or go together; without labels all stay."""
-    return jobs.quality_filter(spark, sf_dir, docs).keep(docs)
+    return jobs.quality_filter(spark, sf_dir, docs, with_rows=True).passing()
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +57,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder. A stage's table goes once the next is written."""
+    """Apply all stages to the documents of a data folder. Only the last stage's table is left in the end."""
     scratch, docs = Scratch(), jobs.read(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        given, docs = docs, scratch.keep(stage(spark, docs, sf_dir))
+        with tidied():
+            given, docs = docs, scratch.keep(stage(spark, docs, sf_dir))
         if number:
             scratch.drop(given)
     return docs
