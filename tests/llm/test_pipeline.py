@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import CLASHING, documents, given, odd_rows, prose, with_clashes
+from tests.llm.support import CLASHING, documents, given, odd_rows, prose, scratch_tables, tables_read_by, with_clashes
 from tests.support import assert_same_rows, data_folder, records, table, tuples
 from wakeline.llm import jobs
 from wakeline.llm.secret_scan import find_secrets
@@ -40,7 +40,18 @@ def test_every_decision_takes_effect(spark):
     assert ids(mixed) == +Counter({row.doc_id: row.copies for row in jobs.SOURCE_MIX.plan(masked).collect()})
     digests = [(doc["doc_id"], hashlib.sha256(doc["text"].encode()).hexdigest()) for doc in records(mixed)]
     assert_same_rows(tokens.select("doc_id", "decoded_sha256"), digests)
-    assert_same_rows(corpus_pipeline.run(spark, data), tokens)
+    before = scratch_tables(spark)
+    result = corpus_pipeline.run(spark, data)
+    assert_same_rows(result, tokens)
+    assert scratch_tables(spark) - before == tables_read_by(result)
+
+
+def test_the_quality_stage_does_not_score_texts_again(spark):
+    data = data_folder("sf0.001")
+    docs = jobs.read(spark, data, "documents")
+    good = corpus_pipeline.drop_poor_quality(spark, docs, data)
+    assert "EvalPython" not in good._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(good, jobs.quality_filter(spark, data, docs).keep(docs))
 
 
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
