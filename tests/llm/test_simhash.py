@@ -7,9 +7,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.support import components, documents, given, odd_rows, prose, with_clashes
-from tests.support import assert_same_rows, data_folder, table
+from tests.support import assert_same_rows, configured, data_folder, table
 from wakeline.llm import jobs, simhash
 from wakeline.llm.simhash import SimHash
 
@@ -69,5 +70,14 @@ def test_odd_rows_are_grouped_and_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id"), zip([None, 2, 4, 900, 903, 904, 905, 906, 906]))
 
 
+def test_the_copies_of_a_common_text_do_not_meet_in_one_task(spark, crowded):
+    text = F.when(F.col("id") % 3 == 0, "common").otherwise(F.col("id").cast("string"))
+    groups = SimHash().groups(spark.range(0, 3000, 1, 16).select(F.col("id").alias("doc_id"), text.alias("text")))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = groups.select("doc_id", "component_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in placed) == [(n, n if n % 3 else 0) for n in range(3000)]
+    assert len({row.task for row in placed if row.component_id == 0}) >= 4
+
+
 def test_no_documents(spark):
     assert SimHash().groups(documents(spark, [])).isEmpty() and SimHash().keep_one(documents(spark, [])).isEmpty()

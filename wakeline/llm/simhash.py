@@ -76,9 +76,10 @@ class SimHash:
         scratch = Scratch()
         marked = docs.select(F.col(self.id_col).alias("id"), self.fingerprint(text_of(self.text_col)).alias("node"))
         marked = scratch.keep(marked)
-        leaders = self._leaders(marked, F.col("id"), scratch)
-        scratch.clear(but=[marked, leaders])
-        return marked.join(leaders, "node").select(
+        # The copies of a common text are spread over several tasks, and no fingerprint passes through the driver.
+        leaders = Lookup(self._leaders(marked, F.col("id"), scratch), ["node"], may_broadcast=False)
+        scratch.clear(but=[marked])
+        return leaders.join(marked, "inner").select(
             F.col("id").alias(self.id_col), F.col("node").alias("fingerprint"), F.col("first").alias("component_id")
         )
 
@@ -88,7 +89,7 @@ class SimHash:
         # The hash of the text tells apart rows that share an id.
         identity = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text).alias("hash"))
         marked = scratch.keep(docs.select(identity.alias("identity"), self.fingerprint(text).alias("node")))
-        leaders = self._leaders(marked, F.col("identity"), scratch)
+        leaders = scratch.keep(self._leaders(marked, F.col("identity"), scratch))
         scratch.clear(but=[leaders])
         # Plain keys that are never null let the window and the join share the one shuffle of the texts.
         key = ["name", "hash"]
@@ -131,7 +132,7 @@ class SimHash:
 
     def _leaders(self, marked: DataFrame, name: Column, scratch: Scratch) -> DataFrame:
         nodes = scratch.keep(marked.groupBy("node").agg(F.min(name).alias("first")))
-        return scratch.keep(with_leaders(nodes, self.links(nodes.select("node")), scratch))
+        return with_leaders(nodes, self.links(nodes.select("node")), scratch)
 
 
 def _fingerprint(text: bytes, width: int) -> int:
