@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import components, with_clashes
 from tests.support import assert_same_rows, data_folder, table
 from wakeline.llm import jobs, jobs_sql
-from wakeline.llm.url_filter import address_of, declared_targets, judge_urls, rule_table
+from wakeline.llm.url_filter import UrlRules, address_of, declared_targets, judge_urls, rule_table
 
 PAGES = "page_id bigint, url string, html string"
 RULES = [("block", "bad.test/"), ("allow", "bad.test/ok/"), ("allow", "good.test/"), ("block", "test/spam")]
@@ -120,3 +120,24 @@ def test_no_pages_no_rules_and_another_default(spark):
     assert [row.verdict for row in judge_urls(pages, rule_table(spark, []), default="block").collect()] == ["block"]
     with pytest.raises(ValueError):
         judge_urls(pages, rule_table(spark, []), default="maybe")
+
+
+def test_a_host_with_very_many_rules_gives_the_longest_without_listing_them(spark, any_size):
+    chance, hosts = random.Random(0), ["org", "a.org", *["big.org", "x.big.org"] * 20]
+
+    def path(longest: int) -> str:
+        return "/" + "".join(chance.choices("abé", k=chance.randint(0, longest)))
+
+    rules = [(chance.choice(["allow", "block"]), chance.choice(hosts), path(5)) for _ in range(200)]
+    places = [(chance.choice([*hosts[:4], "y.x.big.org", "notbig.org", "net"]), path(7)) for _ in range(300)]
+    expected = [("", "", None, None)]
+    for host, whole in places:
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[1]}") and whole.startswith(rule[2])]
+        ranked = [(len(domain + start), verdict == "allow", domain + start) for verdict, domain, start in fitting]
+        _, allows, rule = max(ranked, default=(0, None, None))
+        expected.append((host, whole, rule, allows))
+    listed = table(spark, "verdict string, rule string", [(verdict, host + start) for verdict, host, start in rules])
+    index = UrlRules(listed, listed_per_host=20)
+    urls = table(spark, "url string", [(None,), *((f"https://{host}{whole}",) for host, whole in places)])
+    assert_same_rows(index.apply(urls).select("host", "path", "rule", "allows"), expected)
+    assert_same_rows(index._by_host.table.select("domain"), [("org",), ("a.org",)])

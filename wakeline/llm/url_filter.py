@@ -57,9 +57,12 @@ class UrlRules:
 
     A rule fits its host and all subdomains if the URL's path starts with the rule's. The longest rule wins; among
     equally long ones an allow wins, then the greatest text. Rows without a host or a known verdict are ignored.
+
+    Up to ``listed_per_host`` rules of a host are tried on each of its URLs. Where a host has more, the starts of a
+    URL's path are looked up among them instead. That bound changes only how the work is done.
     """
 
-    def __init__(self, rules: DataFrame) -> None:
+    def __init__(self, rules: DataFrame, listed_per_host: int = 256) -> None:
         as_url = F.concat(F.lit("://"), "rule")
         entry = F.struct(
             F.length("rule").alias("length"),
@@ -68,10 +71,16 @@ class UrlRules:
             path_of(as_url).alias("path"),
         )
         usable = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (host_of(as_url) != ""))
-        by_host = usable.groupBy(host_of(as_url).alias("domain")).agg(F.collect_set(entry).alias("entries"))
-        self._by_host = Lookup(by_host, ["domain"])
-        depths = self._by_host.table.select(F.size(F.split("domain", r"\."))).distinct()
-        self._depths = sorted(depth for (depth,) in depths.collect())
+        self._entries = listed = usable.select(host_of(as_url).alias("domain"), entry.alias("entry"))
+        hosts = listed.groupBy("domain").agg(
+            (F.count("*") > listed_per_host).alias("crowded"), F.collect_set(F.length("entry.path")).alias("lengths")
+        )
+        kinds = hosts.select(F.size(F.split("domain", r"\.")), "crowded").distinct().collect()
+        self._depths, self._crowded = sorted({depth for depth, _ in kinds}), None
+        if any(crowded for _, crowded in kinds):
+            self._crowded = Lookup(hosts.where("crowded").drop("crowded"), ["domain"])
+            listed = self._crowded.join(listed, "anti")
+        self._by_host = Lookup(listed.groupBy("domain").agg(F.collect_set("entry").alias("entries")), ["domain"])
 
     def apply(self, urls: DataFrame) -> DataFrame:
         """Add host, path, rule and allows to rows with a ``url``. The last two are null where no rule fits.
@@ -80,12 +89,24 @@ class UrlRules:
         """
         best = F.lit(None).cast(self._by_host.table.schema["entries"].dataType.elementType)
         rows = urls.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url")), "best": best})
+        if self._crowded:
+            rows = self._best_on_crowded_hosts(rows.select("host", "path")).join(rows.drop("best"))
         for depth in self._depths:
             rows = self._by_host.join(rows.withColumn("domain", F.substring_index("host", ".", -depth)))
             fitting = F.filter("entries", lambda entry: F.col("path").startswith(entry["path"]))
             rows = rows.withColumn("best", F.greatest("best", F.array_max(fitting))).drop("domain", "entries")
         return rows.withColumns({"rule": F.col("best.rule"), "allows": F.col("best.allows")}).drop("best")
 
+    def _best_on_crowded_hosts(self, places: DataFrame) -> Lookup:
+        """Per (host, path), the best rule of a crowded host. A path is cut at each length that such rules have."""
+        domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -depth) for depth in self._depths)))
+        below = self._crowded.join(places.withColumn("domain", F.explode(domains)), "inner")
+        starts = F.transform(F.filter("lengths", lambda n: n <= F.length("path")), lambda n: F.left("path", n))
+        by_start = self._entries.groupBy("domain", F.col("entry.path").alias("start")).agg(F.max("entry").alias("best"))
+        rules = Lookup(self._crowded.join(by_start, "semi"), ["domain", "start"])
+        fitting = rules.join(below.select("host", "path", "domain", F.explode(starts).alias("start")), "inner")
+        return Lookup(fitting.groupBy("host", "path").agg(F.max("best").alias("best")), ["host", "path"])
+
 
 def declared_targets(url: Column, html: Column) -> Column:
     """The absolute URLs that a page names as its canonical address or as the target of a refresh."""
