@@ -23,6 +23,7 @@ from wakeline.sources.streams import stream_files
 from wakeline.sources.tables import DataFolder
 from wakeline.sources.topics import open_topic
 from wakeline.streaming import stages
+from wakeline.streaming.expiry import MEMORY_HOURS
 from wakeline.streaming.job import CheckpointMismatch, all_or_none
 from wakeline.streaming.system import TrackingSystem
 
@@ -104,6 +105,9 @@ def _parser() -> argparse.ArgumentParser:
     enrich.add_argument(
         "--closest-only", action="store_true", help="keep per batch each ship's report closest to a port"
     )
+    enrich.add_argument(
+        "--memory-hours", type=float, default=MEMORY_HOURS, help="how long --closest-only keeps a batch in its state"
+    )
     system = command("system", _system, landing, lookups, storage, trigger, folder="for all tables and checkpoints")
     system.add_argument("--topic", help=f"{topic}; by default one in --folder")
     command("import-codes", _import_codes, source="the published .csv file", table="table to write")
@@ -170,7 +174,9 @@ def _enrich(spark: SparkSession, options: argparse.Namespace) -> None:
         _wait([job.start(bronze, options.checkpoint, options.every)])
         return
     candidates = f"{options.checkpoint}/candidates"
-    jobs = stages.reloading_approach_silver(spark, options.silver, candidates, enricher, options.format)
+    jobs = stages.reloading_approach_silver(
+        spark, options.silver, candidates, enricher, options.format, options.memory_hours
+    )
     if options.every is None:
         jobs.catch_up(bronze, options.checkpoint)
     else:

@@ -17,6 +17,7 @@ from wakeline.sources.stores import SHIP_BUCKETS, ShipTable, publish
 from wakeline.sources.tables import stream_table
 from wakeline.sources.topics import FolderTopic
 from wakeline.streaming import stages
+from wakeline.streaming.expiry import MEMORY_HOURS
 from wakeline.streaming.job import BatchJob
 from wakeline.streaming.system import TrackingSystem
 
@@ -115,15 +116,22 @@ def serve_from_silver(
 
 
 def enrich_silver_stream(
-    spark: SparkSession, data_dir: str, out: str | None = None, table_format: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    table_format: str = "parquet",
+    memory_hours: float = MEMORY_HOURS,
 ) -> DataFrame:
     """Stream bronze into a thin silver table: per batch and ship, only the report closest to a port.
 
     For users who only care about port approaches. A batch is the rows of bronze with one time of ingest. Reports
     with no port within one degree vanish, coordinates are not range-checked and the search stops at ±180.
+    ``memory_hours`` bounds the state and changes no result.
     """
     out, enricher = output_folder(spark, out, "closest"), inputs.enricher(spark, data_dir, Rules(on_globe=False))
-    job = stages.closest_approach_silver(spark, f"{out}/silver", enricher, table_format)
+    job = stages.closest_approach_silver(
+        spark, f"{out}/silver", enricher, table_format, lambda: inputs.bronze(spark, data_dir), memory_hours
+    )
     return job.catch_up(stream_table(spark, data_dir, "bronze_log", costly=True), f"{out}/checkpoints/silver")
 
 

@@ -12,6 +12,7 @@ from wakeline.plans import inputs
 from wakeline.session import output_folder
 from wakeline.sources.tables import stream_table
 from wakeline.streaming import live
+from wakeline.streaming.expiry import MEMORY_HOURS
 
 
 def stream_latest_positions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -22,22 +23,29 @@ def stream_latest_positions(spark: SparkSession, data_dir: str, out: str | None
     return _catch_up(live.LatestPositions, stream_table(spark, data_dir, "bronze_log", costly=True), out)
 
 
-def stream_dedupe_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_dedupe_messages(
+    spark: SparkSession, data_dir: str, out: str | None = None, memory_hours: float = MEMORY_HOURS
+) -> DataFrame:
     """The topic without the unchanged reports that every poll sends again.
 
     Messages are the same if key and value are equal byte for byte on the same UTC date. A ship that lies still
-    therefore keeps one message a day, as a sign of life.
+    therefore keeps one message a day, as a sign of life. ``memory_hours`` bounds the state and changes no result.
     """
-    return _catch_up(live.DistinctMessages, stream_table(spark, data_dir, "topic_messages"), out)
+    messages = stream_table(spark, data_dir, "topic_messages")
+    return _catch_up(live.DistinctMessages, messages, out, memory_hours=memory_hours)
 
 
-def stream_status_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_status_counts(
+    spark: SparkSession, data_dir: str, out: str | None = None, memory_hours: float = MEMORY_HOURS
+) -> DataFrame:
     """Reports and ships per status and hour; reports that were logged too late are set aside.
 
     Too late is more than two hours between a report's time and its ingest. That depends on the row alone, so a
-    backfill gives the same counts as the live run. Unknown statuses count as -1.
+    backfill gives the same counts as the live run. Unknown statuses count as -1. ``memory_hours`` bounds the state
+    and changes no result.
     """
-    return _catch_up(live.StatusCounts, stream_table(spark, data_dir, "bronze_log", costly=True), out)
+    bronze = stream_table(spark, data_dir, "bronze_log", costly=True)
+    return _catch_up(live.StatusCounts, bronze, out, memory_hours=memory_hours)
 
 
 def stream_port_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -20,6 +20,8 @@ _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # No result waits for a watermark, so expired state can go with the next rows instead of in an empty batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

@@ -28,10 +28,11 @@ from wakeline.operators.reports import parse_reports
 from wakeline.operators.spells import SESSION_PAUSE_HOURS, merge_sessions, session_fragments
 from wakeline.operators.timeline import timed
 from wakeline.sources.stores import BatchTable, VersionedTable
+from wakeline.streaming.expiry import MEMORY_HOURS, ExpiringView, Memory, cached
 from wakeline.streaming.job import AppendJob, BatchJob, Chain
 from wakeline.streaming.sessions import session_changes
 from wakeline.streaming.transitions import TransitionView
-from wakeline.streaming.views import CHANGE, FleetView, RevisedView, SignedView, new_bests
+from wakeline.streaming.views import CHANGE, IS_NEW, FleetView, RevisedView, SignedView, bests, new_bests
 
 
 class LatestPositions(FleetView):
@@ -52,46 +53,68 @@ class LatestPositions(FleetView):
 class DistinctMessages(BatchJob):
     """Each message of a topic once per UTC date, which drops the unchanged reports that every poll sends again.
 
-    The state holds a date and a digest for each message that was let through. One aggregation finds the digests that
-    are new and another gives each its message, so a flood of one message leaves every task as a single row.
+    The state holds a day and a digest for each message that was let through, until ``memory_hours`` after that day.
+    One aggregation finds the digests that are new and another gives each its message, so a flood of one message leaves
+    every task as a single row. A message of a forgotten day is compared with the stored ones of that day.
     """
 
     SCHEMA = "broker_date date, msg_key string, msg_value string"
-    KEY = ["digest", "broker_date"]
+    KEY = ["digest", "day"]
     CONTENT = ["msg_key", "msg_value"]
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(BatchTable(spark, path, self.SCHEMA), self._with_new_digests, self._unseen)
+    def __init__(self, spark: SparkSession, path: str, memory_hours: float = MEMORY_HOURS) -> None:
+        super().__init__(BatchTable(spark, path, f"{self.SCHEMA}, digest binary"), self._with_answers, self._unseen)
+        self._memory = Memory("day", memory_hours + DAY / HOUR)
+
+    def take_in(self, batch: DataFrame, number: int) -> None:
+        content = (utf8_text(F.first(name, ignorenulls=True)).alias(name) for name in self.CONTENT)
+        with cached(batch.groupBy(*self.KEY).agg(F.bool_or(IS_NEW).alias(IS_NEW), *content)) as messages:
+            super().take_in(messages, number)
+
+    def read(self) -> DataFrame:
+        return super().read().drop("digest")
 
-    def _with_new_digests(self, messages: DataFrame) -> DataFrame:
+    def follow(self) -> DataFrame:
+        return super().follow().drop("digest")
+
+    def _with_answers(self, messages: DataFrame) -> DataFrame:
         # Hashing the parts one by one keeps null apart from empty, and the end of the key apart from the value.
         parts = (F.coalesce(F.sha2(name, 256), F.lit("null")) for name in self.CONTENT)
         digest = F.unhex(F.sha2(F.concat_ws(" ", *parts), 256))
-        digested = messages.select(digest.alias("digest"), utc_date("broker_time").alias("broker_date"), *self.CONTENT)
-        new = new_bests(digested, self.KEY, order=()).withColumn("is_new", F.lit(True))
-        return digested.unionByName(new, allowMissingColumns=True)
+        digested = messages.select(digest.alias("digest"), floor_time("broker_time", DAY).alias("day"), *self.CONTENT)
+        return self._memory.ask(digested, lambda rows: bests(rows, self.KEY, order=()), ["digest", *self.CONTENT])
 
-    def _unseen(self, rows: DataFrame) -> DataFrame:
-        content = (utf8_text(F.first(name, ignorenulls=True)).alias(name) for name in self.CONTENT)
-        return rows.groupBy(*self.KEY).agg(F.bool_or("is_new").alias("is_new"), *content).where("is_new")
+    def _unseen(self, messages: DataFrame) -> DataFrame:
+        dated = messages.withColumn("broker_date", utc_date("day"))
+        new, forgotten = dated.where(IS_NEW), dated.where(F.col(IS_NEW).isNull())
+        span = self._memory.span(forgotten)
+        if span is None:
+            return new
+        stored = self.table.read().where(F.col("broker_date").between(*map(utc_date, span)))
+        return new.unionByName(forgotten.join(stored, ["digest", "broker_date"], "anti"))
 
 
 class StatusCounts(Chain):
     """Reports and ships per hour of report time and status, from the raw log.
 
-    A row is late if it was logged more than ``late_hours`` after its time. Late rows go to :attr:`late_rows`.
+    A row is late if it was logged more than ``late_hours`` after its time. Late rows go to :attr:`late_rows`. The state
+    holds the last ``memory_hours``; an older hour that still gets a row is counted again from its stored tallies.
     """
 
     SCHEMA = "window_start timestamp, status_code int, n_reports bigint, n_vessels bigint"
+    TALLY = "window_start timestamp, status_code int, imo int, n_reports bigint"
     UNKNOWN_STATUS = -1
     KEY = ["window_start", "status_code"]
 
-    def __init__(self, spark: SparkSession, path: str, late_hours: float = 2) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, late_hours: float = 2, memory_hours: float = MEMORY_HOURS
+    ) -> None:
         self.late_rows = BatchTable(spark, f"{path}/late", schemas.BRONZE)
-        tallies = "window_start timestamp, status_code int, imo int, n_reports bigint"
+        tallies = BatchTable(spark, f"{path}/tallies", self.TALLY)
+        changes = BatchTable(spark, f"{path}/changes", self.SCHEMA)
         super().__init__(
-            tallies=_Tallies(BatchTable(spark, f"{path}/tallies", tallies), self.late_rows, late_hours),
-            counts=RevisedView(BatchTable(spark, f"{path}/changes", self.SCHEMA), self.KEY, self._counts),
+            tallies=_Tallies(tallies, self.late_rows, late_hours),
+            counts=ExpiringView(changes, self.KEY, self._counts, tallies.read, Memory("window_start", memory_hours)),
         )
 
     def _counts(self, tallies: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,8 +15,9 @@ from wakeline.operators.snapshots import poll_outcomes, to_messages
 from wakeline.sources.stores import SHIP_BUCKETS, BatchTable, ShipTable
 from wakeline.sources.streams import last_sink_batch
 from wakeline.sources.topics import FolderTopic, Topic
+from wakeline.streaming.expiry import MEMORY_HOURS, ExpiringView, Memory
 from wakeline.streaming.job import AppendJob, BatchJob, Chain, StreamJob, Transform, unchanged
-from wakeline.streaming.views import RevisedView, new_bests
+from wakeline.streaming.views import IS_NEW, RevisedView, bests
 
 # Feeds are polled at this interval, so there is no point in looking for new snapshots more often.
 POLL_SECONDS = 300
@@ -83,19 +86,33 @@ def silver_by_ship(
 
 
 def closest_approach_silver(
-    spark: SparkSession, path: str, enricher: Enricher, table_format: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    enricher: Enricher,
+    table_format: str = "parquet",
+    bronze: Callable[[], DataFrame] | None = None,
+    memory_hours: float = MEMORY_HOURS,
 ) -> RevisedView:
     """A thinner silver table: per batch of bronze and ship, only the report that came closest to a port.
 
     A batch of bronze is the rows with one ``created_at``, so the result does not depend on how Spark happens to cut
     the stream. As long as each arrives whole, the stored rows are the result. Should one arrive in parts, its closest
     report so far is in Spark's state, and only a still closer one is appended, as a revision.
+
+    Given a way to open ``bronze`` as a table, the state holds only the last ``memory_hours`` of it. An older batch that
+    still gets a part is read again whole.
     """
-    return _closest_so_far(spark, path, table_format, lambda bronze: _approaches(bronze, enricher))
+    table = BatchTable(spark, path, _LOGGED_SILVER, table_format)
+    return _closest_so_far(table, lambda rows: _approaches(rows, enricher), bronze, memory_hours)
 
 
 def reloading_approach_silver(
-    spark: SparkSession, path: str, candidates_path: str, enricher: ReloadingEnricher, table_format: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    candidates_path: str,
+    enricher: ReloadingEnricher,
+    table_format: str = "parquet",
+    memory_hours: float = MEMORY_HOURS,
 ) -> Chain:
     """The same thin table, with each micro-batch enriched by the lists that are stored when it begins.
 
@@ -107,16 +124,23 @@ def reloading_approach_silver(
     def candidates(bronze: DataFrame) -> DataFrame:
         return closest_approaches(_approaches(bronze, enricher.current()), _LOGGED, _APPROACHED)
 
-    return Chain(
-        enrich=BatchJob(BatchTable(spark, candidates_path, _CANDIDATE), on_batch=candidates),
-        closest=_closest_so_far(spark, path, table_format, unchanged),
-    )
+    enrich = BatchJob(BatchTable(spark, candidates_path, _CANDIDATE), on_batch=candidates)
+    table = BatchTable(spark, path, _LOGGED_SILVER, table_format)
+    return Chain(enrich=enrich, closest=_closest_so_far(table, unchanged, enrich.read, memory_hours))
 
 
 def _approaches(bronze: DataFrame, enricher: Enricher) -> DataFrame:
     return enricher.approaches(parse_reports(bronze, keep=_LOGGED), keep=_LOGGED)
 
 
-def _closest_so_far(spark: SparkSession, path: str, table_format: str, approaches: Transform) -> RevisedView:
-    key, table = [*_LOGGED, "imo"], BatchTable(spark, path, _LOGGED_SILVER, table_format)
-    return RevisedView(table, key, lambda source: new_bests(approaches(source), key, closeness()))
+def _closest_so_far(
+    table: BatchTable, approaches: Transform, source: Callable[[], DataFrame] | None, memory_hours: float
+) -> RevisedView:
+    key = [*_LOGGED, "imo"]
+
+    def closest(rows: DataFrame) -> DataFrame:
+        return bests(approaches(rows), key, closeness())
+
+    if source is None:
+        return RevisedView(table, key, lambda rows: closest(rows).where(IS_NEW))
+    return ExpiringView(table, key, closest, source, Memory("created_at", memory_hours), changed=IS_NEW)

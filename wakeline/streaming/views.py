@@ -1,8 +1,8 @@
 """Keeping results up to date in Spark's checkpointed state, without ever dropping a late row.
 
-Reports can be days late and ships' clocks run ahead, so no watermark is safe and state does not expire. It lies in
-RocksDB, where a micro-batch costs only the keys that it touches. What a batch changes is appended to an ordinary
-table, which others can follow. It takes one of two forms:
+Reports can be days late and ships' clocks run ahead, so state expires only where :mod:`wakeline.streaming.expiry` makes
+that safe. It lies in RocksDB, where a micro-batch costs only the keys that it touches. What a batch changes is appended
+to an ordinary table, which others can follow. It takes one of two forms:
 
 - A row for a key *revises* the earlier ones; the row with the highest ``batch`` counts (:class:`RevisedView`).
 - A row has a ``change`` of 1 if it is raised and of -1 if it is withdrawn (:class:`SignedView`).
@@ -20,6 +20,7 @@ from wakeline.sources.stores import BATCH, BatchTable, VersionedTable
 from wakeline.streaming.job import BatchJob, Chain, Transform, unchanged
 
 CHANGE = "change"
+IS_NEW = "is_new"
 
 
 def batch_time() -> Column:
@@ -27,14 +28,19 @@ def batch_time() -> Column:
     return F.unix_micros(F.current_timestamp())
 
 
-def new_bests(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], least: bool = False) -> DataFrame:
+def bests(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], least: bool = False) -> DataFrame:
     """Per key, a stream's greatest (or least) row so far, comparing the columns of ``order`` in turn, nulls lowest.
 
-    A micro-batch gives only the keys whose best row it brought: a tie goes to the row that was there first.
+    It ``is_new`` if the running micro-batch brought it: a tie goes to the row that was there first.
     """
     best, since = (F.min, batch_time()) if least else (F.max, -batch_time())
     kept = rows.withColumn("_since", since).groupBy(*keys).agg(best(F.struct(*order, "_since")).alias("_best"))
-    return kept.select(*keys, "_best.*").where(F.col("_since") == since).drop("_since")
+    return kept.select(*keys, "_best.*").withColumn(IS_NEW, F.col("_since") == since).drop("_since")
+
+
+def new_bests(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], least: bool = False) -> DataFrame:
+    """Those of the :func:`bests` that the running micro-batch brought."""
+    return bests(rows, keys, order, least).where(IS_NEW).drop(IS_NEW)
 
 
 def netted(changes: DataFrame) -> DataFrame:
