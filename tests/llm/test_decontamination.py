@@ -79,6 +79,16 @@ def test_odd_documents_and_items_in_one_block_and_in_many(spark, any_size, block
     assert_hits(hits, by_brute_force(rows, items, 5))
 
 
+@pytest.mark.parametrize("width", [1, 2, 3, 10, 13])
+def test_a_lone_window_is_found_at_every_place_of_items_of_every_length(spark, width):
+    said = {length: [f"w{length}x{place}" for place in range(length)] for length in range(3 * width + 2)}
+    items = [(length, " ".join(its)) for length, its in said.items()]
+    quotes = [its[start : start + n] for its in said.values() for start in range(len(its)) for n in (width - 1, width)]
+    rows = list(enumerate(map(" ".join, quotes)))
+    index = CorpusIndex.build(documents(spark, rows), shard_bytes=1)
+    assert_hits(index.search(table(spark, BENCHMARK, items), width), by_brute_force(rows, items, width))
+
+
 def test_a_saved_index_serves_any_benchmark_and_empty_tables_hit_nothing(spark, tmp_path):
     text = prose(random.Random(2), 80)
     rows, items = [(1, text), (2, None), (3, "...")], [(1, text[40:200])]

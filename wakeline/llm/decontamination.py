@@ -34,6 +34,7 @@ _ALPHABET = ascii_lowercase + digits
 _IN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 # A shard's sequence ends in 0 and has a 1 after every document, so no phrase is found across two. Words follow.
 _DOCUMENT_END, _FIRST_WORD = 1, 2
+_BLOCKS_AT_ONCE = 8
 _INDEX = "n_words array<bigint>, vocabulary binary, counts binary, levels array<binary>, sampled binary, samples binary"
 
 
@@ -178,44 +179,76 @@ def _indexed(shard: pa.RecordBatch, sample_every: int) -> pa.RecordBatch:
     )
 
 
+class _Block:
+    """The windows of one block of a benchmark, prepared once for all the shards of a task.
+
+    Neighbouring windows overlap, so a few of them at a time share a stretch of half their length, their probe. A shard
+    that lacks a probe lacks all its windows, and most probes are lacking.
+    """
+
+    def __init__(self, items: pa.ListScalar, window_words: int) -> None:
+        items = items.values or pa.array([], items.type.value_type)
+        self.names = items.field("item").to_pylist()
+        self.words = Words.of(items.field("text"), _ALPHABET)
+        firsts = self.words.starts[:-1]
+        self.widths = np.clip(np.diff(self.words.starts), 1, window_words)
+        n_windows = np.diff(self.words.starts) - self.widths + 1
+
+        probe_words = (window_words + 1) // 2
+        stride = window_words - probe_words + 1
+        # A probe serves the window that starts with it and those since the probe before.
+        self._item, number = ranges(np.zeros_like(firsts), (n_windows > 0) * ((n_windows + stride - 2) // stride + 1))
+        first, place = firsts[self._item], number * stride
+        self._probes = first + place, np.minimum(self.widths[self._item], probe_words)
+        self._served = first + np.maximum(place - stride + 1, 0), first + np.minimum(place + 1, n_windows[self._item])
+
+    def occurring(self, index: FMIndex, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each window that a shard holds: the number of its item, and its range of rows in the index."""
+        symbol_of = pc.add(pc.index_in(self.words.vocabulary, vocabulary), _FIRST_WORD).fill_null(-1).to_numpy()
+        symbols = symbol_of[self.words.codes]
+        present = np.less(*index.search(symbols, *self._probes))
+        probe, start = ranges(*(bound[present] for bound in self._served))
+        item = self._item[present][probe]
+        low, high = index.search(symbols, start, self.widths[item])
+        return item[low < high], low[low < high], high[low < high]
+
+
 def _search(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator[pa.RecordBatch]:
+    prepared: dict[int, _Block] = {}
     for meeting in (row for batch in batches for row in batch.to_struct_array()):
-        n_words = meeting["n_words"].values.to_numpy()
-        spans, items = _hits(meeting, offsets(n_words + 1), window_words)
+        number, n_words = meeting["block"].as_py(), meeting["n_words"].values.to_numpy()
+        if number not in prepared:
+            # Blocks come round in turn, so it is the latest that will be needed last.
+            if len(prepared) == _BLOCKS_AT_ONCE:
+                prepared.popitem()
+            prepared[number] = _Block(meeting["items"], window_words)
+        spans, items = _hits(meeting, offsets(n_words + 1), prepared[number])
         shard, row = np.full(len(n_words), meeting["shard"].as_py(), np.int64), np.arange(len(n_words))
         found = pa.record_batch(
             [shard, row, meeting["ids"].values, n_words, spans, items], "shard row id n_words spans items".split()
         )
         # The first block answers for every document, and the others only for those that they hit.
-        yield found if meeting["block"].as_py() == 0 else found.filter(pc.greater(spans.value_lengths(), 0))
+        yield found if number == 0 else found.filter(pc.greater(spans.value_lengths(), 0))
 
 
-def _hits(meeting: pa.StructScalar, doc_starts: np.ndarray, window_words: int) -> tuple[pa.ListArray, pa.ListArray]:
+def _hits(meeting: pa.StructScalar, doc_starts: np.ndarray, block: _Block) -> tuple[pa.ListArray, pa.ListArray]:
     """For each document of a shard, the merged spans and the items that one block of the benchmark finds in it."""
     counts, samples = (np.frombuffer(meeting[name].as_py(), "<i4") for name in ("counts", "samples"))
     tree = WaveletTree([Bits(level) for level in meeting["levels"].as_py()], counts)
     index = FMIndex(tree, Bits(meeting["sampled"].as_py()), samples)
-    block = meeting["items"].values or pa.array([], meeting["items"].type.value_type)
-    words = Words.of(block.field("text"), _ALPHABET)
     vocabulary = pc.split_pattern(meeting["vocabulary"], " ").values.cast(pa.large_binary())
-    symbol_of = pc.add(pc.index_in(words.vocabulary, vocabulary), _FIRST_WORD).fill_null(-1).to_numpy()
+    item, low, high = block.occurring(index, vocabulary)
 
-    widths = np.clip(np.diff(words.starts), 1, window_words)
-    item, start = ranges(words.starts[:-1], words.starts[1:] - widths + 1)
-    low, high = index.search(symbol_of[words.codes], start, widths[item])
     # Windows that read alike have the same rows, so each such phrase is located once however many items hold it.
-    occurs = low < high
-    windows = np.stack([low, high, widths[item]])[:, occurs]
-    (low, high, width), phrase_of = np.unique(windows, axis=1, return_inverse=True)
+    (low, high, width), phrase_of = np.unique(np.stack([low, high, block.widths[item]]), axis=1, return_inverse=True)
     phrase, rows = ranges(low, high)
     place = index.locate(rows)
     order = np.argsort(place)
     place, phrase = place[order], phrase[order]
 
-    names = block.field("item").to_pylist()
     holders = [set() for _ in low]
-    for number, holder in zip(phrase_of.tolist(), item[occurs].tolist()):
-        holders[number].add(names[holder])
+    for number, holder in zip(phrase_of.tolist(), item.tolist()):
+        holders[number].add(block.names[holder])
     of_documents = np.split(phrase, np.searchsorted(place, doc_starts[1:-1]))
     items = [sorted(set().union(*(holders[number] for number in set(found.tolist())))) for found in of_documents]
     return _merged_spans(place, place + width[phrase], doc_starts), pa.array(items, pa.list_(pa.string()))
