@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, given, odd_rows, with_clashes
-from tests.support import assert_same_rows, data_folder
+from tests.support import assert_same_rows, data_folder, records
 from wakeline.llm import jobs
 from wakeline.llm.infilling import FillInMiddle
 from wakeline.llm.wavelets import WaveletMatrix
@@ -68,6 +68,18 @@ def test_odd_texts_are_rearranged_and_restored(spark, how):
     assert how.apply(documents(spark, [])).isEmpty()
 
 
+def test_rearranging_keeps_every_row_and_column(spark):
+    def expected(doc: dict) -> tuple:
+        text = doc["text"] and by_slicing(doc["doc_id"], doc["text"], how)[-1]
+        return tuple({**doc, "text": text}.values())
+
+    how, rows = FillInMiddle(), [*odd_rows(), (1, "a<S>b\nc"), (2, "one\ntwo\nthree")]
+    docs = with_clashes(documents(spark, rows)).withColumns({"form": F.lit("mine"), "output": F.lit("mine")})
+    result = how.rearrange(docs)
+    assert result.dtypes == docs.dtypes and how.rearrange(docs.limit(0)).isEmpty()
+    assert_same_rows(result, map(expected, records(docs)))
+
+
 @pytest.mark.parametrize("markers", [("a", "ab", "c"), ("<P|", "|S>", "<M>"), ("##", "<S>", "<M>"), ("", "b", "c")])
 def test_markers_that_can_overlap_are_refused(markers):
     with pytest.raises(ValueError, match="overlap"):

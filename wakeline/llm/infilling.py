@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.columns import text_of
+from wakeline.llm.columns import ROW, text_of, unpacked
 from wakeline.llm.texts import in_runs, joined_bytes
 from wakeline.llm.wavelets import WaveletMatrix
 
@@ -63,8 +63,34 @@ class FillInMiddle:
         are handled whole. Rows with one id get the same draws, a null id reading as empty. An empty table gives no
         rows, and other columns are not read.
         """
+        return self._outputs(docs, F.col(id_col), id_col, id_col, text_col)
+
+    def rearrange(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """All rows and columns of ``docs``, whatever their names, with each text replaced by its :meth:`apply` output.
+
+        A text that stays plain is left exactly as it is, null included. Nothing is shuffled.
+        """
+        rows = self._outputs(docs, F.struct("*"), ROW, id_col, text_col)
+        text = F.when(F.col("form") == PLAIN, F.col(ROW)[text_col]).otherwise(F.col("output"))
+        return unpacked(rows.withColumn(ROW, F.col(ROW).withField(f"`{text_col}`", text)))
+
+    def restored(self, output: Column, form: Column) -> Column:
+        """The text that an output was made from, found by its markers alone."""
+        prefix, suffix, middle = self.markers
+
+        def between(opening: str, closing: str) -> Column:
+            return F.substring_index(F.substring_index(output, closing, 1), opening, -1)
+
+        last = F.substring_index(output, middle, -1)
+        return (
+            F.when(form == PSM, F.concat(between(prefix, suffix), last, between(suffix, middle)))
+            .when(form == SPM, F.concat(between(prefix, middle), last, between(suffix, prefix)))
+            .otherwise(output)
+        )
+
+    def _outputs(self, docs: DataFrame, carried: Column, name: str, id_col: str, text_col: str) -> DataFrame:
         digest = F.sha2(F.concat(F.lit(f"{self.seed}:"), text_of(id_col)), 256)
-        given = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"), digest.alias("digest"))
+        given = docs.select(carried.alias("id"), text_of(text_col).alias("text"), digest.alias("digest"))
         draws = (F.conv(F.substring("digest", start, 8), 16, 10).cast("long") for start in (1, 9, 17, 25))
         text, (first, second, chosen, order) = F.col("text"), draws
         stays = reduce(or_, map(text.contains, self.markers), (text == "") | (chosen % 100 >= self.percent))
@@ -76,7 +102,7 @@ class FillInMiddle:
         prefix, suffix, middle = (F.concat(F.lit(marker), part) for marker, part in zip(self.markers, parts))
         psm, spm = F.concat(prefix, suffix, middle), F.concat(suffix, prefix, middle)
         return cut.select(
-            F.col("id").alias(id_col),
+            F.col("id").alias(name),
             "cuts.n",
             "form",
             F.when(form != PLAIN, n_prefix).alias("prefix_chars"),
@@ -84,20 +110,6 @@ class FillInMiddle:
             F.when(form == PSM, psm).when(form == SPM, spm).otherwise(text).alias("output"),
         )
 
-    def restored(self, output: Column, form: Column) -> Column:
-        """The text that an output was made from, found by its markers alone."""
-        prefix, suffix, middle = self.markers
-
-        def between(opening: str, closing: str) -> Column:
-            return F.substring_index(F.substring_index(output, closing, 1), opening, -1)
-
-        last = F.substring_index(output, middle, -1)
-        return (
-            F.when(form == PSM, F.concat(between(prefix, suffix), last, between(suffix, middle)))
-            .when(form == SPM, F.concat(between(prefix, middle), last, between(suffix, prefix)))
-            .otherwise(output)
-        )
-
     def _cuts(self, text: Column, first: Column, second: Column) -> Column:
         unit_ends = _UNIT_ENDS[self.unit]
 
