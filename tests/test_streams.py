@@ -174,6 +174,23 @@ def test_a_checkpoint_that_is_not_the_tables_own_is_refused(spark, awkward, tmp_
     assert catch_up("table", "own") == catch_up("other", "new")
 
 
+def test_the_checkpoint_of_another_table_is_refused_although_it_came_equally_far(spark, awkward, tmp_path):
+    def catch_up(name: str, checkpoint: str) -> int:
+        messages = stream_table(spark, landing.path, "topic_messages")
+        return bronze_ingest(spark, f"{tmp_path}/{name}").catch_up(messages, f"{tmp_path}/{checkpoint}").count()
+
+    landing = Landing(awkward, tmp_path, "topic_messages")
+    landing.land_next()
+    catch_up("early", "of_early")
+    landing.land_next()
+    n_rows = catch_up("late", "of_late")
+    # Both have done one batch, but the second has passed rows that the first table lacks.
+    with pytest.raises(CheckpointMismatch, match="another checkpoint"):
+        catch_up("early", "of_late")
+    shutil.copytree(tmp_path / "of_early", tmp_path / "restored")
+    assert catch_up("early", "restored") == n_rows
+
+
 def test_no_stage_is_left_running_if_one_cannot_start(spark, awkward, tmp_path):
     landing = Landing(awkward, tmp_path, "fleet_snapshots")
     (tmp_path / "out" / "silver" / "batch=0").mkdir(parents=True)

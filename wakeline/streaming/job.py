@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from wakeline.sources.streams import last_sink_batch
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# A checkpoint and its table each hold an empty file whose name is this and the same random number.
+_PAIR = "_pair-"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # State lies on the executors' disks instead of their heaps, and a batch sends only its changes to the checkpoint.
 _STATE_SETTINGS = {
@@ -30,7 +33,7 @@ def unchanged(rows: DataFrame) -> DataFrame:
 
 
 class CheckpointMismatch(ValueError):
-    """A checkpoint and a table that have not come equally far."""
+    """A checkpoint and a table that do not belong together, or have not come equally far."""
 
 
 class StreamJob(ABC):
@@ -57,9 +60,15 @@ class StreamJob(ABC):
     def last_batch(self) -> int | None:
         """The number of the last micro-batch in the table: -1 before the first, None if the sink does not tell."""
 
+    @abstractmethod
+    def folder(self) -> Folder | None:
+        """Where the table lies; None for a sink whose storage is not the job's to touch."""
+
     def start(self, source: DataFrame, checkpoint: str, every_seconds: float | None = None) -> StreamingQuery:
         """Take in new data at an interval, for ever; without one, work off what is there and stop."""
-        self.check(Folder(source.sparkSession, checkpoint))
+        record = Folder(source.sparkSession, checkpoint)
+        self.check(record)
+        self._pair_with(record)
         when = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
         with _unless_set(source.sparkSession, _STATE_SETTINGS):
             return self.writer(source).option("checkpointLocation", checkpoint).trigger(**when).start()
@@ -73,15 +82,27 @@ class StreamJob(ABC):
         """Refuse a checkpoint that is behind the table or ahead of it, which would lose rows without any error.
 
         A sink takes a number that it has seen for a replay, so it would discard the first batches of a new checkpoint.
-        A new table, in turn, would never get the rows that an old checkpoint has passed.
+        A new table, in turn, would never get the rows that an old checkpoint has passed. The checkpoint of another
+        table is refused too, even if it happens to have come exactly as far.
         """
-        stored = self.last_batch()
+        stored, table = self.last_batch(), self.folder()
         finished, begun = checkpoint.last_number("commits/"), checkpoint.last_number("offsets/")
         if stored is not None and not finished <= stored <= begun:
             raise CheckpointMismatch(
                 f"The checkpoint {checkpoint.path} has finished {finished + 1} batch(es), but its table holds "
                 f"{stored + 1}. Use the checkpoint that the table was written with, or start both anew."
             )
+        marks = table.find(f"{_PAIR}*") if table and stored >= 0 else []
+        if marks and not any(map(checkpoint.has, marks)):
+            raise CheckpointMismatch(f"{table.path} was written with another checkpoint than {checkpoint.path}.")
+
+    def _pair_with(self, checkpoint: Folder) -> None:
+        """The checkpoint is marked first, so a stop between the two marks is mended by the next start."""
+        if table := self.folder():
+            mark = next(iter(checkpoint.find(f"{_PAIR}*")), f"{_PAIR}{uuid.uuid4().hex}")
+            for folder in (checkpoint, table):
+                if not folder.has(mark):
+                    folder.touch(mark)
 
 
 class AppendJob(StreamJob):
@@ -109,6 +130,9 @@ class AppendJob(StreamJob):
     def last_batch(self) -> int | None:
         return None if self._format == "delta" else last_sink_batch(self._spark, self._path)
 
+    def folder(self) -> Folder | None:
+        return None if self._format == "delta" else Folder(self._spark, self._path)
+
 
 class BatchJob(StreamJob):
     """Appends each micro-batch to a table under its number, exactly once, for work that the file sink cannot take.
@@ -139,6 +163,9 @@ class BatchJob(StreamJob):
     def last_batch(self) -> int:
         return self.table.last_batch()
 
+    def folder(self) -> Folder:
+        return self.table.folder
+
 
 class Chain:
     """Jobs of which each follows what the one before it writes. Each has a checkpoint of its own, by its name."""

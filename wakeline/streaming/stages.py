@@ -12,6 +12,7 @@ from wakeline import schemas
 from wakeline.operators.enrichment import Enricher, ReloadingEnricher, closeness, closest_approaches
 from wakeline.operators.reports import parse_reports, to_bronze
 from wakeline.operators.snapshots import poll_outcomes, to_messages
+from wakeline.sources.folder import Folder
 from wakeline.sources.stores import SHIP_BUCKETS, BatchTable, ShipTable
 from wakeline.sources.streams import last_sink_batch
 from wakeline.sources.topics import FolderTopic, Topic
@@ -48,6 +49,9 @@ class Publisher(StreamJob):
     def last_batch(self) -> int | None:
         return last_sink_batch(self._spark, self._topic.path) if isinstance(self._topic, FolderTopic) else None
 
+    def folder(self) -> Folder | None:
+        return Folder(self._spark, self._topic.path) if isinstance(self._topic, FolderTopic) else None
+
 
 def poll_audit(spark: SparkSession, path: str) -> AppendJob:
     """Records the polls that the publisher passes over: failed, empty or unreadable."""
