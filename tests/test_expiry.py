@@ -6,12 +6,18 @@ import random
 from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, at, run_sql, table
+from tests.support import assert_same_rows, at, configured, losing_a_task, run_sql, table
+from tests.test_jobs_match_sql import STATEMENTS
 from tests.test_live_views import PORTS, Running, logged
+from tests.test_streams import SOURCES, Landing
 from wakeline import schemas
 from wakeline.operators.enrichment import Enricher, Rules
 from wakeline.plans import feed_sql, inputs, live_sql
+from wakeline.plans.catalog import JOBS
+from wakeline.sources import stores
+from wakeline.sources.folder import Folder
 from wakeline.sources.tables import TABLES, read_table
 from wakeline.streaming import live, stages
 from wakeline.streaming.expiry import Memory
@@ -97,6 +103,32 @@ def test_without_any_memory_shuffled_rows_give_the_result_of_one_batch(spark, aw
     assert_same_rows(view.read(), run_sql(awkward, statement))
 
 
+@pytest.mark.parametrize("name", ["enrich_silver_stream", "stream_dedupe_messages", "stream_status_counts"])
+def test_restarts_lost_tasks_a_crash_and_a_longer_memory_revive_nothing(spark, awkward, tmp_path, monkeypatch, name):
+    def catch_up(memory_hours: float):
+        with configured(spark, {"spark.sql.shuffle.partitions": 2}):
+            return JOBS[name](spark, landing.path, f"{tmp_path}/out", memory_hours=memory_hours)
+
+    def crash_after_the_last_append(folder: Folder, *names: str) -> None:
+        rename(folder, *names)
+        if not folder.path.endswith(("/late", "/tallies")):
+            raise OSError("made-up failure of the storage")
+
+    landing, losses = Landing(awkward, tmp_path, SOURCES[name], shares=(1, 1, 1, 1)), tmp_path / "losses"
+    rename, conform = Folder.rename, stores._conform
+    for _ in range(2):
+        landing.land_next()
+        catch_up(0)
+    landing.land_next()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
+        patch.setattr(Folder, "rename", crash_after_the_last_append)
+        patch.setattr(stores, "_conform", lambda rows, schema: losing_a_task(conform(rows, schema), losses))
+        catch_up(0)
+    landing.land_next()
+    assert_same_rows(catch_up(10_000), run_sql(awkward, STATEMENTS[name]))
+    assert any(losses.iterdir())
+
+
 def test_a_negative_memory_is_refused():
     with pytest.raises(ValueError, match="memory"):
         Memory("created_at", -1)

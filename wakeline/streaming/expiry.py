@@ -55,7 +55,8 @@ class ExpiringView(RevisedView):
     """A view whose state expires. The keys of a forgotten time are worked out afresh from all rows of that time.
 
     ``source`` opens the table that the view follows, which must still have those rows. ``aggregate`` works on streams
-    and on tables, and ``changed`` tells which of its answers are worth appending. No key may return to an earlier value.
+    and on tables, and its column ``changed`` tells which answers are worth appending. No key may return to an earlier
+    value, as is so for counts and for the best row so far.
     """
 
     def __init__(

@@ -104,7 +104,7 @@ def closest_approach_silver(
     report so far is in Spark's state, and only a still closer one is appended, as a revision.
 
     Given a way to open ``bronze`` as a table, the state holds only the last ``memory_hours`` of it. An older batch that
-    still gets a part is read again whole.
+    still gets a part is read again whole. A checkpoint that was once run with ``bronze`` needs it from then on.
     """
     table = BatchTable(spark, path, _LOGGED_SILVER, table_format)
     return _closest_so_far(table, lambda rows: _approaches(rows, enricher), bronze, memory_hours)
