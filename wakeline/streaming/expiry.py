@@ -72,13 +72,15 @@ class ExpiringView(RevisedView):
         self._aggregate, self._source, self._memory, self._changed = aggregate, source, memory, changed
 
     def take_in(self, batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            super().take_in(batch, number)
+        # Most rows hold nothing but their clock, and the cache spends four bytes on every null.
+        answer = F.struct(F.col(self._changed).alias("_changed"), *self.table.schema.names)
+        with cached(batch.select(self._memory.clock, F.when(F.col(ANSWERED), answer).alias("answer"))) as packed:
+            super().take_in(packed, number)
 
     def _settled(self, batch: DataFrame) -> DataFrame:
         clock, columns = self._memory.clock, self.table.schema.names
-        remembered = batch.where(F.col(self._changed)).select(*columns)
-        forgotten = batch.groupBy(clock).agg(F.count(ANSWERED).alias("n_answers")).where("n_answers = 0")
+        remembered = batch.where("answer._changed").select("answer.*").select(*columns)
+        forgotten = batch.groupBy(clock).agg(F.count("answer").alias("n_answers")).where("n_answers = 0")
         span = self._memory.span(forgotten)
         if span is None:
             return remembered
