@@ -160,3 +160,10 @@ def test_without_confirmed_texts_everything_scores_the_prior(spark):
     for docs in (documents(spark, odd_rows()), documents(spark, [])):
         scores = [row.score for row in ToxicityModel.fit(docs, nothing, prior=0.1).classify(docs).collect()]
         assert scores == pytest.approx([0.1] * docs.count())
+
+
+def test_a_toxicity_model_scores_in_tasks_by_its_features_and_weights_alone(spark):
+    model = ToxicityModel(["grumblewort$"], np.array([3.0, -2.0]))
+    scored = model.classify(documents(spark, [(1, "You Grumblewort!"), (2, "good morning"), (3, None)]))
+    expected = [(1, 0.731, 1), (2, 0.119, 0), (3, 0.119, 0)]
+    assert_same_rows(scored.selectExpr("doc_id", "round(score, 3)", "predicted"), expected)

@@ -91,10 +91,12 @@ class ToxicityModel:
 
     def score(self, text: Column) -> Column:
         """From 0 to 1, how likely a text that is not null is toxic."""
+        # Tasks get plain values. With ``self`` the training code would travel too, and that cannot be pickled.
+        features, weights = self.features, self.weights
 
         @F.arrow_udf("double")
         def scores(texts: pa.Array) -> pa.Array:
-            parts = [_Design.of(*_uses(part, self.features)).margins(self.weights) for _, part in _parts(texts)]
+            parts = [_Design.of(*_uses(part, features)).margins(weights) for _, part in _parts(texts)]
             return pa.array(_sigmoid(np.concatenate([[], *parts])))
 
         return scores(text.cast("binary"))
