@@ -84,3 +84,10 @@ def test_shares_are_exact_for_the_counts_of_a_very_large_corpus():
 
 def test_no_documents(spark):
     assert DivergenceAudit().report(table(spark, DOCUMENTS, [])).isEmpty()
+
+
+def test_the_settings_of_an_audit_reach_its_tasks(spark):
+    rows = [(1, "ebb ebb tide", "en", "web"), (2, "tide flood flood gale", "en", "books"), (3, "ebb", "en", "web")]
+    audit = DivergenceAudit(min_docs=1, top_terms=1, spill_cells=1, block_cells=2)
+    docs = table(spark, DOCUMENTS, [(*row, len(row[1])) for row in rows])
+    assert_same_rows(audit.report(docs), by_brute_force(rows, min_docs=1, top_terms=1))

@@ -85,8 +85,9 @@ class DivergenceAudit:
 
     def stripes(self, numbered: DataFrame) -> DataFrame:
         """One merged stripe for each language and term of the rows (lang, number of the source, text)."""
-        docs = numbered.select("lang", "number", "text")
-        spilled = docs.mapInArrow(lambda batches: _fold(batches, self.spill_cells), _STRIPES)
+        # Tasks get plain values. With ``self`` the code that plans the job would travel too, and cannot be pickled.
+        docs, spill_cells = numbered.select("lang", "number", "text"), self.spill_cells
+        spilled = docs.mapInArrow(lambda batches: _fold(batches, spill_cells), _STRIPES)
         return spilled.repartition("lang", "term").sortWithinPartitions("term", "lang").mapInArrow(_merge, _STRIPES)
 
     def _values(self, stripes: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
@@ -106,9 +107,8 @@ class DivergenceAudit:
         dealt = dealt.select("lang", "term", "sources", "counts", F.pmod(F.xxhash64("term"), "n_blocks").alias("block"))
         copied = totals.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         blocks = dealt.groupBy("lang", "block").cogroup(copied.groupBy("lang", "block"))
-        return blocks.applyInArrow(
-            lambda block, sources: _diverge(block, sources, self.top_terms, self.block_cells), _VALUES
-        )
+        top_terms, block_cells = self.top_terms, self.block_cells
+        return blocks.applyInArrow(lambda block, sources: _diverge(block, sources, top_terms, block_cells), _VALUES)
 
 
 def shares(counts: np.ndarray, total: np.ndarray | int) -> np.ndarray:
