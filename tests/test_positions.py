@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.support import assert_same_rows, at, data_folder, history, position, records, run_sql
+from wakeline.models import positions
 from wakeline.models.positions import PositionModel, cases
 from wakeline.operators.thinning import km_apart
 from wakeline.operators.timeline import Timeline
@@ -61,3 +63,57 @@ def test_a_ferry_is_expected_at_its_berth_beyond_the_antimeridian(spark, any_siz
     predicted = PositionModel.fit(cases(past), past.rows).predict(later)
     places = predicted.selectExpr("imo", "round(predicted_latitude, 2)", "round(predicted_longitude, 2)")
     assert_same_rows(places, [(2, 0.0, -179.7)] * 4 + [(3, 41.0, 0.0)])
+
+
+def waters(side: int, n_runs: int) -> tuple[pa.Table, pa.Table]:
+    """Runs through a square of four degrees at the equator, and resting places at random spots of it."""
+    chance = np.random.default_rng(side)
+
+    def spots(n: int) -> tuple[np.ndarray, np.ndarray]:
+        north, east = angles = np.radians(chance.uniform(-2, 2, (2, n)))
+        return np.degrees(angles), np.array([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+
+    def struct(values: np.ndarray, names: str = "x y z") -> pa.Array:
+        return pa.StructArray.from_arrays(list(values), names.split())
+
+    abeam = np.cross(start := spots(n_runs)[1], spots(n_runs)[1], axis=0)
+    abeam /= np.linalg.norm(abeam, axis=0)
+    runs = {"forward": struct(np.cross(abeam, start, axis=0)), "abeam": struct(abeam)}
+    runs |= {"run_km": chance.uniform(0, 300, n_runs), "event_time": chance.integers(0, 100, n_runs)}
+    degrees, vectors = spots(side**2)
+    # Some places coincide as vectors, so that only their coordinates decide between them.
+    vectors[:, 1::10] = vectors[:, ::10]
+    places = {"at": struct(degrees, "latitude longitude"), "vector": struct(vectors)}
+    return pa.table(runs), pa.table(places | {"since": chance.integers(0, 50, side**2)})
+
+
+def test_the_best_place_is_the_one_that_trying_every_place_finds():
+    runs, places = waters(side=30, n_runs=400)
+    expected, listed = [], places.to_pylist()
+    for run in runs.to_pylist():
+        possible = []
+        for place in listed:
+            along, across = (
+                6371 * sum(place["vector"][axis] * run[towards][axis] for axis in "xyz")
+                for towards in ("forward", "abeam")
+            )
+            leeways = abs(across) / (5 + 0.1 * abs(along))
+            if 0 <= along <= run["run_km"] and leeways < 2 and place["since"] < run["event_time"]:
+                possible.append((leeways, along, tuple(place["at"].values())))
+        expected.append(min(possible)[2] if possible else None)
+    found = [best and tuple(best["at"].values()) for best in positions._best_places(runs, places).to_pylist()]
+    assert found == expected and 0 < expected.count(None) < 100
+    assert positions._best_places(runs, places[:0]).null_count == len(runs)
+
+
+def test_a_run_looks_at_few_of_the_places_in_crowded_waters(monkeypatch):
+    products, km_towards = [], positions._km_towards
+
+    def counted(directions: np.ndarray, spots: np.ndarray) -> np.ndarray:
+        products.append(directions.shape[1] * spots.shape[1])
+        return km_towards(directions, spots)
+
+    monkeypatch.setattr(positions, "_km_towards", counted)
+    positions._best_places(*waters(side=80, n_runs=20_000))
+    # Two products place a spot, so trying every place would take 12,800 for each run.
+    assert sum(products) / 20_000 < 800

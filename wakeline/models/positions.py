@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from wakeline.functions.columns import once
 from wakeline.functions.geo import (
@@ -24,6 +27,7 @@ from wakeline.operators.grid import CELL, RadiusGrid
 from wakeline.operators.lookup import Lookup
 from wakeline.operators.slicing import SLICE
 from wakeline.operators.timeline import POINT, Timeline
+from wakeline.session import MIN_SLICE_ROWS
 
 MOVING_KNOTS, RESTING_KNOTS = 3, 1
 # A prediction that is farther off than this is simply wrong, and no worse for being farther still.
@@ -38,7 +42,13 @@ _PLACE_DEGREES = 0.05
 _GRID = RadiusGrid(radius_km=200, cell_km=100)
 # Ships stray from their course by about this many km, and this share of the way. A place twice as far off is none.
 _LEEWAY_KM, _LEEWAY_SHARE, _MOST_LEEWAYS = 5, 0.1, 2
+# A patch of places is not halved again if it has this few of them, or makes this few pairs with the runs it may suit.
+_FEW_PLACES, _FEW_PAIRS = 8, 4096
+# Widens every patch by a millimetre, so that rounding never costs a place.
+_SLACK_KM = 1e-6
 
+_BEST = "struct<leeways: double, km: double, at: struct<latitude: double, longitude: double>>"
+_BLOCK = [*CELL, "_block"]
 _SITUATION = ["eta_fit", "course_fit"]
 _AXES = ("x", "y", "z")
 
@@ -84,7 +94,8 @@ class PositionModel:
         def error(guess: str) -> Column:
             return F.least(km_between(guess, "actual"), F.lit(HOPELESS_KM)).cast("decimal(9, 3)")
 
-        guessed = _with_guesses(runs, places, progress).where(F.col("place").isNotNull())
+        guessed = _with_guesses(runs.drop("imo", "eta", "target_time"), places, progress)
+        guessed = guessed.where(F.col("place").isNotNull())
         gains = guessed.groupBy(*_SITUATION).agg(F.sum(error("on_course") - error("place")).alias("gain_km"))
         return cls(places, progress.table, gains.where("gain_km > 0"))
 
@@ -131,44 +142,15 @@ def _with_run(seen: DataFrame) -> DataFrame:
     )
 
 
-def _with_guesses(runs: DataFrame, places: DataFrame, progress: Lookup) -> DataFrame:
-    """Add the guesses ``on_course`` and ``place``, the latter possibly null, and how well that place fits."""
-
-    def ahead(along: Column, across: Column | float = 0) -> Column:
-        return point_at(_start(), F.radians("course"), along, F.lit(across))
-
-    def vector(point: Column) -> Column:
-        axes = zip(_AXES, unit_vector(point["latitude"], point["longitude"]))
-        return F.struct(*(value.alias(axis) for axis, value in axes))
-
-    listed = places.select(_start().alias("at"), "since", vector(_start()).alias("vector"))
-    covered = _GRID.cover(listed, F.col("at.latitude"), F.col("at.longitude"))
-    by_cell = Lookup(covered.groupBy(*CELL).agg(F.collect_list(F.struct(*listed.columns)).alias("places")), CELL)
+def _ahead(along: Column, across: Column | float = 0) -> Column:
+    return point_at(_start(), F.radians("course"), along, F.lit(across))
 
-    # Products with the points a quarter of the globe ahead and abeam place a spot without further trigonometry.
-    quarter, run_km = F.radians(F.lit(90)) * EARTH_RADIUS_KM, F.col("run_km")
-    rows = progress.join(runs)
-    for name, value in {
-        "on_course": ahead(run_km * F.coalesce("share", F.lit(1))),
-        "middle": ahead(run_km / 2),
-        "forward": vector(ahead(quarter)),
-        "abeam": vector(ahead(F.lit(0), quarter)),
-    }.items():
-        rows = rows.withColumn(name, once(value))
-    rows = by_cell.join(_GRID.locate(rows, F.col("middle.latitude"), F.col("middle.longitude")))
-
-    def judged(place: Column) -> Column:
-        along, across = (
-            EARTH_RADIUS_KM * sum(place["vector"][axis] * F.col(towards)[axis] for axis in _AXES)
-            for towards in ("forward", "abeam")
-        )
-        leeways = F.abs(across) / (_LEEWAY_KM + _LEEWAY_SHARE * F.abs(along))
-        # While learning, a place must not count that only this very arrival will reveal.
-        possible = along.between(0, run_km) & (leeways < _MOST_LEEWAYS) & (place["since"] < F.col("event_time"))
-        return F.when(possible, F.struct(leeways.alias("leeways"), along.alias("km"), place["at"].alias("at")))
 
+def _with_guesses(runs: DataFrame, places: DataFrame, progress: Lookup) -> DataFrame:
+    """Add the guesses ``on_course`` and ``place``, the latter possibly null, and how well that place fits."""
+    rows = progress.join(_with_best_place(runs, places))
     hours_off = F.abs(F.col("eta_hours") - F.col("best.km") / (F.col("speed") * KMH_PER_KNOT))
-    return rows.withColumn("best", once(F.array_min(F.transform("places", judged)))).withColumns(
+    return rows.withColumn("on_course", once(_ahead(F.col("run_km") * F.coalesce("share", F.lit(1))))).withColumns(
         {
             "place": F.col("best.at"),
             "course_fit": F.floor(2 * F.col("best.leeways")),
@@ -177,3 +159,94 @@ def _with_guesses(runs: DataFrame, places: DataFrame, progress: Lookup) -> DataF
             ),
         }
     )
+
+
+def _with_best_place(runs: DataFrame, places: DataFrame) -> DataFrame:
+    """Add the ``best`` place of each run, or null. A cell's runs meet the places around it in blocks of bounded size.
+
+    More history reveals more places, so they are sent once to each block rather than joined to every run.
+    """
+
+    def vector(point: Column) -> Column:
+        axes = zip(_AXES, unit_vector(point["latitude"], point["longitude"]))
+        return F.struct(*(value.alias(axis) for axis, value in axes))
+
+    rows = runs.withColumn("middle", once(_ahead(F.col("run_km") / 2)))
+    # A run without a middle suits no place, so any cell will do for it.
+    rows = _GRID.locate(rows, F.col("middle.latitude"), F.col("middle.longitude")).drop("middle").fillna(0, CELL)
+    n_blocks = F.ceil(F.count("*") / MIN_SLICE_ROWS.get(runs.sparkSession))
+    blocks = Lookup(rows.groupBy(*CELL).agg(n_blocks.alias("_blocks")), CELL)
+
+    # Products with the points a quarter of the globe ahead and abeam place a spot without further trigonometry.
+    quarter = F.radians(F.lit(90)) * EARTH_RADIUS_KM
+    dealt = blocks.join(rows).withColumn("_block", F.pmod(F.xxhash64(*POINT), "_blocks")).drop("_blocks")
+    for name, point in {"forward": _ahead(quarter), "abeam": _ahead(F.lit(0), quarter)}.items():
+        dealt = dealt.withColumn(name, once(point)).withColumn(name, vector(F.col(name)))
+
+    listed = places.dropna().select(_start().alias("at"), "since", vector(_start()).alias("vector"))
+    covered = blocks.join(_GRID.cover(listed, F.col("at.latitude"), F.col("at.longitude")), "inner", skewed=False)
+    copied = covered.withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).drop("_blocks")
+
+    schema = runs.withColumn("best", F.lit(None).cast(_BEST)).schema.toNullable()
+    layout = to_arrow_schema(schema)
+
+    def choose(block: pa.Table, around: pa.Table) -> pa.Table:
+        return block.append_column("best", _best_places(block, around)).select(layout.names).cast(layout)
+
+    return dealt.groupBy(*_BLOCK).cogroup(copied.groupBy(*_BLOCK)).applyInArrow(choose, schema)
+
+
+def _best_places(runs: pa.Table, places: pa.Table) -> pa.Array:
+    """For each run the place that is the fewest leeways off its course; of equals the nearest, then the least ``at``.
+
+    The places are halved into ever smaller patches. A run follows only those that may hold a place as good as the best
+    it has so far, so the result is exact although few places beside its course are looked at.
+    """
+
+    def vectors(column: pa.ChunkedArray) -> np.ndarray:
+        return np.array([axis.to_numpy() for axis in column.flatten()])
+
+    places = places.take(np.lexsort(vectors(places["at"])[::-1]))
+    spots, forward, abeam = vectors(places["vector"]), vectors(runs["forward"]), vectors(runs["abeam"])
+    since, seen_at = (time.cast(pa.int64()).fill_null(0).to_numpy() for time in (places["since"], runs["event_time"]))
+    run_km = runs["run_km"].to_numpy()
+    leeways, km, chosen = np.full(len(runs), float(_MOST_LEEWAYS)), np.zeros(len(runs)), np.full(len(runs), -1)
+
+    pending = [(np.arange(len(runs)), np.arange(len(places)))] if len(places) else []
+    while pending:
+        some, patch = pending.pop()
+        inside = spots[:, patch]
+        if len(patch) > _FEW_PLACES and len(some) * len(patch) > _FEW_PAIRS:
+            directions = forward[:, some], abeam[:, some]
+            for half in np.array_split(patch[np.argsort(inside[np.ptp(inside, axis=1).argmax()])], 2):
+                may_suit = _least_leeways(spots[:, half], *directions, run_km[some]) <= leeways[some]
+                pending.append((some[may_suit], np.sort(half)))
+        elif len(some):
+            along, across = (_km_towards(towards[:, some], inside) for towards in (forward, abeam))
+            off = np.abs(across) / (_LEEWAY_KM + _LEEWAY_SHARE * np.abs(along))
+            # While learning, a place must not count that only this very arrival will reveal.
+            known = since[patch, None] < seen_at[some]
+            off[~((along >= 0) & (along <= run_km[some]) & (off < _MOST_LEEWAYS) & known)] = np.inf
+            least = off.min(0)
+            along[off > least] = np.inf
+            nearest, place = along.min(0), patch[along.argmin(0)]
+            wins_tie = (nearest < km[some]) | (nearest == km[some]) & (place < chosen[some])
+            wins = (least < leeways[some]) | (least == leeways[some]) & wins_tie
+            leeways[some[wins]], km[some[wins]], chosen[some[wins]] = least[wins], nearest[wins], place[wins]
+
+    at = places["at"].take(pa.array(chosen, mask=chosen < 0)).combine_chunks()
+    return pa.StructArray.from_arrays([leeways, km, at], ["leeways", "km", "at"], mask=pa.array(chosen < 0))
+
+
+def _least_leeways(spots: np.ndarray, forward: np.ndarray, abeam: np.ndarray, run_km: np.ndarray) -> np.ndarray:
+    """Per run, no spot within its reach is fewer leeways off. This is judged by a ball that holds all the spots."""
+    centre = spots.mean(1, keepdims=True)
+    radius = EARTH_RADIUS_KM * np.linalg.norm(spots - centre, axis=0).max() + _SLACK_KM
+    along, across = _km_towards(forward, centre)[0], _km_towards(abeam, centre)[0]
+    least = (np.abs(across) - radius) / (_LEEWAY_KM + _LEEWAY_SHARE * (np.abs(along) + radius))
+    return np.where((along >= -radius) & (along <= run_km + radius), least, np.inf)
+
+
+def _km_towards(directions: np.ndarray, spots: np.ndarray) -> np.ndarray:
+    """A row for each spot and a column for each direction. A matrix product would round differently by its size."""
+    return EARTH_RADIUS_KM * sum(spot[:, None] * direction for spot, direction in zip(spots, directions))
