@@ -26,7 +26,7 @@ from wakeline.llm.columns import text_of
 
 # Spans that start at the same place are listed in this order.
 KINDS = ("assign", "access", "hex", "novel")
-SPANS = "array<struct<kind: string, start: bigint, end: bigint, novelty: double>>"
+SPANS = "array<struct<kind: string, start: bigint, end: bigint, novelty: double, match_start: bigint>>"
 
 # Words that names in program code and configuration are commonly made of.
 IDENTIFIERS = tuple(
@@ -120,6 +120,7 @@ class SecretScanner:
         @F.arrow_udf(SPANS)
         def find(texts: pa.Array) -> pa.Array:
             fields = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()}
+            fields["match_start"] = pa.int64()
             return pa.array([spans for _, spans in self._scan(texts)], pa.list_(pa.struct(fields)))
 
         return find(text)
@@ -143,11 +144,11 @@ class SecretScanner:
         for scalar in texts:
             text = scalar.as_py()
             spans = _pattern_spans(text)
-            known, reached = {(start, end) for _, start, end, _ in spans}, 0
+            known, reached = {(start, end) for _, start, end, *_ in spans}, 0
             # Of candidates that lie within each other, the widest that is novel is reported.
             for start, end in sorted(_candidates(text, known), key=lambda span: (span[0], -span[1])):
                 if end > reached and (novelty := self._novelty(compressor, spelling, text, start, end)) is not None:
-                    spans.append(("novel", start, reached := end, novelty))
+                    spans.append(("novel", start, reached := end, novelty, start))
             yield text, sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
     def _novelty(
@@ -186,6 +187,7 @@ def find_secrets(
 
     ``assign`` is a value of 12 or more characters assigned to a password, secret, token or API key, ``access`` an
     access key id, ``hex`` a run of 16 or more hexadecimal digits, and ``novel`` what only compression reveals.
+    ``start`` is where the secret begins and ``match_start`` where its match does: for ``assign``, at the name.
     Spans of different kinds may overlap. A null or empty text has none, ids are passed on as they are, repeated
     rows get the same spans, an empty table gives no rows, and other columns are not read.
     """
@@ -200,9 +202,9 @@ def redact_secrets(
 
 
 def _pattern_spans(text: str) -> list[tuple]:
-    assigned = [match.span(2) for match in _ASSIGN.finditer(text) if len(match[2]) >= _ASSIGNED_LENGTH]
-    runs = [(kind, *match.span(), None) for kind, pattern in _RUNS.items() for match in pattern.finditer(text)]
-    return [("assign", *span, None) for span in assigned] + runs
+    assigned = [("assign", match, 2) for match in _ASSIGN.finditer(text) if len(match[2]) >= _ASSIGNED_LENGTH]
+    runs = [(kind, match, 0) for kind, pattern in _RUNS.items() for match in pattern.finditer(text)]
+    return [(kind, *match.span(secret), None, match.start()) for kind, match, secret in assigned + runs]
 
 
 def _candidates(text: str, known: set[tuple[int, int]]) -> set[tuple[int, int]]:
@@ -235,7 +237,7 @@ def _listed_bits(string: str) -> float:
 
 def _masked(text: str, spans: list[tuple], mask: str) -> str:
     parts, done = [], 0
-    for _, start, end, _ in spans:
+    for _, start, end, *_ in spans:
         if start >= done:
             parts += [text[done:start], mask]
         done = max(done, end)
