@@ -100,6 +100,32 @@ def test_no_close_pass_is_missed(spark):
     assert_same_rows(found, [(*key, count) for key, count in expected.items()])
 
 
+def test_an_escort_is_counted_once_across_the_borders_of_blocks(spark):
+    # Three ships sail north over the equator for seven hours, and one of them reports thrice as often.
+    points = [
+        (imo, second, -1 + second / 12_000 + imo / 1000, 10.0)
+        for imo, pause in ((1, 45), (2, 15), (3, 45))
+        for second in range(imo, 7 * 3600, pause)
+    ]
+    expected = Counter(
+        (a[0], b[0])
+        for a, b in combinations(points, 2)
+        if a[0] < b[0] and abs(a[1] - b[1]) <= 60 and haversine_km(*a[2:], *b[2:]) <= 0.5
+    )
+    rows = [position(imo, second / 3600, *place, speed=18.0) for imo, second, *place in points]
+    found = close_passes(history(spark, rows)).select("imo_a", "imo_b", "n_contacts")
+    assert len(expected) == 3
+    assert_same_rows(found, [(*pair, count) for pair, count in expected.items()])
+
+
+def test_broken_and_repeated_rows_add_no_contact(spark):
+    sound = position(2, 1, 0.0, 0.0, speed=10.0)
+    faults = [{name: None} for name in sound] + [{"time_stamp": ""}, {"latitude": math.nan}, {"speed": 102.3}]
+    rows = [sound, sound, sound | {"latitude": -0.0}, sound | {"imo": -(2**63)}]
+    found = close_passes(history(spark, rows + [sound | {"imo": 3} | fault for fault in faults]))
+    assert_same_rows(found.select("imo_a", "imo_b", "n_contacts", "min_distance_km"), [(-(2**63), 2, 1, 0.0)])
+
+
 def test_no_name_within_two_edits_is_missed(spark):
     chance = random.Random(6)
 

@@ -58,6 +58,15 @@ def test_pairs_come_from_equi_joins(plan, name):
     assert not re.search("NestedLoop|Cartesian", plan(name))
 
 
+def test_points_far_from_other_ships_do_not_reach_the_joins_of_close_passes(spark, capsys):
+    data = data_folder("sf0.01")
+    passes = JOBS["close_passes"](spark, data)
+    assert passes.collect()
+    passes.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) < inputs.history(spark, data).count()
+
+
 def test_a_payload_is_parsed_once(plan):
     assert plan("silver_from_bronze").count("from_json(StructField(pair") == 1
 

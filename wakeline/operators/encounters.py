close_passes: join only the points that meet another ship

Symptom: close_passes shuffled 318 MB for 50 MB of position history.
Evidence: Each point was copied to about three cells before shuffling, and all copies then went through a distinct and two joins, though few cells hold a second ship (3.8 M rows into the first join, 45,547 out).
Fix: Shuffle points once to a block of cells, copy them to their cells there, and let one window keep the copies that share a cell with another ship. The same window replaces the two distincts per cell. Cell size and results are unchanged, and no broadcast is forced.
Effect: at 1 GB of input CPU 588 -> 282 s, shuffle 3.37 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 270 -> 104 MB; at 6 GB of input CPU 2110 -> 784 s, shuffle 21.63 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 2.33 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 638 -> 235 MB; with hot keys, at 1 GB of input CPU 428 -> 304 s, shuffle 3.41 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 270 -> 111 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import has_position, km_between, plausible_speed
@@ -12,11 +12,13 @@ from wakeline.functions.instants import period_number, seconds_between, shifted,
 from wakeline.operators.grid import CELL, RadiusGrid
 from wakeline.operators.slicing import Slicing
 from wakeline.operators.timeline import POINT, timed
-from wakeline.session import materialize
+from wakeline.session import materialize, shuffle_partitions
 
 # Cells and time slots are this many times the size of a contact. Smaller ones copy each point more often;
 # larger ones bring together more points that turn out to be too far apart.
 _CELL_SIZE = 4
+# A block spans this many rows of cells and as many slots, so that few points are within reach of a second one.
+_BLOCK_SIZE = 32
 
 _SIGNATURE_LENGTH = 64
 _ORDERINGS = 64
@@ -28,21 +30,36 @@ def close_passes(history: DataFrame, max_km: float = 0.5, max_seconds: int = 60,
 
     Points are put into cells of space and time. The ships that share a cell are found first and only then are
     their points compared, so the many reports of one ship are never compared with each other.
+
+    A point is within reach of several cells. It is copied to them only after it has been shuffled to their block,
+    and just the copies that meet another ship there are shuffled again.
     """
     moving = history.where(has_position() & plausible_speed(at_least=min_knots).isNotNull())
-    points = materialize(timed(moving).select("imo", *POINT).distinct())
+    points = timed(moving).select("imo", *POINT).distinct()
     grid, slot_seconds, place = RadiusGrid(max_km, _CELL_SIZE * max_km), _CELL_SIZE * max_seconds, [*CELL, "_slot"]
-    position = (F.col("latitude"), F.col("longitude"))
+    position, row = (F.col("latitude"), F.col("longitude")), F.col(CELL[0])
+    slots = [period_number(shifted("event_time", sign * max_seconds), slot_seconds) for sign in (-1, 1)]
+
+    # A cell is larger than a contact, so a point reaches no further than the next row on either side.
+    blocks = F.array_distinct(F.array(*(_block(row + step, slot) for step in (-1, 1) for slot in slots)))
+    dealt = grid.locate(points, *position).select("imo", *POINT, F.explode(blocks).alias("_block"))
+    # The rows multiply after this shuffle, so its partitions must not be merged for being small.
+    dealt = dealt.repartition(shuffle_partitions(history.sparkSession), "_block")
+    located = grid.locate(dealt, *position).withColumn("_slot", period_number("event_time", slot_seconds))
+    copies = (
+        grid.cover(located.withColumn("_own", F.struct(*place)), *position)
+        .withColumn("_slot", F.explode(F.sequence(*slots)))
+        .where(_block(row, F.col("_slot")) == F.col("_block"))
+        .select(*place, "_block", "imo", *POINT, (F.struct(*place) == F.col("_own")).alias("_inside"))
+    )
+    candidates = materialize(_in_company(copies, [*place, "_block"]).drop("_block"))
 
-    slots = F.sequence(*(period_number(shifted("event_time", sign * max_seconds), slot_seconds) for sign in (-1, 1)))
-    around = grid.cover(points, *position).withColumn("_slot", F.explode(slots))
-    around = around.select(*place, F.col("imo").alias("imo_a"), F.struct(*POINT).alias("a"))
-    inside = grid.locate(points, *position).withColumn("_slot", period_number("event_time", slot_seconds))
-    inside = inside.select(*place, F.col("imo").alias("imo_b"), F.struct(*POINT).alias("b"))
+    def side(name: str) -> tuple[DataFrame, DataFrame]:
+        rows, ship = candidates.where(f"_is_{name}"), [*place, F.col("imo").alias(f"imo_{name}")]
+        return rows.where("_first").select(*ship), rows.select(*ship, F.struct(*POINT).alias(name))
 
-    meetings = (
-        around.drop("a").distinct().join(inside.drop("b").distinct(), place).where(F.col("imo_a") < F.col("imo_b"))
-    )
+    (ships_around, around), (ships_inside, inside) = side("a"), side("b")
+    meetings = ships_around.join(ships_inside, place).where(F.col("imo_a") < F.col("imo_b"))
     contacts = (
         meetings.join(inside, [*place, "imo_b"])
         .join(around, [*place, "imo_a"])
@@ -98,6 +115,28 @@ def similar_ships(history: DataFrame, min_similarity: float = 0.5, cells_per_deg
     )
 
 
+def _block(row: Column, slot: Column) -> Column:
+    """A number that neighbouring cells share. It decides only where they are worked on, so blocks may collide."""
+    return F.hash(F.floor(row / _BLOCK_SIZE), F.floor(slot / _BLOCK_SIZE))
+
+
+def _in_company(copies: DataFrame, cell: list[str]) -> DataFrame:
+    """The copies of points that can be one side of a contact in their cell.
+
+    A copy ``_is_b`` if its point lies ``_inside`` the cell and a ship with a lesser imo reaches it. It ``_is_a`` if a
+    ship with a greater imo lies inside. On either side, one copy per ship and cell is the ``_first``.
+    """
+    imo, inside = F.col("imo"), F.col("_inside")
+    by_ship = Window.partitionBy(*cell).orderBy(imo, inside.desc())
+    whole_cell = by_ship.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marks = {
+        "_is_a": imo < F.max(F.when(inside, imo)).over(whole_cell),
+        "_is_b": inside & (imo > F.min(imo).over(whole_cell)),
+        "_first": ~imo.eqNullSafe(F.lag(imo).over(by_ship)),
+    }
+    return copies.withColumns(marks).where("_is_a OR _is_b").drop("_inside")
+
+
 def _neighbours(ships: DataFrame) -> DataFrame:
     """The distinct pairs (a, b) that stand next to each other, with the same first value, in some ordering."""
     chooser = random.Random(0)
