@@ -64,6 +64,10 @@ def report(imo: int, time: datetime, target: str = "A", **details) -> dict:
     return {"imo": imo, "time_stamp": time.isoformat(), "destination_from_ais": target, "speed": 5.0, **details}
 
 
+def moored(imo: int, hours: float, port: str) -> dict:
+    return {"imo": imo, "time_stamp": at(hours).isoformat(), "current_port": port, "navigational_status": "Moored"}
+
+
 def logged(imo: int, hours: float, latitude: float, created_hours: float = 0, **details) -> tuple:
     position = {"latitude": latitude, "longitude": 2, "navigationalStatus": 5, "timeStamp": at(hours).isoformat()}
     return str(imo), json.dumps({"imo": imo, "position": position, **details}), at(created_hours)
@@ -140,6 +144,30 @@ def test_a_late_row_overturns_only_the_events_around_it(spark, tmp_path, run):
     assert_same_rows(view.last.table.read(1), [(1, at(480), "arrival", "B", -1), (1, at(360), "arrival", "B", 1)])
 
 
+def test_points_are_shuffled_as_rows_and_the_ends_of_days_only_once(spark, tmp_path, run, capsys):
+    running = run(live.PortEvents(spark, f"{tmp_path}/view"), schemas.HISTORY)
+    running.give([moored(1, 0, "A"), moored(1, 30, "B")])
+    for query, n_shuffles in zip(running.queries, (2, 1), strict=True):
+        query.explain()
+        _, *shuffled = capsys.readouterr().out.split("Exchange ")
+        assert len(shuffled) == n_shuffles and "struct(" not in "".join(shuffled)
+
+
+def test_broken_rows_and_ends_that_come_again_raise_no_event(spark, tmp_path, run):
+    view = live.PortEvents(spark, f"{tmp_path}/view")
+    running = run(view, schemas.HISTORY)
+    stray = moored(1, 7, "Z")
+    broken = [stray | {name: None} for name in stray] + [stray | {"current_port": ""}, stray | {"time_stamp": ""}]
+    running.give(broken)
+    running.give([moored(1, 5, "A"), moored(1, 30, "A"), *broken] * 2)
+    # The only point of the first day is replaced, yet the day ends as it did. Then it begins earlier.
+    running.give([moored(1, 5, "B"), moored(1, 9, "A")])
+    running.give([moored(1, 2, "B"), moored(1, 9, "A")])
+    standing = [(1, at(2), "arrival", "B"), (1, at(9), "departure", "B"), (1, at(9), "arrival", "A")]
+    assert_same_rows(view.read(), standing)
+    assert_same_rows(view.changes().where("change < 0").select("event_time", "port"), [(at(5), "A"), (at(5), "B")])
+
+
 @pytest.mark.parametrize(("seed", "period_seconds"), [(0, 86_400), (1, 3600)])
 def test_many_small_late_batches_give_the_result_of_one(spark, awkward, tmp_path, run, seed, period_seconds):
     reports = inputs.reports(spark, awkward).select(*arrow_table(REPORTS, []).column_names).toArrow()

@@ -53,17 +53,21 @@ class TransitionView(SignedView, ABC):
         """The results of points that have another ``old_state``. Their ``change`` must be passed on."""
 
     def _within_days(self, source: DataFrame) -> DataFrame:
-        points = self.points(source).select("imo", F.struct(*self._fields).alias("point"))
-        days = _before_and_after(points, "imo", self._period(F.col("point")).alias("period"))
+        # What repeats from one report of a ship to the next stands together, where a shuffle compresses it best.
+        points = self.points(source).select("event_time", "imo", *self._fields[1:])
+        period = period_number("event_time", self._period_seconds)
+        # A report that every poll sends again is no new point, so it neither adds to the state nor wakes its day.
+        days = _before_and_after(points.dropDuplicates(), self._fields, "imo", period)
         first, last = ([F.try_element_at(known, F.lit(end)) for known in ("before", "after")] for end in (1, -1))
-        # When a day ends does not matter to the next one, so most batches pass on nothing.
-        ends_differ = ~first[0].eqNullSafe(first[1]) | ~last[0]["state"].eqNullSafe(last[1]["state"])
-        ends = F.array(*(_step(True, F.lit(None).cast("string"), end[1], 1) for end in (first, last)))
-        passed_on = F.slice(ends, 1, F.when(ends_differ, 2).otherwise(0))
+        # When a day ends does not matter to the next one, so most batches pass on nothing. A new first point takes
+        # the last one along, because it may replace a point that was passed on as both.
+        n_ends = F.when(~first[0].eqNullSafe(first[1]), 2).when(~last[0]["state"].eqNullSafe(last[1]["state"]), 1)
+        ends = F.array(*(_step(True, F.lit(None).cast("string"), end[1], 1) for end in (last, first)))
+        passed_on = F.slice(ends, 1, n_ends.otherwise(0))
         return days.select("imo", F.inline(F.concat(self._signed_steps(across=False), passed_on)))
 
     def _across_days(self, days: DataFrame) -> DataFrame:
-        ships = _before_and_after(days.where("is_end").select("imo", "point"), "imo")
+        ships = _before_and_after(days.where("is_end").select("imo", "point.*"), self._fields, "imo")
         steps = ships.select("imo", F.inline(self._signed_steps(across=True))).unionByName(days.where("NOT is_end"))
         return self.results(steps.select("imo", "old_state", "point.*", CHANGE))
 
@@ -91,19 +95,20 @@ def _step(is_end: bool, old_state: Column, point: Column, sign: int) -> Column:
     )
 
 
-def _before_and_after(points: DataFrame, *keys: Column | str) -> DataFrame:
-    """For each key that gets a new point, its points in time order ``before`` and ``after`` the micro-batch.
+def _before_and_after(points: DataFrame, fields: list[str], *keys: Column | str) -> DataFrame:
+    """For each key that gets a point, its points in time order ``before`` and ``after`` the micro-batch.
 
-    A report that every poll sends again is no new point, so it neither adds to the state nor wakes its key.
+    Points are shuffled as flat rows and listed afterwards. All of them must reach their key anyway, and the short
+    lists that a task could make of its share take more room than the rows.
     """
-    arrivals = points.dropDuplicates().withColumn("arrived", batch_time())
-    known = arrivals.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("point", "arrived"))).alias("known"))
-    earlier = F.filter("known", lambda entry: entry["arrived"] != batch_time())
-    both = {"before": earlier["point"], "after": F.col("known.point")}
+    arrivals = points.repartition(*keys).withColumn("arrived", batch_time())
+    known = arrivals.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*fields, "arrived"))).alias("known"))
+    both = {"before": F.filter("known", lambda entry: entry["arrived"] != batch_time()), "after": F.col("known")}
     # Through a generator, so that Spark computes each list once instead of copying it into the loops over it.
-    counted = F.struct(*(bind(points, _one_per_instant).alias(name) for name, points in both.items()))
+    counted = F.struct(*(bind(entries, _one_per_instant).alias(name) for name, entries in both.items()))
     return known.select("imo", F.inline(F.array(counted)))
 
 
-def _one_per_instant(points: Column) -> Column:
-    return F.filter(points, lambda point, n: ~F.get(points, n + 1)["event_time"].eqNullSafe(point["event_time"]))
+def _one_per_instant(entries: Column) -> Column:
+    last = F.filter(entries, lambda entry, n: ~F.get(entries, n + 1)["event_time"].eqNullSafe(entry["event_time"]))
+    return F.transform(last, lambda entry: entry.dropFields("arrived"))
