@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, configured, data_folder, run_sql
+from tests.support import assert_same_rows, configured, data_folder, history, position, run_sql
 from wakeline.functions.columns import once
 from wakeline.operators.calls import voyages
 from wakeline.operators.fleet import map_export
@@ -117,6 +117,28 @@ def test_the_export_is_the_same_when_parallelism_changes_between_its_jobs(spark,
         assert_same_rows(map_export(rows), run_sql(data, fleet_sql.MAP_EXPORT))
 
 
+def test_the_export_scans_the_history_only_to_choose_and_fill_its_ranges(spark, any_size):
+    rows = inputs.history(spark, data_folder("sf0.001"))
+    scanned = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("bigint")
+    def counted(imo: pa.Array) -> pa.Array:
+        scanned.add(len(imo))
+        return imo
+
+    assert len(map_export(rows.withColumn("imo", once(counted("imo")))).collect()) == rows.count()
+    assert scanned.value == 2 * rows.count()
+
+
+def test_the_export_flags_one_copy_per_ship_and_takes_rows_without_an_imo_as_one(spark, any_size):
+    rows = [position(1, 3, 0.0, 0.0), position(None, 2, None, None), position(1, 1, 0.0, 0.0), {"imo": 2}, {}]
+    exported = map_export(history(spark, rows * 2)).collect()
+    assert [row.sort_no for row in exported] == list(range(1, 11))
+    assert [row.imo for row in exported] == [1, 1, None, None, 1, 1, 2, 2, None, None]
+    assert [row.sort_no for row in exported if row.is_latest] == [1, 3, 7]
+    assert map_export(history(spark, [])).isEmpty()
+
+
 def test_sliced_voyages_scan_the_history_three_times(spark, crowded):
     rows = inputs.history(spark, data_folder("sf0.001"))
     scanned = spark.sparkContext.accumulator(0)

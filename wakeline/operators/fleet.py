@@ -56,20 +56,21 @@ def newest_first(history: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
 def map_export(history: DataFrame) -> DataFrame:
     """All rows in the map's order with their marker colour, each ship's first flagged ``is_latest``.
 
-    There is one sort, and nothing disturbs its order. The first numbers of the ships are read off the kept sort and
-    broadcast to it. If there are too many ships for that, one copy of each latest row is flagged before the sort.
+    Only the sort reads the history. The ships and their first numbers are read off the kept sort and broadcast to it,
+    which leaves its order alone. If there are too many ships for that, their latest rows are merged into it by number.
     Neither way depends on how the input happens to be split, which can differ from one scan to the next.
     """
-    n_ships = history.select("imo").distinct().count()
-    if n_ships * _BROADCAST_BYTES_PER_SHIP <= BROADCAST_BYTES.get(history.sparkSession):
-        ordered = newest_first(history)
-        firsts = materialize(ordered.groupBy("imo").agg(F.min("sort_no").alias("sort_no")))
-        ordered = ordered.join(F.broadcast(firsts.select("sort_no", F.lit(True).alias("is_latest"))), "sort_no", "left")
+    ordered = newest_first(history)
+    firsts = materialize(ordered.groupBy("imo").agg(F.min("sort_no").alias("sort_no"), F.lit(True).alias("is_latest")))
+    if firsts.count() * _BROADCAST_BYTES_PER_SHIP <= BROADCAST_BYTES.get(history.sparkSession):
+        ordered = ordered.join(F.broadcast(firsts.drop("imo")), "sort_no", "left")
     else:
-        latest = materialize(latest_on_map(history))
-        flagged = latest.withColumn("is_latest", F.lit(True))
-        others = history.select(*latest.columns).exceptAll(latest)
-        ordered = newest_first(flagged.unionByName(others, allowMissingColumns=True), ties=["is_latest"])
+        numbers = firsts.withColumnRenamed("imo", "_imo").hint("merge")
+        latest = latest_on_map(ordered).join(numbers, F.col("imo").eqNullSafe(F.col("_imo"))).drop("_imo")
+        merged = materialize(latest).unionByName(ordered, allowMissingColumns=True).repartitionByRange("sort_no")
+        # A flagged row replaces its twin. The window needs no shuffle of its own, and puts each range back in order.
+        rank = F.row_number().over(Window.partitionBy("sort_no").orderBy(F.desc("is_latest")))
+        ordered = materialize(merged.withColumn("_rank", rank).where("_rank = 1").drop("_rank"))
     return ordered.select(
         "sort_no",
         *SILVER_COLUMNS,
